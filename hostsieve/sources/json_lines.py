@@ -1,0 +1,20 @@
+"""JSON-lines exports of DNS, registration and Geo-IP records."""
+
+from collections.abc import Mapping
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from hostsieve.operators.ordering import FILE_PART, number_in_file_order, with_file_part
+
+
+def read_exports(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
+    """UTF-8 exports by feed name as (line_id, feed, line), with ids ascending in file order."""
+    exports = [
+        with_file_part(spark.read.text(path)).select(
+            F.lit(feed).alias("feed"), F.col("value").alias("line"), FILE_PART
+        )
+        for feed, path in paths.items()
+    ]
+    return number_in_file_order(reduce(DataFrame.union, exports), "line_id", first_by=["feed"])
