@@ -37,6 +37,9 @@ UNIT_SIZES = {"char": 1, "ngram": 3}
 VALIDATION_SHARE = 0.2
 PATIENCE = 3
 
+# The log column that each early-stopping monitor watches, and the sign that makes lower values better.
+MONITORS = {"loss": ("val_loss", 1), "f1": ("val_f1", -1)}
+
 
 def text_column(kind: str) -> str:
     """The text column of a kind's CSV files; an unknown kind is refused."""

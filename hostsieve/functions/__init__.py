@@ -1,6 +1 @@
-"""Expressions over one row.
-
-`strings` and `json_values` take and return SQL text, for use in `expr` and `selectExpr`: their
-expressions nest hundreds of nodes deep, and as Columns each node would cost a call into the JVM.
-The other modules take and return Columns.
-"""
+"""Expressions over one row: they take and return Columns."""

@@ -1,170 +1,109 @@
-"""SQL that reads untrusted JSON strictly, keeping its types and its key order.
+"""Untrusted JSON, parsed strictly into VARIANT and read without turning other types into text."""
 
-`from_json` is fast and keeps written order, but when it reads a value as text, the string "17"
-and the number 17 look the same. So strings that could pass for another type are first marked
-with a leading '~'. The first character of such a *value* then tells its type; `json_type`,
-`as_string` and the functions beside them work on values. JSON null and absence are SQL null.
+import re
 
-A *shape* says what to read: `VALUE`, `MEMBERS` (an object as a map of values), a list holding
-the shape of its elements, or a dict of shapes by member name. What doesn't fit becomes null.
-"""
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from hostsieve.functions.strings import is_blank
 
-Shape = str | list | dict
-VALUE = "string"
-MEMBERS = "map<string, string>"
-
 JSON_TYPES = ("array", "boolean", "number", "object", "string")
 
-# The opening quote of a string that is no key and starts like another type, an escape or the mark.
-_AMBIGUOUS_STRING = r'"(?=[-\d{\[tf\\~])(?<!\\")(?!(?:[^"\\]++|\\.)*+"\s*+:)'
-
-# Spark writes a number beyond the double range as "Infinity" in quotes.
-_NUMBER_STARTS = '-0123456789"'
-_STRICT = (
-    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'error')"
-)
-
+# An object whose keys aren't known in advance. Its members come sorted by key.
+MEMBERS = "map<string, variant>"
 
-def let(name: str, value: str, body: str) -> str:
-    """`body` with `name` standing for `value`, which is computed only once."""
-    return f"transform(array({value}), {name} -> {body})[0]"
+_ENTRIES = "array<struct<key: string, value: variant>>"
+_STRING_VALUE = re.compile(r"(?<!map<)\bstring\b(?!:)")
 
 
-def parse(text: str, shape: dict) -> str:
-    """A struct of `is_json`, true for exactly one valid value, and `record`, null unless it is an object.
+def parse(text: Column, data_type: str = "variant") -> Column:
+    """A struct of `is_json`, true if the text is exactly one valid value, and that `value` as `read` gives it.
 
-    One pass reads the whole shape. Spark loses its place at a value of an unexpected type, so the
-    few texts that have one are read again, level by level.
+    Spark ignores whatever follows a complete value. So the text is parsed as the head of a list that
+    goes on with the text's own hash, which comes second only if nothing else does.
     """
-    shape = {**shape, "_seal": VALUE}
-    seal = f"string(xxhash64({text}))"
-    fits = f"""whole.error IS NULL AND size(whole.items) = 3
-        AND get(whole.items, 0)._seal = {seal} AND get(whole.items, 2)._seal = {seal}"""
-    at_once = "named_struct('is_json', true, 'record', get(whole.items, 1))"
-    converted = f"named_struct('is_json', again.is_json, 'record', {convert('again.value', shape)})"
-    by_level = let("again", parse_value(text), converted)
-    return let("whole", _read_sealed(text, shape), f"IF({fits}, {at_once}, {by_level})")
-
-
-def parse_value(text: str) -> str:
-    """A struct of `is_json`, true for exactly one valid value, and that `value`."""
-    seal = _seal(text)
-    is_json = f"""(plain.error IS NULL AND size(plain.items) <=> 3
-        AND get(plain.items, 0) <=> {seal} AND get(plain.items, 2) <=> {seal})"""
-    result = f"named_struct('is_json', {is_json}, 'value', IF({is_json}, get(plain.items, 1), NULL))"
-    return let("plain", _read_sealed(text, VALUE), result)
-
-
-def convert(value: str, shape: Shape, depth: int = 0) -> str:
-    """A value in the given shape."""
-    if shape == VALUE:
-        return value
-    if shape == MEMBERS:
-        return f"from_json(IF({is_object(value)}, {value}, NULL), '{MEMBERS}')"
-    part = f"part{depth}"
-    if isinstance(shape, list):
-        elements = f"from_json(IF(startswith({value}, '['), {value}, NULL), 'array<string>')"
-        return f"transform({elements}, {part} -> {convert(part, shape[0], depth + 1)})"
-    members = f"from_json(IF({is_object(value)}, {value}, NULL), '{_data_type(dict.fromkeys(shape, VALUE))}')"
-    converted = [f"'{name}', {convert(f'{part}.`{name}`', inner, depth + 1)}" for name, inner in shape.items()]
-    return let(part, members, f"IF({part} IS NULL, NULL, named_struct({', '.join(converted)}))")
-
-
-def json_type(value: str) -> str:
-    """One of `JSON_TYPES`, or null."""
-    return f"""CASE WHEN {is_object(value)} THEN 'object' WHEN startswith({value}, '[') THEN 'array'
-        WHEN {is_boolean(value)} THEN 'boolean' WHEN {is_number(value)} THEN 'number'
-        WHEN {value} IS NOT NULL THEN 'string' END"""
-
-
-def is_object(value: str) -> str:
-    return f"startswith({value}, '{{')"
+    seal = F.xxhash64(text)
+    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
 
+    def unseal(pair: Column) -> Column:
+        is_json = F.try_variant_get(pair, "$[1]", "bigint").eqNullSafe(seal)
+        return F.struct(is_json.alias("is_json"), F.when(is_json, read(pair, data_type, "$[0]")).alias("value"))
 
-def is_boolean(value: str) -> str:
-    return f"({value} IN ('true', 'false'))"
+    return F.transform(F.array(sealed), unseal)[0]
 
 
-def is_number(value: str) -> str:
-    return _starts_with_any(value, _NUMBER_STARTS)
+def read(value: Column, data_type: str, path: str = "$") -> Column:
+    """A VARIANT as `data_type`, with null for each string, array or struct that has another JSON type.
 
-
-def is_zero(value: str) -> str:
-    return f"({value} IN ('0', '0.0', '-0.0'))"
-
-
-def is_filled(value: str) -> str:
-    """Whether a value is other than absent, null, a blank string or an empty list."""
-    blank = f"IF(startswith({value}, '~'), {is_blank(f'substr({value}, 2)')}, {is_blank(value)})"
-    return f"({value} IS NOT NULL AND {value} != '[]' AND NOT {blank})"
+    Spark would turn any value into a string, but it turns only JSON strings into binary.
+    """
+    return F.try_variant_get(value, path, _STRING_VALUE.sub("binary", data_type)).cast(data_type)
 
 
-def as_string(value: str) -> str:
+def as_string(value: Column) -> Column:
     """The text of a JSON string; null for every other type."""
-    other_type = _starts_with_any(value, "{[tf" + _NUMBER_STARTS)
-    return f"CASE WHEN startswith({value}, '~') THEN substr({value}, 2) WHEN NOT {other_type} THEN {value} END"
+    return read(value, "string")
 
 
-def as_filled_string(value: str) -> str:
-    """The text of a JSON string that isn't blank."""
-    return f"IF({is_filled(value)}, {as_string(value)}, NULL)"
+def as_double(value: Column) -> Column:
+    """A JSON number; null for every other type."""
+    return F.when(json_type(value) == "number", value.try_cast("double"))
 
 
-def as_double(value: str) -> str:
-    return f"""IF({is_number(value)}, try_cast(replace({value}, '"') AS DOUBLE), NULL)"""
+def as_int(value: Column) -> Column:
+    """A JSON number without fraction or exponent that fits 32 bits."""
+    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("int"))
 
 
-def as_int(value: str) -> str:
-    """A JSON number without fraction or exponent that fits 32 bits."""
-    return f"IF({is_number(value)}, try_cast({value} AS INT), NULL)"
+def is_object(value: Column) -> Column:
+    return value.try_cast("struct<>").isNotNull()
 
 
-def strings_in(values: str) -> str:
-    """Those of a list of values that are strings, as text and in order."""
-    return f"array_compact(transform({values}, element -> {as_string('element')}))"
+def list_size(value: Column) -> Column:
+    """The length of a JSON list; null for every other type."""
+    return F.array_size(value.try_cast("array<struct<>>"))
 
 
-def leaves(members: str, max_depth: str) -> str:
-    """The (key, value) entries of `MEMBERS`, with inner objects opened into dotted keys."""
+def json_type(value: Column) -> Column:
+    """One of `JSON_TYPES`; null for JSON null and for no value."""
+    scalar_type = F.schema_of_variant(value)
+    return (
+        F.when(as_string(value).isNotNull(), "string")
+        .when(is_object(value), "object")
+        .when(list_size(value).isNotNull(), "array")
+        .when(scalar_type == "BOOLEAN", "boolean")
+        .when(scalar_type != "VOID", "number")
+    )
 
-    def sorted_out(entries: str, found: str) -> str:
-        return f"""named_struct(
-            'found', concat({found}, filter({entries}, entry -> {is_object("entry.value")} IS NOT TRUE)),
-            'objects', filter({entries}, entry -> {is_object("entry.value")}))"""
 
-    inner = f"""flatten(transform(level.objects, parent -> transform(
-        map_entries(from_json(parent.value, '{MEMBERS}')),
-        child -> named_struct('key', concat(parent.key, '.', child.key), 'value', child.value))))"""
-    return f"""aggregate(
-        array_repeat(true, {max_depth}),
-        {let("top", f"coalesce(map_entries({members}), array())", sorted_out("top", "array()"))},
-        (level, _) -> IF(size(level.objects) = 0, level, {let("below", inner, sorted_out("below", "level.found"))}),
-        level -> level.found)"""
+def is_filled(value: Column) -> Column:
+    """Whether a value is other than absent, null, a blank string or an empty list."""
+    return F.coalesce(~is_blank(as_string(value)), list_size(value) > 0, is_given(value))
 
 
-def _starts_with_any(value: str, characters: str) -> str:
-    return f"""(substr({value}, 1, 1) IN ({", ".join(f"'{character}'" for character in characters)}))"""
+def is_given(value: Column) -> Column:
+    """Whether a value is other than absent or null."""
+    return value.isNotNull() & ~F.is_variant_null(value)
 
 
-def _seal(text: str) -> str:
-    return f"""concat('{{"_seal":"', string(xxhash64({text})), '"}}')"""
+def is_false_or_zero(value: Column) -> Column:
+    return as_string(value).isNull() & value.try_cast("boolean").eqNullSafe(False)
 
 
-def _read_sealed(text: str, shape: Shape) -> str:
-    """Read the text as the middle of a list, between two objects that hold the text's own hash.
+def leaves(members: Column, max_depth: Column) -> Column:
+    """The (key, value) entries of `MEMBERS`, with inner objects opened into dotted keys, level by level."""
 
-    Spark ignores whatever follows a complete value; the seals only frame exactly one value.
-    """
-    marked = f"""regexp_replace({text}, r'{_AMBIGUOUS_STRING}', '"~')"""
-    sealed = f"""concat('{{"items":[', {_seal(text)}, ',', {marked}, ',', {_seal(text)}, ']}}')"""
-    return f"from_json({sealed}, 'items array<{_data_type(shape)}>, error string', {_STRICT})"
+    def children(parent: Column) -> Column:
+        def renamed(child: Column) -> Column:
+            return child.withField("key", F.concat_ws(".", parent["key"], child["key"]))
+
+        return F.transform(F.map_entries(parent["value"].try_cast(MEMBERS)), renamed)
 
+    def descend(state: Column, _: Column) -> Column:
+        level = state["level"]
+        found = F.concat(state["found"], F.filter(level, lambda entry: ~is_object(entry["value"])))
+        below = F.flatten(F.array_compact(F.transform(level, children)))
+        return F.when(F.array_size(level) > 0, F.struct(found.alias("found"), below.alias("level"))).otherwise(state)
 
-def _data_type(shape: Shape) -> str:
-    if isinstance(shape, list):
-        return f"array<{_data_type(shape[0])}>"
-    if isinstance(shape, dict):
-        return f"struct<{', '.join(f'`{name}`: {_data_type(inner)}' for name, inner in shape.items())}>"
-    return shape
+    start = F.struct(F.array(), F.map_entries(members)).cast(f"struct<found: {_ENTRIES}, level: {_ENTRIES}>")
+    return F.aggregate(F.array_repeat(F.lit(True), max_depth), start, descend)["found"]

@@ -1,0 +1,12 @@
+"""Small fixed mappings as expressions."""
+
+from collections.abc import Mapping
+from itertools import chain
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def mapped(key: Column, values: Mapping) -> Column:
+    """The value that a mapping has for `key`; null if it has none."""
+    return F.try_element_at(F.create_map(*map(F.lit, chain(*values.items()))), key)

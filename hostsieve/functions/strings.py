@@ -1,28 +1,34 @@
-"""SQL for white space and for the two normal forms of a domain name."""
+"""Unicode white space and the two normal forms of a domain name."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 # The code points with the Unicode property White_Space.
-_WHITE_SPACE_CODES = (*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B))
-_WHITE_SPACE_CODES += (0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
-WHITE_SPACE = "".join(map(chr, _WHITE_SPACE_CODES))
+WHITE_SPACE = (
+    "\t\n\v\f\r \x85\xa0\N{OGHAM SPACE MARK}"
+    + "".join(map(chr, range(0x2000, 0x200B)))
+    + "\N{LINE SEPARATOR}\N{PARAGRAPH SEPARATOR}\N{NARROW NO-BREAK SPACE}"
+    + "\N{MEDIUM MATHEMATICAL SPACE}\N{IDEOGRAPHIC SPACE}"
+)
 
 
-def is_blank(text: str) -> str:
-    """Whether a string is empty or only Unicode white space; the first byte settles most."""
-    return f"(({text} < '!' OR {text} > '~') AND trim(LEADING '{WHITE_SPACE}' FROM {text}) = '')"
+def is_blank(text: Column) -> Column:
+    """Whether a string is empty or only Unicode white space."""
+    return ~text.rlike(r"(?U)\S")
 
 
-def trimmed(text: str) -> str:
-    return f"trim(BOTH '{WHITE_SPACE}' FROM {text})"
+def trimmed(text: Column) -> Column:
+    return F.trim(text, F.lit(WHITE_SPACE))
 
 
-def stripped_domain(name: str) -> str:
+def stripped_domain(name: Column) -> Column:
     """Lower case without the leading run of 'w' and '.', as record texts show a name.
 
     This eats into names such as 'wiki.example'. Trained models expect it, so it stays.
     """
-    return f"trim(LEADING 'w.' FROM lower({name}))"
+    return F.ltrim(F.lower(name), F.lit("w."))
 
 
-def unprefixed_domain(name: str) -> str:
+def unprefixed_domain(name: Column) -> Column:
     """Lower case without one leading 'www.' label."""
-    return f"IF(startswith(lower({name}), 'www.'), substr(lower({name}), 5), lower({name}))"
+    return F.regexp_replace(F.lower(name), r"\Awww\.", "")

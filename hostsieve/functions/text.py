@@ -9,7 +9,7 @@ def model_text(text: Column | str = "input_text") -> Column:
     return F.coalesce(text, F.lit("nan"))
 
 
-def ngrams(text: Column, size: int, first: int | None = None) -> Column:
+def ngrams(text: Column, size: int, first: Column | int | None = None) -> Column:
     """A text's overlapping windows of `size` code points: all of them, or the `first` few.
 
     One pass of a pattern finds them; taking substrings by position is quadratic in UTF-8.
@@ -26,9 +26,10 @@ def ngram_count(length: Column, size: Column | int) -> Column:
     return F.greatest(length - size + 1, F.lit(0))
 
 
-def words(text: Column) -> Column:
-    """The lower-cased runs of letters and of digits."""
-    return F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}+|\p{N}+"), 0)
+def words(text: Column, first: Column | int | None = None) -> Column:
+    """The lower-cased runs of letters and of digits: all of them, or the `first` few."""
+    runs = F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}+|\p{N}+"), 0)
+    return runs if first is None else F.slice(runs, 1, first)
 
 
 def with_neighbour_pairs(units: Column) -> Column:

@@ -6,6 +6,7 @@ files: the shuffled CSV files in `examples`, and beside them the reports on how
 
 from collections.abc import Callable, Sequence
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from hostsieve.conventions import BENIGN_FEED, BENIGN_NAME_FEEDS, SEED
 from hostsieve.operators import rendering
 from hostsieve.operators.fields import compare_feeds, present_fields, tally_fields, with_tasks
 from hostsieve.operators.missingness import decide_drops, has_any, sustaining_fields
-from hostsieve.operators.sampling import balance, mark_drawn, shuffled
+from hostsieve.operators.sampling import balance, mark_drawn, sample_exactly, shuffled
 from hostsieve.runtime import checkpoint, concurrently
 from hostsieve.sources.csv_files import write_csv
 from hostsieve.sources.tables import write_table
@@ -23,6 +24,13 @@ from hostsieve.sources.tables import write_table
 BENIGN_QUOTA = 50_000
 
 
+class RecordDataset(NamedTuple):
+    """The written `examples` as (line_id, label, input_string), and the fields that they leave out."""
+
+    examples: DataFrame
+    dropped_fields: DataFrame
+
+
 def build_name_datasets(
     domain_lists: DataFrame, tasks: Sequence[str], output: str, quota: int = BENIGN_QUOTA, seed: int = SEED
 ) -> DataFrame:
@@ -61,20 +69,27 @@ def build_geo_datasets(geo_lines: DataFrame, tasks: Sequence[str], output: str,
     return marked.select("task", "line_id", "label", "input_string", "drawn")
 
 
-def build_record_dataset(record_lines: DataFrame, kind: str, task: str, output: str, seed: int = SEED) -> DataFrame:
+def build_record_dataset(
+    record_lines: DataFrame, kind: str, task: str, output: str, seed: int = SEED, benign_sample: int | None = None
+) -> RecordDataset:
     """Render a task's DNS or registration records without sparse fields and without empty records.
 
-    One scan decides on the fields and a second one renders. Returns (line_id, label, input_string).
+    One scan decides on the fields and a second one renders. With `benign_sample`, only that many
+    lines of the benign feed are drawn and used.
     """
     lines = record_lines.where(F.col("feed").isin(BENIGN_FEED, task))
+    if benign_sample is not None:
+        is_benign = F.col("feed") == BENIGN_FEED
+        drawn = sample_exactly(lines.where(is_benign), "line_id", ["feed"], benign_sample, seed)
+        lines = drawn.unionByName(lines.where(~is_benign))
     decided = decide_drops(compare_feeds(tally_fields({kind: lines}), [task]))
     remaining = sustaining_fields(decided)[kind, task]
 
     dropped = set(rendering.SHOWN_FIELDS[kind]) - set(remaining)
     rendered = rendering.render_lines(lines, kind, dropped, tidy_contacts=task == "malware")
     # A text that shows any field proves that its record has one; only the others are looked into again.
-    shows_a_field = ~F.col("input_string").endswith(rendering.empty_text_ending(kind))
-    kept = F.when(F.col("line_class") == "record", shows_a_field | has_any(present_fields(kind), remaining))
+    has_a_field = rendering.shows_a_field(kind) | has_any(present_fields(kind), remaining)
+    kept = F.when(F.col("line_class") == "record", has_a_field)
     judged = with_tasks(checkpoint(rendering.without_record_lines(rendered.withColumn("kept", kept))), [task])
 
     examples = judged.where("kept").select("line_id", "label", "input_string")
@@ -92,7 +107,7 @@ def build_record_dataset(record_lines: DataFrame, kind: str, task: str, output:
         partial(write_table, rendering.quarantined(judged), f"{folder}/quarantine"),
     ]
     concurrently(lines.sparkSession, writes)
-    return examples
+    return RecordDataset(examples, dropped_fields)
 
 
 def _drawn_set_writes(

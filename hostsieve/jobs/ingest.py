@@ -2,13 +2,13 @@
 
 from collections.abc import Mapping
 from functools import partial, reduce
-from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hostsieve.conventions import DATASET, TEXT_COLUMNS
 from hostsieve.functions.logits import has_valid_label
+from hostsieve.functions.lookups import mapped
 from hostsieve.functions.text import model_text
 from hostsieve.operators import flattening
 from hostsieve.operators.records import BAD_LINE_CLASSES, classify_lines
@@ -80,7 +80,7 @@ def flatten_export(lines: DataFrame, kind: str, output: str) -> DataFrame:
 
 def validate_examples(texts: DataFrame) -> DataFrame:
     """Add each example's `text_column` and its `status`: 'unknown_kind', 'bad_label' or 'ok'."""
-    text_column = F.try_element_at(F.create_map(*map(F.lit, chain(*TEXT_COLUMNS.items()))), "kind")
+    text_column = mapped(F.col("kind"), TEXT_COLUMNS)
     status = F.when(text_column.isNull(), "unknown_kind").when(has_valid_label(), "ok").otherwise("bad_label")
     return texts.select(
         "example_id",

@@ -1,0 +1,233 @@
+"""A transformer encoder with mean pooling and a two-class head, for one mini-batch inside a task.
+
+Each step returns its output and a function that carries a gradient back through it. Texts lie end
+to end without padding. One longer than `window` is read window by window, so none is cut short.
+"""
+
+import math
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import partial
+
+import numpy as np
+
+from hostsieve.learning.linear import Backward
+
+Flow = tuple[np.ndarray, Callable[[np.ndarray], np.ndarray]]
+Step = Callable[[np.ndarray], Flow]
+
+_EMBEDDING_SPREAD = 0.02
+_VARIANCE_FLOOR = 1e-12
+_MASKED = -1e9
+
+
+@dataclass(frozen=True)
+class Encoder:
+    """The sizes of an encoder. Ids beyond `tokens` share embeddings with smaller ones."""
+
+    tokens: int = 0
+    window: int = 32
+    width: int = 128
+    heads: int = 4
+    layers: int = 2
+    hidden: int = 256
+    dropout: float = 0.1
+    activation: str = "relu"
+
+    def shapes(self) -> dict[str, tuple[int, int]]:
+        """The parts of the weight vector, in order. A dense part or a norm has its bias as last row."""
+        width = self.width
+        layer = {
+            "project": (width + 1, 3 * width),
+            "merge": (width + 1, width),
+            "attention_norm": (2, width),
+            "expand": (width + 1, self.hidden),
+            "contract": (self.hidden + 1, width),
+            "output_norm": (2, width),
+        }
+        stacked = {f"{number}.{name}": shape for number in range(self.layers) for name, shape in layer.items()}
+        ends = {"head": (width + 1, 2), "norm": (2, width), "places": (self.window, width)}
+        return stacked | ends | {"tokens": (self.tokens, width)}
+
+    @property
+    def size(self) -> int:
+        return sum(map(math.prod, self.shapes().values()))
+
+    def parts(self, weights: np.ndarray) -> dict[str, np.ndarray]:
+        """Views of a weight vector, by name."""
+        shapes = self.shapes()
+        pieces = np.split(weights, np.cumsum([math.prod(shape) for shape in shapes.values()]))
+        return {name: piece.reshape(-1, shape[1]) for (name, shape), piece in zip(shapes.items(), pieces)}
+
+    def initial_weights(self, rng: np.random.Generator) -> np.ndarray:
+        weights = np.zeros(self.size, np.float32)
+        for name, part in self.parts(weights).items():
+            if name.endswith("norm"):
+                part[0] = 1
+            elif name in ("places", "tokens"):
+                part[:] = rng.normal(0, _EMBEDDING_SPREAD, part.shape)
+            else:
+                part[:-1] = rng.normal(0, 0.5 / math.sqrt(len(part)), part[:-1].shape)
+        return weights
+
+    def forward(
+        self, weights: np.ndarray, ids: np.ndarray, lengths: np.ndarray, rng: np.random.Generator | None = None
+    ) -> tuple[np.ndarray, Backward]:
+        """The benign and malicious logits of texts whose `ids` are laid end to end; `rng` turns dropout on."""
+        parts, rows = self.parts(weights), ids % self.tokens
+        gradient = np.zeros(self.size - parts["tokens"].size, weights.dtype)
+        logits, back = _Pass(self, parts, lengths, self.parts(gradient), rng).classify(parts["tokens"][rows])
+
+        def backward(logit_gradient: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            embedded, columns = back(logit_gradient.astype(weights.dtype)), np.arange(self.width)
+            used, places = np.unique(rows, return_inverse=True)
+            summed = np.bincount((places[:, None] * self.width + columns).ravel(), embedded.ravel())
+            positions = len(gradient) + (used[:, None] * self.width + columns).ravel()
+            return np.concatenate([np.arange(len(gradient)), positions]), np.concatenate([gradient, summed])
+
+        return logits, backward
+
+    def integrated_gradients(self, weights: np.ndarray, ids: np.ndarray, lengths: np.ndarray, steps: int) -> np.ndarray:
+        """Each token's share of its text's benign logit, from all-zero embeddings, by Gauss-Legendre quadrature."""
+        parts = self.parts(weights)
+        embedded, one_pass = parts["tokens"][ids % self.tokens], _Pass(self, parts, lengths)
+        benign = np.tile(np.array([1, 0], weights.dtype), (len(lengths), 1))
+        mean_gradient = np.zeros_like(embedded)
+        for point, share in zip(*np.polynomial.legendre.leggauss(steps)):
+            _, back = one_pass.classify(embedded * float(point + 1) / 2)
+            mean_gradient += back(benign * float(share) / 2)
+        return (mean_gradient * embedded).sum(axis=1)
+
+
+class _Pass:
+    """The steps from token embeddings to logits. Going back, they add to `gradients` if there are any."""
+
+    def __init__(self, encoder: Encoder, parts: dict, lengths: np.ndarray, gradients=None, rng=None):
+        self.encoder, self.parts, self.lengths, self.gradients, self.rng = encoder, parts, lengths, gradients, rng
+        self.starts = np.cumsum(lengths) - lengths
+        self.places = (np.arange(lengths.sum()) - np.repeat(self.starts, lengths)) % encoder.window
+        self.grid = (np.count_nonzero(self.places == 0), self.places.max(initial=0) + 1)
+        self.cells = (np.cumsum(self.places == 0) - 1) * self.grid[1] + self.places
+        self.mask = _MASKED * (1 - self._by_window(np.ones((len(self.cells), 1), np.float32)))[:, None]
+
+    def classify(self, embedded: np.ndarray) -> Flow:
+        steps = [self._place, partial(self._norm, "norm")]
+        for layer in range(self.encoder.layers):
+            for first, middle, last, norm in (
+                ("project", self._attend, "merge", "attention_norm"),
+                ("expand", _ACTIVATIONS[self.encoder.activation], "contract", "output_norm"),
+            ):
+                branch = [partial(self._dense, f"{layer}.{first}"), middle, partial(self._dense, f"{layer}.{last}")]
+                steps += [partial(_residual, [*branch, self._drop]), partial(self._norm, f"{layer}.{norm}")]
+        return _chain([*steps, self._pool, self._drop, partial(self._dense, "head")], embedded)
+
+    def _by_window(self, values: np.ndarray) -> np.ndarray:
+        padded = np.zeros((math.prod(self.grid), values.shape[1]), values.dtype)
+        padded[self.cells] = values
+        return padded.reshape(*self.grid, values.shape[1])
+
+    def _by_head(self, windows: np.ndarray) -> np.ndarray:
+        """Views of (window, place, blocks * width) as blocks of (window, head, place, head width)."""
+        heads, width = self.encoder.heads, self.encoder.width
+        return windows.reshape(*self.grid, windows.shape[2] // width, heads, width // heads).transpose(2, 0, 3, 1, 4)
+
+    def _products(self, *factors: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+        """Products per window and head, side by side in one row per token."""
+        windows = np.empty((*self.grid, len(factors) * self.encoder.width), factors[0][0].dtype)
+        for (left, right), block in zip(factors, self._by_head(windows)):
+            np.matmul(left, right, out=block)
+        return windows.reshape(-1, windows.shape[2])[self.cells]
+
+    def _attend(self, projected: np.ndarray) -> Flow:
+        queries, keys, values = self._by_head(self._by_window(projected))
+        scale = queries.shape[-1] ** -0.5
+        scores = keys @ queries.mT * scale + self.mask
+        attention = np.exp(scores - scores.max(axis=2, keepdims=True))
+        attention /= attention.sum(axis=2, keepdims=True)
+
+        def back(gradient: np.ndarray) -> np.ndarray:
+            (mixed,) = self._by_head(self._by_window(gradient))
+            pull = attention * (values @ mixed.mT) * scale
+            pull -= attention * pull.sum(axis=2, keepdims=True)
+            return self._products((pull.mT, keys), (pull, queries), (attention, mixed))
+
+        return self._products((attention.mT, values)), back
+
+    def _place(self, embedded: np.ndarray) -> Flow:
+        def back(gradient: np.ndarray) -> np.ndarray:
+            if self.gradients:
+                self.gradients["places"][: self.grid[1]] += self._by_window(gradient).sum(axis=0)
+            return gradient
+
+        return embedded + self.parts["places"][self.places], back
+
+    def _dense(self, name: str, values: np.ndarray) -> Flow:
+        matrix, bias = self.parts[name][:-1], self.parts[name][-1]
+
+        def back(gradient: np.ndarray) -> np.ndarray:
+            if self.gradients:
+                self.gradients[name] += np.vstack([values.T @ gradient, gradient.sum(axis=0)])
+            return gradient @ matrix.T
+
+        return values @ matrix + bias, back
+
+    def _norm(self, name: str, values: np.ndarray) -> Flow:
+        gain, bias = self.parts[name]
+        average = np.full((len(gain), 1), 1 / len(gain), values.dtype)
+        centred = values - values @ average
+        scale = 1 / np.sqrt(np.square(centred) @ average + _VARIANCE_FLOOR)
+        unit = centred * scale
+
+        def back(gradient: np.ndarray) -> np.ndarray:
+            if self.gradients:
+                self.gradients[name] += [(gradient * unit).sum(axis=0), gradient.sum(axis=0)]
+            inner = gradient * gain
+            return (inner - inner @ average - unit * ((inner * unit) @ average)) * scale
+
+        return unit * gain + bias, back
+
+    def _drop(self, values: np.ndarray) -> Flow:
+        if self.rng is None or not self.encoder.dropout:
+            return values, lambda gradient: gradient
+        kept = (self.rng.random(values.shape, np.float32) >= self.encoder.dropout) / np.float32(1 - self.encoder.dropout)
+        return values * kept, lambda gradient: gradient * kept
+
+    def _pool(self, values: np.ndarray) -> Flow:
+        counts = np.maximum(self.lengths, 1).astype(values.dtype)[:, None]
+        sums = np.zeros((len(counts), values.shape[1]), values.dtype)
+        sums[self.lengths > 0] = np.add.reduceat(values, self.starts[self.lengths > 0])
+        return sums / counts, lambda gradient: np.repeat(gradient / counts, self.lengths, axis=0)
+
+
+def _chain(steps: list[Step], values: np.ndarray) -> Flow:
+    ways_back = []
+    for step in steps:
+        values, way_back = step(values)
+        ways_back.append(way_back)
+
+    def back(gradient: np.ndarray) -> np.ndarray:
+        for way_back in reversed(ways_back):
+            gradient = way_back(gradient)
+        return gradient
+
+    return values, back
+
+
+def _residual(steps: list[Step], values: np.ndarray) -> Flow:
+    change, back = _chain(steps, values)
+    return values + change, lambda gradient: gradient + back(gradient)
+
+
+def _relu(values: np.ndarray) -> Flow:
+    is_open = values > 0
+    return values * is_open, lambda gradient: gradient * is_open
+
+
+def _gelu(values: np.ndarray) -> Flow:
+    """In its usual tanh approximation."""
+    scale, cubic = math.sqrt(2 / math.pi), 0.044715 * np.square(values)
+    gate = (1 + np.tanh(scale * values * (1 + cubic))) / 2
+    return values * gate, lambda gradient: gradient * gate * (1 + 2 * scale * values * (1 - gate) * (1 + 3 * cubic))
+
+
+_ACTIVATIONS = {"relu": _relu, "gelu": _gelu}

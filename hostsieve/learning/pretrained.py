@@ -1,0 +1,86 @@
+"""Importing a published uncased encoder of the BERT family as a starting point for fine-tuning.
+
+Its folder holds `config.json`, `model.safetensors` and `vocab.txt`. BERT, DistilBERT and ELECTRA
+models whose embeddings are as wide as their layers fit. The classification head starts afresh.
+"""
+
+import json
+from collections.abc import Callable
+
+import numpy as np
+from pyspark.sql import SparkSession
+
+from hostsieve.learning.encoder import Encoder
+from hostsieve.learning.models import Model, untrained
+from hostsieve.learning.tokenizers import Tokenizer, save_vocabulary
+from hostsieve.sources import files
+from hostsieve.sources.text_files import read_vocabulary_file
+
+# Where each size stands in config.json, for BERT and ELECTRA and for DistilBERT.
+_SIZE_KEYS = {
+    "heads": ("num_attention_heads", "n_heads"),
+    "layers": ("num_hidden_layers", "n_layers"),
+    "hidden": ("intermediate_size", "hidden_dim"),
+    "activation": ("hidden_act", "activation"),
+}
+
+# The modules behind each part of a layer, in the same two spellings.
+_LAYER_MODULES = {
+    "project": (
+        ("attention.self.query", "attention.self.key", "attention.self.value"),
+        ("attention.q_lin", "attention.k_lin", "attention.v_lin"),
+    ),
+    "merge": (("attention.output.dense",), ("attention.out_lin",)),
+    "attention_norm": (("attention.output.LayerNorm",), ("sa_layer_norm",)),
+    "expand": (("intermediate.dense",), ("ffn.lin1",)),
+    "contract": (("output.dense",), ("ffn.lin2",)),
+    "output_norm": (("output.LayerNorm",), ("output_layer_norm",)),
+}
+
+_NUMBER_TYPES = {"F16": "<f2", "F32": "<f4", "F64": "<f8"}
+
+
+def import_encoder(spark: SparkSession, folder: str, root: str) -> Model:
+    """The encoder in `folder`, with its vocabulary copied into the output folder `root`."""
+    config = json.loads(files.read_bytes(f"{folder}/config.json"))
+    tensor = _tensor_reader(files.read_bytes(f"{folder}/model.safetensors"))
+    spelling = int(config.get("model_type") == "distilbert")
+
+    def module(name: str) -> np.ndarray:
+        return np.vstack([tensor(f"{name}.weight").T, tensor(f"{name}.bias")])
+
+    tokens, places = tensor("embeddings.word_embeddings.weight"), tensor("embeddings.position_embeddings.weight")
+    if config.get("hidden_size", tokens.shape[1]) != tokens.shape[1]:
+        raise ValueError(f"the embeddings in {folder} are not as wide as its layers")
+    if not spelling:
+        places = places + tensor("embeddings.token_type_embeddings.weight")[0]
+
+    sizes = {size: config[keys[spelling]] for size, keys in _SIZE_KEYS.items()}
+    network = Encoder(tokens=len(tokens), window=len(places), width=tokens.shape[1], **sizes)
+    vocabulary, _ = save_vocabulary(read_vocabulary_file(spark, f"{folder}/vocab.txt"), root)
+    model = untrained("pretrained", Tokenizer("subword", vocabulary), network)
+
+    parts = network.parts(model.weights)
+    parts["tokens"][:], parts["places"][:], parts["norm"][:] = tokens, places, module("embeddings.LayerNorm")
+    for layer in range(network.layers):
+        for part, names in _LAYER_MODULES.items():
+            parts[f"{layer}.{part}"][:] = np.hstack([module(f"layer.{layer}.{name}") for name in names[spelling]])
+    return model
+
+
+def _tensor_reader(content: bytes) -> Callable[[str], np.ndarray]:
+    """Finds tensors by the end of their names. The file is a length, a JSON index and the raw numbers."""
+    start = 8 + int.from_bytes(content[:8], "little")
+    index = {
+        "." + name.replace(".gamma", ".weight").replace(".beta", ".bias"): entry
+        for name, entry in json.loads(content[8:start]).items()
+    }
+
+    def tensor(ending: str) -> np.ndarray:
+        entry = next((entry for name, entry in index.items() if name.endswith(f".{ending}")), None)
+        if entry is None or entry["dtype"] not in _NUMBER_TYPES:
+            raise ValueError(f"the checkpoint has no floating-point tensor {ending}")
+        first, last = (start + offset for offset in entry["data_offsets"])
+        return np.frombuffer(content[first:last], _NUMBER_TYPES[entry["dtype"]]).reshape(entry["shape"])
+
+    return tensor

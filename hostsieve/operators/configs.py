@@ -7,7 +7,7 @@ The merged document is never built: each setting is looked up through the layers
 import json as json_text
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hostsieve.conventions import TEXT_COLUMNS
@@ -41,23 +41,20 @@ def resolve_jobs(jobs: DataFrame, assignments: Sequence[str] = ()) -> DataFrame:
     `assignments` such as 'train.batch_size=512' override every job's own settings.
     """
     texts = F.array_compact(F.array("base_config", "overrides", *[F.lit(_as_document(text)) for text in assignments]))
-    all_objects = f"forall(layers, layer -> {json.is_object('layer')})"
-    parsed = jobs.withColumn("texts", texts).selectExpr(
-        "job_id", f"transform(texts, text -> {json.parse_value('text')}.value) AS layers"
-    )
-    layered = parsed.selectExpr("job_id", f"IF({all_objects}, layers, array()) AS layers")
+    layered = jobs.select("job_id", F.transform(texts, lambda text: json.parse(text)["value"]).alias("layers"))
+    layered = layered.withColumn("layers", F.when(F.forall("layers", json.is_object), F.col("layers")))
+    layered = layered.withColumn("kind", json.as_string(_merged_value(_keys(REQUIRED["kind"][0]))))
 
-    settings = {name: _setting(_keys(path), read) for name, (path, read) in (REQUIRED | OPTIONAL).items()}
-    resolved = layered.withColumn("kind", F.expr(settings.pop("kind")))
-    resolved = resolved.withColumns({name: F.expr(value) for name, value in settings.items()})
-    resolved = resolved.withColumn("data_path", F.expr(_interpolated("data_path")))
+    settings = REQUIRED | OPTIONAL
+    paths = F.array(*[_keys(path) for path, _ in settings.values()])
+    typed = {name: read(F.col("values")[place]) for place, (name, (_, read)) in enumerate(settings.items())}
+    resolved = layered.withColumn("values", F.transform(paths, _merged_value)).withColumns(typed)
+    resolved = resolved.withColumn("data_path", _interpolated(F.col("data_path")))
 
-    lacking = ", ".join(f"IF({name} IS NULL, '{name}', NULL)" for name in REQUIRED)
-    problem = F.coalesce(
-        F.when(~F.col("kind").isin(*TEXT_COLUMNS), F.concat(F.lit("unknown kind "), "kind")),
-        F.expr(f"concat('no usable ', nullif(concat_ws(', ', {lacking}), ''))"),
-    )
-    return resolved.select("job_id", *REQUIRED, *OPTIONAL, problem.alias("problem"))
+    lacking = F.concat_ws(", ", *[F.when(F.isnull(name), name) for name in REQUIRED])
+    problem = F.when(~F.col("kind").isin(*TEXT_COLUMNS), F.concat(F.lit("unknown kind "), "kind"))
+    problem = problem.when(lacking != "", F.concat(F.lit("no usable "), lacking))
+    return resolved.select("job_id", *settings, problem.alias("problem"))
 
 
 def _as_document(assignment: str) -> str:
@@ -74,27 +71,29 @@ def _as_document(assignment: str) -> str:
     return json_text.dumps(value)
 
 
-def _keys(path: str) -> str:
-    return "array(" + ", ".join("kind" if key == "<kind>" else f"'{key}'" for key in path.split(".")) + ")"
+def _keys(path: str) -> Column:
+    return F.array(*[F.col("kind") if key == "<kind>" else F.lit(key) for key in path.split(".")])
 
 
-def _setting(keys: str, read) -> str:
-    """SQL for the merged value at a path: at each key, only the objects above the last non-object count."""
-    member = json.let(
-        "members",
-        json.convert("node", json.MEMBERS),
-        """CASE WHEN members IS NULL THEN array()
-            WHEN map_contains_key(members, key) THEN array_append(found, members[key]) ELSE found END""",
-    )
-    descend = f"aggregate(nodes, CAST(array() AS array<string>), (found, node) -> {member})"
-    value = f"try_element_at(aggregate({keys}, layers, (nodes, key) -> {descend}), -1)"
-    return json.let("setting", value, read("setting"))
+def _merged_value(keys: Column) -> Column:
+    """The value at a path through the `layers`: at each key, only the objects after the last non-object count."""
+    nothing = F.array().cast("array<variant>")
 
+    def descend(nodes: Column, key: Column) -> Column:
+        def overlay(found: Column, node: Column) -> Column:
+            member = F.array_compact(F.array(node.try_cast(json.MEMBERS)[key]))
+            return F.when(json.is_object(node), F.concat(found, member)).otherwise(nothing)
 
-def _interpolated(text: str) -> str:
-    """SQL for a text with each ${dotted.path} replaced by that string setting; null if one is lacking."""
-    pieces = rf"regexp_extract_all({text}, r'(?s)\$\{{[^}}]*\}}|[^$]+|\$', 0)"
-    target = _setting(r"split(substr(piece, 3, length(piece) - 3), r'\.')", json.as_string)
-    # Spark substitutes variables in SQL text itself, so the opening of a placeholder is spelled in two parts.
-    filled = f"IF(startswith(piece, concat('$', '{{')), {target}, piece)"
-    return f"aggregate({pieces}, '', (done, piece) -> concat(done, {filled}))"
+        return F.aggregate(nodes, nothing, overlay)
+
+    return F.try_element_at(F.aggregate(keys, F.col("layers"), descend), F.lit(-1))
+
+
+def _interpolated(text: Column) -> Column:
+    """A text with each ${dotted.path} replaced by that string setting; null if one is lacking."""
+
+    def extended(done: Column, piece: Column) -> Column:
+        keys = F.split(F.substring(piece, 3, F.length(piece) - 3), r"\.")
+        return F.concat(done, F.when(piece.startswith("${"), json.as_string(_merged_value(keys))).otherwise(piece))
+
+    return F.aggregate(F.regexp_extract_all(text, F.lit(r"\$\{[^}]*\}|[^$]+|\$"), 0), F.lit(""), extended)

@@ -10,14 +10,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hostsieve.conventions import PATIENCE
+from hostsieve.conventions import MONITORS, PATIENCE
 from hostsieve.functions.numbers import finite
 from hostsieve.operators.ordering import highest, lowest, running, total
 from hostsieve.operators.runs import distinct_epochs
 
-# The column that each monitor watches, and the sign that makes lower values better.
-MONITORS = {"loss": ("val_loss", 1), "f1": ("val_f1", -1)}
-
 # While no run can have more epochs than this, each is replayed in one task.
 SHORT_RUN_EPOCHS = 10_000
 

@@ -18,25 +18,25 @@ from hostsieve.operators.joins import lookup
 from hostsieve.runtime import checkpoint
 
 
-def field_entries(kind: str) -> str:
-    """SQL for the (key, value) fields of the record in `line`; null for a line that holds none."""
-    body = f"parsed.record.{kind}"
-    if kind == "dns":
-        entries = f"coalesce(map_entries({body}), array())"
-    else:
-        opening_braces = "octet_length(line) - octet_length(replace(line, '{'))"
-        entries = json.let("entries", json.leaves(body, opening_braces), _one_per_name("entries"))
-    return json.let("parsed", json.parse("line", {kind: json.MEMBERS}), f"IF(parsed.record IS NULL, NULL, {entries})")
+def field_entries(kind: str) -> Column:
+    """The (key, value) fields of the record in `line`; null for a line that holds none."""
+    line = F.col("line")
 
+    def entries(record: Column) -> Column:
+        if kind == "dns":
+            return F.coalesce(F.map_entries(record[kind]), F.array())
+        opening_braces = F.octet_length(line) - F.octet_length(F.replace(line, F.lit("{")))
+        return json.leaves(record[kind], opening_braces)
 
-def is_present(kind: str, value: str) -> str:
-    """SQL for whether a field's value counts as present."""
-    return f"({value} IS NOT NULL)" if kind == "dns" else json.is_filled(value)
+    records = F.array_compact(F.array(json.parse(line, f"struct<{kind}: {json.MEMBERS}>")["value"]))
+    fields = F.transform(records, entries)
+    return F.get(fields if kind == "dns" else F.transform(fields, _one_per_name), 0)
 
 
 def present_fields(kind: str) -> Column:
     """The names of the fields that the record in `line` isn't missing."""
-    return F.expr(f"filter({field_entries(kind)}, entry -> {is_present(kind, 'entry.value')}).key")
+    is_present = json.is_given if kind == "dns" else json.is_filled
+    return F.filter(field_entries(kind), lambda entry: is_present(entry["value"]))["key"]
 
 
 def tally_fields(exports: Mapping[str, DataFrame]) -> DataFrame:
@@ -46,22 +46,22 @@ def tally_fields(exports: Mapping[str, DataFrame]) -> DataFrame:
     string or empty list either. The row whose `field` is null counts all of the feed's records.
     """
     # An extra entry without a name stands for the record itself.
-    itself = "array(named_struct('key', string(NULL), 'value', 'true'))"
-    values = [
-        lines.selectExpr("feed", f"inline(concat({itself}, {field_entries(kind)}))").selectExpr(
-            f"'{kind}' AS kind", "feed", "key AS field", f"IF({is_present(kind, 'value')}, value, NULL) AS value"
-        )
+    itself = F.expr("array(named_struct('key', string(NULL), 'value', parse_json('true')))")
+    entries = [
+        lines.select(F.lit(kind).alias("kind"), "feed", F.inline(F.concat(itself, field_entries(kind))))
         for kind, lines in exports.items()
     ]
-    typed = reduce(DataFrame.union, values).selectExpr(
-        "kind", "feed", "field", f"{json.json_type('value')} AS type", f"{json.is_filled('value')} AS is_filled"
+    value = F.col("value")
+    typed = reduce(DataFrame.union, entries).withColumns(
+        {"field": F.col("key"), "type": json.json_type(value), "is_filled": json.is_filled(value)}
     )
-    types_seen = ", ".join(f"IF(any(type = '{name}'), '{name}', NULL)" for name in json.JSON_TYPES)
+    is_present = F.expr("IF(kind = 'dns', type IS NOT NULL, is_filled)")
+    types_seen = [F.when(F.bool_or(is_present & (F.col("type") == name)), name) for name in json.JSON_TYPES]
     return checkpoint(
         typed.groupBy("kind", "feed", "field").agg(
-            F.count("type").alias("present"),
+            F.count_if(is_present).alias("present"),
             F.count_if("is_filled").alias("filled"),
-            F.expr(f"concat_ws(',', {types_seen})").alias("json_types"),
+            F.concat_ws(",", *types_seen).alias("json_types"),
         )
     )
 
@@ -112,9 +112,12 @@ def compare_feeds(tally: DataFrame, tasks: Sequence[str] = RECORD_TASKS) -> Data
     return compared.where("field IS NOT NULL").join(F.broadcast(sizes), ["kind", "task"])
 
 
-def _one_per_name(entries: str) -> str:
+def _one_per_name(entries: Column) -> Column:
     """Keys with dots can spell one path twice, as in {"a.b": 1, "a": {"b": 2}}; a filled one is kept."""
-    filled_first = f"concat(filter({entries}, entry -> {json.is_filled('entry.value')}), {entries})"
-    first_of_each = "filter(ranked, (entry, index) -> array_position(ranked.key, entry.key) = index + 1)"
-    all_differ = f"size(array_distinct({entries}.key)) = size({entries})"
-    return f"IF({all_differ}, {entries}, {json.let('ranked', filled_first, first_of_each)})"
+    names = F.array_distinct(entries["key"])
+
+    def best_entry(name: Column) -> Column:
+        named = F.filter(entries, lambda entry: entry["key"] == name)
+        return F.concat(F.filter(named, lambda entry: json.is_filled(entry["value"])), named)[0]
+
+    return F.when(F.size(names) == F.size(entries), entries).otherwise(F.transform(names, best_entry))

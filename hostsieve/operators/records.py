@@ -1,56 +1,64 @@
 """Telling records from the other lines of an export, and typed views of the records."""
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hostsieve.functions import json_values as json
-from hostsieve.functions.json_values import MEMBERS, VALUE
 from hostsieve.functions.strings import is_blank
 
 BAD_LINE_CLASSES = ("non_object", "malformed")
 
 _UTC_TIME = r"^(?!0000)\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?Z\z"
 # The first and last millisecond of the years 1 to 9999, counted from 1970.
-_FIRST_MILLISECOND = -62_135_596_800_000
-_LAST_MILLISECOND = 253_402_300_799_999
+_MILLISECOND_RANGE = (-62_135_596_800_000, 253_402_300_799_999)
 
 
-def _parsed(lines: DataFrame, shape: dict) -> DataFrame:
-    # Filters are not pushed through a generator, so each line is parsed only once.
-    return lines.selectExpr("*", f"inline(array({json.parse('line', shape)}))")
+def members_of(names: Iterable[str], data_type: str) -> str:
+    """Part of a record schema: members that all have one type."""
+    return ", ".join(f"{name}: {data_type}" for name in names)
 
 
-def classify_lines(lines: DataFrame, shape: dict | None = None) -> DataFrame:
-    """Add `line_class` ('record', 'non_object', 'blank' or 'malformed') and the `record` in `shape`."""
-    line_class = f"""CASE WHEN record IS NOT NULL THEN 'record' WHEN is_json THEN 'non_object'
-        WHEN {is_blank("line")} THEN 'blank' ELSE 'malformed' END"""
-    return _parsed(lines, shape or {}).withColumn("line_class", F.expr(line_class)).drop("is_json")
+def classify_lines(lines: DataFrame, schema: str = "") -> DataFrame:
+    """Add `line_class` ('record', 'non_object', 'blank' or 'malformed') and the `record`.
+
+    `schema` lists the members to read, as in 'name: string, tags: array<string>'. A member of
+    another JSON type is null.
+    """
+    # Filters aren't pushed through a generator, so each line is parsed only once.
+    parsed = F.inline(F.array(json.parse(F.col("line"), f"struct<{schema}>"))).alias("is_json", "record")
+    line_class = (
+        F.when(F.col("record").isNotNull(), "record")
+        .when(F.col("is_json"), "non_object")
+        .when(is_blank(F.col("line")), "blank")
+        .otherwise("malformed")
+    )
+    return lines.select("*", parsed).withColumn("line_class", line_class).drop("is_json")
 
 
-def parse_records(lines: DataFrame, shape: dict) -> DataFrame:
-    """The lines that hold exactly one JSON object, with that object in `shape` as `record`."""
-    return _parsed(lines, shape).where("record IS NOT NULL").drop("is_json")
+def parse_records(lines: DataFrame, schema: str) -> DataFrame:
+    """The lines that hold exactly one JSON object, with the members in `schema` as `record`."""
+    return classify_lines(lines, schema).where("record IS NOT NULL").drop("line_class")
 
 
 def geo_addresses(geo_lines: DataFrame) -> DataFrame:
     """One row per address entry of a Geo-IP record; values of the wrong JSON type become null."""
     places = ("country", "country_code", "region", "city", "timezone")
     coordinates = ("latitude", "longitude")
-    shape = {"domain_name": VALUE, "ip_data": [{"ip": VALUE, "geo": dict.fromkeys(places + coordinates, VALUE)}]}
-    entries = parse_records(geo_lines, shape).selectExpr(
-        "line_id", "feed", "record.domain_name", "posexplode(record.ip_data) AS (position, entry)"
+    geo = f"struct<{members_of(places, 'string')}, {members_of(coordinates, 'variant')}>"
+    records = parse_records(geo_lines, f"domain_name: string, ip_data: array<struct<ip: string, geo: {geo}>>")
+    entries = records.select(
+        "line_id", "feed", "record.domain_name", F.posexplode("record.ip_data").alias("position", "entry")
     )
-    return entries.where("entry IS NOT NULL").selectExpr(
+    return entries.where("entry IS NOT NULL").select(
         "line_id",
-        "position + 1 AS entry_no",
+        (F.col("position") + 1).alias("entry_no"),
         "feed",
-        f"{json.as_string('domain_name')} AS domain_name",
-        f"{json.as_string('entry.ip')} AS ip",
-        *[f"{json.as_string(f'entry.geo.{name}')} AS {name}" for name in places],
-        *[f"{json.as_double(f'entry.geo.{name}')} AS {name}" for name in coordinates],
+        "domain_name",
+        "entry.ip",
+        *[f"entry.geo.{name}" for name in places],
+        *[json.as_double(F.col(f"entry.geo.{name}")).alias(name) for name in coordinates],
     )
 
 
@@ -59,73 +67,62 @@ def typed_registrations(rdap_lines: DataFrame) -> DataFrame:
     texts = ("handle", "whois_server", "url")
     lists = ("nameservers", "status")
     dates = ("registration_date", "last_changed_date", "expiration_date")
-    body = {
-        **dict.fromkeys((*texts, "dnssec"), VALUE),
-        **dict.fromkeys(lists, [VALUE]),
-        **dict.fromkeys(dates, {"$date": VALUE}),
-    }
-    records = parse_records(rdap_lines, {"domain_name": VALUE, "rdap": body})
-    return records.select("line_id", "feed", "record.domain_name", "record.rdap.*").selectExpr(
+    body = [
+        members_of(texts, "string"),
+        members_of(lists, "array<string>"),
+        members_of(dates, "struct<`$date`: variant>"),
+        "dnssec: variant",
+    ]
+    records = parse_records(rdap_lines, f"domain_name: string, rdap: struct<{', '.join(body)}>")
+    return records.select("line_id", "feed", "record.domain_name", "record.rdap.*").select(
         "line_id",
         "feed",
-        *[f"{json.as_filled_string(name)} AS {name}" for name in ("domain_name", *texts)],
-        *[f"{_filled_list(name)} AS {name}" for name in lists],
-        *[f"{_timestamp(f'{name}.`$date`')} AS {name}" for name in dates],
-        f"{_is_set('dnssec')} AS dnssec",
+        *[F.when(~is_blank(F.col(name)), F.col(name)).alias(name) for name in ("domain_name", *texts)],
+        *[F.when(F.array_size(name) > 0, F.col(name)).alias(name) for name in lists],
+        *[_timestamp(F.col(name)["$date"]).alias(name) for name in dates],
+        _is_set(F.col("dnssec")).alias("dnssec"),
     )
 
 
-def name_servers(value: str) -> str:
-    """SQL for the hosts of an NS value: the keys of an object, or the strings of a list."""
-    listed = json.strings_in(json.convert(value, [VALUE]))
-    return f"IF({json.is_object(value)}, json_object_keys({value}), {listed})"
-
-
 def name_server_mentions(dns_lines: DataFrame) -> DataFrame:
-    """One (feed, host) row for every name server that a DNS record lists."""
-    records = parse_records(dns_lines, {"dns": {"NS": VALUE}})
-    return records.selectExpr("feed", f"explode({name_servers('record.dns.NS')}) AS host")
+    """One (feed, host) row for each key of a DNS record's NS object, or each string of its NS list."""
+    servers = F.col("record.dns.NS")
+    hosts = F.coalesce(F.map_keys(servers.try_cast("map<string, struct<>>")), json.read(servers, "array<string>"))
+    mentions = parse_records(dns_lines, "dns: struct<NS: variant>").select("feed", F.explode(hosts).alias("host"))
+    return mentions.where("host IS NOT NULL")
 
 
 def nested_keys(lines: DataFrame, kind: str, objects: Sequence[str] = (), lists: Sequence[str] = ()) -> DataFrame:
     """How many records have each key inside the fields that are `objects` or `lists` of objects."""
-    body = {}
-    for field in (*objects, *lists):
-        *parents, name = field.split(".")
-        reduce(lambda shape, key: shape.setdefault(key, {}), parents, body)[name] = (
-            MEMBERS if field in objects else [MEMBERS]
-        )
-
-    def keys(field: str) -> str:
-        value = f"record.{kind}.{field}"
-        entries = f"array({value})" if field in objects else value
-        return f"array_distinct(flatten(transform(array_compact({entries}), entry -> map_keys(entry))))"
-
-    by_field = ", ".join(f"'{field}', {keys(field)}" for field in (*objects, *lists))
+    body, keyed = F.col(f"record.{kind}"), "map<string, struct<>>"
+
+    def keys_in(field: str) -> Column:
+        if field in objects:
+            keys = F.map_keys(F.try_variant_get(body, f"$.{field}", keyed))
+        else:
+            entries = F.array_compact(F.try_variant_get(body, f"$.{field}", f"array<{keyed}>"))
+            keys = F.array_distinct(F.flatten(F.transform(entries, lambda entry: F.map_keys(entry))))
+        return F.struct(F.lit(field).alias("field"), keys.alias("keys"))
+
     return (
-        parse_records(lines, {kind: body})
-        .selectExpr(f"explode(map({by_field})) AS (field, keys)")
-        .selectExpr(f"'{kind}' AS kind", "field", "explode(keys) AS member_key")
+        parse_records(lines, f"{kind}: variant")
+        .select(F.inline(F.array(*map(keys_in, (*objects, *lists)))))
+        .select(F.lit(kind).alias("kind"), "field", F.explode("keys").alias("member_key"))
         .groupBy("kind", "field", "member_key")
         .agg(F.count("*").alias("records"))
     )
 
 
-def _filled_list(values: str) -> str:
-    return f"IF(size({values}) > 0, transform({values}, element -> {json.as_string('element')}), NULL)"
-
-
-def _timestamp(value: str) -> str:
+def _timestamp(date: Column) -> Column:
     """A document store's date: UTC text, or milliseconds as text under `$numberLong`."""
-    from_text = json.let("text", json.as_string(value), f"IF(text RLIKE r'{_UTC_TIME}', text, NULL)")
-    member = json.convert(value, json.MEMBERS) + "['$numberLong']"
-    digits = json.let("member", member, json.as_string("member"))
-    in_range = rf"digits RLIKE r'^-?\d+\z' AND try_cast(digits AS BIGINT) >= {_FIRST_MILLISECOND}"
-    in_range += f" AND try_cast(digits AS BIGINT) <= {_LAST_MILLISECOND}"
-    milliseconds = json.let("digits", digits, f"IF({in_range}, try_cast(digits AS BIGINT), NULL)")
-    return f"coalesce(try_cast({from_text} AS TIMESTAMP_LTZ), timestamp_millis({milliseconds}))"
+    text = json.as_string(date)
+    digits = json.read(date, "string", "$['$numberLong']")
+    milliseconds = digits.try_cast("bigint")
+    is_in_range = digits.rlike(r"^-?\d+\z") & milliseconds.between(*_MILLISECOND_RANGE)
+    from_text = F.when(text.rlike(_UTC_TIME), text.try_cast("timestamp_ltz"))
+    return from_text.when(is_in_range, F.timestamp_millis(milliseconds))
 
 
-def _is_set(flag: str) -> str:
+def _is_set(flag: Column) -> Column:
     """Whether a flag counts as set. Any text does, even 'False'."""
-    return f"({json.is_filled(flag)} AND NOT ({flag} = 'false' OR {json.is_zero(flag)} OR {json.is_object(flag)}))"
+    return json.is_filled(flag) & ~json.is_false_or_zero(flag) & ~json.is_object(flag)

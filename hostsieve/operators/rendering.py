@@ -4,15 +4,18 @@ Rendering needs no shuffle and no state, so batch jobs and streams share it.
 """
 
 from collections.abc import Collection, Iterator
+from itertools import chain
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hostsieve.functions import json_values as json
 from hostsieve.functions.json_spelling import Cell, record_cells, spaced_ascii_json, type_name, value_at
-from hostsieve.functions.json_values import MEMBERS, VALUE
-from hostsieve.functions.strings import stripped_domain, trimmed
-from hostsieve.operators.records import BAD_LINE_CLASSES, classify_lines, name_servers, parse_records
+from hostsieve.functions.strings import is_blank, stripped_domain, trimmed
+from hostsieve.operators.records import BAD_LINE_CLASSES, classify_lines, members_of
+
+# What a text shows in place of a value that is lacking.
+NOT_AVAILABLE = "NA"
 
 # The members shown of a start-of-authority object, and of each contact role.
 AUTHORITY_KEYS = ("primary_ns", "resp_mailbox_dname")
@@ -37,36 +40,42 @@ SHOWN_FIELDS = {
     "rdap": (*[f"entities.{role}" for role in CONTACT_KEYS], "nameservers", "status"),
 }
 
-_BODY_SHAPES = {
-    "dns": {"dns": {"MX": VALUE, "NS": VALUE, "SOA": MEMBERS, "zone_SOA": MEMBERS, "remarks": MEMBERS}},
-    "rdap": {
-        "rdap": {
-            "entities": {role: [dict.fromkeys(keys, VALUE)] for role, keys in CONTACT_KEYS.items()},
-            "nameservers": [VALUE],
-            "status": [VALUE],
-        }
-    },
-    "geo": {"ip_data": [{"geo": {key: VALUE for keys in PLACES.values() for key in keys}}]},
+_CONTACTS = ", ".join(f"{role}: array<struct<{members_of(keys, 'variant')}>>" for role, keys in CONTACT_KEYS.items())
+_TEXT_OBJECTS = members_of(("SOA", "zone_SOA", "remarks"), "map<string, string>")
+_BODY_SCHEMAS = {
+    "dns": f"dns: struct<MX: struct<>, NS: variant, {_TEXT_OBJECTS}>",
+    "rdap": f"rdap: struct<entities: struct<{_CONTACTS}>, nameservers: array<string>, status: array<string>>",
+    "geo": f"ip_data: array<struct<geo: struct<{members_of(chain(*PLACES.values()), 'string')}>>>",
 }
 
 
-def input_strings(lines: DataFrame, kind: str, tidy_contacts: bool = False) -> DataFrame:
-    """(line_id, feed, input_string) for every record of an export.
-
-    With `tidy_contacts`, the contact values of registrations are trimmed, and 0 and false print NA.
-    """
-    records, text = _text(parse_records(lines, _shape(kind)), kind, (), tidy_contacts)
-    return records.selectExpr("line_id", "feed", f"{text} AS input_string")
+def input_strings(lines: DataFrame, kind: str) -> DataFrame:
+    """(line_id, feed, input_string) for every record of an export."""
+    return render_lines(lines, kind).where("line_class = 'record'").select("line_id", "feed", "input_string")
 
 
 def render_lines(lines: DataFrame, kind: str, dropped: Collection[str] = (), tidy_contacts: bool = False) -> DataFrame:
     """Every line that isn't blank, with its `line_class` and, for a record, its `input_string`.
 
-    `dropped` fields print as if they were absent.
+    `dropped` fields print as if they were absent. With `tidy_contacts`, the contact values of
+    registrations are trimmed, and 0 and false count as lacking.
     """
-    classified = classify_lines(lines, _shape(kind)).where("line_class != 'blank'")
-    prepared, text = _text(classified, kind, dropped, tidy_contacts)
-    return prepared.selectExpr(*lines.columns, "line_class", f"IF(record IS NULL, NULL, {text}) AS input_string")
+    if kind not in _BODY_SCHEMAS:
+        raise ValueError(f"records of kind {kind!r} cannot be rendered")
+    rows = classify_lines(lines, f"domain_name: string, {_BODY_SCHEMAS[kind]}").where("line_class != 'blank'")
+    if kind == "dns":
+        rows, parts = _with_written_objects(rows), _dns_parts()
+    elif kind == "rdap":
+        rows, parts = _with_contact_values(rows, tidy_contacts), _rdap_parts()
+    else:
+        parts = _geo_parts()
+
+    pieces = [F.lit("[CLS]")]
+    for field, value in parts.items():
+        shown = F.lit(NOT_AVAILABLE) if field in dropped else F.coalesce(value, F.lit(NOT_AVAILABLE))
+        pieces += [F.lit(f" {_part_name(field)}: "), shown, F.lit(" [SEP]")]
+    text = F.when(F.col("record").isNotNull(), F.concat(*pieces))
+    return rows.select(*lines.columns, "line_class", text.alias("input_string"))
 
 
 def without_record_lines(rendered: DataFrame) -> DataFrame:
@@ -77,123 +86,131 @@ def without_record_lines(rendered: DataFrame) -> DataFrame:
 def quarantined(rendered: DataFrame, *keys: str) -> DataFrame:
     """The bad ones among rendered lines, with the reason why each is no record."""
     bad = rendered.where(F.col("line_class").isin(*BAD_LINE_CLASSES))
-    return bad.selectExpr(*keys, "line_id", "feed", "line", "line_class AS reason")
-
+    return bad.select(*keys, "line_id", "feed", "line", F.col("line_class").alias("reason"))
 
-def empty_text_ending(kind: str) -> str:
-    """How a DNS or registration text ends when it has nothing to show but the name."""
-    return "".join(f" {_part_name(field)}: NA [SEP]" for field in SHOWN_FIELDS[kind])
 
-
-def _shape(kind: str) -> dict:
-    if kind not in _BODY_SHAPES:
-        raise ValueError(f"records of kind {kind!r} cannot be rendered")
-    return {"domain_name": VALUE, **_BODY_SHAPES[kind]}
+def shows_a_field(kind: str) -> Column:
+    """Whether the `input_string` of a DNS or registration record shows anything but the name."""
+    empty = "".join(f" {_part_name(field)}: {NOT_AVAILABLE} [SEP]" for field in SHOWN_FIELDS[kind])
+    return ~F.col("input_string").endswith(empty)
 
 
 def _part_name(field: str) -> str:
     return field.removeprefix("entities.")
 
 
-def _text(records: DataFrame, kind: str, dropped: Collection[str], tidy_contacts: bool) -> tuple[DataFrame, str]:
-    """SQL for the text, and the records with every column that it needs."""
-    if kind == "rdap":
-        records, parts = _with_spellings(records), _rdap_parts(tidy_contacts)
-    else:
-        parts = _dns_parts() if kind == "dns" else _geo_parts()
-    pieces = [
-        f"' {_part_name(field)}: ', coalesce({'NULL' if field in dropped else value}, 'NA'), ' [SEP]'"
-        for field, value in parts.items()
-    ]
-    return records, f"concat('[CLS]', {', '.join(pieces)})"
+def _joined(items: Column, separator: str) -> Column:
+    """The items that aren't null, joined; null when there are none."""
+    filled = F.filter(F.array(F.array_compact(items)), lambda found: F.array_size(found) > 0)
+    return F.array_join(F.get(filled, 0), separator)
+
+
+def _labelled(key: Column, value: Column) -> Column:
+    return F.concat(key, F.lit(": "), value)
+
 
+def _with_written_objects(records: DataFrame) -> DataFrame:
+    """Add the text of the objects whose key order shows; a VARIANT has its keys sorted."""
+    return records.withColumn("written", F.from_json("line", "dns struct<MX: string, NS: string, remarks: string>"))
 
-def _joined(items: str, separator: str) -> str:
-    """The items joined, or null when there are none."""
-    return json.let("items", items, f"IF(size(items) > 0, array_join(items, '{separator}'), NULL)")
 
+def _dns_parts() -> dict[str, Column]:
+    dns = F.col("record.dns")
 
-def _labelled(values: dict[str, str]) -> str:
-    """'key: value | key: value'."""
-    return "concat(" + ", ' | ', ".join(f"'{key}: ', {value}" for key, value in values.items()) + ")"
+    def keys(field: str) -> Column:
+        return F.json_object_keys(f"written.dns.{field}")
 
+    def authority(members: Column) -> Column:
+        def shown(key: Column) -> Column:
+            stand_in = F.when(F.map_contains_key(members, key), "None").otherwise(NOT_AVAILABLE)
+            return _labelled(key, F.coalesce(members[key], stand_in))
 
-def _dns_parts() -> dict[str, str]:
-    def authority(members: str) -> str:
-        def shown(key: str) -> str:
-            text = json.as_string(f"{members}['{key}']")
-            return f"coalesce({text}, IF(map_contains_key({members}, '{key}'), 'None', 'NA'))"
+        return F.when(members.isNotNull(), F.array_join(F.transform(F.lit(list(AUTHORITY_KEYS)), shown), " | "))
 
-        return f"IF({members} IS NULL, NULL, {_labelled({key: shown(key) for key in AUTHORITY_KEYS})})"
+    def remark(key: Column) -> Column:
+        return F.when(~is_blank(dns["remarks"][key]), _labelled(key, dns["remarks"][key]))
 
-    remark = f"remark -> concat(remark.key, ': ', {json.as_filled_string('remark.value')})"
+    servers = F.when(json.is_object(dns["NS"]), keys("NS")).otherwise(json.read(dns["NS"], "array<string>"))
     return {
-        "domain": stripped_domain(json.as_string("record.domain_name")),
-        "MX": _joined(f"IF({json.is_object('record.dns.MX')}, json_object_keys(record.dns.MX), NULL)", ", "),
-        "NS": _joined(name_servers("record.dns.NS"), ", "),
-        "SOA": authority("record.dns.SOA"),
-        "zone_SOA": authority("record.dns.zone_SOA"),
-        "remarks": _joined(f"array_compact(transform(map_entries(record.dns.remarks), {remark}))", " | "),
+        "domain": stripped_domain(F.col("record.domain_name")),
+        "MX": _joined(F.when(dns["MX"].isNotNull(), keys("MX")), ", "),
+        "NS": _joined(servers, ", "),
+        "SOA": authority(dns["SOA"]),
+        "zone_SOA": authority(dns["zone_SOA"]),
+        "remarks": _joined(F.transform(keys("remarks"), remark), " | "),
     }
 
 
-def _geo_parts() -> dict[str, str]:
-    def non_empty(value: str) -> str:
-        return f"IF({value} != '', {json.as_string(value)}, NULL)"
+def _geo_parts() -> dict[str, Column]:
+    def non_empty(text: Column) -> Column:
+        return F.when(text != "", text)
 
-    def places(keys: tuple[str, ...]) -> str:
-        first_filled = ", ".join(non_empty(f"entry.geo.{key}") for key in keys)
-        names = f"transform(record.ip_data, entry -> coalesce({first_filled}, 'NA'))"
-        return _joined(f"sort_array(array_remove(array_distinct({names}), 'NA'))", ", ")
+    def places(keys: tuple[str, ...]) -> Column:
+        names = F.transform("record.ip_data.geo", lambda geo: F.coalesce(*[non_empty(geo[key]) for key in keys]))
+        return _joined(F.sort_array(F.array_remove(F.array_distinct(names), NOT_AVAILABLE)), ", ")
 
     return {
-        "domain": f"coalesce({stripped_domain(non_empty('record.domain_name'))}, 'na')",
-        "ip_count": "string(coalesce(array_size(record.ip_data), 0))",
+        "domain": F.coalesce(stripped_domain(non_empty(F.col("record.domain_name"))), F.lit(NOT_AVAILABLE.lower())),
+        "ip_count": F.coalesce(F.array_size("record.ip_data"), F.lit(0)).cast("string"),
         **{name: places(keys) for name, keys in PLACES.items()},
     }
 
 
-def _rdap_parts(tidy: bool) -> dict[str, str]:
-    def contact_value(role: str, key: str) -> str:
-        value = f"entry.{key}"
-        if tidy:
-            is_empty = f"NOT {json.is_filled(value)} OR {value} = 'false' OR {json.is_zero(value)}"
-        else:
-            is_empty = f"{value} IS NULL OR {value} IN ('', '[]')"
-        text = trimmed(json.as_string(value)) if tidy else json.as_string(value)
-        return f"""CASE WHEN {is_empty} THEN 'NA' WHEN {json.is_boolean(value)} THEN initcap({value})
-            ELSE coalesce({text}, spellings[concat('{role}/', string(entry_no), '/{key}')]) END"""
+def _rdap_parts() -> dict[str, Column]:
+    def contacts(role: str) -> Column:
+        def entry(values: Column, entry_no: Column) -> Column:
+            def shown(key: Column, value: Column) -> Column:
+                spelled = F.col("spellings")[F.concat_ws("/", F.lit(role), entry_no, key)]
+                return _labelled(key, F.coalesce(value, spelled))
+
+            return F.array_join(F.zip_with(F.lit(list(CONTACT_KEYS[role])), values, shown), " | ")
 
-    def contacts(role: str) -> str:
-        entry = _labelled({key: contact_value(role, key) for key in CONTACT_KEYS[role]})
-        return _joined(f"transform(array_compact(record.rdap.entities.{role}), (entry, entry_no) -> {entry})", " ; ")
+        return _joined(F.transform(role, entry), " ; ")
 
-    def listed(name: str) -> str:
-        texts = f"array_remove({json.strings_in(f'record.rdap.{name}')}, '')"
-        return _joined(f"transform({texts}, text -> {trimmed('text')})", ", ")
+    def listed(field: str) -> Column:
+        return _joined(F.transform(F.array_remove(f"record.rdap.{field}", ""), lambda text: trimmed(text)), ", ")
 
+    name = F.col("record.domain_name")
     return {
-        "domain": stripped_domain(json.as_filled_string("record.domain_name")),
+        "domain": F.when(~is_blank(name), stripped_domain(name)),
         **{f"entities.{role}": contacts(role) for role in CONTACT_KEYS},
         "nameservers": listed("nameservers"),
         "status": listed("status"),
     }
 
 
-def _with_spellings(records: DataFrame) -> DataFrame:
-    """Add the written form of contact values that are numbers, lists or objects.
+def _with_contact_values(records: DataFrame, tidy: bool) -> DataFrame:
+    """Add a column per role with each entry's printed values, and the `spellings` of those left null.
 
-    Few records have such a value, and only their lines are handed to Python.
+    Numbers, lists and objects print as they were written, which Spark's JSON functions don't keep.
+    Few records have such a contact value, and only their lines are handed to Python.
     """
 
-    def has_any(role: str) -> str:
-        values = ", ".join(f"entry.{key}" for key in CONTACT_KEYS[role])
-        needs_spelling = f"value -> value != '[]' AND {json.as_string('value')} IS NULL"
-        return f"exists(record.rdap.entities.{role}, entry -> exists(array({values}), {needs_spelling}))"
-
-    line = F.expr(f"IF({' OR '.join(map(has_any, CONTACT_KEYS))}, line, NULL)")
-    spelled = records.withColumn("spelled", record_cells(line, _spelled_contacts))
-    return spelled.selectExpr("*", "map_from_arrays(spelled.name, spelled.cell) AS spellings")
+    def printed(value: Column) -> Column:
+        text = json.as_string(value)
+        is_lacking = ~json.is_given(value) | (json.list_size(value) == 0)
+        if tidy:
+            text, is_lacking = trimmed(text), is_lacking | json.is_false_or_zero(value)
+        other = F.when(is_lacking, NOT_AVAILABLE)
+        other = other.when(F.schema_of_variant(value) == "BOOLEAN", F.initcap(value.cast("string")))
+        return F.when(text == "", NOT_AVAILABLE).otherwise(F.coalesce(text, other))
+
+    def entries(role: str) -> Column:
+        objects = F.array_compact(f"record.rdap.entities.{role}")
+        return F.transform(objects, lambda entry: F.array(*[entry[key] for key in CONTACT_KEYS[role]]))
+
+    by_role = F.transform(
+        F.array(*map(entries, CONTACT_KEYS)),
+        lambda role: F.transform(role, lambda entry: F.transform(entry, printed)),
+    )
+    values = F.flatten(F.flatten(F.array_compact("contacts")))
+    spelled = record_cells(F.when(F.exists(values, lambda value: value.isNull()), F.col("line")), _spelled_contacts)
+    return (
+        records.withColumn("contacts", by_role)
+        .withColumn("spelled", spelled)
+        .withColumn("spellings", F.map_from_arrays("spelled.name", "spelled.cell"))
+        .withColumns({role: F.col("contacts")[place] for place, role in enumerate(CONTACT_KEYS)})
+    )
 
 
 def _spelled_contacts(record: dict) -> Iterator[Cell]:

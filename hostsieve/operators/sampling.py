@@ -24,9 +24,9 @@ _BUCKET_BITS = 14
 Quota = Callable[[Column, Callable[[Column], Column]], Column]
 
 
-def ticket(key: str, seed: int, purpose: str) -> Column:
+def ticket(key: str, seed: Column | int, purpose: str) -> Column:
     """A uniform 64-bit number per id; tickets for different purposes are independent."""
-    return F.xxhash64(F.lit(f"{purpose}:{seed}"), key)
+    return F.xxhash64(F.lit(purpose), F.lit(seed).cast("bigint"), key)
 
 
 def mark_drawn(
@@ -35,7 +35,7 @@ def mark_drawn(
     groups: Sequence[str],
     quota: Quota,
     strata: Sequence[str] = (),
-    seed: int = SEED,
+    seed: Column | int = SEED,
     name: str = "drawn",
 ) -> DataFrame:
     """Flag exactly `quota` rows of each stratum of each group, or all of a smaller stratum.
@@ -94,7 +94,7 @@ def hold_out(
     groups: Sequence[str],
     share: Column | float = VALIDATION_SHARE,
     stratify: Column | bool = False,
-    seed: int = SEED,
+    seed: Column | int = SEED,
 ) -> DataFrame:
     """Add `split_name`: 'val' for exactly `share` of each group, rounded up, and 'train' for the rest.
 

@@ -20,28 +20,26 @@ RESERVED_TOKENS = ("<pad>", "<unk>")
 _SKETCH_BITS = 14
 
 
-def build_vocabulary(train: DataFrame, groups: Sequence[str], size: int) -> DataFrame:
-    """(groups, token_id, token): the two reserved entries, then the distinct units in code-point order."""
+def build_vocabulary(train: DataFrame, groups: Sequence[str], units: Column) -> DataFrame:
+    """(groups, token_id, token): the two reserved entries, then the distinct `units` in code-point order."""
     # A null unit per text sorts first, stands for the reserved entries and keeps groups of empty texts.
-    units = F.array_prepend(ngrams(model_text(), size), F.lit(None).cast("string"))
-    distinct = train.select(*groups, F.explode(units).alias("unit")).distinct()
-    numbered = row_numbers(distinct, groups, ["unit"], "number")
-    reserved = ", ".join(f"named_struct('token_id', {at}, 'token', '{token}')" for at, token in enumerate(RESERVED_TOKENS))
-    own = "named_struct('token_id', int(number), 'token', unit)"
-    return numbered.selectExpr(*groups, f"inline(IF(unit IS NULL, array({reserved}), array({own})))")
+    with_marker = F.array_prepend(units, F.lit(None).cast("string"))
+    distinct = train.select(*groups, F.explode(with_marker).alias("unit")).distinct()
 
+    def entry(token_id: Column, token: Column) -> Column:
+        return F.struct(token_id.cast("int").alias("token_id"), token.alias("token"))
 
-def encode_units(
-    examples: DataFrame, vocabulary: DataFrame, groups: Sequence[str], size: int, max_length: int | None
-) -> DataFrame:
-    """Replace `input_text` by `input_ids`: the ids of its units, or of the first `max_length` of them.
+    reserved = F.array(*[entry(F.lit(token_id), F.lit(token)) for token_id, token in enumerate(RESERVED_TOKENS)])
+    entries = F.when(F.isnull("unit"), reserved).otherwise(F.array(entry(F.col("number"), F.col("unit"))))
+    return row_numbers(distinct, groups, ["unit"], "number").select(*groups, F.inline(entries))
 
-    The other columns must tell the rows apart.
-    """
+
+def encode_units(examples: DataFrame, vocabulary: DataFrame, groups: Sequence[str], units: Column) -> DataFrame:
+    """Replace `input_text` by `input_ids`, the ids of its `units`. The other columns must tell the rows apart."""
     kept = [column for column in examples.columns if column != "input_text"]
-    units = F.posexplode_outer(ngrams(model_text(), size, max_length)).alias("position", "token")
+    tokens = examples.select(*kept, F.posexplode_outer(units).alias("position", "token"))
     known = vocabulary.where(F.col("token_id") > UNKNOWN_ID).select(*groups, "token", "token_id")
-    found = lookup(examples.select(*kept, units), known, [*groups, "token"], "left")
+    found = lookup(tokens, known, [*groups, "token"], "left")
     # Position and id share one number, which is much cheaper to collect and sort than a struct.
     placed = f"shiftleft(bigint(position), 32) + coalesce(token_id, {UNKNOWN_ID})"
     in_order = f"transform(sort_array(collect_list({placed})), both -> int(both & {2**32 - 1}))"

@@ -41,12 +41,11 @@ def domain_list_csv_roundtrip(spark: SparkSession, tables: str) -> DataFrame:
 
 def normalize_domains(spark: SparkSession, tables: str) -> DataFrame:
     """Each name as record texts show it, beside the gentler form without a 'www.' label."""
-    return read_table(spark, tables, "domain_lists").selectExpr(
-        "entry_id",
-        f"{stripped_domain('domain_name')} AS stripped",
-        f"{unprefixed_domain('domain_name')} AS unprefixed",
-        "NOT stripped <=> unprefixed AS differs",
+    name = F.col("domain_name")
+    forms = read_table(spark, tables, "domain_lists").select(
+        "entry_id", stripped_domain(name).alias("stripped"), unprefixed_domain(name).alias("unprefixed")
     )
+    return forms.withColumn("differs", F.expr("stripped IS DISTINCT FROM unprefixed"))
 
 
 def flatten_dns_records(spark: SparkSession, tables: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hostsieve.conventions import MONITORS
 from hostsieve.jobs.reports import compare_runs
 from hostsieve.operators import checkpoints, early_stopping, runs
 from hostsieve.runtime import job_folder
@@ -46,7 +47,7 @@ def early_stop_trace(spark: SparkSession, tables: str) -> DataFrame:
 
 def best_checkpoints(spark: SparkSession, tables: str) -> DataFrame:
     """The epochs that each run would keep as best and final, under each monitor and patience."""
-    trace = early_stopping.replay(_logs(spark, tables), list(early_stopping.MONITORS), PATIENCES)
+    trace = early_stopping.replay(_logs(spark, tables), list(MONITORS), PATIENCES)
     return early_stopping.verdicts(trace).drop("stale_epochs")
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hostsieve.conventions import DATASET, MAX_LENGTHS, NAME_KIND, NAME_LENGTH, RECORD_TASKS, UNIT_SIZES
-from hostsieve.functions.text import model_text
+from hostsieve.functions.text import model_text, ngrams
 from hostsieve.jobs.reports import report_input_sizes
 from hostsieve.operators import lengths, vocabulary
 from hostsieve.operators.rendering import input_strings
@@ -123,13 +123,14 @@ def _subword_histogram(spark: SparkSession, tables: str) -> DataFrame:
 
 def _saved_vocabulary(spark: SparkSession, tables: str, strategy: str) -> DataFrame:
     train = listed_as(_texts(spark, tables), read_table(spark, tables, "stored_splits"), "train")
-    entries = vocabulary.build_vocabulary(train, DATASET, UNIT_SIZES[strategy])
+    entries = vocabulary.build_vocabulary(train, DATASET, ngrams(model_text(), UNIT_SIZES[strategy]))
     return stored_table(entries, f"{job_folder(spark, 'vocabularies')}/{strategy}")
 
 
 def _encoded_names(spark: SparkSession, tables: str, strategy: str) -> DataFrame:
     names = _texts(spark, tables).where(F.col("kind") == NAME_KIND).drop("kind")
     train = listed_as(names, read_table(spark, tables, "stored_splits"), "train")
-    entries = vocabulary.build_vocabulary(train, ["task"], UNIT_SIZES[strategy])
-    encoded = vocabulary.encode_units(names, entries, ["task"], UNIT_SIZES[strategy], NAME_LENGTH)
+    size = UNIT_SIZES[strategy]
+    entries = vocabulary.build_vocabulary(train, ["task"], ngrams(model_text(), size))
+    encoded = vocabulary.encode_units(names, entries, ["task"], ngrams(model_text(), size, NAME_LENGTH))
     return padded(encoded, NAME_LENGTH, vocabulary.PADDING_ID)

@@ -34,6 +34,11 @@ def reading(path: str) -> pa.NativeFile:
     return filesystem.open_input_file(location)
 
 
+def read_bytes(path: str) -> bytes:
+    with reading(path) as stream:
+        return stream.read()
+
+
 @contextmanager
 def writing(path: str) -> Iterator[pa.NativeFile]:
     """Write a file that appears whole or not at all, creating its folder when absent."""

@@ -5,7 +5,7 @@ import io
 import re
 import shutil
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from datetime import UTC
+from datetime import UTC, datetime
 from itertools import groupby
 from operator import itemgetter
 
@@ -32,6 +32,11 @@ _ESCAPED = "escaped"
 _PLAIN_PATH = re.compile(rf"(?!{_ESCAPED}/)(?:[A-Za-z0-9][\w-]{{0,200}}/)*[A-Za-z0-9][\w.-]{{0,200}}\.csv", re.ASCII)
 
 
+def new_run_id() -> str:
+    """The stamp of a run that starts now."""
+    return datetime.now(UTC).strftime("%Y%m%d_%H%M%S")
+
+
 def read_logs(spark: SparkSession, root: str, patterns: Sequence[str] = ("logs/*/*.csv",)) -> DataFrame:
     """The CSV logs under `root` that fit any pattern, in the shape of the `run_logs` table."""
     root = files.qualified(spark, root)

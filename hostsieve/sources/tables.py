@@ -57,9 +57,12 @@ def stream_table(spark: SparkSession, tables: str, name: str, files_per_batch: i
     return reader.parquet(f"{tables}/{{{name}}}.parquet")
 
 
-def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Store `rows` as a Parquet table, in place of an earlier version."""
-    rows.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+def write_table(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), only_these_partitions: bool = False
+) -> None:
+    """Store `rows` as a Parquet table, in place of an earlier version or of only the partitions that they fill."""
+    writer = rows.write.option("partitionOverwriteMode", "dynamic" if only_these_partitions else "static")
+    writer.mode("overwrite").partitionBy(*partition_by).parquet(path)
 
 
 def stored_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

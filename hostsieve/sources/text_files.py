@@ -1,4 +1,4 @@
-"""JSON-lines exports of DNS, registration and Geo-IP records."""
+"""Files of one item per line: JSON exports of records, and subword vocabularies."""
 
 from collections.abc import Mapping
 from functools import reduce
@@ -18,3 +18,9 @@ def read_exports(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
         for feed, path in paths.items()
     ]
     return number_in_file_order(reduce(DataFrame.union, exports), "line_id", first_by=["feed"])
+
+
+def read_vocabulary_file(spark: SparkSession, path: str) -> DataFrame:
+    """A list of tokens as (token_id, token), numbered from 0."""
+    numbered = number_in_file_order(with_file_part(spark.read.text(path)), "line_no")
+    return numbered.select((F.col("line_no") - 1).alias("token_id"), F.col("value").alias("token"))
