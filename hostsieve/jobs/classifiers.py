@@ -16,7 +16,7 @@ from hostsieve.learning.tokenizers import Tokenizer, dataset_name, save_vocabula
 from hostsieve.learning.trainer import dataset_sizes, shard_count
 from hostsieve.operators import metrics
 from hostsieve.operators.sampling import hold_out
-from hostsieve.runtime import checkpoint, concurrently, job_folder
+from hostsieve.runtime import checkpoint, concurrently, job_folder, small_table
 from hostsieve.sources import files
 from hostsieve.sources.csv_files import write_csv
 from hostsieve.sources.run_logs import append_cells, format_cells, new_run_id
@@ -113,7 +113,7 @@ def score_names(domain_lists: DataFrame, model_paths: Mapping[str, str], output:
 
     spark = domain_lists.sparkSession
     classifiers = concurrently(spark, [partial(load_classifier, path) for path in model_paths.values()])
-    nothing = spark.createDataFrame([], "task string, entry_id bigint, feed string, score double").limit(0)
+    nothing = small_table(spark, [], "task string, entry_id bigint, feed string, score double")
     scores = reduce(DataFrame.union, map(scored, model_paths, classifiers), nothing)
     return stored_table(scores.withColumn("predicted", class_name(F.col("score") > 0.5)), f"{output}/scores", ["task"])
 

@@ -11,11 +11,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hostsieve.conventions import BENIGN_FEED, BENIGN_NAME_FEEDS, SEED
+from hostsieve.conventions import BENIGN_FEED, BENIGN_NAME_FEEDS, DATASET, SEED
 from hostsieve.operators import rendering
 from hostsieve.operators.fields import compare_feeds, present_fields, tally_fields, with_tasks
 from hostsieve.operators.missingness import decide_drops, has_any, sustaining_fields
-from hostsieve.operators.sampling import balance, mark_drawn, sample_exactly, shuffled
+from hostsieve.operators.sampling import balance, mark_drawn, number_randomly, sample_exactly, shuffled
 from hostsieve.runtime import checkpoint, concurrently
 from hostsieve.sources.csv_files import write_csv
 from hostsieve.sources.tables import write_table
@@ -69,19 +69,18 @@ def build_geo_datasets(geo_lines: DataFrame, tasks: Sequence[str], output: str,
     return marked.select("task", "line_id", "label", "input_string", "drawn")
 
 
-def build_record_dataset(
-    record_lines: DataFrame, kind: str, task: str, output: str, seed: int = SEED, benign_sample: int | None = None
-) -> RecordDataset:
+def with_benign_sample(lines: DataFrame, size: int, seed: int = SEED) -> DataFrame:
+    """The lines of an export, with those of the far larger benign feed thinned to `size` at random."""
+    is_benign = F.col("feed") == BENIGN_FEED
+    return sample_exactly(lines.where(is_benign), "line_id", ["feed"], size, seed).unionByName(lines.where(~is_benign))
+
+
+def build_record_dataset(record_lines: DataFrame, kind: str, task: str, output: str, seed: int = SEED) -> RecordDataset:
     """Render a task's DNS or registration records without sparse fields and without empty records.
 
-    One scan decides on the fields and a second one renders. With `benign_sample`, only that many
-    lines of the benign feed are drawn and used.
+    One scan decides on the fields and a second one renders.
     """
     lines = record_lines.where(F.col("feed").isin(BENIGN_FEED, task))
-    if benign_sample is not None:
-        is_benign = F.col("feed") == BENIGN_FEED
-        drawn = sample_exactly(lines.where(is_benign), "line_id", ["feed"], benign_sample, seed)
-        lines = drawn.unionByName(lines.where(~is_benign))
     decided = decide_drops(compare_feeds(tally_fields({kind: lines}), [task]))
     remaining = sustaining_fields(decided)[kind, task]
 
@@ -110,6 +109,13 @@ def build_record_dataset(
     return RecordDataset(examples, dropped_fields)
 
 
+def write_shuffled(texts: DataFrame, output: str, seed: int = SEED) -> DataFrame:
+    """Number each dataset's rows at random as `row_no`, and write them in that order to `sets`."""
+    numbered = number_randomly(texts, "example_id", DATASET, seed)
+    write_table(numbered, f"{output}/sets", DATASET, sort_by=["row_no"])
+    return numbered
+
+
 def _drawn_set_writes(
     drawn: DataFrame, tasks: Sequence[str], key: str, text: str, output: str, seed: int
 ) -> list[Callable[[], None]]:

@@ -10,11 +10,11 @@ from hostsieve.conventions import DATASET, TEXT_COLUMNS
 from hostsieve.functions.logits import has_valid_label
 from hostsieve.functions.lookups import mapped
 from hostsieve.functions.text import model_text
-from hostsieve.operators import flattening
+from hostsieve.operators import flattening, splits
 from hostsieve.operators.records import BAD_LINE_CLASSES, classify_lines
 from hostsieve.runtime import checkpoint, concurrently
 from hostsieve.sources.csv_files import write_csv
-from hostsieve.sources.tables import write_table
+from hostsieve.sources.tables import from_folder_names, stored_table, write_table
 
 _STORED_LINES = "line_id bigint, line string, reason string, shelf string, kind string, feed string"
 
@@ -106,5 +106,15 @@ def export_training_sets(texts: DataFrame, output: str) -> DataFrame:
     return examples
 
 
+def export_subsets(examples: DataFrame, listed: DataFrame, output: str) -> DataFrame:
+    """Write the examples of saved index lists to `subsets`, one folder per split, and report `unmatched_ids`."""
+    writes = [
+        lambda: stored_table(splits.apply_splits(examples, listed), f"{output}/subsets", ["split_name"]),
+        lambda: write_table(splits.unmatched_ids(examples, listed), f"{output}/unmatched_ids"),
+    ]
+    subsets, _ = concurrently(examples.sparkSession, writes)
+    return subsets
+
+
 def _stored_lines(spark: SparkSession, output: str) -> DataFrame:
-    return spark.read.schema(_STORED_LINES).parquet(f"{output}/lines").fillna("", "feed")
+    return from_folder_names(spark.read.schema(_STORED_LINES).parquet(f"{output}/lines"), ["kind", "feed"])

@@ -99,6 +99,8 @@ def with_ids(texts: DataFrame, tokenizers: Mapping[str, Tokenizer], root: str) -
 
 def _groups(texts: DataFrame, tokenizers: Mapping[str, Tokenizer]) -> Iterator[tuple[DataFrame, Tokenizer, Column]]:
     """Datasets whose tokenizers differ only in length share one scan."""
+    if not tokenizers:
+        yield texts.limit(0), Tokenizer("char"), F.lit(0)
     lengths = defaultdict(dict)
     for dataset, tokenizer in tokenizers.items():
         lengths[replace(tokenizer, max_length=None)][dataset] = min(tokenizer.max_length or _WHOLE_TEXT, _WHOLE_TEXT)

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from hostsieve.conventions import DATASET, NAME_KIND, RECORD_KINDS, RECORD_TASKS
 from hostsieve.functions.logits import has_valid_label
 from hostsieve.jobs import datasets
-from hostsieve.jobs.ingest import export_training_sets
-from hostsieve.operators import sampling, splits
-from hostsieve.runtime import concurrently, job_folder
-from hostsieve.sources.tables import read_spread, read_table, stored_table, write_table
+from hostsieve.jobs.ingest import export_subsets, export_training_sets
+from hostsieve.operators import sampling
+from hostsieve.runtime import job_folder
+from hostsieve.sources.tables import read_spread, read_table, write_table
 
 
 def build_dga_dataset(spark: SparkSession, tables: str) -> DataFrame:
@@ -57,9 +57,8 @@ def load_training_sets(spark: SparkSession, tables: str) -> DataFrame:
 
 def shuffle_examples(spark: SparkSession, tables: str) -> DataFrame:
     """Number each dataset's rows in a reproducible random order, and write them in that order."""
-    numbered = sampling.number_randomly(read_table(spark, tables, "training_texts"), "example_id", DATASET)
-    write_table(numbered.sortWithinPartitions(*DATASET, "row_no"), f"{job_folder(spark, 'shuffled')}/sets", DATASET)
-    return numbered.drop("input_text")
+    texts = read_table(spark, tables, "training_texts")
+    return datasets.write_shuffled(texts, job_folder(spark, "shuffled")).drop("input_text")
 
 
 def balance_classes(spark: SparkSession, tables: str) -> DataFrame:
@@ -89,16 +88,8 @@ def split_three_way(spark: SparkSession, tables: str) -> DataFrame:
 def apply_stored_splits(spark: SparkSession, tables: str) -> DataFrame:
     """Rebuild the saved subsets, one folder per split, and report the listed ids that match no example."""
     examples, listed = (read_table(spark, tables, name) for name in ("training_texts", "stored_splits"))
-    folder = job_folder(spark, "subsets")
-    subsets, _ = concurrently(
-        spark,
-        [
-            lambda: stored_table(splits.apply_splits(examples, listed), f"{folder}/subsets", ["split_name"]),
-            lambda: write_table(splits.unmatched_ids(examples, listed), f"{folder}/unmatched_ids"),
-        ],
-    )
-    columns = ["example_id", "split_name", *DATASET, "input_text", "label", "in_several"]
-    return subsets.fillna("", "split_name").select(*columns)
+    subsets = export_subsets(examples, listed, job_folder(spark, "subsets"))
+    return subsets.select("example_id", "split_name", *DATASET, "input_text", "label", "in_several")
 
 
 def _record_dataset(spark: SparkSession, tables: str, kind: str, task: str) -> DataFrame:

@@ -12,7 +12,7 @@ from hostsieve.operators.rendering import input_strings
 from hostsieve.operators.sampling import sample_exactly
 from hostsieve.runtime import job_folder
 from hostsieve.sources.csv_files import csv_reader, write_csv
-from hostsieve.sources.tables import SCHEMAS, read_spread, read_table
+from hostsieve.sources.tables import SCHEMAS, from_folder_names, read_spread, read_table
 
 SAMPLE_SIZES = (500, 100_000)
 
@@ -36,7 +36,7 @@ def domain_list_csv_roundtrip(spark: SparkSession, tables: str) -> DataFrame:
     folder = f"{job_folder(spark, 'domain-lists')}/lists"
     write_csv(read_table(spark, tables, "domain_lists"), folder, ["feed"])
     restored = csv_reader(spark).schema(SCHEMAS["domain_lists"]).load(folder)
-    return restored.fillna("", "feed").select("entry_id", "feed", "domain_name", "url")
+    return from_folder_names(restored, ["feed"]).select("entry_id", "feed", "domain_name", "url")
 
 
 def normalize_domains(spark: SparkSession, tables: str) -> DataFrame:

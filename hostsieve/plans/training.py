@@ -18,8 +18,6 @@ from hostsieve.operators.metrics import predictions
 from hostsieve.runtime import job_folder
 from hostsieve.sources.tables import read_spread, read_table
 
-LINEAR_SETTINGS = Settings(learning_rate=0.25, batch_size=64)
-
 # Encoders sized for CPUs. Attribution runs a model fifty times per text, so it takes the smaller one.
 COMPACT_ENCODER = Encoder(width=32, heads=2, layers=2, hidden=64)
 TINY_ENCODER = Encoder(width=16, heads=1, layers=1, hidden=32)
@@ -64,7 +62,7 @@ def train_with_early_stopping(spark: SparkSession, tables: str) -> DataFrame:
     """The epochs of a classifier of machine-made names on the stored split, until validation loss stops falling."""
     folder = job_folder(spark, "early-stopping")
     examples = training.split_as_stored(_dga_names(spark, tables), read_table(spark, tables, "stored_splits"), folder)
-    runs = training.train_from_scratch(examples, Linear(), ["ngram"], LINEAR_SETTINGS, folder)
+    runs = training.train_from_scratch(examples, Linear(), ["ngram"], training.LINEAR_SETTINGS, folder)
     return training.histories(spark, runs).drop("model_name")
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hostsieve.runtime import small_table
 from hostsieve.sources import files
 from hostsieve.sources.tables import SCHEMAS
 
@@ -10,7 +11,7 @@ from hostsieve.sources.tables import SCHEMAS
 def list_checkpoints(spark: SparkSession, root: str) -> DataFrame:
     """Every file under `root/models`, by its path from `root`. No file is opened, so none can fail the job."""
     root = files.qualified(spark, root)
-    listing = spark.createDataFrame([], SCHEMAS["checkpoint_files"])
+    listing = small_table(spark, [], SCHEMAS["checkpoint_files"])
     if not files.exists(f"{root}/models"):
         return listing
     found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(f"{root}/models")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from hostsieve.conventions import text_column
 from hostsieve.operators.ordering import FILE_PART, number_in_file_order, with_file_part
+from hostsieve.sources.tables import to_folder_names
 
 # Inner quotes are doubled, a backslash is an ordinary character and white space is data.
 _DIALECT = {
@@ -25,7 +26,7 @@ def csv_reader(spark: SparkSession) -> DataFrameReader:
 
 def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Store `rows` as UTF-8 CSV files with headers, in place of an earlier version."""
-    rows.write.mode("overwrite").options(**_DIALECT).partitionBy(*partition_by).csv(path)
+    to_folder_names(rows, partition_by).write.mode("overwrite").options(**_DIALECT).partitionBy(*partition_by).csv(path)
 
 
 def read_domain_lists(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:

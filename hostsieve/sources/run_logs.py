@@ -22,6 +22,8 @@ from hostsieve.sources.csv_files import csv_reader
 HEADER = ("run_id", "epoch", "train_loss", "val_loss", "val_acc", "val_precision", "val_recall", "val_f1", "timestamp")
 DECIMALS = {"train_loss": 6, "val_loss": 6, "val_acc": 4, "val_precision": 4, "val_recall": 4, "val_f1": 4}
 
+ALL_LOGS = ("logs/*/*.csv",)
+
 _CELLS = pa.schema(
     [("log_path", pa.string()), ("epoch", pa.int32())]
     + [(name, pa.string()) for name in ("run_id", *DECIMALS, "logged_at")]
@@ -37,7 +39,7 @@ def new_run_id() -> str:
     return datetime.now(UTC).strftime("%Y%m%d_%H%M%S")
 
 
-def read_logs(spark: SparkSession, root: str, patterns: Sequence[str] = ("logs/*/*.csv",)) -> DataFrame:
+def read_logs(spark: SparkSession, root: str, patterns: Sequence[str] = ALL_LOGS) -> DataFrame:
     """The CSV logs under `root` that fit any pattern, in the shape of the `run_logs` table."""
     root = files.qualified(spark, root)
     schema = ", ".join(f"{name} string" for name in HEADER)

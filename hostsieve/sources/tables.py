@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 LINES_SCHEMA = "line_id bigint, feed string, line string"
 
@@ -45,9 +46,13 @@ def read_spread(spark: SparkSession, tables: str, name: str) -> DataFrame:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Share a scan of few files among all cores by its leading id; a large scan is left as it is."""
+    """Share a small scan among all cores by its leading id; a large scan is left as it is.
+
+    A few files may be cut into a partition per core and still have all their rows in one of them.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores, rows.columns[0])
+    is_large = rows.rdd.getNumPartitions() > 2 * cores or len(rows.inputFiles()) >= cores
+    return rows if is_large else rows.repartition(cores, rows.columns[0])
 
 
 def stream_table(spark: SparkSession, tables: str, name: str, files_per_batch: int = 1000) -> DataFrame:
@@ -58,17 +63,34 @@ def stream_table(spark: SparkSession, tables: str, name: str, files_per_batch: i
 
 
 def write_table(
-    rows: DataFrame, path: str, partition_by: Sequence[str] = (), only_these_partitions: bool = False
+    rows: DataFrame,
+    path: str,
+    partition_by: Sequence[str] = (),
+    sort_by: Sequence[str] = (),
+    only_these_partitions: bool = False,
 ) -> None:
-    """Store `rows` as a Parquet table, in place of an earlier version or of only the partitions that they fill."""
-    writer = rows.write.option("partitionOverwriteMode", "dynamic" if only_these_partitions else "static")
-    writer.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    """Store `rows` as a Parquet table, in place of an earlier version or of only the partitions that they fill.
 
+    `sort_by` orders the rows within each file.
+    """
+    rows = to_folder_names(rows, partition_by)
+    writer = (rows.sortWithinPartitions(*partition_by, *sort_by) if sort_by else rows).write.partitionBy(*partition_by)
+    replaced = "dynamic" if only_these_partitions else "static"
+    writer.mode("overwrite").option("partitionOverwriteMode", replaced).parquet(path)
 
-def stored_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write `rows` as a table and continue from the stored copy.
 
-    An empty string in a partition column comes back as null.
-    """
+def stored_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write `rows` as a table and continue from the stored copy."""
     write_table(rows, path, partition_by)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return from_folder_names(stored, partition_by).select(*rows.columns)
+
+
+def to_folder_names(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Spark stores an empty partition value as null. So it, and any that starts with '_', gets a '_' in front."""
+    return rows.withColumns({name: F.regexp_replace(name, r"\A(?=_|\z)", "_") for name in columns})
+
+
+def from_folder_names(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The reverse of `to_folder_names`."""
+    return rows.withColumns({name: F.regexp_replace(name, r"\A_", "") for name in columns})
