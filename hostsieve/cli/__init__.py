@@ -11,7 +11,7 @@ from hostsieve.session import build_session
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    parser = argparse.ArgumentParser("hostsieve", description="Spark jobs that tell malicious domains from benign ones.")
+    parser = argparse.ArgumentParser("hostsieve", description="Tell malicious domains from benign ones, on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for group in (data, models, reports):
         group.add_commands(commands)

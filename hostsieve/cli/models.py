@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 from hostsieve.cli.arguments import SUBWORDS_HELP, add_command, named_path, read_parquet, read_subwords
 from hostsieve.conventions import BENIGN_FEED, MAX_LENGTHS, NAME_TASKS, RECORD_TASKS, TEXT_COLUMNS, VALIDATION_SHARE
 from hostsieve.jobs import classifiers, job_matrix, scoring, training
+from hostsieve.jobs.examples import split_at_random
 from hostsieve.learning.encoder import Encoder
 from hostsieve.learning.linear import Linear
 from hostsieve.learning.optimizer import Settings
 from hostsieve.learning.tokenizers import STRATEGIES
 from hostsieve.operators.configs import resolve_jobs
 from hostsieve.sources.csv_files import read_domain_lists, read_training_sets
+from hostsieve.sources.job_lists import JOB_LIST_SUFFIXES, read_job_list
 from hostsieve.sources.run_logs import read_logs
 from hostsieve.sources.tables import spread
 from hostsieve.sources.text_files import read_exports
@@ -51,8 +53,8 @@ def add_commands(commands: Action) -> None:
 
     parser = add_command(commands, run_jobs)
     parser.add_argument("overrides", nargs="*", metavar="SECTION.NAME=VALUE", help="applied to every job")
-    parser.add_argument("--jobs", required=True, help="Parquet table of job configurations")
-    parser.add_argument("--texts", required=True, help="Parquet table of training texts")
+    parser.add_argument("--jobs", required=True, help="JSON or YAML job list, or Parquet table of job configurations")
+    parser.add_argument("--texts", help="Parquet table of training texts; by default each job's data.path is read")
     parser.add_argument("--job", type=int, nargs="+", help="run only these ids")
     parser.add_argument("--suite", help="run only this list")
     parser.add_argument("--rate-factor", type=float, help="multiplies every learning rate")
@@ -60,9 +62,12 @@ def add_commands(commands: Action) -> None:
     start.add_argument("--subwords", help=f"fit linear models with this {SUBWORDS_HELP}")
     start.add_argument("--base", help="fine-tune this checkpoint, or the published encoder in this folder")
 
-    for command in (score, explain):
+    for command in (score, explain, speed):
         parser = add_command(commands, command)
-        parser.add_argument("model", help="checkpoint file or classifier folder")
+        if command is speed:
+            parser.add_argument("checkpoints", nargs="+")
+        else:
+            parser.add_argument("model", help="checkpoint file or classifier folder")
         parser.add_argument("kind", choices=TEXT_COLUMNS)
         parser.add_argument("input", help="CSV with the text column of that kind")
         parser.set_defaults(task="")
@@ -91,7 +96,7 @@ def train(spark: SparkSession, options: Namespace) -> DataFrame:
     network, defaults = NETWORKS[options.network]
     given = {setting.name: getattr(options, setting.name) for setting in fields(Settings)}
     settings = replace(defaults, **{name: value for name, value in given.items() if value is not None})
-    examples = training.split_at_random(_texts(spark, options), options.output, options.val_split, settings.seed)
+    examples = split_at_random(_texts(spark, options), options.output, options.val_split, settings.seed)
     subwords = read_subwords(spark, options.subwords)
     length = options.max_length or MAX_LENGTHS[options.task].get(options.kind)
     runs = training.train_from_scratch(examples, network, options.tokenizer, settings, options.output, subwords, length)
@@ -106,7 +111,8 @@ def search(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def run_jobs(spark: SparkSession, options: Namespace) -> DataFrame:
     """Run configured training jobs; the same command skips those that are finished."""
-    jobs = read_parquet(spark, options.jobs, "job_configs")
+    is_list = options.jobs.endswith(JOB_LIST_SUFFIXES)
+    jobs = read_job_list(spark, options.jobs) if is_list else read_parquet(spark, options.jobs, "job_configs")
     if options.job:
         jobs = jobs.where(F.col("job_id").isin(options.job))
     if options.suite:
@@ -114,8 +120,10 @@ def run_jobs(spark: SparkSession, options: Namespace) -> DataFrame:
     if options.base:
         start, rate_factor = job_matrix.saved_start(options.base), 1
     else:
-        start, rate_factor = job_matrix.linear_start(read_subwords(spark, options.subwords)), training.LINEAR_RATE_FACTOR
-    resolved, texts = resolve_jobs(jobs, options.overrides), read_parquet(spark, options.texts, "training_texts")
+        subwords = read_subwords(spark, options.subwords)
+        start, rate_factor = job_matrix.linear_start(subwords), training.LINEAR_RATE_FACTOR
+    resolved = resolve_jobs(jobs, options.overrides)
+    texts = read_parquet(spark, options.texts, "training_texts") if options.texts else job_matrix.named_sets(resolved)
     return job_matrix.run_jobs(resolved, texts, start, options.output, options.rate_factor or rate_factor)
 
 
@@ -129,6 +137,11 @@ def explain(spark: SparkSession, options: Namespace) -> None:
     scoring.explain_with(options.model, _texts(spark, options), options.output)
 
 
+def speed(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Measure how long checkpoints take per text."""
+    return scoring.compare_speed(options.checkpoints, _texts(spark, options), options.output)
+
+
 def score_list(spark: SparkSession, options: Namespace) -> DataFrame:
     """Score a list of names with one saved classifier per task."""
     names = spread(read_domain_lists(spark, {"list": options.list}))

@@ -8,19 +8,19 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hostsieve.conventions import DATASET, MAX_LENGTHS, NAME_KIND, NAME_LENGTH, SEED
+from hostsieve.conventions import MAX_LENGTHS, NAME_KIND, NAME_LENGTH, SEED
 from hostsieve.functions.logits import class_name, has_valid_label
 from hostsieve.jobs.datasets import build_record_dataset
+from hostsieve.jobs.examples import dataset_names, labelled_examples
 from hostsieve.learning.classifiers import Classifier, fit_classifier, load_classifier
-from hostsieve.learning.tokenizers import Tokenizer, dataset_name, save_vocabulary, with_tokens
-from hostsieve.learning.trainer import dataset_sizes, shard_count
+from hostsieve.learning.tokenizers import Tokenizer, save_vocabulary, with_tokens
 from hostsieve.operators import metrics
 from hostsieve.operators.sampling import hold_out
 from hostsieve.runtime import checkpoint, concurrently, job_folder, small_table
 from hostsieve.sources import files
 from hostsieve.sources.csv_files import write_csv
-from hostsieve.sources.run_logs import append_cells, format_cells, new_run_id
-from hostsieve.sources.tables import stored_table, write_table
+from hostsieve.sources.run_logs import append_cells, format_cells
+from hostsieve.sources.tables import spread, stored_table
 
 
 class Fitted(NamedTuple):
@@ -30,12 +30,6 @@ class Fitted(NamedTuple):
     paths: dict[str, str]
 
 
-def labelled_examples(texts: DataFrame, output: str) -> DataFrame:
-    """The texts with label 0 or 1, with their `dataset` name. The others are set aside in `bad_labels`."""
-    write_table(texts.where(~has_valid_label()), f"{output}/bad_labels", DATASET, only_these_partitions=True)
-    return texts.where(has_valid_label()).withColumn("dataset", dataset_name())
-
-
 def train_classifiers(
     texts: DataFrame, strategy: str, output: str, seed: int = SEED, subwords: DataFrame | None = None
 ) -> Fitted:
@@ -57,31 +51,29 @@ def train_classifiers(
     return _validated(fit_classifiers(examples, tokenizer_for, output), output)
 
 
-def fit_on_everything(texts: DataFrame, tokenizer: Tokenizer, output: str) -> dict[str, str]:
-    """Fit all labelled texts, for scoring other data. Returns the path of each dataset's classifier."""
-    output = files.qualified(texts.sparkSession, output)
-    examples = labelled_examples(texts, output).withColumn("split_name", F.lit("train"))
-    return fit_classifiers(examples, lambda _: tokenizer, output).paths
+def fit_all(texts: DataFrame, tokenizer: Tokenizer, output: str) -> Classifier:
+    """Fit every text with label 0 or 1, holding none out, in order to score or explain other data."""
+    labelled = spread(texts.where(has_valid_label())).withColumn("dataset", F.lit(""))
+    train = checkpoint(with_tokens(labelled, {"": tokenizer}, output).select("label", "tokens"))
+    return fit_classifier(train, tokenizer, output)
 
 
 def fit_classifiers(examples: DataFrame, tokenizer_for: Callable[[str], Tokenizer], output: str) -> Fitted:
     """Fit the 'train' rows of all datasets side by side, and save each classifier under `models/KIND`."""
-    spark, sizes, run_id = examples.sparkSession, dataset_sizes(examples), new_run_id()
-    if not sizes:
+    spark = examples.sparkSession
+    tokenizers = {dataset: tokenizer_for(dataset) for dataset in dataset_names(examples)}
+    if not tokenizers:
         return Fitted(examples.selectExpr("*", "double(NULL) AS margin", "double(NULL) AS score"), {})
-    tokenizers = {dataset: tokenizer_for(dataset) for dataset in sizes}
-    paths = {dataset: f"{output}/models/{dataset}_{tokenizers[dataset].strategy}-logistic_{run_id}" for dataset in sizes}
-    cut = with_tokens(examples, tokenizers, output).drop("input_text")
+    cut = with_tokens(spread(examples, "example_id"), tokenizers, output).drop("input_text")
     cut = stored_table(cut, job_folder(spark, "tokens"), ["dataset"])
 
-    def fit(dataset: str) -> DataFrame:
+    def fit(dataset: str) -> tuple[DataFrame, str]:
         rows = cut.where(F.col("dataset") == dataset)
-        partitions = shard_count(sizes[dataset].train_rows, sizes[dataset].text_bytes)
-        classifier = fit_classifier(rows.where("split_name = 'train'").coalesce(partitions), tokenizers[dataset], output)
-        classifier.save(paths[dataset])
-        return classifier.score_tokens(rows).drop("tokens")
+        classifier = fit_classifier(rows.where("split_name = 'train'"), tokenizers[dataset], output)
+        return classifier.score_tokens(rows).drop("tokens"), classifier.save(dataset)
 
-    return Fitted(reduce(DataFrame.union, concurrently(spark, [partial(fit, dataset) for dataset in sizes])), paths)
+    scored, paths = zip(*concurrently(spark, [partial(fit, dataset) for dataset in tokenizers]))
+    return Fitted(reduce(DataFrame.union, scored), dict(zip(tokenizers, paths)))
 
 
 def classify_registrations(rdap_lines: DataFrame, task: str, output: str, seed: int = SEED) -> Fitted:

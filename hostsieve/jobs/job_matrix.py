@@ -28,7 +28,7 @@ from hostsieve.learning.trainer import train
 from hostsieve.operators.sampling import hold_out
 from hostsieve.runtime import small_table
 from hostsieve.sources import files
-from hostsieve.sources.csv_files import write_csv
+from hostsieve.sources.csv_files import read_training_sets, write_csv
 
 # A job list is configuration and is read whole; a longer one must be run in parts.
 MAX_JOBS = 10_000
@@ -81,6 +81,15 @@ def shared_start(subwords: DataFrame, network: Encoder, settings: Settings) -> S
     return start
 
 
+def named_sets(jobs: DataFrame) -> DataFrame:
+    """The CSV training sets at the `data_path` of the runnable jobs, in the shape of `training_texts`."""
+    named = jobs.where("problem IS NULL").select(*DATASET, "data_path").distinct().take(MAX_JOBS)
+    paths = {(task, kind): path for task, kind, path in named}
+    if len(paths) < len(named):
+        raise ValueError("jobs of one task and kind must name the same data; run the others separately")
+    return read_training_sets(jobs.sparkSession, paths)
+
+
 def run_jobs(
     jobs: DataFrame, texts: DataFrame, start: Start, output: str, rate_factor: float = LINEAR_RATE_FACTOR
 ) -> DataFrame:

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from hostsieve.conventions import DATASET
 from hostsieve.functions.text import model_text
 from hostsieve.operators import lengths, metrics, runs
-from hostsieve.operators.splits import listed_as
+from hostsieve.operators.joins import lookup
+from hostsieve.operators.splits import listed_ids
 from hostsieve.operators.tokenizing import SubwordTokenizer
 from hostsieve.runtime import checkpoint, concurrently
 from hostsieve.sources.csv_files import write_csv
@@ -40,7 +41,7 @@ def evaluate_outputs(outputs: DataFrame, splits: DataFrame, output: str) -> Data
     fails if the area under the stored points isn't the AUC that was found by counting pairs.
     """
     model = ["model_name"]
-    validation = listed_as(outputs, splits, "val")
+    validation = lookup(outputs, listed_ids(splits, "val"), ["example_id"], "left_semi")
     steps = metrics.thresholds(metrics.usable_outputs(validation), model)
     unusable = validation.groupBy(*model).agg(F.count_if(~metrics.is_usable()).alias("unusable_outputs"))
 

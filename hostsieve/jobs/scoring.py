@@ -1,13 +1,17 @@
-"""Scoring and explaining texts with one saved model, whichever way it was trained."""
+"""Scoring, explaining and timing with saved models, whichever way they were trained."""
+
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hostsieve.learning.classifiers import attribute_ngrams, load_classifier
-from hostsieve.learning.inference import attribute_texts, score_texts
+from hostsieve.learning.inference import attribute_texts, score_texts, time_scoring
 from hostsieve.learning.models import MODEL_SUFFIX, Model, load_model, root_of
 from hostsieve.operators.attribution import top_words
 from hostsieve.operators.metrics import predictions
+from hostsieve.runtime import checkpoint
 from hostsieve.sources import files
 from hostsieve.sources.csv_files import write_csv
 from hostsieve.sources.tables import stored_table, write_table
@@ -46,6 +50,16 @@ def explain_with(model_path: str, texts: DataFrame, output: str) -> None:
         write_table(attribute_ngrams(load_classifier(path), texts), f"{output}/ngram_attributions.parquet")
 
 
+def compare_speed(checkpoints: Sequence[str], texts: DataFrame, output: str) -> DataFrame:
+    """Time checkpoints on the same texts, and write their milliseconds per sample to `speed`, fastest first."""
+    texts = texts.select("example_id", "input_text")
+    timed = [time_scoring(*_with_model(texts, files.qualified(texts.sparkSession, path))) for path in checkpoints]
+    by_model = reduce(DataFrame.union, timed).groupBy("model_name")
+    speeds = checkpoint(by_model.agg(F.count("*").alias("samples"), (1000 * F.avg("seconds")).alias("avg_latency_ms")))
+    write_csv(speeds.orderBy("avg_latency_ms"), f"{output}/speed")
+    return speeds.orderBy("avg_latency_ms")
+
+
 def _with_model(texts: DataFrame, path: str) -> tuple[DataFrame, dict[str, Model], str]:
     model, _ = load_model(path)
     return texts.withColumn("dataset", F.lit(model.dataset)), {_name(path): model}, root_of(path)

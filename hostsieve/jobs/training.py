@@ -10,8 +10,8 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hostsieve.conventions import NAME_KIND, NAME_LENGTH, SEED, VALIDATION_SHARE
-from hostsieve.jobs.classifiers import labelled_examples
+from hostsieve.conventions import NAME_LENGTH, SEED, UNIT_SIZES
+from hostsieve.jobs.examples import dataset_names, split_at_random
 from hostsieve.learning.encoder import Encoder
 from hostsieve.learning.linear import Linear
 from hostsieve.learning.models import untrained
@@ -19,8 +19,6 @@ from hostsieve.learning.optimizer import Settings
 from hostsieve.learning.runs import Run
 from hostsieve.learning.tokenizers import Tokenizer, save_vocabulary
 from hostsieve.learning.trainer import train
-from hostsieve.operators.sampling import hold_out
-from hostsieve.operators.splits import with_membership
 from hostsieve.operators.vocabulary import build_vocabulary
 from hostsieve.runtime import concurrently, small_table
 from hostsieve.sources import files
@@ -55,18 +53,6 @@ _TRIALS_SCHEMA = (
 logger = logging.getLogger(__name__)
 
 
-def split_at_random(texts: DataFrame, output: str, share: float = VALIDATION_SHARE, seed: int = SEED) -> DataFrame:
-    """Examples for training, with a `share` of each dataset held out; sets of names keep their label shares."""
-    labelled = labelled_examples(texts, output)
-    return hold_out(labelled, "example_id", ["dataset"], share, F.col("kind") == NAME_KIND, seed)
-
-
-def split_as_stored(texts: DataFrame, splits: DataFrame, output: str) -> DataFrame:
-    """Examples for training, by saved index lists. One that is listed in both only validates."""
-    listed = with_membership(labelled_examples(texts, output), splits).where("is_train OR is_val")
-    return listed.withColumn("split_name", F.expr("IF(is_val, 'val', 'train')")).drop("is_train", "is_val")
-
-
 def name_ending(strategy: str, network: Linear | Encoder) -> str:
     """What follows 'KIND/TASK' in the names of a run from scratch and of its dataset, such as '_char-encoder'."""
     return f"_{strategy}-{type(network).__name__.lower()}"
@@ -87,15 +73,15 @@ def train_from_scratch(
     """
     spark = examples.sparkSession
     output = files.qualified(spark, output)
-    datasets = _dataset_names(examples)
+    datasets = dataset_names(examples)
 
     def prepare(strategy: str) -> tuple[DataFrame, list[Run]]:
         ending = name_ending(strategy, network)
         rows = examples.withColumn("dataset", F.concat("dataset", F.lit(ending)))
         entries = subwords if strategy == "subword" else None
-        if strategy != "subword" and isinstance(network, Encoder):
-            entries = build_vocabulary(rows.where("split_name = 'train'"), ["dataset"], Tokenizer(strategy).units())
-        vocabulary, ids = (None, 0) if entries is None else save_vocabulary(entries, output)
+        if strategy in UNIT_SIZES and isinstance(network, Encoder):
+            entries = build_vocabulary(rows.where("split_name = 'train'"), ["dataset"], Tokenizer(strategy).unit_size)
+        vocabulary, ids = (None, MAX_EMBEDDINGS) if entries is None else save_vocabulary(entries, output)
 
         tokenizer = Tokenizer(strategy, vocabulary, max_length)
         sized = replace(network, tokens=min(ids, MAX_EMBEDDINGS)) if isinstance(network, Encoder) else network
@@ -139,7 +125,7 @@ def search_settings(
     spark = texts.sparkSession
     output = files.qualified(spark, output)
     examples = split_at_random(texts, output, TRIAL_VALIDATION_SHARE, seed)
-    datasets = _dataset_names(examples)
+    datasets = dataset_names(examples)
     if len(datasets) > 1:
         raise ValueError(f"a search takes one dataset, not {', '.join(datasets)}")
     if not datasets:
@@ -164,7 +150,3 @@ def search_settings(
     report = small_table(spark, [result | {"is_best": result is best} for result in results], _TRIALS_SCHEMA)
     write_csv(report.coalesce(1), f"{output}/trials")
     return report
-
-
-def _dataset_names(examples: DataFrame) -> list[str]:
-    return sorted(row.dataset for row in examples.select("dataset").distinct().collect())

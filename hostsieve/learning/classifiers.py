@@ -7,20 +7,23 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer, HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hostsieve.functions.logits import probability
 from hostsieve.functions.text import with_neighbour_pairs
 from hostsieve.learning.models import root_of
 from hostsieve.learning.tokenizers import Tokenizer, with_tokens
+from hostsieve.learning.trainer import shard_count
 from hostsieve.operators.joins import lookup
 from hostsieve.sources import files
+from hostsieve.sources.run_logs import new_run_id
 
 # A model has a weight for each distinct training feature. Beyond this many, features share weights by hash.
 MAX_FEATURES = 2**21
 
-ITERATIONS = 25
+# Each iteration is a pass over the data, and held-out quality levels off by this many.
+ITERATIONS = 12
 # The variance of the Gaussian prior on each weight; its pull fades as the data grows.
 PRIOR_VARIANCE = 0.3
 
@@ -44,10 +47,14 @@ class Classifier:
         margins = scored.select(*rows.columns, vector_to_array(F.col("_logits"))[1].alias("margin"))
         return margins.withColumn("score", probability(F.col("margin")))
 
-    def save(self, path: str) -> None:
+    def save(self, dataset: str) -> str:
+        """Store the classifier of a dataset, 'KIND/TASK', under `models` in its output folder; return its path."""
+        name = f"{dataset}_{self.tokenizer.strategy}-logistic_{new_run_id()}"
+        path = files.qualified(SparkSession.active(), f"{self.root}/models/{name}")
         self.pipeline.save(f"{path}/pipeline")
         with files.writing(f"{path}/tokenizer.json") as stream:
             stream.write(json.dumps(asdict(self.tokenizer)).encode())
+        return path
 
 
 def load_classifier(path: str) -> Classifier:
@@ -60,8 +67,10 @@ def fit_classifier(train: DataFrame, tokenizer: Tokenizer, root: str) -> Classif
     # One neutral row per label keeps the fit finite when a label, or every token, is absent.
     neutral = train.sparkSession.range(2, numPartitions=1).selectExpr("id AS label", "array('') AS _terms")
     rows = _with_terms(train, tokenizer).select("label", "_terms").union(neutral)
-    terms = rows.select(F.posexplode_outer("_terms"))
-    count, distinct = terms.agg(F.expr("count_if(coalesce(pos, 0) = 0)"), F.approx_count_distinct("col")).first()
+    terms = rows.select(F.posexplode_outer("_terms").alias("place", "term"))
+    count, size, distinct = terms.agg(
+        F.count_if(F.zeroifnull("place") == 0), F.sum(F.octet_length("term")), F.approx_count_distinct("term")
+    ).first()
 
     if 2 * distinct <= MAX_FEATURES:
         counter = CountVectorizer(vocabSize=MAX_FEATURES)
@@ -78,7 +87,7 @@ def fit_classifier(train: DataFrame, tokenizer: Tokenizer, root: str) -> Classif
         tol=1e-4,
     )
     stages = [counter.setInputCol("_terms").setOutputCol("_features"), regression]
-    return Classifier(tokenizer, Pipeline(stages=stages).fit(rows), root)
+    return Classifier(tokenizer, Pipeline(stages=stages).fit(rows.coalesce(shard_count(count, size))), root)
 
 
 def attribute_ngrams(classifier: Classifier, texts: DataFrame) -> DataFrame:

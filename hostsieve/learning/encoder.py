@@ -189,7 +189,8 @@ class _Pass:
     def _drop(self, values: np.ndarray) -> Flow:
         if self.rng is None or not self.encoder.dropout:
             return values, lambda gradient: gradient
-        kept = (self.rng.random(values.shape, np.float32) >= self.encoder.dropout) / np.float32(1 - self.encoder.dropout)
+        share = np.float32(1 - self.encoder.dropout)
+        kept = (self.rng.random(values.shape, np.float32) < share) / share
         return values * kept, lambda gradient: gradient * kept
 
     def _pool(self, values: np.ndarray) -> Flow:

@@ -3,6 +3,7 @@
 Texts are rows of (dataset, example_id, input_text). Each gives one row per model of its dataset.
 """
 
+import time
 from collections.abc import Callable, Iterator, Mapping
 from functools import partial, reduce
 
@@ -25,11 +26,18 @@ INTEGRATION_STEPS = 50
 _TOKENS_PER_BATCH = 2048
 _LOGITS = "logit_benign float, logit_malicious float"
 
+# Gives the result columns of a model for a batch of encoded texts.
+Compute = Callable[[Model, pa.ListArray], list[pa.Array]]
+
 
 def score_texts(texts: DataFrame, models: Mapping[str, Model], root: str) -> DataFrame:
     """Replace `input_text` by `model_name`, `logit_benign` and `logit_malicious`."""
-    encoded = with_ids(texts, _tokenizers(models), root)
-    return reduce(DataFrame.union, [with_logits(encoded, shared) for shared in _broadcasts(texts, models)])
+    return _apply_all(with_ids(texts, _tokenizers(models), root), models, _logits, _LOGITS)
+
+
+def time_scoring(texts: DataFrame, models: Mapping[str, Model], root: str) -> DataFrame:
+    """Like `score_texts`, giving each text's share of the `seconds` that one core spent on its batch."""
+    return _apply_all(with_ids(texts, _tokenizers(models), root), models, _seconds, "seconds double")
 
 
 def attribute_texts(
@@ -40,11 +48,7 @@ def attribute_texts(
         raise ValueError("integrated gradients need an encoder")
     tokenizers = _tokenizers(models)
     encoded = with_ids(with_tokens(texts, tokenizers, root), tokenizers, root)
-    attributed = [
-        _apply(encoded, shared, partial(_attributions, steps), f"{_LOGITS}, scores array<float>")
-        for shared in _broadcasts(texts, models)
-    ]
-    return reduce(DataFrame.union, attributed)
+    return _apply_all(encoded, models, partial(_attributions, steps), f"{_LOGITS}, scores array<float>")
 
 
 def with_logits(encoded: DataFrame, models: Broadcast) -> DataFrame:
@@ -64,10 +68,6 @@ def in_waves(models: Mapping[str, Model]) -> Iterator[dict[str, Model]]:
     yield wave
 
 
-def _broadcasts(texts: DataFrame, models: Mapping[str, Model]) -> list[Broadcast]:
-    return [broadcast(texts.sparkSession, wave) for wave in in_waves(models)]
-
-
 def _tokenizers(models: Mapping[str, Model]) -> dict[str, Tokenizer]:
     by_dataset = {model.dataset: model.tokenizer for model in models.values()}
     if any(by_dataset[model.dataset] != model.tokenizer for model in models.values()):
@@ -75,9 +75,12 @@ def _tokenizers(models: Mapping[str, Model]) -> dict[str, Tokenizer]:
     return by_dataset
 
 
-def _apply(
-    encoded: DataFrame, models: Broadcast, compute: Callable[[Model, pa.ListArray], list[pa.Array]], columns: str
-) -> DataFrame:
+def _apply_all(encoded: DataFrame, models: Mapping[str, Model], compute: Compute, columns: str) -> DataFrame:
+    waves = [broadcast(encoded.sparkSession, wave) for wave in in_waves(models)]
+    return reduce(DataFrame.union, [_apply(encoded, wave, compute, columns) for wave in waves])
+
+
+def _apply(encoded: DataFrame, models: Broadcast, compute: Compute, columns: str) -> DataFrame:
     added = StructType.fromDDL(f"model_name string, {columns}")
     schema = StructType([*encoded.drop("input_ids").schema, *added])
 
@@ -104,6 +107,12 @@ def _logits(model: Model, input_ids: pa.ListArray) -> list[pa.Array]:
     return [pa.array(column) for column in logits.astype(np.float32).T]
 
 
+def _seconds(model: Model, input_ids: pa.ListArray) -> list[pa.Array]:
+    start = time.perf_counter()
+    _logits(model, input_ids)
+    return [pa.repeat((time.perf_counter() - start) / len(input_ids), len(input_ids))]
+
+
 def _attributions(steps: int, model: Model, input_ids: pa.ListArray) -> list[pa.Array]:
     ids, lengths = end_to_end(input_ids)
     scores = model.network.integrated_gradients(model.weights, ids, lengths, steps)

@@ -41,16 +41,16 @@ class Tokenizer:
         if self.strategy == "subword" and self.vocabulary is None:
             raise ValueError("a subword tokenizer needs a vocabulary")
 
+    @property
+    def unit_size(self) -> int | None:
+        """Code points per token; None for words and subwords."""
+        return {"char": 1, "ngram": self.ngram_size}.get(self.strategy)
+
     def units(self, first: Column | int | None = None) -> Column:
         """The characters, n-grams or words of `input_text`: all of them, or the `first` few."""
         if self.strategy == "word":
             return words(model_text(), first)
-        return ngrams(model_text(), self.ngram_size if self.strategy == "ngram" else 1, first)
-
-
-def dataset_name() -> Column:
-    """'KIND/TASK', escaped so that it can start the path of a log or a model."""
-    return F.concat_ws("/", F.url_encode("kind"), F.url_encode("task"))
+        return ngrams(model_text(), self.unit_size, first)
 
 
 def save_vocabulary(entries: DataFrame, root: str) -> tuple[str, int]:

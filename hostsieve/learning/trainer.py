@@ -26,6 +26,7 @@ from hostsieve.learning.runs import Run
 from hostsieve.learning.tokenizers import with_ids
 from hostsieve.operators.metrics import validation_metrics
 from hostsieve.runtime import broadcast, checkpoint
+from hostsieve.sources.tables import spread
 
 # No shard holds more text than this.
 SHARD_BYTES = 64 * 2**20
@@ -40,16 +41,6 @@ def shard_count(rows: int, text_bytes: int) -> int:
     return max(round(math.sqrt(rows / _ROWS_PER_SHARD_SQUARED)), math.ceil(text_bytes / SHARD_BYTES), 1)
 
 
-def dataset_sizes(examples: DataFrame) -> dict[str, Row]:
-    """Each dataset's `train_rows`, its `text_bytes` and a `digest` of its content."""
-    sizes = examples.groupBy("dataset").agg(
-        F.count_if(F.col("split_name") == "train").alias("train_rows"),
-        F.sum(F.octet_length(model_text())).alias("text_bytes"),
-        F.bit_xor(F.xxhash64("example_id", "split_name", "label", "input_text")).alias("digest"),
-    )
-    return {size.dataset: size for size in sorted(sizes.collect())}
-
-
 def train(examples: DataFrame, runs: Sequence[Run], root: str) -> None:
     """Take each run to its end, or to its early stop, continuing whatever `root` has of it.
 
@@ -57,7 +48,7 @@ def train(examples: DataFrame, runs: Sequence[Run], root: str) -> None:
     share its rows and must share a tokenizer.
     """
     examples = examples.where(F.col("dataset").isin([run.model.dataset for run in runs]))
-    sizes = dataset_sizes(examples)
+    sizes = _dataset_sizes(examples)
     for run in runs:
         if run.model.dataset not in sizes:
             raise ValueError(f"there are no labelled examples for {run.name}")
@@ -69,12 +60,22 @@ def train(examples: DataFrame, runs: Sequence[Run], root: str) -> None:
             _train_together(examples, [unfinished[name] for name in models], sizes, root)
 
 
+def _dataset_sizes(examples: DataFrame) -> dict[str, Row]:
+    """Each dataset's `train_rows`, its `text_bytes` and a `digest` of its content."""
+    sizes = examples.groupBy("dataset").agg(
+        F.count_if(F.col("split_name") == "train").alias("train_rows"),
+        F.sum(F.octet_length(model_text())).alias("text_bytes"),
+        F.bit_xor(F.xxhash64("example_id", "split_name", "label", "input_text")).alias("digest"),
+    )
+    return {size.dataset: size for size in sizes.collect()}
+
+
 def _train_together(examples: DataFrame, runs: Sequence[Run], sizes: Mapping[str, Row], root: str) -> None:
     spark = examples.sparkSession
     tokenizers = {run.model.dataset: run.model.tokenizer for run in runs}
     counts = {dataset: shard_count(sizes[dataset].train_rows, sizes[dataset].text_bytes) for dataset in tokenizers}
     shard_rows = {dataset: sizes[dataset].train_rows / count for dataset, count in counts.items()}
-    texts = examples.select("dataset", "example_id", "split_name", "label", "input_text")
+    texts = spread(examples.select("example_id", "dataset", "split_name", "label", "input_text"))
     shards = _deal(with_ids(texts, tokenizers, root), counts)
 
     shared = broadcast(spark, {run.name: run.model for run in runs})

@@ -27,23 +27,28 @@ def rebuild_words(attributions: DataFrame, *carried: str) -> DataFrame:
     def is_wordlike(pair: Column) -> Column:
         return ~pair["token"].isin(*MARKERS) & pair["token"].rlike(r"[\p{L}\p{N}_]")
 
+    def start_of_word(pair: Column, place: Column) -> Column:
+        return F.when((place == 0) | ~pair["token"].startswith(CONTINUATION), place)
+
+    def word_at(start: Column, number: Column) -> Column:
+        end = F.coalesce(F.get("starts", number + 1), F.size("kept"))
+        return F.slice("kept", start + 1, end - start)
+
     texts = attributions.where("tokens IS NOT NULL AND scores IS NOT NULL")
-    texts = texts.select("record_id", *carried, "tokens", "scores").dropDuplicates(["record_id"])
-    kept = F.filter(F.zip_with(F.slice("tokens", 1, F.size("scores")), "scores", scored), is_wordlike)
-    is_continuation = f"startswith(pair.token, '{CONTINUATION}')"
-    starts = f"array_compact(transform(kept, (pair, at) -> IF(at > 0 AND {is_continuation}, NULL, at)))"
-    grouped = "transform(starts, (start, at) -> slice(kept, start + 1, coalesce(get(starts, at + 1), size(kept)) - start))"
-    piece = f"IF({is_continuation}, substr(pair.token, {len(CONTINUATION) + 1}), pair.token)"
+    pairs = F.zip_with(F.slice("tokens", 1, F.size("scores")), "scores", scored)
+    pieces = F.transform("pairs.token", lambda token: F.regexp_replace(token, rf"\A{CONTINUATION}", ""))
     return (
-        texts.withColumn("kept", kept)
-        .withColumn("starts", F.expr(starts))
-        .selectExpr("record_id", *carried, f"posexplode({grouped}) AS (position, pairs)")
-        .selectExpr(
+        texts.select("record_id", *carried, "tokens", "scores")
+        .dropDuplicates(["record_id"])
+        .withColumn("kept", F.filter(pairs, is_wordlike))
+        .withColumn("starts", F.array_compact(F.transform("kept", start_of_word)))
+        .select("record_id", *carried, F.posexplode(F.transform("starts", word_at)).alias("position", "pairs"))
+        .select(
             "record_id",
-            "position + 1 AS word_no",
-            f"array_join(transform(pairs, pair -> {piece}), '') AS word",
-            "size(pairs) AS pieces",
-            "aggregate(pairs.score, 0D, (total, score) -> total + score) AS score",
+            (F.col("position") + 1).alias("word_no"),
+            F.array_join(pieces, "").alias("word"),
+            F.size("pairs").alias("pieces"),
+            F.aggregate("pairs.score", F.lit(0.0), lambda total, score: total + score).alias("score"),
             *carried,
         )
     )

@@ -2,12 +2,14 @@
 
 from collections.abc import Sequence
 
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hostsieve.runtime import checkpoint
+from hostsieve.runtime import broadcast, checkpoint
 
 BROADCAST_BYTES = 64 * 2**20
+BROADCAST_ENTRIES = 1_000_000
 ROWS_PER_SLICE = 1_000_000
 
 # At most this many keys are salted; any other key holds under a ten-thousandth of the rows.
@@ -28,6 +30,12 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     return _salted_join(rows, table, on, how)
 
 
+def broadcast_if_small(vocabulary: DataFrame) -> Broadcast | None:
+    """A table of short entries as an Arrow table on every executor; None if it has too many and must be joined."""
+    entries = vocabulary.limit(BROADCAST_ENTRIES + 1).toArrow()
+    return broadcast(vocabulary.sparkSession, entries) if len(entries) <= BROADCAST_ENTRIES else None
+
+
 def _size_in_bytes(table: DataFrame) -> int:
     """The memory that a table of strings and fixed-width values takes in a hash join."""
     size = F.lit(_ROW_OVERHEAD_BYTES + 8 * len(table.columns))

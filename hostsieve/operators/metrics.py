@@ -5,16 +5,19 @@ Scored rows have a `label` of 0 or 1 and a `margin`, the log-odds of label 1.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hostsieve.functions.logits import class_name, confidence, cross_entropy, has_valid_label, logit_margin, probability
 from hostsieve.functions.numbers import ratio_or_zero
-from hostsieve.operators.ordering import highest, running, total
+from hostsieve.operators.ordering import latest, running, total
 
 # The name of each cell of a confusion matrix, by actual and predicted label.
 CELLS = {(1, 1): "tp", (0, 1): "fp", (1, 0): "fn", (0, 0): "tn"}
 
+# The most points of one ROC curve that a task puts in order.
+STRETCH_POINTS = 100_000
+
 
 def usable_outputs(outputs: DataFrame) -> DataFrame:
     """The model outputs with a valid label and finite logits, as scored rows."""
@@ -81,34 +84,31 @@ def losses(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
 def thresholds(scored: DataFrame, groups: Sequence[str], small_groups: bool = False) -> DataFrame:
     """One row per distinct margin, from which both the ROC curve and its area follow.
 
-    `positives` and `negatives` have exactly that margin, those `_below` a smaller one, and `all_`
-    any. `next_below` is the row of the next smaller margin.
+    `positives` and `negatives` have exactly that margin, those `_below` a smaller one, `next_` the
+    next smaller one, and `all_` any.
     """
     counts = scored.groupBy(*groups, "margin").agg(
         F.expr("count_if(label = 1) AS positives"), F.expr("count_if(label = 0) AS negatives")
     )
-    positives, negatives = total(F.col("positives")), total(F.col("negatives"))
-    before = {
-        "positives_below": positives,
-        "negatives_below": negatives,
-        "next_below": highest(F.struct("margin", "positives", "negatives")),
-    }
-    overall = {"all_positives": positives, "all_negatives": negatives}
+    before, overall = {}, {}
+    for side in ("positives", "negatives"):
+        before[f"{side}_below"] = overall[f"all_{side}"] = total(F.col(side))
+        before[f"next_{side}"] = latest(F.col(side), "margin")
     return running(counts, groups, ["margin"], before, overall, small_groups)
 
 
 def roc_points(steps: DataFrame, groups: Sequence[str]) -> DataFrame:
     """The ROC curve of `thresholds` from the origin, without points in the middle of two equal steps."""
-    is_first = "positives_below + positives = all_positives AND negatives_below + negatives = all_negatives"
-    bends = "next_below IS NULL OR next_below.positives != positives OR next_below.negatives != negatives"
-    point = "named_struct('fp', all_negatives - negatives_below, 'tp', all_positives - positives_below, 'threshold', margin)"
-    origin = "named_struct('fp', 0L, 'tp', 0L, 'threshold', double(NULL))"
+    is_first = F.expr("positives_below + positives = all_positives AND negatives_below + negatives = all_negatives")
+    goes_straight_on = F.expr("next_positives <=> positives AND next_negatives <=> negatives")
+    point = F.expr("struct(all_negatives - negatives_below AS fp, all_positives - positives_below AS tp, margin)")
+    origin = F.expr("struct(0L AS fp, 0L AS tp, double(NULL) AS margin)")
+    points = F.inline(F.when(is_first, F.array(origin, point)).otherwise(F.array(point)))
     return (
-        steps.where(f"({is_first}) OR {bends}")
-        .selectExpr("*", f"inline(IF({is_first}, array({origin}, {point}), array({point})))")
-        .selectExpr(
-            *groups, "fp", "tp", "threshold", "try_divide(fp, all_negatives) AS fpr", "try_divide(tp, all_positives) AS tpr"
-        )
+        steps.where(is_first | ~goes_straight_on)
+        .select(*groups, "all_negatives", "all_positives", points.alias("fp", "tp", "threshold"))
+        .withColumns({"fpr": F.try_divide("fp", "all_negatives"), "tpr": F.try_divide("tp", "all_positives")})
+        .drop("all_negatives", "all_positives")
     )
 
 
@@ -130,10 +130,29 @@ def evaluation(steps: DataFrame, groups: Sequence[str]) -> DataFrame:
 
 
 def area_under(points: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """The trapezoid `area` under ROC points; null when a class is absent."""
-    chained = running(points, groups, ["fp", "tp"], {"previous": highest(F.struct("fp", "tp"))})
-    trapezoids = "sum(double(fp - previous.fp) * (tp + previous.tp) / 2)"
-    return chained.groupBy(*groups).agg(F.expr(f"try_divide({trapezoids}, double(max(fp)) * max(tp)) AS area"))
+    """The trapezoid `area` under ROC points; null when a class is absent.
+
+    fp + tp rises with every point, so it cuts a curve into stretches of a bounded length. The area
+    is that within each stretch plus that between one stretch's last point and the next one's first.
+    """
+
+    def trapezoid(start_fp: str, start_tp: str, order: WindowSpec) -> Column:
+        width = F.col(start_fp) - F.lag("fp").over(order)
+        return width * ((F.col(start_tp) + F.lag("tp").over(order)) / 2)
+
+    stretches = (
+        points.withColumn("stretch", F.expr(f"(fp + tp) DIV {STRETCH_POINTS}"))
+        .withColumn("within", trapezoid("fp", "tp", Window.partitionBy(*groups, "stretch").orderBy("fp", "tp")))
+        .groupBy(*groups, "stretch")
+        .agg(
+            F.zeroifnull(F.sum("within")).alias("within"),
+            *[F.min(count).alias(f"first_{count}") for count in ("fp", "tp")],
+            *[F.max(count).alias(count) for count in ("fp", "tp")],
+        )
+        .withColumn("between", trapezoid("first_fp", "first_tp", Window.partitionBy(*groups).orderBy("stretch")))
+    )
+    area = F.expr("try_divide(sum(within + zeroifnull(between)), double(max(fp)) * max(tp)) AS area")
+    return stretches.groupBy(*groups).agg(area)
 
 
 def estimate_auc(scored: DataFrame, groups: Sequence[str], max_error: float = 0.002) -> DataFrame:

@@ -21,24 +21,34 @@ Order = Sequence[Column | str]
 
 @dataclass(frozen=True)
 class Fold:
-    """An aggregate that can be computed in parts: `merge` joins the results of two parts."""
+    """An aggregate that can be computed in parts.
+
+    `aggregate` folds ordered values, `of_part` is the same over a part's unordered rows, and `merge`
+    joins the results of an earlier and a later part.
+    """
 
     value: Column
     aggregate: Callable[[Column], Column]
+    of_part: Column
     merge: Callable[[Column, Column], Column]
 
 
 def total(value: Column) -> Fold:
     """A sum, which is 0 over no rows."""
-    return Fold(value, F.sum, lambda left, right: F.coalesce(left, F.lit(0)) + F.coalesce(right, F.lit(0)))
+    return Fold(value, F.sum, F.sum(value), lambda earlier, later: F.zeroifnull(earlier) + F.zeroifnull(later))
 
 
 def lowest(value: Column) -> Fold:
-    return Fold(value, F.min, F.least)
+    return Fold(value, F.min, F.min(value), F.least)
 
 
 def highest(value: Column) -> Fold:
-    return Fold(value, F.max, F.greatest)
+    return Fold(value, F.max, F.max(value), F.greatest)
+
+
+def latest(value: Column, order: str) -> Fold:
+    """The last of values that are never null, for rows in ascending `order`."""
+    return Fold(value, F.last, F.max_by(value, order), lambda earlier, later: F.coalesce(later, earlier))
 
 
 def running(
@@ -54,21 +64,26 @@ def running(
     `order` must leave no ties. A caller who has checked that every group fits one task passes
     `small_groups` and gets a plain window.
     """
-    overall = overall or {}
+    folds = {**before, **(overall or {})}
+
+    def over_group(name: str, value: Column, ordered_by: Order) -> Column:
+        frame = _preceding(groups, ordered_by) if name in before else Window.partitionBy(*groups)
+        return folds[name].aggregate(value).over(frame)
+
     if small_groups:
-        windows = _over_groups(groups, order, before, overall, lambda name, fold: fold.value)
-        folds = {**before, **overall}
-        return rows.withColumns({name: folds[name].merge(windows[name], F.lit(None)) for name in folds})
+        return rows.withColumns(
+            {name: fold.merge(F.lit(None), over_group(name, fold.value, order)) for name, fold in folds.items()}
+        )
 
     parts = checkpoint(rows.repartitionByRange(*groups, *order).withColumn("_part", F.spark_partition_id()))
     key = [*groups, "_part"]
-    summaries = parts.groupBy(*key).agg(
-        *[fold.aggregate(fold.value).alias(name) for name, fold in {**before, **overall}.items()]
-    )
-    carried = summaries.withColumns(_over_groups(groups, ["_part"], before, overall, lambda name, _: F.col(name)))
+    summaries = parts.groupBy(*key).agg(*[fold.of_part.alias(name) for name, fold in folds.items()])
+    carried = summaries.withColumns({name: over_group(name, F.col(name), ["_part"]) for name in folds})
     inside = _preceding(key, order)
     merged = {name: fold.merge(F.col(name), fold.aggregate(fold.value).over(inside)) for name, fold in before.items()}
-    return lookup(parts, carried, key).withColumns(merged).drop("_part")
+    # Hashing the parts for the window would give some tasks several of them and others none.
+    one_task_each = lookup(parts, carried, key).repartitionById(max(parts.rdd.getNumPartitions(), 1), "_part")
+    return one_task_each.withColumns(merged).drop("_part")
 
 
 def row_numbers(rows: DataFrame, groups: Sequence[str], order: Order, name: str) -> DataFrame:
@@ -104,24 +119,11 @@ def _preceding(groups: Sequence[str], order: Order) -> WindowSpec:
     return Window.partitionBy(*groups).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _over_groups(
-    groups: Sequence[str],
-    order: Order,
-    before: Mapping[str, Fold],
-    overall: Mapping[str, Fold],
-    source: Callable[[str, Fold], Column],
-) -> dict[str, Column]:
-    frames = [(before, _preceding(groups, order)), (overall, Window.partitionBy(*groups))]
-    return {
-        name: fold.aggregate(source(name, fold)).over(frame) for folds, frame in frames for name, fold in folds.items()
-    }
-
-
 def _number_parts(rows: DataFrame, groups: Sequence[str], part: Sequence[str], name: str) -> DataFrame:
     """Number rows that already lie in order, side by side, within each group and part."""
-    placed = checkpoint(rows.withColumn("_position", F.monotonically_increasing_id()))
+    placed = checkpoint(rows.withColumn(name, F.monotonically_increasing_id()))
     key = [*groups, *part]
-    sizes = placed.groupBy(*key).agg(F.count("*").alias("size"), F.min("_position").alias("start"))
-    earlier = F.coalesce(F.sum("size").over(_preceding(groups, part)), F.lit(0))
+    sizes = placed.groupBy(*key).agg(F.count("*").alias("size"), F.min(name).alias("start"))
+    earlier = F.zeroifnull(F.sum("size").over(_preceding(groups, part)))
     shifts = sizes.select(*key, (earlier - F.col("start") + 1).alias("_shift"))
-    return lookup(placed, shifts, key).withColumn(name, F.col("_position") + F.col("_shift")).drop("_position", "_shift")
+    return lookup(placed, shifts, key).withColumn(name, F.col(name) + F.col("_shift")).drop("_shift")

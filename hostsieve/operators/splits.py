@@ -1,16 +1,15 @@
-"""Splits that were saved as lists of (example_id, split_name)."""
+"""Splits that were saved as lists of (example_id, split_name). Each example has one row and one id."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hostsieve.operators.joins import lookup
-
 
 def apply_splits(examples: DataFrame, splits: DataFrame) -> DataFrame:
     """One row per example and split that lists it; `in_several` marks examples that leak across splits."""
-    listed = splits.select("example_id", "split_name")
-    leaks = listed.groupBy("example_id").agg(F.expr("min(split_name) != max(split_name) AS in_several"))
-    return lookup(listed.distinct(), leaks, ["example_id"]).join(examples, "example_id")
+    # Once repeats are gone, an id has no more rows than there are splits.
+    in_several = F.count("*").over(Window.partitionBy("example_id")) > 1
+    listed = splits.select("example_id", "split_name").distinct()
+    return listed.withColumn("in_several", in_several).join(examples, "example_id")
 
 
 def unmatched_ids(examples: DataFrame, splits: DataFrame) -> DataFrame:
@@ -26,7 +25,6 @@ def with_membership(examples: DataFrame, splits: DataFrame) -> DataFrame:
     return examples.join(flags, "example_id", "left").fillna(False, [f"is_{name}" for name in names])
 
 
-def listed_as(rows: DataFrame, splits: DataFrame, split_name: str) -> DataFrame:
-    """The rows whose example_id a split lists, each as often as it was there before."""
-    ids = splits.where(F.col("split_name") == split_name).select("example_id").distinct()
-    return lookup(rows, ids, ["example_id"], "left_semi")
+def listed_ids(splits: DataFrame, split_name: str) -> DataFrame:
+    """The distinct example ids of one split."""
+    return splits.where(F.col("split_name") == split_name).select("example_id").distinct()

@@ -11,10 +11,7 @@ from pyspark.sql import functions as F
 
 from hostsieve.conventions import MAX_LENGTHS
 from hostsieve.functions.subwords import CLOSING, CONTINUATION, LONGEST_WORD, OPENING, PAD, cut_word, split_words
-from hostsieve.operators.joins import lookup
-
-# Vocabularies up to this many entries are sent to every executor; larger ones are joined.
-BROADCAST_TOKENS = 1_000_000
+from hostsieve.operators.joins import broadcast_if_small, lookup
 
 _CACHED_WORDS = 200_000
 _ELEMENT_TYPES = {"token": "string", "token_id": "bigint"}
@@ -25,9 +22,7 @@ class SubwordTokenizer:
 
     def __init__(self, vocabulary: DataFrame):
         self.vocabulary = vocabulary.select("token_id", "token")
-        entries = self.vocabulary.limit(BROADCAST_TOKENS + 1).toArrow()
-        is_small = entries.num_rows <= BROADCAST_TOKENS
-        self._entries = vocabulary.sparkSession.sparkContext.broadcast(entries) if is_small else None
+        self._entries = broadcast_if_small(self.vocabulary)
 
     def with_tokens(self, rows: DataFrame, key: str, text: Column, name: str = "tokens") -> DataFrame:
         """Add the tokens of a text that is never null. Rows with equal `key` must have equal texts."""
@@ -47,7 +42,8 @@ class SubwordTokenizer:
     def _with_subwords(self, rows: DataFrame, key: str, text: Column, part: str, name: str) -> DataFrame:
         framed = F.concat(F.lit(f"{OPENING} "), text, F.lit(f" {CLOSING}"))
         if self._entries is None:
-            return lookup(rows, self._by_join(rows.select(key, framed.alias("text")).distinct(), key, part, name), [key])
+            texts = rows.select(key, framed.alias("text")).distinct()
+            return lookup(rows, self._by_join(texts, key, part, name), [key])
         entries = self._entries
 
         @F.arrow_udf(f"array<{_ELEMENT_TYPES[part]}>")
@@ -124,7 +120,8 @@ def _cut_batches(batches: Iterator[pa.Array], vocabulary: pa.Table, part: str) -
     for texts in batches:
         chunks = pc.split_pattern(texts, " ")
         distinct = chunks.flatten().dictionary_encode()
-        cuts = [[row for word in split_words(chunk) for row in rows_of(word)] for chunk in distinct.dictionary.to_pylist()]
+        chunk_words = map(split_words, distinct.dictionary.to_pylist())
+        cuts = [[row for word in words for row in rows_of(word)] for words in chunk_words]
         per_chunk = pa.array(cuts, pa.list_(pa.int32())).take(distinct.indices)
         offsets = np.asarray(per_chunk.offsets)[np.asarray(chunks.offsets)]
         yield pa.ListArray.from_arrays(offsets, output.take(per_chunk.values))

@@ -3,14 +3,19 @@
 Nothing here assumes that a vocabulary is small: with all of Unicode, the trigrams are countless.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hostsieve.conventions import UNIT_SIZES
-from hostsieve.functions.text import model_text, ngrams
-from hostsieve.operators.joins import lookup
+from hostsieve.functions.lookups import mapped
+from hostsieve.functions.text import model_text
+from hostsieve.operators.joins import broadcast_if_small, lookup
 from hostsieve.operators.ordering import row_numbers
 
 PADDING_ID, UNKNOWN_ID = 0, 1
@@ -20,41 +25,66 @@ RESERVED_TOKENS = ("<pad>", "<unk>")
 _SKETCH_BITS = 14
 
 
-def build_vocabulary(train: DataFrame, groups: Sequence[str], units: Column) -> DataFrame:
-    """(groups, token_id, token): the two reserved entries, then the distinct `units` in code-point order."""
-    # A null unit per text sorts first, stands for the reserved entries and keeps groups of empty texts.
-    with_marker = F.array_prepend(units, F.lit(None).cast("string"))
-    distinct = train.select(*groups, F.explode(with_marker).alias("unit")).distinct()
+def count_ngrams(examples: DataFrame, groups: Sequence[str], sizes: Sequence[int]) -> DataFrame:
+    """(groups, ngram_size, unit, occurrences) over whole texts, counted batch by batch for Spark to add up.
+
+    That is many times faster than a row per character. Every group also gets a null unit of each
+    size, with no occurrences, so that one without units stays visible.
+    """
+    texts = examples.select(*groups, model_text().alias("text"))
+    counted = StructType.fromDDL("ngram_size int, unit string, occurrences bigint")
+    schema = StructType([*texts.schema[:-1], *counted])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            by_group = pa.table(batch).group_by(groups, use_threads=False).aggregate([("text", "list")])
+            for *keys, own_texts in zip(*by_group.select([*groups, "text_list"]).columns):
+                for size, windows in _windows(own_texts.values, sizes):
+                    units, occurrences = windows.value_counts().flatten()
+                    constants = [pa.repeat(value, len(units) + 1) for value in (*keys, pa.scalar(size, pa.int32()))]
+                    found = [pa.concat_arrays([units, pa.nulls(1, units.type)]), np.append(occurrences, 0)]
+                    yield pa.record_batch([*constants, *found], schema.names)
+
+    return texts.mapInArrow(count, schema)
+
+
+def build_vocabulary(train: DataFrame, groups: Sequence[str], size: int) -> DataFrame:
+    """(groups, token_id, token): the two reserved entries, then the distinct units in code-point order."""
 
     def entry(token_id: Column, token: Column) -> Column:
         return F.struct(token_id.cast("int").alias("token_id"), token.alias("token"))
 
+    # The null unit sorts first and makes way for the reserved entries.
     reserved = F.array(*[entry(F.lit(token_id), F.lit(token)) for token_id, token in enumerate(RESERVED_TOKENS)])
     entries = F.when(F.isnull("unit"), reserved).otherwise(F.array(entry(F.col("number"), F.col("unit"))))
+    distinct = count_ngrams(train, groups, [size]).select(*groups, "unit").distinct()
     return row_numbers(distinct, groups, ["unit"], "number").select(*groups, F.inline(entries))
 
 
 def encode_units(examples: DataFrame, vocabulary: DataFrame, groups: Sequence[str], units: Column) -> DataFrame:
     """Replace `input_text` by `input_ids`, the ids of its `units`. The other columns must tell the rows apart."""
-    kept = [column for column in examples.columns if column != "input_text"]
-    tokens = examples.select(*kept, F.posexplode_outer(units).alias("position", "token"))
-    known = vocabulary.where(F.col("token_id") > UNKNOWN_ID).select(*groups, "token", "token_id")
-    found = lookup(tokens, known, [*groups, "token"], "left")
-    # Position and id share one number, which is much cheaper to collect and sort than a struct.
-    placed = f"shiftleft(bigint(position), 32) + coalesce(token_id, {UNKNOWN_ID})"
-    in_order = f"transform(sort_array(collect_list({placed})), both -> int(both & {2**32 - 1}))"
-    return found.groupBy(*kept).agg(F.expr(in_order).alias("input_ids"))
+    known = vocabulary.where(F.col("token_id") > UNKNOWN_ID).select(*groups, "token", F.col("token_id").cast("int"))
+    group = F.to_json(F.array(*groups))
+    entries = broadcast_if_small(known.select(F.concat(group, "token").alias("key"), "token_id"))
+    if entries is None:
+        return _encode_by_join(examples, known, groups, units)
+
+    @F.arrow_udf("array<int>")
+    def ids_of(prefixes: pa.Array, lists: pa.Array) -> pa.Array:
+        keys = pc.binary_join_element_wise(prefixes.take(lists.value_parent_indices()), lists.flatten(), "")
+        ids = entries.value["token_id"].take(pc.index_in(keys, entries.value["key"])).fill_null(UNKNOWN_ID)
+        return pa.ListArray.from_arrays(lists.offsets, ids.combine_chunks())
+
+    return examples.withColumn("input_ids", ids_of(group, units)).drop("input_text")
 
 
 def coverage(examples: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Per group and strategy, the vocabulary size of the `is_train` rows and what it misses of the `is_val` rows."""
-    text = F.when(F.col("is_train") | F.col("is_val"), model_text())
-    cut = [F.struct(F.lit(name).alias("strategy"), ngrams(text, size).alias("units")) for name, size in UNIT_SIZES.items()]
-    units = examples.select(*groups, "is_train", "is_val", F.inline(F.array(*cut)))
+    strategy = mapped(F.col("ngram_size"), {size: name for name, size in UNIT_SIZES.items()})
     per_unit = (
-        units.withColumn("unit", F.explode_outer("units"))
-        .groupBy(*groups, "strategy", "unit")
-        .agg(F.bool_or("is_train").alias("is_known"), F.expr("count_if(is_val AND unit IS NOT NULL) AS in_val"))
+        count_ngrams(examples, [*groups, "is_train", "is_val"], list(UNIT_SIZES.values()))
+        .groupBy(*groups, strategy.alias("strategy"), "unit")
+        .agg(F.bool_or("is_train").alias("is_known"), F.expr("sum(IF(is_val, occurrences, 0)) AS in_val"))
     )
     return (
         per_unit.groupBy(*groups, "strategy")
@@ -70,20 +100,33 @@ def coverage(examples: DataFrame, groups: Sequence[str]) -> DataFrame:
 def estimate_sizes(examples: DataFrame, groups: Sequence[str], sizes: Sequence[int]) -> DataFrame:
     """Per group and n-gram size, the exact number of units and a HyperLogLog estimate of the distinct ones.
 
-    Only fixed-size sketches are shuffled. Each position of a text is visited once: the shorter
-    windows that start there are prefixes of the longest.
+    Only sketches of a fixed size are shuffled.
     """
-    longest = F.regexp_extract_all(model_text(), F.lit(f"(?s)(?=(.{{1,{max(sizes)}}}))."))
-    windows = examples.select(*groups, F.explode_outer(longest).alias("window"))
-
-    def measures(size: int) -> Column:
-        fits = F.col("length") >= size
-        sketch = F.hll_sketch_agg(F.when(fits, F.xxhash64(F.substring("window", 1, size))), _SKETCH_BITS)
-        return F.struct(
-            F.lit(size).alias("ngram_size"),
-            F.count_if(fits).alias("total_units"),
-            F.hll_sketch_estimate(sketch).alias("distinct_units"),
-        )
+    distinct = F.hll_sketch_estimate(F.hll_sketch_agg("unit", _SKETCH_BITS)).alias("distinct_units")
+    by_size = count_ngrams(examples, groups, sizes).groupBy(*groups, "ngram_size")
+    return by_size.agg(F.sum("occurrences").alias("total_units"), distinct)
+
+
+def _windows(texts: pa.StringArray, sizes: Sequence[int]) -> Iterator[tuple[int, pa.ChunkedArray]]:
+    """All windows of each size. Every size-th window borders on the next, so these are views of the same bytes."""
+    joined = pc.binary_join(pa.ListArray.from_arrays([0, len(texts)], texts), "")[0].as_buffer()
+    is_continuation = np.frombuffer(joined, np.uint8) >> 6 == 0b10
+    starts = np.append(np.flatnonzero(~is_continuation), len(joined)).astype(np.int32)
+    lengths = pc.utf8_length(texts).to_numpy()
+    left_in_text = np.repeat(np.cumsum(lengths), lengths) - np.arange(len(starts) - 1)
+
+    def adjacent(first: int, size: int) -> pa.StringArray:
+        offsets = starts[first::size].copy()
+        windows = pa.StringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), joined)
+        return windows.filter(left_in_text[first::size][: len(windows)] >= size)
 
-    measured = windows.withColumn("length", F.length("window")).groupBy(*groups)
-    return measured.agg(F.array(*map(measures, sizes)).alias("sizes")).select(*groups, F.inline("sizes"))
+    for size in sizes:
+        yield size, pa.chunked_array([adjacent(first, size) for first in range(min(size, len(starts)))])
+
+
+def _encode_by_join(examples: DataFrame, known: DataFrame, groups: Sequence[str], units: Column) -> DataFrame:
+    kept = [column for column in examples.columns if column != "input_text"]
+    tokens = examples.select(*kept, F.posexplode_outer(units).alias("position", "token"))
+    found = lookup(tokens, known, [*groups, "token"], "left").fillna(UNKNOWN_ID, "token_id")
+    placed = F.collect_list(F.when(F.isnotnull("position"), F.struct("position", "token_id")))
+    return found.groupBy(*kept).agg(F.sort_array(placed)["token_id"].alias("input_ids"))

@@ -31,7 +31,8 @@ def validation_loss(spark: SparkSession, tables: str) -> DataFrame:
 def confusion_matrices(spark: SparkSession, tables: str) -> DataFrame:
     """A full confusion matrix for every model on every dataset that it scored."""
     groups = [*MODEL, *DATASET]
-    return metrics.matrix_cells(_scored_by_dataset(spark, tables).groupBy(*groups).agg(*metrics.confusion_counts()), groups)
+    counts = _scored_by_dataset(spark, tables).groupBy(*groups).agg(*metrics.confusion_counts())
+    return metrics.matrix_cells(counts, groups)
 
 
 def metrics_by_dataset(spark: SparkSession, tables: str) -> DataFrame:

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hostsieve.conventions import RECORD_KINDS
-from hostsieve.functions.logits import has_valid_label
-from hostsieve.learning.classifiers import fit_classifier
+from hostsieve.jobs.classifiers import fit_all
 from hostsieve.learning.tokenizers import Tokenizer
 from hostsieve.runtime import job_folder
 from hostsieve.sources.tables import read_table, stream_table
@@ -20,11 +19,9 @@ def stream_input_strings(spark: SparkSession, tables: str) -> DataFrame:
 
 def stream_score_dns_records(spark: SparkSession, tables: str) -> DataFrame:
     """Arriving DNS records, each scored for phishing by a classifier that is fitted and saved first."""
-    folder, tokenizer = job_folder(spark, "scored-stream"), Tokenizer("word")
+    folder = job_folder(spark, "scored-stream")
     texts = read_table(spark, tables, "training_texts").where("task = 'phishing' AND kind = 'dns'")
-    train = texts.where(has_valid_label()).select("label", tokenizer.units().alias("tokens"))
-    model_path = f"{folder}/models/dns/phishing_word-logistic"
-    fit_classifier(train, tokenizer, folder).save(model_path)
+    model_path = fit_all(texts, Tokenizer("word"), folder).save("dns/phishing")
     records.score_arrivals(stream_table(spark, tables, "dns_lines"), "dns", model_path, folder)
     return records.scored_records(spark, folder)
 

@@ -8,7 +8,7 @@ from hostsieve.functions.text import model_text, ngrams
 from hostsieve.jobs.reports import report_input_sizes
 from hostsieve.operators import lengths, vocabulary
 from hostsieve.operators.rendering import input_strings
-from hostsieve.operators.splits import listed_as, with_membership
+from hostsieve.operators.splits import listed_ids, with_membership
 from hostsieve.operators.tokenizing import SubwordTokenizer, configured_max_length, padded, truncated
 from hostsieve.runtime import job_folder
 from hostsieve.sources.csv_files import write_csv
@@ -121,16 +121,18 @@ def _subword_histogram(spark: SparkSession, tables: str) -> DataFrame:
     return lengths.histogram(measured, DATASET)
 
 
+def _train_ids(spark: SparkSession, tables: str) -> DataFrame:
+    return listed_ids(read_table(spark, tables, "stored_splits"), "train")
+
+
 def _saved_vocabulary(spark: SparkSession, tables: str, strategy: str) -> DataFrame:
-    train = listed_as(_texts(spark, tables), read_table(spark, tables, "stored_splits"), "train")
-    entries = vocabulary.build_vocabulary(train, DATASET, ngrams(model_text(), UNIT_SIZES[strategy]))
+    train = _texts(spark, tables).join(_train_ids(spark, tables), "example_id")
+    entries = vocabulary.build_vocabulary(train, DATASET, UNIT_SIZES[strategy])
     return stored_table(entries, f"{job_folder(spark, 'vocabularies')}/{strategy}")
 
 
 def _encoded_names(spark: SparkSession, tables: str, strategy: str) -> DataFrame:
-    names = _texts(spark, tables).where(F.col("kind") == NAME_KIND).drop("kind")
-    train = listed_as(names, read_table(spark, tables, "stored_splits"), "train")
-    size = UNIT_SIZES[strategy]
-    entries = vocabulary.build_vocabulary(train, ["task"], ngrams(model_text(), size))
+    names, size = _texts(spark, tables).where(F.col("kind") == NAME_KIND).drop("kind"), UNIT_SIZES[strategy]
+    entries = vocabulary.build_vocabulary(names.join(_train_ids(spark, tables), "example_id"), ["task"], size)
     encoded = vocabulary.encode_units(names, entries, ["task"], ngrams(model_text(), size, NAME_LENGTH))
     return padded(encoded, NAME_LENGTH, vocabulary.PADDING_ID)

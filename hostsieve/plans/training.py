@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from hostsieve.conventions import NAME_KIND
 from hostsieve.jobs import job_matrix, training
+from hostsieve.jobs.examples import dataset_name, split_as_stored, split_at_random
 from hostsieve.learning.encoder import Encoder
 from hostsieve.learning.inference import attribute_texts, score_texts
 from hostsieve.learning.linear import Linear
 from hostsieve.learning.models import Model, load_model
 from hostsieve.learning.optimizer import Settings
-from hostsieve.learning.tokenizers import dataset_name
 from hostsieve.operators.configs import REQUIRED, resolve_jobs
 from hostsieve.operators.metrics import predictions
 from hostsieve.runtime import job_folder
@@ -61,7 +61,7 @@ def hyperparameter_search(spark: SparkSession, tables: str) -> DataFrame:
 def train_with_early_stopping(spark: SparkSession, tables: str) -> DataFrame:
     """The epochs of a classifier of machine-made names on the stored split, until validation loss stops falling."""
     folder = job_folder(spark, "early-stopping")
-    examples = training.split_as_stored(_dga_names(spark, tables), read_table(spark, tables, "stored_splits"), folder)
+    examples = split_as_stored(_dga_names(spark, tables), read_table(spark, tables, "stored_splits"), folder)
     runs = training.train_from_scratch(examples, Linear(), ["ngram"], training.LINEAR_SETTINGS, folder)
     return training.histories(spark, runs).drop("model_name")
 
@@ -69,7 +69,7 @@ def train_with_early_stopping(spark: SparkSession, tables: str) -> DataFrame:
 def train_custom_encoder(spark: SparkSession, tables: str) -> DataFrame:
     """The epochs of two-layer encoders trained from scratch on each set of names, under each tokenizer."""
     folder = job_folder(spark, "encoders")
-    examples = training.split_at_random(_texts(spark, tables).where(F.col("kind") == NAME_KIND), folder)
+    examples = split_at_random(_texts(spark, tables).where(F.col("kind") == NAME_KIND), folder)
     strategies, subwords = ["char", "ngram", "subword"], read_table(spark, tables, "subword_vocab")
     runs = training.train_from_scratch(examples, COMPACT_ENCODER, strategies, ENCODER_SETTINGS, folder, subwords)
     return training.histories(spark, runs)
@@ -101,9 +101,9 @@ def _texts_and_saved_encoders(
 ) -> tuple[DataFrame, dict[str, Model], str]:
     """Train an encoder per dataset; return all texts, the checkpoints as read back, and their folder."""
     folder = job_folder(spark, "encoders")
-    examples = training.split_at_random(_texts(spark, tables), folder)
+    examples = split_at_random(_texts(spark, tables), folder)
     subwords = read_table(spark, tables, "subword_vocab")
     runs = training.train_from_scratch(examples, network, ["subword"], ENCODER_SETTINGS, folder, subwords)
     dataset = F.concat(dataset_name(), F.lit(training.name_ending("subword", network)))
-    texts = read_spread(spark, tables, "training_texts").select(dataset.alias("dataset"), "example_id", "label", "input_text")
+    texts = read_spread(spark, tables, "training_texts").withColumn("dataset", dataset).drop("task", "kind")
     return texts, {run.name: load_model(run.checkpoint("BEST"))[0] for run in runs}, folder

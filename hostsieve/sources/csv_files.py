@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from hostsieve.conventions import text_column
 from hostsieve.operators.ordering import FILE_PART, number_in_file_order, with_file_part
-from hostsieve.sources.tables import to_folder_names
+from hostsieve.runtime import small_table
+from hostsieve.sources.tables import SCHEMAS, to_folder_names
 
 # Inner quotes are doubled, a backslash is an ordinary character and white space is data.
 _DIALECT = {
@@ -46,6 +47,8 @@ def read_training_set(spark: SparkSession, path: str, kind: str) -> DataFrame:
 
 def read_training_sets(spark: SparkSession, paths: Mapping[tuple[str, str], str]) -> DataFrame:
     """CSV sets by (task, kind) in the shape of `training_texts`; without a label column, labels are null."""
+    if not paths:
+        return small_table(spark, [], SCHEMAS["training_texts"])
     sets = []
     for (task, kind), path in paths.items():
         column = text_column(kind)

@@ -45,14 +45,14 @@ def read_spread(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return spread(read_table(spark, tables, name))
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Share a small scan among all cores by its leading id; a large scan is left as it is.
+def spread(rows: DataFrame, key: str | None = None) -> DataFrame:
+    """Share a small scan among all cores by an id, by default its first column; a large scan is left as it is.
 
     A few files may be cut into a partition per core and still have all their rows in one of them.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    is_large = rows.rdd.getNumPartitions() > 2 * cores or len(rows.inputFiles()) >= cores
-    return rows if is_large else rows.repartition(cores, rows.columns[0])
+    is_large = len(rows.inputFiles()) >= cores or rows.rdd.getNumPartitions() > 2 * cores
+    return rows if is_large else rows.repartition(cores, key or rows.columns[0])
 
 
 def stream_table(spark: SparkSession, tables: str, name: str, files_per_batch: int = 1000) -> DataFrame:

@@ -79,7 +79,8 @@ def test_saved_classifiers_separate_the_raw_lists(spark, tables, sample):
 
 def test_arriving_dns_records_are_scored(spark, tables, sample):
     rows = rows_of(streams.stream_score_dns_records(spark, tables))
-    assert_same_rows([(row["line_id"], row["feed"]) for row in rows], [row[:2] for row in records.records(tables, "dns")])
+    wanted = [(line_id, feed) for line_id, feed, _ in records.records(tables, "dns")]
+    assert_same_rows([(row["line_id"], row["feed"]) for row in rows], wanted)
     assert all(row["predicted"] == ("malicious" if row["score"] > 0.5 else "benign") for row in rows)
     assert tables != sample or feed_auc(rows, "phishing") >= 0.8
 

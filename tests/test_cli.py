@@ -1,12 +1,14 @@
 """The commands, from raw files to reports."""
 
 import csv
+import json
 from collections import Counter
 
 import pytest
 
 from hostsieve.cli import main
 from tests.helpers import grouped, read_csv_files, read_rows
+from tests.odd_rows import BASE_CONFIG
 
 
 @pytest.fixture(scope="module")
@@ -45,6 +47,9 @@ def test_from_lists_to_scores_and_reports(run, raw, sample, tmp_path):
     (checkpoint,) = tmp_path.glob("models/domain/dga_char-encoder_*_BEST.npz")
     run(f"explain {checkpoint} domain {examples}")
     assert len(read_rows(tmp_path, "token_attributions")) == 400
+    run(f"speed {checkpoint} domain {examples}")
+    (timed,) = read_csv_files(tmp_path / "speed")
+    assert timed["samples"] == "400" and float(timed["avg_latency_ms"]) > 0
     for model in (checkpoint, classifier):
         run(f"score {model} domain {examples}")
         assert len(read_rows(tmp_path, "model_outputs")) == 400
@@ -85,6 +90,15 @@ def test_a_job_can_start_from_the_checkpoint_of_another(run, sample, tmp_path):
     assert float(second[0]["accuracy"]) == pytest.approx(float(first["accuracy"]), abs=0.02)
 
 
+def test_a_written_job_list_reads_the_data_that_it_names(run, raw, tmp_path):
+    (tmp_path / "dga.csv").write_text("domain_name,label\n" + "a.example,0\nxq.test,1\n" * 20)
+    jobs = [{"train": {"epochs": 1}}, {"data": {"type": "tls"}}]
+    (tmp_path / "list.json").write_text(json.dumps(BASE_CONFIG | {"root": str(tmp_path), "jobs": jobs}))
+    run(f"run-jobs --jobs {tmp_path}/list.json --subwords {raw}/vocab.txt")
+    outcomes = [(job["status"], job["accuracy"], job["problem"]) for job in read_csv_files(tmp_path / "jobs")]
+    assert outcomes == [("done", "1.0", ""), ("rejected", "", "unknown kind tls")]
+
+
 def test_queries_and_streams_run_on_a_folder_of_tables(run, sample, tmp_path):
     run(f"query normalize_domains {sample}")
     assert len(read_rows(tmp_path, "normalize_domains")) == len(read_rows(sample, "domain_lists"))

@@ -10,6 +10,7 @@ from hostsieve import runtime
 from hostsieve.cli.reports import ready_made_queries
 from hostsieve.operators import early_stopping, joins, metrics, ordering, values
 from hostsieve.plans import evaluation, evaluation_sql, records, runs, runs_sql, tokens, tokens_sql
+from hostsieve.sources.tables import read_table
 from tests.helpers import assert_matches_sql, assert_same_rows, grouped, pair_auc, rows_of
 
 
@@ -50,6 +51,7 @@ def test_a_large_lookup_splits_a_hot_key_over_tasks(spark, skewed, monkeypatch,
 )
 def test_results_are_the_same_when_nothing_fits_a_broadcast(spark, odd, monkeypatch, query, sql):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "BROADCAST_ENTRIES", 0)
     monkeypatch.setattr(joins, "ROWS_PER_SLICE", 100)
     assert_matches_sql(query(spark, odd), odd, sql)
 
@@ -63,6 +65,13 @@ def test_roc_curves_continue_across_partitions(spark, odd, many_partitions):
     assert_matches_sql(evaluation.roc_curves(spark, odd), odd, evaluation_sql.ROC_POINTS)
 
 
+def test_the_area_under_a_long_curve_is_summed_in_stretches(spark, odd, monkeypatch):
+    monkeypatch.setattr(metrics, "STRETCH_POINTS", 7)
+    outputs = grouped(rows_of(metrics.usable_outputs(read_table(spark, odd, "model_outputs"))), "model_name")
+    areas = metrics.area_under(evaluation.roc_curves(spark, odd), ["model_name"])
+    assert_same_rows(areas, [(model, pair_auc(rows, "margin")) for model, rows in outputs.items()])
+
+
 def test_no_task_gets_a_whole_group_to_number_or_sum(skewed, many_partitions):
     numbered = ordering.row_numbers(skewed, ["key"], ["id"], "number")
     summed = ordering.running(skewed, ["key"], ["id"], {"before": ordering.total(F.col("id"))})
@@ -77,14 +86,14 @@ def test_no_task_gets_a_whole_group_to_number_or_sum(skewed, many_partitions):
 
 
 def test_frequent_items_are_found_among_countless_rare_ones(spark):
-    item = "CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 99 = 1 THEN 'edge' WHEN id % 201 = 2 THEN 'rare' ELSE string(id) END"
-    rows = spark.range(300_000).selectExpr("'feed' AS feed", f"{item} AS host")
+    repeated = "CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 99 = 1 THEN 'edge' WHEN id % 201 = 2 THEN 'rare' END"
+    rows = spark.range(300_000).selectExpr("'feed' AS feed", f"coalesce({repeated}, string(id)) AS host")
     found = {row.host: row.estimate for row in values.frequent_items(rows, "feed", "host", 0.01).collect()}
     assert found == {"hot": pytest.approx(100_000, abs=1500), "edge": pytest.approx(3030, abs=1500)}
 
 
 def test_the_estimated_auc_is_close_for_every_model(spark, tables):
-    outputs = rows_of(metrics.usable_outputs(spark.read.parquet(f"{tables}/model_outputs.parquet")))
+    outputs = rows_of(metrics.usable_outputs(read_table(spark, tables, "model_outputs")))
     estimates = {row.model_name: tuple(row)[1:] for row in evaluation.approx_roc_auc(spark, tables).collect()}
     for model, rows in grouped(outputs, "model_name").items():
         positives = sum(row["label"] for row in rows)

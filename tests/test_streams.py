@@ -49,8 +49,8 @@ def test_lines_are_rendered_or_quarantined_exactly_once(spark, odd, tmp_path):
 
 def test_a_scoring_stream_keeps_its_model(spark, odd, tmp_path):
     train = spark.createDataFrame([(0, ["na"]), (1, ["none"])], "label int, tokens array<string>")
-    classifier, path = fit_classifier(train, Tokenizer("word"), str(tmp_path)), f"{tmp_path}/models/dns/first"
-    classifier.save(path)
+    classifier = fit_classifier(train, Tokenizer("word"), str(tmp_path))
+    path = classifier.save("dns/phishing")
 
     def score(lines, output):
         records.score_arrivals(lines, "dns", path, output)

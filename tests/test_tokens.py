@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from tokenizers import BertWordPieceTokenizer
 
-from hostsieve.operators import tokenizing
+from hostsieve.operators import joins
 from hostsieve.plans import tokens
 from tests.brute_force import records, subwords
 from tests.helpers import assert_same_rows, grouped, rows_of
@@ -32,7 +32,7 @@ def test_texts_are_cut_into_subwords(spark, tables):
 
 
 def test_a_vocabulary_too_large_to_broadcast_is_joined(spark, odd, monkeypatch):
-    monkeypatch.setattr(tokenizing, "BROADCAST_TOKENS", 10)
+    monkeypatch.setattr(joins, "BROADCAST_ENTRIES", 10)
     assert_same_rows(tokens.subword_tokens(spark, odd), cut_examples(odd))
 
 

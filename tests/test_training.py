@@ -11,8 +11,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from hostsieve.jobs import job_matrix
+from hostsieve.jobs.examples import split_as_stored
 from hostsieve.jobs.scoring import score_with
-from hostsieve.jobs.training import LINEAR_SETTINGS, draw_settings, split_as_stored, train_from_scratch
+from hostsieve.jobs.training import LINEAR_SETTINGS, draw_settings, train_from_scratch
 from hostsieve.learning import inference, trainer
 from hostsieve.learning.linear import Linear
 from hostsieve.learning.models import load_model
