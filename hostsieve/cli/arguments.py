@@ -5,9 +5,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hostsieve.conventions import SEED
+from hostsieve.conventions import BENIGN_FEED, SEED
 from hostsieve.sources.tables import SCHEMAS
-from hostsieve.sources.text_files import read_vocabulary_file
+from hostsieve.sources.text_files import read_exports, read_vocabulary_file
 
 # A command does its work and may return a summary, of which the first rows are shown.
 Command = Callable[[SparkSession, Namespace], DataFrame | None]
@@ -25,6 +25,15 @@ def add_command(commands: Action, run: Command, seeded: bool = False) -> Argumen
     return parser
 
 
+def add_feed_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--threats", required=True, help="JSON-lines export of the task's malicious domains")
+    parser.add_argument("--benign", required=True, help="JSON-lines export of benign domains")
+
+
+def read_feeds(spark: SparkSession, options: Namespace) -> DataFrame:
+    return read_exports(spark, {options.task: options.threats, BENIGN_FEED: options.benign})
+
+
 def named_path(text: str) -> tuple[str, str]:
     name, separator, path = text.partition("=")
     if not separator:

@@ -4,11 +4,11 @@ from argparse import Action, Namespace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hostsieve.cli.arguments import add_command, named_path
-from hostsieve.conventions import BENIGN_FEED, BENIGN_NAME_FEEDS, NAME_TASKS, RECORD_KINDS, RECORD_TASKS
+from hostsieve.cli.arguments import add_command, add_feed_options, named_path, read_feeds
+from hostsieve.conventions import BENIGN_NAME_FEEDS, NAME_TASKS, NESTED_KINDS, RECORD_KINDS, RECORD_TASKS
 from hostsieve.jobs import datasets
 from hostsieve.jobs.ingest import flatten_export, ingest_exports
-from hostsieve.operators.flattening import DEPTHS
+from hostsieve.jobs.reports import profile_export
 from hostsieve.sources.csv_files import csv_reader, read_domain_lists
 from hostsieve.sources.text_files import read_exports
 
@@ -22,9 +22,14 @@ def add_commands(commands: Action) -> None:
     parser.add_argument("--strict", action="store_true", help="fail on a bad line")
 
     parser = add_command(commands, flatten)
-    parser.add_argument("kind", choices=DEPTHS)
+    parser.add_argument("kind", choices=NESTED_KINDS)
     parser.add_argument("exports", **exports)
 
+    parser = add_command(commands, profile)
+    parser.add_argument("task", choices=RECORD_TASKS)
+    parser.add_argument("kind", choices=NESTED_KINDS)
+    add_feed_options(parser)
+
     parser = add_command(commands, build_names, seeded=True)
     parser.add_argument("task", choices=NAME_TASKS)
     parser.add_argument("--threats", required=True, help="CSV list with a domain_name column")
@@ -34,8 +39,7 @@ def add_commands(commands: Action) -> None:
     parser = add_command(commands, build_records, seeded=True)
     parser.add_argument("task", choices=RECORD_TASKS)
     parser.add_argument("kind", choices=RECORD_KINDS)
-    parser.add_argument("--threats", required=True, help="JSON-lines export")
-    parser.add_argument("--benign", required=True, help="JSON-lines export")
+    add_feed_options(parser)
     parser.add_argument("--benign-sample", type=int, help="use only this many benign lines, drawn at random")
 
 
@@ -49,6 +53,11 @@ def flatten(spark: SparkSession, options: Namespace) -> None:
     flatten_export(read_exports(spark, dict(options.exports)), options.kind, options.output)
 
 
+def profile(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Report which fields two exports lack, how that relates to the class, and which fields to drop."""
+    return profile_export(read_feeds(spark, options), options.kind, options.task, options.output).orderBy("dropped")
+
+
 def build_names(spark: SparkSession, options: Namespace) -> DataFrame:
     """Build a balanced training set of domain names."""
     lists = read_domain_lists(spark, {options.task: options.threats, **dict(zip(BENIGN_NAME_FEEDS, options.benign))})
@@ -58,7 +67,7 @@ def build_names(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def build_records(spark: SparkSession, options: Namespace) -> DataFrame:
     """Build a training set of DNS, registration or Geo-IP texts."""
-    lines = read_exports(spark, {options.task: options.threats, BENIGN_FEED: options.benign})
+    lines = read_feeds(spark, options)
     if options.benign_sample is not None:
         lines = datasets.with_benign_sample(lines, options.benign_sample, options.seed)
     if options.kind == "geo":

@@ -6,8 +6,16 @@ from dataclasses import fields, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hostsieve.cli.arguments import SUBWORDS_HELP, add_command, named_path, read_parquet, read_subwords
-from hostsieve.conventions import BENIGN_FEED, MAX_LENGTHS, NAME_TASKS, RECORD_TASKS, TEXT_COLUMNS, VALIDATION_SHARE
+from hostsieve.cli.arguments import (
+    SUBWORDS_HELP,
+    add_command,
+    add_feed_options,
+    named_path,
+    read_feeds,
+    read_parquet,
+    read_subwords,
+)
+from hostsieve.conventions import MAX_LENGTHS, NAME_TASKS, RECORD_TASKS, TEXT_COLUMNS, VALIDATION_SHARE
 from hostsieve.jobs import classifiers, job_matrix, scoring, training
 from hostsieve.jobs.examples import split_at_random
 from hostsieve.learning.encoder import Encoder
@@ -19,7 +27,6 @@ from hostsieve.sources.csv_files import read_domain_lists, read_training_sets
 from hostsieve.sources.job_lists import JOB_LIST_SUFFIXES, read_job_list
 from hostsieve.sources.run_logs import read_logs
 from hostsieve.sources.tables import spread
-from hostsieve.sources.text_files import read_exports
 
 # Each network with the settings that apply unless an option says otherwise.
 NETWORKS = {
@@ -35,8 +42,7 @@ def add_commands(commands: Action) -> None:
 
     parser = add_command(commands, fit_registrations, seeded=True)
     parser.add_argument("task", choices=RECORD_TASKS)
-    parser.add_argument("--threats", required=True, help="JSON-lines export")
-    parser.add_argument("--benign", required=True, help="JSON-lines export")
+    add_feed_options(parser)
 
     parser = _with_training_set(add_command(commands, train))
     parser.add_argument("--network", choices=NETWORKS, default="linear")
@@ -86,8 +92,7 @@ def fit(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def fit_registrations(spark: SparkSession, options: Namespace) -> DataFrame:
     """Go from raw registration exports to a validated, saved classifier."""
-    lines = read_exports(spark, {options.task: options.threats, BENIGN_FEED: options.benign})
-    classifiers.classify_registrations(lines, options.task, options.output, options.seed)
+    classifiers.classify_registrations(read_feeds(spark, options), options.task, options.output, options.seed)
     return read_logs(spark, options.output)
 
 

@@ -11,6 +11,8 @@ RECORD_TASKS = ("malware", "phishing")
 
 NAME_KIND = "domain"
 RECORD_KINDS = ("dns", "rdap", "geo")
+# The kinds whose records hold an object with an open set of fields.
+NESTED_KINDS = ("dns", "rdap")
 
 # The columns that identify one training set.
 DATASET = ("task", "kind")

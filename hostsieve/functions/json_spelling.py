@@ -5,7 +5,6 @@ characters on their own terms. Output that must show a value faithfully comes fr
 """
 
 import json
-import re
 from collections.abc import Callable, Iterable, Iterator
 from json.encoder import encode_basestring, encode_basestring_ascii
 from typing import Any
@@ -13,10 +12,8 @@ from typing import Any
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-
-# A named piece of a record: its name, its JSON type and its text.
-Cell = tuple[str, str, str | None]
-CELLS_TYPE = "array<struct<name: string, json_type: string, cell: string>>"
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import ArrayType, DataType
 
 
 class Number(str):
@@ -24,7 +21,6 @@ class Number(str):
 
 
 _TYPE_NAMES = {dict: "object", list: "array", str: "string", Number: "number", bool: "boolean", type(None): "null"}
-_LONE_SURROGATE = re.compile("[\ud800-\udfff]")
 
 
 def type_name(value: Any) -> str:
@@ -70,32 +66,33 @@ def _refuse_constant(name: str) -> None:
     raise ValueError(f"{name} is not JSON")
 
 
-def record_cells(line: Column, pick: Callable[[dict], Iterable[Cell]]) -> Column:
-    """The cells that `pick` takes from a line's record; null for a line that holds none."""
+def from_record(line: Column, pick: Callable[[dict], Iterable], element_type: str) -> Column:
+    """The list of what `pick` takes from a line's record; null for a line that holds none."""
+    result_type = ArrayType(DataType.fromDDL(element_type))
+    arrow_type = to_arrow_type(result_type)
 
-    @F.arrow_udf(CELLS_TYPE)
-    def spell(lines: pa.Array) -> pa.Array:
+    @F.arrow_udf(result_type)
+    def picked(lines: pa.Array) -> pa.Array:
         decode = json.JSONDecoder(parse_int=Number, parse_float=Number, parse_constant=_refuse_constant).decode
 
-        def cells(text: str | None) -> list[Cell] | None:
+        def elements(text: str | None) -> list | None:
             try:
                 record = text and decode(text)
             except (ValueError, RecursionError):
                 return None
             return list(pick(record)) if type(record) is dict else None
 
-        return _to_arrow([cells(text) for text in lines.to_pylist()])
-
-    return spell(line)
+        rows = [elements(text) for text in lines.to_pylist()]
+        try:
+            return pa.array(rows, arrow_type)
+        except UnicodeEncodeError:
+            return pa.array(_encodable(rows), arrow_type)
 
+    return picked(line)
 
-def _to_arrow(rows: list[list[Cell] | None]) -> pa.Array:
-    arrow_type = pa.list_(pa.struct([(name, pa.string()) for name in ("name", "json_type", "cell")]))
-    try:
-        return pa.array(rows, arrow_type)
-    except UnicodeEncodeError:
-        # JSON can escape half a surrogate pair, which UTF-8 cannot hold. Spark shows it as '?'.
-        def repaired(cell: Cell) -> tuple:
-            return tuple(part and _LONE_SURROGATE.sub("?", part) for part in cell)
 
-        return pa.array([row and [repaired(cell) for cell in row] for row in rows], arrow_type)
+def _encodable(value: Any) -> Any:
+    """JSON can escape half a surrogate pair, which UTF-8 cannot hold. Spark shows it as '?', and so does this."""
+    if isinstance(value, (list, tuple)):
+        return type(value)(map(_encodable, value))
+    return value.encode(errors="replace").decode() if isinstance(value, str) else value

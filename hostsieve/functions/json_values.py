@@ -5,13 +5,15 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from hostsieve.functions.expressions import using
 from hostsieve.functions.strings import is_blank
 
-JSON_TYPES = ("array", "boolean", "number", "object", "string")
-
 # An object whose keys aren't known in advance. Its members come sorted by key.
 MEMBERS = "map<string, variant>"
 
+# Levels of objects are opened in these instalments while any are left. Spark parses none deeper than 1000.
+_LEVELS = [2, 4, 1000]
+
 _ENTRIES = "array<struct<key: string, value: variant>>"
 _STRING_VALUE = re.compile(r"(?<!map<)\bstring\b(?!:)")
 
@@ -29,7 +31,7 @@ def parse(text: Column, data_type: str = "variant") -> Column:
         is_json = F.try_variant_get(pair, "$[1]", "bigint").eqNullSafe(seal)
         return F.struct(is_json.alias("is_json"), F.when(is_json, read(pair, data_type, "$[0]")).alias("value"))
 
-    return F.transform(F.array(sealed), unseal)[0]
+    return using(sealed, unseal)
 
 
 def read(value: Column, data_type: str, path: str = "$") -> Column:
@@ -65,7 +67,7 @@ def list_size(value: Column) -> Column:
 
 
 def json_type(value: Column) -> Column:
-    """One of `JSON_TYPES`; null for JSON null and for no value."""
+    """'array', 'boolean', 'number', 'object' or 'string'; null for JSON null and for no value."""
     scalar_type = F.schema_of_variant(value)
     return (
         F.when(as_string(value).isNotNull(), "string")
@@ -90,7 +92,7 @@ def is_false_or_zero(value: Column) -> Column:
     return as_string(value).isNull() & value.try_cast("boolean").eqNullSafe(False)
 
 
-def leaves(members: Column, max_depth: Column) -> Column:
+def leaves(members: Column) -> Column:
     """The (key, value) entries of `MEMBERS`, with inner objects opened into dotted keys, level by level."""
 
     def children(parent: Column) -> Column:
@@ -103,7 +105,11 @@ def leaves(members: Column, max_depth: Column) -> Column:
         level = state["level"]
         found = F.concat(state["found"], F.filter(level, lambda entry: ~is_object(entry["value"])))
         below = F.flatten(F.array_compact(F.transform(level, children)))
-        return F.when(F.array_size(level) > 0, F.struct(found.alias("found"), below.alias("level"))).otherwise(state)
+        return F.struct(found.alias("found"), below.alias("level"))
+
+    def go_deeper(state: Column, levels: Column) -> Column:
+        deeper = F.aggregate(F.array_repeat(F.lit(True), levels), state, descend)
+        return F.when(F.array_size(state["level"]) > 0, deeper).otherwise(state)
 
     start = F.struct(F.array(), F.map_entries(members)).cast(f"struct<found: {_ENTRIES}, level: {_ENTRIES}>")
-    return F.aggregate(F.array_repeat(F.lit(True), max_depth), start, descend)["found"]
+    return F.aggregate(F.lit(_LEVELS), start, go_deeper)["found"]

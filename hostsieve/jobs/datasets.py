@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from hostsieve.conventions import BENIGN_FEED, BENIGN_NAME_FEEDS, DATASET, SEED
 from hostsieve.operators import rendering
-from hostsieve.operators.fields import compare_feeds, present_fields, tally_fields, with_tasks
-from hostsieve.operators.missingness import decide_drops, has_any, sustaining_fields
+from hostsieve.operators.fields import compare_feeds, has_any, record_fields, tally_fields, with_tasks
+from hostsieve.operators.missingness import decide_drops, sustaining_fields
 from hostsieve.operators.sampling import balance, mark_drawn, number_randomly, sample_exactly, shuffled
 from hostsieve.runtime import checkpoint, concurrently
 from hostsieve.sources.csv_files import write_csv
@@ -87,7 +87,7 @@ def build_record_dataset(record_lines: DataFrame, kind: str, task: str, output:
     dropped = set(rendering.SHOWN_FIELDS[kind]) - set(remaining)
     rendered = rendering.render_lines(lines, kind, dropped, tidy_contacts=task == "malware")
     # A text that shows any field proves that its record has one; only the others are looked into again.
-    has_a_field = rendering.shows_a_field(kind) | has_any(present_fields(kind), remaining)
+    has_a_field = rendering.shows_a_field(kind) | has_any(kind, record_fields(kind), remaining)
     kept = F.when(F.col("line_class") == "record", has_a_field)
     judged = with_tasks(checkpoint(rendering.without_record_lines(rendered.withColumn("kept", kept))), [task])
 

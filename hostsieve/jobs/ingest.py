@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hostsieve.conventions import DATASET, TEXT_COLUMNS
+from hostsieve.functions.expressions import mapped
 from hostsieve.functions.logits import has_valid_label
-from hostsieve.functions.lookups import mapped
 from hostsieve.functions.text import model_text
 from hostsieve.operators import flattening, splits
 from hostsieve.operators.records import BAD_LINE_CLASSES, classify_lines

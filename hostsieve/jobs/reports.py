@@ -1,4 +1,4 @@
-"""Reports on training sets, model outputs and training runs, written as CSV for people to read."""
+"""Reports on exports, training sets, model outputs and training runs, written as CSV for people to read."""
 
 import logging
 from functools import partial
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from hostsieve.conventions import DATASET
 from hostsieve.functions.text import model_text
-from hostsieve.operators import lengths, metrics, runs
+from hostsieve.operators import fields, lengths, metrics, missingness, runs
 from hostsieve.operators.joins import lookup
 from hostsieve.operators.splits import listed_ids
 from hostsieve.operators.tokenizing import SubwordTokenizer
@@ -22,6 +22,22 @@ AREA_TOLERANCE = 1e-9
 logger = logging.getLogger(__name__)
 
 
+def profile_export(lines: DataFrame, kind: str, task: str, output: str) -> DataFrame:
+    """Write all reports on the fields of a task's two feeds, from one scan, and return the decisions on them."""
+    tally = fields.tally_fields({kind: lines})
+    compared = fields.compare_feeds(tally, [task])
+    reports = {
+        "fields": fields.profile(tally),
+        "schema_overlap": missingness.overlap(compared),
+        "missing_by_class": missingness.missing_counts(compared),
+        "effect_sizes": missingness.effect_sizes(compared),
+        "independence_tests": missingness.independence_tests(compared, kind),
+        "decisions": missingness.decide_drops(compared).select("field", "sparse", "decision", "dropped"),
+    }
+    concurrently(lines.sparkSession, [partial(write_csv, rows, f"{output}/{name}") for name, rows in reports.items()])
+    return reports["decisions"]
+
+
 def report_input_sizes(texts: DataFrame, tokenizer: SubwordTokenizer, output: str) -> DataFrame:
     """Subword length statistics per dataset, also written to `input_sizes` with a column per dataset."""
     counts = lengths.histogram(tokenizer.with_length(texts, "example_id", model_text()), DATASET)

@@ -81,7 +81,7 @@ def train_from_scratch(
         entries = subwords if strategy == "subword" else None
         if strategy in UNIT_SIZES and isinstance(network, Encoder):
             entries = build_vocabulary(rows.where("split_name = 'train'"), ["dataset"], Tokenizer(strategy).unit_size)
-        vocabulary, ids = (None, MAX_EMBEDDINGS) if entries is None else save_vocabulary(entries, output)
+        vocabulary, ids = (None, MAX_EMBEDDINGS) if entries is None else save_vocabulary(entries, output, strategy)
 
         tokenizer = Tokenizer(strategy, vocabulary, max_length)
         sized = replace(network, tokens=min(ids, MAX_EMBEDDINGS)) if isinstance(network, Encoder) else network

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hostsieve.conventions import UNIT_SIZES
-from hostsieve.functions.lookups import mapped
+from hostsieve.functions.expressions import mapped
 from hostsieve.functions.text import model_text, ngrams, words
 from hostsieve.operators.tokenizing import SubwordTokenizer, truncated
 from hostsieve.operators.vocabulary import encode_units
@@ -53,11 +53,11 @@ class Tokenizer:
         return ngrams(model_text(), self.unit_size, first)
 
 
-def save_vocabulary(entries: DataFrame, root: str) -> tuple[str, int]:
+def save_vocabulary(entries: DataFrame, root: str, strategy: str = "subword") -> tuple[str, int]:
     """Store a vocabulary under a name made from its content; return that name and the number of ids."""
     entries = entries.withColumn("token_id", F.col("token_id").cast("bigint"))
     digest, last_id = entries.agg(F.hex(F.bit_xor(F.xxhash64(*entries.columns))), F.max("token_id")).first()
-    name = digest or "empty"
+    name = f"{strategy}-{digest or 0}"
     if not files.exists(f"{root}/vocabularies/{name}/_SUCCESS"):
         write_table(entries, f"{root}/vocabularies/{name}")
     return name, max(last_id or 0, 0) + 1

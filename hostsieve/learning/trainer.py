@@ -16,8 +16,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from hostsieve.functions.expressions import mapped
 from hostsieve.functions.logits import logit_margin
-from hostsieve.functions.lookups import mapped
 from hostsieve.functions.text import model_text
 from hostsieve.learning.inference import in_waves, with_logits
 from hostsieve.learning.models import Model

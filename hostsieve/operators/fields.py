@@ -14,29 +14,25 @@ from pyspark.sql import functions as F
 
 from hostsieve.conventions import BENIGN_FEED, RECORD_TASKS
 from hostsieve.functions import json_values as json
+from hostsieve.functions.expressions import using
 from hostsieve.operators.joins import lookup
 from hostsieve.runtime import checkpoint
 
 
-def field_entries(kind: str) -> Column:
+def record_fields(kind: str) -> Column:
     """The (key, value) fields of the record in `line`; null for a line that holds none."""
-    line = F.col("line")
 
-    def entries(record: Column) -> Column:
-        if kind == "dns":
-            return F.coalesce(F.map_entries(record[kind]), F.array())
-        opening_braces = F.octet_length(line) - F.octet_length(F.replace(line, F.lit("{")))
-        return json.leaves(record[kind], opening_braces)
+    def fields_of(body: Column) -> Column:
+        return F.coalesce(F.map_entries(body), F.array()) if kind == "dns" else using(json.leaves(body), _one_per_name)
 
-    records = F.array_compact(F.array(json.parse(line, f"struct<{kind}: {json.MEMBERS}>")["value"]))
-    fields = F.transform(records, entries)
-    return F.get(fields if kind == "dns" else F.transform(fields, _one_per_name), 0)
+    parsed = json.parse(F.col("line"), f"struct<{kind}: {json.MEMBERS}>")["value"]
+    return using(parsed, lambda record: F.when(record.isNotNull(), fields_of(record[kind])))
 
 
-def present_fields(kind: str) -> Column:
-    """The names of the fields that the record in `line` isn't missing."""
+def has_any(kind: str, fields: Column, names: Sequence[str]) -> Column:
+    """Whether any of the named fields is present among `record_fields`."""
     is_present = json.is_given if kind == "dns" else json.is_filled
-    return F.filter(field_entries(kind), lambda entry: is_present(entry["value"]))["key"]
+    return F.exists(fields, lambda field: field["key"].isin(list(names)) & is_present(field["value"]))
 
 
 def tally_fields(exports: Mapping[str, DataFrame]) -> DataFrame:
@@ -46,22 +42,20 @@ def tally_fields(exports: Mapping[str, DataFrame]) -> DataFrame:
     string or empty list either. The row whose `field` is null counts all of the feed's records.
     """
     # An extra entry without a name stands for the record itself.
-    itself = F.expr("array(named_struct('key', string(NULL), 'value', parse_json('true')))")
+    itself = F.expr("array(struct(string(NULL) AS key, parse_json('true') AS value))")
+    described = [json.json_type(F.col("value")).alias("type"), json.is_filled(F.col("value")).alias("is_filled")]
     entries = [
-        lines.select(F.lit(kind).alias("kind"), "feed", F.inline(F.concat(itself, field_entries(kind))))
+        lines.select(F.lit(kind).alias("kind"), "feed", F.inline(F.concat(itself, record_fields(kind))))
         for kind, lines in exports.items()
     ]
-    value = F.col("value")
-    typed = reduce(DataFrame.union, entries).withColumns(
-        {"field": F.col("key"), "type": json.json_type(value), "is_filled": json.is_filled(value)}
-    )
-    is_present = F.expr("IF(kind = 'dns', type IS NOT NULL, is_filled)")
-    types_seen = [F.when(F.bool_or(is_present & (F.col("type") == name)), name) for name in json.JSON_TYPES]
+    by_type = reduce(DataFrame.union, entries).groupBy("kind", "feed", "key", *described).count()
+
+    is_present = "IF(kind = 'dns', type IS NOT NULL, is_filled)"
     return checkpoint(
-        typed.groupBy("kind", "feed", "field").agg(
-            F.count_if(is_present).alias("present"),
-            F.count_if("is_filled").alias("filled"),
-            F.concat_ws(",", *types_seen).alias("json_types"),
+        by_type.groupBy("kind", "feed", F.col("key").alias("field")).agg(
+            F.expr(f"sum(IF({is_present}, count, 0)) AS present"),
+            F.expr("sum(IF(is_filled, count, 0)) AS filled"),
+            F.expr(f"concat_ws(',', sort_array(collect_set(type) FILTER (WHERE {is_present}))) AS json_types"),
         )
     )
 
@@ -112,12 +106,15 @@ def compare_feeds(tally: DataFrame, tasks: Sequence[str] = RECORD_TASKS) -> Data
     return compared.where("field IS NOT NULL").join(F.broadcast(sizes), ["kind", "task"])
 
 
-def _one_per_name(entries: Column) -> Column:
+def _one_per_name(fields: Column) -> Column:
     """Keys with dots can spell one path twice, as in {"a.b": 1, "a": {"b": 2}}; a filled one is kept."""
-    names = F.array_distinct(entries["key"])
 
-    def best_entry(name: Column) -> Column:
-        named = F.filter(entries, lambda entry: entry["key"] == name)
-        return F.concat(F.filter(named, lambda entry: json.is_filled(entry["value"])), named)[0]
+    def rank(field: Column, place: Column) -> Column:
+        return F.struct(field["key"].alias("key"), json.is_filled(field["value"]).alias("filled"), place.alias("place"))
+
+    def last_of_each(ranks: Column) -> Column:
+        last = F.filter(ranks, lambda own, number: ~F.get(ranks, number + 1)["key"].eqNullSafe(own["key"]))
+        return F.transform(last, lambda own: fields[own["place"]])
 
-    return F.when(F.size(names) == F.size(entries), entries).otherwise(F.transform(names, best_entry))
+    all_differ = F.size(F.array_distinct(fields["key"])) == F.size(fields)
+    return F.when(all_differ, fields).otherwise(using(F.sort_array(F.transform(fields, rank)), last_of_each))

@@ -1,5 +1,6 @@
 """Records flattened into named cells, in long form and as a wide table."""
 
+import json
 import math
 from collections.abc import Iterator, Sequence
 from functools import partial
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from hostsieve.functions.json_spelling import Cell, compact_json, flattened, record_cells, type_name
+from hostsieve.functions.json_spelling import compact_json, flattened, from_record, type_name
 
 # How many levels of inner objects are opened; lists always stay whole.
 DEPTHS = {"dns": 1, "rdap": math.inf}
@@ -23,7 +24,7 @@ _FIXED_COLUMNS = ("line_id", "feed", "other_cells")
 
 def flatten_records(lines: DataFrame, kind: str) -> DataFrame:
     """(line_id, feed, cells) per record, without the store's own ids and the kind's name prefix."""
-    cells = record_cells(F.col("line"), partial(_cells, kind))
+    cells = from_record(F.col("line"), partial(_cells, kind), "name string, json_type string, cell string")
     return lines.select("line_id", "feed", F.explode(F.array(cells)).alias("cells")).where("cells IS NOT NULL")
 
 
@@ -51,12 +52,13 @@ def wide_form(flat: DataFrame, max_columns: int = MAX_COLUMNS) -> DataFrame:
     cells = F.map_from_arrays("cells.name", "cells.cell")
     # Going through JSON costs per cell; a map lookup for each column would cost cells times columns.
     columns = F.from_json(F.to_json(cells), as_found, {"columnNameOfCorruptRecord": _INTERNAL_PREFIX})
-    others = F.map_filter(cells, lambda name, _: ~name.isin(names))
+    listed = F.from_json(F.lit(json.dumps(names)), "array<string>")
+    others = F.map_filter(cells, lambda name, _: ~F.array_contains(listed, name))
     packed = flat.select("line_id", "feed", F.explode(F.array(columns.cast(renamed))), others.alias("other_cells"))
     return packed.select("line_id", "feed", "col.*", "other_cells")
 
 
-def _cells(kind: str, record: dict) -> Iterator[Cell]:
+def _cells(kind: str, record: dict) -> Iterator[tuple[str, str, str | None]]:
     prefix = f"{kind}."
     values = {
         name.replace(prefix, ""): value

@@ -57,7 +57,8 @@ def _salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str)
     slices = sample.groupBy(*on).agg(F.ceil(F.count("*") / _SAMPLED_PER_SLICE).alias("_slices"))
     hot = F.broadcast(checkpoint(slices.where("_slices > 1").orderBy(F.desc("_slices")).limit(_HOT_KEYS)))
 
+    # The partition tells even equal rows apart, and unlike a random number it is the same in a repeated task.
     count = F.coalesce("_slices", F.lit(1))
-    salted = _join(rows, hot, on, "left").withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), count))
+    salted = _join(rows, hot, on, "left").withColumn("_salt", F.spark_partition_id() % count)
     copies = _join(table, hot, on, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), count - 1)))
     return _join(salted.drop("_slices"), copies.drop("_slices").hint("merge"), [*on, "_salt"], how).drop("_salt")

@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hostsieve.functions import json_values as json
-from hostsieve.functions.json_spelling import Cell, record_cells, spaced_ascii_json, type_name, value_at
+from hostsieve.functions.expressions import using
+from hostsieve.functions.json_spelling import from_record, spaced_ascii_json, value_at
 from hostsieve.functions.strings import is_blank, stripped_domain, trimmed
 from hostsieve.operators.records import BAD_LINE_CLASSES, classify_lines, members_of
 
@@ -101,8 +102,7 @@ def _part_name(field: str) -> str:
 
 def _joined(items: Column, separator: str) -> Column:
     """The items that aren't null, joined; null when there are none."""
-    filled = F.filter(F.array(F.array_compact(items)), lambda found: F.array_size(found) > 0)
-    return F.array_join(F.get(filled, 0), separator)
+    return using(F.array_compact(items), lambda found: F.when(F.array_size(found) > 0, F.array_join(found, separator)))
 
 
 def _labelled(key: Column, value: Column) -> Column:
@@ -117,9 +117,6 @@ def _with_written_objects(records: DataFrame) -> DataFrame:
 def _dns_parts() -> dict[str, Column]:
     dns = F.col("record.dns")
 
-    def keys(field: str) -> Column:
-        return F.json_object_keys(f"written.dns.{field}")
-
     def authority(members: Column) -> Column:
         def shown(key: Column) -> Column:
             stand_in = F.when(F.map_contains_key(members, key), "None").otherwise(NOT_AVAILABLE)
@@ -127,17 +124,18 @@ def _dns_parts() -> dict[str, Column]:
 
         return F.when(members.isNotNull(), F.array_join(F.transform(F.lit(list(AUTHORITY_KEYS)), shown), " | "))
 
-    def remark(key: Column) -> Column:
-        return F.when(~is_blank(dns["remarks"][key]), _labelled(key, dns["remarks"][key]))
+    def remark(key: Column, _: Column, text: Column) -> Column:
+        return F.when(~is_blank(text), _labelled(key, text))
 
-    servers = F.when(json.is_object(dns["NS"]), keys("NS")).otherwise(json.read(dns["NS"], "array<string>"))
+    servers = F.when(json.is_object(dns["NS"]), F.json_object_keys("written.dns.NS"))
+    remarks = F.map_zip_with(F.from_json("written.dns.remarks", "map<string, string>"), dns["remarks"], remark)
     return {
         "domain": stripped_domain(F.col("record.domain_name")),
-        "MX": _joined(F.when(dns["MX"].isNotNull(), keys("MX")), ", "),
-        "NS": _joined(servers, ", "),
+        "MX": _joined(F.when(dns["MX"].isNotNull(), F.json_object_keys("written.dns.MX")), ", "),
+        "NS": _joined(servers.otherwise(json.read(dns["NS"], "array<string>")), ", "),
         "SOA": authority(dns["SOA"]),
         "zone_SOA": authority(dns["zone_SOA"]),
-        "remarks": _joined(F.transform(keys("remarks"), remark), " | "),
+        "remarks": _joined(F.map_values(remarks), " | "),
     }
 
 
@@ -157,30 +155,26 @@ def _geo_parts() -> dict[str, Column]:
 
 
 def _rdap_parts() -> dict[str, Column]:
-    def contacts(role: str) -> Column:
-        def entry(values: Column, entry_no: Column) -> Column:
-            def shown(key: Column, value: Column) -> Column:
-                spelled = F.col("spellings")[F.concat_ws("/", F.lit(role), entry_no, key)]
-                return _labelled(key, F.coalesce(value, spelled))
-
-            return F.array_join(F.zip_with(F.lit(list(CONTACT_KEYS[role])), values, shown), " | ")
+    def contacts(entries: Column, keys: tuple[str, ...]) -> Column:
+        def entry(values: Column) -> Column:
+            return F.array_join(F.zip_with(F.lit(list(keys)), values, _labelled), " | ")
 
-        return _joined(F.transform(role, entry), " ; ")
+        return _joined(F.transform(entries, entry), " ; ")
 
     def listed(field: str) -> Column:
-        return _joined(F.transform(F.array_remove(f"record.rdap.{field}", ""), lambda text: trimmed(text)), ", ")
+        return _joined(F.transform(F.array_remove(f"record.rdap.{field}", ""), trimmed), ", ")
 
-    name = F.col("record.domain_name")
+    name, roles = F.col("record.domain_name"), enumerate(CONTACT_KEYS.items())
     return {
         "domain": F.when(~is_blank(name), stripped_domain(name)),
-        **{f"entities.{role}": contacts(role) for role in CONTACT_KEYS},
+        **{f"entities.{role}": contacts(F.col("contacts")[place], keys) for place, (role, keys) in roles},
         "nameservers": listed("nameservers"),
         "status": listed("status"),
     }
 
 
 def _with_contact_values(records: DataFrame, tidy: bool) -> DataFrame:
-    """Add a column per role with each entry's printed values, and the `spellings` of those left null.
+    """Add `contacts`: the printed values by role, entry and key.
 
     Numbers, lists and objects print as they were written, which Spark's JSON functions don't keep.
     Few records have such a contact value, and only their lines are handed to Python.
@@ -191,32 +185,29 @@ def _with_contact_values(records: DataFrame, tidy: bool) -> DataFrame:
         is_lacking = ~json.is_given(value) | (json.list_size(value) == 0)
         if tidy:
             text, is_lacking = trimmed(text), is_lacking | json.is_false_or_zero(value)
-        other = F.when(is_lacking, NOT_AVAILABLE)
-        other = other.when(F.schema_of_variant(value) == "BOOLEAN", F.initcap(value.cast("string")))
-        return F.when(text == "", NOT_AVAILABLE).otherwise(F.coalesce(text, other))
+        other = F.when(is_lacking, "").when(F.schema_of_variant(value) == "BOOLEAN", F.initcap(value.cast("string")))
+        return using(F.coalesce(text, other), lambda found: F.when(found == "", NOT_AVAILABLE).otherwise(found))
 
     def entries(role: str) -> Column:
         objects = F.array_compact(f"record.rdap.entities.{role}")
         return F.transform(objects, lambda entry: F.array(*[entry[key] for key in CONTACT_KEYS[role]]))
 
+    def filled(found: Column, spelled: Column, depth: int) -> Column:
+        if depth == 0:
+            return F.coalesce(found, spelled)
+        return F.zip_with(found, spelled, lambda left, right: filled(left, right, depth - 1))
+
     by_role = F.transform(
-        F.array(*map(entries, CONTACT_KEYS)),
-        lambda role: F.transform(role, lambda entry: F.transform(entry, printed)),
-    )
-    values = F.flatten(F.flatten(F.array_compact("contacts")))
-    spelled = record_cells(F.when(F.exists(values, lambda value: value.isNull()), F.col("line")), _spelled_contacts)
-    return (
-        records.withColumn("contacts", by_role)
-        .withColumn("spelled", spelled)
-        .withColumn("spellings", F.map_from_arrays("spelled.name", "spelled.cell"))
-        .withColumns({role: F.col("contacts")[place] for place, role in enumerate(CONTACT_KEYS)})
+        F.array(*map(entries, CONTACT_KEYS)), lambda role: F.transform(role, lambda entry: F.transform(entry, printed))
     )
+    has_gaps = F.exists(F.flatten(F.flatten(F.array_compact("contacts"))), F.isnull)
+    spelled = from_record(F.when(has_gaps, F.col("line")), _spelled_contacts, "array<array<string>>")
+    with_gaps = records.withColumn("contacts", by_role)
+    return with_gaps.withColumn("contacts", F.coalesce(filled(F.col("contacts"), spelled, 3), "contacts"))
 
 
-def _spelled_contacts(record: dict) -> Iterator[Cell]:
+def _spelled_contacts(record: dict) -> Iterator[list[list[str]]]:
     for role, keys in CONTACT_KEYS.items():
         entries = value_at(record, f"rdap.entities.{role}")
         objects = [entry for entry in entries if type(entry) is dict] if type(entries) is list else []
-        for entry_no, entry in enumerate(objects):
-            for key in entry.keys() & keys:
-                yield f"{role}/{entry_no}/{key}", type_name(entry[key]), spaced_ascii_json(entry[key])
+        yield [[spaced_ascii_json(entry.get(key)) for key in keys] for entry in objects]

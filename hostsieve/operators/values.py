@@ -13,12 +13,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hostsieve.conventions import BENIGN_FEED
-from hostsieve.functions.json_spelling import Cell, canonical_json, flattened, record_cells, type_name, value_at
+from hostsieve.functions.json_spelling import canonical_json, flattened, from_record, value_at
 from hostsieve.functions.strings import WHITE_SPACE
 from hostsieve.operators.fields import compare_feeds, tally_fields
 from hostsieve.operators.missingness import decide_drops
 from hostsieve.operators.ordering import top_per_group
 
+# A field's name and its value as canonical JSON.
+Cell = tuple[str, str | None]
+
 
 def whole_value_counts(lines: DataFrame, kind: str, fields: Sequence[str]) -> DataFrame:
     """Records per feed, field and whole value; missing values form one group with a null cell."""
@@ -27,7 +30,7 @@ def whole_value_counts(lines: DataFrame, kind: str, fields: Sequence[str]) -> Da
         for field in fields:
             value = value_at(record.get(kind), field)
             is_missing = value is None or (kind == "rdap" and not _is_filled(value))
-            yield (field, "null", None) if is_missing else _cell(field, value)
+            yield field, None if is_missing else canonical_json(value)
 
     return _cells(lines, pick).groupBy("feed", "field", "cell").agg(F.count("*").alias("records"))
 
@@ -40,7 +43,7 @@ def element_counts(rdap_lines: DataFrame, fields: Sequence[str]) -> DataFrame:
             value = value_at(record.get("rdap"), field)
             if _is_filled(value):
                 elements = value if type(value) is list else [value]
-                yield from (_cell(field, element) for element in elements if element is not None)
+                yield from ((field, canonical_json(element)) for element in elements if element is not None)
 
     return _cells(rdap_lines, pick).groupBy("feed", "field", "cell").agg(F.count("*").alias("occurrences"))
 
@@ -89,12 +92,7 @@ def frequent_items(rows: DataFrame, group: str, item: str, share: float) -> Data
 
 
 def _cells(lines: DataFrame, pick: Callable[[dict], Iterator[Cell]]) -> DataFrame:
-    cells = F.inline(record_cells(F.col("line"), pick)).alias("field", "json_type", "cell")
-    return lines.select("line_id", "feed", cells)
-
-
-def _cell(field: str, value: Any) -> Cell:
-    return field, type_name(value), canonical_json(value)
+    return lines.select("line_id", "feed", F.inline(from_record(F.col("line"), pick, "field string, cell string")))
 
 
 def _is_filled(value: Any) -> bool:
@@ -105,4 +103,4 @@ def _filled_fields(is_wanted: Callable[[str], bool], record: dict) -> Iterator[C
     body = record.get("rdap")
     found = flattened(body, math.inf) if type(body) is dict else ()
     values = {field: value for field, value in found if is_wanted(field) and _is_filled(value)}
-    return (_cell(field, value) for field, value in values.items())
+    return ((field, canonical_json(value)) for field, value in values.items())

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hostsieve.conventions import UNIT_SIZES
-from hostsieve.functions.lookups import mapped
+from hostsieve.functions.expressions import mapped
 from hostsieve.functions.text import model_text
 from hostsieve.operators.joins import broadcast_if_small, lookup
 from hostsieve.operators.ordering import row_numbers

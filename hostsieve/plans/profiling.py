@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hostsieve.conventions import NESTED_KINDS
 from hostsieve.operators import fields, missingness, values
 from hostsieve.operators.records import name_server_mentions, nested_keys
 from hostsieve.operators.rendering import CONTACT_KEYS
 from hostsieve.sources.tables import read_spread
 
-PROFILED_KINDS = ("dns", "rdap")
-
 # Nested fields whose whole values are counted, and list fields whose elements are.
 COUNTED_FIELDS = {"dns": ("MX", "TXT"), "rdap": ("status", "entities.abuse", "entities.registrant")}
 LIST_FIELDS = (
@@ -109,9 +108,9 @@ def approx_frequent_name_servers(spark: SparkSession, tables: str) -> DataFrame:
     return frequent.toDF("feed", "host", "feed_mentions", "mentions")
 
 
-def _exports(spark: SparkSession, tables: str, kinds: tuple[str, ...] = PROFILED_KINDS) -> dict[str, DataFrame]:
+def _exports(spark: SparkSession, tables: str, kinds: tuple[str, ...] = NESTED_KINDS) -> dict[str, DataFrame]:
     return {kind: read_spread(spark, tables, f"{kind}_lines") for kind in kinds}
 
 
-def _compared(spark: SparkSession, tables: str, kinds: tuple[str, ...] = PROFILED_KINDS) -> DataFrame:
+def _compared(spark: SparkSession, tables: str, kinds: tuple[str, ...] = NESTED_KINDS) -> DataFrame:
     return fields.compare_feeds(fields.tally_fields(_exports(spark, tables, kinds)))

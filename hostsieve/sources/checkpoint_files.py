@@ -9,7 +9,10 @@ from hostsieve.sources.tables import SCHEMAS
 
 
 def list_checkpoints(spark: SparkSession, root: str) -> DataFrame:
-    """Every file under `root/models`, by its path from `root`. No file is opened, so none can fail the job."""
+    """Every file under `root/models`, by its path from `root`.
+
+    No file is opened, so none can fail the job. Spark doesn't list empty files, so they count as missing.
+    """
     root = files.qualified(spark, root)
     listing = small_table(spark, [], SCHEMAS["checkpoint_files"])
     if not files.exists(f"{root}/models"):

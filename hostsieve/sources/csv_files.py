@@ -42,7 +42,7 @@ def read_domain_lists(spark: SparkSession, paths: Mapping[str, str]) -> DataFram
 def read_training_set(spark: SparkSession, path: str, kind: str) -> DataFrame:
     """Exactly the text column of a kind and the label, as an 8-bit integer."""
     column = text_column(kind)
-    return csv_reader(spark).load(path).select(column, F.col("label").try_cast("tinyint"))
+    return _training_set(spark, path).select(column, F.col("label").try_cast("tinyint"))
 
 
 def read_training_sets(spark: SparkSession, paths: Mapping[tuple[str, str], str]) -> DataFrame:
@@ -52,7 +52,7 @@ def read_training_sets(spark: SparkSession, paths: Mapping[tuple[str, str], str]
     sets = []
     for (task, kind), path in paths.items():
         column = text_column(kind)
-        rows = with_file_part(csv_reader(spark).load(path))
+        rows = with_file_part(_training_set(spark, path))
         label = F.col("label") if "label" in rows.columns else F.lit(None)
         sets.append(
             rows.select(
@@ -64,3 +64,8 @@ def read_training_sets(spark: SparkSession, paths: Mapping[tuple[str, str], str]
             )
         )
     return number_in_file_order(reduce(DataFrame.union, sets), "example_id", first_by=["task", "kind"])
+
+
+def _training_set(spark: SparkSession, path: str) -> DataFrame:
+    """With a non-character as the spelling of null, an empty cell stays null and a quoted empty text stays empty."""
+    return csv_reader(spark).option("nullValue", "\ufdd0").load(path)

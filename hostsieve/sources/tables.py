@@ -56,8 +56,8 @@ def spread(rows: DataFrame, key: str | None = None) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, tables: str, name: str, files_per_batch: int = 1000) -> DataFrame:
-    """The rows of a table's present and future files as a stream."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    """The rows of a table's present and future files as a stream, however old a file is when it arrives."""
+    reader = spark.readStream.schema(SCHEMAS[name]).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
     # A stream accepts a folder or a pattern; the braces make a pattern that matches a file too.
     return reader.parquet(f"{tables}/{{{name}}}.parquet")
 

@@ -4,6 +4,7 @@ import csv
 import math
 import uuid
 from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -36,6 +37,12 @@ def rows_of(result: DataFrame):
     return result.toArrow().to_pylist()
 
 
+def run_side_by_side(spark, folder, queries):
+    """Small queries leave most cores idle. Gives a future of each one's Arrow table, so that each fails alone."""
+    with ThreadPoolExecutor(4) as pool:
+        return {query: pool.submit(lambda run: run(spark, folder).toArrow(), query) for query in queries}
+
+
 def read_csv_files(folder):
     """The rows of a folder of CSV files in file order, as a standard reader sees them."""
     rows = []
@@ -69,10 +76,10 @@ def assert_same_rows(result, expected):
     assert len(result) == len(expected)
 
 
-def assert_matches_sql(result: DataFrame, folder, sql):
-    expected = run_sql(folder, sql)
-    assert result.columns == expected.column_names
-    assert_same_rows(result, expected.to_pylist())
+def assert_matches_sql(result: DataFrame | pa.Table, folder, sql):
+    found, expected = result.toArrow() if isinstance(result, DataFrame) else result, run_sql(folder, sql)
+    assert found.column_names == expected.column_names
+    assert_same_rows(found.to_pylist(), expected.to_pylist())
 
 
 def assert_fair_draw(ids, drawn):

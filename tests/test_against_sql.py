@@ -16,7 +16,7 @@ from hostsieve.plans import (
     tokens,
     tokens_sql,
 )
-from tests.helpers import assert_matches_sql
+from tests.helpers import assert_matches_sql, run_side_by_side
 
 STATEMENTS = {
     records.domain_list_csv_roundtrip: records_sql.LISTS_AFTER_CSV,
@@ -53,6 +53,11 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(spark, tables):
+    return run_side_by_side(spark, tables, STATEMENTS)
+
+
 @pytest.mark.parametrize("query", STATEMENTS)
-def test_query_matches_its_sql(spark, tables, query):
-    assert_matches_sql(query(spark, tables), tables, STATEMENTS[query])
+def test_query_matches_its_sql(results, tables, query):
+    assert_matches_sql(results[query].result(), tables, STATEMENTS[query])

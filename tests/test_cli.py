@@ -67,8 +67,14 @@ def test_from_exports_to_training_sets_and_models(run, raw, sample, tmp_path, ca
     run(f"ingest rdap benign={raw}/rdap_benign.jsonl")
     assert str(sum(row["feed"] == "benign" for row in read_rows(sample, "rdap_lines"))) in capsys.readouterr().out
     run(f"flatten rdap benign={raw}/rdap_benign.jsonl")
-    run(f"fit-registrations malware --threats {raw}/rdap_malware.jsonl --benign {raw}/rdap_benign.jsonl")
-    assert (tmp_path / "wide").is_dir() and list(tmp_path.glob("models/rdap/*/dropped_fields"))
+    assert (tmp_path / "wide").is_dir()
+
+    feeds = f"--threats {raw}/rdap_malware.jsonl --benign {raw}/rdap_benign.jsonl"
+    run(f"profile malware rdap {feeds}")
+    run(f"fit-registrations malware {feeds}")
+    (saved,) = tmp_path.glob("models/rdap/*/dropped_fields")
+    dropped = {row["field"] for row in read_csv_files(tmp_path / "decisions") if row["dropped"] == "true"}
+    assert {row["field"] for row in read_csv_files(saved)} == dropped
 
     feeds = f"--threats {raw}/geo_malware.jsonl --benign {raw}/geo_benign.jsonl"
     run(f"build-records malware geo {feeds} --benign-sample 60")

@@ -152,6 +152,12 @@ def test_a_stream_renders_as_a_batch_does(spark, tables):
     assert_same_rows(streams.stream_input_strings(spark, tables), wanted)
 
 
+def test_half_a_surrogate_pair_shows_as_a_question_mark(spark):
+    lines = spark.createDataFrame([(1, "benign", '{"domain_name": "a\\ud800"}')], LINES_SCHEMA)
+    assert flattening.long_form(flattening.flatten_records(lines, "dns")).first().cell == "a?"
+    assert rendering.input_strings(lines, "dns").first().input_string.startswith("[CLS] domain: a? [SEP]")
+
+
 def test_a_dns_text_in_full(spark):
     line = """{"domain_name": "WWW.Wiki.example", "dns": {"MX": {"z.test": 1, "a.test": null}, "NS": ["n.test", 5],
         "SOA": {"primary_ns": null}, "zone_SOA": "text", "remarks": {"zone": "wiki", "flag": true, "note": " "}}}"""

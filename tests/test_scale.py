@@ -11,13 +11,14 @@ from hostsieve.cli.reports import ready_made_queries
 from hostsieve.operators import early_stopping, joins, metrics, ordering, values
 from hostsieve.plans import evaluation, evaluation_sql, records, runs, runs_sql, tokens, tokens_sql
 from hostsieve.sources.tables import read_table
-from tests.helpers import assert_matches_sql, assert_same_rows, grouped, pair_auc, rows_of
+from tests.helpers import assert_matches_sql, assert_same_rows, grouped, pair_auc, rows_of, run_side_by_side
 
 
 @pytest.fixture
 def skewed(spark):
     """Half of the rows have the key 0, and some have none."""
-    return spark.range(6000).selectExpr("id", "CASE WHEN id % 2 = 0 THEN 0 WHEN id % 5 > 0 THEN id % 50 END AS key")
+    key = F.expr("CASE WHEN id % 2 = 0 THEN 0 WHEN id % 5 > 0 THEN id % 50 END")
+    return spark.range(6000, numPartitions=12).withColumn("key", key)
 
 
 def largest_partition(rows):
@@ -29,15 +30,16 @@ def physical_plan(rows, capsys):
     return capsys.readouterr().out
 
 
-def test_a_large_lookup_splits_a_hot_key_over_tasks(spark, skewed, monkeypatch, capsys):
+def test_a_large_lookup_splits_a_hot_key_over_tasks(spark, skewed, monkeypatch, capsys, many_partitions):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(joins, "ROWS_PER_SLICE", 100)
     table = spark.createDataFrame([(0, "hot"), (1, "cold"), (None, "none")], "key bigint, name string")
-    joined = joins.lookup(skewed, table, ["key"], "left")
+    joined = joins.lookup(skewed.select("key"), table, ["key"], "left")
 
     names = {0: "hot", 1: "cold", None: "none"}
-    assert_same_rows(joined, [(*row, names.get(row.key)) for row in skewed.collect()])
+    assert_same_rows(joined, [(row.key, names.get(row.key)) for row in skewed.collect()])
     assert re.search(r"SortMergeJoin .*_salt", physical_plan(joined, capsys))
+    assert largest_partition(joined) < 3000
 
 
 @pytest.mark.parametrize(
@@ -117,9 +119,14 @@ def test_each_line_is_parsed_once_and_without_python(spark, sample, query, capsy
     assert "Python" not in plan
 
 
-@pytest.mark.parametrize("name", ready_made_queries())
-def test_empty_tables_give_empty_results(spark, empty, name):
-    assert ready_made_queries()[name](spark, empty).collect() == []
+@pytest.fixture(scope="module")
+def results_without_rows(spark, empty):
+    return run_side_by_side(spark, empty, ready_made_queries().values())
+
+
+@pytest.mark.parametrize("query", ready_made_queries().values())
+def test_empty_tables_give_empty_results(results_without_rows, query):
+    assert len(results_without_rows[query].result()) == 0
 
 
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):

@@ -70,6 +70,12 @@ def labelled_count(folder, task, kind):
     return sum(row["label"] in (0, 1) for row in rows)
 
 
+@pytest.fixture(autouse=True)
+def small_embeddings(monkeypatch):
+    """The odd vocabulary has one huge id, which would give every encoder the largest table."""
+    monkeypatch.setattr("hostsieve.jobs.training.MAX_EMBEDDINGS", 8191)
+
+
 @pytest.fixture
 def examples(spark, sample, tmp_path):
     names = read_table(spark, sample, "training_texts").where("task = 'dga'")
