@@ -46,7 +46,5 @@ def read_parquet(spark: SparkSession, path: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(path)
 
 
-def read_subwords(spark: SparkSession, path: str | None) -> DataFrame | None:
-    if path is None:
-        return None
+def read_subwords(spark: SparkSession, path: str) -> DataFrame:
     return read_vocabulary_file(spark, path) if path.endswith(".txt") else read_parquet(spark, path, "subword_vocab")

@@ -21,7 +21,7 @@ from hostsieve.jobs.examples import split_at_random
 from hostsieve.learning.encoder import Encoder
 from hostsieve.learning.linear import Linear
 from hostsieve.learning.optimizer import Settings
-from hostsieve.learning.tokenizers import STRATEGIES
+from hostsieve.learning.tokenizers import STRATEGIES, Tokenizer
 from hostsieve.operators.configs import resolve_jobs
 from hostsieve.sources.csv_files import read_domain_lists, read_training_sets
 from hostsieve.sources.job_lists import JOB_LIST_SUFFIXES, read_job_list
@@ -38,7 +38,7 @@ NETWORKS = {
 def add_commands(commands: Action) -> None:
     parser = _with_training_set(add_command(commands, fit, seeded=True))
     parser.add_argument("--tokenizer", choices=STRATEGIES, default="ngram")
-    parser.add_argument("--subwords", help=SUBWORDS_HELP)
+    _add_tokenizer_options(parser)
 
     parser = add_command(commands, fit_registrations, seeded=True)
     parser.add_argument("task", choices=RECORD_TASKS)
@@ -47,7 +47,7 @@ def add_commands(commands: Action) -> None:
     parser = _with_training_set(add_command(commands, train))
     parser.add_argument("--network", choices=NETWORKS, default="linear")
     parser.add_argument("--tokenizer", choices=STRATEGIES, nargs="+", default=["ngram"], help="one run for each")
-    parser.add_argument("--subwords", help=SUBWORDS_HELP)
+    _add_tokenizer_options(parser)
     parser.add_argument("--val-split", type=float, default=VALIDATION_SHARE)
     parser.add_argument("--max-length", type=int, help="tokens read of a text; by default that of the task and kind")
     for setting in fields(Settings):
@@ -85,8 +85,8 @@ def add_commands(commands: Action) -> None:
 
 def fit(spark: SparkSession, options: Namespace) -> DataFrame:
     """Fit, validate and save a logistic regression."""
-    texts, subwords = _texts(spark, options), read_subwords(spark, options.subwords)
-    classifiers.train_classifiers(texts, options.tokenizer, options.output, options.seed, subwords)
+    tokenizer = _tokenizer(spark, options, options.tokenizer)
+    classifiers.train_classifiers(_texts(spark, options), tokenizer, options.output, options.seed)
     return read_logs(spark, options.output)
 
 
@@ -102,9 +102,11 @@ def train(spark: SparkSession, options: Namespace) -> DataFrame:
     given = {setting.name: getattr(options, setting.name) for setting in fields(Settings)}
     settings = replace(defaults, **{name: value for name, value in given.items() if value is not None})
     examples = split_at_random(_texts(spark, options), options.output, options.val_split, settings.seed)
-    subwords = read_subwords(spark, options.subwords)
     length = options.max_length or MAX_LENGTHS[options.task].get(options.kind)
-    runs = training.train_from_scratch(examples, network, options.tokenizer, settings, options.output, subwords, length)
+    tokenizers = [replace(_tokenizer(spark, options, strategy), max_length=length) for strategy in options.tokenizer]
+    if isinstance(network, Encoder) and length:
+        network = replace(network, window=length)
+    runs = training.train_from_scratch(examples, network, tokenizers, settings, options.output)
     return training.histories(spark, runs).where("is_best")
 
 
@@ -160,5 +162,19 @@ def _with_training_set(parser: ArgumentParser) -> ArgumentParser:
     return parser
 
 
+def _add_tokenizer_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--subwords", help=SUBWORDS_HELP)
+    parser.add_argument("--ngram-size", type=int, default=Tokenizer.ngram_size)
+
+
+def _tokenizer(spark: SparkSession, options: Namespace, strategy: str) -> Tokenizer:
+    tokenizer = Tokenizer(strategy, ngram_size=options.ngram_size)
+    if strategy != "subword":
+        return tokenizer
+    if options.subwords is None:
+        raise SystemExit("the subword tokenizer needs --subwords")
+    return tokenizer.with_vocabulary(read_subwords(spark, options.subwords), options.output)
+
+
 def _texts(spark: SparkSession, options: Namespace) -> DataFrame:
     return spread(read_training_sets(spark, {(options.task, options.kind): options.input}))

@@ -1,6 +1,7 @@
 """Fitting, validating, saving and applying one Spark ML classifier per dataset."""
 
 from collections.abc import Callable, Mapping
+from dataclasses import replace
 from datetime import UTC, datetime
 from functools import partial, reduce
 from typing import NamedTuple
@@ -8,15 +9,15 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hostsieve.conventions import MAX_LENGTHS, NAME_KIND, NAME_LENGTH, SEED
+from hostsieve.conventions import DATASET, MAX_LENGTHS, NAME_KIND, NAME_LENGTH, SEED
 from hostsieve.functions.logits import class_name, has_valid_label
 from hostsieve.jobs.datasets import build_record_dataset
 from hostsieve.jobs.examples import dataset_names, labelled_examples
 from hostsieve.learning.classifiers import Classifier, fit_classifier, load_classifier
-from hostsieve.learning.tokenizers import Tokenizer, save_vocabulary, with_tokens
+from hostsieve.learning.tokenizers import Tokenizer, by_dataset
 from hostsieve.operators import metrics
 from hostsieve.operators.sampling import hold_out
-from hostsieve.runtime import checkpoint, concurrently, job_folder, small_table
+from hostsieve.runtime import checkpoint, concurrently, job_folder
 from hostsieve.sources import files
 from hostsieve.sources.csv_files import write_csv
 from hostsieve.sources.run_logs import append_cells, format_cells
@@ -30,32 +31,29 @@ class Fitted(NamedTuple):
     paths: dict[str, str]
 
 
-def train_classifiers(
-    texts: DataFrame, strategy: str, output: str, seed: int = SEED, subwords: DataFrame | None = None
-) -> Fitted:
+def train_classifiers(texts: DataFrame, tokenizer: Tokenizer, output: str, seed: int = SEED) -> Fitted:
     """Hold out a fifth of each dataset, fit the rest on inputs of its maximum length, and log the result.
 
-    Sets of names hold out a fifth of each label. The strategy 'subword' needs a vocabulary of `subwords`.
+    Sets of names hold out a fifth of each label.
     """
     output = files.qualified(texts.sparkSession, output)
     stratum = F.when(F.col("kind") == NAME_KIND, F.col("label"))
     labelled = labelled_examples(texts, output).withColumn("stratum", stratum)
-    examples = hold_out(labelled, "example_id", ["dataset", "stratum"], seed=seed).drop("stratum")
-    vocabulary = None if subwords is None else save_vocabulary(subwords, output)[0]
+    examples = hold_out(labelled, "example_id", [*DATASET, "stratum"], seed=seed).drop("stratum")
 
     def tokenizer_for(dataset: str) -> Tokenizer:
         kind, task = dataset.split("/")
         max_length = NAME_LENGTH if kind == NAME_KIND else MAX_LENGTHS.get(task, {}).get(kind)
-        return Tokenizer(strategy, vocabulary, max_length)
+        return replace(tokenizer, max_length=max_length)
 
     return _validated(fit_classifiers(examples, tokenizer_for, output), output)
 
 
 def fit_all(texts: DataFrame, tokenizer: Tokenizer, output: str) -> Classifier:
     """Fit every text with label 0 or 1, holding none out, in order to score or explain other data."""
-    labelled = spread(texts.where(has_valid_label())).withColumn("dataset", F.lit(""))
-    train = checkpoint(with_tokens(labelled, {"": tokenizer}, output).select("label", "tokens"))
-    return fit_classifier(train, tokenizer, output)
+    cut = checkpoint(tokenizer.with_tokens(spread(texts.where(has_valid_label())), output).select("label", "tokens"))
+    classifier, _ = fit_classifier(cut.withColumn("split_name", F.lit("train")), tokenizer, output)
+    return classifier
 
 
 def fit_classifiers(examples: DataFrame, tokenizer_for: Callable[[str], Tokenizer], output: str) -> Fitted:
@@ -64,13 +62,12 @@ def fit_classifiers(examples: DataFrame, tokenizer_for: Callable[[str], Tokenize
     tokenizers = {dataset: tokenizer_for(dataset) for dataset in dataset_names(examples)}
     if not tokenizers:
         return Fitted(examples.selectExpr("*", "double(NULL) AS margin", "double(NULL) AS score"), {})
-    cut = with_tokens(spread(examples, "example_id"), tokenizers, output).drop("input_text")
+    cut = by_dataset(Tokenizer.with_tokens, spread(examples, "example_id"), tokenizers, output).drop("input_text")
     cut = stored_table(cut, job_folder(spark, "tokens"), ["dataset"])
 
     def fit(dataset: str) -> tuple[DataFrame, str]:
-        rows = cut.where(F.col("dataset") == dataset)
-        classifier = fit_classifier(rows.where("split_name = 'train'"), tokenizers[dataset], output)
-        return classifier.score_tokens(rows).drop("tokens"), classifier.save(dataset)
+        classifier, scored = fit_classifier(cut.where(F.col("dataset") == dataset), tokenizers[dataset], output)
+        return scored, classifier.save(dataset)
 
     scored, paths = zip(*concurrently(spark, [partial(fit, dataset) for dataset in tokenizers]))
     return Fitted(reduce(DataFrame.union, scored), dict(zip(tokenizers, paths)))
@@ -105,8 +102,7 @@ def score_names(domain_lists: DataFrame, model_paths: Mapping[str, str], output:
 
     spark = domain_lists.sparkSession
     classifiers = concurrently(spark, [partial(load_classifier, path) for path in model_paths.values()])
-    nothing = small_table(spark, [], "task string, entry_id bigint, feed string, score double")
-    scores = reduce(DataFrame.union, map(scored, model_paths, classifiers), nothing)
+    scores = reduce(DataFrame.union, map(scored, model_paths, classifiers))
     return stored_table(scores.withColumn("predicted", class_name(F.col("score") > 0.5)), f"{output}/scores", ["task"])
 
 

@@ -29,7 +29,7 @@ def labelled_examples(texts: DataFrame, output: str) -> DataFrame:
 def split_at_random(texts: DataFrame, output: str, share: float = VALIDATION_SHARE, seed: int = SEED) -> DataFrame:
     """Examples with a `share` of each dataset held out; sets of names keep their label shares."""
     labelled = labelled_examples(texts, output)
-    return hold_out(labelled, "example_id", ["dataset"], share, F.col("kind") == NAME_KIND, seed)
+    return hold_out(labelled, "example_id", DATASET, share, F.col("kind") == NAME_KIND, seed)
 
 
 def split_as_stored(texts: DataFrame, splits: DataFrame, output: str) -> DataFrame:

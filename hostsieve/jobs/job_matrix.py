@@ -23,7 +23,7 @@ from hostsieve.learning.models import MODEL_SUFFIX, Model, load_model, root_of,
 from hostsieve.learning.optimizer import SCHEDULES, Settings
 from hostsieve.learning.pretrained import import_encoder
 from hostsieve.learning.runs import Run
-from hostsieve.learning.tokenizers import Tokenizer, read_vocabulary, save_vocabulary
+from hostsieve.learning.tokenizers import Tokenizer
 from hostsieve.learning.trainer import train
 from hostsieve.operators.sampling import hold_out
 from hostsieve.runtime import small_table
@@ -47,7 +47,7 @@ logger = logging.getLogger(__name__)
 
 def linear_start(subwords: DataFrame) -> Start:
     """Jobs fit a new linear model of subwords."""
-    return lambda _, output: untrained("", Tokenizer("subword", save_vocabulary(subwords, output)[0]), Linear())
+    return lambda _, output: untrained("", Tokenizer("subword").with_vocabulary(subwords, output), Linear())
 
 
 def saved_start(path: str) -> Start:
@@ -61,8 +61,8 @@ def saved_start(path: str) -> Start:
         model, _ = load_model(source)
         if model.tokenizer.strategy != "subword":
             raise ValueError("only a model of subwords can be fine-tuned on other datasets")
-        entries = read_vocabulary(spark, root_of(source), model.tokenizer.vocabulary)
-        return replace(model, tokenizer=Tokenizer("subword", save_vocabulary(entries, output)[0]))
+        entries = model.tokenizer.entries(spark, root_of(source))
+        return replace(model, tokenizer=model.tokenizer.with_vocabulary(entries, output))
 
     return start
 
@@ -75,7 +75,8 @@ def shared_start(subwords: DataFrame, network: Encoder, settings: Settings) -> S
         pooled = unseen.where("split_name = 'train'").withColumn("dataset", F.lit("base/all"))
         if pooled.isEmpty():
             raise ValueError("every example validates some job, so none is left for the shared encoder")
-        (run,) = train_from_scratch(pooled, network, ["subword"], settings, output, subwords)
+        tokenizer = Tokenizer("subword").with_vocabulary(subwords, output)
+        (run,) = train_from_scratch(pooled, network, [tokenizer], settings, output)
         return load_model(run.checkpoint("FINAL"))[0]
 
     return start

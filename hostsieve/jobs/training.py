@@ -10,14 +10,14 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hostsieve.conventions import NAME_LENGTH, SEED, UNIT_SIZES
+from hostsieve.conventions import NAME_LENGTH, SEED
 from hostsieve.jobs.examples import dataset_names, split_at_random
 from hostsieve.learning.encoder import Encoder
 from hostsieve.learning.linear import Linear
 from hostsieve.learning.models import untrained
 from hostsieve.learning.optimizer import Settings
 from hostsieve.learning.runs import Run
-from hostsieve.learning.tokenizers import Tokenizer, save_vocabulary
+from hostsieve.learning.tokenizers import Tokenizer
 from hostsieve.learning.trainer import train
 from hostsieve.operators.vocabulary import build_vocabulary
 from hostsieve.runtime import concurrently, small_table
@@ -53,42 +53,34 @@ _TRIALS_SCHEMA = (
 logger = logging.getLogger(__name__)
 
 
-def name_ending(strategy: str, network: Linear | Encoder) -> str:
+def name_ending(tokenizer: Tokenizer, network: Linear | Encoder) -> str:
     """What follows 'KIND/TASK' in the names of a run from scratch and of its dataset, such as '_char-encoder'."""
-    return f"_{strategy}-{type(network).__name__.lower()}"
+    return f"_{tokenizer.strategy}-{type(network).__name__.lower()}"
 
 
 def train_from_scratch(
-    examples: DataFrame,
-    network: Linear | Encoder,
-    strategies: Sequence[str],
-    settings: Settings,
-    output: str,
-    subwords: DataFrame | None = None,
-    max_length: int | None = None,
+    examples: DataFrame, network: Linear | Encoder, tokenizers: Sequence[Tokenizer], settings: Settings, output: str
 ) -> list[Run]:
-    """Train a new model for each dataset of `examples` under each tokenizer strategy.
+    """Train a new model for each dataset of `examples` with each tokenizer, at most one per strategy.
 
-    An encoder gets a vocabulary of each dataset's 'train' rows; 'subword' needs that of `subwords`.
+    An encoder of characters or n-grams gets a vocabulary of each dataset's 'train' rows.
     """
     spark = examples.sparkSession
     output = files.qualified(spark, output)
     datasets = dataset_names(examples)
 
-    def prepare(strategy: str) -> tuple[DataFrame, list[Run]]:
-        ending = name_ending(strategy, network)
+    def prepare(tokenizer: Tokenizer) -> tuple[DataFrame, list[Run]]:
+        ending, sized = name_ending(tokenizer, network), network
         rows = examples.withColumn("dataset", F.concat("dataset", F.lit(ending)))
-        entries = subwords if strategy == "subword" else None
-        if strategy in UNIT_SIZES and isinstance(network, Encoder):
-            entries = build_vocabulary(rows.where("split_name = 'train'"), ["dataset"], Tokenizer(strategy).unit_size)
-        vocabulary, ids = (None, MAX_EMBEDDINGS) if entries is None else save_vocabulary(entries, output, strategy)
-
-        tokenizer = Tokenizer(strategy, vocabulary, max_length)
-        sized = replace(network, tokens=min(ids, MAX_EMBEDDINGS)) if isinstance(network, Encoder) else network
+        if isinstance(network, Encoder):
+            if tokenizer.unit_size:
+                entries = build_vocabulary(rows.where("split_name = 'train'"), ["dataset"], tokenizer.unit_size)
+                tokenizer = tokenizer.with_vocabulary(entries, output)
+            sized = replace(network, tokens=_embeddings(spark, tokenizer, output))
         names = [dataset + ending for dataset in datasets]
         return rows, [Run(name, untrained(name, tokenizer, sized, settings.seed), settings) for name in names]
 
-    copies, groups = zip(*concurrently(spark, [partial(prepare, strategy) for strategy in strategies]))
+    copies, groups = zip(*concurrently(spark, [partial(prepare, tokenizer) for tokenizer in tokenizers]))
     runs = [run for group in groups for run in group]
     train(reduce(DataFrame.union, copies), runs, output)
     return runs
@@ -131,7 +123,7 @@ def search_settings(
     if not datasets:
         return small_table(spark, [], _TRIALS_SCHEMA)
 
-    tokenizer = Tokenizer("subword", save_vocabulary(subwords, output)[0], NAME_LENGTH)
+    tokenizer = Tokenizer("subword", max_length=NAME_LENGTH).with_vocabulary(subwords, output)
     model, drawn = untrained(datasets[0], tokenizer, Linear()), draw_settings(trials, seed)
     runs = []
     for trial, values in enumerate(drawn, 1):
@@ -150,3 +142,10 @@ def search_settings(
     report = small_table(spark, [result | {"is_best": result is best} for result in results], _TRIALS_SCHEMA)
     write_csv(report.coalesce(1), f"{output}/trials")
     return report
+
+
+def _embeddings(spark: SparkSession, tokenizer: Tokenizer, output: str) -> int:
+    if tokenizer.vocabulary is None:
+        return MAX_EMBEDDINGS
+    (last_id,) = tokenizer.entries(spark, output).agg(F.greatest(F.max("token_id"), F.lit(0))).first()
+    return min(last_id + 1, MAX_EMBEDDINGS)

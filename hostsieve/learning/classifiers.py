@@ -3,7 +3,7 @@
 import json
 from dataclasses import asdict, dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer, HashingTF
 from pyspark.ml.functions import vector_to_array
@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 from hostsieve.functions.logits import probability
 from hostsieve.functions.text import with_neighbour_pairs
 from hostsieve.learning.models import root_of
-from hostsieve.learning.tokenizers import Tokenizer, with_tokens
+from hostsieve.learning.tokenizers import Tokenizer
 from hostsieve.learning.trainer import shard_count
 from hostsieve.operators.joins import lookup
+from hostsieve.runtime import checkpoint
 from hostsieve.sources import files
 from hostsieve.sources.run_logs import new_run_id
 
-# A model has a weight for each distinct training feature. Beyond this many, features share weights by hash.
+# A model has a weight for each distinct training term. Where they might exceed this, terms share weights by hash.
 MAX_FEATURES = 2**21
 
 # Each iteration is a pass over the data, and held-out quality levels off by this many.
@@ -38,56 +39,59 @@ class Classifier:
 
     def score(self, texts: DataFrame) -> DataFrame:
         """Add `margin` and `score`, the log-odds and the probability of label 1, to (example_id, input_text)."""
-        cut = with_tokens(texts.withColumn("dataset", F.lit("")), {"": self.tokenizer}, self.root)
-        return self.score_tokens(cut).select(*texts.columns, "margin", "score")
+        return self.score_tokens(self.tokenizer.with_tokens(texts, self.root)).drop("tokens")
 
     def score_tokens(self, rows: DataFrame) -> DataFrame:
         """Like `score`, for rows that have their `tokens` already."""
-        scored = self.pipeline.transform(_with_terms(rows, self.tokenizer))
-        margins = scored.select(*rows.columns, vector_to_array(F.col("_logits"))[1].alias("margin"))
-        return margins.withColumn("score", probability(F.col("margin")))
+        return _with_scores(self.pipeline.transform(_with_terms(rows, self.tokenizer)))
 
     def save(self, dataset: str) -> str:
         """Store the classifier of a dataset, 'KIND/TASK', under `models` in its output folder; return its path."""
         name = f"{dataset}_{self.tokenizer.strategy}-logistic_{new_run_id()}"
         path = files.qualified(SparkSession.active(), f"{self.root}/models/{name}")
         self.pipeline.save(f"{path}/pipeline")
-        with files.writing(f"{path}/tokenizer.json") as stream:
-            stream.write(json.dumps(asdict(self.tokenizer)).encode())
+        files.write_bytes(f"{path}/tokenizer.json", json.dumps(asdict(self.tokenizer)).encode())
         return path
 
 
 def load_classifier(path: str) -> Classifier:
+    path = files.qualified(SparkSession.active(), path)
     tokenizer = Tokenizer(**json.loads(files.read_bytes(f"{path}/tokenizer.json")))
     return Classifier(tokenizer, PipelineModel.load(f"{path}/pipeline"), root_of(path))
 
 
-def fit_classifier(train: DataFrame, tokenizer: Tokenizer, root: str) -> Classifier:
-    """Fit rows of (label, tokens). A token that they lack has no weight, so all such tokens act alike."""
-    # One neutral row per label keeps the fit finite when a label, or every token, is absent.
-    neutral = train.sparkSession.range(2, numPartitions=1).selectExpr("id AS label", "array('') AS _terms")
-    rows = _with_terms(train, tokenizer).select("label", "_terms").union(neutral)
-    terms = rows.select(F.posexplode_outer("_terms").alias("place", "term"))
-    count, size, distinct = terms.agg(
-        F.count_if(F.zeroifnull("place") == 0), F.sum(F.octet_length("term")), F.approx_count_distinct("term")
-    ).first()
+def fit_classifier(examples: DataFrame, tokenizer: Tokenizer, root: str) -> tuple[Classifier, DataFrame]:
+    """Fit the 'train' rows of (split_name, label, tokens), and return all rows with scores in place of tokens.
 
+    A token that the 'train' rows lack has no weight, so all such tokens act alike.
+    """
+    # One neutral row per label keeps the fit finite when a label, or every token, is absent.
+    neutral = examples.sparkSession.range(2, numPartitions=1).selectExpr("id AS label", "array('') AS _terms")
+    terms, is_train = _with_terms(examples, tokenizer), F.col("split_name") == "train"
+    train = terms.where(is_train).select("label", "_terms").union(neutral)
+    rows, size, distinct = (
+        train.select(F.posexplode_outer("_terms").alias("place", "term"))
+        .agg(F.count_if(F.zeroifnull("place") == 0), F.sum(F.octet_length("term")), F.approx_count_distinct("term"))
+        .first()
+    )
     if 2 * distinct <= MAX_FEATURES:
-        counter = CountVectorizer(vocabSize=MAX_FEATURES)
+        counter = CountVectorizer(vocabSize=MAX_FEATURES, inputCol="_terms", outputCol="_features").fit(train)
     else:
-        counter = HashingTF(numFeatures=MAX_FEATURES)
+        counter = HashingTF(numFeatures=MAX_FEATURES, inputCol="_terms", outputCol="_features")
+
+    counted = checkpoint(counter.transform(terms).drop("tokens", "_terms"))
+    fitted = counted.where(is_train).select("label", "_features").union(counter.transform(neutral).drop("_terms"))
     regression = LogisticRegression(
         featuresCol="_features",
         rawPredictionCol="_logits",
         probabilityCol="",
         predictionCol="",
-        regParam=1 / (PRIOR_VARIANCE * count),
+        regParam=1 / (PRIOR_VARIANCE * rows),
         standardization=False,
         maxIter=ITERATIONS,
-        tol=1e-4,
-    )
-    stages = [counter.setInputCol("_terms").setOutputCol("_features"), regression]
-    return Classifier(tokenizer, Pipeline(stages=stages).fit(rows.coalesce(shard_count(count, size))), root)
+    ).fit(fitted.coalesce(shard_count(rows, size)))
+    classifier = Classifier(tokenizer, PipelineModel([counter, regression]), root)
+    return classifier, _with_scores(regression.transform(counted))
 
 
 def attribute_ngrams(classifier: Classifier, texts: DataFrame) -> DataFrame:
@@ -95,14 +99,13 @@ def attribute_ngrams(classifier: Classifier, texts: DataFrame) -> DataFrame:
     if classifier.tokenizer.strategy != "ngram":
         raise ValueError("only an n-gram classifier is a plain sum over its tokens")
     intercept = -classifier.pipeline.stages[-1].intercept
-    units = classifier.tokenizer.units(classifier.tokenizer.max_length)
+    cut = classifier.tokenizer.with_tokens(texts, classifier.root).select("example_id", "tokens")
     # A unit's weight is what it adds to the log-odds of a text that holds nothing else.
-    alone = texts.select(F.explode(units).alias("unit")).distinct().withColumn("tokens", F.array("unit"))
+    alone = cut.select(F.explode("tokens").alias("unit")).distinct().withColumn("tokens", F.array("unit"))
     weights = classifier.score_tokens(alone).select("unit", (-F.col("margin") - intercept).alias("weight"))
 
-    scored = classifier.score_tokens(texts.select("example_id", units.alias("tokens")))
-    counted = scored.select("example_id", "margin", F.explode("tokens").alias("unit"))
-    counted = counted.groupBy("example_id", "margin", "unit").agg(F.count("*").cast("int").alias("occurrences"))
+    units = classifier.score_tokens(cut).select("example_id", "margin", F.explode("tokens").alias("unit"))
+    counted = units.groupBy("example_id", "margin", "unit").agg(F.count("*").cast("int").alias("occurrences"))
     return lookup(counted, weights, ["unit"]).select(
         "example_id",
         "unit",
@@ -118,3 +121,8 @@ def _with_terms(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """N-grams overlap and so keep some order themselves; other tokens are also counted in pairs."""
     tokens = F.col("tokens")
     return rows.withColumn("_terms", tokens if tokenizer.strategy == "ngram" else with_neighbour_pairs(tokens))
+
+
+def _with_scores(transformed: DataFrame) -> DataFrame:
+    margins = transformed.withColumn("margin", vector_to_array(F.col("_logits"))[1])
+    return margins.withColumn("score", probability(F.col("margin"))).drop("_terms", "_features", "_logits")

@@ -6,18 +6,20 @@ Texts are rows of (dataset, example_id, input_text). Each gives one row per mode
 import time
 from collections.abc import Callable, Iterator, Mapping
 from functools import partial, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from hostsieve.learning.encoder import Encoder
+from hostsieve.learning.linear import Linear
 from hostsieve.learning.models import MAX_WEIGHTS, Model
 from hostsieve.learning.optimizer import end_to_end
-from hostsieve.learning.tokenizers import Tokenizer, with_ids, with_tokens
+from hostsieve.learning.tokenizers import Tokenizer, by_dataset
 from hostsieve.runtime import broadcast
 
 INTEGRATION_STEPS = 50
@@ -26,18 +28,27 @@ INTEGRATION_STEPS = 50
 _TOKENS_PER_BATCH = 2048
 _LOGITS = "logit_benign float, logit_malicious float"
 
+
+class Replica(NamedTuple):
+    """What a task needs of a model."""
+
+    dataset: str
+    network: Linear | Encoder
+    weights: np.ndarray
+
+
 # Gives the result columns of a model for a batch of encoded texts.
-Compute = Callable[[Model, pa.ListArray], list[pa.Array]]
+Compute = Callable[[Replica, pa.ListArray], list[pa.Array]]
 
 
 def score_texts(texts: DataFrame, models: Mapping[str, Model], root: str) -> DataFrame:
     """Replace `input_text` by `model_name`, `logit_benign` and `logit_malicious`."""
-    return _apply_all(with_ids(texts, _tokenizers(models), root), models, _logits, _LOGITS)
+    return _apply_all(_encoded(texts, models, root), models, _logits, _LOGITS)
 
 
 def time_scoring(texts: DataFrame, models: Mapping[str, Model], root: str) -> DataFrame:
     """Like `score_texts`, giving each text's share of the `seconds` that one core spent on its batch."""
-    return _apply_all(with_ids(texts, _tokenizers(models), root), models, _seconds, "seconds double")
+    return _apply_all(_encoded(texts, models, root), models, _seconds, "seconds double")
 
 
 def attribute_texts(
@@ -46,13 +57,18 @@ def attribute_texts(
     """Like `score_texts`, adding each text's `tokens` and their integrated-gradient `scores`."""
     if not all(isinstance(model.network, Encoder) for model in models.values()):
         raise ValueError("integrated gradients need an encoder")
-    tokenizers = _tokenizers(models)
-    encoded = with_ids(with_tokens(texts, tokenizers, root), tokenizers, root)
+    encoded = _encoded(by_dataset(Tokenizer.with_tokens, texts, tokenizers_of(models), root), models, root)
     return _apply_all(encoded, models, partial(_attributions, steps), f"{_LOGITS}, scores array<float>")
 
 
+def replicate(spark: SparkSession, wave: Mapping[str, Model]) -> Broadcast:
+    """Send one of the groups that `in_waves` gives to every executor."""
+    replicas = {name: Replica(model.dataset, model.network, model.weights) for name, model in wave.items()}
+    return broadcast(spark, replicas)
+
+
 def with_logits(encoded: DataFrame, models: Broadcast) -> DataFrame:
-    """Score rows that have `input_ids` already, with a broadcast mapping of models by name."""
+    """Score rows that have `input_ids` already, with models from `replicate`."""
     return _apply(encoded, models, _logits, _LOGITS)
 
 
@@ -68,15 +84,20 @@ def in_waves(models: Mapping[str, Model]) -> Iterator[dict[str, Model]]:
     yield wave
 
 
-def _tokenizers(models: Mapping[str, Model]) -> dict[str, Tokenizer]:
-    by_dataset = {model.dataset: model.tokenizer for model in models.values()}
-    if any(by_dataset[model.dataset] != model.tokenizer for model in models.values()):
+def tokenizers_of(models: Mapping[str, Model]) -> dict[str, Tokenizer]:
+    """The tokenizer of each dataset."""
+    tokenizers = {model.dataset: model.tokenizer for model in models.values()}
+    if any(tokenizers[model.dataset] != model.tokenizer for model in models.values()):
         raise ValueError("the models of one dataset must share a tokenizer")
-    return by_dataset
+    return tokenizers
+
+
+def _encoded(texts: DataFrame, models: Mapping[str, Model], root: str) -> DataFrame:
+    return by_dataset(Tokenizer.with_ids, texts, tokenizers_of(models), root)
 
 
 def _apply_all(encoded: DataFrame, models: Mapping[str, Model], compute: Compute, columns: str) -> DataFrame:
-    waves = [broadcast(encoded.sparkSession, wave) for wave in in_waves(models)]
+    waves = [replicate(encoded.sparkSession, wave) for wave in in_waves(models)]
     return reduce(DataFrame.union, [_apply(encoded, wave, compute, columns) for wave in waves])
 
 
@@ -102,18 +123,18 @@ def _by_token_count(input_ids: pa.ListArray) -> list[pa.ListArray]:
     return [input_ids[start:end] for start, end in zip(starts, [*starts[1:], len(input_ids)])]
 
 
-def _logits(model: Model, input_ids: pa.ListArray) -> list[pa.Array]:
+def _logits(model: Replica, input_ids: pa.ListArray) -> list[pa.Array]:
     logits, _ = model.network.forward(model.weights, *end_to_end(input_ids))
     return [pa.array(column) for column in logits.astype(np.float32).T]
 
 
-def _seconds(model: Model, input_ids: pa.ListArray) -> list[pa.Array]:
+def _seconds(model: Replica, input_ids: pa.ListArray) -> list[pa.Array]:
     start = time.perf_counter()
     _logits(model, input_ids)
     return [pa.repeat((time.perf_counter() - start) / len(input_ids), len(input_ids))]
 
 
-def _attributions(steps: int, model: Model, input_ids: pa.ListArray) -> list[pa.Array]:
+def _attributions(steps: int, model: Replica, input_ids: pa.ListArray) -> list[pa.Array]:
     ids, lengths = end_to_end(input_ids)
     scores = model.network.integrated_gradients(model.weights, ids, lengths, steps)
     offsets = np.cumsum([0, *lengths], dtype=np.int32)

@@ -47,8 +47,7 @@ def save_model(model: Model, path: str, **notes) -> None:
     """Write a NumPy archive of the weights and a JSON header, which also keeps any `notes`."""
     archive = io.BytesIO()
     np.savez(archive, weights=model.weights, header=json.dumps(model.description() | {"notes": notes}))
-    with files.writing(path) as stream:
-        stream.write(archive.getbuffer())
+    files.write_bytes(path, archive.getvalue())
 
 
 def load_model(path: str) -> tuple[Model, dict]:

@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 
 from hostsieve.learning.encoder import Encoder
 from hostsieve.learning.models import Model, untrained
-from hostsieve.learning.tokenizers import Tokenizer, save_vocabulary
+from hostsieve.learning.tokenizers import Tokenizer
 from hostsieve.sources import files
 from hostsieve.sources.text_files import read_vocabulary_file
 
@@ -57,8 +57,8 @@ def import_encoder(spark: SparkSession, folder: str, root: str) -> Model:
 
     sizes = {size: config[keys[spelling]] for size, keys in _SIZE_KEYS.items()}
     network = Encoder(tokens=len(tokens), window=len(places), width=tokens.shape[1], **sizes)
-    vocabulary, _ = save_vocabulary(read_vocabulary_file(spark, f"{folder}/vocab.txt"), root)
-    model = untrained("pretrained", Tokenizer("subword", vocabulary), network)
+    tokenizer = Tokenizer("subword").with_vocabulary(read_vocabulary_file(spark, f"{folder}/vocab.txt"), root)
+    model = untrained("pretrained", tokenizer, network)
 
     parts = network.parts(model.weights)
     parts["tokens"][:], parts["places"][:], parts["norm"][:] = tokens, places, module("embeddings.LayerNorm")

@@ -1,13 +1,9 @@
-"""How each model reads a text. Vocabularies are tables in the `vocabularies` folder of a job's output.
-
-Texts are rows of (dataset, example_id, input_text), and tokenizers are given by dataset.
-"""
+"""How each model reads a text. Vocabularies are tables in the `vocabularies` folder of a job's output."""
 
 from collections import defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 from functools import reduce
-from itertools import starmap
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +24,11 @@ _VOCABULARY_SCHEMA = "dataset string, token_id bigint, token string"
 
 @dataclass(frozen=True)
 class Tokenizer:
-    """Without a `vocabulary`, ids are hashes of the tokens. Without a `max_length`, whole texts are read."""
+    """Without a `vocabulary`, ids are hashes of the tokens. Without a `max_length`, whole texts are read.
+
+    The methods take rows of (example_id, input_text), the output folder that has the vocabulary,
+    and perhaps a `length` per row that applies in place of `max_length`.
+    """
 
     strategy: str
     vocabulary: str | None = None
@@ -38,71 +38,66 @@ class Tokenizer:
     def __post_init__(self):
         if self.strategy not in STRATEGIES:
             raise ValueError(f"unknown tokenizer {self.strategy!r}; expected one of {', '.join(STRATEGIES)}")
-        if self.strategy == "subword" and self.vocabulary is None:
-            raise ValueError("a subword tokenizer needs a vocabulary")
 
     @property
     def unit_size(self) -> int | None:
         """Code points per token; None for words and subwords."""
         return {"char": 1, "ngram": self.ngram_size}.get(self.strategy)
 
-    def units(self, first: Column | int | None = None) -> Column:
-        """The characters, n-grams or words of `input_text`: all of them, or the `first` few."""
+    def with_tokens(self, texts: DataFrame, root: str, length: Column | None = None) -> DataFrame:
+        """Add `tokens`: what a model sees of each text."""
+        if self.strategy != "subword":
+            return texts.withColumn("tokens", self._units(length))
+        whole = SubwordTokenizer(self.entries(texts.sparkSession, root)).with_tokens(texts, "example_id", model_text())
+        return whole.withColumn("tokens", truncated(F.col("tokens"), self._length(length)))
+
+    def with_ids(self, texts: DataFrame, root: str, length: Column | None = None) -> DataFrame:
+        """Replace `input_text` by `input_ids`. Characters and n-grams are looked up under each text's `dataset`."""
+        if self.strategy == "subword":
+            whole = SubwordTokenizer(self.entries(texts.sparkSession, root)).with_ids(texts, "example_id", model_text())
+            return whole.withColumn("input_ids", truncated(F.col("input_ids"), self._length(length))).drop("input_text")
+        if self.vocabulary:
+            return encode_units(texts, self.entries(texts.sparkSession, root), ["dataset"], self._units(length))
+        hashes = F.transform(self._units(length), lambda token: F.pmod(F.hash(token), 2**31))
+        return texts.withColumn("input_ids", hashes).drop("input_text")
+
+    def entries(self, spark: SparkSession, root: str) -> DataFrame:
+        """The saved vocabulary; `dataset` is null in one that all datasets share."""
+        if self.vocabulary is None:
+            raise ValueError(f"this {self.strategy} tokenizer needs a vocabulary")
+        return spark.read.schema(_VOCABULARY_SCHEMA).parquet(f"{root}/vocabularies/{self.vocabulary}")
+
+    def with_vocabulary(self, entries: DataFrame, root: str) -> "Tokenizer":
+        """This tokenizer with `entries`, which are saved under a name made from their content."""
+        entries = entries.withColumn("token_id", F.col("token_id").cast("bigint"))
+        (digest,) = entries.agg(F.hex(F.zeroifnull(F.bit_xor(F.xxhash64(*entries.columns))))).first()
+        name = f"{self.strategy}-{digest}"
+        path = files.qualified(entries.sparkSession, f"{root}/vocabularies/{name}")
+        if not files.exists(f"{path}/_SUCCESS"):
+            write_table(entries, path)
+        return replace(self, vocabulary=name)
+
+    def _length(self, length: Column | None) -> Column | int:
+        return min(self.max_length or _WHOLE_TEXT, _WHOLE_TEXT) if length is None else length
+
+    def _units(self, length: Column | None) -> Column:
         if self.strategy == "word":
-            return words(model_text(), first)
-        return ngrams(model_text(), self.unit_size, first)
-
-
-def save_vocabulary(entries: DataFrame, root: str, strategy: str = "subword") -> tuple[str, int]:
-    """Store a vocabulary under a name made from its content; return that name and the number of ids."""
-    entries = entries.withColumn("token_id", F.col("token_id").cast("bigint"))
-    digest, last_id = entries.agg(F.hex(F.bit_xor(F.xxhash64(*entries.columns))), F.max("token_id")).first()
-    name = f"{strategy}-{digest or 0}"
-    if not files.exists(f"{root}/vocabularies/{name}/_SUCCESS"):
-        write_table(entries, f"{root}/vocabularies/{name}")
-    return name, max(last_id or 0, 0) + 1
-
-
-def read_vocabulary(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """A saved vocabulary; `dataset` is null in one that all datasets share."""
-    return spark.read.schema(_VOCABULARY_SCHEMA).parquet(f"{root}/vocabularies/{name}")
-
-
-def with_tokens(texts: DataFrame, tokenizers: Mapping[str, Tokenizer], root: str) -> DataFrame:
-    """Add `tokens`: what the model of each text's dataset sees of it."""
-
-    def cut(rows: DataFrame, tokenizer: Tokenizer, max_length: Column) -> DataFrame:
-        if tokenizer.strategy != "subword":
-            return rows.withColumn("tokens", tokenizer.units(max_length))
-        vocabulary = read_vocabulary(rows.sparkSession, root, tokenizer.vocabulary)
-        whole = SubwordTokenizer(vocabulary).with_tokens(rows, "example_id", model_text())
-        return whole.withColumn("tokens", truncated(F.col("tokens"), max_length))
-
-    return reduce(DataFrame.unionByName, starmap(cut, _groups(texts, tokenizers)))
-
-
-def with_ids(texts: DataFrame, tokenizers: Mapping[str, Tokenizer], root: str) -> DataFrame:
-    """Replace `input_text` by `input_ids`, the ids of its tokens."""
-
-    def encode(rows: DataFrame, tokenizer: Tokenizer, max_length: Column) -> DataFrame:
-        if tokenizer.vocabulary is None:
-            hashes = F.transform(tokenizer.units(max_length), lambda token: F.pmod(F.hash(token), 2**31))
-            return rows.withColumn("input_ids", hashes).drop("input_text")
-        vocabulary = read_vocabulary(rows.sparkSession, root, tokenizer.vocabulary)
-        if tokenizer.strategy != "subword":
-            return encode_units(rows, vocabulary, ["dataset"], tokenizer.units(max_length))
-        whole = SubwordTokenizer(vocabulary).with_ids(rows, "example_id", model_text())
-        return whole.withColumn("input_ids", truncated(F.col("input_ids"), max_length)).drop("input_text")
+            return F.slice(words(model_text()), 1, self._length(length))
+        return ngrams(model_text(), self.unit_size, self._length(length))
 
-    return reduce(DataFrame.unionByName, starmap(encode, _groups(texts, tokenizers)))
 
+def by_dataset(
+    method: Callable[..., DataFrame], texts: DataFrame, tokenizers: Mapping[str, Tokenizer], root: str
+) -> DataFrame:
+    """Apply `Tokenizer.with_tokens` or `Tokenizer.with_ids` to each text, with the tokenizer of its `dataset`.
 
-def _groups(texts: DataFrame, tokenizers: Mapping[str, Tokenizer]) -> Iterator[tuple[DataFrame, Tokenizer, Column]]:
-    """Datasets whose tokenizers differ only in length share one scan."""
-    if not tokenizers:
-        yield texts.limit(0), Tokenizer("char"), F.lit(0)
+    Datasets whose tokenizers differ only in length share one scan.
+    """
     lengths = defaultdict(dict)
     for dataset, tokenizer in tokenizers.items():
         lengths[replace(tokenizer, max_length=None)][dataset] = min(tokenizer.max_length or _WHOLE_TEXT, _WHOLE_TEXT)
-    for tokenizer, by_dataset in lengths.items():
-        yield texts.where(F.col("dataset").isin(*by_dataset)), tokenizer, mapped(F.col("dataset"), by_dataset)
+    parts = [
+        method(tokenizer, texts.where(F.col("dataset").isin(*own)), root, mapped(F.col("dataset"), own))
+        for tokenizer, own in lengths.items()
+    ]
+    return reduce(DataFrame.unionByName, parts) if parts else method(Tokenizer("char"), texts.limit(0), root)

@@ -19,13 +19,13 @@ from pyspark.sql import functions as F
 from hostsieve.functions.expressions import mapped
 from hostsieve.functions.logits import logit_margin
 from hostsieve.functions.text import model_text
-from hostsieve.learning.inference import in_waves, with_logits
+from hostsieve.learning.inference import in_waves, replicate, tokenizers_of, with_logits
 from hostsieve.learning.models import Model
 from hostsieve.learning.optimizer import ShardLearner
 from hostsieve.learning.runs import Run
-from hostsieve.learning.tokenizers import with_ids
+from hostsieve.learning.tokenizers import Tokenizer, by_dataset
 from hostsieve.operators.metrics import validation_metrics
-from hostsieve.runtime import broadcast, checkpoint
+from hostsieve.runtime import checkpoint
 from hostsieve.sources.tables import spread
 
 # No shard holds more text than this.
@@ -71,18 +71,18 @@ def _dataset_sizes(examples: DataFrame) -> dict[str, Row]:
 
 
 def _train_together(examples: DataFrame, runs: Sequence[Run], sizes: Mapping[str, Row], root: str) -> None:
-    spark = examples.sparkSession
-    tokenizers = {run.model.dataset: run.model.tokenizer for run in runs}
+    spark, models = examples.sparkSession, {run.name: run.model for run in runs}
+    tokenizers = tokenizers_of(models)
     counts = {dataset: shard_count(sizes[dataset].train_rows, sizes[dataset].text_bytes) for dataset in tokenizers}
     shard_rows = {dataset: sizes[dataset].train_rows / count for dataset, count in counts.items()}
     texts = spread(examples.select("example_id", "dataset", "split_name", "label", "input_text"))
-    shards = _deal(with_ids(texts, tokenizers, root), counts)
+    shards = _deal(by_dataset(Tokenizer.with_ids, texts, tokenizers, root), counts)
 
-    shared = broadcast(spark, {run.name: run.model for run in runs})
+    shared = replicate(spark, models)
     while active := [run for run in runs if not run.is_finished]:
         models, losses = _fit_epoch(shards.where("split_name = 'train'"), active, shared, shard_rows)
         shared.destroy()
-        shared = broadcast(spark, models)
+        shared = replicate(spark, models)
         metrics = _validate(shards.where("split_name = 'val'"), shared, list(models))
         for run in active:
             run.finish_epoch(models[run.name], {"train_loss": losses[run.name], **metrics[run.name]})

@@ -18,23 +18,21 @@ _SCORES = ("label", "split_name", "score", "prediction")
 
 def train_char_classifier(spark: SparkSession, tables: str) -> DataFrame:
     """Per task, a classifier of the characters of names, with the score of every example."""
-    fitted = classifiers.train_classifiers(_names(spark, tables), "char", job_folder(spark, "char-classifiers"))
-    return fitted.scored.select("example_id", "task", *_SCORES)
+    return _scored_names(spark, tables, "char")
 
 
 def train_ngram_classifier(spark: SparkSession, tables: str) -> DataFrame:
     """Per task, a classifier of the trigrams of names, with the score of every example."""
-    fitted = classifiers.train_classifiers(_names(spark, tables), "ngram", job_folder(spark, "ngram-classifiers"))
-    return fitted.scored.select("example_id", "task", *_SCORES)
+    return _scored_names(spark, tables, "ngram")
 
 
 def train_record_classifiers(spark: SparkSession, tables: str) -> DataFrame:
     """A classifier of subwords for each set of DNS, registration and Geo-IP texts, with every example's score."""
     is_record_set = F.col("task").isin(*RECORD_TASKS) & F.col("kind").isin(*RECORD_KINDS)
     texts = read_table(spark, tables, "training_texts").where(is_record_set)
-    subwords = read_table(spark, tables, "subword_vocab")
-    fitted = classifiers.train_classifiers(texts, "subword", job_folder(spark, "record-classifiers"), subwords=subwords)
-    return fitted.scored.select("example_id", "task", "kind", *_SCORES)
+    folder = job_folder(spark, "record-classifiers")
+    tokenizer = Tokenizer("subword").with_vocabulary(read_table(spark, tables, "subword_vocab"), folder)
+    return classifiers.train_classifiers(texts, tokenizer, folder).scored.select("example_id", "task", "kind", *_SCORES)
 
 
 def classify_raw_rdap_records(spark: SparkSession, tables: str) -> DataFrame:
@@ -63,5 +61,11 @@ def linear_attribution(spark: SparkSession, tables: str) -> DataFrame:
     return attribute_ngrams(classifier, spread(names))
 
 
+def _scored_names(spark: SparkSession, tables: str, strategy: str) -> DataFrame:
+    folder = job_folder(spark, "name-classifiers")
+    fitted = classifiers.train_classifiers(_names(spark, tables), Tokenizer(strategy), folder)
+    return fitted.scored.select("example_id", "task", *_SCORES)
+
+
 def _names(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "training_texts").where(F.col("kind") == NAME_KIND)

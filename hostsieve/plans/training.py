@@ -13,6 +13,7 @@ from hostsieve.learning.inference import attribute_texts, score_texts
 from hostsieve.learning.linear import Linear
 from hostsieve.learning.models import Model, load_model
 from hostsieve.learning.optimizer import Settings
+from hostsieve.learning.tokenizers import Tokenizer
 from hostsieve.operators.configs import REQUIRED, resolve_jobs
 from hostsieve.operators.metrics import predictions
 from hostsieve.runtime import job_folder
@@ -62,7 +63,7 @@ def train_with_early_stopping(spark: SparkSession, tables: str) -> DataFrame:
     """The epochs of a classifier of machine-made names on the stored split, until validation loss stops falling."""
     folder = job_folder(spark, "early-stopping")
     examples = split_as_stored(_dga_names(spark, tables), read_table(spark, tables, "stored_splits"), folder)
-    runs = training.train_from_scratch(examples, Linear(), ["ngram"], training.LINEAR_SETTINGS, folder)
+    runs = training.train_from_scratch(examples, Linear(), [Tokenizer("ngram")], training.LINEAR_SETTINGS, folder)
     return training.histories(spark, runs).drop("model_name")
 
 
@@ -70,8 +71,8 @@ def train_custom_encoder(spark: SparkSession, tables: str) -> DataFrame:
     """The epochs of two-layer encoders trained from scratch on each set of names, under each tokenizer."""
     folder = job_folder(spark, "encoders")
     examples = split_at_random(_texts(spark, tables).where(F.col("kind") == NAME_KIND), folder)
-    strategies, subwords = ["char", "ngram", "subword"], read_table(spark, tables, "subword_vocab")
-    runs = training.train_from_scratch(examples, COMPACT_ENCODER, strategies, ENCODER_SETTINGS, folder, subwords)
+    tokenizers = [Tokenizer("char"), Tokenizer("ngram"), _subword_tokenizer(spark, tables, folder)]
+    runs = training.train_from_scratch(examples, COMPACT_ENCODER, tokenizers, ENCODER_SETTINGS, folder)
     return training.histories(spark, runs)
 
 
@@ -96,14 +97,18 @@ def _dga_names(spark: SparkSession, tables: str) -> DataFrame:
     return _texts(spark, tables).where((F.col("task") == "dga") & (F.col("kind") == NAME_KIND))
 
 
+def _subword_tokenizer(spark: SparkSession, tables: str, folder: str) -> Tokenizer:
+    return Tokenizer("subword").with_vocabulary(read_table(spark, tables, "subword_vocab"), folder)
+
+
 def _texts_and_saved_encoders(
     spark: SparkSession, tables: str, network: Encoder
 ) -> tuple[DataFrame, dict[str, Model], str]:
     """Train an encoder per dataset; return all texts, the checkpoints as read back, and their folder."""
     folder = job_folder(spark, "encoders")
     examples = split_at_random(_texts(spark, tables), folder)
-    subwords = read_table(spark, tables, "subword_vocab")
-    runs = training.train_from_scratch(examples, network, ["subword"], ENCODER_SETTINGS, folder, subwords)
-    dataset = F.concat(dataset_name(), F.lit(training.name_ending("subword", network)))
+    tokenizer = _subword_tokenizer(spark, tables, folder)
+    runs = training.train_from_scratch(examples, network, [tokenizer], ENCODER_SETTINGS, folder)
+    dataset = F.concat(dataset_name(), F.lit(training.name_ending(tokenizer, network)))
     texts = read_spread(spark, tables, "training_texts").withColumn("dataset", dataset).drop("task", "kind")
     return texts, {run.name: load_model(run.checkpoint("BEST"))[0] for run in runs}, folder

@@ -49,3 +49,8 @@ def writing(path: str) -> Iterator[pa.NativeFile]:
     with filesystem.open_output_stream(draft) as stream:
         yield stream
     filesystem.move(draft, location)
+
+
+def write_bytes(path: str, content: bytes) -> None:
+    with writing(path) as stream:
+        stream.write(content)

@@ -32,8 +32,7 @@ def score_arrivals(lines: DataFrame, kind: str, model_path: str, output: str, ev
     spark = lines.sparkSession
     model_path, note = files.qualified(spark, model_path), f"{files.qualified(spark, output)}/model.txt"
     if not files.exists(note):
-        with files.writing(note) as stream:
-            stream.write(model_path.encode())
+        files.write_bytes(note, model_path.encode())
     if (earlier := files.read_bytes(note).decode()) != model_path:
         raise ValueError(f"{output} holds scores of {earlier}; another model needs another folder")
 

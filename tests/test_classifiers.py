@@ -7,6 +7,7 @@ import pytest
 
 from hostsieve.jobs.classifiers import classify_registrations, train_classifiers
 from hostsieve.learning import classifiers as learning
+from hostsieve.learning.tokenizers import Tokenizer
 from hostsieve.plans import classifiers, streams
 from hostsieve.sources.run_logs import read_logs
 from hostsieve.sources.tables import read_table
@@ -104,7 +105,7 @@ def test_trigram_attributions_add_up_to_the_logit(spark, tables):
 
 def test_a_classifier_is_logged_and_reloaded_and_sees_only_what_it_may(spark, odd, tmp_path):
     texts = read_table(spark, odd, "training_texts").where("task = 'dga' AND kind = 'domain'")
-    fitted = train_classifiers(texts, "char", str(tmp_path))
+    fitted = train_classifiers(texts, Tokenizer("char"), str(tmp_path))
     rows, reloaded = rows_of(fitted.scored), learning.load_classifier(fitted.paths["domain/dga"])
     again = reloaded.score(texts.where("label IN (0, 1)"))
     assert_same_rows(again.select("example_id", "score"), [(row["example_id"], row["score"]) for row in rows])
@@ -122,4 +123,5 @@ def test_a_classifier_is_logged_and_reloaded_and_sees_only_what_it_may(spark, od
 def test_countless_features_are_hashed(spark, sample, tmp_path, monkeypatch):
     monkeypatch.setattr(learning, "MAX_FEATURES", 4096)
     texts = read_table(spark, sample, "training_texts").where("task = 'dga'")
-    assert pair_auc(validation(rows_of(train_classifiers(texts, "ngram", str(tmp_path)).scored))) >= 0.75
+    fitted = train_classifiers(texts, Tokenizer("ngram"), str(tmp_path))
+    assert pair_auc(validation(rows_of(fitted.scored))) >= 0.75

@@ -10,7 +10,6 @@ from hostsieve.learning.encoder import Encoder
 from hostsieve.learning.linear import Linear
 from hostsieve.learning.optimizer import Settings
 from hostsieve.learning.pretrained import import_encoder
-from hostsieve.learning.tokenizers import read_vocabulary
 
 SMALL = {"tokens": 7, "window": 4, "width": 6, "heads": 2, "hidden": 5}
 NETWORKS = [Linear(bits=5), Encoder(**SMALL), Encoder(**SMALL, activation="gelu")]
@@ -111,5 +110,5 @@ def test_a_published_encoder_is_imported_with_its_function_intact(spark, tmp_pat
     head = model.network.parts(model.weights)["head"]
     logits, _ = model.network.forward(model.weights, *laid_out([text]))
     assert logits[0] == pytest.approx(state.mean(0) @ head[:-1] + head[-1], abs=1e-3)
-    entries = read_vocabulary(spark, str(tmp_path), model.tokenizer.vocabulary)
+    entries = model.tokenizer.entries(spark, str(tmp_path))
     assert entries.where("token = 'word'").first().token_id == 4

@@ -2,7 +2,7 @@
 
 import pytest
 
-from hostsieve.learning.classifiers import fit_classifier
+from hostsieve.jobs.classifiers import fit_all
 from hostsieve.learning.tokenizers import Tokenizer
 from hostsieve.plans import streams_sql
 from hostsieve.sources.tables import stream_table
@@ -48,8 +48,8 @@ def test_lines_are_rendered_or_quarantined_exactly_once(spark, odd, tmp_path):
 
 
 def test_a_scoring_stream_keeps_its_model(spark, odd, tmp_path):
-    train = spark.createDataFrame([(0, ["na"]), (1, ["none"])], "label int, tokens array<string>")
-    classifier = fit_classifier(train, Tokenizer("word"), str(tmp_path))
+    train = spark.createDataFrame([(1, "NA", 0), (2, "None", 1)], "example_id bigint, input_text string, label int")
+    classifier = fit_all(train, Tokenizer("word"), str(tmp_path))
     path = classifier.save("dns/phishing")
 
     def score(lines, output):

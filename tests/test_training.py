@@ -18,6 +18,7 @@ from hostsieve.learning import inference, trainer
 from hostsieve.learning.linear import Linear
 from hostsieve.learning.models import load_model
 from hostsieve.learning.runs import Run
+from hostsieve.learning.tokenizers import Tokenizer
 from hostsieve.operators import metrics
 from hostsieve.operators.configs import resolve_jobs
 from hostsieve.plans import training
@@ -27,6 +28,8 @@ from tests.brute_force import subwords
 from tests.brute_force.records import at, typed
 from tests.helpers import assert_same_rows, grouped, pair_auc, read_rows, rows_of
 
+NGRAMS = Tokenizer("ngram")
+
 
 def resolved_jobs(folder):
     """Each job's settings, by merging its two documents outright."""
@@ -143,13 +146,13 @@ def test_training_ends_at_the_third_unimproved_epoch(spark, tables, sample):
 def test_an_interrupted_run_ends_as_an_undisturbed_one_does(spark, examples, tmp_path, monkeypatch):
     monkeypatch.setattr(trainer, "SHARD_BYTES", 4000)
     settings = replace(LINEAR_SETTINGS, epochs=3, monitor="f1")
-    (undisturbed,) = train_from_scratch(examples, Linear(), ["ngram"], settings, f"{tmp_path}/first")
+    (undisturbed,) = train_from_scratch(examples, Linear(), [NGRAMS], settings, f"{tmp_path}/first")
 
     publish = Run._publish
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(Run, "_publish", lambda run: publish(run) if len(run.history) < 2 else 1 / 0)
-        train_from_scratch(examples, Linear(), ["ngram"], settings, f"{tmp_path}/second")
-    (resumed,) = train_from_scratch(examples.repartition(3), Linear(), ["ngram"], settings, f"{tmp_path}/second")
+        train_from_scratch(examples, Linear(), [NGRAMS], settings, f"{tmp_path}/second")
+    (resumed,) = train_from_scratch(examples.repartition(3), Linear(), [NGRAMS], settings, f"{tmp_path}/second")
 
     assert sorted(row.epoch for row in read_logs(spark, f"{tmp_path}/second").collect()) == [1, 2, 3]
     assert resumed.best["val_f1"] == max(epoch["val_f1"] for epoch in resumed.history)
@@ -160,7 +163,7 @@ def test_an_interrupted_run_ends_as_an_undisturbed_one_does(spark, examples, tmp
 def test_best_checkpoints_reproduce_their_metrics_when_runs_take_turns(examples, tmp_path, monkeypatch):
     monkeypatch.setattr(inference, "MAX_WEIGHTS", Linear().size)
     settings = replace(LINEAR_SETTINGS, patience=1, learning_rate=0.5)
-    for run in train_from_scratch(examples, Linear(), ["ngram", "word"], settings, str(tmp_path)):
+    for run in train_from_scratch(examples, Linear(), [NGRAMS, Tokenizer("word")], settings, str(tmp_path)):
         assert run.best is not run.history[-1]
         outputs = score_with(run.checkpoint("BEST"), examples.where("split_name = 'val'"), str(tmp_path))
         (measured,) = rows_of(metrics.validation_metrics(metrics.usable_outputs(outputs), []))
