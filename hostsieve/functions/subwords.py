@@ -10,7 +10,9 @@ CONTINUATION = "##"
 LONGEST_WORD = 100
 
 # The Unicode blocks of CJK ideographs.
-_IDEOGRAPHS = r"㐀-䶿一-鿿豈-﫿\U00020000-\U0002a6df\U0002a700-\U0002ceaf\U0002f800-\U0002fa1f"
+_IDEOGRAPHS = (
+    r"\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0002a6df\U0002a700-\U0002ceaf\U0002f800-\U0002fa1f"
+)
 _STANDS_ALONE = rf"\p{{P}}$+<=>^`|~{_IDEOGRAPHS}"
 
 _MARKER = regex.compile("(" + "|".join(map(regex.escape, MARKERS)) + ")")

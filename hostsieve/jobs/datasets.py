@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from hostsieve.conventions import BENIGN_FEED, BENIGN_NAME_FEEDS, DATASET, SEED
 from hostsieve.operators import rendering
-from hostsieve.operators.fields import compare_feeds, has_any, record_fields, tally_fields, with_tasks
-from hostsieve.operators.missingness import decide_drops, sustaining_fields
+from hostsieve.operators.fields import compare_feeds, record_fields, tally_fields, with_tasks
+from hostsieve.operators.missingness import decide_drops, remaining_fields, survives
 from hostsieve.operators.sampling import balance, mark_drawn, number_randomly, sample_exactly, shuffled
 from hostsieve.runtime import checkpoint, concurrently
 from hostsieve.sources.csv_files import write_csv
@@ -82,18 +82,18 @@ def build_record_dataset(record_lines: DataFrame, kind: str, task: str, output:
     """
     lines = record_lines.where(F.col("feed").isin(BENIGN_FEED, task))
     decided = decide_drops(compare_feeds(tally_fields({kind: lines}), [task]))
-    remaining = sustaining_fields(decided)[kind, task]
+    remaining = remaining_fields(decided)[kind, task]
 
     dropped = set(rendering.SHOWN_FIELDS[kind]) - set(remaining)
     rendered = rendering.render_lines(lines, kind, dropped, tidy_contacts=task == "malware")
     # A text that shows any field proves that its record has one; only the others are looked into again.
-    has_a_field = rendering.shows_a_field(kind) | has_any(kind, record_fields(kind), remaining)
+    has_a_field = rendering.shows_a_field(kind) | survives(kind, record_fields(kind), remaining)
     kept = F.when(F.col("line_class") == "record", has_a_field)
-    judged = with_tasks(checkpoint(rendering.without_record_lines(rendered.withColumn("kept", kept))), [task])
+    screened = with_tasks(checkpoint(rendering.without_record_lines(rendered.withColumn("kept", kept))), [task])
 
-    examples = judged.where("kept").select("line_id", "label", "input_string")
+    examples = screened.where("kept").select("line_id", "label", "input_string")
     dropped_fields = decided.where("dropped").select("field", "decision", "benign_present", "threat_present")
-    counts = judged.groupBy("feed", "label").agg(
+    counts = screened.groupBy("feed", "label").agg(
         F.expr("count_if(kept) AS written"),
         F.expr("count_if(NOT kept) AS dropped_records"),
         F.expr("count_if(kept IS NULL) AS bad_lines"),
@@ -103,7 +103,7 @@ def build_record_dataset(record_lines: DataFrame, kind: str, task: str, output:
         partial(_write_examples, examples, "line_id", "input_string", folder, seed),
         partial(write_csv, dropped_fields, f"{folder}/dropped_fields"),
         partial(write_csv, counts, f"{folder}/counts"),
-        partial(write_table, rendering.quarantined(judged), f"{folder}/quarantine"),
+        partial(write_table, rendering.quarantined(screened), f"{folder}/quarantine"),
     ]
     concurrently(lines.sparkSession, writes)
     return RecordDataset(examples, dropped_fields)

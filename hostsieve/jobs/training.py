@@ -31,7 +31,7 @@ LINEAR_SETTINGS = Settings(learning_rate=0.25, batch_size=64)
 # An encoder trained from scratch has at most this many embeddings.
 MAX_EMBEDDINGS = 2**17
 
-# The search space, and how each trial is trained and judged.
+# The search space, and how each trial is trained and validated.
 LEARNING_RATES = (1e-6, 5e-5)
 BATCH_SIZES = (128, 256)
 WEIGHT_DECAYS = (0.0, 0.1)

@@ -41,8 +41,8 @@ class Encoder:
             "project": (width + 1, 3 * width),
             "merge": (width + 1, width),
             "attention_norm": (2, width),
-            "expand": (width + 1, self.hidden),
-            "contract": (self.hidden + 1, width),
+            "widen": (width + 1, self.hidden),
+            "narrow": (self.hidden + 1, width),
             "output_norm": (2, width),
         }
         stacked = {f"{number}.{name}": shape for number in range(self.layers) for name, shape in layer.items()}
@@ -115,7 +115,7 @@ class _Pass:
         for layer in range(self.encoder.layers):
             for first, middle, last, norm in (
                 ("project", self._attend, "merge", "attention_norm"),
-                ("expand", _ACTIVATIONS[self.encoder.activation], "contract", "output_norm"),
+                ("widen", _ACTIVATIONS[self.encoder.activation], "narrow", "output_norm"),
             ):
                 branch = [partial(self._dense, f"{layer}.{first}"), middle, partial(self._dense, f"{layer}.{last}")]
                 steps += [partial(_residual, [*branch, self._drop]), partial(self._norm, f"{layer}.{norm}")]

@@ -32,8 +32,8 @@ _LAYER_MODULES = {
     ),
     "merge": (("attention.output.dense",), ("attention.out_lin",)),
     "attention_norm": (("attention.output.LayerNorm",), ("sa_layer_norm",)),
-    "expand": (("intermediate.dense",), ("ffn.lin1",)),
-    "contract": (("output.dense",), ("ffn.lin2",)),
+    "widen": (("intermediate.dense",), ("ffn.lin1",)),
+    "narrow": (("output.dense",), ("ffn.lin2",)),
     "output_norm": (("output.LayerNorm",), ("output_layer_norm",)),
 }
 

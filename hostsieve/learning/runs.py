@@ -65,7 +65,7 @@ class Run:
             self._save_progress()
 
     def finish_epoch(self, model: Model, metrics: dict) -> None:
-        """Judge an epoch and store its results. It counts as done once the progress file has it."""
+        """Decide whether an epoch improved, and store its results. It counts as done once the progress file has it."""
         column, sign = MONITORS[self.settings.monitor]
         to_beat = min((sign * epoch[column] for epoch in self.history if epoch["improved"]), default=math.inf)
         improved = sign * metrics[column] < to_beat

@@ -29,10 +29,13 @@ def record_fields(kind: str) -> Column:
     return using(parsed, lambda record: F.when(record.isNotNull(), fields_of(record[kind])))
 
 
+def is_present(kind: str, value: Column) -> Column:
+    return json.is_given(value) if kind == "dns" else json.is_filled(value)
+
+
 def has_any(kind: str, fields: Column, names: Sequence[str]) -> Column:
     """Whether any of the named fields is present among `record_fields`."""
-    is_present = json.is_given if kind == "dns" else json.is_filled
-    return F.exists(fields, lambda field: field["key"].isin(list(names)) & is_present(field["value"]))
+    return F.exists(fields, lambda field: field["key"].isin(list(names)) & is_present(kind, field["value"]))
 
 
 def tally_fields(exports: Mapping[str, DataFrame]) -> DataFrame:
@@ -50,12 +53,12 @@ def tally_fields(exports: Mapping[str, DataFrame]) -> DataFrame:
     ]
     by_type = reduce(DataFrame.union, entries).groupBy("kind", "feed", "key", *described).count()
 
-    is_present = "IF(kind = 'dns', type IS NOT NULL, is_filled)"
+    counts = "IF(kind = 'dns', type IS NOT NULL, is_filled)"
     return checkpoint(
         by_type.groupBy("kind", "feed", F.col("key").alias("field")).agg(
-            F.expr(f"sum(IF({is_present}, count, 0)) AS present"),
+            F.expr(f"sum(IF({counts}, count, 0)) AS present"),
             F.expr("sum(IF(is_filled, count, 0)) AS filled"),
-            F.expr(f"concat_ws(',', sort_array(collect_set(type) FILTER (WHERE {is_present}))) AS json_types"),
+            F.expr(f"concat_ws(',', sort_array(collect_set(type) FILTER (WHERE {counts}))) AS json_types"),
         )
     )
 

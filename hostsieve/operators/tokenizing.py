@@ -21,7 +21,8 @@ class SubwordTokenizer:
     """Cuts whole texts into subwords between an opening and a closing marker."""
 
     def __init__(self, vocabulary: DataFrame):
-        self.vocabulary = vocabulary.select("token_id", "token")
+        can_match = F.length("token") <= len(CONTINUATION) + LONGEST_WORD
+        self.vocabulary = vocabulary.where(can_match).select("token_id", "token")
         self._entries = broadcast_if_small(self.vocabulary)
 
     def with_tokens(self, rows: DataFrame, key: str, text: Column, name: str = "tokens") -> DataFrame:

@@ -1,4 +1,4 @@
-"""How good the models are, judged by their raw outputs, and which words they rely on."""
+"""How good the models are, measured on their raw outputs, and which words they rely on."""
 
 from pyspark.sql import DataFrame, SparkSession
 

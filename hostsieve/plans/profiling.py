@@ -70,6 +70,11 @@ def missing_after_cleanup(spark: SparkSession, tables: str) -> DataFrame:
     return missingness.after_cleanup(_exports(spark, tables))
 
 
+def cleaned_record_fields(spark: SparkSession, tables: str) -> DataFrame:
+    """What is left of each task's records after that removal: the same fields for both classes, cell by cell."""
+    return missingness.clean_records(_exports(spark, tables))
+
+
 def nested_key_inventory(spark: SparkSession, tables: str) -> DataFrame:
     """The keys found inside DNS remarks and authorities and inside registration contacts."""
     exports = _exports(spark, tables)

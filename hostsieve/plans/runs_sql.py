@@ -66,7 +66,7 @@ WITH readings AS (
     SELECT log_path, epoch, monitor, patience, if(monitor = 'loss', val_loss, val_f1) AS reading,
         if(isfinite(reading), if(monitor = 'loss', reading, -reading), NULL) AS badness
     FROM {_EPOCHS}, (VALUES ('loss', 3), ('loss', 5), ('f1', 3), ('f1', 5)) settings(monitor, patience)
-), judged AS (
+), compared AS (
     SELECT *, row_number() OVER run AS place,
         coalesce(badness < coalesce(min(badness) OVER (run ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
             'inf'::DOUBLE), false) AS improved
@@ -75,7 +75,7 @@ WITH readings AS (
     SELECT *, (place - max(if(improved, place, 0)) OVER run)::INT AS stale_epochs,
         max(epoch) FILTER (improved) OVER run AS best_epoch,
         arg_max(reading, epoch) FILTER (improved) OVER run AS best_value
-    FROM judged WINDOW run AS (PARTITION BY log_path, monitor, patience ORDER BY epoch)
+    FROM compared WINDOW run AS (PARTITION BY log_path, monitor, patience ORDER BY epoch)
 )
 SELECT *, stale_epochs >= patience AS stops FROM counted
 QUALIFY epoch <= coalesce(

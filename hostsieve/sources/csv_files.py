@@ -11,10 +11,11 @@ from hostsieve.operators.ordering import FILE_PART, number_in_file_order, with_f
 from hostsieve.runtime import small_table
 from hostsieve.sources.tables import SCHEMAS, to_folder_names
 
-# Inner quotes are doubled, a backslash is an ordinary character and white space is data.
+# Inner quotes are doubled, no other character escapes anything, and white space is data.
 _DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

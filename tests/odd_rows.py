@@ -12,7 +12,7 @@ NAMES = [
     *(None, "", " ", "a", "ab", "www.", "WWW.Wiki.example", "www.www.a.test.", " padded.example\t", "NA", "null"),
     *("İSTANBUL.example", "ΟΔΟΣ.example", "straße.test", "cafe\u0301.test", "雲橋.example", "😀😀😀.test", "\uffff.test"),
     *('quo"te,comma', '"', '""', "back\\slash\\", '\\"', "line\nbreak", "two\r\nbreaks\r", "#hash", "\ufeffmark"),
-    *("<pad>", "x" * 253, "www.a\n"),
+    *("<pad>", "x" * 253, "www.a\n", "nul\x00,\x00"),
 ]
 
 TEXTS = [

@@ -1,5 +1,6 @@
 """Field profiles, missing-value statistics and value counts against their brute-force versions."""
 
+import json
 import math
 from collections import Counter
 
@@ -119,6 +120,27 @@ def test_missing_after_cleanup(spark, tables):
     assert_same_rows(profiling.missing_after_cleanup(spark, tables), wanted)
 
 
+def test_cleaned_record_fields(spark, tables):
+    def comparable(cell):
+        """Spark respells numbers, so they are compared by value."""
+
+        def number(written):
+            return float(written) + 0.0 if math.isfinite(float(written)) else "Infinity"
+
+        return cell and json.dumps(json.loads(cell, parse_int=number, parse_float=number), sort_keys=True)
+
+    wanted = []
+    for kind, task in KINDS_AND_TASKS:
+        kept = fields.remaining(tables, kind, task)
+        for line_id, feed, record in records(tables, kind, ["benign", task]):
+            values = fields.fields(kind, record)
+            cells = {"dnssec": "false"} | {name: canonical(values[name]) for name in values if values[name] is not None}
+            if fields.survives(values, kept):
+                wanted += [(kind, task, line_id, int(feed == task), name, comparable(cells.get(name))) for name in kept]
+    result = rows_of(profiling.cleaned_record_fields(spark, tables))
+    assert_same_rows([row | {"cell": comparable(row["cell"])} for row in result], wanted)
+
+
 def test_nested_key_inventory(spark, tables):
     keys = []
     for _, _, record in records(tables, "dns"):

@@ -40,6 +40,7 @@ def test_ingest_stores_each_line_once_however_often_it_runs(spark, odd, tmp_path
 
 
 def test_strict_ingest_fails_on_a_bad_line_but_not_on_a_blank_one(spark, tmp_path):
+    # The cut-off line is made up for this test.
     lines = spark.createDataFrame([(1, "benign", "{}"), (2, "benign", " "), (3, "benign", "{")], LINES_SCHEMA)
     with pytest.raises(ingest.BadLineError, match="line 3"):
         ingest.ingest_exports({"dns": lines}, str(tmp_path), strict=True)
@@ -153,6 +154,7 @@ def test_a_stream_renders_as_a_batch_does(spark, tables):
 
 
 def test_half_a_surrogate_pair_shows_as_a_question_mark(spark):
+    # The broken escape is made up for this test.
     lines = spark.createDataFrame([(1, "benign", '{"domain_name": "a\\ud800"}')], LINES_SCHEMA)
     assert flattening.long_form(flattening.flatten_records(lines, "dns")).first().cell == "a?"
     assert rendering.input_strings(lines, "dns").first().input_string.startswith("[CLS] domain: a? [SEP]")
