@@ -15,9 +15,9 @@ from hostsieve.cli.arguments import (
     read_parquet,
     read_subwords,
 )
-from hostsieve.conventions import MAX_LENGTHS, NAME_TASKS, RECORD_TASKS, TEXT_COLUMNS, VALIDATION_SHARE
+from hostsieve.conventions import NAME_TASKS, RECORD_TASKS, TEXT_COLUMNS, VALIDATION_SHARE
 from hostsieve.jobs import classifiers, job_matrix, scoring, training
-from hostsieve.jobs.examples import split_at_random
+from hostsieve.jobs.examples import configured_length, split_at_random
 from hostsieve.learning.encoder import Encoder
 from hostsieve.learning.linear import Linear
 from hostsieve.learning.optimizer import Settings
@@ -102,11 +102,11 @@ def train(spark: SparkSession, options: Namespace) -> DataFrame:
     given = {setting.name: getattr(options, setting.name) for setting in fields(Settings)}
     settings = replace(defaults, **{name: value for name, value in given.items() if value is not None})
     examples = split_at_random(_texts(spark, options), options.output, options.val_split, settings.seed)
-    length = options.max_length or MAX_LENGTHS[options.task].get(options.kind)
-    tokenizers = [replace(_tokenizer(spark, options, strategy), max_length=length) for strategy in options.tokenizer]
+    length = options.max_length or configured_length(f"{options.kind}/{options.task}")
+    tokenizers = [_tokenizer(spark, options, strategy) for strategy in options.tokenizer]
     if isinstance(network, Encoder) and length:
         network = replace(network, window=length)
-    runs = training.train_from_scratch(examples, network, tokenizers, settings, options.output)
+    runs = training.train_from_scratch(examples, network, tokenizers, settings, options.output, lambda _: length)
     return training.histories(spark, runs).where("is_best")
 
 

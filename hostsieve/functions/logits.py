@@ -28,6 +28,11 @@ def confidence(margin: Column) -> Column:
     return probability(F.abs(margin))
 
 
+def predicted_label(score: Column) -> Column:
+    """1 where the probability of label 1 exceeds a half, else 0."""
+    return (score > 0.5).cast("tinyint")
+
+
 def class_name(is_malicious: Column) -> Column:
     """'malicious' or 'benign'; null stays null."""
     return F.when(is_malicious, "malicious").when(~is_malicious, "benign")

@@ -9,10 +9,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hostsieve.conventions import DATASET, MAX_LENGTHS, NAME_KIND, NAME_LENGTH, SEED
-from hostsieve.functions.logits import class_name, has_valid_label
+from hostsieve.conventions import DATASET, NAME_KIND, SEED
+from hostsieve.functions.logits import class_name, has_valid_label, predicted_label
 from hostsieve.jobs.datasets import build_record_dataset
-from hostsieve.jobs.examples import dataset_names, labelled_examples
+from hostsieve.jobs.examples import configured_length, dataset_names, labelled_examples
 from hostsieve.learning.classifiers import Classifier, fit_classifier, load_classifier
 from hostsieve.learning.tokenizers import Tokenizer, by_dataset
 from hostsieve.operators import metrics
@@ -42,9 +42,7 @@ def train_classifiers(texts: DataFrame, tokenizer: Tokenizer, output: str, seed:
     examples = hold_out(labelled, "example_id", [*DATASET, "stratum"], seed=seed).drop("stratum")
 
     def tokenizer_for(dataset: str) -> Tokenizer:
-        kind, task = dataset.split("/")
-        max_length = NAME_LENGTH if kind == NAME_KIND else MAX_LENGTHS.get(task, {}).get(kind)
-        return replace(tokenizer, max_length=max_length)
+        return replace(tokenizer, max_length=configured_length(dataset))
 
     return _validated(fit_classifiers(examples, tokenizer_for, output), output)
 
@@ -103,12 +101,13 @@ def score_names(domain_lists: DataFrame, model_paths: Mapping[str, str], output:
     spark = domain_lists.sparkSession
     classifiers = concurrently(spark, [partial(load_classifier, path) for path in model_paths.values()])
     scores = reduce(DataFrame.union, map(scored, model_paths, classifiers))
-    return stored_table(scores.withColumn("predicted", class_name(F.col("score") > 0.5)), f"{output}/scores", ["task"])
+    predicted = class_name(predicted_label(F.col("score")) == 1)
+    return stored_table(scores.withColumn("predicted", predicted), f"{output}/scores", ["task"])
 
 
 def _validated(fitted: Fitted, output: str) -> Fitted:
     """Keep the scores, and give each classifier a log of one row with its losses and validation metrics."""
-    scored = checkpoint(fitted.scored.withColumn("prediction", (F.col("score") > 0.5).cast("tinyint")))
+    scored = checkpoint(fitted.scored.withColumn("prediction", predicted_label(F.col("score"))))
     summary = metrics.validation_metrics(scored, ["dataset", "split_name"]).collect()
     train_losses = {row.dataset: row.val_loss for row in summary if row.split_name == "train"}
     for row in summary:

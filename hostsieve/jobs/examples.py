@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hostsieve.conventions import DATASET, NAME_KIND, SEED, VALIDATION_SHARE
+from hostsieve.conventions import DATASET, MAX_LENGTHS, NAME_KIND, NAME_LENGTH, SEED, VALIDATION_SHARE
 from hostsieve.functions.logits import has_valid_label
 from hostsieve.operators.sampling import hold_out
 from hostsieve.operators.splits import with_membership
@@ -20,6 +20,12 @@ def dataset_names(examples: DataFrame) -> list[str]:
     return sorted(row.dataset for row in examples.select("dataset").distinct().collect())
 
 
+def configured_length(dataset: str) -> int | None:
+    """How many tokens a model reads of the texts of a dataset; None if no limit is configured."""
+    kind, task = dataset.split("/")
+    return NAME_LENGTH if kind == NAME_KIND else MAX_LENGTHS.get(task, {}).get(kind)
+
+
 def labelled_examples(texts: DataFrame, output: str) -> DataFrame:
     """The texts with label 0 or 1, with their `dataset` name. The others are set aside in `bad_labels`."""
     write_table(texts.where(~has_valid_label()), f"{output}/bad_labels", DATASET, only_these_partitions=True)

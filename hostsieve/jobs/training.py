@@ -3,7 +3,7 @@
 import logging
 import math
 import random
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from functools import partial, reduce
 
@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hostsieve.conventions import NAME_LENGTH, SEED
-from hostsieve.jobs.examples import dataset_names, split_at_random
+from hostsieve.jobs.examples import dataset_name, dataset_names, split_at_random
 from hostsieve.learning.encoder import Encoder
 from hostsieve.learning.linear import Linear
-from hostsieve.learning.models import untrained
+from hostsieve.learning.models import Model, load_model, untrained
 from hostsieve.learning.optimizer import Settings
 from hostsieve.learning.runs import Run
 from hostsieve.learning.tokenizers import Tokenizer
@@ -23,6 +23,7 @@ from hostsieve.operators.vocabulary import build_vocabulary
 from hostsieve.runtime import concurrently, small_table
 from hostsieve.sources import files
 from hostsieve.sources.csv_files import write_csv
+from hostsieve.sources.tables import spread
 
 # Configurations give learning rates that suit large pretrained encoders; a linear model needs this many times more.
 LINEAR_RATE_FACTOR = 7500
@@ -53,32 +54,33 @@ _TRIALS_SCHEMA = (
 logger = logging.getLogger(__name__)
 
 
-def name_ending(tokenizer: Tokenizer, network: Linear | Encoder) -> str:
-    """What follows 'KIND/TASK' in the names of a run from scratch and of its dataset, such as '_char-encoder'."""
-    return f"_{tokenizer.strategy}-{type(network).__name__.lower()}"
-
-
 def train_from_scratch(
-    examples: DataFrame, network: Linear | Encoder, tokenizers: Sequence[Tokenizer], settings: Settings, output: str
+    examples: DataFrame,
+    network: Linear | Encoder,
+    tokenizers: Sequence[Tokenizer],
+    settings: Settings,
+    output: str,
+    max_length: Callable[[str], int | None] = lambda dataset: None,
 ) -> list[Run]:
     """Train a new model for each dataset of `examples` with each tokenizer, at most one per strategy.
 
-    An encoder of characters or n-grams gets a vocabulary of each dataset's 'train' rows.
+    Models read whole texts, or as many tokens as `max_length` gives for their dataset. An encoder of
+    characters or n-grams gets a vocabulary of its dataset's 'train' rows.
     """
     spark = examples.sparkSession
     output = files.qualified(spark, output)
     datasets = dataset_names(examples)
 
     def prepare(tokenizer: Tokenizer) -> tuple[DataFrame, list[Run]]:
-        ending, sized = name_ending(tokenizer, network), network
+        ending, sized = _name_ending(tokenizer, network), network
         rows = examples.withColumn("dataset", F.concat("dataset", F.lit(ending)))
         if isinstance(network, Encoder):
             if tokenizer.unit_size:
                 entries = build_vocabulary(rows.where("split_name = 'train'"), ["dataset"], tokenizer.unit_size)
                 tokenizer = tokenizer.with_vocabulary(entries, output)
             sized = replace(network, tokens=_embeddings(spark, tokenizer, output))
-        names = [dataset + ending for dataset in datasets]
-        return rows, [Run(name, untrained(name, tokenizer, sized, settings.seed), settings) for name in names]
+        readers = {dataset + ending: replace(tokenizer, max_length=max_length(dataset)) for dataset in datasets}
+        return rows, [Run(name, untrained(name, own, sized, settings.seed), settings) for name, own in readers.items()]
 
     copies, groups = zip(*concurrently(spark, [partial(prepare, tokenizer) for tokenizer in tokenizers]))
     runs = [run for group in groups for run in group]
@@ -86,6 +88,14 @@ def train_from_scratch(
     return runs
 
 
+def with_best_models(texts: DataFrame, runs: Sequence[Run]) -> tuple[DataFrame, dict[str, Model]]:
+    """For inference after `train_from_scratch`: texts marked for the runs' datasets, and the BEST checkpoints."""
+    endings = sorted({_name_ending(run.model.tokenizer, run.model.network) for run in runs})
+    names = F.transform(F.lit(endings).cast("array<string>"), lambda ending: F.concat(dataset_name(), ending))
+    models = {run.name: load_model(run.checkpoint("BEST"))[0] for run in runs}
+    return spread(texts, "example_id").withColumn("dataset", F.explode(names)), models
+
+
 def histories(spark: SparkSession, runs: Sequence[Run]) -> DataFrame:
     """Every epoch of finished runs; `is_best` marks the one that each BEST checkpoint holds."""
     epochs = [epoch | {"model_name": run.name, "is_best": epoch is run.best} for run in runs for epoch in run.history]
@@ -144,6 +154,11 @@ def search_settings(
     return report
 
 
+def _name_ending(tokenizer: Tokenizer, network: Linear | Encoder) -> str:
+    """What follows 'KIND/TASK' in the names of a run from scratch and of its dataset, such as '_char-encoder'."""
+    return f"_{tokenizer.strategy}-{type(network).__name__.lower()}"
+
+
 def _embeddings(spark: SparkSession, tokenizer: Tokenizer, output: str) -> int:
     if tokenizer.vocabulary is None:
         return MAX_EMBEDDINGS

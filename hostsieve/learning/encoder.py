@@ -141,8 +141,10 @@ class _Pass:
     def _attend(self, projected: np.ndarray) -> Flow:
         queries, keys, values = self._by_head(self._by_window(projected))
         scale = queries.shape[-1] ** -0.5
-        scores = keys @ queries.mT * scale + self.mask
-        attention = np.exp(scores - scores.max(axis=2, keepdims=True))
+        scores = keys @ (queries * scale).mT
+        scores += self.mask
+        scores -= scores.max(axis=2, keepdims=True)
+        attention = np.exp(scores, out=scores)
         attention /= attention.sum(axis=2, keepdims=True)
 
         def back(gradient: np.ndarray) -> np.ndarray:
@@ -169,7 +171,9 @@ class _Pass:
                 self.gradients[name] += np.vstack([values.T @ gradient, gradient.sum(axis=0)])
             return gradient @ matrix.T
 
-        return values @ matrix + bias, back
+        result = values @ matrix
+        result += bias
+        return result, back
 
     def _norm(self, name: str, values: np.ndarray) -> Flow:
         gain, bias = self.parts[name]

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hostsieve.conventions import NAME_KIND, NAME_TASKS, RECORD_KINDS, RECORD_TASKS
+from hostsieve.conventions import NAME_KIND, NAME_TASKS
 from hostsieve.functions.logits import has_valid_label
 from hostsieve.jobs import classifiers
 from hostsieve.learning.classifiers import attribute_ngrams
@@ -26,15 +26,6 @@ def train_ngram_classifier(spark: SparkSession, tables: str) -> DataFrame:
     return _scored_names(spark, tables, "ngram")
 
 
-def train_record_classifiers(spark: SparkSession, tables: str) -> DataFrame:
-    """A classifier of subwords for each set of DNS, registration and Geo-IP texts, with every example's score."""
-    is_record_set = F.col("task").isin(*RECORD_TASKS) & F.col("kind").isin(*RECORD_KINDS)
-    texts = read_table(spark, tables, "training_texts").where(is_record_set)
-    folder = job_folder(spark, "record-classifiers")
-    tokenizer = Tokenizer("subword").with_vocabulary(read_table(spark, tables, "subword_vocab"), folder)
-    return classifiers.train_classifiers(texts, tokenizer, folder).scored.select("example_id", "task", "kind", *_SCORES)
-
-
 def classify_raw_rdap_records(spark: SparkSession, tables: str) -> DataFrame:
     """From raw registration exports to a validated phishing classifier, with every record's score."""
     lines = read_spread(spark, tables, "rdap_lines")

@@ -5,19 +5,22 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hostsieve.conventions import NAME_KIND
+from hostsieve.conventions import DATASET, NAME_KIND, RECORD_KINDS, RECORD_TASKS
+from hostsieve.functions.logits import logit_margin, predicted_label, probability
 from hostsieve.jobs import job_matrix, training
-from hostsieve.jobs.examples import dataset_name, split_as_stored, split_at_random
+from hostsieve.jobs.examples import configured_length, split_as_stored, split_at_random
 from hostsieve.learning.encoder import Encoder
 from hostsieve.learning.inference import attribute_texts, score_texts
 from hostsieve.learning.linear import Linear
-from hostsieve.learning.models import Model, load_model
+from hostsieve.learning.models import Model
 from hostsieve.learning.optimizer import Settings
 from hostsieve.learning.tokenizers import Tokenizer
 from hostsieve.operators.configs import REQUIRED, resolve_jobs
 from hostsieve.operators.metrics import predictions
 from hostsieve.runtime import job_folder
-from hostsieve.sources.tables import read_spread, read_table
+from hostsieve.sources.tables import read_table
+
+RECORD_SETTINGS = Settings(learning_rate=0.25, epochs=3)
 
 # Encoders sized for CPUs. Attribution runs a model fifty times per text, so it takes the smaller one.
 COMPACT_ENCODER = Encoder(width=32, heads=2, layers=2, hidden=64)
@@ -67,6 +70,18 @@ def train_with_early_stopping(spark: SparkSession, tables: str) -> DataFrame:
     return training.histories(spark, runs).drop("model_name")
 
 
+def train_record_classifiers(spark: SparkSession, tables: str) -> DataFrame:
+    """A classifier of subword ids for each set of DNS, registration and Geo-IP texts, with every example's score."""
+    folder = job_folder(spark, "record-classifiers")
+    is_record_set = F.col("task").isin(*RECORD_TASKS) & F.col("kind").isin(*RECORD_KINDS)
+    examples = split_at_random(_texts(spark, tables).where(is_record_set), folder)
+    tokenizers = [_subword_tokenizer(spark, tables, folder)]
+    runs = training.train_from_scratch(examples, Linear(), tokenizers, RECORD_SETTINGS, folder, configured_length)
+    outputs = score_texts(*training.with_best_models(examples, runs), folder)
+    scored = outputs.select("example_id", *DATASET, "label", "split_name", probability(logit_margin()).alias("score"))
+    return scored.withColumn("prediction", predicted_label(F.col("score")))
+
+
 def train_custom_encoder(spark: SparkSession, tables: str) -> DataFrame:
     """The epochs of two-layer encoders trained from scratch on each set of names, under each tokenizer."""
     folder = job_folder(spark, "encoders")
@@ -109,6 +124,4 @@ def _texts_and_saved_encoders(
     examples = split_at_random(_texts(spark, tables), folder)
     tokenizer = _subword_tokenizer(spark, tables, folder)
     runs = training.train_from_scratch(examples, network, [tokenizer], ENCODER_SETTINGS, folder)
-    dataset = F.concat(dataset_name(), F.lit(training.name_ending(tokenizer, network)))
-    texts = read_spread(spark, tables, "training_texts").withColumn("dataset", dataset).drop("task", "kind")
-    return texts, {run.name: load_model(run.checkpoint("BEST"))[0] for run in runs}, folder
+    return *training.with_best_models(_texts(spark, tables), runs), folder

@@ -1,4 +1,4 @@
-"""The Spark ML classifiers: held-out quality, what they may see, and saving and loading."""
+"""Classifiers of names and records: held-out quality, what they may see, and saving and loading."""
 
 import math
 from collections import Counter
@@ -8,7 +8,7 @@ import pytest
 from hostsieve.jobs.classifiers import classify_registrations, train_classifiers
 from hostsieve.learning import classifiers as learning
 from hostsieve.learning.tokenizers import Tokenizer
-from hostsieve.plans import classifiers, streams
+from hostsieve.plans import classifiers, streams, training
 from hostsieve.sources.run_logs import read_logs
 from hostsieve.sources.tables import read_table
 from tests.brute_force import records, subwords
@@ -50,7 +50,7 @@ def test_name_classifiers_rank_held_out_names(spark, tables, query, least_auc):
 
 def test_record_classifiers_rank_held_out_texts(spark, tables):
     used = examples(tables, lambda row: row["task"] != "dga" and row["kind"] in ("dns", "rdap", "geo"))
-    rows = scored_examples(classifiers.train_record_classifiers(spark, tables), used)
+    rows = scored_examples(training.train_record_classifiers(spark, tables), used)
     for dataset in grouped(rows, "task", "kind").values():
         assert len(validation(dataset)) == math.ceil(len(dataset) / 5)
     assert len(rows) < 1000 or pair_auc(validation(rows)) >= 0.78
