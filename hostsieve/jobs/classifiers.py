@@ -78,8 +78,8 @@ def classify_registrations(rdap_lines: DataFrame, task: str, output: str, seed:
     """
     output = files.qualified(rdap_lines.sparkSession, output)
     built = build_record_dataset(rdap_lines, "rdap", task, output, seed)
-    texts = built.examples.toDF("example_id", "label", "input_text").withColumn("dataset", F.lit(f"rdap/{task}"))
-    examples = hold_out(texts, "example_id", ["dataset"], seed=seed)
+    texts = built.examples.withColumnsRenamed({"line_id": "example_id", "input_string": "input_text"})
+    examples = hold_out(texts, "example_id", ["task"], seed=seed).withColumn("dataset", F.lit(f"rdap/{task}"))
     fitted = _validated(fit_classifiers(examples, lambda _: Tokenizer("word"), output), output)
     for path in fitted.paths.values():
         steps = metrics.thresholds(fitted.scored.where("split_name = 'val'"), ["dataset"])

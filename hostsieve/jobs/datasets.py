@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from hostsieve.conventions import BENIGN_FEED, BENIGN_NAME_FEEDS, DATASET, SEED
 from hostsieve.operators import rendering
-from hostsieve.operators.fields import compare_feeds, record_fields, tally_fields, with_tasks
+from hostsieve.operators.fields import compare_exports, record_fields, with_tasks
 from hostsieve.operators.missingness import decide_drops, remaining_fields, survives
 from hostsieve.operators.sampling import balance, mark_drawn, number_randomly, sample_exactly, shuffled
 from hostsieve.runtime import checkpoint, concurrently
@@ -25,7 +25,7 @@ BENIGN_QUOTA = 50_000
 
 
 class RecordDataset(NamedTuple):
-    """The written `examples` as (line_id, label, input_string), and the fields that they leave out."""
+    """The written `examples` as (task, line_id, label, input_string), and the fields that they leave out."""
 
     examples: DataFrame
     dropped_fields: DataFrame
@@ -81,7 +81,7 @@ def build_record_dataset(record_lines: DataFrame, kind: str, task: str, output:
     One scan decides on the fields and a second one renders.
     """
     lines = record_lines.where(F.col("feed").isin(BENIGN_FEED, task))
-    decided = decide_drops(compare_feeds(tally_fields({kind: lines}), [task]))
+    decided = decide_drops(compare_exports({kind: lines}, [task]))
     remaining = remaining_fields(decided)[kind, task]
 
     dropped = set(rendering.SHOWN_FIELDS[kind]) - set(remaining)
@@ -91,7 +91,7 @@ def build_record_dataset(record_lines: DataFrame, kind: str, task: str, output:
     kept = F.when(F.col("line_class") == "record", has_a_field)
     screened = with_tasks(checkpoint(rendering.without_record_lines(rendered.withColumn("kept", kept))), [task])
 
-    examples = screened.where("kept").select("line_id", "label", "input_string")
+    examples = screened.where("kept").select("task", "line_id", "label", "input_string")
     dropped_fields = decided.where("dropped").select("field", "decision", "benign_present", "threat_present")
     counts = screened.groupBy("feed", "label").agg(
         F.expr("count_if(kept) AS written"),

@@ -7,6 +7,7 @@ from hostsieve.conventions import DATASET, MAX_LENGTHS, NAME_KIND, NAME_LENGTH,
 from hostsieve.functions.logits import has_valid_label
 from hostsieve.operators.sampling import hold_out
 from hostsieve.operators.splits import with_membership
+from hostsieve.runtime import checkpoint
 from hostsieve.sources.tables import write_table
 
 
@@ -41,4 +42,4 @@ def split_at_random(texts: DataFrame, output: str, share: float = VALIDATION_SHA
 def split_as_stored(texts: DataFrame, splits: DataFrame, output: str) -> DataFrame:
     """Examples split by saved index lists. One that is listed for both training and validation only validates."""
     listed = with_membership(labelled_examples(texts, output), splits).where("is_train OR is_val")
-    return listed.withColumn("split_name", F.expr("IF(is_val, 'val', 'train')")).drop("is_train", "is_val")
+    return checkpoint(listed.withColumn("split_name", F.expr("IF(is_val, 'val', 'train')")).drop("is_train", "is_val"))

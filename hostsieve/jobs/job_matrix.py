@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 
 from hostsieve.conventions import DATASET, NAME_KIND, SEED
 from hostsieve.functions.logits import has_valid_label
-from hostsieve.jobs.training import LINEAR_RATE_FACTOR, train_from_scratch
-from hostsieve.learning.encoder import Encoder
+from hostsieve.jobs.training import LINEAR_RATE_FACTOR
 from hostsieve.learning.linear import Linear
 from hostsieve.learning.models import MODEL_SUFFIX, Model, load_model, root_of, untrained
 from hostsieve.learning.optimizer import SCHEDULES, Settings
@@ -67,21 +66,6 @@ def saved_start(path: str) -> Start:
     return start
 
 
-def shared_start(subwords: DataFrame, network: Encoder, settings: Settings) -> Start:
-    """Jobs fine-tune one encoder that is first trained on all the examples that no job validates on."""
-
-    def start(examples: DataFrame, output: str) -> Model:
-        unseen = examples.groupBy("example_id", "label", "input_text").agg(F.max("split_name").alias("split_name"))
-        pooled = unseen.where("split_name = 'train'").withColumn("dataset", F.lit("base/all"))
-        if pooled.isEmpty():
-            raise ValueError("every example validates some job, so none is left for the shared encoder")
-        tokenizer = Tokenizer("subword").with_vocabulary(subwords, output)
-        (run,) = train_from_scratch(pooled, network, [tokenizer], settings, output)
-        return load_model(run.checkpoint("FINAL"))[0]
-
-    return start
-
-
 def named_sets(jobs: DataFrame) -> DataFrame:
     """The CSV training sets at the `data_path` of the runnable jobs, in the shape of `training_texts`."""
     named = jobs.where("problem IS NULL").select(*DATASET, "data_path").distinct().take(MAX_JOBS)

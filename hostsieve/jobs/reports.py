@@ -57,7 +57,8 @@ def evaluate_outputs(outputs: DataFrame, splits: DataFrame, output: str) -> Data
     fails if the area under the stored points isn't the AUC that was found by counting pairs.
     """
     model = ["model_name"]
-    validation = lookup(outputs, listed_ids(splits, "val"), ["example_id"], "left_semi")
+    listed = lookup(outputs, listed_ids(splits, "val"), ["example_id"], "left_semi")
+    validation = checkpoint(listed.select(*model, "label", "logit_benign", "logit_malicious"))
     steps = metrics.thresholds(metrics.usable_outputs(validation), model)
     unusable = validation.groupBy(*model).agg(F.count_if(~metrics.is_usable()).alias("unusable_outputs"))
 

@@ -5,7 +5,8 @@ import math
 import random
 from collections.abc import Callable, Sequence
 from dataclasses import replace
-from functools import partial, reduce
+from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,29 +72,27 @@ def train_from_scratch(
     output = files.qualified(spark, output)
     datasets = dataset_names(examples)
 
-    def prepare(tokenizer: Tokenizer) -> tuple[DataFrame, list[Run]]:
+    def prepare(tokenizer: Tokenizer) -> list[Run]:
         ending, sized = _name_ending(tokenizer, network), network
-        rows = examples.withColumn("dataset", F.concat("dataset", F.lit(ending)))
         if isinstance(network, Encoder):
             if tokenizer.unit_size:
-                entries = build_vocabulary(rows.where("split_name = 'train'"), ["dataset"], tokenizer.unit_size)
+                fitted = _copies(examples.where("split_name = 'train'"), [ending])
+                entries = build_vocabulary(fitted, ["dataset"], tokenizer.unit_size)
                 tokenizer = tokenizer.with_vocabulary(entries, output)
             sized = replace(network, tokens=_embeddings(spark, tokenizer, output))
         readers = {dataset + ending: replace(tokenizer, max_length=max_length(dataset)) for dataset in datasets}
-        return rows, [Run(name, untrained(name, own, sized, settings.seed), settings) for name, own in readers.items()]
+        return [Run(name, untrained(name, own, sized, settings.seed), settings) for name, own in readers.items()]
 
-    copies, groups = zip(*concurrently(spark, [partial(prepare, tokenizer) for tokenizer in tokenizers]))
-    runs = [run for group in groups for run in group]
-    train(reduce(DataFrame.union, copies), runs, output)
+    runs = list(chain(*concurrently(spark, [partial(prepare, tokenizer) for tokenizer in tokenizers])))
+    train(_copies(examples, [_name_ending(tokenizer, network) for tokenizer in tokenizers]), runs, output)
     return runs
 
 
 def with_best_models(texts: DataFrame, runs: Sequence[Run]) -> tuple[DataFrame, dict[str, Model]]:
     """For inference after `train_from_scratch`: texts marked for the runs' datasets, and the BEST checkpoints."""
-    endings = sorted({_name_ending(run.model.tokenizer, run.model.network) for run in runs})
-    names = F.transform(F.lit(endings).cast("array<string>"), lambda ending: F.concat(dataset_name(), ending))
+    endings = [_name_ending(run.model.tokenizer, run.model.network) for run in runs]
     models = {run.name: load_model(run.checkpoint("BEST"))[0] for run in runs}
-    return spread(texts, "example_id").withColumn("dataset", F.explode(names)), models
+    return _copies(spread(texts, "example_id").withColumn("dataset", dataset_name()), endings), models
 
 
 def histories(spark: SparkSession, runs: Sequence[Run]) -> DataFrame:
@@ -159,6 +158,12 @@ def _name_ending(tokenizer: Tokenizer, network: Linear | Encoder) -> str:
     return f"_{tokenizer.strategy}-{type(network).__name__.lower()}"
 
 
+def _copies(texts: DataFrame, endings: Sequence[str]) -> DataFrame:
+    """Each tokenizer encodes a copy of its own, whose `dataset` name has its ending."""
+    distinct = F.lit(sorted(set(endings))).cast("array<string>")
+    return texts.withColumn("dataset", F.explode(F.transform(distinct, lambda ending: F.concat("dataset", ending))))
+
+
 def _embeddings(spark: SparkSession, tokenizer: Tokenizer, output: str) -> int:
     if tokenizer.vocabulary is None:
         return MAX_EMBEDDINGS

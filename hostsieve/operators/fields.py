@@ -93,7 +93,7 @@ def with_tasks(rows: DataFrame, tasks: Sequence[str], benign_feeds: Sequence[str
     )
 
 
-def compare_feeds(tally: DataFrame, tasks: Sequence[str] = RECORD_TASKS) -> DataFrame:
+def compare_feeds(tally: DataFrame, tasks: Sequence[str]) -> DataFrame:
     """Per kind, task and field: `records`, `present` and `filled` of the benign and the threat feed."""
     sides = (("benign", 0), ("threat", 1))
     counts = [
@@ -109,6 +109,12 @@ def compare_feeds(tally: DataFrame, tasks: Sequence[str] = RECORD_TASKS) -> Data
     return compared.where("field IS NOT NULL").join(F.broadcast(sizes), ["kind", "task"])
 
 
+def compare_exports(exports: Mapping[str, DataFrame], tasks: Sequence[str] = RECORD_TASKS) -> DataFrame:
+    """`compare_feeds` straight from exports given by kind, reading only the feeds of the tasks."""
+    used = {kind: lines.where(F.col("feed").isin(BENIGN_FEED, *tasks)) for kind, lines in exports.items()}
+    return compare_feeds(tally_fields(used), tasks)
+
+
 def _one_per_name(fields: Column) -> Column:
     """Keys with dots can spell one path twice, as in {"a.b": 1, "a": {"b": 2}}; a filled one is kept."""
 

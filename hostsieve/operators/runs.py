@@ -9,6 +9,7 @@ from hostsieve.functions import run_paths
 from hostsieve.functions.numbers import finite, is_finite
 from hostsieve.operators.joins import lookup
 from hostsieve.operators.ordering import lowest, row_numbers, running, total
+from hostsieve.runtime import checkpoint
 
 LOSSES = ("train_loss", "val_loss")
 QUALITY_METRICS = ("val_acc", "val_precision", "val_recall", "val_f1")
@@ -61,7 +62,8 @@ def leaderboard(logs: DataFrame) -> DataFrame:
         *[f"best.{metric}" for metric in ("val_f1", *others)],
         "minutes",
     )
-    return rank_and_front(competitors, ["kind", "task"], "val_f1", "minutes").withColumnRenamed("rank", "f1_rank")
+    ranked = rank_and_front(checkpoint(competitors), ["kind", "task"], "val_f1", "minutes")
+    return ranked.withColumnRenamed("rank", "f1_rank")
 
 
 def rank_and_front(rows: DataFrame, groups: Sequence[str], gain: str, cost: str) -> DataFrame:

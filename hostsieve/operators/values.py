@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from hostsieve.conventions import BENIGN_FEED
 from hostsieve.functions.json_spelling import canonical_json, flattened, from_record, value_at
 from hostsieve.functions.strings import WHITE_SPACE
-from hostsieve.operators.fields import compare_feeds, tally_fields
+from hostsieve.operators.fields import compare_exports
 from hostsieve.operators.missingness import decide_drops
 from hostsieve.operators.ordering import top_per_group
 
@@ -60,7 +60,7 @@ def singleton_fields(rdap_lines: DataFrame, prefix: str) -> DataFrame:
 def sparse_top_values(rdap_lines: DataFrame, task: str, count: int) -> DataFrame:
     """The `count` most common values per feed of each field that is too sparse for a task."""
     lines = rdap_lines.where(F.col("feed").isin(BENIGN_FEED, task))
-    decided = decide_drops(compare_feeds(tally_fields({"rdap": lines}), [task]))
+    decided = decide_drops(compare_exports({"rdap": lines}, [task]))
     # The sparse fields can be countless, but each of the others fills 30% of a feed's records.
     dense: Collection[str] = {row.field for row in decided.where("NOT sparse").select("field").collect()}
 

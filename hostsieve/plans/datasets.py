@@ -94,7 +94,7 @@ def apply_stored_splits(spark: SparkSession, tables: str) -> DataFrame:
 
 def _record_dataset(spark: SparkSession, tables: str, kind: str, task: str) -> DataFrame:
     lines = read_spread(spark, tables, f"{kind}_lines")
-    return datasets.build_record_dataset(lines, kind, task, job_folder(spark, f"{kind}-sets")).examples
+    return datasets.build_record_dataset(lines, kind, task, job_folder(spark, f"{kind}-sets")).examples.drop("task")
 
 
 def _labelled(spark: SparkSession, tables: str) -> DataFrame:

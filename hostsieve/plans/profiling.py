@@ -118,4 +118,4 @@ def _exports(spark: SparkSession, tables: str, kinds: tuple[str, ...] = NESTED_K
 
 
 def _compared(spark: SparkSession, tables: str, kinds: tuple[str, ...] = NESTED_KINDS) -> DataFrame:
-    return fields.compare_feeds(fields.tally_fields(_exports(spark, tables, kinds)))
+    return fields.compare_exports(_exports(spark, tables, kinds))

@@ -1,7 +1,5 @@
 """Training epoch by epoch: configured jobs, a search for settings, early stopping and transformer encoders."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,9 +25,6 @@ COMPACT_ENCODER = Encoder(width=32, heads=2, layers=2, hidden=64)
 TINY_ENCODER = Encoder(width=16, heads=1, layers=1, hidden=32)
 ENCODER_SETTINGS = Settings(learning_rate=0.006, epochs=3)
 
-# Configured learning rates suit large pretrained encoders; a compact one needs this many times more.
-COMPACT_RATE_FACTOR = 150
-
 
 def resolve_job_configs(spark: SparkSession, tables: str) -> DataFrame:
     """Each job's settings after its overrides are merged into its base, and whether it can run."""
@@ -44,18 +39,6 @@ def run_job_matrix(spark: SparkSession, tables: str) -> DataFrame:
     return job_matrix.run_jobs(jobs, _texts(spark, tables), start, job_folder(spark, "jobs")).drop("problem")
 
 
-def finetune_pretrained_encoder(spark: SparkSession, tables: str) -> DataFrame:
-    """Every configured job run by fine-tuning one saved encoder.
-
-    The tables hold no published weights, so that encoder is first trained on the jobs' pooled training rows.
-    """
-    jobs = resolve_jobs(read_table(spark, tables, "job_configs"))
-    subwords = read_table(spark, tables, "subword_vocab")
-    start = job_matrix.shared_start(subwords, COMPACT_ENCODER, replace(ENCODER_SETTINGS, epochs=1))
-    folder = job_folder(spark, "fine-tuning")
-    return job_matrix.run_jobs(jobs, _texts(spark, tables), start, folder, COMPACT_RATE_FACTOR)
-
-
 def hyperparameter_search(spark: SparkSession, tables: str) -> DataFrame:
     """Twenty random training settings for the classifier of machine-made names, with the best one marked."""
     subwords = read_table(spark, tables, "subword_vocab")

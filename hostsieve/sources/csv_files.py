@@ -20,12 +20,21 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# With this non-character as the spelling of null, an empty cell is null but a quoted empty text stays empty.
+_NO_TEXT = "\ufdd0"
+
 
 def csv_reader(spark: SparkSession) -> DataFrameReader:
     """A reader that keeps line breaks inside values and checks the header of every file."""
     return spark.read.format("csv").options(**_DIALECT, multiLine=True, enforceSchema=False)
 
 
+def read_csv(spark: SparkSession, path: str, **options) -> DataFrame:
+    """CSV files with text columns. A large file is shared among tasks unless some quoted value spans lines."""
+    open_quotes = spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1)
+    return csv_reader(spark).options(multiLine=not open_quotes.isEmpty(), **options).load(path)
+
+
 def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Store `rows` as UTF-8 CSV files with headers, in place of an earlier version."""
     to_folder_names(rows, partition_by).write.mode("overwrite").options(**_DIALECT).partitionBy(*partition_by).csv(path)
@@ -34,7 +43,7 @@ def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> N
 def read_domain_lists(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
     """Lists by feed name as (entry_id, feed, domain_name); their further columns are ignored."""
     lists = [
-        with_file_part(csv_reader(spark).load(path)).select(F.lit(feed).alias("feed"), "domain_name", FILE_PART)
+        with_file_part(read_csv(spark, path)).select(F.lit(feed).alias("feed"), "domain_name", FILE_PART)
         for feed, path in paths.items()
     ]
     return number_in_file_order(reduce(DataFrame.union, lists), "entry_id", first_by=["feed"])
@@ -43,7 +52,7 @@ def read_domain_lists(spark: SparkSession, paths: Mapping[str, str]) -> DataFram
 def read_training_set(spark: SparkSession, path: str, kind: str) -> DataFrame:
     """Exactly the text column of a kind and the label, as an 8-bit integer."""
     column = text_column(kind)
-    return _training_set(spark, path).select(column, F.col("label").try_cast("tinyint"))
+    return read_csv(spark, path, nullValue=_NO_TEXT).select(column, F.col("label").try_cast("tinyint"))
 
 
 def read_training_sets(spark: SparkSession, paths: Mapping[tuple[str, str], str]) -> DataFrame:
@@ -53,7 +62,7 @@ def read_training_sets(spark: SparkSession, paths: Mapping[tuple[str, str], str]
     sets = []
     for (task, kind), path in paths.items():
         column = text_column(kind)
-        rows = with_file_part(_training_set(spark, path))
+        rows = with_file_part(read_csv(spark, path, nullValue=_NO_TEXT))
         label = F.col("label") if "label" in rows.columns else F.lit(None)
         sets.append(
             rows.select(
@@ -65,8 +74,3 @@ def read_training_sets(spark: SparkSession, paths: Mapping[tuple[str, str], str]
             )
         )
     return number_in_file_order(reduce(DataFrame.union, sets), "example_id", first_by=["task", "kind"])
-
-
-def _training_set(spark: SparkSession, path: str) -> DataFrame:
-    """With a non-character as the spelling of null, an empty cell stays null and a quoted empty text stays empty."""
-    return csv_reader(spark).option("nullValue", "\ufdd0").load(path)

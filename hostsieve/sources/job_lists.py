@@ -1,6 +1,8 @@
 """A list of training jobs written by hand, as a JSON or YAML file."""
 
 import json
+import re
+import string
 from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,4 +29,9 @@ def _from_yaml(content: bytes) -> dict:
         import yaml
     except ImportError as error:
         raise RuntimeError("reading YAML needs PyYAML; install it, or write the list as JSON") from error
-    return yaml.safe_load(content)
+
+    class Loader(yaml.SafeLoader):
+        """Also reads 3e-5 as a number, which YAML 1.1 takes for text."""
+
+    Loader.add_implicit_resolver("tag:yaml.org,2002:float", re.compile(r"\d+(\.\d*)?[eE][-+]?\d+$"), string.digits)
+    return yaml.load(content, Loader)

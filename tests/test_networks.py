@@ -1,15 +1,11 @@
 """The arithmetic inside tasks: forward passes, gradients, attributions and schedules."""
 
-import json
-import math
-
 import numpy as np
 import pytest
 
 from hostsieve.learning.encoder import Encoder
 from hostsieve.learning.linear import Linear
 from hostsieve.learning.optimizer import Settings
-from hostsieve.learning.pretrained import import_encoder
 
 SMALL = {"tokens": 7, "window": 4, "width": 6, "heads": 2, "hidden": 5}
 NETWORKS = [Linear(bits=5), Encoder(**SMALL), Encoder(**SMALL, activation="gelu")]
@@ -62,53 +58,3 @@ def test_attributions_add_up_to_the_change_from_the_baseline():
 def test_the_learning_rate_warms_up_and_then_follows_its_schedule(schedule, rates):
     settings = Settings(learning_rate=2, warmup_ratio=0.2, schedule=schedule)
     assert [settings.rate(progress) for progress in (0.1, 0.2, 0.4, 1)] == pytest.approx(rates)
-
-
-def test_a_published_encoder_is_imported_with_its_function_intact(spark, tmp_path):
-    # A made-up one-layer checkpoint in the published layout, with random weights.
-    rng, layer = np.random.default_rng(0), "encoder.layer.0."
-    dense = {f"attention.self.{name}": (4, 4) for name in ("query", "key", "value")}
-    dense |= {"attention.output.dense": (4, 4), "intermediate.dense": (6, 4), "output.dense": (4, 6)}
-    modules = {layer + name: shape for name, shape in dense.items()} | {"embeddings.LayerNorm": (4,)}
-    modules |= {f"{layer}attention.output.LayerNorm": (4,), f"{layer}output.LayerNorm": (4,)}
-    tensors = {f"{name}.weight": rng.normal(size=shape) for name, shape in modules.items()}
-    tensors |= {f"{name}.bias": rng.normal(size=shape[0]) for name, shape in modules.items()}
-    tables = {name: rng.normal(size=(5, 4)) for name in ("word", "position", "token_type")}
-    tensors |= {f"embeddings.{name}_embeddings.weight": table for name, table in tables.items()}
-
-    index, numbers = {}, b""
-    for name, tensor in tensors.items():
-        extent = [len(numbers), len(numbers) + tensor.nbytes]
-        index[f"bert.{name}"] = {"dtype": "F64", "shape": tensor.shape, "data_offsets": extent}
-        numbers += tensor.tobytes()
-    header = json.dumps(index).encode()
-    (tmp_path / "model.safetensors").write_bytes(len(header).to_bytes(8, "little") + header + numbers)
-    config = {"num_attention_heads": 2, "num_hidden_layers": 1, "intermediate_size": 6, "hidden_act": "gelu"}
-    (tmp_path / "config.json").write_text(json.dumps(config))
-    (tmp_path / "vocab.txt").write_text("[PAD]\n[UNK]\n[CLS]\n[SEP]\nword\n")
-
-    def affine(name, values):
-        return values @ tensors[f"{layer}{name}.weight"].T + tensors[f"{layer}{name}.bias"]
-
-    def norm(name, values):
-        standard = (values - values.mean(1, keepdims=True)) / values.std(1, keepdims=True)
-        return standard * tensors[f"{name}.LayerNorm.weight"] + tensors[f"{name}.LayerNorm.bias"]
-
-    text = [2, 4, 3]
-    state = norm("embeddings", tables["word"][text] + tables["position"][:3] + tables["token_type"][0])
-    projected = [np.hsplit(affine(f"attention.self.{name}", state), 2) for name in ("query", "key", "value")]
-    heads = []
-    for queries, keys, values in zip(*projected):
-        attention = np.exp(queries @ keys.T / math.sqrt(2))
-        heads.append(attention / attention.sum(1, keepdims=True) @ values)
-    state = norm(f"{layer}attention.output", state + affine("attention.output.dense", np.hstack(heads)))
-    inner = affine("intermediate.dense", state)
-    inner = inner * (1 + np.vectorize(math.erf)(inner / math.sqrt(2))) / 2
-    state = norm(f"{layer}output", state + affine("output.dense", inner))
-
-    model = import_encoder(spark, str(tmp_path), str(tmp_path))
-    head = model.network.parts(model.weights)["head"]
-    logits, _ = model.network.forward(model.weights, *laid_out([text]))
-    assert logits[0] == pytest.approx(state.mean(0) @ head[:-1] + head[-1], abs=1e-3)
-    entries = model.tokenizer.entries(spark, str(tmp_path))
-    assert entries.where("token = 'word'").first().token_id == 4

@@ -1,0 +1,102 @@
+"""Importing and fine-tuning published encoders. The checkpoints are made up: one layer of random weights."""
+
+import json
+import math
+
+import numpy as np
+import pytest
+
+from hostsieve.jobs.job_matrix import run_jobs, saved_start
+from hostsieve.learning.pretrained import import_encoder
+from hostsieve.operators.configs import resolve_jobs
+from hostsieve.sources.tables import read_table
+from tests.brute_force.subwords import vocabulary
+
+WIDTH, HIDDEN, HEADS = 8, 12, 2
+LAYER = "encoder.layer.0."
+
+# How DistilBERT spells the names that BERT uses.
+DISTILLED_NAMES = {
+    "encoder.": "transformer.",
+    "self.query": "q_lin",
+    "self.key": "k_lin",
+    "self.value": "v_lin",
+    "attention.output.dense": "attention.out_lin",
+    "attention.output.LayerNorm": "sa_layer_norm",
+    "intermediate.dense": "ffn.lin1",
+    "output.dense": "ffn.lin2",
+    "output.LayerNorm": "output_layer_norm",
+}
+CONFIGS = {
+    "bert": {"num_attention_heads": HEADS, "num_hidden_layers": 1, "intermediate_size": HIDDEN, "hidden_act": "gelu"},
+    "distilbert": {"n_heads": HEADS, "n_layers": 1, "hidden_dim": HIDDEN, "activation": "gelu"},
+}
+
+
+def publish(folder, family, tokens):
+    """Write a checkpoint in the published layout, and return its tensors under BERT's names."""
+    rng = np.random.default_rng(0)
+    shapes = {f"attention.{name}": (WIDTH, WIDTH) for name in ("self.query", "self.key", "self.value", "output.dense")}
+    shapes |= {"intermediate.dense": (HIDDEN, WIDTH), "output.dense": (WIDTH, HIDDEN)}
+    shapes |= {"attention.output.LayerNorm": (WIDTH,), "output.LayerNorm": (WIDTH,)}
+    shapes = {LAYER + name: shape for name, shape in shapes.items()} | {"embeddings.LayerNorm": (WIDTH,)}
+    tensors = {f"{name}.weight": rng.normal(len(shape) == 1, 0.3, shape) for name, shape in shapes.items()}
+    tensors |= {f"{name}.bias": rng.normal(0, 0.1, shape[0]) for name, shape in shapes.items()}
+    for name, rows in {"word": len(tokens), "position": 32, **({"token_type": 2} if family == "bert" else {})}.items():
+        tensors[f"embeddings.{name}_embeddings.weight"] = rng.normal(0, 0.02, (rows, WIDTH))
+
+    index, numbers = {}, b""
+    for name, tensor in tensors.items():
+        for usual, distilled in DISTILLED_NAMES.items() if family == "distilbert" else ():
+            name = name.replace(usual, distilled)
+        extent = [len(numbers), len(numbers) + tensor.nbytes]
+        index[f"{family}.{name}"] = {"dtype": "F64", "shape": tensor.shape, "data_offsets": extent}
+        numbers += tensor.tobytes()
+    header = json.dumps(index).encode()
+    (folder / "model.safetensors").write_bytes(len(header).to_bytes(8, "little") + header + numbers)
+    (folder / "config.json").write_text(json.dumps(CONFIGS[family] | {"model_type": family}))
+    (folder / "vocab.txt").write_text("\n".join(tokens), "utf-8")
+    return tensors
+
+
+def encoded(tensors, ids):
+    """The output of a published encoder for one text, written out step by step."""
+
+    def affine(name, values):
+        return values @ tensors[f"{LAYER}{name}.weight"].T + tensors[f"{LAYER}{name}.bias"]
+
+    def norm(name, values):
+        standard = (values - values.mean(1, keepdims=True)) / values.std(1, keepdims=True)
+        return standard * tensors[f"{name}.LayerNorm.weight"] + tensors[f"{name}.LayerNorm.bias"]
+
+    def table(name):
+        return tensors.get(f"embeddings.{name}_embeddings.weight", [0])
+
+    state = norm("embeddings", table("word")[ids] + table("position")[: len(ids)] + table("token_type")[0])
+    projected = [np.hsplit(affine(f"attention.self.{name}", state), HEADS) for name in ("query", "key", "value")]
+    heads = []
+    for queries, keys, values in zip(*projected):
+        attention = np.exp(queries @ keys.T / math.sqrt(WIDTH / HEADS))
+        heads.append(attention / attention.sum(1, keepdims=True) @ values)
+    state = norm(f"{LAYER}attention.output", state + affine("attention.output.dense", np.hstack(heads)))
+    inner = affine("intermediate.dense", state)
+    inner = inner * (1 + np.vectorize(math.erf)(inner / math.sqrt(2))) / 2
+    return norm(f"{LAYER}output", state + affine("output.dense", inner))
+
+
+@pytest.mark.parametrize("family", CONFIGS)
+def test_an_encoder_is_imported_with_its_function_intact(spark, tmp_path, family):
+    tensors = publish(tmp_path, family, ["[PAD]", "[UNK]", "[CLS]", "[SEP]", "word"])
+    model, ids = import_encoder(spark, str(tmp_path), str(tmp_path)), np.array([2, 4, 3])
+    head = model.network.parts(model.weights)["head"]
+    logits, _ = model.network.forward(model.weights, ids, np.array([len(ids)]))
+    assert logits[0] == pytest.approx(encoded(tensors, ids).mean(0) @ head[:-1] + head[-1], abs=1e-3)
+    assert model.tokenizer.entries(spark, str(tmp_path)).where("token = 'word'").first().token_id == 4
+
+
+def test_a_job_fine_tunes_an_imported_encoder(spark, sample, tmp_path):
+    publish(tmp_path, "bert", list(vocabulary(sample)))
+    settings = ["train.learning_rate=0.01", "train.batch_size=16", "train.epochs=3"]
+    job = resolve_jobs(read_table(spark, sample, "job_configs").where("job_id = 1"), settings)
+    texts = read_table(spark, sample, "training_texts")
+    assert run_jobs(job, texts, saved_start(str(tmp_path)), f"{tmp_path}/output", rate_factor=1).first().accuracy >= 0.7

@@ -58,14 +58,16 @@ def test_checkpoint_sizes_come_from_a_folder(spark, tmp_path):
     assert_same_rows(sizes.select("ckpt_path", "size_text"), [("models/dns/a b_BEST.pt", "0.50")])
 
 
-def test_lines_are_numbered_in_file_order_however_files_are_split(spark, tmp_path):
+@pytest.mark.parametrize("read, header", [(read_exports, []), (read_domain_lists, ["domain_name"])])
+def test_a_large_file_is_split_among_tasks_and_numbered_in_order(spark, tmp_path, read, header):
     lines = [f"line {number}" for number in range(3000)]
-    (tmp_path / "export.jsonl").write_text("\n".join(lines))
+    (tmp_path / "feed").write_text("\n".join(header + lines))
     spark.conf.set("spark.sql.files.maxPartitionBytes", 4000)
     try:
-        numbered = read_exports(spark, {"benign": str(tmp_path / "export.jsonl")})
+        numbered = read(spark, {"benign": str(tmp_path / "feed")})
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert numbered.rdd.getNumPartitions() > 1
     assert_same_rows(numbered, [(number, "benign", line) for number, line in enumerate(lines, 1)])
 
 

@@ -22,6 +22,7 @@ from hostsieve.learning.tokenizers import Tokenizer
 from hostsieve.operators import metrics
 from hostsieve.operators.configs import resolve_jobs
 from hostsieve.plans import training
+from hostsieve.sources.job_lists import read_job_list
 from hostsieve.sources.run_logs import read_logs
 from hostsieve.sources.tables import read_table
 from tests.brute_force import subwords
@@ -89,9 +90,15 @@ def test_job_configurations_are_merged(spark, tables):
     assert_same_rows(training.resolve_job_configs(spark, tables), resolved_jobs(tables))
 
 
-@pytest.mark.parametrize("query", [training.run_job_matrix, training.finetune_pretrained_encoder])
-def test_every_job_is_done_or_rejected(spark, tables, query):
-    outcomes = {row.job_id: row for row in query(spark, tables).collect()}
+def test_a_yaml_list_gives_one_job_per_override(spark, tmp_path):
+    pytest.importorskip("yaml")
+    (tmp_path / "list.yaml").write_text("train: {learning_rate: 3e-5}\njobs: [{}, {train: {learning_rate: 0.5}}]")
+    jobs = resolve_jobs(read_job_list(spark, f"{tmp_path}/list.yaml"), ["train.epochs=7"])
+    assert_same_rows(jobs.select("job_id", "learning_rate", "epochs"), [(1, 3e-5, 7), (2, 0.5, 7)])
+
+
+def test_every_job_is_done_or_rejected(spark, tables):
+    outcomes = {row.job_id: row for row in training.run_job_matrix(spark, tables).collect()}
     for job in resolved_jobs(tables):
         outcome, size = outcomes.pop(job["job_id"]), labelled_count(tables, job["task"], job["kind"])
         held_out = math.ceil(size * Fraction(str(job["val_split"]))) if job["runnable"] else 0
