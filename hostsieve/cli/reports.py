@@ -1,7 +1,7 @@
 """Commands that report on datasets, models and runs, in batch or as streams."""
 
 import inspect
-from argparse import Action, Namespace
+from argparse import Action, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,7 +57,9 @@ def add_commands(commands: Action) -> None:
             parser.add_argument("--suffix", default=MODEL_SUFFIX, help="how checkpoint files end")
 
     parser = add_command(commands, query)
-    parser.add_argument("name", choices=ready_made_queries(), metavar="NAME", help="one of %(choices)s")
+    parser.add_argument("name", choices=ready_made_queries(), metavar="NAME", help="one of those below")
+    parser.epilog = "\n".join(f"{name}\n    {function.__doc__}" for name, function in ready_made_queries().items())
+    parser.formatter_class = RawDescriptionHelpFormatter
     parser.add_argument("tables", help="folder of the standard tables")
 
     for command in (stream_texts, stream_scores, monitor):

@@ -20,7 +20,7 @@ from hostsieve.operators.sampling import hold_out
 from hostsieve.runtime import checkpoint, concurrently, job_folder
 from hostsieve.sources import files
 from hostsieve.sources.csv_files import write_csv
-from hostsieve.sources.run_logs import append_cells, format_cells
+from hostsieve.sources.run_logs import append_epochs
 from hostsieve.sources.tables import spread, stored_table
 
 
@@ -114,6 +114,6 @@ def _validated(fitted: Fitted, output: str) -> Fitted:
         if row.split_name == "val":
             name = fitted.paths[row.dataset].removeprefix(f"{output}/models/")
             run = {"run_id": "_".join(name.split("_")[-2:]), "epoch": 1, "logged_at": datetime.now(UTC)}
-            cells = format_cells(row.asDict() | run | {"train_loss": train_losses.get(row.dataset)})
-            append_cells(output, f"logs/{name}.csv", [cells])
+            epoch = row.asDict() | run | {"train_loss": train_losses.get(row.dataset)}
+            append_epochs(output, f"logs/{name}.csv", [epoch])
     return Fitted(scored, fitted.paths)

@@ -17,7 +17,7 @@ from hostsieve.conventions import MONITORS
 from hostsieve.learning.models import MODEL_SUFFIX, Model, load_model, save_model
 from hostsieve.learning.optimizer import Settings
 from hostsieve.sources import files
-from hostsieve.sources.run_logs import append_cells, format_cells, new_run_id
+from hostsieve.sources.run_logs import append_epochs, new_run_id
 
 logger = logging.getLogger(__name__)
 
@@ -88,6 +88,6 @@ class Run:
             epoch | {"run_id": self.run_id, "logged_at": datetime.fromisoformat(epoch["logged_at"])}
             for epoch in self.history
         ]
-        append_cells(self.root, self.log_path, map(format_cells, epochs))
+        append_epochs(self.root, self.log_path, epochs)
         if self.is_finished and not files.exists(self.checkpoint("FINAL")):
             save_model(self.model, self.checkpoint("FINAL"), **self.history[-1])

@@ -10,6 +10,7 @@ from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -24,10 +25,9 @@ DECIMALS = {"train_loss": 6, "val_loss": 6, "val_acc": 4, "val_precision": 4, "v
 
 ALL_LOGS = ("logs/*/*.csv",)
 
-_CELLS = pa.schema(
-    [("log_path", pa.string()), ("epoch", pa.int32())]
-    + [(name, pa.string()) for name in ("run_id", *DECIMALS, "logged_at")]
-)
+_KEYS = {"log_path": pa.string(), "epoch": pa.int32(), "run_id": pa.string()}
+_EPOCHS = pa.schema(_KEYS | dict.fromkeys(DECIMALS, pa.float64()) | {"logged_at": pa.timestamp("us", "UTC")})
+_CELLS = pa.schema(_KEYS | dict.fromkeys([*DECIMALS, "logged_at"], pa.string()))
 
 # Any other path, such as one that climbs out of the folder, is stored under its hex spelling.
 _ESCAPED = "escaped"
@@ -64,37 +64,46 @@ def append_logs(logs: DataFrame, root: str) -> DataFrame:
     spark = logs.sparkSession
     root = files.qualified(spark, root)
 
-    def to_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_pylist([format_cells(row) for row in batch.to_pylist()], _CELLS)
-
     def append(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in batch.to_pylist())
-        for log_path, epochs in groupby(rows, itemgetter("log_path")):
-            append_cells(root, log_path, epochs)
+        rows = (row for batch in batches for row in zip(batch["log_path"].to_pylist(), _lines(batch)))
+        for log_path, own in groupby(rows, itemgetter(0)):
+            _append_lines(root, log_path, map(itemgetter(1), own))
         return iter(())
 
     epochs = logs.select(*_CELLS.names).dropDuplicates(["log_path", "epoch"])
+    cells = epochs.mapInArrow(lambda batches: map(_formatted, batches), from_arrow_schema(_CELLS))
     # The cost is per file, not per byte, so the partitions must not be merged for being small.
     writers = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    in_file_order = epochs.repartition(writers, "log_path").sortWithinPartitions("log_path", "epoch")
-    cells = checkpoint(in_file_order.mapInArrow(to_cells, from_arrow_schema(_CELLS)))
-    cells.mapInArrow(append, "log_path string").write.format("noop").mode("append").save()
-    return cells
+    in_file_order = checkpoint(cells.repartition(writers, "log_path").sortWithinPartitions("log_path", "epoch"))
+    in_file_order.mapInArrow(append, "log_path string").write.format("noop").mode("append").save()
+    return in_file_order
+
+
+def append_epochs(root: str, log_path: str, epochs: Sequence[Mapping]) -> None:
+    """The same for the few epochs of one run that is being trained."""
+    batch = pa.RecordBatch.from_pylist([{**epoch, "log_path": log_path} for epoch in epochs], _EPOCHS)
+    _append_lines(root, log_path, _lines(_formatted(batch)))
 
 
-def format_cells(epoch: Mapping) -> dict:
-    """An epoch's values as the text that a log holds.
+def _formatted(epochs: pa.RecordBatch) -> pa.RecordBatch:
+    """Values as the text that a log holds.
 
     Python formats from a number's exact binary value. Java starts from its shortest decimal form,
     which moves the last digit of values such as 0.00005.
     """
-    numbers = {name: f"{epoch[name]:.{places}f}" for name, places in DECIMALS.items() if epoch[name] is not None}
-    logged_at = epoch["logged_at"].astimezone(UTC).replace(tzinfo=None).isoformat(" ", "seconds")
-    return {**epoch, **numbers, "logged_at": logged_at}
+    cells = {name: epochs[name] for name in _CELLS.names}
+    for name, places in DECIMALS.items():
+        cells[name] = [None if value is None else f"{value:.{places}f}" for value in epochs[name].to_pylist()]
+    in_utc = pc.floor_temporal(epochs["logged_at"].cast(pa.timestamp("us")), unit="second")
+    return pa.record_batch(cells | {"logged_at": in_utc.cast(pa.timestamp("s")).cast(pa.string())}, schema=_CELLS)
+
+
+def _lines(cells: pa.RecordBatch) -> Iterator[tuple]:
+    """The cells of each epoch in the order of `HEADER`."""
+    return zip(*[cells[name].to_pylist() for name in (*HEADER[:-1], "logged_at")])
 
 
-def append_cells(root: str, log_path: str, epochs: Iterable[Mapping]) -> None:
+def _append_lines(root: str, log_path: str, lines: Iterable[tuple]) -> None:
     """Add the epochs that one log lacks, after its earlier rows, in a single atomic step."""
     path = f"{root}/{_stored_path(log_path)}"
     with files.writing(path) as stream, io.TextIOWrapper(stream, "utf-8", newline="") as log:
@@ -107,8 +116,7 @@ def append_cells(root: str, log_path: str, epochs: Iterable[Mapping]) -> None:
                 shutil.copyfileobj(earlier, log)
         else:
             writer.writerow(HEADER)
-        columns = itemgetter(*HEADER[:-1], "logged_at")
-        writer.writerows(columns(cells) for cells in epochs if str(cells["epoch"]) not in logged)
+        writer.writerows(line for line in lines if str(line[HEADER.index("epoch")]) not in logged)
 
 
 def _stored_path(log_path: str) -> str:

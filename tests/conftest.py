@@ -1,4 +1,4 @@
-"""One Spark session, and three folders of tables: the sample data, made-up odd rows, and no rows."""
+"""One Spark session, and folders of tables: the sample data, made-up odd rows, and no rows."""
 
 import os
 
@@ -41,6 +41,15 @@ def odd(spark, tmp_path_factory):
     return folder
 
 
+@pytest.fixture(scope="session")
+def lopsided(spark, tmp_path_factory):
+    """The odd exports, each without one of its feeds."""
+    folder, rows = str(tmp_path_factory.mktemp("lopsided")), odd_rows.tables()
+    for name, absent in (("dns_lines", "benign"), ("rdap_lines", "phishing"), ("geo_lines", "malware")):
+        write_rows(folder, name, [(line_id, feed, line) for line_id, feed, line in rows[name] if feed != absent])
+    return folder
+
+
 @pytest.fixture(scope="session")
 def empty(spark, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("empty"))

@@ -19,6 +19,8 @@ from pyspark.sql.types import StructType
 
 from hostsieve.sources.tables import SCHEMAS
 
+also_without_a_feed = pytest.mark.parametrize("tables", ["sample", "odd", "lopsided"], indirect=True)
+
 
 def write_rows(folder, name, rows):
     """Add a file of tuples to a table."""
@@ -85,7 +87,7 @@ def assert_matches_sql(result: DataFrame | pa.Table, folder, sql):
 def assert_fair_draw(ids, drawn):
     """The number drawn from the lower half of ids is within five standard deviations of its expectation."""
     lower = set(sorted(ids)[: len(ids) // 2])
-    share = len(lower) / len(ids)
+    share = len(lower) / max(len(ids), 1)
     variance = len(drawn) * share * (1 - share) * (len(ids) - len(drawn)) / max(len(ids) - 1, 1)
     assert abs(len(lower.intersection(drawn)) - len(drawn) * share) <= 5 * math.sqrt(variance) + 1e-9
 

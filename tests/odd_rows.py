@@ -184,7 +184,7 @@ def run_logs(rng):
         for epoch in rng.sample(range(1, 16), rng.choice([1, 1, 2, 6, 12]))
     ]
     rows += [("logs/geo/long_m.csv", "1", epoch, *[1 - epoch / 9000] * 6, start) for epoch in range(-300, 3000, 100)]
-    rows += rng.sample(rows, 40)
+    rows += [("logs/geo/old_m.csv", "1", 1, *[0.5] * 6, start.replace(year=1969)), *rng.sample(rows, 40)]
     return rng.sample(rows, len(rows))
 
 

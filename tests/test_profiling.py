@@ -11,7 +11,7 @@ from hostsieve.plans import profiling
 from tests.brute_force import fields
 from tests.brute_force.fields import KINDS_AND_TASKS, by_feed, names, present, sides
 from tests.brute_force.records import CONTACT_KEYS, at, canonical, hosts, is_filled, json_type, records, typed
-from tests.helpers import assert_same_rows, grouped, rows_of
+from tests.helpers import also_without_a_feed, assert_same_rows, grouped, rows_of
 
 
 def exports(folder):
@@ -59,19 +59,21 @@ def test_schema_overlap(spark, tables):
     assert_same_rows(profiling.schema_overlap(spark, tables), wanted)
 
 
+@also_without_a_feed
 def test_missing_by_class(spark, tables):
     wanted = [
         (*key, benign_missing, threat_missing, 100 * benign_missing / benign, 100 * threat_missing / threat)
         for key, (benign, benign_missing), (threat, threat_missing) in comparisons(tables)
-        if 0 < benign_missing + threat_missing < benign + threat
+        if benign and threat and 0 < benign_missing + threat_missing < benign + threat
     ]
     assert_same_rows(profiling.missing_by_class(spark, tables), wanted)
 
 
+@also_without_a_feed
 def test_missing_effect_sizes(spark, tables):
     wanted = []
     for key, *feeds in comparisons(tables):
-        benign, threat = (missing / size for size, missing in feeds)
+        benign, threat = (missing / size if size else 1 for size, missing in feeds)
         if max(benign, threat) < 1:
             effect = 2 * abs(math.asin(math.sqrt(threat)) - math.asin(math.sqrt(benign)))
             wanted.append((*key, benign, threat, effect, effect < 0.2))
@@ -99,6 +101,7 @@ def test_independence_of_missing_values_and_class(spark, tables, kind, drop_rate
     assert_same_rows(query(spark, tables), wanted)
 
 
+@also_without_a_feed
 def test_field_drop_lists(spark, tables):
     wanted = [
         (*case, name, fields.is_sparse(sides(tables, *case), name), decision, decision in ("forced", "sparse"))
@@ -108,15 +111,17 @@ def test_field_drop_lists(spark, tables):
     assert_same_rows(profiling.field_drop_lists(spark, tables), wanted)
 
 
+@also_without_a_feed
 def test_missing_after_cleanup(spark, tables):
     wanted = []
     for kind, task in KINDS_AND_TASKS:
         kept = fields.remaining(tables, kind, task)
         for feed, before in zip(("benign", task), sides(tables, kind, task)):
             after = [row for row in before if fields.survives(row, kept)]
-            for name in kept:
+            for name in kept if before else ():
                 missing = 0 if name == "dnssec" else len(after) - present(after, name)
-                wanted.append((kind, task, feed, name, len(before), len(after), missing, 100 * missing / len(after)))
+                percent = 100 * missing / len(after) if after else None
+                wanted.append((kind, task, feed, name, len(before), len(after), missing, percent))
     assert_same_rows(profiling.missing_after_cleanup(spark, tables), wanted)
 
 
