@@ -22,11 +22,11 @@ from hostsieve.sources.tables import spread, stored_table, stream_table
 from hostsieve.streaming import monitors
 from hostsieve.streaming.records import render_arrivals, score_arrivals
 
-# Each monitor with the table that it reads.
+# Each monitor with the table that it follows and the reader of what it keeps.
 MONITORS = {
-    "best-epochs": (monitors.track_best_epochs, "run_logs"),
-    "early-stopping": (monitors.track_early_stopping, "run_logs"),
-    "model-metrics": (monitors.track_model_metrics, "model_outputs"),
+    "best-epochs": (monitors.track_best_epochs, "run_logs", monitors.best_epochs),
+    "early-stopping": (monitors.track_early_stopping, "run_logs", monitors.early_stopping_states),
+    "model-metrics": (monitors.track_model_metrics, "model_outputs", monitors.model_metrics),
 }
 
 
@@ -125,7 +125,8 @@ def stream_scores(spark: SparkSession, options: Namespace) -> None:
     score_arrivals(lines, options.kind, options.model, options.output, options.every)
 
 
-def monitor(spark: SparkSession, options: Namespace) -> None:
+def monitor(spark: SparkSession, options: Namespace) -> DataFrame:
     """Keep a table about training runs or models current as rows arrive."""
-    track, table = MONITORS[options.name]
+    track, table, current = MONITORS[options.name]
     track(stream_table(spark, options.tables, table), options.output, options.every)
+    return current(spark, options.output)

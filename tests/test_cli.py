@@ -75,6 +75,8 @@ def test_from_exports_to_training_sets_and_models(run, raw, sample, tmp_path, ca
     (saved,) = tmp_path.glob("models/rdap/*/dropped_fields")
     dropped = {row["field"] for row in read_csv_files(tmp_path / "decisions") if row["dropped"] == "true"}
     assert {row["field"] for row in read_csv_files(saved)} == dropped
+    run(f"stream-scores {saved.parent} rdap {sample}", tmp_path / "stream")
+    assert list(tmp_path.glob("stream/lines/shelf=records/kind=rdap/*.parquet"))
 
     feeds = f"--threats {raw}/geo_malware.jsonl --benign {raw}/geo_benign.jsonl"
     run(f"build-records malware geo {feeds} --benign-sample 60")
