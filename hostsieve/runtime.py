@@ -19,7 +19,8 @@ Result = TypeVar("Result")
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 CONCURRENT_ACTIONS = 8
 
-_folder_lock = threading.Lock()
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_session_lock = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -29,7 +30,7 @@ def shared_folder(spark: SparkSession) -> str:
     is refused, because its executors cannot see each other's disks.
     """
     context = spark.sparkContext
-    with _folder_lock:
+    with _session_lock:
         if context.getCheckpointDir() is None:
             folder = spark.conf.get(SHARED_FOLDER_SETTING, None)
             if not folder and context.master.split("[")[0] != "local":
@@ -44,9 +45,21 @@ def job_folder(spark: SparkSession, name: str) -> str:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once and keep them in the shared folder."""
+    """Compute `rows` once and keep them in the shared folder.
+
+    Nothing needs their shuffle files after that, so Spark is told to free these without waiting for a
+    garbage collection. It reads that setting when a DataFrame is made.
+    """
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    settings = rows.sparkSession.conf
+    with _session_lock:
+        before = settings.get(_SHUFFLE_CLEANUP_SETTING)
+        settings.set(_SHUFFLE_CLEANUP_SETTING, True)
+        try:
+            tidy = rows.select("*")
+        finally:
+            settings.set(_SHUFFLE_CLEANUP_SETTING, before)
+    return tidy.checkpoint()
 
 
 def small_table(spark: SparkSession, rows: Sequence[Mapping], schema: str) -> DataFrame:
