@@ -1,4 +1,4 @@
-"""What all operators agree on: what a word is, which rows are documents, and how to pick documents by id."""
+"""What all operators agree on: what a word is, which rows are documents, and how they are joined."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,6 +45,15 @@ def broadcast_if_few(numbers: DataFrame) -> DataFrame:
     return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored
 
 
+def join_summary(rows: DataFrame, summary: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+    """Join `rows` with an aggregate over the same key, where one key may hold a large share of the rows.
+
+    Adaptive execution splits a skewed join only if no aggregation runs in the same stage, so the
+    aggregate is stored first.
+    """
+    return rows.join(checkpoint(summary), on, how)
+
+
 def _filter_by_id(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     listed = broadcast_if_few(ids.select(F.col("doc_id").alias("listed_id")))
     return docs.join(listed, docs["doc_id"] == listed["listed_id"], how)

@@ -1,16 +1,28 @@
 """Ready-made queries: each operator with its production settings, over a folder of Parquet tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hostsieve.llm.documents import identified, text_or_empty
 from hostsieve.llm.exact_duplicates import exact_duplicates
+from hostsieve.llm.identifiers import KINDS
+from hostsieve.llm.labels import is_held_out
 from hostsieve.llm.mixing import cyclic_weights, mixing_plan
+from hostsieve.llm.near_duplicates import near_duplicates
+from hostsieve.llm.packing import pack_pieces, token_pieces
+from hostsieve.llm.personal_data import find_personal_data
+from hostsieve.llm.quality_classifier import score_quality, train_quality
 from hostsieve.llm.quality_rules import check_rules
+from hostsieve.llm.repeated_passages import repeated_passages
 from hostsieve.llm.sharding import write_shards
+from hostsieve.llm.token_ids import read_definition
+from hostsieve.llm.toxicity import score_toxicity, train_toxicity
 from hostsieve.runtime import job_folder
 from hostsieve.sources.tables import spread
 
+TOKENIZER, SEQUENCE_TOKENS, END_OF_DOCUMENT = "byte_bpe_50k.json", 1024, 2
+TOXIC_FROM, GOOD_FROM = 0.5, 0.3
 SHARDS = 16
 BASE_RULES = ("length", "repeated_words")
 
@@ -19,6 +31,53 @@ def read_documents(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.parquet(f"{tables}/documents.parquet")
 
 
+def near_copies(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document's group of near copies, linked where 75% of their five-word shingles agree."""
+    return near_duplicates(_spread_documents(spark, tables))
+
+
+def packed_pieces(spark: SparkSession, tables: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 1,024 tokens."""
+    return sequence_layout(_spread_documents(spark, tables))
+
+
+def personal_data_spans(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document's personal data: counts and a digest of the well-formed spans, and all spans as text."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(seeds, lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    seeds = F.filter("spans", lambda span: span.seed)
+    return find_personal_data(_spread_documents(spark, tables)).select(
+        "doc_id",
+        *map(count, KINDS),
+        F.sha2(listed(seeds), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+        (F.size("spans") - F.size(seeds)).cast("long").alias("n_discovered"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document's toxicity, learned from the labels that aren't held out."""
+    docs = _spread_documents(spark, tables)
+    model = train_toxicity(docs, _training_labels(spark, tables, "toxic"))
+    return _with_prediction(score_toxicity(docs, model), TOXIC_FROM)
+
+
+def quality_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document's quality, learned from the labels that aren't held out."""
+    scores = score_quality(_spread_documents(spark, tables), quality_weights(spark, tables))
+    return _with_prediction(scores, GOOD_FROM)
+
+
+def copied_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """The passages of 50 words or more that a document shares with an earlier one, exactly or with a few edits."""
+    return repeated_passages(_spread_documents(spark, tables))
+
+
 def shuffled_shards(spark: SparkSession, tables: str) -> DataFrame:
     """Write the corpus as 16 shuffled shards of equal length, and list what the files hold."""
     stored = write_shards(read_documents(spark, tables), job_folder(spark, "shards"), SHARDS)
@@ -50,7 +109,33 @@ def exact_copies(spark: SparkSession, tables: str) -> DataFrame:
 
 def rule_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     """Each document's counts and its verdict under the standard quality rules."""
-    verdicts = check_rules(spread(read_documents(spark, tables), "doc_id"))
+    verdicts = check_rules(_spread_documents(spark, tables))
     base_failed = F.arrays_overlap("failed_rules", F.lit(list(BASE_RULES))).alias("base_failed")
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return verdicts.select("doc_id", *counts, base_failed, "kept", "failed_rules")
+
+
+def quality_weights(spark: SparkSession, tables: str) -> np.ndarray:
+    """The quality classifier of a folder's labelled documents."""
+    return train_quality(read_documents(spark, tables), _training_labels(spark, tables, "quality"))
+
+
+def sequence_layout(docs: DataFrame) -> DataFrame:
+    """The packed pieces of `docs`, with a checksum in place of their ids."""
+    pieces = token_pieces(docs, read_definition(TOKENIZER), SEQUENCE_TOKENS, END_OF_DOCUMENT)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
+def _spread_documents(spark: SparkSession, tables: str) -> DataFrame:
+    return spread(read_documents(spark, tables), "doc_id")
+
+
+def _training_labels(spark: SparkSession, tables: str, name: str) -> DataFrame:
+    labels = spark.read.parquet(f"{tables}/labels.parquet")
+    return labels.where(~is_held_out()).select("doc_id", F.col(name).alias("label"))
+
+
+def _with_prediction(scores: DataFrame, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    details = scores.drop("doc_id", "score").columns
+    return scores.select("doc_id", is_held_out().alias("held_out"), "score", predicted, *details)
