@@ -18,8 +18,6 @@ from hostsieve.cli.arguments import (
 from hostsieve.conventions import NAME_TASKS, RECORD_TASKS, TEXT_COLUMNS, VALIDATION_SHARE
 from hostsieve.jobs import classifiers, job_matrix, scoring, training
 from hostsieve.jobs.examples import configured_length, split_at_random
-from hostsieve.learning.encoder import Encoder
-from hostsieve.learning.linear import Linear
 from hostsieve.learning.optimizer import Settings
 from hostsieve.learning.tokenizers import STRATEGIES, Tokenizer
 from hostsieve.operators.configs import resolve_jobs
@@ -28,12 +26,6 @@ from hostsieve.sources.job_lists import JOB_LIST_SUFFIXES, read_job_list
 from hostsieve.sources.run_logs import read_logs
 from hostsieve.sources.tables import spread
 
-# Each network with the settings that apply unless an option says otherwise.
-NETWORKS = {
-    "linear": (Linear(), training.LINEAR_SETTINGS),
-    "encoder": (Encoder(), Settings(learning_rate=0.001, warmup_ratio=0.05)),
-}
-
 
 def add_commands(commands: Action) -> None:
     parser = _with_training_set(add_command(commands, fit, seeded=True))
@@ -45,7 +37,6 @@ def add_commands(commands: Action) -> None:
     add_feed_options(parser)
 
     parser = _with_training_set(add_command(commands, train))
-    parser.add_argument("--network", choices=NETWORKS, default="linear")
     parser.add_argument("--tokenizer", choices=STRATEGIES, nargs="+", default=["ngram"], help="one run for each")
     _add_tokenizer_options(parser)
     parser.add_argument("--val-split", type=float, default=VALIDATION_SHARE)
@@ -66,7 +57,7 @@ def add_commands(commands: Action) -> None:
     parser.add_argument("--rate-factor", type=float, help="multiplies every learning rate")
     start = parser.add_mutually_exclusive_group(required=True)
     start.add_argument("--subwords", help=f"fit linear models with this {SUBWORDS_HELP}")
-    start.add_argument("--base", help="fine-tune this checkpoint, or the published encoder in this folder")
+    start.add_argument("--base", help="fine-tune this checkpoint")
 
     for command in (score, explain, speed):
         parser = add_command(commands, command)
@@ -98,15 +89,12 @@ def fit_registrations(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def train(spark: SparkSession, options: Namespace) -> DataFrame:
     """Train a new model epoch by epoch with early stopping; the same command continues after a stop."""
-    network, defaults = NETWORKS[options.network]
     given = {setting.name: getattr(options, setting.name) for setting in fields(Settings)}
-    settings = replace(defaults, **{name: value for name, value in given.items() if value is not None})
+    settings = replace(training.LINEAR_SETTINGS, **{name: value for name, value in given.items() if value is not None})
     examples = split_at_random(_texts(spark, options), options.output, options.val_split, settings.seed)
     length = options.max_length or configured_length(f"{options.kind}/{options.task}")
     tokenizers = [_tokenizer(spark, options, strategy) for strategy in options.tokenizer]
-    if isinstance(network, Encoder) and length:
-        network = replace(network, window=length)
-    runs = training.train_from_scratch(examples, network, tokenizers, settings, options.output, lambda _: length)
+    runs = training.train_from_scratch(examples, tokenizers, settings, options.output, lambda _: length)
     return training.histories(spark, runs).where("is_best")
 
 
@@ -140,7 +128,7 @@ def score(spark: SparkSession, options: Namespace) -> DataFrame:
 
 
 def explain(spark: SparkSession, options: Namespace) -> None:
-    """Attribute a saved model's predictions to the tokens of each text."""
+    """Attribute a saved classifier's predictions to the n-grams of each text."""
     scoring.explain_with(options.model, _texts(spark, options), options.output)
 
 

@@ -18,9 +18,8 @@ from hostsieve.conventions import DATASET, NAME_KIND, SEED
 from hostsieve.functions.logits import has_valid_label
 from hostsieve.jobs.training import LINEAR_RATE_FACTOR
 from hostsieve.learning.linear import Linear
-from hostsieve.learning.models import MODEL_SUFFIX, Model, load_model, root_of, untrained
+from hostsieve.learning.models import Model, load_model, root_of, untrained
 from hostsieve.learning.optimizer import SCHEDULES, Settings
-from hostsieve.learning.pretrained import import_encoder
 from hostsieve.learning.runs import Run
 from hostsieve.learning.tokenizers import Tokenizer
 from hostsieve.learning.trainer import train
@@ -50,13 +49,11 @@ def linear_start(subwords: DataFrame) -> Start:
 
 
 def saved_start(path: str) -> Start:
-    """Jobs fine-tune a saved model, or the published encoder in a folder."""
+    """Jobs fine-tune a saved model."""
 
     def start(examples: DataFrame, output: str) -> Model:
         spark = examples.sparkSession
         source = files.qualified(spark, path)
-        if not source.endswith(MODEL_SUFFIX):
-            return import_encoder(spark, source, output)
         model, _ = load_model(source)
         if model.tokenizer.strategy != "subword":
             raise ValueError("only a model of subwords can be fine-tuned on other datasets")

@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hostsieve.learning.classifiers import attribute_ngrams, load_classifier
-from hostsieve.learning.inference import attribute_texts, score_texts, time_scoring
+from hostsieve.learning.inference import score_texts, time_scoring
 from hostsieve.learning.models import MODEL_SUFFIX, Model, load_model, root_of
-from hostsieve.operators.attribution import top_words
 from hostsieve.operators.metrics import predictions
 from hostsieve.runtime import checkpoint
 from hostsieve.sources import files
@@ -35,19 +34,11 @@ def score_with(model_path: str, texts: DataFrame, output: str) -> DataFrame:
 
 
 def explain_with(model_path: str, texts: DataFrame, output: str) -> None:
-    """Attribute each text's benign logit to its parts.
-
-    An encoder gives the table `token_attributions` and each text's `top_words`; an n-gram
-    classifier gives the exact `ngram_attributions`.
-    """
-    path = files.qualified(texts.sparkSession, model_path)
-    texts = texts.select("example_id", "input_text")
-    if path.endswith(MODEL_SUFFIX):
-        attributed = attribute_texts(*_with_model(texts, path)).withColumnRenamed("example_id", "record_id")
-        stored = stored_table(attributed.drop("dataset"), f"{output}/token_attributions.parquet")
-        write_csv(top_words(stored), f"{output}/top_words")
-    else:
-        write_table(attribute_ngrams(load_classifier(path), texts), f"{output}/ngram_attributions.parquet")
+    """Write `ngram_attributions`: what each n-gram adds to the benign logit of a saved n-gram classifier."""
+    if model_path.endswith(MODEL_SUFFIX):
+        raise ValueError("only a classifier from `fit` is a plain sum over its n-grams")
+    attributions = attribute_ngrams(load_classifier(model_path), texts.select("example_id", "input_text"))
+    write_table(attributions, f"{output}/ngram_attributions.parquet")
 
 
 def compare_speed(checkpoints: Sequence[str], texts: DataFrame, output: str) -> DataFrame:

@@ -5,23 +5,18 @@ import math
 import random
 from collections.abc import Callable, Sequence
 from dataclasses import replace
-from functools import partial
-from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hostsieve.conventions import NAME_LENGTH, SEED
 from hostsieve.jobs.examples import dataset_name, dataset_names, split_at_random
-from hostsieve.learning.encoder import Encoder
-from hostsieve.learning.linear import Linear
 from hostsieve.learning.models import Model, load_model, untrained
 from hostsieve.learning.optimizer import Settings
 from hostsieve.learning.runs import Run
 from hostsieve.learning.tokenizers import Tokenizer
 from hostsieve.learning.trainer import train
-from hostsieve.operators.vocabulary import build_vocabulary
-from hostsieve.runtime import concurrently, small_table
+from hostsieve.runtime import small_table
 from hostsieve.sources import files
 from hostsieve.sources.csv_files import write_csv
 from hostsieve.sources.tables import spread
@@ -30,9 +25,6 @@ from hostsieve.sources.tables import spread
 LINEAR_RATE_FACTOR = 7500
 LINEAR_SETTINGS = Settings(learning_rate=0.25, batch_size=64)
 
-# An encoder trained from scratch has at most this many embeddings.
-MAX_EMBEDDINGS = 2**17
-
 # The search space, and how each trial is trained and validated.
 LEARNING_RATES = (1e-6, 5e-5)
 BATCH_SIZES = (128, 256)
@@ -57,40 +49,28 @@ logger = logging.getLogger(__name__)
 
 def train_from_scratch(
     examples: DataFrame,
-    network: Linear | Encoder,
     tokenizers: Sequence[Tokenizer],
     settings: Settings,
     output: str,
     max_length: Callable[[str], int | None] = lambda dataset: None,
 ) -> list[Run]:
-    """Train a new model for each dataset of `examples` with each tokenizer, at most one per strategy.
+    """Train a new linear model for each dataset of `examples` with each tokenizer.
 
-    Models read whole texts, or as many tokens as `max_length` gives for their dataset. An encoder of
-    characters or n-grams gets a vocabulary of its dataset's 'train' rows.
+    Models read whole texts, or as many tokens as `max_length` gives for their dataset.
     """
-    spark = examples.sparkSession
-    output = files.qualified(spark, output)
-    datasets = dataset_names(examples)
-
-    def prepare(tokenizer: Tokenizer) -> list[Run]:
-        ending, sized = _name_ending(tokenizer, network), network
-        if isinstance(network, Encoder):
-            if tokenizer.unit_size:
-                fitted = _copies(examples.where("split_name = 'train'"), [ending])
-                entries = build_vocabulary(fitted, ["dataset"], tokenizer.unit_size)
-                tokenizer = tokenizer.with_vocabulary(entries, output)
-            sized = replace(network, tokens=_embeddings(spark, tokenizer, output))
-        readers = {dataset + ending: replace(tokenizer, max_length=max_length(dataset)) for dataset in datasets}
-        return [Run(name, untrained(name, own, sized, settings.seed), settings) for name, own in readers.items()]
-
-    runs = list(chain(*concurrently(spark, [partial(prepare, tokenizer) for tokenizer in tokenizers])))
-    train(_copies(examples, [_name_ending(tokenizer, network) for tokenizer in tokenizers]), runs, output)
+    runs = []
+    for dataset in dataset_names(examples):
+        for tokenizer in tokenizers:
+            name = dataset + _name_ending(tokenizer)
+            runs.append(Run(name, untrained(name, replace(tokenizer, max_length=max_length(dataset))), settings))
+    copies = _copies(examples, [_name_ending(tokenizer) for tokenizer in tokenizers])
+    train(copies, runs, files.qualified(examples.sparkSession, output))
     return runs
 
 
 def with_best_models(texts: DataFrame, runs: Sequence[Run]) -> tuple[DataFrame, dict[str, Model]]:
     """For inference after `train_from_scratch`: texts marked for the runs' datasets, and the BEST checkpoints."""
-    endings = [_name_ending(run.model.tokenizer, run.model.network) for run in runs]
+    endings = [_name_ending(run.model.tokenizer) for run in runs]
     models = {run.name: load_model(run.checkpoint("BEST"))[0] for run in runs}
     return _copies(spread(texts, "example_id").withColumn("dataset", dataset_name()), endings), models
 
@@ -133,7 +113,7 @@ def search_settings(
         return small_table(spark, [], _TRIALS_SCHEMA)
 
     tokenizer = Tokenizer("subword", max_length=NAME_LENGTH).with_vocabulary(subwords, output)
-    model, drawn = untrained(datasets[0], tokenizer, Linear()), draw_settings(trials, seed)
+    model, drawn = untrained(datasets[0], tokenizer), draw_settings(trials, seed)
     runs = []
     for trial, values in enumerate(drawn, 1):
         scaled = values | {"learning_rate": values["learning_rate"] * LINEAR_RATE_FACTOR}
@@ -153,19 +133,12 @@ def search_settings(
     return report
 
 
-def _name_ending(tokenizer: Tokenizer, network: Linear | Encoder) -> str:
-    """What follows 'KIND/TASK' in the names of a run from scratch and of its dataset, such as '_char-encoder'."""
-    return f"_{tokenizer.strategy}-{type(network).__name__.lower()}"
+def _name_ending(tokenizer: Tokenizer) -> str:
+    """What follows 'KIND/TASK' in the names of a run from scratch and of its dataset, such as '_char-linear'."""
+    return f"_{tokenizer.strategy}-linear"
 
 
 def _copies(texts: DataFrame, endings: Sequence[str]) -> DataFrame:
     """Each tokenizer encodes a copy of its own, whose `dataset` name has its ending."""
     distinct = F.lit(sorted(set(endings))).cast("array<string>")
     return texts.withColumn("dataset", F.explode(F.transform(distinct, lambda ending: F.concat("dataset", ending))))
-
-
-def _embeddings(spark: SparkSession, tokenizer: Tokenizer, output: str) -> int:
-    if tokenizer.vocabulary is None:
-        return MAX_EMBEDDINGS
-    (last_id,) = tokenizer.entries(spark, output).agg(F.greatest(F.max("token_id"), F.lit(0))).first()
-    return min(last_id + 1, MAX_EMBEDDINGS)

@@ -1,11 +1,11 @@
-"""Saved models applied to texts: logits, and attributions of the benign logit to tokens.
+"""Saved models applied to texts: their logits, and the time that these take.
 
 Texts are rows of (dataset, example_id, input_text). Each gives one row per model of its dataset.
 """
 
 import time
 from collections.abc import Callable, Iterator, Mapping
-from functools import partial, reduce
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -15,17 +15,14 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from hostsieve.learning.encoder import Encoder
 from hostsieve.learning.linear import Linear
 from hostsieve.learning.models import MAX_WEIGHTS, Model
 from hostsieve.learning.optimizer import end_to_end
 from hostsieve.learning.tokenizers import Tokenizer, by_dataset
 from hostsieve.runtime import broadcast
 
-INTEGRATION_STEPS = 50
-
 # A network gets about this many tokens at once, which keeps its working memory in the CPU's cache.
-_TOKENS_PER_BATCH = 2048
+_TOKENS_PER_BATCH = 16_384
 _LOGITS = "logit_benign float, logit_malicious float"
 
 
@@ -33,7 +30,7 @@ class Replica(NamedTuple):
     """What a task needs of a model."""
 
     dataset: str
-    network: Linear | Encoder
+    network: Linear
     weights: np.ndarray
 
 
@@ -51,16 +48,6 @@ def time_scoring(texts: DataFrame, models: Mapping[str, Model], root: str) -> Da
     return _apply_all(_encoded(texts, models, root), models, _seconds, "seconds double")
 
 
-def attribute_texts(
-    texts: DataFrame, models: Mapping[str, Model], root: str, steps: int = INTEGRATION_STEPS
-) -> DataFrame:
-    """Like `score_texts`, adding each text's `tokens` and their integrated-gradient `scores`."""
-    if not all(isinstance(model.network, Encoder) for model in models.values()):
-        raise ValueError("integrated gradients need an encoder")
-    encoded = _encoded(by_dataset(Tokenizer.with_tokens, texts, tokenizers_of(models), root), models, root)
-    return _apply_all(encoded, models, partial(_attributions, steps), f"{_LOGITS}, scores array<float>")
-
-
 def replicate(spark: SparkSession, wave: Mapping[str, Model]) -> Broadcast:
     """Send one of the groups that `in_waves` gives to every executor."""
     replicas = {name: Replica(model.dataset, model.network, model.weights) for name, model in wave.items()}
@@ -132,10 +119,3 @@ def _seconds(model: Replica, input_ids: pa.ListArray) -> list[pa.Array]:
     start = time.perf_counter()
     _logits(model, input_ids)
     return [pa.repeat((time.perf_counter() - start) / len(input_ids), len(input_ids))]
-
-
-def _attributions(steps: int, model: Replica, input_ids: pa.ListArray) -> list[pa.Array]:
-    ids, lengths = end_to_end(input_ids)
-    scores = model.network.integrated_gradients(model.weights, ids, lengths, steps)
-    offsets = np.cumsum([0, *lengths], dtype=np.int32)
-    return [*_logits(model, input_ids), pa.ListArray.from_arrays(offsets, scores)]

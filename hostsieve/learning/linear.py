@@ -1,4 +1,4 @@
-"""A linear model over token ids and pairs of neighbouring ids: the quick network for the trainer."""
+"""A linear model over token ids and pairs of neighbouring ids, which the epoch trainer fits."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -22,12 +22,7 @@ class Linear:
     def size(self) -> int:
         return 2**self.bits + 1
 
-    def initial_weights(self, rng: np.random.Generator) -> np.ndarray:
-        return np.zeros(self.size, np.float32)
-
-    def forward(
-        self, weights: np.ndarray, ids: np.ndarray, lengths: np.ndarray, rng: np.random.Generator | None = None
-    ) -> tuple[np.ndarray, Backward]:
+    def forward(self, weights: np.ndarray, ids: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, Backward]:
         """The benign and malicious logits of texts whose `ids` are laid end to end."""
         texts = np.arange(len(lengths))
         owners, codes = np.repeat(texts, lengths), ids.astype(np.uint64) + 1

@@ -6,8 +6,6 @@ from dataclasses import asdict, dataclass
 
 import numpy as np
 
-from hostsieve.conventions import SEED
-from hostsieve.learning.encoder import Encoder
 from hostsieve.learning.linear import Linear
 from hostsieve.learning.tokenizers import Tokenizer
 from hostsieve.sources import files
@@ -17,8 +15,6 @@ MODEL_SUFFIX = ".npz"
 # Every worker holds a copy of the weights that it works with, so their number is limited.
 MAX_WEIGHTS = 2**27
 
-_NETWORKS = {network.__name__: network for network in (Linear, Encoder)}
-
 
 @dataclass(frozen=True, eq=False)
 class Model:
@@ -26,7 +22,7 @@ class Model:
 
     dataset: str
     tokenizer: Tokenizer
-    network: Linear | Encoder
+    network: Linear
     weights: np.ndarray
 
     def __post_init__(self):
@@ -35,12 +31,11 @@ class Model:
 
     def description(self) -> dict:
         """Everything but the weights."""
-        network = {type(self.network).__name__: asdict(self.network)}
-        return {"dataset": self.dataset, "tokenizer": asdict(self.tokenizer), "network": network}
+        return {"dataset": self.dataset, "tokenizer": asdict(self.tokenizer), "network": asdict(self.network)}
 
 
-def untrained(dataset: str, tokenizer: Tokenizer, network: Linear | Encoder, seed: int = SEED) -> Model:
-    return Model(dataset, tokenizer, network, network.initial_weights(np.random.default_rng(seed % 2**64)))
+def untrained(dataset: str, tokenizer: Tokenizer, network: Linear = Linear()) -> Model:
+    return Model(dataset, tokenizer, network, np.zeros(network.size, np.float32))
 
 
 def save_model(model: Model, path: str, **notes) -> None:
@@ -54,8 +49,7 @@ def load_model(path: str) -> tuple[Model, dict]:
     """A saved model and its notes."""
     with np.load(io.BytesIO(files.read_bytes(path))) as archive:
         header, weights = json.loads(archive["header"].item()), archive["weights"]
-    ((name, sizes),) = header["network"].items()
-    model = Model(header["dataset"], Tokenizer(**header["tokenizer"]), _NETWORKS[name](**sizes), weights)
+    model = Model(header["dataset"], Tokenizer(**header["tokenizer"]), Linear(**header["network"]), weights)
     return model, header["notes"]
 
 

@@ -7,7 +7,6 @@ import numpy as np
 import pyarrow as pa
 
 from hostsieve.conventions import MONITORS, PATIENCE, SEED
-from hostsieve.learning.encoder import Encoder
 from hostsieve.learning.linear import Linear
 
 # The share of the learning rate that is left after a share of the steps that follow the warm-up.
@@ -55,7 +54,7 @@ def end_to_end(input_ids: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
 class ShardLearner:
     """One epoch of one run on a shard of about `rows` rows. A step moves only the weights that its batch used."""
 
-    def __init__(self, network: Linear | Encoder, weights: np.ndarray, settings: Settings, epoch: int, rows: float):
+    def __init__(self, network: Linear, weights: np.ndarray, settings: Settings, epoch: int, rows: float):
         self.network, self.settings, self.epoch, self.expected_rows = network, settings, epoch, rows
         self.start, self.weights = weights, weights.copy()
         self.means, self.squares = np.zeros((2, len(weights)), np.float32)
@@ -69,7 +68,7 @@ class ShardLearner:
         input_ids, labels = shuffled["input_ids"], shuffled["label"].to_numpy()
         for start in range(0, len(labels), self.settings.batch_size):
             batch = slice(start, start + self.settings.batch_size)
-            self._step(input_ids[batch], labels[batch], rng)
+            self._step(input_ids[batch], labels[batch])
 
     def changes(self) -> np.ndarray:
         """How far each weight has moved."""
@@ -77,8 +76,8 @@ class ShardLearner:
             raise FloatingPointError("training diverged; lower the learning rate")
         return self.weights - self.start
 
-    def _step(self, input_ids: pa.ListArray, labels: np.ndarray, rng: np.random.Generator) -> None:
-        logits, backward = self.network.forward(self.weights, *end_to_end(input_ids), rng)
+    def _step(self, input_ids: pa.ListArray, labels: np.ndarray) -> None:
+        logits, backward = self.network.forward(self.weights, *end_to_end(input_ids))
         margins = logits[:, 1] - logits[:, 0]
         errors = ((1 + np.tanh(margins / 2)) / 2 - labels) / len(labels)
         used, gradient = backward(np.stack([-errors, errors], axis=1))

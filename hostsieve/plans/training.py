@@ -1,4 +1,4 @@
-"""Training epoch by epoch: configured jobs, a search for settings, early stopping and transformer encoders."""
+"""Training epoch by epoch: configured jobs, a search for settings, and early stopping."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,24 +7,15 @@ from hostsieve.conventions import DATASET, NAME_KIND, RECORD_KINDS, RECORD_TASKS
 from hostsieve.functions.logits import logit_margin, predicted_label, probability
 from hostsieve.jobs import job_matrix, training
 from hostsieve.jobs.examples import configured_length, split_as_stored, split_at_random
-from hostsieve.learning.encoder import Encoder
-from hostsieve.learning.inference import attribute_texts, score_texts
-from hostsieve.learning.linear import Linear
-from hostsieve.learning.models import Model
+from hostsieve.learning.inference import score_texts
 from hostsieve.learning.optimizer import Settings
 from hostsieve.learning.tokenizers import Tokenizer
 from hostsieve.operators.configs import REQUIRED, resolve_jobs
-from hostsieve.operators.metrics import predictions
 from hostsieve.runtime import job_folder
 from hostsieve.sources.tables import read_table
 
 RECORD_SETTINGS = Settings(learning_rate=0.25, epochs=3)
 
-# Encoders sized for CPUs. Attribution runs a model fifty times per text, so it takes the smaller one.
-COMPACT_ENCODER = Encoder(width=32, heads=2, layers=2, hidden=64)
-TINY_ENCODER = Encoder(width=16, heads=1, layers=1, hidden=32)
-ENCODER_SETTINGS = Settings(learning_rate=0.006, epochs=3)
-
 
 def resolve_job_configs(spark: SparkSession, tables: str) -> DataFrame:
     """Each job's settings after its overrides are merged into its base, and whether it can run."""
@@ -49,7 +40,7 @@ def train_with_early_stopping(spark: SparkSession, tables: str) -> DataFrame:
     """The epochs of a classifier of machine-made names on the stored split, until validation loss stops falling."""
     folder = job_folder(spark, "early-stopping")
     examples = split_as_stored(_dga_names(spark, tables), read_table(spark, tables, "stored_splits"), folder)
-    runs = training.train_from_scratch(examples, Linear(), [Tokenizer("ngram")], training.LINEAR_SETTINGS, folder)
+    runs = training.train_from_scratch(examples, [Tokenizer("ngram")], training.LINEAR_SETTINGS, folder)
     return training.histories(spark, runs).drop("model_name")
 
 
@@ -59,34 +50,12 @@ def train_record_classifiers(spark: SparkSession, tables: str) -> DataFrame:
     is_record_set = F.col("task").isin(*RECORD_TASKS) & F.col("kind").isin(*RECORD_KINDS)
     examples = split_at_random(_texts(spark, tables).where(is_record_set), folder)
     tokenizers = [_subword_tokenizer(spark, tables, folder)]
-    runs = training.train_from_scratch(examples, Linear(), tokenizers, RECORD_SETTINGS, folder, configured_length)
+    runs = training.train_from_scratch(examples, tokenizers, RECORD_SETTINGS, folder, configured_length)
     outputs = score_texts(*training.with_best_models(examples, runs), folder)
     scored = outputs.select("example_id", *DATASET, "label", "split_name", probability(logit_margin()).alias("score"))
     return scored.withColumn("prediction", predicted_label(F.col("score")))
 
 
-def train_custom_encoder(spark: SparkSession, tables: str) -> DataFrame:
-    """The epochs of two-layer encoders trained from scratch on each set of names, under each tokenizer."""
-    folder = job_folder(spark, "encoders")
-    examples = split_at_random(_texts(spark, tables).where(F.col("kind") == NAME_KIND), folder)
-    tokenizers = [Tokenizer("char"), Tokenizer("ngram"), _subword_tokenizer(spark, tables, folder)]
-    runs = training.train_from_scratch(examples, COMPACT_ENCODER, tokenizers, ENCODER_SETTINGS, folder)
-    return training.histories(spark, runs)
-
-
-def encoder_batch_inference(spark: SparkSession, tables: str) -> DataFrame:
-    """Every whole text scored by the reloaded BEST checkpoint of an encoder trained for its dataset."""
-    outputs = score_texts(*_texts_and_saved_encoders(spark, tables, COMPACT_ENCODER))
-    return predictions(outputs, "model_name", "example_id", "label", "logit_benign", "logit_malicious")
-
-
-def integrated_gradients(spark: SparkSession, tables: str) -> DataFrame:
-    """Every whole text's benign logit attributed to its tokens, in the shape of `token_attributions`."""
-    attributed = attribute_texts(*_texts_and_saved_encoders(spark, tables, TINY_ENCODER))
-    columns = ["model_name", "logit_benign", "logit_malicious", "tokens", "scores"]
-    return attributed.select(F.col("example_id").alias("record_id"), *columns)
-
-
 def _texts(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "training_texts")
 
@@ -97,14 +66,3 @@ def _dga_names(spark: SparkSession, tables: str) -> DataFrame:
 
 def _subword_tokenizer(spark: SparkSession, tables: str, folder: str) -> Tokenizer:
     return Tokenizer("subword").with_vocabulary(read_table(spark, tables, "subword_vocab"), folder)
-
-
-def _texts_and_saved_encoders(
-    spark: SparkSession, tables: str, network: Encoder
-) -> tuple[DataFrame, dict[str, Model], str]:
-    """Train an encoder per dataset; return all texts, the checkpoints as read back, and their folder."""
-    folder = job_folder(spark, "encoders")
-    examples = split_at_random(_texts(spark, tables), folder)
-    tokenizer = _subword_tokenizer(spark, tables, folder)
-    runs = training.train_from_scratch(examples, network, [tokenizer], ENCODER_SETTINGS, folder)
-    return *training.with_best_models(_texts(spark, tables), runs), folder

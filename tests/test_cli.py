@@ -43,10 +43,8 @@ def test_from_lists_to_scores_and_reports(run, raw, sample, tmp_path):
     run(f"explain {classifier} domain {examples}")
     assert (tmp_path / "scores" / "task=dga").is_dir() and read_rows(tmp_path, "ngram_attributions")
 
-    run(f"train dga domain {examples} --network encoder --tokenizer char --epochs 2 --monitor f1 --max-length 8")
-    (checkpoint,) = tmp_path.glob("models/domain/dga_char-encoder_*_BEST.npz")
-    run(f"explain {checkpoint} domain {examples}")
-    assert len(read_rows(tmp_path, "token_attributions")) == 400
+    run(f"train dga domain {examples} --tokenizer char --epochs 2 --monitor f1 --max-length 8")
+    (checkpoint,) = tmp_path.glob("models/domain/dga_char-linear_*_BEST.npz")
     run(f"speed {checkpoint} domain {examples}")
     (timed,) = read_csv_files(tmp_path / "speed")
     assert timed["samples"] == "400" and float(timed["avg_latency_ms"]) > 0
@@ -58,7 +56,7 @@ def test_from_lists_to_scores_and_reports(run, raw, sample, tmp_path):
     assert float(read_csv_files(tmp_path / "metrics")[0]["roc_auc"]) > 0.9
     for command in ("compare", "learning-curves", "checkpoint-sizes"):
         run(f"{command} {tmp_path}")
-    assert {row["model"] for row in read_csv_files(tmp_path / "leaderboard")} == {"ngram-logistic", "char-encoder"}
+    assert {row["model"] for row in read_csv_files(tmp_path / "leaderboard")} == {"ngram-logistic", "char-linear"}
     assert len(read_csv_files(tmp_path / "curves")) == 3
     assert sum(row["size_text"] != "N/A" for row in read_csv_files(tmp_path / "checkpoint_sizes")) == 2
 

@@ -1,55 +1,35 @@
-"""The arithmetic inside tasks: forward passes, gradients, attributions and schedules."""
+"""The arithmetic inside tasks: forward passes, gradients and schedules."""
 
 import numpy as np
 import pytest
 
-from hostsieve.learning.encoder import Encoder
 from hostsieve.learning.linear import Linear
 from hostsieve.learning.optimizer import Settings
 
-SMALL = {"tokens": 7, "window": 4, "width": 6, "heads": 2, "hidden": 5}
-NETWORKS = [Linear(bits=5), Encoder(**SMALL), Encoder(**SMALL, activation="gelu")]
-
-# An empty text, one longer than a window, and an id beyond the embeddings.
+NETWORK = Linear(bits=5)
+WEIGHTS = np.random.default_rng(0).normal(0, 0.5, NETWORK.size)
 TEXTS = [[1, 2, 1], [], [3, 4, 5, 6, 0, 1, 2, 2, 3], [40]]
 
 
-def laid_out(texts):
-    return np.array([token for text in texts for token in text], int), np.array([len(text) for text in texts])
-
-
-def random_weights(network):
-    return np.random.default_rng(0).normal(0, 0.5, network.size)
+def forward(weights, texts):
+    ids, lengths = [token for text in texts for token in text], [len(text) for text in texts]
+    return NETWORK.forward(weights, np.array(ids, int), np.array(lengths))
 
 
-@pytest.mark.parametrize("network", NETWORKS)
-def test_gradients_match_finite_differences(network):
-    weights, pull = random_weights(network), np.random.default_rng(1).normal(size=(len(TEXTS), 2))
+def test_gradients_match_finite_differences():
+    pull = np.random.default_rng(1).normal(size=(len(TEXTS), 2))
 
-    def forward(values):
-        return network.forward(values, *laid_out(TEXTS), np.random.default_rng(2))
+    def objective(weights):
+        return (forward(weights, TEXTS)[0] * pull).sum()
 
-    gradient = np.bincount(*forward(weights)[1](pull), minlength=network.size)
-    steps = 1e-6 * np.eye(network.size)
-    slopes = [((forward(weights + step)[0] - forward(weights - step)[0]) * pull).sum() / 2e-6 for step in steps]
+    gradient = np.bincount(*forward(WEIGHTS, TEXTS)[1](pull), minlength=NETWORK.size)
+    slopes = [(objective(WEIGHTS + step) - objective(WEIGHTS - step)) / 2e-6 for step in 1e-6 * np.eye(NETWORK.size)]
     assert gradient == pytest.approx(slopes, abs=1e-6)
 
 
-@pytest.mark.parametrize("network", NETWORKS)
-def test_a_text_scores_the_same_alone_as_in_a_batch(network):
-    weights = random_weights(network)
-    alone = np.vstack([network.forward(weights, *laid_out([text]))[0] for text in TEXTS])
-    assert network.forward(weights, *laid_out(TEXTS))[0] == pytest.approx(alone)
-
-
-def test_attributions_add_up_to_the_change_from_the_baseline():
-    network = NETWORKS[-1]
-    weights, (ids, lengths) = random_weights(network), laid_out(TEXTS)
-    baseline = weights.copy()
-    network.parts(baseline)["tokens"][:] = 0
-    change = network.forward(weights, ids, lengths)[0] - network.forward(baseline, ids, lengths)[0]
-    scores = np.split(network.integrated_gradients(weights, ids, lengths, 50), np.cumsum(lengths)[:-1])
-    assert [part.sum() for part in scores] == pytest.approx(change[:, 0], abs=1e-6)
+def test_a_text_scores_the_same_alone_as_in_a_batch():
+    alone = np.vstack([forward(WEIGHTS, [text])[0] for text in TEXTS])
+    assert forward(WEIGHTS, TEXTS)[0] == pytest.approx(alone)
 
 
 @pytest.mark.parametrize(

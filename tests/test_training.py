@@ -1,4 +1,4 @@
-"""Epoch-by-epoch training: early stopping, restarts, configured jobs, the search and encoders."""
+"""Epoch-by-epoch training: early stopping, restarts, configured jobs and the search."""
 
 import json
 import math
@@ -74,12 +74,6 @@ def labelled_count(folder, task, kind):
     return sum(row["label"] in (0, 1) for row in rows)
 
 
-@pytest.fixture(autouse=True)
-def small_embeddings(monkeypatch):
-    """The odd vocabulary has one huge id, which would give every encoder the largest table."""
-    monkeypatch.setattr("hostsieve.jobs.training.MAX_EMBEDDINGS", 8191)
-
-
 @pytest.fixture
 def examples(spark, sample, tmp_path):
     names = read_table(spark, sample, "training_texts").where("task = 'dga'")
@@ -153,13 +147,13 @@ def test_training_ends_at_the_third_unimproved_epoch(spark, tables, sample):
 def test_an_interrupted_run_ends_as_an_undisturbed_one_does(spark, examples, tmp_path, monkeypatch):
     monkeypatch.setattr(trainer, "SHARD_BYTES", 4000)
     settings = replace(LINEAR_SETTINGS, epochs=3, monitor="f1")
-    (undisturbed,) = train_from_scratch(examples, Linear(), [NGRAMS], settings, f"{tmp_path}/first")
+    (undisturbed,) = train_from_scratch(examples, [NGRAMS], settings, f"{tmp_path}/first")
 
     publish = Run._publish
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(Run, "_publish", lambda run: publish(run) if len(run.history) < 2 else 1 / 0)
-        train_from_scratch(examples, Linear(), [NGRAMS], settings, f"{tmp_path}/second")
-    (resumed,) = train_from_scratch(examples.repartition(3), Linear(), [NGRAMS], settings, f"{tmp_path}/second")
+        train_from_scratch(examples, [NGRAMS], settings, f"{tmp_path}/second")
+    (resumed,) = train_from_scratch(examples.repartition(3), [NGRAMS], settings, f"{tmp_path}/second")
 
     assert sorted(row.epoch for row in read_logs(spark, f"{tmp_path}/second").collect()) == [1, 2, 3]
     assert resumed.best["val_f1"] == max(epoch["val_f1"] for epoch in resumed.history)
@@ -170,32 +164,8 @@ def test_an_interrupted_run_ends_as_an_undisturbed_one_does(spark, examples, tmp
 def test_best_checkpoints_reproduce_their_metrics_when_runs_take_turns(examples, tmp_path, monkeypatch):
     monkeypatch.setattr(inference, "MAX_WEIGHTS", Linear().size)
     settings = replace(LINEAR_SETTINGS, patience=1, learning_rate=0.5)
-    for run in train_from_scratch(examples, Linear(), [NGRAMS, Tokenizer("word")], settings, str(tmp_path)):
+    for run in train_from_scratch(examples, [NGRAMS, Tokenizer("word")], settings, str(tmp_path)):
         assert run.best is not run.history[-1]
         outputs = score_with(run.checkpoint("BEST"), examples.where("split_name = 'val'"), str(tmp_path))
         (measured,) = rows_of(metrics.validation_metrics(metrics.usable_outputs(outputs), []))
         assert measured == pytest.approx({name: run.best[name] for name in measured})
-
-
-def test_encoders_learn_from_scratch_under_every_tokenizer(spark, sample):
-    best = rows_of(training.train_custom_encoder(spark, sample).where("is_best"))
-    assert len(best) == 9
-    assert all(epoch["val_acc"] >= 0.7 for epoch in best)
-
-
-def trainable_examples(folder):
-    datasets = grouped(subwords.examples(folder), "task", "kind")
-    return {row["example_id"]: row for key, rows in datasets.items() if labelled_count(folder, *key) for row in rows}
-
-
-def test_saved_encoders_score_every_text(spark, tables, sample):
-    rows = rows_of(training.encoder_batch_inference(spark, tables))
-    assert sorted(row["example_id"] for row in rows) == sorted(trainable_examples(tables))
-    assert tables != sample or pair_auc(rows) >= 0.8
-
-
-def test_every_token_of_every_text_gets_an_attribution(spark, odd):
-    rows = rows_of(training.integrated_gradients(spark, odd))
-    wanted = [(example_id, row["tokens"]) for example_id, row in trainable_examples(odd).items()]
-    assert_same_rows([(row["record_id"], row["tokens"]) for row in rows], wanted)
-    assert all(len(row["scores"]) == len(row["tokens"]) and np.isfinite(row["scores"]).all() for row in rows)
