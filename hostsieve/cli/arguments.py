@@ -1,6 +1,6 @@
 """What the commands share: their common options, and the reading of their inputs."""
 
-from argparse import Action, ArgumentParser, ArgumentTypeError, Namespace
+from argparse import Action, ArgumentParser, ArgumentTypeError, BooleanOptionalAction, Namespace
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +25,11 @@ def add_command(commands: Action, run: Command, seeded: bool = False) -> Argumen
     return parser
 
 
+def add_csv_option(parser: ArgumentParser) -> None:
+    hint = "whether CSV values span lines; saying so saves the scan that finds out"
+    parser.add_argument("--multiline", action=BooleanOptionalAction, help=hint)
+
+
 def add_feed_options(parser: ArgumentParser) -> None:
     parser.add_argument("--threats", required=True, help="JSON-lines export of the task's malicious domains")
     parser.add_argument("--benign", required=True, help="JSON-lines export of benign domains")

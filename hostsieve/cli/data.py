@@ -4,7 +4,7 @@ from argparse import Action, Namespace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hostsieve.cli.arguments import add_command, add_feed_options, named_path, read_feeds
+from hostsieve.cli.arguments import add_command, add_csv_option, add_feed_options, named_path, read_feeds
 from hostsieve.conventions import BENIGN_NAME_FEEDS, NAME_TASKS, NESTED_KINDS, RECORD_KINDS, RECORD_TASKS
 from hostsieve.jobs import datasets
 from hostsieve.jobs.ingest import flatten_export, ingest_exports
@@ -35,6 +35,7 @@ def add_commands(commands: Action) -> None:
     parser.add_argument("--threats", required=True, help="CSV list with a domain_name column")
     parser.add_argument("--benign", required=True, nargs=2, metavar=("TRAFFIC", "TOPLIST"), help="two such lists")
     parser.add_argument("--quota", type=int, default=datasets.BENIGN_QUOTA, help="most names from each benign list")
+    add_csv_option(parser)
 
     parser = add_command(commands, build_records, seeded=True)
     parser.add_argument("task", choices=RECORD_TASKS)
@@ -60,7 +61,8 @@ def profile(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def build_names(spark: SparkSession, options: Namespace) -> DataFrame:
     """Build a balanced training set of domain names."""
-    lists = read_domain_lists(spark, {options.task: options.threats, **dict(zip(BENIGN_NAME_FEEDS, options.benign))})
+    paths = {options.task: options.threats, **dict(zip(BENIGN_NAME_FEEDS, options.benign))}
+    lists = read_domain_lists(spark, paths, options.multiline)
     datasets.build_name_datasets(lists, [options.task], options.output, options.quota, options.seed)
     return _written_counts(spark, options)
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from hostsieve.cli.arguments import (
     SUBWORDS_HELP,
     add_command,
+    add_csv_option,
     add_feed_options,
     named_path,
     read_feeds,
@@ -68,10 +69,12 @@ def add_commands(commands: Action) -> None:
         parser.add_argument("kind", choices=TEXT_COLUMNS)
         parser.add_argument("input", help="CSV with the text column of that kind")
         parser.set_defaults(task="")
+        add_csv_option(parser)
 
     parser = add_command(commands, score_list)
     parser.add_argument("list", help="CSV with a domain_name column")
     parser.add_argument("models", nargs="+", type=named_path, metavar="TASK=CLASSIFIER")
+    add_csv_option(parser)
 
 
 def fit(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -139,7 +142,7 @@ def speed(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def score_list(spark: SparkSession, options: Namespace) -> DataFrame:
     """Score a list of names with one saved classifier per task."""
-    names = spread(read_domain_lists(spark, {"list": options.list}))
+    names = spread(read_domain_lists(spark, {"list": options.list}, options.multiline))
     return classifiers.score_names(names, dict(options.models), options.output).groupBy("task", "predicted").count()
 
 
@@ -147,6 +150,7 @@ def _with_training_set(parser: ArgumentParser) -> ArgumentParser:
     parser.add_argument("task", choices=NAME_TASKS)
     parser.add_argument("kind", choices=TEXT_COLUMNS)
     parser.add_argument("input", help="CSV training set")
+    add_csv_option(parser)
     return parser
 
 
@@ -165,4 +169,4 @@ def _tokenizer(spark: SparkSession, options: Namespace, strategy: str) -> Tokeni
 
 
 def _texts(spark: SparkSession, options: Namespace) -> DataFrame:
-    return spread(read_training_sets(spark, {(options.task, options.kind): options.input}))
+    return spread(read_training_sets(spark, {(options.task, options.kind): options.input}, options.multiline))

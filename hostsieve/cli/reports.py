@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hostsieve.cli.arguments import SUBWORDS_HELP, add_command, named_path, read_parquet, read_subwords
+from hostsieve.cli.arguments import SUBWORDS_HELP, add_command, add_csv_option, named_path, read_parquet, read_subwords
 from hostsieve.conventions import RECORD_KINDS
 from hostsieve.jobs import reports
 from hostsieve.learning.models import MODEL_SUFFIX
@@ -44,6 +44,7 @@ def add_commands(commands: Action) -> None:
     parser = add_command(commands, input_sizes)
     parser.add_argument("sets", nargs="+", type=named_path, metavar="TASK/KIND=PATH", help="CSV training sets")
     parser.add_argument("--subwords", required=True, help=SUBWORDS_HELP)
+    add_csv_option(parser)
 
     parser = add_command(commands, evaluate)
     parser.add_argument("--outputs", required=True, help="Parquet table of model outputs")
@@ -77,7 +78,8 @@ def add_commands(commands: Action) -> None:
 
 def input_sizes(spark: SparkSession, options: Namespace) -> DataFrame:
     """Measure the subword lengths of training sets."""
-    texts = spread(read_training_sets(spark, {tuple(name.split("/")): path for name, path in options.sets}))
+    paths = {tuple(name.split("/")): path for name, path in options.sets}
+    texts = spread(read_training_sets(spark, paths, options.multiline))
     return reports.report_input_sizes(texts, SubwordTokenizer(read_subwords(spark, options.subwords)), options.output)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hostsieve.operators.joins import lookup
-from hostsieve.runtime import checkpoint
+from hostsieve.runtime import checkpoint, with_fixed_partitions
 
 FILE_PART = "_file_part"
 
@@ -89,7 +89,8 @@ def running(
 def row_numbers(rows: DataFrame, groups: Sequence[str], order: Order, name: str) -> DataFrame:
     """Number the rows of each group from 1 in `order`, with a single shuffle of the rows."""
     ordered = rows.repartitionByRange(*groups, *order).sortWithinPartitions(*groups, *order)
-    return _number_parts(ordered.withColumn("_part", F.spark_partition_id()), groups, ["_part"], name).drop("_part")
+    placed = checkpoint(ordered.withColumns({"_part": F.spark_partition_id(), name: F.monotonically_increasing_id()}))
+    return _number_parts(placed, groups, ["_part"], name).drop("_part")
 
 
 def with_file_part(scan: DataFrame) -> DataFrame:
@@ -98,11 +99,13 @@ def with_file_part(scan: DataFrame) -> DataFrame:
 
 
 def number_in_file_order(scan: DataFrame, name: str, first_by: Sequence[str] = ()) -> DataFrame:
-    """Put an id before the columns of a scan marked by `with_file_part`, without a shuffle.
+    """Put an id before the columns of a scan marked by `with_file_part`, without a shuffle or a copy.
 
-    The ids don't depend on how the files are split among tasks.
+    One pass counts the rows of each part of a file, and every later pass adds these offsets. The ids
+    don't depend on how the files are split among tasks.
     """
-    numbered = _number_parts(scan, [], [*first_by, FILE_PART], name)
+    placed = with_fixed_partitions(scan).withColumn(name, F.monotonically_increasing_id())
+    numbered = _number_parts(placed, [], [*first_by, FILE_PART], name)
     return numbered.select(name, *[column for column in scan.columns if column != FILE_PART])
 
 
@@ -119,9 +122,8 @@ def _preceding(groups: Sequence[str], order: Order) -> WindowSpec:
     return Window.partitionBy(*groups).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _number_parts(rows: DataFrame, groups: Sequence[str], part: Sequence[str], name: str) -> DataFrame:
-    """Number rows that already lie in order, side by side, within each group and part."""
-    placed = checkpoint(rows.withColumn(name, F.monotonically_increasing_id()))
+def _number_parts(placed: DataFrame, groups: Sequence[str], part: Sequence[str], name: str) -> DataFrame:
+    """Shift `name`, which counts up by one within each group and part, so that it runs through each group from 1."""
     key = [*groups, *part]
     sizes = placed.groupBy(*key).agg(F.count("*").alias("size"), F.min(name).alias("start"))
     earlier = F.zeroifnull(F.sum("size").over(_preceding(groups, part)))

@@ -62,6 +62,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return tidy.checkpoint()
 
 
+def with_fixed_partitions(scan: DataFrame) -> DataFrame:
+    """A scan whose files are split the same way at every use, whatever happens to the settings or the cluster."""
+    spark = scan.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(scan._jdf.rdd(), scan._jdf.schema()), spark)
+
+
 def small_table(spark: SparkSession, rows: Sequence[Mapping], schema: str) -> DataFrame:
     """A few rows, such as one per job or epoch, as a DataFrame; keys that `schema` lacks are left out."""
     columns = StructType.fromDDL(schema)

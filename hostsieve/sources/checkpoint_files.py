@@ -1,22 +1,29 @@
 """A folder of saved models as a listing in the shape of the `checkpoint_files` table."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hostsieve.runtime import small_table
 from hostsieve.sources import files
 from hostsieve.sources.tables import SCHEMAS
 
+_SIZES = pa.schema({"ckpt_path": pa.string(), "size_bytes": pa.int64()})
+
 
 def list_checkpoints(spark: SparkSession, root: str) -> DataFrame:
-    """Every file under `root/models`, by its path from `root`.
-
-    No file is opened, so none can fail the job. Spark doesn't list empty files, so they count as missing.
-    """
-    root = files.qualified(spark, root)
-    listing = small_table(spark, [], SCHEMAS["checkpoint_files"])
-    if not files.exists(f"{root}/models"):
-        return listing
-    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(f"{root}/models")
-    sizes = found.select(F.substr("path", F.lit(len(root) + 2)).alias("ckpt_path"), F.col("length").alias("size_bytes"))
-    return listing.unionByName(sizes, allowMissingColumns=True)
+    """Every file under `root/models`, by its path from `root`. Tasks list the subfolders, and no file is opened."""
+    models = f"{files.qualified(spark, root)}/models"
+    entries = files.entries_of(models)
+    loose = [{"ckpt_path": f"models/{entry.base_name}", "size_bytes": entry.size} for entry in entries if entry.is_file]
+    folders = small_table(spark, [{"name": entry.base_name} for entry in entries if not entry.is_file], "name string")
+
+    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for name in (name for batch in batches for name in batch["name"].to_pylist()):
+            found = files.sizes_under(f"{models}/{name}")
+            rows = [{"ckpt_path": f"models/{name}/{path}", "size_bytes": size} for path, size in found]
+            yield pa.RecordBatch.from_pylist(rows, _SIZES)
+
+    listed = folders.mapInArrow(list_folders, "ckpt_path string, size_bytes bigint")
+    return small_table(spark, loose, SCHEMAS["checkpoint_files"]).unionByName(listed, allowMissingColumns=True)

@@ -29,10 +29,22 @@ def csv_reader(spark: SparkSession) -> DataFrameReader:
     return spark.read.format("csv").options(**_DIALECT, multiLine=True, enforceSchema=False)
 
 
-def read_csv(spark: SparkSession, path: str, **options) -> DataFrame:
-    """CSV files with text columns. A large file is shared among tasks unless some quoted value spans lines."""
+def read_csv(spark: SparkSession, path: str, multiline: bool | None = None, **options) -> DataFrame:
+    """CSV files with text columns, marked by `with_file_part`.
+
+    A file whose quoted values span lines can't be shared among tasks. `multiline` says whether the
+    files have such values; without it, an extra scan finds the files that do.
+    """
+
+    def load(whole_files: bool) -> DataFrame:
+        return with_file_part(csv_reader(spark).options(multiLine=whole_files, **options).load(path))
+
+    if multiline is not None:
+        return load(multiline)
     open_quotes = spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1)
-    return csv_reader(spark).options(multiLine=not open_quotes.isEmpty(), **options).load(path)
+    whole = [row.file_path for row in open_quotes.select("_metadata.file_path").distinct().collect()]
+    is_whole = F.col(FILE_PART).file_path.isin(whole)
+    return load(False).where(~is_whole).union(load(True).where(is_whole)) if whole else load(False)
 
 
 def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
@@ -40,10 +52,10 @@ def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> N
     to_folder_names(rows, partition_by).write.mode("overwrite").options(**_DIALECT).partitionBy(*partition_by).csv(path)
 
 
-def read_domain_lists(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
+def read_domain_lists(spark: SparkSession, paths: Mapping[str, str], multiline: bool | None = None) -> DataFrame:
     """Lists by feed name as (entry_id, feed, domain_name); their further columns are ignored."""
     lists = [
-        with_file_part(read_csv(spark, path)).select(F.lit(feed).alias("feed"), "domain_name", FILE_PART)
+        read_csv(spark, path, multiline).select(F.lit(feed).alias("feed"), "domain_name", FILE_PART)
         for feed, path in paths.items()
     ]
     return number_in_file_order(reduce(DataFrame.union, lists), "entry_id", first_by=["feed"])
@@ -55,14 +67,16 @@ def read_training_set(spark: SparkSession, path: str, kind: str) -> DataFrame:
     return read_csv(spark, path, nullValue=_NO_TEXT).select(column, F.col("label").try_cast("tinyint"))
 
 
-def read_training_sets(spark: SparkSession, paths: Mapping[tuple[str, str], str]) -> DataFrame:
+def read_training_sets(
+    spark: SparkSession, paths: Mapping[tuple[str, str], str], multiline: bool | None = None
+) -> DataFrame:
     """CSV sets by (task, kind) in the shape of `training_texts`; without a label column, labels are null."""
     if not paths:
         return small_table(spark, [], SCHEMAS["training_texts"])
     sets = []
     for (task, kind), path in paths.items():
         column = text_column(kind)
-        rows = with_file_part(read_csv(spark, path, nullValue=_NO_TEXT))
+        rows = read_csv(spark, path, multiline, nullValue=_NO_TEXT)
         label = F.col("label") if "label" in rows.columns else F.lit(None)
         sets.append(
             rows.select(

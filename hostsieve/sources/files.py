@@ -8,9 +8,11 @@ from contextlib import contextmanager
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem, FileType, LocalFileSystem
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType, LocalFileSystem
 from pyspark.sql import SparkSession
 
+_URI = re.compile(r"(?:([A-Za-z][A-Za-z0-9+.-]*):(?://([^/]*))?)?(.*)", re.DOTALL)
+
 
 def qualified(spark: SparkSession, path: str) -> str:
     """`path` with the scheme that Spark would assume, so that it means the same on every machine."""
@@ -18,10 +20,31 @@ def qualified(spark: SparkSession, path: str) -> str:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(location).toString()
 
 
+def has_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether a path, which may have wildcards, names anything."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    return bool(location.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(location))
+
+
 def _locate(path: str) -> tuple[FileSystem, str]:
-    if path.startswith("file:") or "://" not in path:
-        return LocalFileSystem(), re.sub("^file:/*", "/", path)
-    return FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", path), safe="/:@"))
+    """Only a path without a scheme, or with the scheme 'file', is local. Hadoop prints 'a:///b' as 'a:/b'."""
+    scheme, authority, rest = _URI.fullmatch(path).groups()
+    if scheme in (None, "file"):
+        return LocalFileSystem(), rest
+    return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{authority or ''}{quote(rest)}")
+
+
+def sizes_under(folder: str) -> Iterator[tuple[str, int]]:
+    """Every file at any depth, also an empty one, by its path from `folder` and with its size."""
+    filesystem, location = _locate(folder)
+    found = filesystem.get_file_info(FileSelector(location, allow_not_found=True, recursive=True))
+    return ((posixpath.relpath(entry.path, location), entry.size) for entry in found if entry.is_file)
+
+
+def entries_of(folder: str) -> list[FileInfo]:
+    """The files and folders directly in `folder`; none if it is absent."""
+    filesystem, location = _locate(folder)
+    return filesystem.get_file_info(FileSelector(location, allow_not_found=True))
 
 
 def exists(path: str) -> bool:
@@ -54,3 +77,21 @@ def writing(path: str) -> Iterator[pa.NativeFile]:
 def write_bytes(path: str, content: bytes) -> None:
     with writing(path) as stream:
         stream.write(content)
+
+
+def move(source: str, target: str) -> None:
+    """Put a file in the place of another on the same storage, in one step."""
+    filesystem, location = _locate(source)
+    filesystem.move(location, _locate(target)[1])
+
+
+@contextmanager
+def draft_folder(parent: str) -> Iterator[str]:
+    """A new folder that readers of `parent` don't see. It is removed afterwards."""
+    path = f"{parent}/_draft-{uuid.uuid4().hex}"
+    filesystem, location = _locate(path)
+    filesystem.create_dir(location)
+    try:
+        yield path
+    finally:
+        filesystem.delete_dir(location)

@@ -3,10 +3,9 @@
 import csv
 import io
 import re
-import shutil
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from datetime import UTC, datetime
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
 
 import pyarrow as pa
@@ -15,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from hostsieve.runtime import checkpoint
+from hostsieve.runtime import checkpoint, small_table
 from hostsieve.sources import files
 from hostsieve.sources.csv_files import csv_reader
+from hostsieve.sources.tables import SCHEMAS
 
 # The columns of a log, and how many decimals each number has.
 HEADER = ("run_id", "epoch", "train_loss", "val_loss", "val_acc", "val_precision", "val_recall", "val_f1", "timestamp")
@@ -40,10 +40,13 @@ def new_run_id() -> str:
 
 
 def read_logs(spark: SparkSession, root: str, patterns: Sequence[str] = ALL_LOGS) -> DataFrame:
-    """The CSV logs under `root` that fit any pattern, in the shape of the `run_logs` table."""
+    """The CSV logs under `root` that fit any pattern, in the shape of `run_logs`. A pattern may fit none."""
     root = files.qualified(spark, root)
+    paths = [path for pattern in patterns if files.has_match(spark, path := f"{root}/{pattern}")]
+    if not paths:
+        return small_table(spark, [], SCHEMAS["run_logs"])
     schema = ", ".join(f"{name} string" for name in HEADER)
-    cells = csv_reader(spark).schema(schema).load([f"{root}/{pattern}" for pattern in patterns])
+    cells = csv_reader(spark).schema(schema).load(paths)
     source = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
     unescaped = f"decode(unhex(regexp_replace(stored, '^{_ESCAPED}|log.csv$|/', '')), 'UTF-8')"
     return cells.withColumn("stored", F.substr(source, F.lit(len(root) + 2))).selectExpr(
@@ -55,6 +58,11 @@ def read_logs(spark: SparkSession, root: str, patterns: Sequence[str] = ALL_LOGS
     )
 
 
+def read_named_logs(spark: SparkSession, root: str, log_paths: Sequence[str]) -> DataFrame:
+    """Like `read_logs`, for the logs of given runs."""
+    return read_logs(spark, root, [_stored_path(log_path) for log_path in log_paths])
+
+
 def append_logs(logs: DataFrame, root: str) -> DataFrame:
     """Append rows of the `run_logs` shape to the files `root/log_path`, and return their cells.
 
@@ -104,19 +112,30 @@ def _lines(cells: pa.RecordBatch) -> Iterator[tuple]:
 
 
 def _append_lines(root: str, log_path: str, lines: Iterable[tuple]) -> None:
-    """Add the epochs that one log lacks, after its earlier rows, in a single atomic step."""
+    """Add the epochs that one log lacks, after its earlier rows, in a single atomic step.
+
+    An empty file counts as new, and a file that lacks no epoch isn't touched.
+    """
     path = f"{root}/{_stored_path(log_path)}"
+    logged = {row["epoch"] for row in csv.DictReader(_earlier_lines(path))}
+    missing = (line for line in lines if str(line[HEADER.index("epoch")]) not in logged)
+    if (first := next(missing, None)) is None:
+        return
     with files.writing(path) as stream, io.TextIOWrapper(stream, "utf-8", newline="") as log:
-        writer = csv.writer(log)
-        logged = set()
-        if files.exists(path):
-            with io.TextIOWrapper(files.reading(path), "utf-8", newline="") as earlier:
-                logged = {row["epoch"] for row in csv.DictReader(earlier)}
-                earlier.seek(0)
-                shutil.copyfileobj(earlier, log)
-        else:
+        writer, last = csv.writer(log), ""
+        for last in _earlier_lines(path):
+            log.write(last)
+        if not last:
             writer.writerow(HEADER)
-        writer.writerows(line for line in lines if str(line[HEADER.index("epoch")]) not in logged)
+        elif not last.endswith(("\n", "\r")):
+            log.write(writer.dialect.lineterminator)
+        writer.writerows(chain([first], missing))
+
+
+def _earlier_lines(path: str) -> Iterator[str]:
+    if files.exists(path):
+        with io.TextIOWrapper(files.reading(path), "utf-8", newline="") as log:
+            yield from log
 
 
 def _stored_path(log_path: str) -> str:

@@ -2,15 +2,20 @@
 
 from collections import Counter
 from datetime import UTC, datetime
+from pathlib import Path
+from random import Random
+from unittest.mock import Mock
 
 import pytest
 
 from hostsieve.jobs import reports
 from hostsieve.operators.checkpoints import expected_sizes
 from hostsieve.operators.tokenizing import SubwordTokenizer
+from hostsieve.runtime import shared_folder
+from hostsieve.sources import files
 from hostsieve.sources.checkpoint_files import list_checkpoints
 from hostsieve.sources.csv_files import read_domain_lists
-from hostsieve.sources.run_logs import append_logs, read_logs
+from hostsieve.sources.run_logs import HEADER, append_logs, read_logs
 from hostsieve.sources.tables import SCHEMAS, read_table
 from hostsieve.sources.text_files import read_exports
 from tests.helpers import assert_same_rows, read_csv_files, read_rows, rows_of
@@ -39,6 +44,34 @@ def test_a_log_gets_one_header_and_each_epoch_once(spark, tmp_path):
     assert_same_rows(read_logs(spark, str(tmp_path)), rows)
 
 
+@pytest.mark.parametrize("earlier", [[], [",".join(HEADER), "run,1,0.9,,,,,,"]], ids=["empty", "no final newline"])
+def test_a_log_that_another_program_began_is_continued(spark, tmp_path, earlier):
+    log = tmp_path / "begun.csv"
+    log.write_text("\n".join(earlier))
+    append_logs(epochs(spark, (log.name, 2, 0.5)), str(tmp_path))
+    written = log.stat().st_mtime_ns
+    append_logs(epochs(spark, (log.name, 2, 0.5)), str(tmp_path))
+    *before, added = log.read_text().splitlines()
+    assert before == (earlier or [",".join(HEADER)]) and added.startswith("run,2,") and log.stat().st_mtime_ns == written
+
+
+def test_patterns_that_fit_no_log_are_left_out(spark, tmp_path):
+    append_logs(epochs(spark, ("logs/dns/a_m_1.csv", 2, 0.5)), str(tmp_path))
+    assert read_logs(spark, str(tmp_path), ["logs/geo/*.csv", "logs/dns/*.csv", "logs/absent.csv"]).count() == 1
+    assert read_logs(spark, str(tmp_path), ["logs/geo/*.csv"]).count() == 0
+
+
+@pytest.mark.parametrize(
+    "path, uri",
+    [("viewfs:/a/b", "viewfs:///a/b"), ("hdfs://host:9/a b", "hdfs://host:9/a%20b"), ("s3a://bucket/a", "s3://bucket/a")],
+)
+def test_a_path_with_a_scheme_never_reaches_the_local_disk(monkeypatch, path, uri):
+    remote = Mock(**{"from_uri.return_value": (Mock(), "")})
+    monkeypatch.setattr(files, "FileSystem", remote)
+    files.exists(path)
+    remote.from_uri.assert_called_once_with(uri)
+
+
 def test_logs_with_odd_paths_stay_inside_their_folder_and_come_back(spark, odd, tmp_path):
     root = tmp_path / "root"
     append_logs(read_table(spark, odd, "run_logs"), str(root))
@@ -54,8 +87,10 @@ def test_checkpoint_sizes_come_from_a_folder(spark, tmp_path):
 
     (tmp_path / "models/dns").mkdir(parents=True)
     (tmp_path / "models/dns/a b_BEST.pt").write_bytes(bytes(2**19))
+    (tmp_path / "models/dns/c_FINAL.pt").touch()
     sizes = expected_sizes(logs, list_checkpoints(spark, str(tmp_path))).where("size_text != 'N/A'")
-    assert_same_rows(sizes.select("ckpt_path", "size_text"), [("models/dns/a b_BEST.pt", "0.50")])
+    wanted = [("models/dns/a b_BEST.pt", "0.50"), ("models/dns/c_FINAL.pt", "0.00")]
+    assert_same_rows(sizes.select("ckpt_path", "size_text"), wanted)
 
 
 @pytest.mark.parametrize("read, header", [(read_exports, []), (read_domain_lists, ["domain_name"])])
@@ -71,6 +106,27 @@ def test_a_large_file_is_split_among_tasks_and_numbered_in_order(spark, tmp_path
     assert_same_rows(numbered, [(number, "benign", line) for number, line in enumerate(lines, 1)])
 
 
+def test_numbering_lines_stores_no_copy_of_them(spark, tmp_path):
+    (tmp_path / "feed").write_text(Random(0).randbytes(2**20).hex("\n", 100))
+    shared = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(shared.iterdir())
+    assert read_exports(spark, {"benign": str(tmp_path / "feed")}).count() > 10_000
+    assert sum(part.stat().st_size for folder in set(shared.iterdir()) - before for part in folder.iterdir()) < 2**14
+
+
+def test_a_file_with_line_breaks_in_values_leaves_the_others_splittable(spark, tmp_path):
+    names = [f"name{number}.test" for number in range(3000)]
+    (tmp_path / "a.csv").write_text('domain_name\n"two\nlines"\n')
+    (tmp_path / "b.csv").write_text("\n".join(["domain_name", *names]))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 4000)
+    try:
+        lists = read_domain_lists(spark, {"dga": str(tmp_path)})
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert lists.rdd.getNumPartitions() > 5
+    assert_same_rows(lists, [(number, "dga", name) for number, name in enumerate(["two\nlines", *names], 1)])
+
+
 def test_only_the_name_column_of_a_list_is_read(spark, tmp_path):
     (tmp_path / "list.csv").write_text('URL,domain_name\n"http://a.test/,""x""\nrest",a.test\n,NA\n')
     lists = read_domain_lists(spark, {"phishing": str(tmp_path / "list.csv")})
