@@ -17,8 +17,8 @@ from hostsieve.cli.arguments import (
     read_subwords,
 )
 from hostsieve.conventions import NAME_TASKS, RECORD_TASKS, TEXT_COLUMNS, VALIDATION_SHARE
-from hostsieve.jobs import classifiers, job_matrix, scoring, training
-from hostsieve.jobs.examples import configured_length, split_at_random
+from hostsieve.jobs import classifiers, held_out, job_matrix, scoring, training
+from hostsieve.jobs.examples import configured_length, split_as_stored, split_at_random
 from hostsieve.learning.optimizer import Settings
 from hostsieve.learning.tokenizers import STRATEGIES, Tokenizer
 from hostsieve.operators.configs import resolve_jobs
@@ -27,11 +27,13 @@ from hostsieve.sources.job_lists import JOB_LIST_SUFFIXES, read_job_list
 from hostsieve.sources.run_logs import read_logs
 from hostsieve.sources.tables import spread
 
+_CASED_HELP = "the subword vocabulary tells case and accents apart"
+
 
 def add_commands(commands: Action) -> None:
     parser = _with_training_set(add_command(commands, fit, seeded=True))
     parser.add_argument("--tokenizer", choices=STRATEGIES, default="ngram")
-    _add_tokenizer_options(parser)
+    _add_training_options(parser)
 
     parser = add_command(commands, fit_registrations, seeded=True)
     parser.add_argument("task", choices=RECORD_TASKS)
@@ -39,7 +41,7 @@ def add_commands(commands: Action) -> None:
 
     parser = _with_training_set(add_command(commands, train))
     parser.add_argument("--tokenizer", choices=STRATEGIES, nargs="+", default=["ngram"], help="one run for each")
-    _add_tokenizer_options(parser)
+    _add_training_options(parser)
     parser.add_argument("--val-split", type=float, default=VALIDATION_SHARE)
     parser.add_argument("--max-length", type=int, help="tokens read of a text; by default that of the task and kind")
     for setting in fields(Settings):
@@ -56,11 +58,12 @@ def add_commands(commands: Action) -> None:
     parser.add_argument("--job", type=int, nargs="+", help="run only these ids")
     parser.add_argument("--suite", help="run only this list")
     parser.add_argument("--rate-factor", type=float, help="multiplies every learning rate")
+    parser.add_argument("--cased", action="store_true", help=_CASED_HELP)
     start = parser.add_mutually_exclusive_group(required=True)
     start.add_argument("--subwords", help=f"fit linear models with this {SUBWORDS_HELP}")
     start.add_argument("--base", help="fine-tune this checkpoint")
 
-    for command in (score, explain, speed):
+    for command in (score, evaluate_held_out, explain, speed):
         parser = add_command(commands, command)
         if command is speed:
             parser.add_argument("checkpoints", nargs="+")
@@ -79,8 +82,8 @@ def add_commands(commands: Action) -> None:
 
 def fit(spark: SparkSession, options: Namespace) -> DataFrame:
     """Fit, validate and save a logistic regression."""
-    tokenizer = _tokenizer(spark, options, options.tokenizer)
-    classifiers.train_classifiers(_texts(spark, options), tokenizer, options.output, options.seed)
+    tokenizer, splits = _tokenizer(spark, options, options.tokenizer), _splits(spark, options)
+    classifiers.train_classifiers(_texts(spark, options), tokenizer, options.output, options.seed, splits)
     return read_logs(spark, options.output)
 
 
@@ -94,7 +97,10 @@ def train(spark: SparkSession, options: Namespace) -> DataFrame:
     """Train a new model epoch by epoch with early stopping; the same command continues after a stop."""
     given = {setting.name: getattr(options, setting.name) for setting in fields(Settings)}
     settings = replace(training.LINEAR_SETTINGS, **{name: value for name, value in given.items() if value is not None})
-    examples = split_at_random(_texts(spark, options), options.output, options.val_split, settings.seed)
+    if options.splits:
+        examples = split_as_stored(_texts(spark, options), _splits(spark, options), options.output)
+    else:
+        examples = split_at_random(_texts(spark, options), options.output, options.val_split, settings.seed)
     length = options.max_length or configured_length(f"{options.kind}/{options.task}")
     tokenizers = [_tokenizer(spark, options, strategy) for strategy in options.tokenizer]
     runs = training.train_from_scratch(examples, tokenizers, settings, options.output, lambda _: length)
@@ -119,7 +125,7 @@ def run_jobs(spark: SparkSession, options: Namespace) -> DataFrame:
         start, rate_factor = job_matrix.saved_start(options.base), 1
     else:
         subwords = read_subwords(spark, options.subwords)
-        start, rate_factor = job_matrix.linear_start(subwords), training.LINEAR_RATE_FACTOR
+        start, rate_factor = job_matrix.linear_start(subwords, options.cased), training.LINEAR_RATE_FACTOR
     resolved = resolve_jobs(jobs, options.overrides)
     texts = read_parquet(spark, options.texts, "training_texts") if options.texts else job_matrix.named_sets(resolved)
     return job_matrix.run_jobs(resolved, texts, start, options.output, options.rate_factor or rate_factor)
@@ -130,6 +136,11 @@ def score(spark: SparkSession, options: Namespace) -> DataFrame:
     return scoring.score_with(options.model, _texts(spark, options), options.output).groupBy("predicted").count()
 
 
+def evaluate_held_out(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Measure a saved model on the rows of its training set that it held out."""
+    return held_out.evaluate_saved([options.model], _texts(spark, options), options.output)
+
+
 def explain(spark: SparkSession, options: Namespace) -> None:
     """Attribute a saved classifier's predictions to the n-grams of each text."""
     scoring.explain_with(options.model, _texts(spark, options), options.output)
@@ -154,13 +165,15 @@ def _with_training_set(parser: ArgumentParser) -> ArgumentParser:
     return parser
 
 
-def _add_tokenizer_options(parser: ArgumentParser) -> None:
+def _add_training_options(parser: ArgumentParser) -> None:
     parser.add_argument("--subwords", help=SUBWORDS_HELP)
     parser.add_argument("--ngram-size", type=int, default=Tokenizer.ngram_size)
+    parser.add_argument("--cased", action="store_true", help=_CASED_HELP)
+    parser.add_argument("--splits", help="Parquet table of example_id (row number) and split_name, in place of a draw")
 
 
 def _tokenizer(spark: SparkSession, options: Namespace, strategy: str) -> Tokenizer:
-    tokenizer = Tokenizer(strategy, ngram_size=options.ngram_size)
+    tokenizer = Tokenizer(strategy, ngram_size=options.ngram_size, cased=options.cased)
     if strategy != "subword":
         return tokenizer
     if options.subwords is None:
@@ -168,5 +181,9 @@ def _tokenizer(spark: SparkSession, options: Namespace, strategy: str) -> Tokeni
     return tokenizer.with_vocabulary(read_subwords(spark, options.subwords), options.output)
 
 
+def _splits(spark: SparkSession, options: Namespace) -> DataFrame | None:
+    return read_parquet(spark, options.splits, "stored_splits") if options.splits else None
+
+
 def _texts(spark: SparkSession, options: Namespace) -> DataFrame:
     return spread(read_training_sets(spark, {(options.task, options.kind): options.input}, options.multiline))

@@ -1,4 +1,4 @@
-"""The two steps of uncased WordPiece tokenizing that Spark SQL has no functions for."""
+"""The two steps of WordPiece tokenizing that Spark SQL has no functions for."""
 
 import unicodedata
 from collections.abc import Container
@@ -16,20 +16,22 @@ _IDEOGRAPHS = (
 _STANDS_ALONE = rf"\p{{P}}$+<=>^`|~{_IDEOGRAPHS}"
 
 _MARKER = regex.compile("(" + "|".join(map(regex.escape, MARKERS)) + ")")
-_IGNORED = regex.compile(r"[\p{Mn}\p{Cf}\p{Cc}--\t\n\r]", regex.VERSION1)
+_ACCENT = regex.compile(r"\p{Mn}")
+_INVISIBLE = regex.compile(r"[\p{Cf}\p{Cc}--\t\n\r]", regex.VERSION1)
 _WORD = regex.compile(rf"[^{_STANDS_ALONE}\p{{White_Space}}]+|[{_STANDS_ALONE}]")
 
 
-def split_words(text: str) -> list[str]:
-    """Markers as they are, and between them lower-case words without accents, and single signs."""
+def split_words(text: str, cased: bool = False) -> list[str]:
+    """Markers as they are, and between them words and single signs; unless `cased`, lower-case and without accents."""
     words = []
     for part in _MARKER.split(text) if "[" in text else [text]:
         if part in MARKERS:
             words.append(part)
         elif part.isascii() and part.isprintable():
-            words += _WORD.findall(part.lower())
+            words += _WORD.findall(part if cased else part.lower())
         else:
-            words += _WORD.findall(_IGNORED.sub("", unicodedata.normalize("NFD", part.lower())))
+            spelled = part if cased else _ACCENT.sub("", unicodedata.normalize("NFD", part.lower()))
+            words += _WORD.findall(_INVISIBLE.sub("", spelled))
     return words
 
 

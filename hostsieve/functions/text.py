@@ -31,8 +31,7 @@ def words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}+|\p{N}+"), 0)
 
 
-def with_neighbour_pairs(units: Column) -> Column:
-    """A list of strings followed by each of its adjacent pairs, which keep some of the order."""
-    following = F.slice(units, 2, F.size(units))
-    pairs = F.zip_with(units, following, lambda left, right: F.concat(left, F.lit(" "), right))
-    return F.concat(units, F.array_compact(pairs))
+def with_neighbour_pairs(ids: Column) -> Column:
+    """A list of ids followed by a hash of each with its successor, if any, which keeps some of the order."""
+    following = F.slice(ids, 2, F.size(ids))
+    return F.concat(ids, F.zip_with(ids, following, lambda left, right: F.xxhash64(left, right)))

@@ -1,6 +1,7 @@
 """Fitting, validating, saving and applying one Spark ML classifier per dataset."""
 
-from collections.abc import Callable, Mapping
+import json
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 from datetime import UTC, datetime
 from functools import partial, reduce
@@ -12,17 +13,20 @@ from pyspark.sql import functions as F
 from hostsieve.conventions import DATASET, NAME_KIND, SEED
 from hostsieve.functions.logits import class_name, has_valid_label, predicted_label
 from hostsieve.jobs.datasets import build_record_dataset
-from hostsieve.jobs.examples import configured_length, dataset_names, labelled_examples
-from hostsieve.learning.classifiers import Classifier, fit_classifier, load_classifier
-from hostsieve.learning.tokenizers import Tokenizer, by_dataset
+from hostsieve.jobs.examples import configured_length, dataset_name, labelled_examples, split_as_stored
+from hostsieve.learning.classifiers import Classifier, fit_regression, load_classifier
+from hostsieve.learning.datasets import DatasetSize, dataset_sizes, save_splits
+from hostsieve.learning.tokenizers import Tokenizer, ids_by_dataset
 from hostsieve.operators import metrics
 from hostsieve.operators.sampling import hold_out
-from hostsieve.runtime import checkpoint, concurrently, job_folder
+from hostsieve.runtime import concurrently, job_folder
 from hostsieve.sources import files
 from hostsieve.sources.csv_files import write_csv
 from hostsieve.sources.run_logs import append_epochs
 from hostsieve.sources.tables import spread, stored_table
 
+_RENDERING = "rendering.json"
+
 
 class Fitted(NamedTuple):
     """Every example with its `margin` and `score`, and the path of each dataset's saved classifier."""
@@ -31,67 +35,97 @@ class Fitted(NamedTuple):
     paths: dict[str, str]
 
 
-def train_classifiers(texts: DataFrame, tokenizer: Tokenizer, output: str, seed: int = SEED) -> Fitted:
+def train_classifiers(
+    texts: DataFrame, tokenizer: Tokenizer, output: str, seed: int = SEED, splits: DataFrame | None = None
+) -> Fitted:
     """Hold out a fifth of each dataset, fit the rest on inputs of its maximum length, and log the result.
 
-    Sets of names hold out a fifth of each label.
+    Sets of names hold out a fifth of each label. With stored `splits`, these decide instead.
     """
     output = files.qualified(texts.sparkSession, output)
-    stratum = F.when(F.col("kind") == NAME_KIND, F.col("label"))
-    labelled = labelled_examples(texts, output).withColumn("stratum", stratum)
-    examples = hold_out(labelled, "example_id", [*DATASET, "stratum"], seed=seed).drop("stratum")
-
-    def tokenizer_for(dataset: str) -> Tokenizer:
-        return replace(tokenizer, max_length=configured_length(dataset))
-
-    return _validated(fit_classifiers(examples, tokenizer_for, output), output)
-
-
-def fit_all(texts: DataFrame, tokenizer: Tokenizer, output: str) -> Classifier:
-    """Fit every text with label 0 or 1, holding none out, in order to score or explain other data."""
-    cut = checkpoint(tokenizer.with_tokens(spread(texts.where(has_valid_label())), output).select("label", "tokens"))
-    classifier, _ = fit_classifier(cut.withColumn("split_name", F.lit("train")), tokenizer, output)
-    return classifier
-
-
-def fit_classifiers(examples: DataFrame, tokenizer_for: Callable[[str], Tokenizer], output: str) -> Fitted:
-    """Fit the 'train' rows of all datasets side by side, and save each classifier under `models/KIND`."""
-    spark = examples.sparkSession
-    tokenizers = {dataset: tokenizer_for(dataset) for dataset in dataset_names(examples)}
-    if not tokenizers:
+    if splits is None:
+        stratum = F.when(F.col("kind") == NAME_KIND, F.col("label"))
+        labelled = labelled_examples(texts, output).withColumn("stratum", stratum)
+        examples = hold_out(labelled, "example_id", [*DATASET, "stratum"], seed=seed).drop("stratum")
+    else:
+        examples = split_as_stored(texts, splits, output)
+    return _logged(fit_classifiers(examples, tokenizer, output, configured_length), output)
+
+
+def fit_all(texts: DataFrame, datasets: Sequence[str], tokenizer: Tokenizer, output: str) -> list[str]:
+    """Fit each of `datasets` ('KIND/TASK') on all its labelled texts, to score or explain other data; give the paths."""
+    examples = texts.where(has_valid_label()).withColumns({"dataset": dataset_name(), "split_name": F.lit("train")})
+    wanted = examples.where(F.col("dataset").isin(*datasets))
+    fitted = fit_classifiers(wanted, tokenizer, files.qualified(texts.sparkSession, output), even_if_empty=datasets)
+    return [fitted.paths[dataset] for dataset in datasets]
+
+
+def fit_classifiers(
+    examples: DataFrame,
+    tokenizer: Tokenizer,
+    output: str,
+    max_length: Callable[[str], int | None] = lambda dataset: None,
+    even_if_empty: Sequence[str] = (),
+) -> Fitted:
+    """Fit the 'train' rows of all datasets side by side, and save each classifier under `models/KIND`.
+
+    All vocabularies come from one pass, and the encoded examples are stored once.
+    """
+    spark, examples = examples.sparkSession, spread(examples, "example_id")
+    passes = [partial(dataset_sizes, examples), partial(tokenizer.fitted_to, _train_rows(examples), output)]
+    measured, tokenizer = concurrently(spark, passes)
+    sizes = dict.fromkeys(even_if_empty, DatasetSize()) | measured
+    if not sizes:
         return Fitted(examples.selectExpr("*", "double(NULL) AS margin", "double(NULL) AS score"), {})
-    cut = by_dataset(Tokenizer.with_tokens, spread(examples, "example_id"), tokenizers, output).drop("input_text")
-    cut = stored_table(cut, job_folder(spark, "tokens"), ["dataset"])
+
+    tokenizers = {dataset: replace(tokenizer, max_length=max_length(dataset)) for dataset in sizes}
+    passes = [
+        lambda: stored_table(ids_by_dataset(examples, tokenizers, output), job_folder(spark, "ids"), ["dataset"]),
+        lambda: dict(tokenizer.entries(spark, output).groupBy("dataset").count().collect()),
+        partial(save_splits, examples, measured, output),
+    ]
+    encoded, tokens, _ = concurrently(spark, passes)
 
     def fit(dataset: str) -> tuple[DataFrame, str]:
-        classifier, scored = fit_classifier(cut.where(F.col("dataset") == dataset), tokenizers[dataset], output)
-        return scored, classifier.save(dataset)
+        own, size, known = encoded.where(F.col("dataset") == dataset), sizes[dataset], tokens.get(dataset)
+        regression = fit_regression(_train_rows(own), tokenizer, size, known or tokens.get(None, 0))
+        classifier = Classifier(dataset, tokenizers[dataset], regression, output, size.digest)
+        return classifier.score_ids(own), classifier.save()
 
-    scored, paths = zip(*concurrently(spark, [partial(fit, dataset) for dataset in tokenizers]))
-    return Fitted(reduce(DataFrame.union, scored), dict(zip(tokenizers, paths)))
+    scored, paths = zip(*concurrently(spark, [partial(fit, dataset) for dataset in sizes]))
+    return Fitted(reduce(DataFrame.union, scored), dict(zip(sizes, paths)))
 
 
 def classify_registrations(rdap_lines: DataFrame, task: str, output: str, seed: int = SEED) -> Fitted:
     """From raw registration exports to a saved classifier: clean, render, split, fit and validate.
 
-    The model's folder also gets its `dropped_fields` and its validation `metrics`.
+    The model's folder also gets its `dropped_fields`, its validation `metrics`, and how its texts were rendered.
     """
     output = files.qualified(rdap_lines.sparkSession, output)
     built = build_record_dataset(rdap_lines, "rdap", task, output, seed)
     texts = built.examples.withColumnsRenamed({"line_id": "example_id", "input_string": "input_text"})
     examples = hold_out(texts, "example_id", ["task"], seed=seed).withColumn("dataset", F.lit(f"rdap/{task}"))
-    fitted = _validated(fit_classifiers(examples, lambda _: Tokenizer("word"), output), output)
+    fitted = _logged(fit_classifiers(examples, Tokenizer("word"), output), output)
     for path in fitted.paths.values():
         steps = metrics.thresholds(fitted.scored.where("split_name = 'val'"), ["dataset"])
         write_csv(metrics.evaluation(steps, ["dataset"]), f"{path}/metrics")
         write_csv(built.dropped_fields, f"{path}/dropped_fields")
+        files.write_bytes(f"{path}/{_RENDERING}", json.dumps(built.rendering).encode())
     return fitted
 
 
+def rendering_of(model_path: str) -> dict:
+    """The options of `render_lines` that make records look like the texts that a classifier learned from."""
+    path = f"{model_path}/{_RENDERING}"
+    return json.loads(files.read_bytes(path)) if files.exists(path) else {}
+
+
 def score_names(domain_lists: DataFrame, model_paths: Mapping[str, str], output: str) -> DataFrame:
     """Score every entry of the lists with saved classifiers given by task, into the table `scores`."""
-    names = domain_lists.select(F.col("entry_id").alias("example_id"), "feed", F.col("domain_name").alias("input_text"))
-    score = F.when(F.col("input_text").isNotNull(), F.col("score"))
+    names = domain_lists.selectExpr(
+        "entry_id AS example_id", "feed", "domain_name AS input_text", "domain_name IS NOT NULL AS has_name"
+    )
+    score = F.when(F.col("has_name"), F.col("score"))
 
     def scored(task: str, classifier: Classifier) -> DataFrame:
         return classifier.score(names).select(
@@ -105,9 +139,13 @@ def score_names(domain_lists: DataFrame, model_paths: Mapping[str, str], output:
     return stored_table(scores.withColumn("predicted", predicted), f"{output}/scores", ["task"])
 
 
-def _validated(fitted: Fitted, output: str) -> Fitted:
-    """Keep the scores, and give each classifier a log of one row with its losses and validation metrics."""
-    scored = checkpoint(fitted.scored.withColumn("prediction", predicted_label(F.col("score"))))
+def _train_rows(examples: DataFrame) -> DataFrame:
+    return examples.where("split_name = 'train'")
+
+
+def _logged(fitted: Fitted, output: str) -> Fitted:
+    """Add predictions, and give each classifier a log of one row with its losses and validation metrics."""
+    scored = fitted.scored.withColumn("prediction", predicted_label(F.col("score")))
     summary = metrics.validation_metrics(scored, ["dataset", "split_name"]).collect()
     train_losses = {row.dataset: row.val_loss for row in summary if row.split_name == "train"}
     for row in summary:

@@ -29,6 +29,7 @@ class RecordDataset(NamedTuple):
 
     examples: DataFrame
     dropped_fields: DataFrame
+    rendering: dict
 
 
 def build_name_datasets(
@@ -84,8 +85,8 @@ def build_record_dataset(record_lines: DataFrame, kind: str, task: str, output:
     decided = decide_drops(compare_exports({kind: lines}, [task]))
     remaining = remaining_fields(decided)[kind, task]
 
-    dropped = set(rendering.SHOWN_FIELDS[kind]) - set(remaining)
-    rendered = rendering.render_lines(lines, kind, dropped, tidy_contacts=task == "malware")
+    options = {"dropped": sorted(set(rendering.SHOWN_FIELDS[kind]) - set(remaining)), "tidy_contacts": task == "malware"}
+    rendered = rendering.render_lines(lines, kind, **options)
     # A text that shows any field proves that its record has one; only the others are looked into again.
     has_a_field = rendering.shows_a_field(kind) | survives(kind, record_fields(kind), remaining)
     kept = F.when(F.col("line_class") == "record", has_a_field)
@@ -106,7 +107,7 @@ def build_record_dataset(record_lines: DataFrame, kind: str, task: str, output:
         partial(write_table, rendering.quarantined(screened), f"{folder}/quarantine"),
     ]
     concurrently(lines.sparkSession, writes)
-    return RecordDataset(examples, dropped_fields)
+    return RecordDataset(examples, dropped_fields, options)
 
 
 def write_shuffled(texts: DataFrame, output: str, seed: int = SEED) -> DataFrame:

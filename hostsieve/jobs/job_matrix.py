@@ -1,40 +1,46 @@
-"""Running a configured list of training jobs, each on its own dataset and with its own settings.
+"""Running a configured list of training jobs, each with its own dataset, tokenizer and settings.
 
-All jobs of a list train together. A restart into the same output folder skips the finished ones
+The jobs of a wave train together. A restart into the same output folder skips the finished ones
 and continues the others after their last finished epoch.
 """
 
 import logging
 import math
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import replace
 from decimal import Decimal
+from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from hostsieve.conventions import DATASET, NAME_KIND, SEED
-from hostsieve.functions.logits import has_valid_label
+from hostsieve.functions.expressions import mapped
+from hostsieve.functions.logits import has_valid_label, logit_margin, probability
 from hostsieve.jobs.training import LINEAR_RATE_FACTOR
-from hostsieve.learning.linear import Linear
+from hostsieve.learning.inference import score_encoded, tokenizers_of
 from hostsieve.learning.models import Model, load_model, root_of, untrained
 from hostsieve.learning.optimizer import SCHEDULES, Settings
 from hostsieve.learning.runs import Run
-from hostsieve.learning.tokenizers import Tokenizer
+from hostsieve.learning.tokenizers import STRATEGIES, Tokenizer, ids_by_dataset
 from hostsieve.learning.trainer import train
 from hostsieve.operators.sampling import hold_out
-from hostsieve.runtime import small_table
+from hostsieve.runtime import checkpoint, concurrently, small_table
 from hostsieve.sources import files
 from hostsieve.sources.csv_files import read_training_sets, write_csv
+from hostsieve.sources.tables import spread
 
-# A job list is configuration and is read whole; a longer one must be run in parts.
-MAX_JOBS = 10_000
+JOBS_PER_WAVE = 100
 
 _PLANS_SCHEMA = "dataset string, task string, kind string, val_split double, seed int"
 _REPORT_SCHEMA = (
     "job_id bigint, status string, n_train bigint, n_val bigint, tp bigint, fp bigint, fn bigint, tn bigint, "
-    "accuracy double, f1 double, problem string"
+    "accuracy double, f1 double, tokenizer string, problem string"
+)
+_SCORES_SCHEMA = (
+    "job_id bigint, tokenizer string, example_id bigint, label tinyint, units int, unknown_units int, score double"
 )
 
 # Gives the model that every job starts from, given the examples of all jobs and the output folder.
@@ -43,9 +49,28 @@ Start = Callable[[DataFrame, str], Model]
 logger = logging.getLogger(__name__)
 
 
-def linear_start(subwords: DataFrame) -> Start:
-    """Jobs fit a new linear model of subwords."""
-    return lambda _, output: untrained("", Tokenizer("subword").with_vocabulary(subwords, output), Linear())
+class _Trial(NamedTuple):
+    """A job under one tokenizer."""
+
+    job: Row
+    tokenizer: Tokenizer
+
+    @property
+    def name(self) -> str:
+        job = self.job
+        task, model = (re.sub("[^A-Za-z0-9-]", "-", piece)[:64] for piece in (job.task, job.model_name.split("/")[-1]))
+        return f"{job.kind}/{task or '-'}_{model}_job{job.job_id}-{self.tokenizer.name}"
+
+
+class _Wave(NamedTuple):
+    examples: DataFrame
+    trials: list[_Trial]
+    checkpoints: list[str]
+
+
+def linear_start(subwords: DataFrame, cased: bool = False) -> Start:
+    """Jobs fit a new linear model, of these `subwords` unless they name another tokenizer."""
+    return lambda _, output: untrained("", Tokenizer("subword", cased=cased).with_vocabulary(subwords, output))
 
 
 def saved_start(path: str) -> Start:
@@ -65,7 +90,7 @@ def saved_start(path: str) -> Start:
 
 def named_sets(jobs: DataFrame) -> DataFrame:
     """The CSV training sets at the `data_path` of the runnable jobs, in the shape of `training_texts`."""
-    named = jobs.where("problem IS NULL").select(*DATASET, "data_path").distinct().take(MAX_JOBS)
+    named = jobs.where("problem IS NULL").select(*DATASET, "data_path").distinct().collect()
     paths = {(task, kind): path for task, kind, path in named}
     if len(paths) < len(named):
         raise ValueError("jobs of one task and kind must name the same data; run the others separately")
@@ -80,31 +105,63 @@ def run_jobs(
     A job's `status` is 'done', with the validation counts of its best epoch, or 'rejected', with
     the `problem`. Every configured learning rate is multiplied by `rate_factor`.
     """
+    report, _ = _train_in_waves(jobs, texts, start, files.qualified(texts.sparkSession, output), rate_factor, ())
+    return report
+
+
+def compare_tokenizers(
+    jobs: DataFrame,
+    texts: DataFrame,
+    start: Start,
+    tokenizers: Sequence[Tokenizer],
+    output: str,
+    rate_factor: float = LINEAR_RATE_FACTOR,
+) -> DataFrame:
+    """Like `run_jobs`, running every job under each of `tokenizers` on the same split.
+
+    Returns each validation example's `score` from the reloaded best checkpoint, with the number of
+    `units` that the model saw of it and the `unknown_units` among them.
+    """
     spark = texts.sparkSession
     output = files.qualified(spark, output)
-    labelled = texts.where(has_valid_label())
-    listed = jobs.join(labelled.groupBy(*DATASET).agg(F.count("*").alias("n")), list(DATASET), "left").fillna(0, "n")
-    listed = sorted(listed.fillna(SEED, "seed").take(MAX_JOBS + 1), key=lambda job: job.job_id)
-    if len(listed) > MAX_JOBS:
-        raise ValueError(f"a list may hold {MAX_JOBS} jobs")
-
-    outcomes, accepted = [], []
-    for job in listed:
-        if problem := job.problem or _split_problem(job):
-            logger.warning("job %d is rejected: %s", job.job_id, problem)
-            outcomes.append({"job_id": job.job_id, "status": "rejected", "problem": problem})
-        else:
-            accepted.append(job)
-    if accepted:
-        examples = _examples(labelled, accepted)
-        model = start(examples, output)
-        runs = [_run(job, model, rate_factor) for job in accepted]
-        train(examples, runs, output)
-        outcomes += map(_outcome, accepted, runs)
-
-    report = small_table(spark, sorted(outcomes, key=lambda outcome: outcome["job_id"]), _REPORT_SCHEMA)
+    _, waves = _train_in_waves(jobs, texts, start, output, rate_factor, tokenizers)
+    scores = [_validation_scores(wave, output) for wave in waves]
+    return reduce(DataFrame.unionByName, scores, small_table(spark, [], _SCORES_SCHEMA))
+
+
+def _train_in_waves(
+    jobs: DataFrame, texts: DataFrame, start: Start, output: str, rate_factor: float, tokenizers: Sequence[Tokenizer]
+) -> tuple[DataFrame, list[_Wave]]:
+    labelled, outcomes, waves = texts.where(has_valid_label()), [], []
+    counted = jobs.join(labelled.groupBy(*DATASET).agg(F.count("*").alias("n")), list(DATASET), "left")
+    defaults = {"n": 0, "seed": SEED, "tokenizer_strategy": "subword", "ngram_size": Tokenizer.ngram_size}
+    for listed in _pages(checkpoint(counted.fillna(defaults))):
+        trials = []
+        for job in listed:
+            if problem := job.problem or _split_problem(job) or (not tokenizers and _tokenizer_problem(job)):
+                logger.warning("job %d is rejected: %s", job.job_id, problem)
+                outcomes.append({"job_id": job.job_id, "status": "rejected", "problem": problem})
+            else:
+                chosen = tokenizers or [Tokenizer(job.tokenizer_strategy, ngram_size=job.ngram_size)]
+                trials += [_Trial(job, tokenizer) for tokenizer in chosen]
+        if trials:
+            examples = _examples(labelled, trials)
+            models = _first_models(examples, trials, start, output)
+            runs = [_run(trial, models[trial.tokenizer], rate_factor) for trial in trials]
+            train(examples, runs, output)
+            outcomes += map(_outcome, trials, runs)
+            waves.append(_Wave(examples, trials, [run.checkpoint("BEST") for run in runs]))
+
+    report = small_table(texts.sparkSession, sorted(outcomes, key=lambda outcome: outcome["job_id"]), _REPORT_SCHEMA)
     write_csv(report.coalesce(1), f"{output}/jobs")
-    return report
+    return report, waves
+
+
+def _pages(jobs: DataFrame) -> Iterator[list[Row]]:
+    left = jobs
+    while page := left.orderBy("job_id").take(JOBS_PER_WAVE):
+        yield page
+        left = jobs.where(F.col("job_id") > page[-1].job_id)
 
 
 def _split_problem(job: Row) -> str | None:
@@ -113,21 +170,38 @@ def _split_problem(job: Row) -> str | None:
     return f"holding out {job.val_split} of {job.n} examples leaves a side empty"
 
 
-def _name(job: Row) -> str:
-    task, model = (re.sub("[^A-Za-z0-9-]", "-", piece)[:64] for piece in (job.task, job.model_name.split("/")[-1]))
-    return f"{job.kind}/{task or '-'}_{model}_job{job.job_id}"
+def _tokenizer_problem(job: Row) -> str | None:
+    if job.tokenizer_strategy not in STRATEGIES:
+        return f"unknown tokenizer {job.tokenizer_strategy}"
+    if job.tokenizer_strategy == "ngram" and not 0 < job.ngram_size < 2**16:
+        return f"n-grams can't have {job.ngram_size} characters"
+    return None
 
 
-def _examples(labelled: DataFrame, jobs: Sequence[Row]) -> DataFrame:
-    """Each job's own copy of its dataset, split with its own share and seed."""
-    plans = small_table(labelled.sparkSession, [job.asDict() | {"dataset": _name(job)} for job in jobs], _PLANS_SCHEMA)
-    copies = labelled.join(F.broadcast(plans), list(DATASET))
+def _examples(labelled: DataFrame, trials: Sequence[_Trial]) -> DataFrame:
+    """Each trial's own copy of its dataset, split with its job's share and seed."""
+    rows = [trial.job.asDict() | {"dataset": trial.name} for trial in trials]
+    copies = labelled.join(F.broadcast(small_table(labelled.sparkSession, rows, _PLANS_SCHEMA)), list(DATASET))
     is_name = F.col("kind") == NAME_KIND
     return hold_out(copies, "example_id", ["dataset", "val_split"], F.col("val_split"), is_name, F.col("seed"))
 
 
-def _run(job: Row, model: Model, rate_factor: float) -> Run:
+def _first_models(examples: DataFrame, trials: Sequence[_Trial], start: Start, output: str) -> dict[Tokenizer, Model]:
+    """What the trials of each tokenizer begin with. All but subwords get vocabularies of their own 'train' rows."""
+
+    def first_model(tokenizer: Tokenizer) -> Model:
+        if tokenizer.strategy == "subword":
+            return start(examples, output)
+        own = examples.where(F.col("dataset").isin([trial.name for trial in trials if trial.tokenizer == tokenizer]))
+        return untrained("", tokenizer.fitted_to(spread(own.where("split_name = 'train'"), "example_id"), output))
+
+    tokenizers = list({trial.tokenizer for trial in trials})
+    return dict(zip(tokenizers, concurrently(examples.sparkSession, [partial(first_model, own) for own in tokenizers])))
+
+
+def _run(trial: _Trial, model: Model, rate_factor: float) -> Run:
     """Counts below 1 are taken as 1, any monitor but 'loss' as F1, and an unknown schedule as linear."""
+    job = trial.job
     settings = Settings(
         learning_rate=job.learning_rate * rate_factor,
         epochs=max(job.epochs, 1),
@@ -139,11 +213,28 @@ def _run(job: Row, model: Model, rate_factor: float) -> Run:
         monitor="loss" if job.ckpt_monitor == "loss" else "f1",
         seed=job.seed,
     )
-    tokenizer = replace(model.tokenizer, max_length=max(job.max_length, 1))
-    return Run(_name(job), replace(model, dataset=_name(job), tokenizer=tokenizer), settings)
+    tokenizer = replace(model.tokenizer, max_length=max(job.max_length, 1), closed=False)
+    return Run(trial.name, replace(model, dataset=trial.name, tokenizer=tokenizer), settings)
 
 
-def _outcome(job: Row, run: Run) -> dict:
+def _outcome(trial: _Trial, run: Run) -> dict:
     best = run.best
-    sizes = {"n_train": job.n - best["n"], "n_val": best["n"]}
-    return best | sizes | {"job_id": job.job_id, "status": "done", "accuracy": best["val_acc"], "f1": best["val_f1"]}
+    measures = {"n_train": trial.job.n - best["n"], "n_val": best["n"], "accuracy": best["val_acc"], "f1": best["val_f1"]}
+    return best | measures | {"job_id": trial.job.job_id, "status": "done", "tokenizer": trial.tokenizer.name}
+
+
+def _validation_scores(wave: _Wave, output: str) -> DataFrame:
+    spark, dataset = wave.examples.sparkSession, F.col("dataset")
+    models = {trial.name: load_model(path)[0] for trial, path in zip(wave.trials, wave.checkpoints)}
+    tokenizers = {model.tokenizer.name: model.tokenizer for model in models.values()}
+    unknown_ids = {name: tokenizer.unknown_id(spark, output) for name, tokenizer in tokenizers.items()}
+    held_out = spread(wave.examples.where("split_name = 'val'"), "example_id").select(
+        mapped(dataset, {trial.name: trial.job.job_id for trial in wave.trials}).alias("job_id"),
+        mapped(dataset, {trial.name: trial.tokenizer.name for trial in wave.trials}).alias("tokenizer"),
+        *("dataset", "example_id", "label", "input_text"),
+    )
+    known = F.size(F.array_remove("input_ids", mapped(F.col("tokenizer"), unknown_ids)))
+    counts = {"units": F.size("input_ids"), "unknown_units": F.size("input_ids") - known}
+    outputs = score_encoded(ids_by_dataset(held_out, tokenizers_of(models), output).withColumns(counts), models)
+    score = probability(logit_margin()).alias("score")
+    return outputs.select("job_id", "tokenizer", "example_id", "label", *counts, score)

@@ -51,14 +51,18 @@ def report_input_sizes(texts: DataFrame, tokenizer: SubwordTokenizer, output: st
 
 
 def evaluate_outputs(outputs: DataFrame, splits: DataFrame, output: str) -> DataFrame:
-    """Each model's quality on the stored validation split.
+    """`report_quality` for the outputs on the stored validation split."""
+    listed = lookup(outputs, listed_ids(splits, "val"), ["example_id"], "left_semi")
+    return report_quality(checkpoint(listed.select("model_name", "label", "logit_benign", "logit_malicious")), output)
+
+
+def report_quality(validation: DataFrame, output: str) -> DataFrame:
+    """Each model's quality over stored outputs.
 
     Writes `metrics`, `confusion_matrices`, `roc_points` and the counts of `unusable_outputs`, and
     fails if the area under the stored points isn't the AUC that was found by counting pairs.
     """
     model = ["model_name"]
-    listed = lookup(outputs, listed_ids(splits, "val"), ["example_id"], "left_semi")
-    validation = checkpoint(listed.select(*model, "label", "logit_benign", "logit_malicious"))
     steps = metrics.thresholds(metrics.usable_outputs(validation), model)
     unusable = validation.groupBy(*model).agg(F.count_if(~metrics.is_usable()).alias("unusable_outputs"))
 

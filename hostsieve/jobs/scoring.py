@@ -1,9 +1,10 @@
 """Scoring, explaining and timing with saved models, whichever way they were trained."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hostsieve.learning.classifiers import attribute_ngrams, load_classifier
@@ -15,22 +16,56 @@ from hostsieve.sources import files
 from hostsieve.sources.csv_files import write_csv
 from hostsieve.sources.tables import stored_table, write_table
 
+# Outputs are grouped into batches of consecutive ids, for losses that are averaged by batch.
+IDS_PER_BATCH = 128
 
-def score_with(model_path: str, texts: DataFrame, output: str) -> DataFrame:
-    """Score (example_id, label, input_text) into the table `model_outputs`, ready for evaluation.
 
-    Beside the logits, it has each text's `score`, `predicted` class and `confidence`.
-    """
-    path = files.qualified(texts.sparkSession, model_path)
-    texts = texts.select("example_id", "label", "input_text")
+class SavedModel(NamedTuple):
+    """A checkpoint or a classifier: where it lies, the `epoch` of its log that it stems from, and how it scores."""
+
+    name: str
+    root: str
+    split: str | None
+    log_path: str
+    epoch: int
+    score: Callable[[DataFrame], DataFrame]
+
+    def logits(self, texts: DataFrame) -> DataFrame:
+        scored = self.score(texts.select("example_id", "label", "input_text")).withColumn("model_name", F.lit(self.name))
+        return scored.select("model_name", "example_id", "label", "logit_benign", "logit_malicious")
+
+
+def open_model(spark: SparkSession, model_path: str) -> SavedModel:
+    path = files.qualified(spark, model_path)
+    name, root = model_name(path), root_of(path)
     if path.endswith(MODEL_SUFFIX):
-        outputs = score_texts(*_with_model(texts, path))
-    else:
-        logits = {"logit_benign": F.lit(0).cast("float"), "logit_malicious": F.col("margin").cast("float")}
-        outputs = load_classifier(path).score(texts).withColumns({"model_name": F.lit(_name(path)), **logits})
-    batched = outputs.withColumn("batch_id", F.spark_partition_id().cast("bigint"))
-    scored = predictions(batched, "model_name", "example_id", "batch_id", "label", "logit_benign", "logit_malicious")
-    return stored_table(scored, f"{output}/model_outputs.parquet")
+        model, notes = load_model(path)
+        log_path = f"logs/{name.rpartition('_')[0]}.csv"
+        return SavedModel(
+            name, root, model.split, log_path, notes["epoch"], lambda texts: score_texts(*_with_model(texts, path))
+        )
+    classifier = load_classifier(path)
+    logits = {"logit_benign": F.lit(0).cast("float"), "logit_malicious": F.col("margin").cast("float")}
+    return SavedModel(
+        name, root, classifier.split, f"logs/{name}.csv", 1, lambda texts: classifier.score(texts).withColumns(logits)
+    )
+
+
+def model_name(path: str) -> str:
+    """What outputs call the model at 'ROOT/models/KIND/NAME'."""
+    return path.removeprefix(f"{root_of(path)}/models/").removesuffix(MODEL_SUFFIX)
+
+
+def as_model_outputs(logits: DataFrame) -> DataFrame:
+    """`SavedModel.logits` in the shape of `model_outputs`, with each `score`, `predicted` class and `confidence`."""
+    batched = logits.withColumn("batch_id", F.expr(f"example_id div {IDS_PER_BATCH}"))
+    return predictions(batched, "model_name", "example_id", "batch_id", "label", "logit_benign", "logit_malicious")
+
+
+def score_with(model_path: str, texts: DataFrame, output: str) -> DataFrame:
+    """Score (example_id, label, input_text) into the table `model_outputs`, ready for evaluation."""
+    logits = open_model(texts.sparkSession, model_path).logits(texts)
+    return stored_table(as_model_outputs(logits), f"{output}/model_outputs.parquet")
 
 
 def explain_with(model_path: str, texts: DataFrame, output: str) -> None:
@@ -53,8 +88,4 @@ def compare_speed(checkpoints: Sequence[str], texts: DataFrame, output: str) ->
 
 def _with_model(texts: DataFrame, path: str) -> tuple[DataFrame, dict[str, Model], str]:
     model, _ = load_model(path)
-    return texts.withColumn("dataset", F.lit(model.dataset)), {_name(path): model}, root_of(path)
-
-
-def _name(path: str) -> str:
-    return path.removeprefix(f"{root_of(path)}/models/").removesuffix(MODEL_SUFFIX)
+    return texts.withColumn("dataset", F.lit(model.dataset)), {model_name(path): model}, root_of(path)

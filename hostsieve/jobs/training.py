@@ -54,7 +54,7 @@ def train_from_scratch(
     output: str,
     max_length: Callable[[str], int | None] = lambda dataset: None,
 ) -> list[Run]:
-    """Train a new linear model for each dataset of `examples` with each tokenizer.
+    """Train a new linear model for each dataset of `examples`, in the order of their names, with each tokenizer.
 
     Models read whole texts, or as many tokens as `max_length` gives for their dataset.
     """

@@ -1,110 +1,103 @@
-"""Logistic regression over token counts, as a Spark ML pipeline."""
+"""Logistic regression over token counts, fitted by Spark ML.
+
+There is one way from text to features at every size. Tokens are looked up in the vocabulary table of
+the training rows, which turns all others into one unknown symbol, and the ids are hashed into counts.
+"""
 
 import json
 from dataclasses import asdict, dataclass
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, HashingTF
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hostsieve.functions.logits import probability
 from hostsieve.functions.text import with_neighbour_pairs
+from hostsieve.learning.datasets import DatasetSize
 from hostsieve.learning.models import root_of
 from hostsieve.learning.tokenizers import Tokenizer
 from hostsieve.learning.trainer import shard_count
 from hostsieve.operators.joins import lookup
-from hostsieve.runtime import checkpoint
 from hostsieve.sources import files
 from hostsieve.sources.run_logs import new_run_id
 
-# A model has a weight for each distinct training term. Where they might exceed this, terms share weights by hash.
-MAX_FEATURES = 2**21
-
-# Each iteration is a pass over the data, and held-out quality levels off by this many.
-ITERATIONS = 12
+# A fit ends when its objective changes by less than this share; there is no limit on iterations.
+TOLERANCE = 1e-3
 # The variance of the Gaussian prior on each weight; its pull fades as the data grows.
 PRIOR_VARIANCE = 0.3
 
+# A model has several weights per token of its vocabulary, so that few terms share one.
+_WEIGHTS_PER_TOKEN, _FEWEST_WEIGHTS, _MOST_WEIGHTS = 8, 2**14, 2**22
+
 
 @dataclass(frozen=True)
 class Classifier:
-    """A fitted pipeline, the tokenizer that feeds it, and the output folder that has its vocabulary."""
+    """A regression for the texts of one `dataset`. `root` is the output folder with its vocabulary and its `split`."""
 
+    dataset: str
     tokenizer: Tokenizer
-    pipeline: PipelineModel
+    regression: LogisticRegressionModel
     root: str
+    split: str | None
 
     def score(self, texts: DataFrame) -> DataFrame:
-        """Add `margin` and `score`, the log-odds and the probability of label 1, to (example_id, input_text)."""
-        return self.score_tokens(self.tokenizer.with_tokens(texts, self.root)).drop("tokens")
-
-    def score_tokens(self, rows: DataFrame) -> DataFrame:
-        """Like `score`, for rows that have their `tokens` already."""
-        return _with_scores(self.pipeline.transform(_with_terms(rows, self.tokenizer)))
-
-    def save(self, dataset: str) -> str:
-        """Store the classifier of a dataset, 'KIND/TASK', under `models` in its output folder; return its path."""
-        name = f"{dataset}_{self.tokenizer.strategy}-logistic_{new_run_id()}"
-        path = files.qualified(SparkSession.active(), f"{self.root}/models/{name}")
-        self.pipeline.save(f"{path}/pipeline")
-        files.write_bytes(f"{path}/tokenizer.json", json.dumps(asdict(self.tokenizer)).encode())
+        """Replace `input_text` by `margin` and `score`, the log-odds and the probability of label 1."""
+        encoded = self.tokenizer.with_ids(texts.withColumn("dataset", F.lit(self.dataset)), self.root)
+        return self.score_ids(encoded).drop("dataset")
+
+    def score_ids(self, encoded: DataFrame) -> DataFrame:
+        """Like `score`, for rows that have their `input_ids` already."""
+        logits = self.regression.transform(_with_features(encoded, self.tokenizer, self.regression.numFeatures))
+        margins = logits.withColumn("margin", vector_to_array(F.col("_logits"))[1])
+        return margins.withColumn("score", probability(F.col("margin"))).drop("_features", "_logits")
+
+    def save(self) -> str:
+        """Store the classifier under `models` in its output folder, and return its path."""
+        path = f"{self.root}/models/{self.dataset}_{self.tokenizer.strategy}-logistic_{new_run_id()}"
+        self.regression.save(f"{path}/regression")
+        description = {"dataset": self.dataset, "tokenizer": asdict(self.tokenizer), "split": self.split}
+        files.write_bytes(f"{path}/classifier.json", json.dumps(description).encode())
         return path
 
 
 def load_classifier(path: str) -> Classifier:
     path = files.qualified(SparkSession.active(), path)
-    tokenizer = Tokenizer(**json.loads(files.read_bytes(f"{path}/tokenizer.json")))
-    return Classifier(tokenizer, PipelineModel.load(f"{path}/pipeline"), root_of(path))
-
-
-def fit_classifier(examples: DataFrame, tokenizer: Tokenizer, root: str) -> tuple[Classifier, DataFrame]:
-    """Fit the 'train' rows of (split_name, label, tokens), and return all rows with scores in place of tokens.
-
-    A token that the 'train' rows lack has no weight, so all such tokens act alike.
-    """
-    # One neutral row per label keeps the fit finite when a label, or every token, is absent.
-    neutral = examples.sparkSession.range(2, numPartitions=1).selectExpr("id AS label", "array('') AS _terms")
-    terms, is_train = _with_terms(examples, tokenizer), F.col("split_name") == "train"
-    train = terms.where(is_train).select("label", "_terms").union(neutral)
-    rows, size, distinct = (
-        train.select(F.posexplode_outer("_terms").alias("place", "term"))
-        .agg(F.count_if(F.zeroifnull("place") == 0), F.sum(F.octet_length("term")), F.approx_count_distinct("term"))
-        .first()
-    )
-    if 2 * distinct <= MAX_FEATURES:
-        counter = CountVectorizer(vocabSize=MAX_FEATURES, inputCol="_terms", outputCol="_features").fit(train)
-    else:
-        counter = HashingTF(numFeatures=MAX_FEATURES, inputCol="_terms", outputCol="_features")
-
-    counted = checkpoint(counter.transform(terms).drop("tokens", "_terms"))
-    fitted = counted.where(is_train).select("label", "_features").union(counter.transform(neutral).drop("_terms"))
-    regression = LogisticRegression(
+    saved = json.loads(files.read_bytes(f"{path}/classifier.json"))
+    regression = LogisticRegressionModel.load(f"{path}/regression")
+    return Classifier(saved["dataset"], Tokenizer(**saved["tokenizer"]), regression, root_of(path), saved["split"])
+
+
+def fit_regression(train: DataFrame, tokenizer: Tokenizer, size: DatasetSize, tokens: int) -> LogisticRegressionModel:
+    """Fit rows of (label, input_ids) from a vocabulary of so many `tokens`."""
+    # One empty row per label keeps the fit finite when a label, or every token, is absent.
+    neutral = train.sparkSession.range(2, numPartitions=1).selectExpr("id AS label", "array() AS input_ids")
+    weights = min(max(_WEIGHTS_PER_TOKEN * tokens, _FEWEST_WEIGHTS), _MOST_WEIGHTS)
+    counted = _with_features(train.select("label", "input_ids").union(neutral), tokenizer, weights)
+    return LogisticRegression(
         featuresCol="_features",
         rawPredictionCol="_logits",
         probabilityCol="",
         predictionCol="",
-        regParam=1 / (PRIOR_VARIANCE * rows),
+        regParam=1 / (PRIOR_VARIANCE * (size.train_rows + 2)),
         standardization=False,
-        maxIter=ITERATIONS,
-    ).fit(fitted.coalesce(shard_count(rows, size)))
-    classifier = Classifier(tokenizer, PipelineModel([counter, regression]), root)
-    return classifier, _with_scores(regression.transform(counted))
+        tol=TOLERANCE,
+        maxIter=2**31 - 1,
+    ).fit(counted.coalesce(shard_count(size.train_rows, size.text_bytes)))
 
 
 def attribute_ngrams(classifier: Classifier, texts: DataFrame) -> DataFrame:
     """Each distinct n-gram's exact share of its text's benign log-odds: its weight times its occurrences."""
     if classifier.tokenizer.strategy != "ngram":
         raise ValueError("only an n-gram classifier is a plain sum over its tokens")
-    intercept = -classifier.pipeline.stages[-1].intercept
-    cut = classifier.tokenizer.with_tokens(texts, classifier.root).select("example_id", "tokens")
+    intercept = -classifier.regression.intercept
+    cut = texts.select("example_id", "input_text", classifier.tokenizer.units().alias("units"))
     # A unit's weight is what it adds to the log-odds of a text that holds nothing else.
-    alone = cut.select(F.explode("tokens").alias("unit")).distinct().withColumn("tokens", F.array("unit"))
-    weights = classifier.score_tokens(alone).select("unit", (-F.col("margin") - intercept).alias("weight"))
+    alone = cut.select(F.explode("units").alias("unit")).distinct().withColumn("input_text", F.col("unit"))
+    weights = classifier.score(alone).select("unit", (-F.col("margin") - intercept).alias("weight"))
 
-    units = classifier.score_tokens(cut).select("example_id", "margin", F.explode("tokens").alias("unit"))
+    units = classifier.score(cut).select("example_id", "margin", F.explode("units").alias("unit"))
     counted = units.groupBy("example_id", "margin", "unit").agg(F.count("*").cast("int").alias("occurrences"))
     return lookup(counted, weights, ["unit"]).select(
         "example_id",
@@ -117,12 +110,8 @@ def attribute_ngrams(classifier: Classifier, texts: DataFrame) -> DataFrame:
     )
 
 
-def _with_terms(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+def _with_features(encoded: DataFrame, tokenizer: Tokenizer, weights: int) -> DataFrame:
     """N-grams overlap and so keep some order themselves; other tokens are also counted in pairs."""
-    tokens = F.col("tokens")
-    return rows.withColumn("_terms", tokens if tokenizer.strategy == "ngram" else with_neighbour_pairs(tokens))
-
-
-def _with_scores(transformed: DataFrame) -> DataFrame:
-    margins = transformed.withColumn("margin", vector_to_array(F.col("_logits"))[1])
-    return margins.withColumn("score", probability(F.col("margin"))).drop("_terms", "_features", "_logits")
+    ids = F.col("input_ids").cast("array<bigint>")
+    terms = encoded.withColumn("input_ids", ids if tokenizer.strategy == "ngram" else with_neighbour_pairs(ids))
+    return HashingTF(numFeatures=weights, inputCol="input_ids", outputCol="_features").transform(terms).drop("input_ids")

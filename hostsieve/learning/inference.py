@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from hostsieve.learning.linear import Linear
 from hostsieve.learning.models import MAX_WEIGHTS, Model
 from hostsieve.learning.optimizer import end_to_end
-from hostsieve.learning.tokenizers import Tokenizer, by_dataset
+from hostsieve.learning.tokenizers import Tokenizer, ids_by_dataset
 from hostsieve.runtime import broadcast
 
 # A network gets about this many tokens at once, which keeps its working memory in the CPU's cache.
@@ -40,7 +40,12 @@ Compute = Callable[[Replica, pa.ListArray], list[pa.Array]]
 
 def score_texts(texts: DataFrame, models: Mapping[str, Model], root: str) -> DataFrame:
     """Replace `input_text` by `model_name`, `logit_benign` and `logit_malicious`."""
-    return _apply_all(_encoded(texts, models, root), models, _logits, _LOGITS)
+    return score_encoded(_encoded(texts, models, root), models)
+
+
+def score_encoded(encoded: DataFrame, models: Mapping[str, Model]) -> DataFrame:
+    """Like `score_texts`, for rows that have `input_ids` in place of their text."""
+    return _apply_all(encoded, models, _logits, _LOGITS)
 
 
 def time_scoring(texts: DataFrame, models: Mapping[str, Model], root: str) -> DataFrame:
@@ -80,7 +85,7 @@ def tokenizers_of(models: Mapping[str, Model]) -> dict[str, Tokenizer]:
 
 
 def _encoded(texts: DataFrame, models: Mapping[str, Model], root: str) -> DataFrame:
-    return by_dataset(Tokenizer.with_ids, texts, tokenizers_of(models), root)
+    return ids_by_dataset(texts, tokenizers_of(models), root)
 
 
 def _apply_all(encoded: DataFrame, models: Mapping[str, Model], compute: Compute, columns: str) -> DataFrame:

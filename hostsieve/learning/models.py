@@ -18,12 +18,13 @@ MAX_WEIGHTS = 2**27
 
 @dataclass(frozen=True, eq=False)
 class Model:
-    """A classifier for the texts of one `dataset`."""
+    """A classifier for the texts of one `dataset`. Once trained, it names the saved `split` of its examples."""
 
     dataset: str
     tokenizer: Tokenizer
     network: Linear
     weights: np.ndarray
+    split: str | None = None
 
     def __post_init__(self):
         if self.network.size > MAX_WEIGHTS:
@@ -31,7 +32,8 @@ class Model:
 
     def description(self) -> dict:
         """Everything but the weights."""
-        return {"dataset": self.dataset, "tokenizer": asdict(self.tokenizer), "network": asdict(self.network)}
+        parts = {"tokenizer": asdict(self.tokenizer), "network": asdict(self.network)}
+        return {"dataset": self.dataset, "split": self.split, **parts}
 
 
 def untrained(dataset: str, tokenizer: Tokenizer, network: Linear = Linear()) -> Model:
@@ -49,8 +51,8 @@ def load_model(path: str) -> tuple[Model, dict]:
     """A saved model and its notes."""
     with np.load(io.BytesIO(files.read_bytes(path))) as archive:
         header, weights = json.loads(archive["header"].item()), archive["weights"]
-    model = Model(header["dataset"], Tokenizer(**header["tokenizer"]), Linear(**header["network"]), weights)
-    return model, header["notes"]
+    tokenizer, network = Tokenizer(**header["tokenizer"]), Linear(**header["network"])
+    return Model(header["dataset"], tokenizer, network, weights, header["split"]), header["notes"]
 
 
 def root_of(model_path: str) -> str:

@@ -17,6 +17,7 @@ SCHEDULES = {
 }
 
 _MEAN_DECAY, _SQUARE_DECAY, _EPSILON = 0.9, 0.999, 1e-8
+_DIVERGED = 2.0**16
 
 
 @dataclass(frozen=True)
@@ -68,13 +69,18 @@ class ShardLearner:
         input_ids, labels = shuffled["input_ids"], shuffled["label"].to_numpy()
         for start in range(0, len(labels), self.settings.batch_size):
             batch = slice(start, start + self.settings.batch_size)
-            self._step(input_ids[batch], labels[batch])
+            with np.errstate(over="ignore", invalid="ignore"):
+                self._step(input_ids[batch], labels[batch])
 
-    def changes(self) -> np.ndarray:
-        """How far each weight has moved."""
-        if not np.isfinite(self.weights).all():
-            raise FloatingPointError("training diverged; lower the learning rate")
-        return self.weights - self.start
+    def report(self) -> np.ndarray:
+        """How far each weight has moved, and then the summed loss and the rows, both per expected row.
+
+        A shard that has diverged reports no movement. Its run then ends by patience, and no other run is harmed.
+        """
+        changes = self.weights - self.start
+        is_sound = (np.abs(changes) < _DIVERGED).all()
+        loss = np.fmin(self.loss / self.expected_rows, _DIVERGED)
+        return np.append(np.where(is_sound, changes, 0), [loss, self.rows / self.expected_rows])
 
     def _step(self, input_ids: pa.ListArray, labels: np.ndarray) -> None:
         logits, backward = self.network.forward(self.weights, *end_to_end(input_ids))
@@ -92,5 +98,5 @@ class ShardLearner:
         self.means[used] = mean = _MEAN_DECAY * self.means[used] + (1 - _MEAN_DECAY) * gradient
         self.squares[used] = square = _SQUARE_DECAY * self.squares[used] + (1 - _SQUARE_DECAY) * gradient**2
         spread = np.sqrt(square / (1 - _SQUARE_DECAY**self.steps)) + _EPSILON
-        decayed = self.weights[used] * (1 - rate * self.settings.weight_decay)
+        decayed = self.weights[used] * np.exp(np.float32(-rate * self.settings.weight_decay))
         self.weights[used] = decayed - rate / (1 - _MEAN_DECAY**self.steps) * mean / spread

@@ -4,13 +4,14 @@
     models/KIND/TASK_MODEL_STAMP_BEST.npz     replaced at every improved epoch
     models/KIND/TASK_MODEL_STAMP_FINAL.npz    written at the end
     progress/KIND/TASK_MODEL_DIGEST.npz       the last finished epoch, for a restart
+    splits/digest=DIGEST                      which examples were fitted and which held out
 """
 
 import hashlib
 import json
 import logging
 import math
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from datetime import UTC, datetime
 
 from hostsieve.conventions import MONITORS
@@ -51,9 +52,14 @@ class Run:
     def checkpoint(self, stage: str = "BEST") -> str:
         return f"{self.root}/models/{self.name}_{self.run_id}_{stage}{MODEL_SUFFIX}"
 
-    def start_or_resume(self, root: str, data_digest: int) -> None:
+    def start_or_resume(self, root: str, split: str) -> None:
         """Continue the run in `root` that has the same data, starting model and settings, if there is one."""
-        identity = json.dumps([data_digest, self.model.description(), asdict(self.settings)])
+        self.model = replace(self.model, split=split)
+        description = self.model.description()
+        if self.model.tokenizer.strategy != "subword":
+            # Such a vocabulary follows from the split, but its name also from the runs that share its table.
+            description["tokenizer"]["vocabulary"] = None
+        identity = json.dumps([description, asdict(self.settings)])
         digest = hashlib.sha256(identity.encode() + self.model.weights.tobytes()).hexdigest()[:16]
         self.root, self._progress_path = root, f"{root}/progress/{self.name}_{digest}{MODEL_SUFFIX}"
         if files.exists(self._progress_path):

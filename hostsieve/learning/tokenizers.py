@@ -1,7 +1,7 @@
 """How each model reads a text. Vocabularies are tables in the `vocabularies` folder of a job's output."""
 
 from collections import defaultdict
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from functools import reduce
 
@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from hostsieve.conventions import UNIT_SIZES
 from hostsieve.functions.expressions import mapped
+from hostsieve.functions.subwords import UNKNOWN
 from hostsieve.functions.text import model_text, ngrams, words
 from hostsieve.operators.tokenizing import SubwordTokenizer, truncated
-from hostsieve.operators.vocabulary import encode_units
+from hostsieve.operators.vocabulary import UNKNOWN_ID, count_ngrams, encode_units
+from hostsieve.runtime import checkpoint
 from hostsieve.sources import files
 from hostsieve.sources.tables import write_table
 
@@ -26,6 +28,7 @@ _VOCABULARY_SCHEMA = "dataset string, token_id bigint, token string"
 class Tokenizer:
     """Without a `vocabulary`, ids are hashes of the tokens. Without a `max_length`, whole texts are read.
 
+    Subwords keep case and accents if `cased`, and if `closed` a shortened text still ends with the closing marker.
     The methods take rows of (example_id, input_text), the output folder that has the vocabulary,
     and perhaps a `length` per row that applies in place of `max_length`.
     """
@@ -34,6 +37,8 @@ class Tokenizer:
     vocabulary: str | None = None
     max_length: int | None = None
     ngram_size: int = UNIT_SIZES["ngram"]
+    cased: bool = False
+    closed: bool = True
 
     def __post_init__(self):
         if self.strategy not in STRATEGIES:
@@ -44,22 +49,47 @@ class Tokenizer:
         """Code points per token; None for words and subwords."""
         return {"char": 1, "ngram": self.ngram_size}.get(self.strategy)
 
-    def with_tokens(self, texts: DataFrame, root: str, length: Column | None = None) -> DataFrame:
-        """Add `tokens`: what a model sees of each text."""
-        if self.strategy != "subword":
-            return texts.withColumn("tokens", self._units(length))
-        whole = SubwordTokenizer(self.entries(texts.sparkSession, root)).with_tokens(texts, "example_id", model_text())
-        return whole.withColumn("tokens", truncated(F.col("tokens"), self._length(length)))
+    @property
+    def name(self) -> str:
+        """The strategy, with the size of its windows for n-grams."""
+        return f"ngram{self.ngram_size}" if self.strategy == "ngram" else self.strategy
+
+    def units(self, length: Column | None = None) -> Column:
+        """The characters, n-grams or words that a model sees of `input_text`."""
+        if self.strategy == "word":
+            return F.slice(words(model_text()), 1, self._length(length))
+        return ngrams(model_text(), self.unit_size, self._length(length))
 
     def with_ids(self, texts: DataFrame, root: str, length: Column | None = None) -> DataFrame:
-        """Replace `input_text` by `input_ids`. Characters and n-grams are looked up under each text's `dataset`."""
+        """Replace `input_text` by `input_ids`. All but subwords are looked up under each text's `dataset`."""
         if self.strategy == "subword":
-            whole = SubwordTokenizer(self.entries(texts.sparkSession, root)).with_ids(texts, "example_id", model_text())
-            return whole.withColumn("input_ids", truncated(F.col("input_ids"), self._length(length))).drop("input_text")
+            subwords = SubwordTokenizer(self.entries(texts.sparkSession, root), self.cased)
+            ids, most = F.col("input_ids"), self._length(length)
+            seen = truncated(ids, most) if self.closed else F.slice(ids, 1, most)
+            return subwords.with_ids(texts, "example_id", model_text()).withColumn("input_ids", seen).drop("input_text")
         if self.vocabulary:
-            return encode_units(texts, self.entries(texts.sparkSession, root), ["dataset"], self._units(length))
-        hashes = F.transform(self._units(length), lambda token: F.pmod(F.hash(token), 2**31))
-        return texts.withColumn("input_ids", hashes).drop("input_text")
+            return encode_units(texts, self.entries(texts.sparkSession, root), ["dataset"], self.units(length))
+        return texts.withColumn("input_ids", F.transform(self.units(length), _hashed_id)).drop("input_text")
+
+    def fitted_to(self, train: DataFrame, root: str) -> "Tokenizer":
+        """This tokenizer with the units of each dataset's whole `train` texts as vocabulary, found in one pass.
+
+        Subwords keep the vocabulary that they were given.
+        """
+        if self.strategy == "subword":
+            return self
+        if self.unit_size:
+            found = count_ngrams(train, ["dataset"], [self.unit_size])
+        else:
+            found = train.select("dataset", F.explode(words(model_text())).alias("unit"))
+        units = found.where("unit IS NOT NULL").select("dataset", F.col("unit").alias("token")).distinct()
+        return self.with_vocabulary(checkpoint(units.withColumn("token_id", _hashed_id(F.col("token")))), root)
+
+    def unknown_id(self, spark: SparkSession, root: str) -> int:
+        """The id that stands for everything outside the vocabulary."""
+        if self.strategy != "subword":
+            return UNKNOWN_ID
+        return self.entries(spark, root).where(F.col("token") == UNKNOWN).first().token_id
 
     def entries(self, spark: SparkSession, root: str) -> DataFrame:
         """The saved vocabulary; `dataset` is null in one that all datasets share."""
@@ -80,16 +110,9 @@ class Tokenizer:
     def _length(self, length: Column | None) -> Column | int:
         return min(self.max_length or _WHOLE_TEXT, _WHOLE_TEXT) if length is None else length
 
-    def _units(self, length: Column | None) -> Column:
-        if self.strategy == "word":
-            return F.slice(words(model_text()), 1, self._length(length))
-        return ngrams(model_text(), self.unit_size, self._length(length))
-
 
-def by_dataset(
-    method: Callable[..., DataFrame], texts: DataFrame, tokenizers: Mapping[str, Tokenizer], root: str
-) -> DataFrame:
-    """Apply `Tokenizer.with_tokens` or `Tokenizer.with_ids` to each text, with the tokenizer of its `dataset`.
+def ids_by_dataset(texts: DataFrame, tokenizers: Mapping[str, Tokenizer], root: str) -> DataFrame:
+    """`Tokenizer.with_ids` for each text, with the tokenizer of its `dataset`.
 
     Datasets whose tokenizers differ only in length share one scan.
     """
@@ -97,7 +120,11 @@ def by_dataset(
     for dataset, tokenizer in tokenizers.items():
         lengths[replace(tokenizer, max_length=None)][dataset] = min(tokenizer.max_length or _WHOLE_TEXT, _WHOLE_TEXT)
     parts = [
-        method(tokenizer, texts.where(F.col("dataset").isin(*own)), root, mapped(F.col("dataset"), own))
+        tokenizer.with_ids(texts.where(F.col("dataset").isin(*own)), root, mapped(F.col("dataset"), own))
         for tokenizer, own in lengths.items()
     ]
-    return reduce(DataFrame.unionByName, parts) if parts else method(Tokenizer("char"), texts.limit(0), root)
+    return reduce(DataFrame.unionByName, parts) if parts else Tokenizer("char").with_ids(texts.limit(0), root)
+
+
+def _hashed_id(token: Column) -> Column:
+    return F.pmod(F.hash(token), 2**30) + UNKNOWN_ID + 1

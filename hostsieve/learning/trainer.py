@@ -13,17 +13,17 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hostsieve.functions.expressions import mapped
 from hostsieve.functions.logits import logit_margin
-from hostsieve.functions.text import model_text
+from hostsieve.learning.datasets import DatasetSize, dataset_sizes, save_splits
 from hostsieve.learning.inference import in_waves, replicate, tokenizers_of, with_logits
 from hostsieve.learning.models import Model
 from hostsieve.learning.optimizer import ShardLearner
 from hostsieve.learning.runs import Run
-from hostsieve.learning.tokenizers import Tokenizer, by_dataset
+from hostsieve.learning.tokenizers import ids_by_dataset
 from hostsieve.operators.metrics import validation_metrics
 from hostsieve.runtime import checkpoint
 from hostsieve.sources.tables import spread
@@ -48,7 +48,8 @@ def train(examples: DataFrame, runs: Sequence[Run], root: str) -> None:
     share its rows and must share a tokenizer.
     """
     examples = examples.where(F.col("dataset").isin([run.model.dataset for run in runs]))
-    sizes = _dataset_sizes(examples)
+    sizes = dataset_sizes(examples)
+    save_splits(examples, sizes, root)
     for run in runs:
         if run.model.dataset not in sizes:
             raise ValueError(f"there are no labelled examples for {run.name}")
@@ -60,23 +61,13 @@ def train(examples: DataFrame, runs: Sequence[Run], root: str) -> None:
             _train_together(examples, [unfinished[name] for name in models], sizes, root)
 
 
-def _dataset_sizes(examples: DataFrame) -> dict[str, Row]:
-    """Each dataset's `train_rows`, its `text_bytes` and a `digest` of its content."""
-    sizes = examples.groupBy("dataset").agg(
-        F.count_if(F.col("split_name") == "train").alias("train_rows"),
-        F.sum(F.octet_length(model_text())).alias("text_bytes"),
-        F.bit_xor(F.xxhash64("example_id", "split_name", "label", "input_text")).alias("digest"),
-    )
-    return {size.dataset: size for size in sizes.collect()}
-
-
-def _train_together(examples: DataFrame, runs: Sequence[Run], sizes: Mapping[str, Row], root: str) -> None:
+def _train_together(examples: DataFrame, runs: Sequence[Run], sizes: Mapping[str, DatasetSize], root: str) -> None:
     spark, models = examples.sparkSession, {run.name: run.model for run in runs}
     tokenizers = tokenizers_of(models)
     counts = {dataset: shard_count(sizes[dataset].train_rows, sizes[dataset].text_bytes) for dataset in tokenizers}
     shard_rows = {dataset: sizes[dataset].train_rows / count for dataset, count in counts.items()}
     texts = spread(examples.select("example_id", "dataset", "split_name", "label", "input_text"))
-    shards = _deal(by_dataset(Tokenizer.with_ids, texts, tokenizers, root), counts)
+    shards = _deal(ids_by_dataset(texts, tokenizers, root), counts)
 
     shared = replicate(spark, models)
     while active := [run for run in runs if not run.is_finished]:
@@ -120,7 +111,7 @@ def _fit_epoch(
             for learner in learners.values():
                 learner.fit(batch)
         for start, learner in learners.items():
-            report = np.append(learner.changes(), np.array([learner.loss, learner.rows]) / learner.expected_rows)
+            report = learner.report()
             slots = np.flatnonzero(report)
             amounts = np.round(report[slots] / _RESOLUTION).astype(np.int64)
             yield pa.record_batch({"slot": (start + slots).astype(np.int32), "amount": amounts})

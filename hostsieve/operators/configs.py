@@ -31,6 +31,8 @@ OPTIONAL = {
     "weight_decay": ("train.weight_decay", json.as_double),
     "warmup_ratio": ("train.warmup_ratio", json.as_double),
     "schedule": ("train.lr_scheduler", json.as_string),
+    "tokenizer_strategy": ("model.tokenizer_strategy", json.as_string),
+    "ngram_size": ("model.ngram_size", json.as_int),
     "seed": ("seed", json.as_int),
 }
 

@@ -1,7 +1,7 @@
 """Texts cut into the subwords of a supplied vocabulary of (token_id, token)."""
 
-from collections.abc import Iterator
-from functools import lru_cache
+from collections.abc import Callable, Iterator
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,9 +18,10 @@ _ELEMENT_TYPES = {"token": "string", "token_id": "bigint"}
 
 
 class SubwordTokenizer:
-    """Cuts whole texts into subwords between an opening and a closing marker."""
+    """Cuts whole texts into subwords between an opening and a closing marker. A `cased` one keeps case and accents."""
 
-    def __init__(self, vocabulary: DataFrame):
+    def __init__(self, vocabulary: DataFrame, cased: bool = False):
+        self._split_words = partial(split_words, cased=cased)
         can_match = F.length("token") <= len(CONTINUATION) + LONGEST_WORD
         self.vocabulary = vocabulary.where(can_match).select("token_id", "token")
         self._entries = broadcast_if_small(self.vocabulary)
@@ -45,20 +46,21 @@ class SubwordTokenizer:
         if self._entries is None:
             texts = rows.select(key, framed.alias("text")).distinct()
             return lookup(rows, self._by_join(texts, key, part, name), [key])
-        entries = self._entries
+        entries, split = self._entries, self._split_words
 
         @F.arrow_udf(f"array<{_ELEMENT_TYPES[part]}>")
         def subwords(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            return _cut_batches(batches, entries.value, part)
+            return _cut_batches(batches, entries.value, part, split)
 
         return rows.withColumn(name, subwords(framed))
 
     def _by_join(self, texts: DataFrame, key: str, part: str, name: str) -> DataFrame:
         """Give each distinct word the vocabulary entries that it contains, and cut it with those."""
+        split = self._split_words
 
         @F.arrow_udf("array<string>")
         def words_of(batch: pa.Array) -> pa.Array:
-            return pa.array(map(split_words, batch.to_pylist()), pa.list_(pa.string()))
+            return pa.array(map(split, batch.to_pylist()), pa.list_(pa.string()))
 
         @F.arrow_udf("array<string>")
         def pieces_of(words: pa.Array, known: pa.Array) -> pa.Array:
@@ -109,7 +111,9 @@ def padded(rows: DataFrame, length: Column | int, padding_id: int) -> DataFrame:
     )
 
 
-def _cut_batches(batches: Iterator[pa.Array], vocabulary: pa.Table, part: str) -> Iterator[pa.Array]:
+def _cut_batches(
+    batches: Iterator[pa.Array], vocabulary: pa.Table, part: str, split: Callable[[str], list[str]]
+) -> Iterator[pa.Array]:
     """Record texts repeat themselves, so Python sees each space-separated chunk of a batch only once."""
     rows_by_token = {token: row for row, token in enumerate(vocabulary["token"].to_pylist())}
     output = vocabulary[part].combine_chunks()
@@ -121,7 +125,7 @@ def _cut_batches(batches: Iterator[pa.Array], vocabulary: pa.Table, part: str) -
     for texts in batches:
         chunks = pc.split_pattern(texts, " ")
         distinct = chunks.flatten().dictionary_encode()
-        chunk_words = map(split_words, distinct.dictionary.to_pylist())
+        chunk_words = map(split, distinct.dictionary.to_pylist())
         cuts = [[row for word in words for row in rows_of(word)] for words in chunk_words]
         per_chunk = pa.array(cuts, pa.list_(pa.int32())).take(distinct.indices)
         offsets = np.asarray(per_chunk.offsets)[np.asarray(chunks.offsets)]

@@ -70,10 +70,13 @@ def encode_units(examples: DataFrame, vocabulary: DataFrame, groups: Sequence[st
         return _encode_by_join(examples, known, groups, units)
 
     @F.arrow_udf("array<int>")
-    def ids_of(prefixes: pa.Array, lists: pa.Array) -> pa.Array:
-        keys = pc.binary_join_element_wise(prefixes.take(lists.value_parent_indices()), lists.flatten(), "")
-        ids = entries.value["token_id"].take(pc.index_in(keys, entries.value["key"])).fill_null(UNKNOWN_ID)
-        return pa.ListArray.from_arrays(lists.offsets, ids.combine_chunks())
+    def ids_of(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        by_key = dict(zip(entries.value["key"].to_numpy(), entries.value["token_id"].to_numpy().tolist()))
+        for prefixes, lists in batches:
+            keys = pc.binary_join_element_wise(prefixes.take(lists.value_parent_indices()), lists.flatten(), "")
+            distinct = keys.dictionary_encode()
+            ids = [by_key.get(key, UNKNOWN_ID) for key in distinct.dictionary.to_numpy(zero_copy_only=False)]
+            yield pa.ListArray.from_arrays(lists.offsets, pa.array(ids, pa.int32()).take(distinct.indices))
 
     return examples.withColumn("input_ids", ids_of(group, units)).drop("input_text")
 

@@ -1,16 +1,14 @@
 """Classifiers of names and record texts: fitted, validated, applied and explained."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hostsieve.conventions import NAME_KIND, NAME_TASKS
 from hostsieve.functions.logits import has_valid_label
 from hostsieve.jobs import classifiers
-from hostsieve.learning.classifiers import attribute_ngrams
+from hostsieve.learning.classifiers import attribute_ngrams, load_classifier
 from hostsieve.learning.tokenizers import Tokenizer
-from hostsieve.runtime import concurrently, job_folder
+from hostsieve.runtime import job_folder
 from hostsieve.sources.tables import read_spread, read_table, spread
 
 _SCORES = ("label", "split_name", "score", "prediction")
@@ -36,20 +34,16 @@ def classify_raw_rdap_records(spark: SparkSession, tables: str) -> DataFrame:
 def score_domain_lists(spark: SparkSession, tables: str) -> DataFrame:
     """Every name of the raw lists, scored by saved classifiers for machine-made, malware and phishing names."""
     folder = job_folder(spark, "list-scores")
-
-    def fit_and_save(task: str) -> tuple[str, str]:
-        names = _names(spark, tables).where(F.col("task") == task)
-        return task, classifiers.fit_all(names, Tokenizer("ngram"), folder).save(f"{NAME_KIND}/{task}")
-
-    paths = dict(concurrently(spark, [partial(fit_and_save, task) for task in NAME_TASKS]))
-    return classifiers.score_names(read_spread(spark, tables, "domain_lists"), paths, folder)
+    datasets = [f"{NAME_KIND}/{task}" for task in NAME_TASKS]
+    paths = classifiers.fit_all(_names(spark, tables), datasets, Tokenizer("ngram"), folder)
+    return classifiers.score_names(read_spread(spark, tables, "domain_lists"), dict(zip(NAME_TASKS, paths)), folder)
 
 
 def linear_attribution(spark: SparkSession, tables: str) -> DataFrame:
     """What each trigram of each name adds to the benign log-odds of a classifier of machine-made names."""
     names = _names(spark, tables).where((F.col("task") == "dga") & has_valid_label())
-    classifier = classifiers.fit_all(names, Tokenizer("ngram"), job_folder(spark, "attribution"))
-    return attribute_ngrams(classifier, spread(names))
+    (path,) = classifiers.fit_all(names, [f"{NAME_KIND}/dga"], Tokenizer("ngram"), job_folder(spark, "attribution"))
+    return attribute_ngrams(load_classifier(path), spread(names))
 
 
 def _scored_names(spark: SparkSession, tables: str, strategy: str) -> DataFrame:

@@ -21,7 +21,7 @@ def stream_score_dns_records(spark: SparkSession, tables: str) -> DataFrame:
     """Arriving DNS records, each scored for phishing by a classifier that is fitted and saved first."""
     folder = job_folder(spark, "scored-stream")
     texts = read_table(spark, tables, "training_texts").where("task = 'phishing' AND kind = 'dns'")
-    model_path = fit_all(texts, Tokenizer("word"), folder).save("dns/phishing")
+    (model_path,) = fit_all(texts, ["dns/phishing"], Tokenizer("word"), folder)
     records.score_arrivals(stream_table(spark, tables, "dns_lines"), "dns", model_path, folder)
     return records.scored_records(spark, folder)
 

@@ -55,6 +55,14 @@ def subword_tokens(spark: SparkSession, tables: str) -> DataFrame:
     return cut.selectExpr("example_id", "tokens", "size(tokens) AS n_tokens")
 
 
+def cased_subword_tokens(spark: SparkSession, tables: str) -> DataFrame:
+    """Every whole text as the subwords and ids of a vocabulary that tells case and accents apart."""
+    tokenizer = SubwordTokenizer(read_table(spark, tables, "cased_vocab"), cased=True)
+    cut = tokenizer.with_tokens(_texts(spark, tables), "example_id", model_text())
+    encoded = tokenizer.with_ids(cut, "example_id", model_text())
+    return encoded.selectExpr("example_id", "tokens", "input_ids", "size(tokens) AS n_tokens")
+
+
 def encode_subwords(spark: SparkSession, tables: str) -> DataFrame:
     """Texts as subword ids of their dataset's maximum length; datasets without one are reported instead."""
     length = F.col("max_length")

@@ -1,4 +1,4 @@
-"""Training epoch by epoch: configured jobs, a search for settings, and early stopping."""
+"""Training epoch by epoch: configured jobs, a search for settings, early stopping, and held-out evaluation."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,14 +7,23 @@ from hostsieve.conventions import DATASET, NAME_KIND, RECORD_KINDS, RECORD_TASKS
 from hostsieve.functions.logits import logit_margin, predicted_label, probability
 from hostsieve.jobs import job_matrix, training
 from hostsieve.jobs.examples import configured_length, split_as_stored, split_at_random
+from hostsieve.jobs.held_out import evaluate_saved
+from hostsieve.jobs.scoring import model_name
 from hostsieve.learning.inference import score_texts
 from hostsieve.learning.optimizer import Settings
 from hostsieve.learning.tokenizers import Tokenizer
 from hostsieve.operators.configs import REQUIRED, resolve_jobs
-from hostsieve.runtime import job_folder
+from hostsieve.runtime import job_folder, small_table
 from hostsieve.sources.tables import read_table
 
-RECORD_SETTINGS = Settings(learning_rate=0.25, epochs=3)
+RECORD_SETTINGS = Settings(learning_rate=0.25)
+COMPARED_TOKENIZERS = (Tokenizer("char"), Tokenizer("ngram", ngram_size=2), Tokenizer("ngram"), Tokenizer("subword"))
+
+_HELD_OUT_SCHEMA = (
+    "task string, kind string, n_train bigint, n_val bigint, tp bigint, fp bigint, fn bigint, tn bigint, "
+    "val_loss double, val_acc double, val_precision double, val_recall double, val_f1 double, roc_auc double, "
+    "logged_loss double, logged_f1 double"
+)
 
 
 def resolve_job_configs(spark: SparkSession, tables: str) -> DataFrame:
@@ -25,9 +34,17 @@ def resolve_job_configs(spark: SparkSession, tables: str) -> DataFrame:
 
 def run_job_matrix(spark: SparkSession, tables: str) -> DataFrame:
     """Every configured job run with a linear model of subwords, or rejected."""
-    jobs = resolve_jobs(read_table(spark, tables, "job_configs"))
+    jobs = resolve_jobs(read_table(spark, tables, "job_configs")).withColumn("tokenizer_strategy", F.lit("subword"))
     start = job_matrix.linear_start(read_table(spark, tables, "subword_vocab"))
-    return job_matrix.run_jobs(jobs, _texts(spark, tables), start, job_folder(spark, "jobs")).drop("problem")
+    outcomes = job_matrix.run_jobs(jobs, _texts(spark, tables), start, job_folder(spark, "jobs"))
+    return outcomes.drop("tokenizer", "problem")
+
+
+def compare_tokenizers(spark: SparkSession, tables: str) -> DataFrame:
+    """Each job's validation examples, scored by models of characters, bigrams, trigrams and subwords."""
+    jobs, folder = resolve_jobs(read_table(spark, tables, "job_configs")), job_folder(spark, "tokenizers")
+    start = job_matrix.linear_start(read_table(spark, tables, "subword_vocab"))
+    return job_matrix.compare_tokenizers(jobs, _texts(spark, tables), start, COMPARED_TOKENIZERS, folder)
 
 
 def hyperparameter_search(spark: SparkSession, tables: str) -> DataFrame:
@@ -56,6 +73,25 @@ def train_record_classifiers(spark: SparkSession, tables: str) -> DataFrame:
     return scored.withColumn("prediction", predicted_label(F.col("score")))
 
 
+def evaluate_held_out(spark: SparkSession, tables: str) -> DataFrame:
+    """A saved classifier per dataset, reloaded and measured on the rows that it held out, beside its logged values."""
+    folder, texts, kind = job_folder(spark, "held-out"), _texts(spark, tables), F.col("kind")
+    names = split_as_stored(texts.where(kind == NAME_KIND), read_table(spark, tables, "stored_splits"), folder)
+    examples = names.unionByName(split_at_random(texts.where(kind.isin(*RECORD_KINDS)), folder))
+    sides = examples.groupBy("dataset", *DATASET).agg(F.count_distinct("split_name").alias("sides"))
+    datasets = sorted(sides.where("sides = 2").collect())
+    nothing = small_table(spark, [], _HELD_OUT_SCHEMA)
+    if not datasets:
+        return nothing
+
+    usable = examples.where(F.col("dataset").isin([row.dataset for row in datasets]))
+    runs = training.train_from_scratch(usable, [Tokenizer("ngram")], training.LINEAR_SETTINGS, folder)
+    paths = [run.checkpoint("BEST") for run in runs]
+    owners = [row.asDict() | {"model_name": model_name(path)} for row, path in zip(datasets, paths)]
+    named = small_table(spark, owners, "model_name string, task string, kind string")
+    return evaluate_saved(paths, texts, f"{folder}/evaluation").join(named, "model_name").select(*nothing.columns)
+
+
 def _texts(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "training_texts")
 

@@ -31,6 +31,7 @@ SCHEMAS = {
         "timings array<struct<warmup: boolean, samples: int, seconds: double>>"
     ),
     "subword_vocab": "token_id bigint, token string",
+    "cased_vocab": "token_id bigint, token string",
     "job_configs": "job_id bigint, suite string, base_config string, overrides string",
 }
 

@@ -1,6 +1,6 @@
 """Arriving record lines rendered and scored, exactly once.
 
-Results and bad lines go to one file sink, on two shelves, so that a batch commits both or neither.
+Results and bad lines go to one table, on two shelves, so that one write of a batch stores both.
 """
 
 from collections.abc import Mapping
@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hostsieve.functions.logits import class_name
+from hostsieve.jobs.classifiers import rendering_of
 from hostsieve.learning.classifiers import load_classifier
 from hostsieve.operators.rendering import quarantined, render_lines, without_record_lines
 from hostsieve.sources import files
+from hostsieve.sources.tables import write_table
 from hostsieve.streaming.sinks import read_output, run_stream
 
 _LINES_SCHEMA = (
@@ -24,11 +26,15 @@ _LINES_SCHEMA = (
 def render_arrivals(exports: Mapping[str, DataFrame], output: str, every: str | None = None) -> None:
     """Append the text of each record of streams given by kind."""
     rendered = [render_lines(lines, kind).withColumn("kind", F.lit(kind)) for kind, lines in exports.items()]
-    _append(reduce(DataFrame.union, rendered), output, every)
+    writer = _shelved(reduce(DataFrame.union, rendered)).writeStream
+    run_stream(writer.format("parquet").partitionBy("shelf", "kind").option("path", f"{output}/lines"), output, every)
 
 
 def score_arrivals(lines: DataFrame, kind: str, model_path: str, output: str, every: str | None = None) -> None:
-    """Append the score of each record of a stream. An output folder stays with the model that it began with."""
+    """Append the score of each record of a stream. An output folder stays with the model that it began with.
+
+    Records are rendered as the model's training texts were, without the fields that these lacked.
+    """
     spark = lines.sparkSession
     model_path, note = files.qualified(spark, model_path), f"{files.qualified(spark, output)}/model.txt"
     if not files.exists(note):
@@ -36,11 +42,18 @@ def score_arrivals(lines: DataFrame, kind: str, model_path: str, output: str, ev
     if (earlier := files.read_bytes(note).decode()) != model_path:
         raise ValueError(f"{output} holds scores of {earlier}; another model needs another folder")
 
-    texts = render_lines(lines, kind).withColumnRenamed("input_string", "input_text")
-    scored = load_classifier(model_path).score(texts.withColumn("example_id", F.col("line_id")))
+    classifier, rendering = load_classifier(model_path), rendering_of(model_path)
     score = F.when(F.col("line_class") == "record", F.col("score"))
     results = [score.alias("score"), class_name(score > 0.5).alias("predicted"), F.lit(kind).alias("kind")]
-    _append(scored.select(*lines.columns, "line_class", *results), output, every)
+
+    # A large vocabulary is joined, which only a batch allows. A replayed batch takes the place of its first attempt.
+    def store(batch: DataFrame, batch_id: int) -> None:
+        texts = render_lines(batch, kind, **rendering).withColumnRenamed("input_string", "input_text")
+        scored = classifier.score(texts.withColumn("example_id", F.col("line_id")))
+        rows = scored.select(*lines.columns, "line_class", *results, F.lit(str(batch_id)).alias("batch"))
+        write_table(_shelved(rows), f"{output}/lines", ["shelf", "kind", "batch"], only_these_partitions=True)
+
+    run_stream(lines.writeStream.foreachBatch(store), output, every)
 
 
 def rendered_records(spark: SparkSession, output: str) -> DataFrame:
@@ -58,10 +71,9 @@ def bad_lines(spark: SparkSession, output: str) -> DataFrame:
     return quarantined(_shelf(spark, output, "quarantine"), "kind")
 
 
-def _append(lines: DataFrame, output: str, every: str | None) -> None:
+def _shelved(lines: DataFrame) -> DataFrame:
     shelf = F.when(F.col("line_class") == "record", "records").otherwise("quarantine")
-    writer = without_record_lines(lines).withColumn("shelf", shelf).writeStream
-    run_stream(writer.format("parquet").partitionBy("shelf", "kind").option("path", f"{output}/lines"), output, every)
+    return without_record_lines(lines).withColumn("shelf", shelf)
 
 
 def _shelf(spark: SparkSession, output: str, shelf: str) -> DataFrame:

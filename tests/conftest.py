@@ -32,6 +32,11 @@ def sample():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_sample():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd(spark, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("odd"))
@@ -54,7 +59,7 @@ def lopsided(spark, tmp_path_factory):
 def empty(spark, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("empty"))
     for name in SCHEMAS:
-        write_rows(folder, name, odd_rows.subword_vocab() if name == "subword_vocab" else [])
+        write_rows(folder, name, odd_rows.subword_vocab() if name.endswith("_vocab") else [])
     return folder
 
 

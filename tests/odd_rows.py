@@ -63,6 +63,7 @@ def tables():
         "run_logs": logs,
         "checkpoint_files": checkpoint_files(rng, sorted({row[0] for row in logs})),
         "subword_vocab": subword_vocab(),
+        "cased_vocab": cased_vocab(),
         "job_configs": job_configs(),
     }
 
@@ -209,6 +210,11 @@ def subword_vocab():
     return [(3 * number + (2**40 if token == "test" else 0), token) for number, token in enumerate(tokens)]
 
 
+def cased_vocab():
+    tokens = ["N", "##A", "Wiki", "WWW", "##\u0301", "##\u00e9", *[token for _, token in subword_vocab()]]
+    return list(enumerate(tokens))
+
+
 BASE_CONFIG = {
     "root": "store",
     "data": {"type": "domain", "path": "${root}/${task.task}.csv", "val_split": 0.2, "max_length": 99},

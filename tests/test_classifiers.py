@@ -5,12 +5,15 @@ from collections import Counter
 
 import pytest
 
-from hostsieve.jobs.classifiers import classify_registrations, train_classifiers
+from hostsieve.jobs.classifiers import classify_registrations, rendering_of, train_classifiers
 from hostsieve.learning import classifiers as learning
+from hostsieve.learning.datasets import DatasetSize
 from hostsieve.learning.tokenizers import Tokenizer
+from hostsieve.operators import joins
 from hostsieve.plans import classifiers, streams, training
 from hostsieve.sources.run_logs import read_logs
-from hostsieve.sources.tables import read_table
+from hostsieve.sources.tables import read_table, stream_table
+from hostsieve.streaming.records import score_arrivals, scored_records
 from tests.brute_force import records, subwords
 from tests.helpers import assert_same_rows, grouped, pair_auc, read_csv_files, read_rows, rows_of
 
@@ -48,12 +51,17 @@ def test_name_classifiers_rank_held_out_names(spark, tables, query, least_auc):
         assert len(same_task) < 500 or pair_auc(validation(same_task)) >= least_auc
 
 
-def test_record_classifiers_rank_held_out_texts(spark, tables):
+def test_record_classifiers_score_every_text_and_hold_out_a_fifth(spark, tables):
     used = examples(tables, lambda row: row["task"] != "dga" and row["kind"] in ("dns", "rdap", "geo"))
     rows = scored_examples(training.train_record_classifiers(spark, tables), used)
     for dataset in grouped(rows, "task", "kind").values():
         assert len(validation(dataset)) == math.ceil(len(dataset) / 5)
-    assert len(rows) < 1000 or pair_auc(validation(rows)) >= 0.78
+
+
+def test_every_large_record_set_reaches_the_quality_floor_on_its_own(spark, large_sample):
+    datasets = grouped(rows_of(training.train_record_classifiers(spark, large_sample)), "task", "kind")
+    assert len(datasets) == 6
+    assert all(len(rows) >= 1000 and pair_auc(validation(rows)) >= 0.78 for rows in datasets.values())
 
 
 def test_raw_registrations_become_a_saved_classifier(spark, sample, tmp_path):
@@ -66,6 +74,16 @@ def test_raw_registrations_become_a_saved_classifier(spark, sample, tmp_path):
     assert "name" in {row["field"] for row in read_csv_files(f"{path}/dropped_fields")}
 
 
+def test_arriving_records_are_scored_without_the_fields_that_their_model_dropped(spark, odd, tmp_path, monkeypatch):
+    fitted = classify_registrations(read_table(spark, odd, "rdap_lines"), "malware", str(tmp_path))
+    (path,) = fitted.paths.values()
+    assert rendering_of(path)["dropped"]
+    monkeypatch.setattr(joins, "BROADCAST_ENTRIES", 0)
+    score_arrivals(stream_table(spark, odd, "rdap_lines"), "rdap", path, f"{tmp_path}/stream")
+    streamed = {row["line_id"]: row["score"] for row in rows_of(scored_records(spark, f"{tmp_path}/stream"))}
+    assert all(streamed[row["example_id"]] == pytest.approx(row["score"]) for row in rows_of(fitted.scored))
+
+
 def test_saved_classifiers_separate_the_raw_lists(spark, tables, sample):
     entries = {row["entry_id"]: row for row in read_rows(tables, "domain_lists")}
     by_task = grouped(rows_of(classifiers.score_domain_lists(spark, tables)), "task")
@@ -120,8 +138,27 @@ def test_a_classifier_is_logged_and_reloaded_and_sees_only_what_it_may(spark, od
     assert scores[0] == scores[1] != scores[2] == scores[3]
 
 
-def test_countless_features_are_hashed(spark, sample, tmp_path, monkeypatch):
-    monkeypatch.setattr(learning, "MAX_FEATURES", 4096)
-    texts = read_table(spark, sample, "training_texts").where("task = 'dga'")
+@pytest.mark.parametrize("is_large", [False, True])
+def test_unseen_trigrams_score_alike_however_large_the_vocabulary(spark, sample, tmp_path, monkeypatch, is_large):
+    if is_large:
+        monkeypatch.setattr(learning, "_MOST_WEIGHTS", 1024)
+        monkeypatch.setattr(joins, "BROADCAST_ENTRIES", 100)
+    texts = read_table(spark, sample, "training_texts").where("task = 'dga' AND kind = 'domain'")
     fitted = train_classifiers(texts, Tokenizer("ngram"), str(tmp_path))
-    assert pair_auc(validation(rows_of(fitted.scored))) >= 0.75
+    rows = scored_examples(fitted.scored, examples(sample, lambda row: (row["task"], row["kind"]) == ("dga", "domain")))
+    assert pair_auc(validation(rows)) >= 0.75
+
+    reloaded = learning.load_classifier(fitted.paths["domain/dga"])
+    fitted_texts = [row["text"] for row in rows if row["split_name"] == "train"]
+    trigrams = {text[start : start + 3] for text in fitted_texts for start in range(len(text) - 2)}
+    assert {row["token"] for row in rows_of(reloaded.tokenizer.entries(spark, reloaded.root))} == trigrams
+    probes = spark.createDataFrame(enumerate(["ЖЖЖ", "ЯЖЯ", "ΩΩΩ", "ЮЮЯ"]), "example_id bigint, input_text string")
+    assert len({row.score for row in reloaded.score(probes).collect()}) == 1
+
+
+def test_a_fit_ends_because_its_objective_has_settled(spark, sample):
+    texts = read_table(spark, sample, "training_texts").where("task = 'dga' AND label IN (0, 1)")
+    size = DatasetSize(texts.count(), 0)
+    fitted = learning.fit_regression(Tokenizer("char").with_ids(texts, ""), Tokenizer("char"), size, 100)
+    *_, before, last = fitted.summary.objectiveHistory
+    assert before - last < 1e-4 * last

@@ -7,7 +7,8 @@ from collections import Counter
 import pytest
 
 from hostsieve.cli import main
-from tests.helpers import grouped, read_csv_files, read_rows
+from hostsieve.jobs.scoring import open_model
+from tests.helpers import grouped, read_csv_files, read_rows, write_rows
 from tests.odd_rows import BASE_CONFIG
 
 
@@ -31,7 +32,7 @@ def run(spark, tmp_path):
     return lambda command, output=tmp_path: main([*command.split(), "--output", str(output)])
 
 
-def test_from_lists_to_scores_and_reports(run, raw, sample, tmp_path):
+def test_from_lists_to_scores_and_reports(spark, run, raw, tmp_path):
     benign = f"{raw}/benign_traffic.csv {raw}/benign_toplist.csv"
     run(f"build-names dga --threats {raw}/dga.csv --benign {benign} --quota 100")
     examples = tmp_path / "dga" / "examples"
@@ -51,9 +52,18 @@ def test_from_lists_to_scores_and_reports(run, raw, sample, tmp_path):
     for model in (checkpoint, classifier):
         run(f"score {model} domain {examples}")
         assert len(read_rows(tmp_path, "model_outputs")) == 400
+        saved = open_model(spark, str(model))
+        logged = list(csv.DictReader((tmp_path / saved.log_path).read_text().splitlines()))[saved.epoch - 1]
+        from_outputs = f"--outputs {tmp_path}/model_outputs.parquet --splits {tmp_path}/splits/digest={saved.split}"
+        for command in (f"evaluate {from_outputs}", f"evaluate-held-out {model} domain {examples}"):
+            run(command)
+            (measured,) = read_csv_files(tmp_path / "metrics")
+            assert measured["n"] == "80"
+            for name in ("val_acc", "val_precision", "val_recall", "val_f1"):
+                assert float(measured[name]) == pytest.approx(float(logged[name]), abs=1e-4)
+    with pytest.raises(ValueError, match="missing or has changed"):
+        run(f"evaluate-held-out {classifier} domain {raw}/malware.csv")
 
-    run(f"evaluate --outputs {tmp_path}/model_outputs.parquet --splits {sample}/stored_splits.parquet")
-    assert float(read_csv_files(tmp_path / "metrics")[0]["roc_auc"]) > 0.9
     for command in ("compare", "learning-curves", "checkpoint-sizes"):
         run(f"{command} {tmp_path}")
     assert {row["model"] for row in read_csv_files(tmp_path / "leaderboard")} == {"ngram-logistic", "char-linear"}
@@ -61,6 +71,16 @@ def test_from_lists_to_scores_and_reports(run, raw, sample, tmp_path):
     assert sum(row["size_text"] != "N/A" for row in read_csv_files(tmp_path / "checkpoint_sizes")) == 2
 
 
+@pytest.mark.parametrize("command, pattern", [("fit", "*"), ("train --epochs 1", "*_BEST.npz")])
+def test_training_accepts_a_stored_split(run, tmp_path, command, pattern):
+    (tmp_path / "dga.csv").write_text("domain_name,label\n" + "a.example,0\nxq.test,1\n" * 10)
+    write_rows(tmp_path, "stored_splits", [*[(row, "train") for row in range(1, 15)], (3, "val"), (20, "val")])
+    run(f"{command} dga domain {tmp_path}/dga.csv --no-multiline --splits {tmp_path}/stored_splits.parquet")
+    (model,) = tmp_path.glob(f"models/domain/{pattern}")
+    run(f"evaluate-held-out {model} domain {tmp_path}/dga.csv")
+    assert sorted(row["example_id"] for row in read_rows(tmp_path, "model_outputs")) == [3, 20]
+
+
 def test_from_exports_to_training_sets_and_models(run, raw, sample, tmp_path, capsys):
     run(f"ingest rdap benign={raw}/rdap_benign.jsonl")
     assert str(sum(row["feed"] == "benign" for row in read_rows(sample, "rdap_lines"))) in capsys.readouterr().out
@@ -74,7 +94,7 @@ def test_from_exports_to_training_sets_and_models(run, raw, sample, tmp_path, ca
     dropped = {row["field"] for row in read_csv_files(tmp_path / "decisions") if row["dropped"] == "true"}
     assert {row["field"] for row in read_csv_files(saved)} == dropped
     run(f"stream-scores {saved.parent} rdap {sample}", tmp_path / "stream")
-    assert list(tmp_path.glob("stream/lines/shelf=records/kind=rdap/*.parquet"))
+    assert list(tmp_path.glob("stream/lines/shelf=records/kind=rdap/batch=0/*.parquet"))
 
     feeds = f"--threats {raw}/geo_malware.jsonl --benign {raw}/geo_benign.jsonl"
     run(f"build-records malware geo {feeds} --benign-sample 60")

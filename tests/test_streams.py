@@ -3,9 +3,10 @@
 import pytest
 
 from hostsieve.jobs.classifiers import fit_all
+from hostsieve.learning.classifiers import load_classifier
 from hostsieve.learning.tokenizers import Tokenizer
 from hostsieve.plans import streams_sql
-from hostsieve.sources.tables import stream_table
+from hostsieve.sources.tables import SCHEMAS, stream_table
 from hostsieve.streaming import monitors, records
 from tests.brute_force import records as expected
 from tests.helpers import assert_matches_sql, assert_same_rows, read_rows, write_rows
@@ -48,9 +49,10 @@ def test_lines_are_rendered_or_quarantined_exactly_once(spark, odd, tmp_path):
 
 
 def test_a_scoring_stream_keeps_its_model(spark, odd, tmp_path):
-    train = spark.createDataFrame([(1, "NA", 0), (2, "None", 1)], "example_id bigint, input_text string, label int")
-    classifier = fit_all(train, Tokenizer("word"), str(tmp_path))
-    path = classifier.save("dns/phishing")
+    rows = [(1, "phishing", "dns", "NA", 0), (2, "phishing", "dns", "None", 1)]
+    train = spark.createDataFrame(rows, SCHEMAS["training_texts"])
+    (path,) = fit_all(train, ["dns/phishing"], Tokenizer("word"), str(tmp_path))
+    classifier = load_classifier(path)
 
     def score(lines, output):
         records.score_arrivals(lines, "dns", path, output)

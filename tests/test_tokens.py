@@ -4,12 +4,15 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import BertWordPieceTokenizer
 
 from hostsieve.operators import joins
+from hostsieve.operators.tokenizing import SubwordTokenizer
 from hostsieve.plans import tokens
+from hostsieve.sources.tables import read_table
 from tests.brute_force import records, subwords
-from tests.helpers import assert_same_rows, grouped, rows_of
+from tests.helpers import assert_same_rows, grouped, read_csv_files, read_rows, rows_of
 
 MAX_LENGTHS = {
     **{(task, "domain"): 32 for task in ("dga", "malware", "phishing")},
@@ -42,6 +45,29 @@ def test_subwords_agree_with_the_standard_wordpiece_tokenizer(spark, sample):
     assert_same_rows(tokens.subword_tokens(spark, sample).drop("n_tokens"), wanted)
 
 
+def test_cased_subwords_agree_with_the_standard_wordpiece_tokenizer(spark, sample):
+    vocabulary = {row["token"]: row["token_id"] for row in read_rows(sample, "cased_vocab")}
+    standard = BertWordPieceTokenizer(vocabulary, lowercase=False)
+    cuts = {row["example_id"]: standard.encode(row["text"]) for row in subwords.examples(sample)}
+    wanted = [(example_id, cut.tokens, cut.ids, len(cut)) for example_id, cut in cuts.items()]
+    assert_same_rows(tokens.cased_subword_tokens(spark, sample), wanted)
+
+
+@pytest.mark.parametrize("broadcast_entries", [joins.BROADCAST_ENTRIES, 10])
+def test_cased_subwords_tell_case_and_accents_apart(spark, odd, monkeypatch, broadcast_entries):
+    monkeypatch.setattr(joins, "BROADCAST_ENTRIES", broadcast_entries)
+    tokenizer = SubwordTokenizer(read_table(spark, odd, "cased_vocab"), cased=True)
+    cut = tokenizer.with_tokens(spark.range(1), "id", F.lit("Wiki.Test N\u200bA ae\u0301 a\u00e9")).first().tokens
+    assert cut == ["[CLS]", "Wiki", ".", "[UNK]", "N", "##A", "a", "##e", "##\u0301", "a", "##\u00e9", "[SEP]"]
+
+
+def test_datasets_without_a_maximum_length_are_reported(spark, odd, tmp_path, monkeypatch):
+    monkeypatch.setattr(tokens, "job_folder", lambda *_: str(tmp_path))
+    tokens.encode_subwords(spark, odd)
+    wanted = [(*dataset, str(len(own))) for dataset, own in lengths_by_dataset(odd).items() if dataset not in MAX_LENGTHS]
+    assert_same_rows(read_csv_files(tmp_path / "without_max_length"), wanted)
+
+
 def test_subword_ids_are_cut_and_padded(spark, tables):
     wanted = []
     for row in subwords.examples(tables):

@@ -24,10 +24,11 @@ from hostsieve.operators.configs import resolve_jobs
 from hostsieve.plans import training
 from hostsieve.sources.job_lists import read_job_list
 from hostsieve.sources.run_logs import read_logs
-from hostsieve.sources.tables import read_table
+from hostsieve.sources.tables import SCHEMAS, read_table
 from tests.brute_force import subwords
 from tests.brute_force.records import at, typed
 from tests.helpers import assert_same_rows, grouped, pair_auc, read_rows, rows_of
+from tests.odd_rows import BASE_CONFIG
 
 NGRAMS = Tokenizer("ngram")
 
@@ -122,6 +123,73 @@ def test_a_restart_skips_finished_jobs(spark, odd, tmp_path):
     assert sorted((row.log_path.split("/")[1], row.epoch) for row in logged) == [("domain", 1), ("geo", 1)]
 
 
+def run_overrides(spark, folder, overrides, output):
+    configs = [(job_id, "", json.dumps(BASE_CONFIG), json.dumps(own)) for job_id, own in enumerate(overrides)]
+    jobs = resolve_jobs(spark.createDataFrame(configs, SCHEMAS["job_configs"]))
+    start = job_matrix.linear_start(read_table(spark, folder, "subword_vocab"))
+    return job_matrix.run_jobs(jobs, read_table(spark, folder, "training_texts"), start, str(output)).collect()
+
+
+def test_wild_settings_harm_no_other_job(spark, sample, tmp_path):
+    overrides = [{}, *({"train": {"learning_rate": rate, "weight_decay": 0.05}} for rate in (0.1, -1e300))]
+    outcomes = run_overrides(spark, sample, overrides, tmp_path)
+    assert [job.status for job in outcomes] == ["done"] * 3 and outcomes[0].accuracy >= 0.7
+    assert run_overrides(spark, sample, overrides, tmp_path) == outcomes
+
+
+def test_a_long_list_runs_in_waves_with_the_tokenizer_of_each_job(spark, odd, tmp_path, monkeypatch):
+    strategies = [("char", None), ("char", 9), ("ngram", 2), ("ngram", 0), ("bytes", None)]
+    overrides = [{"model": {"tokenizer_strategy": name, "ngram_size": size}} for name, size in strategies]
+    run_overrides(spark, odd, overrides[:1], tmp_path)
+    monkeypatch.setattr(job_matrix, "JOBS_PER_WAVE", 2)
+    outcomes = [(job.status, job.tokenizer) for job in run_overrides(spark, odd, overrides, tmp_path)]
+    assert outcomes == [("done", "char"), ("done", "char"), ("done", "ngram2"), ("rejected", None), ("rejected", None)]
+    assert len(list(tmp_path.glob("logs/domain/*.csv"))) == 3
+
+
+def test_tokenizers_are_compared_on_the_same_rows(spark, tables, sample):
+    def units(row, tokenizer):
+        size, text = {"char": 1, "ngram2": 2, "ngram3": 3}.get(tokenizer), row["text"]
+        return [text[start : start + size] for start in range(len(text) - size + 1)] if size else row["tokens"]
+
+    runs = grouped(rows_of(training.compare_tokenizers(spark, tables)), "job_id", "tokenizer")
+    datasets = grouped([row for row in subwords.examples(tables) if row["label"] in (0, 1)], "task", "kind")
+    for job in resolved_jobs(tables):
+        own = {row["example_id"]: row for row in datasets.get((job["task"], job["kind"]), [])}
+        if not job["runnable"] or not 0 < (size := math.ceil(len(own) * Fraction(str(job["val_split"])))) < len(own):
+            continue
+        held_out = {row["example_id"] for row in runs[job["job_id"], "char"]}
+        for tokenizer in ("char", "ngram2", "ngram3", "subword"):
+            rows = runs.pop((job["job_id"], tokenizer))
+            known = {unit for key in own.keys() - held_out for unit in units(own[key], tokenizer)}
+            known = subwords.vocabulary(tables).keys() - {"[UNK]"} if tokenizer == "subword" else known
+            assert len(rows) == size and {row["example_id"] for row in rows} == held_out
+            for row in rows:
+                seen = units(own[row["example_id"]], tokenizer)[: job["max_length"]]
+                row["seen"] = tuple(unit if unit in known else None for unit in seen)
+                assert (row["units"], row["unknown_units"]) == (len(seen), row["seen"].count(None))
+            assert all(len({row["score"] for row in same}) == 1 for same in grouped(rows, "seen").values())
+            assert tables != sample or size < 100 or pair_auc(rows) >= 0.65
+    assert not runs
+
+
+def test_reloaded_models_reproduce_their_logs_on_the_rows_that_they_held_out(spark, tables, sample):
+    listed = grouped(read_rows(tables, "stored_splits"), "split_name")
+    train, val = ({row["example_id"] for row in listed[name]} for name in ("train", "val"))
+    sides = []
+    for (task, kind), rows in grouped(subwords.examples(tables), "task", "kind").items():
+        ids = {row["example_id"] for row in rows if row["label"] in (0, 1)}
+        fifth = math.ceil(len(ids) / 5) * (kind in ("dns", "rdap", "geo"))
+        sizes = (len(ids & train - val), len(ids & val)) if kind == "domain" else (len(ids) - fifth, fifth)
+        sides += [(task, kind, *sizes)] * all(sizes)
+    rows = rows_of(training.evaluate_held_out(spark, tables))
+    assert_same_rows([tuple(row.values())[:4] for row in rows], sides)
+    for row in rows:
+        assert row["tp"] + row["fp"] + row["fn"] + row["tn"] == row["n_val"]
+        assert (row["val_loss"], row["val_f1"]) == pytest.approx((row["logged_loss"], row["logged_f1"]), abs=1e-4)
+        assert tables != sample or row["n_val"] < 100 or row["roc_auc"] >= 0.75
+
+
 def test_the_search_marks_its_best_trial(spark, sample):
     trials = rows_of(training.hyperparameter_search(spark, sample))
     assert [trial["trial"] for trial in trials] == list(range(1, 21))
