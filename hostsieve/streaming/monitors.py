@@ -1,28 +1,25 @@
 """Tables about training runs and models that stay current as rows arrive.
 
-There is no watermark: a row counts however late it is. Each batch writes only the keys that it touched.
+Each is plain Parquet with one row per key. There is no watermark: a row counts however late it is.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hostsieve.conventions import PATIENCE
 from hostsieve.functions.logits import logit_margin
 from hostsieve.functions.numbers import finite
 from hostsieve.operators import early_stopping, metrics
-from hostsieve.operators.joins import lookup
 from hostsieve.operators.runs import best_epoch, minutes
 from hostsieve.runtime import checkpoint
-from hostsieve.streaming.sinks import current_rows, read_output, run_stream, upsert
+from hostsieve.streaming.sinks import read_output, run_stream, upsert
 
 # The losses of a run are kept in blocks of this many epochs, so no run makes one state row large.
 BLOCK_EPOCHS = 1000
 
 _BEST_EPOCHS = "log_path string, best_epoch int, val_f1 double, val_acc double, last_epoch int, minutes double"
 _VERDICTS = "log_path string, stopped boolean, final_epoch int, stale_epochs int, best_epoch int, best_loss double"
-_BLOCKS = "log_path string, losses array<struct<epoch: int, val_loss: double>>, shelf string"
 _MODEL_METRICS = (
     "model_name string, skipped bigint, tp bigint, fp bigint, fn bigint, tn bigint, accuracy double, f1 double"
 )
@@ -34,12 +31,12 @@ def track_best_epochs(logs: DataFrame, output: str, every: str | None = None) ->
         best_epoch("val_f1", "val_acc").alias("best"), F.max("epoch").alias("last_epoch"), minutes()
     )
     best = [F.col("best.epoch").alias("best_epoch"), "best.val_f1", "best.val_acc"]
-    _keep_current(runs.select("log_path", *best, "last_epoch", "minutes"), output, every)
+    _keep_current(runs.select("log_path", *best, "last_epoch", "minutes"), "log_path", output, every)
 
 
 def best_epochs(spark: SparkSession, output: str) -> DataFrame:
     """The table that `track_best_epochs` keeps."""
-    return current_rows(spark, f"{output}/table", _BEST_EPOCHS, ["log_path"])
+    return read_output(spark, f"{output}/table", _BEST_EPOCHS)
 
 
 def track_model_metrics(outputs: DataFrame, output: str, every: str | None = None) -> None:
@@ -47,45 +44,38 @@ def track_model_metrics(outputs: DataFrame, output: str, every: str | None = Non
     by_model = outputs.withColumn("margin", logit_margin()).groupBy("model_name")
     counts = by_model.agg(F.count_if(~metrics.is_usable()).alias("skipped"), *metrics.confusion_counts())
     quality = metrics.quality()
-    _keep_current(counts.withColumns({"accuracy": quality["val_acc"], "f1": quality["val_f1"]}), output, every)
+    measured = counts.withColumns({"accuracy": quality["val_acc"], "f1": quality["val_f1"]})
+    _keep_current(measured, "model_name", output, every)
 
 
 def model_metrics(spark: SparkSession, output: str) -> DataFrame:
     """The table that `track_model_metrics` keeps."""
-    return current_rows(spark, f"{output}/table", _MODEL_METRICS, ["model_name"])
+    return read_output(spark, f"{output}/table", _MODEL_METRICS)
 
 
 def track_early_stopping(logs: DataFrame, output: str, every: str | None = None, patience: int = PATIENCE) -> None:
     """Keep each run's early-stopping verdict. A late epoch can overturn one, so all losses stay in the state."""
     losses = F.collect_set(F.struct("epoch", finite(F.col("val_loss")).alias("val_loss"))).alias("losses")
     blocks = logs.groupBy("log_path", F.floor(F.col("epoch") / BLOCK_EPOCHS).alias("block")).agg(losses)
-    shelved = blocks.select("log_path", "losses", F.expr("IF(block = 0, 'first', 'further') AS shelf"))
 
-    def revise(changed: DataFrame, batch_id: int) -> None:
-        epochs = _whole_runs(checkpoint(changed), f"{output}/blocks").select("log_path", F.inline("losses"))
+    def revise(changed: DataFrame, _: int) -> None:
+        changed = checkpoint(changed)
+        whole_runs = upsert(f"{output}/blocks", changed, ["log_path", "block"]).join(changed, "log_path", "left_semi")
+        epochs = whole_runs.select("log_path", F.inline("losses"))
         verdicts = early_stopping.verdicts(early_stopping.replay(epochs, patiences=[patience]))
-        upsert(f"{output}/table", verdicts.withColumnRenamed("best_value", "best_loss"), batch_id)
+        states = verdicts.withColumnRenamed("best_value", "best_loss").select(StructType.fromDDL(_VERDICTS).names)
+        upsert(f"{output}/table", states, ["log_path"])
 
-    run_stream(shelved.writeStream.outputMode("update").foreachBatch(revise), output, every)
+    run_stream(blocks.writeStream.outputMode("update").foreachBatch(revise), output, every)
 
 
 def early_stopping_states(spark: SparkSession, output: str) -> DataFrame:
     """The table that `track_early_stopping` keeps."""
-    return current_rows(spark, f"{output}/table", _VERDICTS, ["log_path"])
-
-
-def _keep_current(aggregates: DataFrame, output: str, every: str | None) -> None:
-    writer = aggregates.writeStream.outputMode("update").foreachBatch(partial(upsert, f"{output}/table"))
-    run_stream(writer, output, every)
+    return read_output(spark, f"{output}/table", _VERDICTS)
 
 
-def _whole_runs(changed: DataFrame, path: str) -> DataFrame:
-    """Store changed blocks and add the other blocks of their runs.
+def _keep_current(aggregates: DataFrame, key: str, output: str, every: str | None) -> None:
+    def store(changed: DataFrame, _: int) -> None:
+        upsert(f"{output}/table", changed, [key])
 
-    Nearly every run is a single first block, and then the earlier first blocks aren't read at all.
-    """
-    changed.write.mode("append").partitionBy("shelf").parquet(path)
-    stored = read_output(changed.sparkSession, path, _BLOCKS)
-    long_runs = stored.where("shelf = 'further'").select("log_path").distinct()
-    touched = long_runs.join(changed.select("log_path").distinct(), "log_path")
-    return changed if touched.isEmpty() else changed.unionByName(lookup(stored, touched, ["log_path"], "left_semi"))
+    run_stream(aggregates.writeStream.outputMode("update").foreachBatch(store), output, every)

@@ -1,15 +1,18 @@
 """Running a stream into an output folder, from which a restart continues."""
 
-from collections.abc import Sequence
+import re
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
-from hostsieve.runtime import small_table
+from hostsieve.runtime import checkpoint, small_table
 from hostsieve.sources import files
 
+_BUCKET_FILE = re.compile(r"bucket-(?P<bucket>\d+)-of-(?P<buckets>\d+)\.parquet")
+_DRAFT_FILE = re.compile(r"rows/bucket=(?P<bucket>\d+)/part-.*\.parquet")
+
 
 def run_stream(writer: DataStreamWriter, output: str, every: str | None) -> None:
     """Process what has arrived and return; or, with an interval such as '1 minute', keep running."""
@@ -17,16 +20,37 @@ def run_stream(writer: DataStreamWriter, output: str, every: str | None) -> None
     writer.option("checkpointLocation", f"{output}/progress").trigger(**trigger).start().awaitTermination()
 
 
-def upsert(path: str, changed: DataFrame, batch_id: int) -> None:
-    """Add new versions of rows to a table. Earlier files stay as they are, and a replayed batch changes nothing."""
-    changed.withColumn("version", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(path)
-
-
-def current_rows(spark: SparkSession, path: str, schema: str, keys: Sequence[str]) -> DataFrame:
-    """The latest version of every row of a table that `upsert` keeps."""
-    values = [name for name in StructType.fromDDL(schema).names if name not in keys]
-    versions = read_output(spark, path, f"{schema}, version bigint")
-    return versions.groupBy(*keys).agg(*[F.max_by(name, "version").alias(name) for name in values])
+def upsert(path: str, changed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Insert or replace rows of a Parquet table that has one row per key, and return the buckets that hold them.
+
+    The table is one file per hash bucket of the first key, as many as there were shuffle partitions
+    when it began. Only buckets with a changed row are rewritten, and each takes the place of its old
+    file in one step. So readers never see a key twice, and replaying a half-done batch completes it.
+    """
+    spark, columns = changed.sparkSession, changed.schema
+    path = files.qualified(spark, path)
+    found = [match for entry in files.entries_of(path) if (match := _BUCKET_FILE.fullmatch(entry.base_name))]
+    stored = {int(match["bucket"]) for match in found}
+    buckets = int(found[0]["buckets"] if found else spark.conf.get("spark.sql.shuffle.partitions"))
+    bucket = F.pmod(F.xxhash64(keys[0]), F.lit(buckets)).cast("int").alias("bucket")
+
+    def file_of(number: int) -> str:
+        return f"{path}/bucket-{number}-of-{buckets}.parquet"
+
+    def read(numbers: Collection[int]) -> DataFrame:
+        return spark.read.schema(columns).parquet(*map(file_of, numbers))
+
+    if stored:
+        changed = checkpoint(changed)
+        touched = stored.intersection(row.bucket for row in changed.select(bucket).distinct().collect())
+        changed = changed.unionByName(read(touched).join(changed, list(keys), "left_anti"))
+    with files.draft_folder(path) as draft:
+        writer = changed.select("*", bucket).repartitionById(buckets, "bucket").write
+        writer.option("maxRecordsPerFile", 0).partitionBy("bucket").parquet(f"{draft}/rows")
+        parts = [match for name, _ in files.sizes_under(draft) if (match := _DRAFT_FILE.fullmatch(name))]
+        for part in parts:
+            files.move(f"{draft}/{part[0]}", file_of(int(part["bucket"])))
+    return read([int(part["bucket"]) for part in parts])
 
 
 def read_output(spark: SparkSession, path: str, schema: str) -> DataFrame:

@@ -1,13 +1,17 @@
 """Streams give the same tables however their input is cut and wherever they are restarted."""
 
+import os
+
+import pyarrow.parquet as pq
 import pytest
 
 from hostsieve.jobs.classifiers import fit_all
 from hostsieve.learning.classifiers import load_classifier
 from hostsieve.learning.tokenizers import Tokenizer
 from hostsieve.plans import streams_sql
+from hostsieve.sources import files
 from hostsieve.sources.tables import SCHEMAS, stream_table
-from hostsieve.streaming import monitors, records
+from hostsieve.streaming import monitors, records, sinks
 from tests.brute_force import records as expected
 from tests.helpers import assert_matches_sql, assert_same_rows, read_rows, write_rows
 
@@ -34,7 +38,31 @@ def deliver_in_parts(spark, source, table, tmp_path, run):
     ids=["best epochs", "early stopping", "model metrics"],
 )
 def test_monitors_lose_and_repeat_nothing(spark, odd, tmp_path, table, track, current, sql):
-    assert_matches_sql(current(spark, deliver_in_parts(spark, odd, table, tmp_path, track)), odd, sql)
+    output = deliver_in_parts(spark, odd, table, tmp_path, track)
+    assert_matches_sql(current(spark, output), odd, sql)
+    assert_matches_sql(pq.read_table(f"{output}/table"), odd, sql)
+    assert len(os.listdir(f"{output}/table")) <= int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_an_upsert_rewrites_only_touched_buckets_and_survives_a_crash(spark, tmp_path, monkeypatch):
+    def store(ids, value):
+        sinks.upsert(str(tmp_path), spark.range(ids).selectExpr("id", f"'{value}' AS value"), ["id"])
+
+    def versions():
+        return {(path.name, path.stat().st_mtime_ns) for path in tmp_path.iterdir()}
+
+    store(100, "first")
+    before = versions()
+    store(1, "second")
+    assert len(versions() - before) == 1 < len(before)
+
+    moves = iter([files.move] * 2)
+    with monkeypatch.context() as patch, pytest.raises(StopIteration):
+        patch.setattr(files, "move", lambda *paths: next(moves)(*paths))
+        store(50, "third")
+    assert sorted(pq.read_table(tmp_path)["id"].to_pylist()) == list(range(100))
+    store(50, "third")
+    assert_same_rows(pq.read_table(tmp_path).to_pylist(), [(key, "third" if key < 50 else "first") for key in range(100)])
 
 
 def test_lines_are_rendered_or_quarantined_exactly_once(spark, odd, tmp_path):
