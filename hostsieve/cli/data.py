@@ -8,7 +8,7 @@ from hostsieve.cli.arguments import add_command, add_csv_option, add_feed_option
 from hostsieve.conventions import BENIGN_NAME_FEEDS, NAME_TASKS, NESTED_KINDS, RECORD_KINDS, RECORD_TASKS
 from hostsieve.jobs import datasets
 from hostsieve.jobs.ingest import flatten_export, ingest_exports
-from hostsieve.jobs.reports import profile_export
+from hostsieve.jobs.reports import profile_export, report_value_counts
 from hostsieve.sources.csv_files import csv_reader, read_domain_lists
 from hostsieve.sources.text_files import read_exports
 
@@ -25,10 +25,13 @@ def add_commands(commands: Action) -> None:
     parser.add_argument("kind", choices=NESTED_KINDS)
     parser.add_argument("exports", **exports)
 
-    parser = add_command(commands, profile)
-    parser.add_argument("task", choices=RECORD_TASKS)
-    parser.add_argument("kind", choices=NESTED_KINDS)
-    add_feed_options(parser)
+    for command in (profile, value_counts):
+        parser = add_command(commands, command)
+        parser.add_argument("task", choices=RECORD_TASKS)
+        parser.add_argument("kind", choices=NESTED_KINDS)
+        add_feed_options(parser)
+        if command is value_counts:
+            parser.add_argument("--fields", nargs="+", help="by default all that remain after cleaning")
 
     parser = add_command(commands, build_names, seeded=True)
     parser.add_argument("task", choices=NAME_TASKS)
@@ -59,6 +62,12 @@ def profile(spark: SparkSession, options: Namespace) -> DataFrame:
     return profile_export(read_feeds(spark, options), options.kind, options.task, options.output).orderBy("dropped")
 
 
+def value_counts(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Count the values of fields in the cleaned records of two exports, per class."""
+    counts = report_value_counts({options.kind: read_feeds(spark, options)}, [options.task], options.output, options.fields)
+    return counts.orderBy("records", ascending=False)
+
+
 def build_names(spark: SparkSession, options: Namespace) -> DataFrame:
     """Build a balanced training set of domain names."""
     paths = {options.task: options.threats, **dict(zip(BENIGN_NAME_FEEDS, options.benign))}

@@ -5,6 +5,7 @@ characters on their own terms. Output that must show a value faithfully comes fr
 """
 
 import json
+import sys
 from collections.abc import Callable, Iterable, Iterator
 from json.encoder import encode_basestring, encode_basestring_ascii
 from typing import Any
@@ -15,6 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, DataType
 
+# Objects and lists nest at most this deep in a record; Spark's parser takes no more.
+MAX_DEPTH = 999
+
 
 class Number(str):
     """A JSON number in its written form."""
@@ -73,6 +77,7 @@ def from_record(line: Column, pick: Callable[[dict], Iterable], element_type: st
 
     @F.arrow_udf(result_type)
     def picked(lines: pa.Array) -> pa.Array:
+        sys.setrecursionlimit(max(sys.getrecursionlimit(), 3 * MAX_DEPTH))
         decode = json.JSONDecoder(parse_int=Number, parse_float=Number, parse_constant=_refuse_constant).decode
 
         def elements(text: str | None) -> list | None:
@@ -80,7 +85,7 @@ def from_record(line: Column, pick: Callable[[dict], Iterable], element_type: st
                 record = text and decode(text)
             except (ValueError, RecursionError):
                 return None
-            return list(pick(record)) if type(record) is dict else None
+            return list(pick(record)) if type(record) is dict and not _is_too_deep(text, record) else None
 
         rows = [elements(text) for text in lines.to_pylist()]
         try:
@@ -91,6 +96,16 @@ def from_record(line: Column, pick: Callable[[dict], Iterable], element_type: st
     return picked(line)
 
 
+def _is_too_deep(text: str, record: dict) -> bool:
+    if len(text) < 2 * MAX_DEPTH or text.count("{") + text.count("[") <= MAX_DEPTH:
+        return False
+    level = [record]
+    for _ in range(MAX_DEPTH):
+        members = (member for value in level for member in (value.values() if type(value) is dict else value))
+        level = [member for member in members if type(member) in (dict, list)]
+    return bool(level)
+
+
 def _encodable(value: Any) -> Any:
     """JSON can escape half a surrogate pair, which UTF-8 cannot hold. Spark shows it as '?', and so does this."""
     if isinstance(value, (list, tuple)):

@@ -17,15 +17,23 @@ _LEVELS = [2, 4, 1000]
 _ENTRIES = "array<struct<key: string, value: variant>>"
 _STRING_VALUE = re.compile(r"(?<!map<)\bstring\b(?!:)")
 
+# Spark refuses longer numbers and keys. The digits that are kept of each part of a number exceed what a double holds.
+_LONGEST_NUMBER, _LONGEST_KEY = 1000, 50_000
+_KEPT_DIGITS, _KEPT_CHARACTERS = 330, 12_000
+_CHARACTER = r'(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})'
+
 
 def parse(text: Column, data_type: str = "variant") -> Column:
     """A struct of `is_json`, true if the text is exactly one valid value, and that `value` as `read` gives it.
 
     Spark ignores whatever follows a complete value. So the text is parsed as the head of a list that
-    goes on with the text's own hash, which comes second only if nothing else does.
+    goes on with the text's own hash, which comes second only if nothing else does. A long text that
+    Spark refuses gets a second try with its overlong numbers and keys shortened.
     """
     seal = F.xxhash64(text)
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
+    listed = F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]"))
+    second_try = F.when(F.octet_length(text) > _LONGEST_NUMBER, F.try_parse_json(_shortened(listed)))
+    sealed = F.coalesce(F.try_parse_json(listed), second_try)
 
     def unseal(pair: Column) -> Column:
         is_json = F.try_variant_get(pair, "$[1]", "bigint").eqNullSafe(seal)
@@ -34,6 +42,13 @@ def parse(text: Column, data_type: str = "variant") -> Column:
     return using(sealed, unseal)
 
 
+def within_limits(text: Column) -> Column:
+    """A text that Spark's other JSON functions accept if `parse` does."""
+    size = F.octet_length(text)
+    is_doubtful = (size > _LONGEST_KEY) | ((size > _LONGEST_NUMBER) & text.rlike(f"[0-9]{{{_KEPT_DIGITS}}}"))
+    return F.when(is_doubtful, _shortened(text)).otherwise(text)
+
+
 def read(value: Column, data_type: str, path: str = "$") -> Column:
     """A VARIANT as `data_type`, with null for each string, array or struct that has another JSON type.
 
@@ -113,3 +128,10 @@ def leaves(members: Column) -> Column:
 
     start = F.struct(F.array(), F.map_entries(members)).cast(f"struct<found: {_ENTRIES}, level: {_ENTRIES}>")
     return F.aggregate(F.lit(_LEVELS), start, go_deeper)["found"]
+
+
+def _shortened(text: Column) -> Column:
+    """The text without the ends of overlong keys and runs of digits. It is valid JSON exactly if it was before."""
+    key = rf'("{_CHARACTER}{{{_KEPT_CHARACTERS}}}+){_CHARACTER}++("\s*:)'
+    string, digits = r'("(?:[^"\\]++|\\.)*+"?)', rf"([0-9]{{{_KEPT_DIGITS}}})[0-9]++"
+    return F.regexp_replace(text, f"{key}|{string}|{digits}", "$1$2$3$4")

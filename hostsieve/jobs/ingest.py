@@ -12,10 +12,15 @@ from hostsieve.functions.logits import has_valid_label
 from hostsieve.functions.text import model_text
 from hostsieve.operators import flattening, splits
 from hostsieve.operators.records import BAD_LINE_CLASSES, classify_lines
-from hostsieve.runtime import checkpoint, concurrently
+from hostsieve.runtime import concurrently
+from hostsieve.sources import files
 from hostsieve.sources.csv_files import write_csv
 from hostsieve.sources.tables import from_folder_names, stored_table, write_table
 
+# Parquet copes badly with more columns in one table.
+TABLE_WIDTH = 2000
+
+_WIDE_TABLES = "wide_tables.txt"
 _STORED_LINES = "line_id bigint, line string, reason string, shelf string, kind string, feed string"
 
 
@@ -72,12 +77,26 @@ def quarantined_lines(spark: SparkSession, output: str) -> DataFrame:
 
 
 def flatten_export(lines: DataFrame, kind: str, output: str) -> DataFrame:
-    """Write an export as the table `wide`, with a column per name found, and return it in long form."""
-    flat = checkpoint(flattening.flatten_records(lines, kind))
-    write_table(flattening.wide_form(flat), f"{output}/wide")
+    """Write an export as the table `wide`, with a column per name found, and return it in long form.
+
+    Columns beyond `TABLE_WIDTH` go on in the tables `wide-2`, `wide-3` and so on, which have the same rows.
+    """
+    output = files.qualified(lines.sparkSession, output)
+    flat, tables = stored_table(flattening.flatten_records(lines, kind), f"{output}/cells"), []
+    for number, columns in enumerate(flattening.column_groups(flat, TABLE_WIDTH), 1):
+        tables.append(f"wide-{number}" if tables else "wide")
+        write_table(flattening.wide_form(flat, columns), f"{output}/{tables[-1]}")
+    files.write_bytes(f"{output}/{_WIDE_TABLES}", "\n".join(tables).encode())
     return flattening.long_form(flat)
 
 
+def wide_records(spark: SparkSession, output: str) -> DataFrame:
+    """All columns that `flatten_export` wrote, joined on `line_id`."""
+    tables = files.read_bytes(f"{files.qualified(spark, output)}/{_WIDE_TABLES}").decode().split()
+    parts = [spark.read.parquet(f"{output}/{table}") for table in tables]
+    return reduce(lambda left, right: left.join(right.drop("feed"), "line_id"), parts)
+
+
 def validate_examples(texts: DataFrame) -> DataFrame:
     """Add each example's `text_column` and its `status`: 'unknown_kind', 'bad_label' or 'ok'."""
     text_column = mapped(F.col("kind"), TEXT_COLUMNS)

@@ -1,6 +1,7 @@
 """Reports on exports, training sets, model outputs and training runs, written as CSV for people to read."""
 
 import logging
+from collections.abc import Collection, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,7 @@ from hostsieve.operators import fields, lengths, metrics, missingness, runs
 from hostsieve.operators.joins import lookup
 from hostsieve.operators.splits import listed_ids
 from hostsieve.operators.tokenizing import SubwordTokenizer
+from hostsieve.operators.values import cleaned_value_counts
 from hostsieve.runtime import checkpoint, concurrently
 from hostsieve.sources.csv_files import write_csv
 from hostsieve.sources.tables import stored_table
@@ -38,6 +40,15 @@ def profile_export(lines: DataFrame, kind: str, task: str, output: str) -> DataF
     return reports["decisions"]
 
 
+def report_value_counts(
+    exports: Mapping[str, DataFrame], tasks: Sequence[str], output: str, counted: Collection[str] | None = None
+) -> DataFrame:
+    """Write `value_counts`: the values of the `counted` fields in the cleaned records, by default of all that remain."""
+    counts = checkpoint(cleaned_value_counts(exports, tasks, counted))
+    write_csv(counts, f"{output}/value_counts")
+    return counts
+
+
 def report_input_sizes(texts: DataFrame, tokenizer: SubwordTokenizer, output: str) -> DataFrame:
     """Subword length statistics per dataset, also written to `input_sizes` with a column per dataset."""
     counts = lengths.histogram(tokenizer.with_length(texts, "example_id", model_text()), DATASET)

@@ -1,11 +1,13 @@
 """Records flattened into named cells, in long form and as a wide table."""
 
-import json
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import count
+from itertools import count, islice
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -15,11 +17,8 @@ from hostsieve.functions.json_spelling import compact_json, flattened, from_reco
 # How many levels of inner objects are opened; lists always stay whole.
 DEPTHS = {"dns": 1, "rdap": math.inf}
 
-# Parquet copes badly with more columns than this; rarer names stay in the `other_cells` map.
-MAX_COLUMNS = 2000
-
 _INTERNAL_PREFIX = "_id"
-_FIXED_COLUMNS = ("line_id", "feed", "other_cells")
+_FIXED_COLUMNS = ("line_id", "feed")
 
 
 def flatten_records(lines: DataFrame, kind: str) -> DataFrame:
@@ -34,28 +33,34 @@ def long_form(flat: DataFrame) -> DataFrame:
     return cells.selectExpr("line_id", "name AS column_name", "feed", "json_type", "cell")
 
 
-def wide_form(flat: DataFrame, max_columns: int = MAX_COLUMNS) -> DataFrame:
-    """One row per record and one text column per name found in the data, the most frequent first.
+def column_groups(flat: DataFrame, width: int) -> Iterator[StructType]:
+    """A text column for every name found, the most frequent first, in groups of `width`; at least one group.
 
     Spark ignores case in column names, so a name that collides with an earlier one gets a
     suffix such as '~2'; the column's metadata has the name as found.
     """
     found = flat.selectExpr("explode(cells.name) AS name").groupBy("name").count()
-    names = [row.name for row in found.orderBy(F.desc("count"), "name").take(max_columns)]
-    as_found = StructType([StructField(name, StringType()) for name in names])
-    renamed = StructType(
-        [
-            StructField(column, StringType(), metadata={"name": name})
-            for name, column in zip(names, _column_names(names))
-        ]
-    )
-    cells = F.map_from_arrays("cells.name", "cells.cell")
-    # Going through JSON costs per cell; a map lookup for each column would cost cells times columns.
-    columns = F.from_json(F.to_json(cells), as_found, {"columnNameOfCorruptRecord": _INTERNAL_PREFIX})
-    listed = F.from_json(F.lit(json.dumps(names)), "array<string>")
-    others = F.map_filter(cells, lambda name, _: ~F.array_contains(listed, name))
-    packed = flat.select("line_id", "feed", F.explode(F.array(columns.cast(renamed))), others.alias("other_cells"))
-    return packed.select("line_id", "feed", "col.*", "other_cells")
+    columns = _columns(row.name for row in found.orderBy(F.desc("count"), "name").toLocalIterator())
+    yield StructType(list(islice(columns, width)))
+    while group := list(islice(columns, width)):
+        yield StructType(group)
+
+
+def wide_form(flat: DataFrame, columns: StructType) -> DataFrame:
+    """One row per record with one of the `column_groups`. Each cell is looked up once, not once per column."""
+    names = pa.array([column.metadata["name"] for column in columns], pa.string())
+    schema = StructType([*flat.select(*_FIXED_COLUMNS).schema, *columns])
+
+    def widen(batch: pa.RecordBatch) -> pa.RecordBatch:
+        cells = batch["cells"].flatten()
+        column, row = pc.index_in(cells.field("name"), names), batch["cells"].value_parent_indices().to_numpy()
+        wanted = np.flatnonzero(column.is_valid())
+        places = np.full((len(names), len(batch)), -1, np.int32)
+        places[column.drop_null().to_numpy(), row[wanted]] = wanted
+        texts = [cells.field("cell").take(pa.array(own, mask=own < 0)) for own in places]
+        return pa.record_batch([*batch.select(_FIXED_COLUMNS).columns, *texts], schema.names)
+
+    return flat.mapInArrow(lambda batches: map(widen, batches), schema)
 
 
 def _cells(kind: str, record: dict) -> Iterator[tuple[str, str, str | None]]:
@@ -69,11 +74,11 @@ def _cells(kind: str, record: dict) -> Iterator[tuple[str, str, str | None]]:
         yield name, type_name(value), value if value is None or type(value) is str else compact_json(value)
 
 
-def _column_names(names: Sequence[str]) -> Iterator[str]:
+def _columns(names: Iterable[str]) -> Iterator[StructField]:
     taken = {"", *_FIXED_COLUMNS}
     for name in names:
         column, numbers = name, count(2)
         while column.lower() in taken:
             column = f"{name}~{next(numbers)}"
         taken.add(column.lower())
-        yield column
+        yield StructField(column, StringType(), metadata={"name": name})

@@ -111,7 +111,8 @@ def _labelled(key: Column, value: Column) -> Column:
 
 def _with_written_objects(records: DataFrame) -> DataFrame:
     """Add the text of the objects whose key order shows; a VARIANT has its keys sorted."""
-    return records.withColumn("written", F.from_json("line", "dns struct<MX: string, NS: string, remarks: string>"))
+    objects = "dns struct<MX: string, NS: string, remarks: string>"
+    return records.withColumn("written", F.from_json(json.within_limits(F.col("line")), objects))
 
 
 def _dns_parts() -> dict[str, Column]:

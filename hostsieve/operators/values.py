@@ -5,18 +5,18 @@ key order, spacing and escaping in the export don't split equal values.
 """
 
 import math
-from collections.abc import Callable, Collection, Iterator, Sequence
-from functools import partial
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from functools import partial, reduce
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hostsieve.conventions import BENIGN_FEED
-from hostsieve.functions.json_spelling import canonical_json, flattened, from_record, value_at
+from hostsieve.conventions import BENIGN_FEED, RECORD_TASKS
+from hostsieve.functions.json_spelling import Number, canonical_json, flattened, from_record, value_at
 from hostsieve.functions.strings import WHITE_SPACE
-from hostsieve.operators.fields import compare_exports
-from hostsieve.operators.missingness import decide_drops
+from hostsieve.operators.fields import compare_exports, with_tasks
+from hostsieve.operators.missingness import FILLED_IN, decide_drops, remaining_fields
 from hostsieve.operators.ordering import top_per_group
 
 # A field's name and its value as canonical JSON.
@@ -35,6 +35,24 @@ def whole_value_counts(lines: DataFrame, kind: str, fields: Sequence[str]) -> Da
     return _cells(lines, pick).groupBy("feed", "field", "cell").agg(F.count("*").alias("records"))
 
 
+def cleaned_value_counts(
+    exports: Mapping[str, DataFrame], tasks: Sequence[str] = RECORD_TASKS, fields: Collection[str] | None = None
+) -> DataFrame:
+    """Surviving records per kind, task, feed, remaining field and whole value; by default for all such `fields`.
+
+    Missing values form one group with a null cell, except that a registration's signing flag is filled in.
+    """
+    remaining = remaining_fields(decide_drops(compare_exports(exports, tasks)))
+
+    def cells(kind: str, task: str) -> DataFrame:
+        counted = [field for field in remaining[kind, task] if fields is None or field in fields]
+        pick = partial(_cleaned_cells, kind, task, remaining[kind, task], counted)
+        return _cells(with_tasks(exports[kind], [task]), pick).withColumns({"kind": F.lit(kind), "task": F.lit(task)})
+
+    found = reduce(DataFrame.union, [cells(kind, task) for kind in exports for task in tasks])
+    return found.groupBy("kind", "task", "feed", "field", "cell").agg(F.count("*").alias("records"))
+
+
 def element_counts(rdap_lines: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Occurrences per feed, field and list element; a value that is no list is its own only element."""
 
@@ -99,8 +117,27 @@ def _is_filled(value: Any) -> bool:
     return bool(value.strip(WHITE_SPACE)) if type(value) is str else value not in (None, [])
 
 
+def _present_values(kind: str, record: dict) -> dict[str, Any]:
+    body = record.get(kind) if type(record.get(kind)) is dict else {}
+    if kind == "dns":
+        return {field: value for field, value in body.items() if value is not None}
+    return {field: value for field, value in flattened(body, math.inf) if _is_filled(value)}
+
+
 def _filled_fields(is_wanted: Callable[[str], bool], record: dict) -> Iterator[Cell]:
-    body = record.get("rdap")
-    found = flattened(body, math.inf) if type(body) is dict else ()
-    values = {field: value for field, value in found if is_wanted(field) and _is_filled(value)}
-    return ((field, canonical_json(value)) for field, value in values.items())
+    values = _present_values("rdap", record)
+    return ((field, canonical_json(value)) for field, value in values.items() if is_wanted(field))
+
+
+def _cleaned_cells(kind: str, task: str, remaining: Sequence[str], counted: Sequence[str], record: dict) -> list[Cell]:
+    values, (flagged_kind, flag) = _present_values(kind, record), FILLED_IN
+    if not any(field in values for field in remaining if (kind, field) != FILLED_IN):
+        return []
+    if kind == flagged_kind:
+        values[flag] = _is_set(values.get(flag, False)) if task == "malware" else values.get(flag, "False")
+    return [(field, canonical_json(values[field]) if field in values else None) for field in counted]
+
+
+def _is_set(flag: Any) -> bool:
+    """Whether a filled flag counts as set. Any text does, even 'False'."""
+    return float(flag) != 0 if type(flag) is Number else flag is not False and type(flag) is not dict

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hostsieve.conventions import NESTED_KINDS
+from hostsieve.conventions import NESTED_KINDS, RECORD_TASKS
+from hostsieve.jobs.reports import report_value_counts
 from hostsieve.operators import fields, missingness, values
 from hostsieve.operators.records import name_server_mentions, nested_keys
 from hostsieve.operators.rendering import CONTACT_KEYS
+from hostsieve.runtime import job_folder
 from hostsieve.sources.tables import read_spread
 
 # Nested fields whose whole values are counted, and list fields whose elements are.
@@ -75,6 +77,11 @@ def cleaned_record_fields(spark: SparkSession, tables: str) -> DataFrame:
     return missingness.clean_records(_exports(spark, tables))
 
 
+def cleaned_value_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """How many of those records share each value of each remaining field, the filled-in signing flag included."""
+    return report_value_counts(_exports(spark, tables), RECORD_TASKS, job_folder(spark, "value-counts"))
+
+
 def nested_key_inventory(spark: SparkSession, tables: str) -> DataFrame:
     """The keys found inside DNS remarks and authorities and inside registration contacts."""
     exports = _exports(spark, tables)

@@ -106,6 +106,18 @@ def test_from_exports_to_training_sets_and_models(run, raw, sample, tmp_path, ca
     assert len(read_csv_files(tmp_path / "trials")) == 2
 
 
+@pytest.mark.parametrize(
+    "task, counts", [("malware", {"false": "3", "true": "1"}), ("phishing", {'"False"': "3", "0": "1"})]
+)
+def test_the_signing_flag_is_counted_after_it_is_filled_in(run, tmp_path, task, counts):
+    bodies = [{"handle": "h"}, *({"handle": "h", "dnssec": flag} for flag in (" ", 0, "False")), {"dnssec": True}]
+    (tmp_path / "feed").write_text("".join(json.dumps({"rdap": body}) + "\n" for body in bodies))
+    run(f"value-counts {task} rdap --threats {tmp_path}/feed --benign {tmp_path}/feed --fields dnssec")
+    rows = grouped(read_csv_files(tmp_path / "value_counts"), "feed", "field")
+    assert set(rows) == {("benign", "dnssec"), (task, "dnssec")}
+    assert {row["cell"]: row["records"] for row in rows[task, "dnssec"]} == counts
+
+
 def test_a_job_can_start_from_the_checkpoint_of_another(run, sample, tmp_path):
     inputs = f"train.epochs=1 --jobs {sample}/job_configs.parquet --texts {sample}/training_texts.parquet"
     run(f"run-jobs {inputs} --job 1 --subwords {sample}/subword_vocab.parquet", tmp_path / "first")

@@ -8,6 +8,7 @@ import pytest
 
 from hostsieve.operators.missingness import RDAP_CANDIDATES
 from hostsieve.plans import profiling
+from hostsieve.plans.records import clean_rdap_records
 from tests.brute_force import fields
 from tests.brute_force.fields import KINDS_AND_TASKS, by_feed, names, present, sides
 from tests.brute_force.records import CONTACT_KEYS, at, canonical, hosts, is_filled, json_type, records, typed
@@ -146,6 +147,19 @@ def test_cleaned_record_fields(spark, tables):
     assert_same_rows([row | {"cell": comparable(row["cell"])} for row in result], wanted)
 
 
+def test_cleaned_value_counts(spark, tables):
+    signed = {row["line_id"]: row["dnssec"] for row in rows_of(clean_rdap_records(spark, tables))}
+    cells = []
+    for kind, task in KINDS_AND_TASKS:
+        kept = fields.remaining(tables, kind, task)
+        for line_id, feed, record in records(tables, kind, ["benign", task]):
+            values = {name: value for name, value in fields.fields(kind, record).items() if value is not None}
+            filled = values | {"dnssec": signed[line_id]} if (kind, task) == ("rdap", "malware") else values
+            spelled = {name: canonical(value) for name, value in ({"dnssec": "False"} | filled).items()}
+            cells += [(kind, task, feed, name, spelled.get(name)) for name in kept if fields.survives(values, kept)]
+    assert_same_rows(profiling.cleaned_value_counts(spark, tables), counted(cells))
+
+
 def test_nested_key_inventory(spark, tables):
     keys = []
     for _, _, record in records(tables, "dns"):

@@ -1,13 +1,15 @@
 """Validating, sampling, flattening and rendering raw exports."""
 
+import json
 import re
 from collections import Counter
 from datetime import datetime, timedelta
 
 import pytest
 
+from hostsieve.functions.json_spelling import MAX_DEPTH
 from hostsieve.jobs import ingest
-from hostsieve.operators import flattening, rendering
+from hostsieve.operators import fields, flattening, rendering
 from hostsieve.plans import records, streams
 from hostsieve.sources.tables import LINES_SCHEMA, read_table
 from tests.brute_force import records as expected
@@ -85,21 +87,47 @@ def test_records_are_flattened_as_written(spark, tables, kind, query):
     assert_same_rows(query(spark, tables), flat_cells(tables, kind))
 
 
-@pytest.mark.parametrize("max_columns", [5, 2000])
-def test_the_wide_table_holds_every_cell(spark, odd, max_columns):
-    wide = flattening.wide_form(flattening.flatten_records(read_table(spark, odd, "dns_lines"), "dns"), max_columns)
+def wide_cells(wide):
     names = {column.name: column.metadata["name"] for column in wide.schema if "name" in column.metadata}
     rows = rows_of(wide)
-    cells = [
-        (row["line_id"], name, cell)
-        for row in rows
-        for name, cell in [*row["other_cells"], *[(name, row[column]) for column, name in names.items()]]
-        if cell is not None
-    ]
-    assert len(rows) == len(expected.records(odd, "dns"))
+    cells = [(row["line_id"], name, row[column]) for row in rows for column, name in names.items()]
+    return len(rows), set(names.values()), [cell for cell in cells if cell[-1] is not None]
+
+
+@pytest.mark.parametrize("width", [20, ingest.TABLE_WIDTH])
+def test_the_wide_table_holds_every_cell(spark, odd, tmp_path, monkeypatch, width):
+    monkeypatch.setattr(ingest, "TABLE_WIDTH", width)
+    ingest.flatten_export(read_table(spark, odd, "dns_lines"), "dns", str(tmp_path))
+    rows, names, cells = wide_cells(ingest.wide_records(spark, str(tmp_path)))
+    assert rows == len(expected.records(odd, "dns")) and names == {cell[1] for cell in flat_cells(odd, "dns")}
     assert_same_rows(cells, [(line, name, cell) for line, name, *_, cell in flat_cells(odd, "dns") if cell is not None])
 
 
+def test_more_names_than_one_table_takes_all_get_a_column(spark, tmp_path):
+    lines = [(part, "benign", json.dumps({f"role{number}": "x" for number in range(part, 2100, 3)})) for part in range(3)]
+    ingest.flatten_export(spark.createDataFrame(lines, LINES_SCHEMA).coalesce(1), "rdap", str(tmp_path))
+    rows, names, cells = wide_cells(ingest.wide_records(spark, str(tmp_path)))
+    assert (rows, len(names), len(cells)) == (3, 2100, 2100)
+
+
+def test_all_readers_agree_on_lines_beyond_the_usual_limits_of_parsers(spark):
+    # Made-up lines: huge numbers and keys, in valid and in broken JSON, and nesting at and past the deepest level.
+    members = [
+        *(f'"n": -{"7" * 1200}', f'"n": 1.{"0" * 1200}e{"0" * 1200}1', '"' + "k\\n雲" * 20_000 + '": 1'),
+        '"d": ' + '{"d": ' * (MAX_DEPTH - 1) + "1" + "}" * (MAX_DEPTH - 1),
+        *(f'"n": 0{"7" * 1200}', '"' + "k" * 60_000 + '\\x": 1', '"d": ' + "[" * MAX_DEPTH + "]" * MAX_DEPTH),
+    ]
+    host = "9" * 1200
+    texts = [f'{{{member}, "dns": {{"MX": {{"{host}": 1, "a": 2}}}}}}' for member in members]
+    lines = spark.createDataFrame([(number, "benign", text) for number, text in enumerate(texts)], LINES_SCHEMA)
+    rendered = rows_of(rendering.input_strings(lines, "dns"))
+    assert sorted(row["line_id"] for row in rendered) == [0, 1, 2, 3]
+    assert all(f"MX: {host}, a [SEP]" in row["input_string"] for row in rendered)
+    for kind in ("dns", "rdap"):
+        assert sorted(row.line_id for row in flattening.flatten_records(lines, kind).collect()) == [0, 1, 2, 3]
+    assert fields.feed_sizes(fields.tally_fields({"dns": lines})).first().records == 4
+
+
 def test_geo_records_give_one_row_per_address(spark, tables):
     wanted = []
     for line_id, feed, record in expected.records(tables, "geo"):

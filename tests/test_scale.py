@@ -112,10 +112,14 @@ def test_the_estimated_auc_is_close_when_the_sketches_overflow(spark):
     assert metrics.estimate_auc(scored, ["name"]).first().roc_auc == pytest.approx(exact, abs=0.002)
 
 
-@pytest.mark.parametrize("query", [records.dns_input_strings, records.geo_input_strings, records.clean_rdap_records])
-def test_each_line_is_parsed_once_and_without_python(spark, sample, query, capsys):
+@pytest.mark.parametrize(
+    "query, for_key_order",
+    [(records.dns_input_strings, 2), (records.geo_input_strings, 0), (records.clean_rdap_records, 0)],
+)
+def test_lines_are_parsed_again_only_for_key_order_or_after_a_refusal(spark, sample, query, for_key_order, capsys):
     plan = physical_plan(query(spark, sample), capsys)
-    assert plan.count("parseJson") == 1
+    second_tries = re.findall(r"> 1000\) THEN static_invoke\(\w+\.parseJson\(regexp_replace", plan)
+    assert (plan.count("parseJson") - len(second_tries), plan.count("from_json")) == (1, for_key_order)
     assert "Python" not in plan
 
 
