@@ -1,5 +1,6 @@
-"""The labelled documents that the classifiers learn from."""
+"""What the two classifiers share: the labelled documents that they learn from, and the logistic function."""
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,3 +25,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int, seed:
     one_each = usable.groupBy("doc_id").agg(F.max("label").cast("int").alias("label"))
     drawn = one_each.orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id").limit(max_examples)
     return with_valid_text(docs.join(broadcast_if_few(drawn), "doc_id"))
+
+
+def sigmoid(margin: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -margin))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hostsieve.llm.documents import identified, without_ids
-from hostsieve.llm.labels import labelled_sample
+from hostsieve.llm.labels import labelled_sample, sigmoid
 from hostsieve.llm.words import (
     PerText,
     hash_strings,
@@ -78,8 +78,8 @@ def train_quality(docs: DataFrame, labels: DataFrame, settings: Ftrl = Ftrl()) -
     count = sample.count()
     state = np.zeros((2, 2**settings.bits))
     if count:
-        shards = math.ceil(count / EXAMPLES_PER_SHARD)
-        dealt = sample.repartition(shards, "doc_id").sortWithinPartitions(F.xxhash64("doc_id"), "doc_id")
+        shards, draw = math.ceil(count / EXAMPLES_PER_SHARD), F.xxhash64("doc_id")
+        dealt = sample.repartitionById(shards, F.pmod(draw, F.lit(shards)).cast("int")).sortWithinPartitions(draw)
         examples, previous = checkpoint(dealt), math.inf
         for _ in range(settings.max_epochs):
             change, loss = _epoch(examples, state, settings)
@@ -125,10 +125,6 @@ def hashed_features(texts: pa.Array, bits: int) -> tuple[PerText, PerText]:
     return PerText(features & (2**bits - 1), starts), PerText(values, starts)
 
 
-def sigmoid(margin: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, -margin))
-
-
 def _scores(docs: DataFrame, weights: np.ndarray) -> DataFrame:
     shared, bits = docs.sparkSession.sparkContext.broadcast(weights), len(weights).bit_length() - 1
 
@@ -156,7 +152,7 @@ def _epoch(examples: DataFrame, state: np.ndarray, settings: Ftrl) -> tuple[np.n
 
     changes = examples.mapInArrow(pass_over_shard, "slot long, pull double, squares double")
     sums = changes.groupBy("slot").sum("pull", "squares").toArrow()
-    common.unpersist()
+    common.destroy()
     slots, *summed = (column.to_numpy() for column in sums.columns)
     change_and_loss = np.zeros((2, state.shape[1] + 1))
     change_and_loss[:, slots] = summed

@@ -1,9 +1,9 @@
 """Toxicity scores from the clauses that the grammar in `clause_grammar` matches.
 
-Labels teach two things. Grouped counts of words and stems by class yield candidate insults, of which
-those are kept that explain toxic documents no stronger candidate explains; so the vocabulary of one
-much-copied toxic text doesn't become abuse. Then a logistic curve is fitted that turns the summed
-clause scores of a document into a probability. Scoring is one pass without a shuffle.
+Labels teach two things. Grouped counts of words and stems by class yield candidate insults, whose
+strengths come from a sparse regression; so the vocabulary of one much-copied toxic text doesn't become
+abuse while an insult explains it. Then a logistic curve is fitted that turns the summed clause scores
+of a document into a probability. Scoring is one pass without a shuffle.
 """
 
 import re
@@ -13,6 +13,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +29,7 @@ from hostsieve.llm.clause_grammar import (
     clause_score,
 )
 from hostsieve.llm.documents import identified
-from hostsieve.llm.labels import labelled_sample
+from hostsieve.llm.labels import labelled_sample, sigmoid
 from hostsieve.llm.words import map_texts
 from hostsieve.runtime import checkpoint
 
@@ -36,13 +37,13 @@ MAX_EXAMPLES = 20_000
 
 _TOKEN = re.compile(r"\w+(?:'\w+)?|[,\"“”„«».!?;\n]")
 _STEM_LENGTHS = range(4, 8)
-# A candidate occurs in this many toxic examples, which make up this share of all its examples.
-_LEAST_TOXIC_EXAMPLES, _LEAST_TOXIC_SHARE = 2, 0.6
-# A seed counts as if it had been seen in this many toxic examples.
-_SEED_CREDIT = 2
-# Each insult found in an example leaves this share of it to explain, and a new one must explain this much.
-_LEFT_TO_EXPLAIN, _LEAST_GAIN = 0.3, 1.0
-_RIDGE, _NEWTON_STEPS = 0.1, 100
+# An entry counts at most so often in one example, so that a single rant can't make an insult.
+_MOST_PER_EXAMPLE = 3
+# A candidate occurs this often in toxic examples, and that is at least this share of all its occurrences.
+_LEAST_TOXIC_COUNT, _LEAST_TOXIC_SHARE = 3, 0.4
+# The log-odds that one insult of strength 1 adds in the regression, and the regression's two penalties.
+_LOG_ODDS_PER_INSULT, _LASSO, _RIDGE = 3.0, 2.0, 0.1
+_LEAST_GAIN, _NEWTON_STEPS = 1e-3, 100
 
 
 @dataclass(frozen=True)
@@ -65,7 +66,7 @@ def train_toxicity(
     Without labels the result is the untrained model.
     """
     examples = checkpoint(labelled_sample(docs, labels, max_examples, seed))
-    insults = _choose_insults(_candidates(examples))
+    insults = _fit_strengths(_candidates(examples), examples.drop("text").toArrow())
     measured = _with_clause_scores(examples.select("label", "text"), insults).select("label", *_curve_inputs())
     label, *inputs = (column.to_numpy() for column in measured.toArrow().columns)
     return ToxicityModel(insults, _fit_curve(np.column_stack(inputs), label))
@@ -92,7 +93,7 @@ class _Readings(dict):
     def __missing__(self, token: str) -> tuple[int, float]:
         reading = SYMBOL_OF_WORD.get(token, WORD), 1.0
         if token[: _STEM_LENGTHS[0]] in self.openings and token not in SYMBOL_OF_WORD:
-            strength = max(self.insults.get(entry, 0.0) for entry in _entries({token}))
+            strength = sum(self.insults.get(entry, 0.0) for entry in _entries([token]))
             reading = (SLUR, strength) if strength else reading
         if reading[0] in (SLUR, VIOLENCE):
             self.hostile.add(token)
@@ -104,14 +105,19 @@ def _tokens(text: str) -> list[str]:
     return _TOKEN.findall(text.lower().replace("’", "'"))
 
 
-def _entries(words: set[str]) -> set[str]:
-    """The lexicon entries that match any of `words`."""
-    stems = {word[:length] for length in _STEM_LENGTHS for word in words if len(word) >= length}
-    return words | {stem + "*" for stem in stems}
+def _entries(words: list[str]) -> list[str]:
+    """For each word, the lexicon entries that match it: itself and its stems."""
+    return words + [word[:length] + "*" for length in _STEM_LENGTHS for word in words if len(word) > length]
 
 
-def _entries_in(text: str) -> set[str]:
-    return _entries(set(_tokens(text)).difference(SYMBOL_OF_WORD))
+def _entry_counts(examples: pa.RecordBatch) -> pa.Table:
+    """`doc_id`, `label`, `entry` and `count` for every entry that an example has."""
+    words = ([word for word in _tokens(text) if word not in SYMBOL_OF_WORD] for text in examples["text"].to_pylist())
+    entries = pa.array(map(_entries, words), pa.list_(pa.string()))
+    owners = pa.table(examples.select(["doc_id", "label"]).take(entries.value_parent_indices()))
+    found = owners.append_column("entry", entries.flatten())
+    counts = found.group_by(found.column_names, use_threads=False).aggregate([([], "count_all")])
+    return counts.set_column(3, "count", pc.min_element_wise(counts["count_all"], _MOST_PER_EXAMPLE))
 
 
 def _matched_clauses(tokens: list[str], readings: _Readings, grammar: ArcTable) -> Iterator[tuple[float, list[str]]]:
@@ -147,56 +153,58 @@ def _curve_inputs() -> list[Column]:
 
 
 def _candidates(examples: DataFrame) -> pa.Table:
-    """`entry`, `doc_id` and `label` for each example that holds a seed or an entry of mostly toxic examples."""
+    """The `_entry_counts` of the seeds and of the entries that lean towards toxic examples."""
 
     def count(rows: pa.RecordBatch) -> dict:
-        toxic, total = Counter(), Counter()
-        for text, label in zip(rows["text"].to_pylist(), rows["label"].to_pylist()):
-            entries = _entries_in(text)
-            total.update(entries)
-            toxic.update(entries if label else ())
-        return {"entry": [*total], "toxic": [toxic.get(entry, 0) for entry in total], "total": [*total.values()]}
-
-    partial_counts = map_texts(examples, count, "entry string, toxic long, total long")
-    counts = partial_counts.groupBy("entry").agg(F.sum("toxic").alias("toxic"), F.sum("total").alias("total"))
-    needed = F.greatest(F.lit(_LEAST_TOXIC_EXAMPLES), F.col("total") * _LEAST_TOXIC_SHARE)
-    mostly_toxic = counts.where(F.col("toxic") >= needed).select("entry").toArrow()["entry"].to_pylist()
-    wanted = examples.sparkSession.sparkContext.broadcast({*mostly_toxic, *SEED_INSULTS})
-
-    def occurrences(rows: pa.RecordBatch) -> list[tuple]:
-        return [
-            (entry, row["doc_id"], row["label"])
-            for row in rows.to_pylist()
-            for entry in _entries_in(row["text"]) & wanted.value
-        ]
-
-    return map_texts(examples, occurrences, "entry string, doc_id long, label int").toArrow()
-
-
-def _choose_insults(occurrences: pa.Table) -> dict[str, float]:
-    """The seeds, and greedily the candidates that best explain what is left of the toxic examples."""
-    occurrences = occurrences.sort_by([("entry", "ascending"), ("doc_id", "ascending")])
-    encoded = occurrences["entry"].combine_chunks().dictionary_encode()
-    names, entry, label = encoded.dictionary.to_pylist(), encoded.indices.to_numpy(), occurrences["label"].to_numpy()
-    doc_ids, example = np.unique(occurrences["doc_id"].to_numpy(), return_inverse=True)
-    toxic, clean = (np.bincount(entry, weights, len(names)) for weights in (label, 1 - label))
-    insults, unexplained = dict.fromkeys(SEED_INSULTS, 1.0), np.ones(len(doc_ids))
-    is_open = np.ones(len(names), bool)
-
-    def take(index: int, strength: float) -> None:
-        insults[names[index]], is_open[index] = float(strength), False
-        unexplained[example[entry == index]] *= _LEFT_TO_EXPLAIN**strength
-
-    for index in [index for index, name in enumerate(names) if name in insults]:
-        take(index, (toxic[index] + _SEED_CREDIT) / (toxic[index] + clean[index] + _SEED_CREDIT))
-    while is_open.any():
-        explained = np.bincount(entry, label * unexplained[example], len(names))
-        gains = np.where(is_open, np.sqrt(explained) - np.sqrt(clean), 0)
-        best = gains.argmax()
-        if gains[best] < _LEAST_GAIN:
+        sums = _entry_counts(rows).group_by(["entry", "label"], use_threads=False).aggregate([("count", "sum")])
+        return _columns(sums)
+
+    counts = map_texts(examples, count, "entry string, label int, count_sum long").groupBy("entry")
+    counts = counts.agg(F.expr("sum(label * count_sum) AS toxic"), F.expr("sum(count_sum) AS total"))
+    needed = F.greatest(F.lit(_LEAST_TOXIC_COUNT), F.col("total") * _LEAST_TOXIC_SHARE)
+    leaning = counts.where(F.col("toxic") >= needed).select("entry").toArrow()["entry"].to_pylist()
+    wanted = examples.sparkSession.sparkContext.broadcast(pa.array([*leaning, *SEED_INSULTS]))
+
+    def occurrences(rows: pa.RecordBatch) -> dict:
+        found = _entry_counts(rows)
+        return _columns(found.filter(pc.is_in(found["entry"], wanted.value)))
+
+    return map_texts(examples, occurrences, "doc_id long, label int, entry string, count long").toArrow()
+
+
+def _columns(table: pa.Table) -> dict[str, pa.Array]:
+    return {name: table[name].combine_chunks() for name in table.column_names}
+
+
+def _fit_strengths(occurrences: pa.Table, labels: pa.Table) -> dict[str, float]:
+    """Regress the `labels` on the counts of the candidates, with weights that aren't negative and mostly 0.
+
+    Each step moves the weight that lowers the loss most. Seeds are drawn towards strength 1 instead of 0.
+    """
+    occurrences, labels = occurrences.sort_by([("entry", "ascending"), ("doc_id", "ascending")]), labels.sort_by("doc_id")
+    encoded, label = occurrences["entry"].combine_chunks().dictionary_encode(), labels["label"].to_numpy()
+    names, entry, count = encoded.dictionary.to_pylist(), encoded.indices.to_numpy(), occurrences["count"].to_numpy()
+    example = np.searchsorted(labels["doc_id"].to_numpy(), occurrences["doc_id"].to_numpy())
+    prior = np.array([name in SEED_INSULTS for name in names]) * _LOG_ODDS_PER_INSULT
+    weights, margins = prior.copy(), np.bincount(example, prior[entry] * count, len(label)).astype(float)
+
+    while names:
+        # One imagined example of each label keeps the bias finite.
+        chance = sigmoid(margins)
+        bias_step = np.clip(((label.sum() + 1) / (len(label) + 2) - chance.mean()) / (chance - chance**2).mean(), -1, 1)
+        margins += bias_step
+        chance = sigmoid(margins)[example]
+        slope = np.bincount(entry, count * (chance - label[example])) + _LASSO * (prior == 0) + _RIDGE * (weights - prior)
+        bend = np.bincount(entry, count**2 * (chance - chance**2)) + _RIDGE
+        steps = np.clip(-slope / bend, -np.minimum(weights, 1 / _MOST_PER_EXAMPLE), 1 / _MOST_PER_EXAMPLE)
+        best = (slope * steps).argmin()
+        if max(-slope[best] * steps[best], abs(bias_step)) < _LEAST_GAIN:
             break
-        take(best, toxic[best] / (toxic[best] + clean[best] + 1))
-    return insults
+        weights[best] += steps[best]
+        margins[example[entry == best]] += steps[best] * count[entry == best]
+    strengths = (weights / _LOG_ODDS_PER_INSULT).round(6).tolist()
+    learned = {name: strength for name, strength in zip(names, strengths) if strength or name in SEED_INSULTS}
+    return dict.fromkeys(SEED_INSULTS, 1.0) | learned
 
 
 def _fit_curve(inputs: np.ndarray, label: np.ndarray) -> tuple[float, ...]:
@@ -204,7 +212,7 @@ def _fit_curve(inputs: np.ndarray, label: np.ndarray) -> tuple[float, ...]:
     prior = np.array(ToxicityModel.curve)
     curve = prior.copy()
     for _ in range(_NEWTON_STEPS):
-        chance = np.exp(-np.logaddexp(0, -inputs @ curve))
+        chance = sigmoid(inputs @ curve)
         gradient = inputs.T @ (chance - label) + _RIDGE * (curve - prior)
         hessian = (inputs.T * (chance * (1 - chance))) @ inputs + _RIDGE * np.eye(len(curve))
         step = np.linalg.solve(hessian, gradient)
