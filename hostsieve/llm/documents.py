@@ -16,7 +16,7 @@ def text_or_empty() -> Column:
 def identified(docs: DataFrame) -> DataFrame:
     """One row per `doc_id`. Where no id repeats, finding that out reads the ids alone."""
     named = docs.where(F.col("doc_id").isNotNull())
-    repeated = named.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    repeated = repeated_keys(named, ["doc_id"])
     if repeated.isEmpty():
         return named
     rank = F.struct(text_or_empty(), F.to_json(F.struct("*")))
@@ -25,6 +25,10 @@ def identified(docs: DataFrame) -> DataFrame:
     return without_ids(named, repeated).union(chosen)
 
 
+def repeated_keys(rows: DataFrame, keys: list[str], more_than: int = 1) -> DataFrame:
+    return rows.groupBy(keys).count().where(F.col("count") > more_than).select(keys)
+
+
 def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows whose `doc_id` occurs in `ids`."""
     return _filter_by_id(docs, ids, "left_semi")

@@ -61,19 +61,21 @@ def pack_pieces(pieces: DataFrame, capacity: int, pieces_per_batch: int = PIECES
     `ids` may be left out or replaced by a digest where only the layout is wanted. Ties go to the tighter gap.
     """
     pieces = checkpoint(pieces.drop("sequence_id", "offset"))
-    batches = max(math.ceil(pieces.count() / pieces_per_batch), 1)
+    total, most_repeated = pieces.groupBy("doc_id", "piece").count().agg(F.sum("count"), F.max("count")).first()
+    batches = math.ceil((total or 1) / pieces_per_batch)
+    # Equal rows hash alike, so a flood of them is told apart by their places in the stored table.
+    serial = F.monotonically_increasing_id() if (most_repeated or 0) > pieces_per_batch else F.lit(0)
     order = [(name, "ascending") for name in pieces.columns]
 
     def pack(batch: pa.Table) -> pa.Table:
-        rows = batch.drop_columns("sequence_id").sort_by(order)
+        rows = batch.drop_columns("batch").sort_by(order)
         sequences, offsets = sum_of_squares(rows["length"].to_numpy(), capacity)
-        rows = rows.append_column("sequence_id", pa.array(batch["sequence_id"][0].as_py() + sequences * batches))
+        rows = rows.append_column("sequence_id", pa.array(batch["batch"][0].as_py() + sequences * batches))
         return rows.append_column("offset", pa.array(offsets))
 
-    # A batch goes by the id of its first sequence; its further ids follow in steps of the number of batches.
-    dealt = pieces.withColumn("sequence_id", F.pmod(F.xxhash64(*pieces.columns), F.lit(batches)))
-    schema = StructType([*dealt.schema]).add("offset", "long")
-    return dealt.repartition(batches, "sequence_id").groupBy("sequence_id").applyInArrow(pack, schema)
+    dealt = pieces.withColumn("batch", F.pmod(F.xxhash64("doc_id", "piece", serial), F.lit(batches)).cast("int"))
+    schema = StructType([*pieces.schema]).add("sequence_id", "long").add("offset", "long")
+    return dealt.repartitionById(batches, "batch").groupBy("batch").applyInArrow(pack, schema)
 
 
 def packed_sequences(placed: DataFrame) -> DataFrame:

@@ -10,8 +10,9 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hostsieve.llm.documents import text_or_empty
+from hostsieve.llm.documents import repeated_keys, text_or_empty
 from hostsieve.llm.prefix_sums import with_sum_before
+from hostsieve.runtime import checkpoint
 
 BUCKET_BYTES = 128 * 2**20
 
@@ -26,19 +27,22 @@ def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 0, bucket_byte
     """All rows with a `shard` and a `slot` in it, both from 0. Shards differ by at most one row.
 
     Every row is placed, since a mixed corpus repeats rows on purpose: also repeated rows and those
-    without `doc_id` or text. Columns named `shard` or `slot` are replaced and others pass through.
-    An empty table gives no rows.
+    without `doc_id` or text. The order depends on the ids and the seed alone, unless ids repeat: then
+    the rows are stored and numbered first, so that repeats scatter independently. Columns named `shard`
+    or `slot` are replaced and others pass through. An empty table gives no rows.
     """
     total, size = docs.agg(F.count("*"), F.sum(F.octet_length(text_or_empty()) + _ROW_OVERHEAD_BYTES)).first()
     buckets = _bucket_count(size or 0, bucket_bytes)
-    bucket = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(buckets)).cast("int")
-    scattered = docs.drop("shard", "slot").select(bucket.alias("bucket"), F.struct("*").alias("row"))
+    keyed = docs.drop("shard", "slot").select(F.col("doc_id").alias("key"), F.struct("*").alias("row"))
+    if not repeated_keys(keyed, ["key"]).isEmpty():
+        keyed = checkpoint(keyed.withColumn("key", F.monotonically_increasing_id()))
+    scattered = keyed.withColumn("bucket", F.pmod(F.xxhash64("key", F.lit(seed)), F.lit(buckets)).cast("int"))
 
     counts = scattered.groupBy("bucket").count().withColumn("part", F.floor(F.col("bucket") / _BUCKETS_PER_SUM))
     starts = with_sum_before(counts, "count", "start", [], ["part", "bucket"])
     orders = fisher_yates(starts.repartitionById(buckets, "bucket"), seed)
 
-    arrival = F.row_number().over(Window.partitionBy("bucket").orderBy("row.doc_id", "row.text")) - 1
+    arrival = F.row_number().over(Window.partitionBy("bucket").orderBy("key")) - 1
     numbered = scattered.repartitionById(buckets, "bucket").withColumn("arrival", arrival)
     place = F.col("start") + F.col("places")[F.col("arrival")]
     placed = numbered.join(orders.hint("shuffle_hash"), "bucket").select("row", place.alias("place"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from hostsieve.llm import queries
 from hostsieve.llm.sharding import drawn_place, fisher_yates, shuffle_into_shards, write_shards
 from tests.helpers import assert_same_rows, grouped, rows_of
-from tests.llm.made_up import ODD_ROWS, documents, no_documents, odd_documents
+from tests.llm.made_up import ODD_ROWS, documents, no_documents, odd_documents, table
 
 
 @pytest.fixture
@@ -55,6 +55,12 @@ def test_the_order_is_random_and_depends_on_the_seed_alone(numbered):
     assert abs(np.corrcoef(first, sorted(first))[0, 1]) < 0.1 and abs(np.corrcoef(first[1:], first[:-1])[0, 1]) < 0.1
 
 
+def test_repeats_of_one_row_are_scattered_over_all_shards(spark):
+    docs = table(spark, [(doc_id if doc_id % 3 else 0, "text", "web") for doc_id in range(3000)])
+    repeats = shuffle_into_shards(docs, 4, bucket_bytes=50_000).where("doc_id = 0").groupBy("shard").count()
+    assert [row["count"] for row in repeats.collect()] == pytest.approx([250] * 4, abs=60)
+
+
 def test_files_hold_their_slots_in_order_and_are_never_overwritten(numbered, tmp_path):
     path = f"{tmp_path}/shards"
     assert_even_and_gapless(rows_of(write_shards(numbered, path, 3, bucket_bytes=50_000)), 3)
