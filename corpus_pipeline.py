@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from hostsieve.llm.exact_duplicates import drop_exact_duplicates
 from hostsieve.llm.mixing import cyclic_weights, mix_sources
 from hostsieve.llm.near_duplicates import drop_near_duplicates
+from hostsieve.llm.packing import pack_pieces
 from hostsieve.llm.quality_classifier import drop_low_quality
-from hostsieve.llm.queries import GOOD_FROM, quality_weights, read_documents, sequence_layout
+from hostsieve.llm.queries import GOOD_FROM, SEQUENCE_TOKENS, checksummed_pieces, quality_weights, read_documents
 from hostsieve.runtime import job_folder
 from hostsieve.sources.tables import spread, stored_table
 
@@ -38,8 +39,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece with its place in a sequence. A repeated document is packed once per repeat."""
-    return sequence_layout(docs)
+    """One row per piece with its token ids and its place in a sequence. A repeated document is packed once per repeat."""
+    return pack_pieces(checksummed_pieces(docs), SEQUENCE_TOKENS)
 
 
 STAGES = [

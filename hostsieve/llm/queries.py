@@ -37,8 +37,8 @@ def near_copies(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, tables: str) -> DataFrame:
-    """Where each piece of each document lies in sequences of 1,024 tokens."""
-    return sequence_layout(_spread_documents(spark, tables))
+    """Where each piece of each document lies in sequences of 1,024 tokens, with a checksum in place of its ids."""
+    return pack_pieces(checksummed_pieces(_spread_documents(spark, tables)).drop("ids"), SEQUENCE_TOKENS)
 
 
 def personal_data_spans(spark: SparkSession, tables: str) -> DataFrame:
@@ -120,10 +120,10 @@ def quality_weights(spark: SparkSession, tables: str) -> np.ndarray:
     return train_quality(read_documents(spark, tables), _training_labels(spark, tables, "quality"))
 
 
-def sequence_layout(docs: DataFrame) -> DataFrame:
-    """The packed pieces of `docs`, with a checksum in place of their ids."""
+def checksummed_pieces(docs: DataFrame) -> DataFrame:
+    """`token_pieces` under the production tokenizer, each with the CRC-32 of its ids."""
     pieces = token_pieces(docs, read_definition(TOKENIZER), SEQUENCE_TOKENS, END_OF_DOCUMENT)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "ids")
 
 
 def _spread_documents(spark: SparkSession, tables: str) -> DataFrame:

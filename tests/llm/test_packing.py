@@ -10,13 +10,14 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from hostsieve.llm import queries
 from hostsieve.llm.packing import pack_pieces, packed_sequences, sum_of_squares, token_pieces
 from hostsieve.llm.token_ids import ByteBpe, read_definition
 from tests.helpers import assert_same_rows, grouped, rows_of
-from tests.llm.made_up import ODD_ROWS, documents, no_documents, odd_documents, prose
+from tests.llm.made_up import ODD_ROWS, documents, no_documents, odd_documents, prose, table
 
 DEFINITION = read_definition(queries.TOKENIZER)
 STANDARD, FAST = Tokenizer.from_str(DEFINITION), ByteBpe(DEFINITION)
@@ -27,6 +28,10 @@ def ids_of(text):
     return [*STANDARD.encode(text or "", add_special_tokens=False).ids, 2]
 
 
+def packed(docs):
+    return pack_pieces(queries.checksummed_pieces(docs), 1024)
+
+
 def assert_packed(layout, texts):
     """Every piece of (doc_id, text) is there once, and sequences are gapless; returns their number."""
     rows, wanted = rows_of(layout), []
@@ -60,14 +65,14 @@ def test_the_sample_takes_hardly_more_sequences_than_its_tokens_fill(spark, samp
 
 
 def test_odd_rows(spark):
-    assert_packed(queries.sequence_layout(odd_documents(spark)), [row[:2] for row in ODD_ROWS])
-    assert queries.sequence_layout(no_documents(spark)).isEmpty()
+    assert_packed(packed(odd_documents(spark)), [row[:2] for row in ODD_ROWS])
+    assert packed(no_documents(spark)).isEmpty()
 
 
 def test_only_documents_beyond_the_capacity_are_cut(spark):
     docs = documents(spark, {tokens: " a" * (tokens - 1) for tokens in (1024, 1025, 2048)})
     wanted = [(1024, 0, 1024), (1025, 0, 1), (1025, 1, 1024), (2048, 0, 1024), (2048, 1, 1024)]
-    assert_same_rows(queries.sequence_layout(docs).select("doc_id", "piece", "length"), wanted)
+    assert_same_rows(packed(docs).select("doc_id", "piece", "length"), wanted)
 
 
 def test_sequences_of_several_batches_give_the_texts_back(spark):
@@ -82,6 +87,12 @@ def test_sequences_of_several_batches_give_the_texts_back(spark):
     assert_same_rows(restored, texts.items())
 
 
+def test_a_flood_of_one_row_is_shared_among_batches(spark):
+    placed = pack_pieces(token_pieces(table(spark, [(1, "text", "web")] * 1000), DEFINITION, 8, 2), 8, 100)
+    per_task = [row["count"] for row in placed.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 1000 and max(per_task) < 150
+
+
 def test_each_piece_goes_where_the_sum_of_squared_gap_counts_is_smallest():
     lengths = np.sort(np.random.default_rng(0).integers(1, 31, 400))[::-1]
     gaps = {}
