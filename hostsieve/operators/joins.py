@@ -3,10 +3,10 @@
 from collections.abc import Sequence
 
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hostsieve.runtime import broadcast, checkpoint
+from hostsieve.runtime import broadcast, checkpoint, measured_checkpoint
 
 BROADCAST_BYTES = 64 * 2**20
 BROADCAST_ENTRIES = 1_000_000
@@ -24,8 +24,8 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     The table is computed once and measured. A small one is broadcast, so `rows` are not
     shuffled at all. A large one is joined by shuffle, with every hot key split over many tasks.
     """
-    table = checkpoint(table)
-    if _size_in_bytes(table) <= BROADCAST_BYTES:
+    table, size = measured_checkpoint(table, _row_bytes(table))
+    if size <= BROADCAST_BYTES:
         return _join(rows, F.broadcast(table), on, how)
     return _salted_join(rows, table, on, how)
 
@@ -36,13 +36,13 @@ def broadcast_if_small(vocabulary: DataFrame) -> Broadcast | None:
     return broadcast(vocabulary.sparkSession, entries) if len(entries) <= BROADCAST_ENTRIES else None
 
 
-def _size_in_bytes(table: DataFrame) -> int:
-    """The memory that a table of strings and fixed-width values takes in a hash join."""
+def _row_bytes(table: DataFrame) -> Column:
+    """The memory that a row of strings and fixed-width values takes in a hash join."""
     size = F.lit(_ROW_OVERHEAD_BYTES + 8 * len(table.columns))
     for name, data_type in table.dtypes:
         if data_type.startswith(("string", "array", "struct")):
             size += F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0))
-    return table.agg(F.sum(size)).first()[0] or 0
+    return size
 
 
 def _join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:

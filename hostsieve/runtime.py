@@ -10,7 +10,8 @@ from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import Broadcast, cloudpickle, inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -45,21 +46,33 @@ def job_folder(spark: SparkSession, name: str) -> str:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once and keep them in the shared folder.
+    """Compute `rows` once and keep them in the shared folder."""
+    shared_folder(rows.sparkSession)
+    return _freeing_shuffles(rows).checkpoint()
 
-    Nothing needs their shuffle files after that, so Spark is told to free these without waiting for a
-    garbage collection. It reads that setting when a DataFrame is made.
-    """
+
+def measured_checkpoint(rows: DataFrame, amount: Column) -> tuple[DataFrame, int]:
+    """A `checkpoint`, and the sum of `amount` over its rows, taken while they are written."""
     shared_folder(rows.sparkSession)
+    observed = _freeing_shuffles(rows.observe("stored", F.sum(amount).alias("total")))
+    stored = observed.checkpoint()
+    # Unlike a listener, the finished plan can't miss the event that carries the sum.
+    return stored, observed._jdf.queryExecution().observedMetrics().apply("stored").get(0) or 0
+
+
+def _freeing_shuffles(rows: DataFrame) -> DataFrame:
+    """`rows` whose shuffle files go when their action ends, and not at some later garbage collection.
+
+    Spark reads that setting when a DataFrame is made.
+    """
     settings = rows.sparkSession.conf
     with _session_lock:
         before = settings.get(_SHUFFLE_CLEANUP_SETTING)
         settings.set(_SHUFFLE_CLEANUP_SETTING, True)
         try:
-            tidy = rows.select("*")
+            return rows.select("*")
         finally:
             settings.set(_SHUFFLE_CLEANUP_SETTING, before)
-    return tidy.checkpoint()
 
 
 def with_fixed_partitions(scan: DataFrame) -> DataFrame:
