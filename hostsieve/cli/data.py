@@ -64,7 +64,8 @@ def profile(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def value_counts(spark: SparkSession, options: Namespace) -> DataFrame:
     """Count the values of fields in the cleaned records of two exports, per class."""
-    counts = report_value_counts({options.kind: read_feeds(spark, options)}, [options.task], options.output, options.fields)
+    exports = {options.kind: read_feeds(spark, options)}
+    counts = report_value_counts(exports, [options.task], options.output, options.fields)
     return counts.orderBy("records", ascending=False)
 
 

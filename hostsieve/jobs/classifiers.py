@@ -53,7 +53,7 @@ def train_classifiers(
 
 
 def fit_all(texts: DataFrame, datasets: Sequence[str], tokenizer: Tokenizer, output: str) -> list[str]:
-    """Fit each of `datasets` ('KIND/TASK') on all its labelled texts, to score or explain other data; give the paths."""
+    """Fit each of `datasets` ('KIND/TASK') on all its labelled texts, holding none out, and return the paths."""
     examples = texts.where(has_valid_label()).withColumns({"dataset": dataset_name(), "split_name": F.lit("train")})
     wanted = examples.where(F.col("dataset").isin(*datasets))
     fitted = fit_classifiers(wanted, tokenizer, files.qualified(texts.sparkSession, output), even_if_empty=datasets)

@@ -85,7 +85,8 @@ def build_record_dataset(record_lines: DataFrame, kind: str, task: str, output:
     decided = decide_drops(compare_exports({kind: lines}, [task]))
     remaining = remaining_fields(decided)[kind, task]
 
-    options = {"dropped": sorted(set(rendering.SHOWN_FIELDS[kind]) - set(remaining)), "tidy_contacts": task == "malware"}
+    dropped = sorted(set(rendering.SHOWN_FIELDS[kind]) - set(remaining))
+    options = {"dropped": dropped, "tidy_contacts": task == "malware"}
     rendered = rendering.render_lines(lines, kind, **options)
     # A text that shows any field proves that its record has one; only the others are looked into again.
     has_a_field = rendering.shows_a_field(kind) | survives(kind, record_fields(kind), remaining)

@@ -219,8 +219,9 @@ def _run(trial: _Trial, model: Model, rate_factor: float) -> Run:
 
 def _outcome(trial: _Trial, run: Run) -> dict:
     best = run.best
-    measures = {"n_train": trial.job.n - best["n"], "n_val": best["n"], "accuracy": best["val_acc"], "f1": best["val_f1"]}
-    return best | measures | {"job_id": trial.job.job_id, "status": "done", "tokenizer": trial.tokenizer.name}
+    sizes = {"n_train": trial.job.n - best["n"], "n_val": best["n"]}
+    quality = {"accuracy": best["val_acc"], "f1": best["val_f1"]}
+    return best | sizes | quality | {"job_id": trial.job.job_id, "status": "done", "tokenizer": trial.tokenizer.name}
 
 
 def _validation_scores(wave: _Wave, output: str) -> DataFrame:

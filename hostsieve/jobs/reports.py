@@ -43,7 +43,7 @@ def profile_export(lines: DataFrame, kind: str, task: str, output: str) -> DataF
 def report_value_counts(
     exports: Mapping[str, DataFrame], tasks: Sequence[str], output: str, counted: Collection[str] | None = None
 ) -> DataFrame:
-    """Write `value_counts`: the values of the `counted` fields in the cleaned records, by default of all that remain."""
+    """Write `value_counts`: the values of the `counted` fields in the cleaned records, by default of all."""
     counts = checkpoint(cleaned_value_counts(exports, tasks, counted))
     write_csv(counts, f"{output}/value_counts")
     return counts
@@ -88,7 +88,7 @@ def report_quality(validation: DataFrame, output: str) -> DataFrame:
         return metrics.area_under(points.select(*model, "fp", "tp"), model)
 
     actions = [summarise, measure_curves, partial(write_csv, unusable, f"{output}/unusable_outputs")]
-    summary, areas, _ = concurrently(outputs.sparkSession, actions)
+    summary, areas, _ = concurrently(validation.sparkSession, actions)
     differs = f"abs(coalesce(area, -1) - coalesce(roc_auc, -1)) > {AREA_TOLERANCE}"
     if wrong := summary.join(areas, model, "left").where(differs).first():
         raise RuntimeError(f"the ROC points of {wrong.model_name} enclose {wrong.area}, not {wrong.roc_auc}")

@@ -31,8 +31,9 @@ class SavedModel(NamedTuple):
     score: Callable[[DataFrame], DataFrame]
 
     def logits(self, texts: DataFrame) -> DataFrame:
-        scored = self.score(texts.select("example_id", "label", "input_text")).withColumn("model_name", F.lit(self.name))
-        return scored.select("model_name", "example_id", "label", "logit_benign", "logit_malicious")
+        scored = self.score(texts.select("example_id", "label", "input_text"))
+        name = F.lit(self.name).alias("model_name")
+        return scored.select(name, "example_id", "label", "logit_benign", "logit_malicious")
 
 
 def open_model(spark: SparkSession, model_path: str) -> SavedModel:

@@ -114,4 +114,5 @@ def _with_features(encoded: DataFrame, tokenizer: Tokenizer, weights: int) -> Da
     """N-grams overlap and so keep some order themselves; other tokens are also counted in pairs."""
     ids = F.col("input_ids").cast("array<bigint>")
     terms = encoded.withColumn("input_ids", ids if tokenizer.strategy == "ngram" else with_neighbour_pairs(ids))
-    return HashingTF(numFeatures=weights, inputCol="input_ids", outputCol="_features").transform(terms).drop("input_ids")
+    counter = HashingTF(numFeatures=weights, inputCol="input_ids", outputCol="_features")
+    return counter.transform(terms).drop("input_ids")

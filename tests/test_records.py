@@ -104,7 +104,8 @@ def test_the_wide_table_holds_every_cell(spark, odd, tmp_path, monkeypatch, widt
 
 
 def test_more_names_than_one_table_takes_all_get_a_column(spark, tmp_path):
-    lines = [(part, "benign", json.dumps({f"role{number}": "x" for number in range(part, 2100, 3)})) for part in range(3)]
+    bodies = [{f"role{number}": "x" for number in range(part, 2100, 3)} for part in range(3)]
+    lines = [(line_id, "benign", json.dumps(body)) for line_id, body in enumerate(bodies)]
     ingest.flatten_export(spark.createDataFrame(lines, LINES_SCHEMA).coalesce(1), "rdap", str(tmp_path))
     rows, names, cells = wide_cells(ingest.wide_records(spark, str(tmp_path)))
     assert (rows, len(names), len(cells)) == (3, 2100, 2100)

@@ -52,7 +52,8 @@ def test_a_log_that_another_program_began_is_continued(spark, tmp_path, earlier)
     written = log.stat().st_mtime_ns
     append_logs(epochs(spark, (log.name, 2, 0.5)), str(tmp_path))
     *before, added = log.read_text().splitlines()
-    assert before == (earlier or [",".join(HEADER)]) and added.startswith("run,2,") and log.stat().st_mtime_ns == written
+    assert before == (earlier or [",".join(HEADER)]) and added.startswith("run,2,")
+    assert log.stat().st_mtime_ns == written
 
 
 def test_patterns_that_fit_no_log_are_left_out(spark, tmp_path):
@@ -63,7 +64,7 @@ def test_patterns_that_fit_no_log_are_left_out(spark, tmp_path):
 
 @pytest.mark.parametrize(
     "path, uri",
-    [("viewfs:/a/b", "viewfs:///a/b"), ("hdfs://host:9/a b", "hdfs://host:9/a%20b"), ("s3a://bucket/a", "s3://bucket/a")],
+    [("viewfs:/a/b", "viewfs:///a/b"), ("hdfs://host:9/a b", "hdfs://host:9/a%20b"), ("s3a://store/a", "s3://store/a")],
 )
 def test_a_path_with_a_scheme_never_reaches_the_local_disk(monkeypatch, path, uri):
     remote = Mock(**{"from_uri.return_value": (Mock(), "")})

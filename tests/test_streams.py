@@ -62,7 +62,8 @@ def test_an_upsert_rewrites_only_touched_buckets_and_survives_a_crash(spark, tmp
         store(50, "third")
     assert sorted(pq.read_table(tmp_path)["id"].to_pylist()) == list(range(100))
     store(50, "third")
-    assert_same_rows(pq.read_table(tmp_path).to_pylist(), [(key, "third" if key < 50 else "first") for key in range(100)])
+    wanted = [(key, "third" if key < 50 else "first") for key in range(100)]
+    assert_same_rows(pq.read_table(tmp_path).to_pylist(), wanted)
 
 
 def test_lines_are_rendered_or_quarantined_exactly_once(spark, odd, tmp_path):

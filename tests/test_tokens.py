@@ -64,7 +64,7 @@ def test_cased_subwords_tell_case_and_accents_apart(spark, odd, monkeypatch, bro
 def test_datasets_without_a_maximum_length_are_reported(spark, odd, tmp_path, monkeypatch):
     monkeypatch.setattr(tokens, "job_folder", lambda *_: str(tmp_path))
     tokens.encode_subwords(spark, odd)
-    wanted = [(*dataset, str(len(own))) for dataset, own in lengths_by_dataset(odd).items() if dataset not in MAX_LENGTHS]
+    wanted = [(*key, str(len(own))) for key, own in lengths_by_dataset(odd).items() if key not in MAX_LENGTHS]
     assert_same_rows(read_csv_files(tmp_path / "without_max_length"), wanted)
 
 

@@ -18,7 +18,8 @@ def epoch(name, number, loss=0.5, f1=0.5, minute=0):
 @pytest.fixture
 def stalling_run(tmp_path):
     """The loss improves in epochs 1, 2 and 7, and F1 in epochs 1, 5 and 8. Epoch 4 is lost and epoch 2 repeated."""
-    values = [(7, 0.1, 0.6), (1, 0.9, 0.5), (2, 0.5, 0.5), (3, 0.5, None), (5, math.nan, 0.6), (6, 0.7, 0.2), (8, 0.3, 0.9)]
+    values = [(7, 0.1, 0.6), (1, 0.9, 0.5), (2, 0.5, 0.5), (3, 0.5, None)]
+    values += [(5, math.nan, 0.6), (6, 0.7, 0.2), (8, 0.3, 0.9)]
     write_rows(tmp_path, "run_logs", [epoch("dga_m", *own) for own in [*values, values[2]]])
     return str(tmp_path)
 
