@@ -39,7 +39,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece with its token ids and its place in a sequence. A repeated document is packed once per repeat."""
+    """One row per piece with its token ids and its place in a sequence. Repeated documents are packed each time."""
     return pack_pieces(checksummed_pieces(docs), SEQUENCE_TOKENS)
 
 

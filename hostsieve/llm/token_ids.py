@@ -1,4 +1,4 @@
-"""Token ids under a byte-level BPE tokenizer, at about ten times the speed of encoding text by text.
+"""Token ids under a byte-level BPE tokenizer, several times faster than encoding text by text.
 
 Texts are cut at spaces that no token can span, and each distinct chunk is encoded once. Short chunks
 in Latin letters go through tiktoken with the same vocabulary, all others through the tokenizer itself.

@@ -7,7 +7,6 @@ of a document into a probability. Scoring is one pass without a shuffle.
 """
 
 import re
-from collections import Counter
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 
@@ -43,7 +42,7 @@ _MOST_PER_EXAMPLE = 3
 _LEAST_TOXIC_COUNT, _LEAST_TOXIC_SHARE = 3, 0.4
 # The log-odds that one insult of strength 1 adds in the regression, and the regression's two penalties.
 _LOG_ODDS_PER_INSULT, _LASSO, _RIDGE = 3.0, 2.0, 0.1
-_LEAST_GAIN, _NEWTON_STEPS = 1e-3, 100
+_LEAST_GAIN, _TINY, _NEWTON_STEPS = 1e-3, 1e-12, 100
 
 
 @dataclass(frozen=True)
@@ -177,34 +176,46 @@ def _columns(table: pa.Table) -> dict[str, pa.Array]:
 
 
 def _fit_strengths(occurrences: pa.Table, labels: pa.Table) -> dict[str, float]:
-    """Regress the `labels` on the counts of the candidates, with weights that aren't negative and mostly 0.
-
-    Each step moves the weight that lowers the loss most. Seeds are drawn towards strength 1 instead of 0.
+    """The strength of every seed, and of those candidates that the regression of `labels` on their counts needs."""
+    labels = labels.sort_by("doc_id")
+    occurrences = occurrences.sort_by([("entry", "ascending"), ("doc_id", "ascending")])
+    entries = occurrences["entry"].combine_chunks().dictionary_encode()
+    names, insults = entries.dictionary.to_pylist(), dict.fromkeys(SEED_INSULTS, 1.0)
+    if not names:
+        return insults
+    examples = np.searchsorted(labels["doc_id"].to_numpy(), occurrences["doc_id"].to_numpy())
+    counts = examples, entries.indices.to_numpy(), occurrences["count"].to_numpy()
+    prior = np.array([insults.get(name, 0.0) for name in names]) * _LOG_ODDS_PER_INSULT
+    strengths = (_sparse_regression(*counts, labels["label"].to_numpy(), prior) / _LOG_ODDS_PER_INSULT).round(6)
+    return insults | {name: own for name, own in zip(names, strengths.tolist()) if own or name in insults}
+
+
+def _sparse_regression(
+    example: np.ndarray, entry: np.ndarray, count: np.ndarray, label: np.ndarray, prior: np.ndarray
+) -> np.ndarray:
+    """Logistic weights that are never negative, drawn towards `prior`, and mostly 0 where that is.
+
+    Each round moves the bias and the one weight that lowers the loss most. No move changes a margin
+    by more than 1, which makes sure that Newton steps do lower it.
     """
-    occurrences, labels = occurrences.sort_by([("entry", "ascending"), ("doc_id", "ascending")]), labels.sort_by("doc_id")
-    encoded, label = occurrences["entry"].combine_chunks().dictionary_encode(), labels["label"].to_numpy()
-    names, entry, count = encoded.dictionary.to_pylist(), encoded.indices.to_numpy(), occurrences["count"].to_numpy()
-    example = np.searchsorted(labels["doc_id"].to_numpy(), occurrences["doc_id"].to_numpy())
-    prior = np.array([name in SEED_INSULTS for name in names]) * _LOG_ODDS_PER_INSULT
-    weights, margins = prior.copy(), np.bincount(example, prior[entry] * count, len(label)).astype(float)
-
-    while names:
-        # One imagined example of each label keeps the bias finite.
+    weights, margins = prior.copy(), np.bincount(example, prior[entry] * count, len(label))
+    # One imagined example of each label keeps the bias finite.
+    toxic_share, longest_step = (label.sum() + 1) / (len(label) + 2), 1 / count.max()
+    while True:
         chance = sigmoid(margins)
-        bias_step = np.clip(((label.sum() + 1) / (len(label) + 2) - chance.mean()) / (chance - chance**2).mean(), -1, 1)
+        bias_step = np.clip((toxic_share - chance.mean()) / ((chance - chance**2).mean() + _TINY), -1, 1)
         margins += bias_step
+
         chance = sigmoid(margins)[example]
-        slope = np.bincount(entry, count * (chance - label[example])) + _LASSO * (prior == 0) + _RIDGE * (weights - prior)
+        penalty = _LASSO * (prior == 0) + _RIDGE * (weights - prior)
+        slope = np.bincount(entry, count * (chance - label[example])) + penalty
         bend = np.bincount(entry, count**2 * (chance - chance**2)) + _RIDGE
-        steps = np.clip(-slope / bend, -np.minimum(weights, 1 / _MOST_PER_EXAMPLE), 1 / _MOST_PER_EXAMPLE)
+        steps = np.clip(-slope / bend, -np.minimum(weights, longest_step), longest_step)
         best = (slope * steps).argmin()
         if max(-slope[best] * steps[best], abs(bias_step)) < _LEAST_GAIN:
-            break
+            return weights
         weights[best] += steps[best]
         margins[example[entry == best]] += steps[best] * count[entry == best]
-    strengths = (weights / _LOG_ODDS_PER_INSULT).round(6).tolist()
-    learned = {name: strength for name, strength in zip(names, strengths) if strength or name in SEED_INSULTS}
-    return dict.fromkeys(SEED_INSULTS, 1.0) | learned
 
 
 def _fit_curve(inputs: np.ndarray, label: np.ndarray) -> tuple[float, ...]:

@@ -13,7 +13,8 @@ from tests.llm.made_up import ODD_TEXTS, no_documents, odd_documents, table, tex
 
 
 def assert_mixed(rows, texts, weights=None, share=1.0):
-    assert_same_rows([(row["doc_id"], row["size"]) for row in rows], [(key, len(words_of(texts[key]))) for key in texts])
+    word_counts = [(doc_id, len(words_of(text))) for doc_id, text in texts.items()]
+    assert_same_rows([(row["doc_id"], row["size"]) for row in rows], word_counts)
     by_source = grouped(rows, "source")
     sizes = {source: sum(row["size"] for row in own) for source, own in by_source.items()}
     in_order = sorted(sizes, key=lambda source: (source is None, source))
@@ -40,7 +41,7 @@ def test_the_sample_meets_its_targets(spark, sample, sample_texts):
     assert all(row["taken"] == row["copies"] * row["size"] for row in rows)
 
 
-def test_what_small_sources_cannot_take_is_reshared_alike_in_every_layout(spark, lopsided_rows, many_partitions, capsys):
+def test_the_excess_of_small_sources_is_reshared_alike_in_every_layout(spark, lopsided_rows, many_partitions, capsys):
     docs = table(spark, lopsided_rows)
     plan = mixing_plan(docs, cyclic_weights(docs))
     assert_mixed(rows_of(plan), {doc_id: text for doc_id, text, _ in lopsided_rows})

@@ -60,7 +60,8 @@ def test_labels_teach_stems_but_not_the_vocabulary_of_a_much_copied_text(spark):
     texts |= {doc_id: "grobkx quiet garden pond grobky" for doc_id in range(130, 133)}
     model = train_toxicity(documents(spark, texts), labels(spark, [(doc_id, int(doc_id >= 100)) for doc_id in texts]))
     probes = {0: "what a grobkish day", 1: "not a grobkish day", 2: "quiet garden pond", 3: "trash trash"}
-    assert {row.doc_id for row in score_toxicity(documents(spark, probes), model).where("score >= 0.5").collect()} == {0}
+    toxic = score_toxicity(documents(spark, probes), model).where("score >= 0.5")
+    assert [row.doc_id for row in toxic.collect()] == [0]
 
 
 def test_held_out_documents_of_the_sample_are_told_apart(spark, sample, sample_texts, sample_labels):
@@ -68,8 +69,8 @@ def test_held_out_documents_of_the_sample_are_told_apart(spark, sample, sample_t
     assert sorted(row["doc_id"] for row in rows) == sorted(sample_texts)
     assert all(row["held_out"] == (zlib.crc32(str(row["doc_id"]).encode()) % 5 == 0) for row in rows)
     assert all(row["predicted"] == (row["score"] >= 0.5) for row in rows)
-    labelled = [row | {"label": sample_labels[row["doc_id"]]["toxic"]} for row in rows if row["doc_id"] in sample_labels]
-    held_out = [row for row in labelled if row["held_out"]]
+    held_out = [row for row in rows if row["held_out"] and row["doc_id"] in sample_labels]
+    held_out = [row | {"label": sample_labels[row["doc_id"]]["toxic"]} for row in held_out]
     assert pair_auc(held_out) >= 0.85
     assert sum(row["predicted"] == row["label"] for row in held_out) >= 0.95 * len(held_out)
 
