@@ -20,8 +20,7 @@ Result = TypeVar("Result")
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 CONCURRENT_ACTIONS = 8
 
-_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_session_lock = threading.Lock()
+_folder_lock = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -31,7 +30,7 @@ def shared_folder(spark: SparkSession) -> str:
     is refused, because its executors cannot see each other's disks.
     """
     context = spark.sparkContext
-    with _session_lock:
+    with _folder_lock:
         if context.getCheckpointDir() is None:
             folder = spark.conf.get(SHARED_FOLDER_SETTING, None)
             if not folder and context.master.split("[")[0] != "local":
@@ -48,33 +47,18 @@ def job_folder(spark: SparkSession, name: str) -> str:
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and keep them in the shared folder."""
     shared_folder(rows.sparkSession)
-    return _freeing_shuffles(rows).checkpoint()
+    return rows.checkpoint()
 
 
 def measured_checkpoint(rows: DataFrame, amount: Column) -> tuple[DataFrame, int]:
     """A `checkpoint`, and the sum of `amount` over its rows, taken while they are written."""
     shared_folder(rows.sparkSession)
-    observed = _freeing_shuffles(rows.observe("stored", F.sum(amount).alias("total")))
+    observed = rows.observe("stored", F.sum(amount).alias("total"))
     stored = observed.checkpoint()
     # Unlike a listener, the finished plan can't miss the event that carries the sum.
     return stored, observed._jdf.queryExecution().observedMetrics().apply("stored").get(0) or 0
 
 
-def _freeing_shuffles(rows: DataFrame) -> DataFrame:
-    """`rows` whose shuffle files go when their action ends, and not at some later garbage collection.
-
-    Spark reads that setting when a DataFrame is made.
-    """
-    settings = rows.sparkSession.conf
-    with _session_lock:
-        before = settings.get(_SHUFFLE_CLEANUP_SETTING)
-        settings.set(_SHUFFLE_CLEANUP_SETTING, True)
-        try:
-            return rows.select("*")
-        finally:
-            settings.set(_SHUFFLE_CLEANUP_SETTING, before)
-
-
 def with_fixed_partitions(scan: DataFrame) -> DataFrame:
     """A scan whose files are split the same way at every use, whatever happens to the settings or the cluster."""
     spark = scan.sparkSession
