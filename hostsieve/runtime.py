@@ -1,6 +1,8 @@
 """Intermediate results that outlive an executor, and actions that run side by side."""
 
+import atexit
 import pickle
+import shutil
 import tempfile
 import threading
 import uuid
@@ -26,8 +28,8 @@ _folder_lock = threading.Lock()
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder on the storage that `spark.checkpoint.dir` names.
 
-    Where the setting is missing, a local session falls back to a temporary folder. A cluster
-    is refused, because its executors cannot see each other's disks.
+    Where the setting is missing, a local session gets a temporary folder that lasts as long as the
+    process. A cluster is refused, because its executors cannot see each other's disks.
     """
     context = spark.sparkContext
     with _folder_lock:
@@ -35,10 +37,16 @@ def shared_folder(spark: SparkSession) -> str:
             folder = spark.conf.get(SHARED_FOLDER_SETTING, None)
             if not folder and context.master.split("[")[0] != "local":
                 raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-            context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="hostsieve-"))
+            context.setCheckpointDir(folder or _temporary_folder())
         return context.getCheckpointDir()
 
 
+def _temporary_folder() -> str:
+    folder = tempfile.mkdtemp(prefix="hostsieve-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
+
+
 def job_folder(spark: SparkSession, name: str) -> str:
     """A path in the shared folder that no other job uses."""
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex[:12]}"
