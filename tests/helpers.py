@@ -4,7 +4,7 @@ import csv
 import math
 import uuid
 from collections import defaultdict
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -35,8 +35,8 @@ def read_rows(folder, name):
     return pq.read_table(Path(folder, f"{name}.parquet")).to_pylist()
 
 
-def rows_of(result: DataFrame):
-    return result.toArrow().to_pylist()
+def rows_of(result: DataFrame | Future):
+    return (result.toArrow() if isinstance(result, DataFrame) else result.result()).to_pylist()
 
 
 def run_side_by_side(spark, folder, queries):

@@ -15,7 +15,14 @@ from hostsieve.sources.run_logs import read_logs
 from hostsieve.sources.tables import read_table, stream_table
 from hostsieve.streaming.records import score_arrivals, scored_records
 from tests.brute_force import records, subwords
-from tests.helpers import assert_same_rows, grouped, pair_auc, read_csv_files, read_rows, rows_of
+from tests.helpers import assert_same_rows, grouped, pair_auc, read_csv_files, read_rows, rows_of, run_side_by_side
+
+
+@pytest.fixture(scope="module")
+def results(spark, tables):
+    queries = [training.train_record_classifiers, classifiers.train_char_classifier, classifiers.train_ngram_classifier]
+    queries += [classifiers.score_domain_lists, classifiers.linear_attribution, streams.stream_score_dns_records]
+    return run_side_by_side(spark, tables, queries)
 
 
 def examples(folder, is_used):
@@ -43,17 +50,17 @@ def feed_auc(rows, threat):
 @pytest.mark.parametrize(
     "query, least_auc", [(classifiers.train_char_classifier, 0.65), (classifiers.train_ngram_classifier, 0.75)]
 )
-def test_name_classifiers_rank_held_out_names(spark, tables, query, least_auc):
-    rows = scored_examples(query(spark, tables), examples(tables, lambda row: row["kind"] == "domain"))
+def test_name_classifiers_rank_held_out_names(results, tables, query, least_auc):
+    rows = scored_examples(results[query], examples(tables, lambda row: row["kind"] == "domain"))
     for same_label in grouped(rows, "task", "label").values():
         assert abs(len(validation(same_label)) - len(same_label) / 5) < 1
     for same_task in grouped(rows, "task").values():
         assert len(same_task) < 500 or pair_auc(validation(same_task)) >= least_auc
 
 
-def test_record_classifiers_score_every_text_and_hold_out_a_fifth(spark, tables):
+def test_record_classifiers_score_every_text_and_hold_out_a_fifth(results, tables):
     used = examples(tables, lambda row: row["task"] != "dga" and row["kind"] in ("dns", "rdap", "geo"))
-    rows = scored_examples(training.train_record_classifiers(spark, tables), used)
+    rows = scored_examples(results[training.train_record_classifiers], used)
     for dataset in grouped(rows, "task", "kind").values():
         assert len(validation(dataset)) == math.ceil(len(dataset) / 5)
 
@@ -84,9 +91,9 @@ def test_arriving_records_are_scored_without_the_fields_that_their_model_dropped
     assert all(streamed[row["example_id"]] == pytest.approx(row["score"]) for row in rows_of(fitted.scored))
 
 
-def test_saved_classifiers_separate_the_raw_lists(spark, tables, sample):
+def test_saved_classifiers_separate_the_raw_lists(results, tables, sample):
     entries = {row["entry_id"]: row for row in read_rows(tables, "domain_lists")}
-    by_task = grouped(rows_of(classifiers.score_domain_lists(spark, tables)), "task")
+    by_task = grouped(rows_of(results[classifiers.score_domain_lists]), "task")
     assert set(by_task) == {"dga", "malware", "phishing"}
     for task, scores in by_task.items():
         rows = [entries[row["entry_id"]] | row for row in scores]
@@ -96,17 +103,17 @@ def test_saved_classifiers_separate_the_raw_lists(spark, tables, sample):
         assert tables != sample or feed_auc(rows, task) >= 0.8
 
 
-def test_arriving_dns_records_are_scored(spark, tables, sample):
-    rows = rows_of(streams.stream_score_dns_records(spark, tables))
+def test_arriving_dns_records_are_scored(results, tables, sample):
+    rows = rows_of(results[streams.stream_score_dns_records])
     wanted = [(line_id, feed) for line_id, feed, _ in records.records(tables, "dns")]
     assert_same_rows([(row["line_id"], row["feed"]) for row in rows], wanted)
     assert all(row["predicted"] == ("malicious" if row["score"] > 0.5 else "benign") for row in rows)
     assert tables != sample or feed_auc(rows, "phishing") >= 0.8
 
 
-def test_trigram_attributions_add_up_to_the_logit(spark, tables):
+def test_trigram_attributions_add_up_to_the_logit(results, tables):
     used = examples(tables, lambda row: (row["task"], row["kind"]) == ("dga", "domain") and len(row["text"]) > 2)
-    rows = rows_of(classifiers.linear_attribution(spark, tables))
+    rows = rows_of(results[classifiers.linear_attribution])
     assert all(len({row["weight"] for row in same}) == 1 for same in grouped(rows, "unit").values())
 
     by_example = grouped(rows, "example_id")

@@ -8,6 +8,7 @@ from fractions import Fraction
 
 import numpy as np
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from hostsieve.jobs import job_matrix
@@ -27,7 +28,7 @@ from hostsieve.sources.run_logs import read_logs
 from hostsieve.sources.tables import SCHEMAS, read_table
 from tests.brute_force import subwords
 from tests.brute_force.records import at, typed
-from tests.helpers import assert_same_rows, grouped, pair_auc, read_rows, rows_of
+from tests.helpers import assert_same_rows, grouped, pair_auc, read_rows, rows_of, run_side_by_side
 from tests.odd_rows import BASE_CONFIG
 
 NGRAMS = Tokenizer("ngram")
@@ -75,6 +76,12 @@ def labelled_count(folder, task, kind):
     return sum(row["label"] in (0, 1) for row in rows)
 
 
+@pytest.fixture(scope="module")
+def results(spark, tables):
+    queries = [training.evaluate_held_out, training.compare_tokenizers, training.run_job_matrix]
+    return run_side_by_side(spark, tables, [*queries, training.train_with_early_stopping])
+
+
 @pytest.fixture
 def examples(spark, sample, tmp_path):
     names = read_table(spark, sample, "training_texts").where("task = 'dga'")
@@ -92,8 +99,8 @@ def test_a_yaml_list_gives_one_job_per_override(spark, tmp_path):
     assert_same_rows(jobs.select("job_id", "learning_rate", "epochs"), [(1, 3e-5, 7), (2, 0.5, 7)])
 
 
-def test_every_job_is_done_or_rejected(spark, tables):
-    outcomes = {row.job_id: row for row in training.run_job_matrix(spark, tables).collect()}
+def test_every_job_is_done_or_rejected(results, tables):
+    outcomes = {row["job_id"]: Row(**row) for row in rows_of(results[training.run_job_matrix])}
     for job in resolved_jobs(tables):
         outcome, size = outcomes.pop(job["job_id"]), labelled_count(tables, job["task"], job["kind"])
         held_out = math.ceil(size * Fraction(str(job["val_split"]))) if job["runnable"] else 0
@@ -147,12 +154,12 @@ def test_a_long_list_runs_in_waves_with_the_tokenizer_of_each_job(spark, odd, tm
     assert len(list(tmp_path.glob("logs/domain/*.csv"))) == 3
 
 
-def test_tokenizers_are_compared_on_the_same_rows(spark, tables, sample):
+def test_tokenizers_are_compared_on_the_same_rows(results, tables, sample):
     def units(row, tokenizer):
         size, text = {"char": 1, "ngram2": 2, "ngram3": 3}.get(tokenizer), row["text"]
         return [text[start : start + size] for start in range(len(text) - size + 1)] if size else row["tokens"]
 
-    runs = grouped(rows_of(training.compare_tokenizers(spark, tables)), "job_id", "tokenizer")
+    runs = grouped(rows_of(results[training.compare_tokenizers]), "job_id", "tokenizer")
     datasets = grouped([row for row in subwords.examples(tables) if row["label"] in (0, 1)], "task", "kind")
     for job in resolved_jobs(tables):
         own = {row["example_id"]: row for row in datasets.get((job["task"], job["kind"]), [])}
@@ -173,7 +180,7 @@ def test_tokenizers_are_compared_on_the_same_rows(spark, tables, sample):
     assert not runs
 
 
-def test_reloaded_models_reproduce_their_logs_on_the_rows_that_they_held_out(spark, tables, sample):
+def test_reloaded_models_reproduce_their_logs_on_the_rows_that_they_held_out(results, tables, sample):
     listed = grouped(read_rows(tables, "stored_splits"), "split_name")
     train, val = ({row["example_id"] for row in listed[name]} for name in ("train", "val"))
     sides = []
@@ -182,7 +189,7 @@ def test_reloaded_models_reproduce_their_logs_on_the_rows_that_they_held_out(spa
         fifth = math.ceil(len(ids) / 5) * (kind in ("dns", "rdap", "geo"))
         sizes = (len(ids & train - val), len(ids & val)) if kind == "domain" else (len(ids) - fifth, fifth)
         sides += [(task, kind, *sizes)] * all(sizes)
-    rows = rows_of(training.evaluate_held_out(spark, tables))
+    rows = rows_of(results[training.evaluate_held_out])
     assert_same_rows([tuple(row.values())[:4] for row in rows], sides)
     for row in rows:
         assert row["tp"] + row["fp"] + row["fn"] + row["tn"] == row["n_val"]
@@ -202,8 +209,8 @@ def test_the_search_marks_its_best_trial(spark, sample):
     assert best["accuracy"] >= 0.75
 
 
-def test_training_ends_at_the_third_unimproved_epoch(spark, tables, sample):
-    epochs = rows_of(training.train_with_early_stopping(spark, tables))
+def test_training_ends_at_the_third_unimproved_epoch(results, tables, sample):
+    epochs = rows_of(results[training.train_with_early_stopping])
     losses = [epoch["val_loss"] for epoch in epochs]
     improved = [loss < min(losses[:place], default=math.inf) for place, loss in enumerate(losses)]
     assert [(epoch["epoch"], epoch["improved"]) for epoch in epochs] == list(enumerate(improved, 1))
