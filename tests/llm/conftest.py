@@ -1,6 +1,20 @@
+"""The sample corpus, and the ready-made queries' results on it."""
+
 import pytest
 
-from tests.helpers import read_rows
+from hostsieve.llm import queries
+from tests.helpers import read_rows, run_side_by_side
+
+QUERIES = (
+    *(queries.near_copies, queries.copied_passages, queries.quality_scores, queries.toxicity_scores),
+    *(queries.personal_data_spans, queries.source_mix, queries.shuffled_shards, queries.exact_copies),
+    *(queries.packed_pieces, queries.rule_verdicts),
+)
+
+
+@pytest.fixture(scope="session")
+def on_sample(spark, sample):
+    return run_side_by_side(spark, sample, QUERIES)
 
 
 @pytest.fixture(scope="session")

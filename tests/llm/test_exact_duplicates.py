@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from hostsieve.llm import documents as conventions
 from hostsieve.llm import queries, queries_sql
 from hostsieve.llm.exact_duplicates import drop_exact_duplicates, exact_duplicates
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, rows_of
 from tests.llm.made_up import ODD_TEXTS, documents, no_documents, odd_documents, texts_of
 
 
@@ -16,10 +16,10 @@ def expected(texts):
     return [(doc_id, min(group), len(group), doc_id == min(group)) for doc_id, group in groups.items()]
 
 
-def test_the_sample_agrees_with_sql(spark, sample):
+def test_the_sample_agrees_with_sql(on_sample, sample):
     stored = duckdb.read_parquet(f"{sample}/documents.parquet")
     wanted = stored.query("documents", queries_sql.GROUPS_OF_EQUAL_TEXTS).fetchall()
-    assert_same_rows(queries.exact_copies(spark, sample), wanted)
+    assert_same_rows(rows_of(on_sample[queries.exact_copies]), wanted)
 
 
 def test_texts_with_colliding_hashes_stay_apart(spark):

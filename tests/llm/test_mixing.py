@@ -35,8 +35,8 @@ def lopsided_rows():
     return [(doc_id, "w " * (doc_id % 17), source) for doc_id, source in enumerate(sources)] + [(-1, " ", "silent")]
 
 
-def test_the_sample_meets_its_targets(spark, sample, sample_texts):
-    rows = rows_of(queries.source_mix(spark, sample))
+def test_the_sample_meets_its_targets(on_sample, sample_texts):
+    rows = rows_of(on_sample[queries.source_mix])
     assert_mixed(rows, sample_texts)
     assert all(row["taken"] == row["copies"] * row["size"] for row in rows)
 

@@ -12,7 +12,7 @@ from hostsieve.llm import queries
 from hostsieve.llm.components import connected_components
 from hostsieve.llm.near_duplicates import Similarity, near_duplicates
 from hostsieve.llm.signatures import HammingIndex, shingle_sets
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, rows_of
 from tests.llm import brute_force
 from tests.llm.made_up import ODD_TEXTS, documents, edited, no_documents, odd_documents, prose
 
@@ -34,8 +34,8 @@ def group_sizes(monkeypatch):
     return sizes
 
 
-def test_the_sample_agrees_with_all_pairs(spark, sample, sample_texts):
-    assert_same_rows(queries.near_copies(spark, sample), brute_force.near_duplicates(sample_texts))
+def test_the_sample_agrees_with_all_pairs(on_sample, sample_texts):
+    assert_same_rows(rows_of(on_sample[queries.near_copies]), brute_force.near_duplicates(sample_texts))
 
 
 def test_odd_rows(spark):

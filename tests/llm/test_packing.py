@@ -59,8 +59,8 @@ def test_other_kinds_of_tokenizer_are_refused():
         read_definition("word_bpe_49k.json")
 
 
-def test_the_sample_takes_hardly_more_sequences_than_its_tokens_fill(spark, sample, sample_texts):
-    sequences = assert_packed(queries.packed_pieces(spark, sample), sample_texts.items())
+def test_the_sample_takes_hardly_more_sequences_than_its_tokens_fill(on_sample, sample_texts):
+    sequences = assert_packed(on_sample[queries.packed_pieces], sample_texts.items())
     assert sequences <= 1.01 * math.ceil(sum(len(ids_of(text)) for text in sample_texts.values()) / 1024)
 
 

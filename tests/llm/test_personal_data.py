@@ -45,8 +45,8 @@ def test_long_runs_take_linear_time(run):
     assert time.process_time() - started < 10
 
 
-def test_the_sample_has_the_spans_of_the_plain_patterns(spark, sample, sample_texts):
-    rows = rows_of(queries.personal_data_spans(spark, sample))
+def test_the_sample_has_the_spans_of_the_plain_patterns(on_sample, sample_texts):
+    rows = rows_of(on_sample[queries.personal_data_spans])
     assert sorted(row["doc_id"] for row in rows) == sorted(sample_texts)
     for row in rows:
         spans = well_formed_spans(sample_texts[row["doc_id"]])

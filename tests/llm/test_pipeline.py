@@ -1,14 +1,15 @@
 """The five stages, each judged on what the one before it stored."""
 
 from collections import Counter
+from functools import partial
 
 import pytest
 
 import corpus_pipeline
-from hostsieve.runtime import checkpoint
+from hostsieve.runtime import concurrently
 from tests.helpers import rows_of
 from tests.llm import brute_force
-from tests.llm.made_up import no_documents, odd_documents, texts_of
+from tests.llm.made_up import ODD_TEXTS, no_documents, odd_documents, texts_of
 
 
 def test_each_stage_acts_on_all_that_the_one_before_kept(spark, sample, sample_labels, tmp_path, monkeypatch):
@@ -26,9 +27,10 @@ def test_each_stage_acts_on_all_that_the_one_before_kept(spark, sample, sample_l
     assert Counter(row["doc_id"] for row in pieces if row["piece"] == 0) == copies
 
 
-@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
-def test_every_stage_takes_odd_rows_and_empty_tables(spark, sample, name, stage):
-    result = checkpoint(stage(spark, odd_documents(spark), sample))
-    assert not result.isEmpty()
-    assert name == "packing" or None not in dict(texts_of(result))
-    assert stage(spark, no_documents(spark), sample).isEmpty()
+@pytest.mark.parametrize("documents", [odd_documents, no_documents])
+def test_every_stage_takes_odd_rows_and_empty_tables(spark, sample, documents):
+    stages = [partial(stage, spark, documents(spark), sample) for _, stage in corpus_pipeline.STAGES]
+    *cleaned, packed = concurrently(spark, stages)
+    for rows in map(texts_of, cleaned):
+        assert bool(rows) == (documents is odd_documents) and set(rows) <= ODD_TEXTS.items()
+    assert packed.where("piece = 0").count() == documents(spark).count()

@@ -40,8 +40,8 @@ def test_a_text_has_the_same_features_alone_as_among_others():
         assert (slots[0], values[0]) == (0, 1)
 
 
-def test_held_out_documents_of_the_sample_are_told_apart(spark, sample, sample_texts, sample_labels):
-    rows = rows_of(queries.quality_scores(spark, sample))
+def test_held_out_documents_of_the_sample_are_told_apart(on_sample, sample_texts, sample_labels):
+    rows = rows_of(on_sample[queries.quality_scores])
     assert sorted(row["doc_id"] for row in rows) == sorted(sample_texts)
     assert all(row["predicted"] == (row["score"] >= 0.3) for row in rows)
     held_out = [row for row in rows if row["held_out"] and row["doc_id"] in sample_labels]

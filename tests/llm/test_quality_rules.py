@@ -25,8 +25,8 @@ BREAKERS = {
 }
 
 
-def test_the_sample_keeps_good_documents_and_drops_bad_ones(spark, sample, sample_texts, sample_labels):
-    rows = rows_of(queries.rule_verdicts(spark, sample))
+def test_the_sample_keeps_good_documents_and_drops_bad_ones(on_sample, sample_texts, sample_labels):
+    rows = rows_of(on_sample[queries.rule_verdicts])
     wanted = [(doc_id, *base_counts(text)) for doc_id, text in sample_texts.items()]
     assert_same_rows([tuple(row.values())[:6] for row in rows], wanted)
     for row in rows:

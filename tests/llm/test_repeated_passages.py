@@ -29,8 +29,8 @@ def assert_complete_and_true(passages, texts, min_words=50):
         assert len(here) > 300 or edit_distance(here, there) <= row["edits"]
 
 
-def test_the_sample_has_every_exact_repeat(spark, sample, sample_texts):
-    assert_complete_and_true(rows_of(queries.copied_passages(spark, sample)), sample_texts)
+def test_the_sample_has_every_exact_repeat(on_sample, sample_texts):
+    assert_complete_and_true(rows_of(on_sample[queries.copied_passages]), sample_texts)
 
 
 def test_a_passage_is_found_through_replaced_inserted_and_deleted_words(spark):

@@ -37,8 +37,8 @@ def test_a_bucket_stands_as_after_swapping_step_by_step(spark):
         assert bucket.places == np.argsort(order).tolist()
 
 
-def test_the_sample_comes_back_whole_from_its_shards(spark, sample, sample_texts):
-    rows = rows_of(queries.shuffled_shards(spark, sample))
+def test_the_sample_comes_back_whole_from_its_shards(on_sample, sample_texts):
+    rows = rows_of(on_sample[queries.shuffled_shards])
     contents = {doc_id: text.encode() for doc_id, text in sample_texts.items()}
     wanted = [(doc_id, len(content) + 1, zlib.crc32(content), "rows") for doc_id, content in contents.items()]
     assert_same_rows([tuple(row.values())[:4] for row in rows], wanted)

@@ -64,8 +64,8 @@ def test_labels_teach_stems_but_not_the_vocabulary_of_a_much_copied_text(spark):
     assert [row.doc_id for row in toxic.collect()] == [0]
 
 
-def test_held_out_documents_of_the_sample_are_told_apart(spark, sample, sample_texts, sample_labels):
-    rows = rows_of(queries.toxicity_scores(spark, sample))
+def test_held_out_documents_of_the_sample_are_told_apart(on_sample, sample_texts, sample_labels):
+    rows = rows_of(on_sample[queries.toxicity_scores])
     assert sorted(row["doc_id"] for row in rows) == sorted(sample_texts)
     assert all(row["held_out"] == (zlib.crc32(str(row["doc_id"]).encode()) % 5 == 0) for row in rows)
     assert all(row["predicted"] == (row["score"] >= 0.5) for row in rows)
