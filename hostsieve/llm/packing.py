@@ -60,12 +60,12 @@ def pack_pieces(pieces: DataFrame, capacity: int, pieces_per_batch: int = PIECES
 
     `ids` may be left out or replaced by a digest where only the layout is wanted. Ties go to the tighter gap.
     """
-    pieces = checkpoint(pieces.drop("sequence_id", "offset"))
+    pieces = checkpoint(pieces.drop("batch", "sequence_id", "offset"))
     total, most_repeated = pieces.groupBy("doc_id", "piece").count().agg(F.sum("count"), F.max("count")).first()
     batches = math.ceil((total or 1) / pieces_per_batch)
     # Equal rows hash alike, so a flood of them is told apart by their places in the stored table.
     serial = F.monotonically_increasing_id() if (most_repeated or 0) > pieces_per_batch else F.lit(0)
-    order = [(name, "ascending") for name in pieces.columns]
+    order = [(name, "ascending") for name in ("doc_id", "piece", "length")]
 
     def pack(batch: pa.Table) -> pa.Table:
         rows = batch.drop_columns("batch").sort_by(order)
