@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hostsieve.llm.shuffle_files import checkpoint_and_free
 from hostsieve.runtime import checkpoint
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -55,7 +56,7 @@ def join_summary(rows: DataFrame, summary: DataFrame, on: str | list[str], how:
     Adaptive execution splits a skewed join only if no aggregation runs in the same stage, so the
     aggregate is stored first.
     """
-    return rows.join(checkpoint(summary), on, how)
+    return rows.join(checkpoint_and_free(summary), on, how)
 
 
 def _filter_by_id(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from hostsieve.llm.components import LINKS, connected_components
 from hostsieve.llm.documents import identified, join_summary, with_ids, without_ids
+from hostsieve.llm.shuffle_files import checkpoint_and_free
 from hostsieve.llm.signatures import HammingIndex, shingle_sets
 from hostsieve.llm.words import map_texts, with_valid_text
 from hostsieve.runtime import checkpoint
@@ -97,7 +98,7 @@ def _components(texts: DataFrame, originals: DataFrame, similarity: Similarity)
     keyed = originals.select("doc_id", "n_shingles", similarity.index.keys(F.col("signature")).alias("keys"))
     members = _neighbourhoods(_shared_keys(keyed), similarity)
     suspects = with_valid_text(with_ids(texts, members.select("doc_id").distinct()))
-    suspects = checkpoint(suspects.join(originals.select("doc_id", "signature"), "doc_id"))
+    suspects = checkpoint_and_free(suspects.join(originals.select("doc_id", "signature"), "doc_id"))
 
     groups = members.where("blocks = 1").select("doc_id", "hub", F.array().cast("array<long>").alias("tile"))
     crowded = members.where("blocks > 1")
@@ -128,7 +129,7 @@ def _shared_keys(keyed: DataFrame) -> DataFrame:
 def _neighbourhoods(shared: DataFrame, similarity: Similarity) -> DataFrame:
     """One row per `hub` and member, with the member's `load` and the neighbourhood's `members` and `blocks`."""
     members = shared.select("hub", "doc_id", F.ceil(F.col("n_shingles") / _SHINGLES_PER_UNIT).alias("load"))
-    members = checkpoint(members.distinct())
+    members = checkpoint_and_free(members.distinct())
     blocks = F.least(F.ceil(F.sum("load") / similarity.block_size), F.ceil(F.count("*") / 2))
     sizes = members.groupBy("hub").agg(F.count("*").alias("members"), blocks.alias("blocks"))
     return checkpoint(join_summary(members, sizes.where("members > 1"), "hub"))
@@ -201,7 +202,7 @@ def _confirmed_links(groups: DataFrame, suspects: DataFrame, similarity: Similar
         changed = labels != known
         return pa.table({"doc_id": known[changed], "component_id": labels[changed]})
 
-    return checkpoint(groups.join(suspects, "doc_id").groupBy("hub", "tile").applyInArrow(connect, LINKS))
+    return checkpoint_and_free(groups.join(suspects, "doc_id").groupBy("hub", "tile").applyInArrow(connect, LINKS))
 
 
 class _Overlaps:

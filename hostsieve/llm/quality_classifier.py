@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from hostsieve.llm.documents import identified, without_ids
 from hostsieve.llm.labels import labelled_sample, sigmoid
+from hostsieve.llm.shuffle_files import checkpoint_and_free, free_shuffles
 from hostsieve.llm.words import (
     PerText,
     hash_strings,
@@ -27,7 +28,6 @@ from hostsieve.llm.words import (
     split_words,
     utf8_bytes,
 )
-from hostsieve.runtime import checkpoint
 
 EXAMPLES_PER_SHARD = 2_500
 
@@ -80,7 +80,7 @@ def train_quality(docs: DataFrame, labels: DataFrame, settings: Ftrl = Ftrl()) -
     if count:
         shards, draw = math.ceil(count / EXAMPLES_PER_SHARD), F.xxhash64("doc_id")
         dealt = sample.repartitionById(shards, F.pmod(draw, F.lit(shards)).cast("int")).sortWithinPartitions(draw)
-        examples, previous = checkpoint(dealt), math.inf
+        examples, previous = checkpoint_and_free(dealt), math.inf
         for _ in range(settings.max_epochs):
             change, loss = _epoch(examples, state, settings)
             state = state + change / shards
@@ -151,9 +151,10 @@ def _epoch(examples: DataFrame, state: np.ndarray, settings: Ftrl) -> tuple[np.n
         yield pa.record_batch({"slot": [_LOSS_SLOT], "pull": [loss], "squares": [0.0]})
 
     changes = examples.mapInArrow(pass_over_shard, "slot long, pull double, squares double")
-    sums = changes.groupBy("slot").sum("pull", "squares").toArrow()
+    sums = changes.groupBy("slot").sum("pull", "squares")
+    slots, *summed = (column.to_numpy() for column in sums.toArrow().columns)
+    free_shuffles(sums)
     common.destroy()
-    slots, *summed = (column.to_numpy() for column in sums.columns)
     change_and_loss = np.zeros((2, state.shape[1] + 1))
     change_and_loss[:, slots] = summed
     return change_and_loss[:, :_LOSS_SLOT], change_and_loss[0, _LOSS_SLOT]

@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from hostsieve.llm.chaining import FLANK, Match, align_chain, collinear_chains
 from hostsieve.llm.documents import WORD, identified, join_summary, with_ids
 from hostsieve.llm.seeds import Seeding
+from hostsieve.llm.shuffle_files import checkpoint_and_free
 from hostsieve.llm.words import PerText, arrow_schema, as_batch, bounds_of, map_texts, word_hashes
-from hostsieve.runtime import checkpoint
 
 _CODE = np.dtype("<u4")
 _SEED_FIELDS = ["seed", "position", "last_position"]
@@ -45,8 +45,8 @@ def repeated_passages(docs: DataFrame, seeding: Seeding = Seeding()) -> DataFram
     """
     texts = identified(docs).select(F.col("doc_id").cast("long"), "text")
     short = _shared_seeds(_short_seeds(texts, seeding))
-    short = checkpoint(short.where(F.col("span") + seeding.seed_words >= seeding.least_span).drop("span"))
-    suspects = checkpoint(_with_long_seeds(with_ids(texts, short).join(short, "doc_id"), seeding))
+    short = checkpoint_and_free(short.where(F.col("span") + seeding.seed_words >= seeding.least_span).drop("span"))
+    suspects = checkpoint_and_free(_with_long_seeds(with_ids(texts, short).join(short, "doc_id"), seeding))
     long = _shared_seeds(suspects).select("doc_id", F.col("shared").alias("shared_long"))
 
     chains = _chains(suspects.drop("seeds").join(long, "doc_id", "left"), seeding)
