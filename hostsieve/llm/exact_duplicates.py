@@ -10,7 +10,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hostsieve.llm.documents import identified, text_or_empty, with_ids, without_ids
+from hostsieve.llm.documents import identified, join_summary, text_or_empty, with_ids, without_ids
 from hostsieve.runtime import checkpoint
 
 Keep = Literal["smallest", "largest"]
@@ -53,10 +53,10 @@ def _groups_of_copies(docs: DataFrame, keep: Keep, content_hash: Callable[[Colum
     contents = docs.select("doc_id", content_hash(content).alias("hash"), content.alias("content"))
     hashes = checkpoint(contents.drop("content"))
     repeated = hashes.groupBy("hash").count().where("count > 1")
-    suspects = checkpoint(with_ids(contents.drop("hash"), hashes.join(repeated, "hash", "left_semi")))
+    suspects = checkpoint(with_ids(contents.drop("hash"), join_summary(hashes, repeated, "hash", "left_semi")))
     suspects = suspects.withColumn("hash", content_hash(F.col("content")))
 
     groups = suspects.groupBy("hash", "content").agg(
         _KEEPERS[keep]("doc_id").alias("keep_id"), F.count("*").alias("group_size")
     )
-    return suspects.join(groups, ["hash", "content"]).select("doc_id", "keep_id", "group_size")
+    return join_summary(suspects, groups, ["hash", "content"]).select("doc_id", "keep_id", "group_size")
