@@ -31,7 +31,8 @@ def exact_duplicates(
     collide under `content_hash` stay apart. Other odd rows are treated as `hostsieve.llm` describes.
     """
     docs = identified(docs)
-    groups = docs.select("doc_id").join(_groups_of_copies(docs, keep, content_hash), "doc_id", "left")
+    # Both sides grow with the corpus.
+    groups = docs.select("doc_id").join(_groups_of_copies(docs, keep, content_hash).hint("merge"), "doc_id", "left")
     keep_id = F.coalesce("keep_id", "doc_id")
     return groups.select(
         "doc_id",
