@@ -56,9 +56,9 @@ def read_csv_files(folder):
 
 def run_sql(folder, sql):
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            rows = connection.from_arrow(pq.read_table(Path(folder, f"{name}.parquet")))
-            rows.create(name)
+        for path in Path(folder).glob("*.parquet"):
+            if path.stem in sql:
+                connection.from_arrow(pq.read_table(path)).create(path.stem)
         return pa.table(connection.sql(sql))
 
 
