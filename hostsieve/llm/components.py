@@ -40,7 +40,7 @@ def _is_settled(forest: DataFrame) -> bool:
 
 
 def _as_stars(links: DataFrame, portion: int) -> DataFrame:
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def reduce_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = [np.empty((2, 0), np.int64)]
         for batch in batches:
             held.append(np.stack([column.to_numpy() for column in batch.columns]))
@@ -52,7 +52,7 @@ def _as_stars(links: DataFrame, portion: int) -> DataFrame:
                 yield pa.record_batch([*stars[:, ~waits]], ["doc_id", "component_id"])
         yield pa.record_batch([*_stars(np.hstack(held))], ["doc_id", "component_id"])
 
-    return links.mapInArrow(contract, LINKS)
+    return links.mapInArrow(reduce_portions, LINKS)
 
 
 def _stars(links: np.ndarray) -> np.ndarray:
