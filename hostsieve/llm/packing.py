@@ -25,7 +25,7 @@ PIECES_PER_BATCH = 16_384
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 # Larger slices repeat more of their words, and each distinct word is encoded once.
-_SLICE_BYTES = 12 * 2**20
+_SLICE_BYTES = 4 * 2**20
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -> DataFrame:

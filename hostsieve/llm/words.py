@@ -60,10 +60,12 @@ def with_valid_text(docs: DataFrame) -> DataFrame:
 
 
 def slices(batches: Iterator[pa.RecordBatch], slice_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """A task's rows in slices. Afterwards Arrow's spare memory is given back, since the worker lives on."""
     for batch in batches:
         numbers = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64) // slice_bytes
         for start, end in pairwise([*np.flatnonzero(np.diff(numbers, prepend=-1)), len(batch)]):
             yield batch[start:end]
+    pa.default_memory_pool().release_unused()
 
 
 def arrow_schema(schema: str) -> pa.Schema:
