@@ -3,7 +3,7 @@
 Nothing is shuffled and no user function runs, so the cost is one scan of the texts.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -46,9 +46,12 @@ STOP_WORDS = (
 
 SYMBOL = r"[#*$%&|<>]"
 BULLET = r"\A\s*[-*•‣◦]\s"
-ELLIPSIS = r"(\.\.\.|…)\s*\z"
 REPEAT_WINDOW = 3
 
+_WHITE_SPACE = " \t\n\v\f\r"
+# A window's sort key holds its start in this many bits, below the rest of its hash.
+_START_BITS = 31
+
 
 def check_rules(docs: DataFrame, rules: Sequence[Rule] = RULES, stop_words: Collection[str] = STOP_WORDS) -> DataFrame:
     """Per row: `doc_id`, the counts of `text_counts`, the names of the `failed_rules`, and `kept` if there are none.
@@ -86,7 +89,7 @@ def text_counts(text: Column, stop_words: Collection[str] = STOP_WORDS) -> Colum
             "n_stop_words": F.size(F.filter(words, lambda word: word.isin(spellings))),
             "n_lines": F.size(lines),
             "n_bullet_lines": F.size(F.filter(lines, lambda line: line.rlike(BULLET))),
-            "n_cut_off_lines": F.size(F.filter(lines, lambda line: line.rlike(ELLIPSIS))),
+            "n_cut_off_lines": F.size(F.filter(lines, _ends_in_ellipsis)),
         }
         return F.struct(*[value.cast("long").alias(name) for name, value in values.items()])
 
@@ -104,20 +107,42 @@ def _failed_rules(counts: Column, rules: Sequence[Rule]) -> Column:
     return F.array_compact(F.array(*[F.when(fails(rule), rule.name) for rule in rules]).cast("array<string>"))
 
 
+def _ends_in_ellipsis(line: Column) -> Column:
+    trimmed = F.rtrim(line, F.lit(_WHITE_SPACE))
+    return trimmed.endswith("...") | trimmed.endswith("…")
+
+
 def _words_in_repeated_windows(words: Column) -> Column:
-    """How many words lie in a window that occurs twice or more. Sorting brings equal windows side by side."""
+    """How many words lie in a window that occurs twice or more.
+
+    Numbers sort much faster than text. So the windows are sorted by hash first, and only those that
+    share one are spelled out and compared.
+    """
+
+    def words_from(start: Column) -> list[Column]:
+        return [words[start + step] for step in range(REPEAT_WINDOW)]
+
+    def key_at(start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*words_from(start)), _START_BITS).bitwiseOR(start)
+
+    def spelled_out(key: Column) -> Column:
+        start = key.bitwiseAND(2**_START_BITS - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *words_from(start)).alias("spelled"), start.alias("start"))
+
+    keys = F.transform(F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW), key_at)
+    suspects = _sharing(keys, lambda key: F.shiftright(key, _START_BITS))
+    starts = _sharing(F.transform(suspects, spelled_out), lambda window: window.spelled).start
+    places = F.transform(starts, lambda start: F.sequence(start, start + REPEAT_WINDOW - 1))
+    return F.when(F.size(words) > REPEAT_WINDOW, F.size(F.array_distinct(F.flatten(places)))).otherwise(0)
+
 
-    def window_at(start: Column) -> Column:
-        spelled = F.concat_ws(" ", *[words[start + step] for step in range(REPEAT_WINDOW)])
-        return F.struct(spelled.alias("spelled"), start.alias("start"))
+def _sharing(items: Column, leading_part: Callable[[Column], Column]) -> Column:
+    """The items whose `leading_part` another item has too. Sorting brings them side by side."""
 
-    def covered(ordered: Column) -> Column:
-        def repeats(window: Column, index: Column) -> Column:
-            return window.spelled.isin(F.get(ordered, index - 1).spelled, F.get(ordered, index + 1).spelled)
+    def with_equal_neighbour(ordered: Column) -> Column:
+        def has_one(item: Column, index: Column) -> Column:
+            return leading_part(item).isin(*[leading_part(F.get(ordered, index + side)) for side in (-1, 1)])
 
-        starts = F.filter(ordered, repeats).start
-        places = F.transform(starts, lambda start: F.sequence(start, start + REPEAT_WINDOW - 1))
-        return F.size(F.array_distinct(F.flatten(places)))
+        return F.filter(ordered, has_one)
 
-    windows = F.transform(F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW), window_at)
-    return F.when(F.size(words) > REPEAT_WINDOW, using(F.sort_array(windows), covered)).otherwise(0)
+    return using(F.sort_array(items), with_equal_neighbour)

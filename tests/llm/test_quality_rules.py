@@ -49,6 +49,18 @@ def test_repeats_are_counted_as_worked_by_hand(spark):
     assert_same_rows(counts, [(0, 0, 0), (1, 4, 0), (2, 6, 0), (3, 0, 0), (4, 4, 2)])
 
 
+def test_windows_that_only_share_a_hash_are_no_repeats(spark):
+    # Among so many windows, some twenty pairs agree in the 33 bits of the hash that are sorted.
+    distinct = " ".join(map(str, range(600_000)))
+    counts = check_rules(documents(spark, {0: distinct, 1: distinct + " 7 8 9"})).select("doc_id", "n_repeat_words")
+    assert_same_rows(counts, [(0, 0), (1, 6)])
+
+
+def test_a_line_is_cut_off_only_by_an_ellipsis_at_its_end(spark):
+    text = "one...\ntwo… \t\r\nthree... more\nfour..\n...\nfive...\u00a0"
+    assert check_rules(documents(spark, {0: text})).first().n_cut_off_lines == 3
+
+
 def test_rules_need_no_shuffle_and_no_user_function(spark, sample, capsys):
     check_rules(queries.read_documents(spark, sample)).explain()
     plan = capsys.readouterr().out
