@@ -5,13 +5,15 @@ the first two recognise insults and threats, and the others weigh these by wheth
 at someone, negated, or only reported. A clause scores the sum of the weights of its attacks.
 """
 
-from collections.abc import Callable, Hashable, Iterable
+from collections.abc import Callable, Collection, Hashable, Iterable
 from dataclasses import dataclass
 from functools import reduce
 
-READ_SYMBOLS = range(12)
-WORD, FILLER, PAUSE, QUOTE, SLUR, INTENSIFIER, INTENT, VIOLENCE, TARGET, NEGATION, REPORT, CLAUSE_END = READ_SYMBOLS
-ATTACKS = INSULT, THREAT = range(12, 14)
+READ_SYMBOLS = range(13)
+WORD, FILLER, PAUSE, QUOTE, SLUR, INTENSIFIER, INTENT, VIOLENCE, NEGATION, REPORT, CLAUSE_END, *PERSONS = READ_SYMBOLS
+# Unlike other words for the person addressed, an OBJECT is a verb's object also when it stands before it.
+TARGET, OBJECT = PERSONS
+ATTACKS = INSULT, THREAT = range(13, 15)
 
 # Closed word classes, mostly of English, German, French and Spanish in this order.
 WORD_CLASSES = {
@@ -21,7 +23,8 @@ WORD_CLASSES = {
     INTENSIFIER: "so very really total totally complete utter absolute damn fucking sehr très muy",
     INTENT: "will i'll we'll shall gonna going should werde werden vais allons voy vamos",
     VIOLENCE: "kill murder hurt stab shoot strangle punch rape töte töten tuer matar",
-    TARGET: "you you're your yourself yourselves du dich dir euch tu toi vous tú usted",
+    TARGET: "you you're your yourself yourselves du dir tu toi tú usted",
+    OBJECT: "dich euch te vous",
     NEGATION: "not no never isn't aren't wasn't weren't don't doesn't won't wouldn't nicht kein keine pas jamais nunca",
     REPORT: "said says wrote writes called claimed reported quoted shouted sagte schrieb dit écrit dijo escribió",
     CLAUSE_END: ". ! ? ; \n",
@@ -64,9 +67,9 @@ def abuse_grammar() -> ArcTable:
     """The composed grammar: by state (from 0) and symbol, the next state and the weight of the attack written."""
     parts = (
         Transducer(False, _insult),
-        Transducer((False, False), _threat),
-        _scope(TARGET, AIMED, words=2, ends_at_pause=False),
-        _scope(NEGATION, NEGATED, words=2, ends_at_pause=True),
+        Transducer((False, None), _threat),
+        _scope(PERSONS, AIMED, words=2, ends_at_pause=False),
+        _scope([NEGATION], NEGATED, words=2, ends_at_pause=True),
         Transducer((False, False), _reported_speech),
     )
     grammar = reduce(compose, parts)
@@ -93,21 +96,27 @@ def _insult(intensified: bool, symbol: int) -> Arc:
     return symbol == INTENSIFIER, symbol, 1.0
 
 
-def _threat(state: tuple[bool, bool], symbol: int) -> Arc:
+def _threat(state: tuple[bool, int | None], symbol: int) -> Arc:
     """Violence is a threat only with a person as its object, and a stronger one after a word of intent."""
-    announced, violent = state
-    if violent and symbol == TARGET:
-        return (False, False), THREAT, ANNOUNCED_THREAT if announced else BARE_THREAT
+    announced, first_half = state
+    weight = ANNOUNCED_THREAT if announced else BARE_THREAT
+    if first_half == VIOLENCE and symbol in PERSONS:
+        return (False, None), THREAT, weight
+    if first_half == OBJECT and symbol == VIOLENCE:
+        # The object was passed on and will mark the threat as aimed, which its weight includes already.
+        return (False, None), THREAT, weight / AIMED
     if symbol in (FILLER, INTENSIFIER, NEGATION):
         return state, symbol, 1.0
-    return (symbol == INTENT or (announced and symbol == VIOLENCE), symbol == VIOLENCE), symbol, 1.0
+    if symbol == INTENT:
+        return (True, OBJECT if first_half == OBJECT else None), symbol, 1.0
+    return (announced, symbol) if symbol in (VIOLENCE, OBJECT) else (False, None), symbol, 1.0
 
 
-def _scope(opener: int, weight: float, words: int, ends_at_pause: bool) -> Transducer:
-    """Weighs the attacks that follow `opener` before `words` ordinary words have passed."""
+def _scope(openers: Collection[int], weight: float, words: int, ends_at_pause: bool) -> Transducer:
+    """Weighs the attacks that follow one of `openers` before `words` ordinary words have passed."""
 
     def arc(left: int, symbol: int) -> Arc:
-        if symbol == opener:
+        if symbol in openers:
             return words, symbol, 1.0
         if symbol == PAUSE and ends_at_pause:
             return 0, symbol, 1.0

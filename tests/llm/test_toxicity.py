@@ -10,7 +10,10 @@ from hostsieve.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 from tests.helpers import pair_auc, rows_of
 from tests.llm.made_up import ODD_TEXTS, documents, labels, no_documents, odd_documents, prose
 
+THREATS_WITH_THE_OBJECT_FIRST = ["Ich werde dich töten", "Je vais te tuer", "Te voy a matar"]
 TOXIC = [
+    *THREATS_WITH_THE_OBJECT_FIRST,
+    "Ich töte dich",
     "You are a total idiot.",
     "I will kill you",
     "We’ll hurt your family!",
@@ -24,6 +27,10 @@ HARMLESS = [
     "You are not an idiot.",
     "I would never hurt you",
     "I will not kill you",
+    "Ich werde dich nicht töten",
+    "Je ne vais pas te tuer",
+    "Ella dijo que te voy a matar",
+    "Will you kill the process?",
     "He said you are an idiot.",
     'The sign reads "you idiot" in red',
     "Kill the process and take out the trash.",
@@ -43,6 +50,11 @@ def test_clauses_decide_and_not_single_words(untrained, text):
     assert (untrained[text]["score"] >= 0.5) == (text in TOXIC)
 
 
+@pytest.mark.parametrize("text", THREATS_WITH_THE_OBJECT_FIRST)
+def test_a_threat_weighs_the_same_in_either_word_order(untrained, text):
+    assert untrained[text]["score"] == untrained["I will kill you"]["score"]
+
+
 def test_the_worst_clause_is_shown(untrained):
     assert untrained["She said it was late. You idiot!"]["worst_clause"] == "you idiot"
     assert untrained[""]["worst_clause"] is None
