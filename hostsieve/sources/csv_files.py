@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from hostsieve.conventions import text_column
 from hostsieve.operators.ordering import FILE_PART, number_in_file_order, with_file_part
 from hostsieve.runtime import small_table
+from hostsieve.sources.files import require_replaceable
 from hostsieve.sources.tables import SCHEMAS, to_folder_names
 
 # Inner quotes are doubled, no other character escapes anything, and white space is data.
@@ -49,6 +50,7 @@ def read_csv(spark: SparkSession, path: str, multiline: bool | None = None, **op
 
 def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Store `rows` as UTF-8 CSV files with headers, in place of an earlier version."""
+    require_replaceable(rows.sparkSession, path)
     to_folder_names(rows, partition_by).write.mode("overwrite").options(**_DIALECT).partitionBy(*partition_by).csv(path)
 
 

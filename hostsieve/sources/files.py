@@ -12,6 +12,8 @@ from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType, LocalFileSy
 from pyspark.sql import SparkSession
 
 _URI = re.compile(r"(?:([A-Za-z][A-Za-z0-9+.-]*):(?://([^/]*))?)?(.*)", re.DOTALL)
+# What Spark leaves in a table's folder: data files, partition folders, markers and hidden files.
+_TABLE_ENTRIES = "{part-*,*=*,_*,.*}"
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -26,6 +28,18 @@ def has_match(spark: SparkSession, pattern: str) -> bool:
     return bool(location.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(location))
 
 
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse a place for a table where writing would destroy anything but a table that Spark wrote."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    location = hadoop.Path(path)
+    filesystem = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not filesystem.exists(location):
+        return
+    own = filesystem.listStatus(location, hadoop.GlobFilter(_TABLE_ENTRIES))
+    if filesystem.getFileStatus(location).isFile() or len(own) < len(filesystem.listStatus(location)):
+        raise FileExistsError(f"{path} holds something other than an earlier result; choose another output folder")
+
+
 def _locate(path: str) -> tuple[FileSystem, str]:
     """Only a path without a scheme, or with the scheme 'file', is local. Hadoop prints 'a:///b' as 'a:/b'."""
     scheme, authority, rest = _URI.fullmatch(path).groups()

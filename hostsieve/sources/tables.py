@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hostsieve.sources.files import require_replaceable
+
 LINES_SCHEMA = "line_id bigint, feed string, line string"
 
 SCHEMAS = {
@@ -74,6 +76,7 @@ def write_table(
 
     `sort_by` orders the rows within each file.
     """
+    require_replaceable(rows.sparkSession, path)
     rows = to_folder_names(rows, partition_by)
     writer = (rows.sortWithinPartitions(*partition_by, *sort_by) if sort_by else rows).write.partitionBy(*partition_by)
     replaced = "dynamic" if only_these_partitions else "static"
