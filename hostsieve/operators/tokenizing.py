@@ -14,7 +14,7 @@ from hostsieve.functions.subwords import CLOSING, CONTINUATION, LONGEST_WORD, OP
 from hostsieve.operators.joins import broadcast_if_small, lookup
 
 _CACHED_WORDS = 200_000
-_ELEMENT_TYPES = {"token": "string", "token_id": "bigint"}
+_ELEMENT_TYPES = {"token": "string", "token_id": "bigint", "entry": "struct<token_id: bigint, token: string>"}
 
 
 class SubwordTokenizer:
@@ -34,6 +34,10 @@ class SubwordTokenizer:
         """Like `with_tokens`, giving each token's id."""
         return self._with_subwords(rows, key, text, "token_id", name)
 
+    def with_entries(self, rows: DataFrame, key: str, text: Column, name: str = "entries") -> DataFrame:
+        """Like `with_tokens`, giving each `token` together with its `token_id`."""
+        return self._with_subwords(rows, key, text, "entry", name)
+
     def with_length(self, rows: DataFrame, key: str, text: Column, name: str = "n_tokens") -> DataFrame:
         """Like `with_tokens`, giving their number."""
         return self.with_ids(rows, key, text, name).withColumn(name, F.size(name))
@@ -79,7 +83,8 @@ class SubwordTokenizer:
         cuts = lookup(words, known.select("word", pieces_of("word", "known").alias("pieces")), ["word"])
         tokens = cuts.selectExpr(key, "word_no", "posexplode(pieces) AS (piece_no, token)")
         in_order = F.sort_array(F.collect_list(F.struct("word_no", "piece_no", part)))[part]
-        return lookup(tokens, self.vocabulary, ["token"]).groupBy(key).agg(in_order.alias(name))
+        entries = lookup(tokens, self.vocabulary, ["token"]).withColumn("entry", F.struct("token_id", "token"))
+        return entries.groupBy(key).agg(in_order.alias(name))
 
 
 def configured_max_length() -> Column:
@@ -116,7 +121,7 @@ def _cut_batches(
 ) -> Iterator[pa.Array]:
     """Record texts repeat themselves, so Python sees each space-separated chunk of a batch only once."""
     rows_by_token = {token: row for row, token in enumerate(vocabulary["token"].to_pylist())}
-    output = vocabulary[part].combine_chunks()
+    output = (vocabulary.to_struct_array() if part == "entry" else vocabulary[part]).combine_chunks()
 
     @lru_cache(_CACHED_WORDS)
     def rows_of(word: str) -> list[int]:

@@ -58,9 +58,8 @@ def subword_tokens(spark: SparkSession, tables: str) -> DataFrame:
 def cased_subword_tokens(spark: SparkSession, tables: str) -> DataFrame:
     """Every whole text as the subwords and ids of a vocabulary that tells case and accents apart."""
     tokenizer = SubwordTokenizer(read_table(spark, tables, "cased_vocab"), cased=True)
-    cut = tokenizer.with_tokens(_texts(spark, tables), "example_id", model_text())
-    encoded = tokenizer.with_ids(cut, "example_id", model_text())
-    return encoded.selectExpr("example_id", "tokens", "input_ids", "size(tokens) AS n_tokens")
+    cut = tokenizer.with_entries(_texts(spark, tables), "example_id", model_text(), "cut")
+    return cut.selectExpr("example_id", "cut.token AS tokens", "cut.token_id AS input_ids", "size(cut) AS n_tokens")
 
 
 def encode_subwords(spark: SparkSession, tables: str) -> DataFrame:

@@ -58,6 +58,13 @@ def test_results_are_the_same_when_nothing_fits_a_broadcast(spark, odd, monkeypa
     assert_matches_sql(query(spark, odd), odd, sql)
 
 
+def test_cased_texts_are_cut_once_and_alike_without_a_broadcast(spark, odd, monkeypatch, capsys):
+    cut = tokens.cased_subword_tokens(spark, odd)
+    assert physical_plan(cut, capsys).count("subwords(") == 1
+    monkeypatch.setattr(joins, "BROADCAST_ENTRIES", 0)
+    assert_same_rows(tokens.cased_subword_tokens(spark, odd), cut)
+
+
 def test_very_long_runs_are_replayed_in_parts(spark, odd, monkeypatch, many_partitions):
     monkeypatch.setattr(early_stopping, "SHORT_RUN_EPOCHS", 2)
     assert_matches_sql(runs.best_checkpoints(spark, odd), odd, runs_sql.KEPT_CHECKPOINTS)
