@@ -44,8 +44,7 @@ def repeated_passages(docs: DataFrame, seeding: Seeding = Seeding()) -> DataFram
     has no row, nor has a short or empty one. Other odd rows are treated as `hostsieve.llm` describes.
     """
     texts = identified(docs).select(F.col("doc_id").cast("long"), "text")
-    short = _shared_seeds(_short_seeds(texts, seeding))
-    short = checkpoint_and_free(short.where(F.col("span") + seeding.seed_words >= seeding.least_span).drop("span"))
+    short = checkpoint_and_free(_shared_seeds(_short_seeds(texts, seeding)))
     suspects = checkpoint_and_free(_with_long_seeds(with_ids(texts, short).join(short, "doc_id"), seeding))
     long = _shared_seeds(suspects).select("doc_id", F.col("shared").alias("shared_long"))
 
@@ -103,7 +102,7 @@ def _short_seeds(texts: DataFrame, seeding: Seeding) -> DataFrame:
 
 
 def _shared_seeds(seeded: DataFrame) -> DataFrame:
-    """Per document: those of its `seeds` that others have too, each with its first holder, and their `span`."""
+    """Per document: those of its `seeds` that others have too, each with its first holder."""
     held = seeded.select("doc_id", F.inline("seeds"))
     firsts = held.groupBy("seed").agg(
         F.min("doc_id").alias("source_doc_id"),
@@ -111,10 +110,7 @@ def _shared_seeds(seeded: DataFrame) -> DataFrame:
         F.count("*").alias("holders"),
     )
     by_document = join_summary(held, firsts.where("holders > 1"), "seed").groupBy("doc_id")
-    return by_document.agg(
-        F.collect_list(F.struct("position", "source_doc_id", "source_position")).alias("shared"),
-        (F.max("last_position") - F.min("position")).alias("span"),
-    )
+    return by_document.agg(F.collect_list(F.struct("position", "source_doc_id", "source_position")).alias("shared"))
 
 
 def _with_long_seeds(suspects: DataFrame, seeding: Seeding) -> DataFrame:
@@ -138,12 +134,11 @@ def _chains(suspects: DataFrame, seeding: Seeding) -> DataFrame:
         for source_id, matches in seeding.matches(codes, *(seeds[:, seeds[1] != doc_id] for seeds in shared)):
             for chain in collinear_chains(matches):
                 first, last = chain[0], chain[-1]
-                if last.end - first.start >= seeding.least_span:
-                    offset, source_offset = max(first.start - FLANK, 0), max(first.source_start - FLANK, 0)
-                    source_words = last.source_end + FLANK - source_offset
-                    excerpt = codes[offset : last.end + FLANK].tobytes()
-                    places = (np.array(chain) - (offset, source_offset, 0)).astype(np.int32).ravel()
-                    yield doc_id, source_id, offset, source_offset, source_words, excerpt, places
+                offset, source_offset = max(first.start - FLANK, 0), max(first.source_start - FLANK, 0)
+                source_words = last.source_end + FLANK - source_offset
+                excerpt = codes[offset : last.end + FLANK].tobytes()
+                places = (np.array(chain) - (offset, source_offset, 0)).astype(np.int32).ravel()
+                yield doc_id, source_id, offset, source_offset, source_words, excerpt, places
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:

@@ -9,7 +9,6 @@ from dataclasses import dataclass
 from itertools import groupby
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
 
 from hostsieve.llm.chaining import Match
 from hostsieve.llm.words import window_hashes
@@ -26,23 +25,10 @@ class Seeding:
         if not 1 <= self.seed_words <= self.min_words // 4:
             raise ValueError("a passage must be at least four seeds long")
 
-    @property
-    def least_span(self) -> int:
-        """Seeds that span fewer words aren't worth aligning. Those of an exactly repeated passage span more."""
-        return self.min_words // 2
-
     def short_seeds(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The distinct minimizers, with their first and last positions.
-
-        Of any `seed_words` consecutive runs the one with the lowest hash is taken, so that copies of a
-        passage choose the same seeds, and these leave no word between them uncovered.
-        """
+        """All distinct runs of `seed_words` words, with their first and last positions."""
         hashes = window_hashes(codes, self.seed_words)
-        if len(hashes) < self.seed_words:
-            return _distinct(hashes, np.empty(0, np.int64))
-        windows = sliding_window_view(hashes, self.seed_words)
-        chosen = windows.argmin(axis=1) + np.arange(len(windows))
-        return _distinct(hashes, chosen[np.diff(chosen, prepend=-1) > 0])
+        return _distinct(hashes, np.arange(len(hashes)))
 
     def long_seeds(self, codes: np.ndarray, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The runs of `min_words` words that may be repeated although the `shared` short seeds lead to no copy.

@@ -41,6 +41,13 @@ def test_a_passage_is_found_through_replaced_inserted_and_deleted_words(spark):
     assert_same_rows(passages_in(spark, lists)[1], [(1, 0, 200, 301, 30, 130, 7)])
 
 
+@pytest.mark.parametrize("places", [range(9, 50, 10), (5, 12, 19, 26, 35, 42, 49, 55)], ids=["short runs", "one seed"])
+def test_any_unchanged_run_of_seed_length_reveals_a_passage(spark, places):
+    originals = [prose(seed, 60) for seed in range(40)]
+    passages = passages_in(spark, originals + [edited(words, places) for words in originals])[1]
+    assert_same_rows(passages, [(40 + source, source, 0, 60, 0, 60, len(places)) for source in range(40)])
+
+
 def test_a_repeat_is_found_when_its_parts_first_occur_in_other_documents(spark):
     passage = prose(0, 50)
     parts = [prose(start + 10, 20) + passage[start : start + 20] + prose(start + 99, 20) for start in range(0, 40, 5)]
