@@ -1,13 +1,10 @@
 """Substring deduplication by collinear chaining: passages that repeat an earlier document, exactly or with edits.
 
-1. Every document yields k-mer seeds, and each shared seed is joined with its first holder, the one
-   with the smallest id. That is one row per holder, however many documents share a passage.
-2. Where the seeds of a stretch lead to different documents, its runs of full passage length are
-   joined the same way, so that no exact repeat depends on who holds its parts.
-3. A document's matches with each source are chained with gap costs through a Fenwick tree.
-4. The words around each chain are fetched from the source and aligned.
-
-A task never holds more than one document's matches, or the two excerpts of a chain.
+1. Every k-mer of a document is a seed, and each shared seed is joined with its first holder, the one
+   with the smallest id. That is one hit per occurrence, however many documents share a passage.
+2. A document's matches with each source are chained with gap costs through a Fenwick tree.
+3. The words around each chain, however short, are fetched from the source and aligned.
+4. Matches that then lie in no passage are aligned with the other holders of their seeds (`other_holders`).
 """
 
 from collections.abc import Iterator
@@ -18,15 +15,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hostsieve.llm.chaining import FLANK, Match, align_chain, collinear_chains
-from hostsieve.llm.documents import WORD, identified, join_summary, with_ids
-from hostsieve.llm.seeds import Seeding
+from hostsieve.llm.documents import WORD, identified, with_ids
+from hostsieve.llm.other_holders import further_passages
+from hostsieve.llm.seeds import CODE, Seeding, by_source, first_matches, word_codes
 from hostsieve.llm.shuffle_files import checkpoint_and_free
-from hostsieve.llm.words import PerText, arrow_schema, as_batch, bounds_of, map_texts, word_hashes
+from hostsieve.llm.words import PerText, arrow_schema, as_batch, bounds_of, map_texts
 
-_CODE = np.dtype("<u4")
-_SEED_FIELDS = ["seed", "position", "last_position"]
-_SEEDS = "seeds array<struct<seed: long, position: int, last_position: int>>"
-_SHARED = "array<struct<position: int, source_doc_id: long, source_position: int>>"
 _CHAINS = (
     "doc_id long, source_doc_id long, offset int, source_offset int, source_words int, codes binary, chain array<int>"
 )
@@ -44,20 +38,20 @@ def repeated_passages(docs: DataFrame, seeding: Seeding = Seeding()) -> DataFram
     has no row, nor has a short or empty one. Other odd rows are treated as `hostsieve.llm` describes.
     """
     texts = identified(docs).select(F.col("doc_id").cast("long"), "text")
-    short = checkpoint_and_free(_shared_seeds(_short_seeds(texts, seeding)))
-    suspects = checkpoint_and_free(_with_long_seeds(with_ids(texts, short).join(short, "doc_id"), seeding))
-    long = _shared_seeds(suspects).select("doc_id", F.col("shared").alias("shared_long"))
-
-    chains = _chains(suspects.drop("seeds").join(long, "doc_id", "left"), seeding)
-    sources = suspects.select(F.col("doc_id").alias("source_doc_id"), F.col("codes").alias("source_codes"))
-    first_byte, size = F.col("source_offset") * _CODE.itemsize + 1, F.col("source_words") * _CODE.itemsize
+    matches = checkpoint_and_free(first_matches(texts, seeding))
+    holders = matches.select(F.explode(F.array("doc_id", "source_doc_id")).alias("doc_id")).distinct()
+    codes = checkpoint_and_free(map_texts(with_ids(texts, holders), _as_codes, "doc_id long, codes binary"))
+
+    listed = F.collect_list(F.struct("source_doc_id", "source_start", "length", "start")).alias("matches")
+    by_document = matches.where("doc_id != source_doc_id").groupBy("doc_id").agg(listed)
+    chains = _chains(codes.join(by_document, "doc_id"), seeding)
+    sources = codes.select(F.col("doc_id").alias("source_doc_id"), F.col("codes").alias("source_codes"))
+    first_byte, size = F.col("source_offset") * CODE.itemsize + 1, F.col("source_words") * CODE.itemsize
     source_excerpt = F.substr("source_codes", first_byte, size)
     excerpts = chains.join(sources, "source_doc_id").withColumn("source_codes", source_excerpt)
 
-    earlier = Window.partitionBy("doc_id").orderBy("start", F.desc("end"), "edits", "source_doc_id", "source_start")
-    reached = F.max("end").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
-    passages = _aligned(excerpts, seeding).withColumn("reached", F.zeroifnull(reached))
-    return passages.where("end > reached").drop("reached")
+    passages = checkpoint_and_free(_outermost(_aligned(excerpts, seeding)))
+    return _outermost(passages.union(further_passages(matches, codes, passages, seeding)))
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -77,62 +71,32 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     return rows.select(F.col("row").withField("text", cleaned).alias("row")).select("row.*")
 
 
-def _word_codes(texts: pa.Array) -> PerText:
-    hashes = word_hashes(texts)
-    return PerText(hashes.values.astype(_CODE), hashes.bounds)
-
-
-def _as_seed_lists(seeds: list[tuple[np.ndarray, ...]]) -> pa.Array:
-    fields = pa.StructArray.from_arrays([np.concatenate(field) for field in zip(*seeds)], _SEED_FIELDS)
-    return pa.ListArray.from_arrays(bounds_of([len(own[0]) for own in seeds]).astype(np.int32), fields)
-
-
-def _as_arrays(shared: pa.Array) -> Iterator[np.ndarray]:
-    """Each list of shared seeds as an array with one row per field; a null list has no seeds."""
-    fields = np.column_stack([field.to_numpy() for field in shared.flatten().flatten()])
-    return (own.T for own in PerText(fields, bounds_of(shared.value_lengths().fill_null(0).to_numpy())))
-
-
-def _short_seeds(texts: DataFrame, seeding: Seeding) -> DataFrame:
-    def seed(rows: pa.RecordBatch) -> dict:
-        seeds = [seeding.short_seeds(codes) for codes in _word_codes(rows["text"])]
-        return {"doc_id": rows["doc_id"], "seeds": _as_seed_lists(seeds)}
-
-    return map_texts(texts, seed, f"doc_id long, {_SEEDS}")
-
-
-def _shared_seeds(seeded: DataFrame) -> DataFrame:
-    """Per document: those of its `seeds` that others have too, each with its first holder."""
-    held = seeded.select("doc_id", F.inline("seeds"))
-    firsts = held.groupBy("seed").agg(
-        F.min("doc_id").alias("source_doc_id"),
-        F.min_by("position", "doc_id").alias("source_position"),
-        F.count("*").alias("holders"),
-    )
-    by_document = join_summary(held, firsts.where("holders > 1"), "seed").groupBy("doc_id")
-    return by_document.agg(F.collect_list(F.struct("position", "source_doc_id", "source_position")).alias("shared"))
+def _outermost(passages: DataFrame) -> DataFrame:
+    """The passages that lie within no other."""
+    best_first = "start", F.desc("end"), "edits", "source_doc_id", "source_start", "source_end"
+    earlier = Window.partitionBy("doc_id").orderBy(*best_first).rowsBetween(Window.unboundedPreceding, -1)
+    reached = F.zeroifnull(F.max("end").over(earlier))
+    return passages.withColumn("reached", reached).where("end > reached").drop("reached")
 
 
-def _with_long_seeds(suspects: DataFrame, seeding: Seeding) -> DataFrame:
-    """Replace `text` by its word `codes`, and add the long `seeds`."""
+def _as_codes(rows: pa.RecordBatch) -> dict:
+    return {"doc_id": rows["doc_id"], "codes": [codes.tobytes() for codes in word_codes(rows["text"])]}
 
-    def seed(rows: pa.RecordBatch) -> dict:
-        documents = _word_codes(rows["text"])
-        seeds = [seeding.long_seeds(codes, shared) for codes, shared in zip(documents, _as_arrays(rows["shared"]))]
-        codes = [codes.tobytes() for codes in documents]
-        return {"doc_id": rows["doc_id"], "codes": codes, "shared": rows["shared"], "seeds": _as_seed_lists(seeds)}
 
-    return map_texts(suspects, seed, f"doc_id long, codes binary, shared {_SHARED}, {_SEEDS}")
+def _as_arrays(matches: pa.Array) -> Iterator[np.ndarray]:
+    """Each list of matches as an array with one row per field."""
+    fields = np.column_stack([field.to_numpy() for field in matches.flatten().flatten()])
+    return (own.T for own in PerText(fields, bounds_of(matches.value_lengths().to_numpy())))
 
 
 def _chains(suspects: DataFrame, seeding: Seeding) -> DataFrame:
     """One row per chain: the document's words around it, the source's words to fetch, and its matches within both."""
     columns = arrow_schema(_CHAINS)
 
-    def chains_of(doc_id: int, content: pa.BinaryScalar, *shared: np.ndarray) -> Iterator[tuple]:
-        codes = np.frombuffer(content.as_buffer(), _CODE)
-        for source_id, matches in seeding.matches(codes, *(seeds[:, seeds[1] != doc_id] for seeds in shared)):
-            for chain in collinear_chains(matches):
+    def chains_of(doc_id: int, content: pa.BinaryScalar, matches: np.ndarray) -> Iterator[tuple]:
+        codes = np.frombuffer(content.as_buffer(), CODE)
+        for source_id, shared in by_source(matches):
+            for chain in collinear_chains(shared):
                 first, last = chain[0], chain[-1]
                 offset, source_offset = max(first.start - FLANK, 0), max(first.source_start - FLANK, 0)
                 source_words = last.source_end + FLANK - source_offset
@@ -142,8 +106,7 @@ def _chains(suspects: DataFrame, seeding: Seeding) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
-            shared = _as_arrays(rows["shared"]), _as_arrays(rows["shared_long"])
-            documents = zip(rows["doc_id"].to_pylist(), rows["codes"], *shared)
+            documents = zip(rows["doc_id"].to_pylist(), rows["codes"], _as_arrays(rows["matches"]))
             yield as_batch([chain for document in documents for chain in chains_of(*document)], columns)
 
     return suspects.mapInArrow(run, _CHAINS)
@@ -153,7 +116,7 @@ def _aligned(excerpts: DataFrame, seeding: Seeding) -> DataFrame:
     columns = arrow_schema(_PASSAGES)
 
     def passages_of(row: dict) -> Iterator[tuple]:
-        words, source = (np.frombuffer(row[name], _CODE).tolist() for name in ("codes", "source_codes"))
+        words, source = (np.frombuffer(row[name], CODE).tolist() for name in ("codes", "source_codes"))
         chain = [Match(*row["chain"][at : at + 3]) for at in range(0, len(row["chain"]), 3)]
         for found in align_chain(words, source, chain):
             if found.end - found.start >= seeding.min_words:

@@ -1,7 +1,7 @@
-"""The seeds of one document for finding repeated passages, and the exact matches that shared seeds stand for.
+"""Seeds for finding repeated passages, and the exact matches of each document with the first holders of its seeds.
 
-A document is an array of 32-bit word codes. Its shared seeds are an array with the three rows position,
-source and source position, where the source is the document with the smallest id that has the seed.
+A document is an array of 32-bit word codes, and every run of a few words in it is a seed. With one seed
+per word, a row for each would cost too much, so they are shuffled in packs, one for each hash bucket.
 """
 
 from collections.abc import Iterator
@@ -9,9 +9,21 @@ from dataclasses import dataclass
 from itertools import groupby
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hostsieve.llm.chaining import Match
-from hostsieve.llm.words import window_hashes
+from hostsieve.llm.words import PerText, arrow_schema, as_batch, map_texts, ngram_hashes, scramble, word_hashes
+
+CODE = np.dtype("<u4")
+
+# How much text is packed at once, and the most text whose seeds one bucket is meant to hold.
+_SLICE_BYTES, _BUCKET_BYTES = 2**22, 2**23
+_SEED = np.dtype([("seed", "<u8"), ("doc_id", "<i8"), ("start", "<i4")])
+_HIT = np.dtype([("doc_id", "<i8"), ("source_doc_id", "<i8"), ("start", "<i4"), ("source_start", "<i4")])
+_PACKS = "bucket long, pack binary"
+_MATCHES = "doc_id long, source_doc_id long, start int, source_start int, length int"
 
 
 @dataclass(frozen=True)
@@ -25,71 +37,75 @@ class Seeding:
         if not 1 <= self.seed_words <= self.min_words // 4:
             raise ValueError("a passage must be at least four seeds long")
 
-    def short_seeds(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """All distinct runs of `seed_words` words, with their first and last positions."""
-        hashes = window_hashes(codes, self.seed_words)
-        return _distinct(hashes, np.arange(len(hashes)))
-
-    def long_seeds(self, codes: np.ndarray, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The runs of `min_words` words that may be repeated although the `shared` short seeds lead to no copy.
-
-        That happens where the parts of a passage first occur in different documents. A run whose
-        seeds all lie in line with one source equals that source, and one with an unshared seed is unique.
-        """
-        position, source, source_position = shared[:, np.argsort(shared[0])]
-        turns = (np.diff(source) != 0) | (np.diff(source_position - position) != 0)
-        everywhere = _occurrences(codes, shared, self.seed_words)[0]
-        slack = self.seed_words - 1
-
-        doubtful = np.zeros(max(len(codes) - self.min_words + 1, 0), bool)
-        for first, last in self._stretches(everywhere, False, self.min_words - 2 * slack):
-            doubtful[max(first - slack, 0) : max(last + slack - self.min_words + 1, 0)] = True
-        for first, last in self._stretches(position, turns, self.min_words):
-            doubtful[first : last - self.min_words + 1] = False
-        starts = np.flatnonzero(doubtful)
-        return _distinct(window_hashes(codes if len(starts) else codes[:0], self.min_words), starts)
-
-    def matches(self, codes: np.ndarray, short: np.ndarray, long: np.ndarray) -> Iterator[tuple[int, list[Match]]]:
-        """Each source with its exact matches: shared seeds, merged where they overlap on one diagonal."""
-        anchors = np.hstack([_occurrences(codes, short, self.seed_words), _occurrences(codes, long, self.min_words)])
-        if not anchors.size:
-            return
-        start, source, source_start, length = anchors[:, np.lexsort([anchors[0], anchors[2] - anchors[0], anchors[1]])]
-        turns = (np.diff(source) != 0) | (np.diff(source_start - start) != 0)
-        # Laid on one axis, diagonal after diagonal, the anchors merge like intervals.
-        axis = start + np.append(0, np.cumsum(turns)) * (len(codes) + 1)
-        reach = np.maximum.accumulate(axis + length)
-        firsts = np.flatnonzero(np.append(True, axis[1:] > reach[:-1]))
-        lengths = np.maximum.reduceat(reach, firsts) - axis[firsts]
-        merged = _without_covered_repeats(np.stack([source[firsts], source_start[firsts], lengths, start[firsts]]))
-        for source_id, rows in groupby(merged.T.tolist(), lambda row: row[0]):
-            yield source_id, [Match(here, there, words) for _, there, words, here in rows]
-
-    def _stretches(self, positions: np.ndarray, turns: np.ndarray | bool, least: int) -> list[list[int]]:
-        """Start and end of each stretch of at least `least` words that seeds cover without a gap or a turn."""
-        breaks = np.flatnonzero((np.diff(positions) > self.seed_words) | turns)
-        firsts, ends = positions[np.append(0, breaks + 1)], positions[np.append(breaks, -1)] + self.seed_words
-        return np.column_stack([firsts, ends])[ends - firsts >= least].tolist()
-
-
-def _distinct(hashes: np.ndarray, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    positions = positions[np.argsort(hashes[positions], kind="stable")].astype(np.int32)
-    seeds = hashes[positions].view(np.int64)
-    is_edge = np.ones(len(seeds) + 1, bool)
-    is_edge[1:-1] = seeds[1:] != seeds[:-1]
-    return seeds[is_edge[:-1]], positions[is_edge[:-1]], positions[is_edge[1:]]
-
-
-def _occurrences(codes: np.ndarray, shared: np.ndarray, size: int) -> np.ndarray:
-    """`shared` with a column for every place where the document has such a seed, in order, and a row of sizes."""
-    if not shared.size:
-        return np.empty((4, 0), np.int64)
-    hashes = window_hashes(codes, size)
-    shared = shared[:, np.argsort(hashes[shared[0]])]
-    seeds = hashes[shared[0]]
-    nearest = np.minimum(np.searchsorted(seeds, hashes), len(seeds) - 1)
-    places = np.flatnonzero(seeds[nearest] == hashes)
-    return np.vstack([places, shared[1:, nearest[places]], np.full(len(places), size)])
+    def merged(self, start: np.ndarray, source_start: np.ndarray, *ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Merge equal seeds that follow each other in both texts: each match's first seed by index, and its length."""
+        diagonals = source_start - start, *ids
+        order = np.lexsort([start, *diagonals])
+        is_first = np.diff(start[order], prepend=-2) != 1
+        for values in diagonals:
+            is_first[1:] |= np.diff(values[order]) != 0
+        firsts = np.flatnonzero(is_first)
+        return order[firsts], np.diff(firsts, append=len(order)) + self.seed_words - 1
+
+
+def word_codes(texts: pa.Array) -> PerText:
+    hashes = word_hashes(texts)
+    return PerText(hashes.values.astype(CODE), hashes.bounds)
+
+
+def first_matches(texts: DataFrame, seeding: Seeding) -> DataFrame:
+    """Every later occurrence of a seed that several documents hold, with its first one, merged into matches.
+
+    The first occurrence is in `source_doc_id`, the holder with the smallest id, which may also repeat it.
+    """
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = 256 * (size // (256 * _BUCKET_BYTES) + 1)
+    packs, matches = arrow_schema(_PACKS), arrow_schema(_MATCHES)
+
+    def seed(rows: pa.RecordBatch) -> list[tuple]:
+        hashes = ngram_hashes(word_codes(rows["text"]), seeding.seed_words)
+        owners = hashes.owners
+        fields = hashes.values, rows["doc_id"].to_numpy()[owners], np.arange(len(owners)) - hashes.bounds[owners]
+        return _packed(np.rec.fromarrays(fields, _SEED), hashes.values, buckets)
+
+    def meet(bucket: pa.Table) -> pa.Table:
+        seeds = _unpacked(bucket, _SEED)
+        order = np.argsort(seeds["seed"])
+        hashes, ids, starts = (seeds[name][order] for name in _SEED.names)
+        groups = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1]))
+        sizes = np.diff(groups, append=len(order))
+        first_ids, last_ids = (np.repeat(pick.reduceat(ids, groups), sizes) for pick in (np.minimum, np.maximum))
+        first_starts = np.repeat(np.minimum.reduceat(np.where(ids == first_ids, starts, starts.max()), groups), sizes)
+        later = (first_ids != last_ids) & ((ids != first_ids) | (starts != first_starts))
+        hits = np.rec.fromarrays([field[later] for field in (ids, first_ids, starts, first_starts)], _HIT)
+        return pa.table(as_batch(_packed(hits, scramble(ids[later].view(np.uint64)), buckets), packs))
+
+    def merge(bucket: pa.Table) -> pa.Table:
+        hits = _unpacked(bucket, _HIT)
+        firsts, lengths = seeding.merged(hits["start"], hits["source_start"], hits["source_doc_id"], hits["doc_id"])
+        return pa.table(as_batch({name: hits[name][firsts] for name in _HIT.names} | {"length": lengths}, matches))
+
+    met = map_texts(texts, seed, _PACKS, _SLICE_BYTES).groupBy("bucket").applyInArrow(meet, _PACKS)
+    return met.groupBy("bucket").applyInArrow(merge, _MATCHES)
+
+
+def by_source(matches: np.ndarray) -> Iterator[tuple[int, list[Match]]]:
+    """Each source with its share of one document's matches, given as the rows source, source start, length, start."""
+    for source_id, rows in groupby(_without_covered_repeats(matches).T.tolist(), lambda row: row[0]):
+        yield source_id, [Match(here, there, words) for _, there, words, here in rows]
+
+
+def _packed(records: np.ndarray, hashes: np.ndarray, buckets: int) -> list[tuple[int, bytes]]:
+    """Each bucket with its records: all first bytes, then all second bytes and so on, which compresses well."""
+    numbers = (hashes % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
+    content = np.frombuffer(records, np.uint8).reshape(-1, records.itemsize).take(np.argsort(numbers, kind="stable"), 0)
+    filled, sizes = np.unique(numbers, return_counts=True)
+    return [(number, pack.T.tobytes()) for number, pack in zip(filled.tolist(), np.split(content, np.cumsum(sizes)))]
+
+
+def _unpacked(bucket: pa.Table, record: np.dtype) -> np.ndarray:
+    packs = [np.frombuffer(pack.as_buffer(), np.uint8).reshape(record.itemsize, -1) for pack in bucket["pack"]]
+    return np.ascontiguousarray(np.hstack(packs).T).view(record).ravel()
 
 
 def _without_covered_repeats(matches: np.ndarray) -> np.ndarray:

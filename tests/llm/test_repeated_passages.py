@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from hostsieve.llm import queries
+from hostsieve.llm import other_holders, queries
 from hostsieve.llm.chaining import GAP_COST, Match, Passage, align_chain, collinear_chains
 from hostsieve.llm.repeated_passages import remove_passages, repeated_passages
 from hostsieve.llm.seeds import Seeding
@@ -53,6 +53,30 @@ def test_a_repeat_is_found_when_its_parts_first_occur_in_other_documents(spark):
     parts = [prose(start + 10, 20) + passage[start : start + 20] + prose(start + 99, 20) for start in range(0, 40, 5)]
     copies = [prose(seed, 30) + passage + prose(-seed, 30) for seed in (1000, 2000)]
     assert_same_rows(passages_in(spark, parts + copies)[1], [(9, 8, 30, 80, 30, 80, 0)])
+    copies[1] = edited(copies[1], {55})
+    assert_same_rows(passages_in(spark, parts + copies)[1], [(9, 8, 30, 80, 30, 80, 1)])
+
+
+def test_an_edited_copy_is_found_when_its_halves_first_occur_in_other_documents(spark):
+    passage = prose(0, 90)
+    lists = [passage[:45], passage[45:], passage, edited(passage, {40})]
+    assert_same_rows(passages_in(spark, lists)[1], [(3, 2, 0, 90, 0, 90, 1)])
+
+
+@pytest.mark.parametrize("block_pieces", [other_holders.BLOCK_PIECES, 50])
+def test_an_edited_copy_is_found_when_its_only_seed_is_a_common_phrase(spark, monkeypatch, block_pieces):
+    monkeypatch.setattr(other_holders, "BLOCK_PIECES", block_pieces)
+    passage = prose(0, 60)
+    crowd = [prose(seed, 30) + passage[27:35] + prose(seed + 1000, 30) for seed in range(1, 301)]
+    changed = edited(passage, {5, 12, 19, 26, 35, 42, 49, 55})
+    del changed[42]
+    assert_same_rows(passages_in(spark, [*crowd, passage, changed])[1], [(301, 300, 0, 59, 0, 60, 8)])
+
+
+def test_an_edited_copy_is_found_when_its_source_has_the_seed_twice(spark):
+    passage = prose(0, 60)
+    lists = [passage[27:35] + prose(1, 292) + passage, edited(passage, {5, 12, 19, 26, 35, 42, 49, 55})]
+    assert_same_rows(passages_in(spark, lists)[1], [(1, 0, 0, 60, 300, 360, 8)])
 
 
 def test_no_exact_repeat_is_lost_among_mosaics_and_loops(spark):
