@@ -21,6 +21,8 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _PART = r"[\w@.+/-]"
 _CANDIDATE = re.compile(rf"(?<!{_PART})(?:\(?[0-9]++\)?(?:[ ./-][0-9]++)++|(?={_PART}*?[0-9@])){_PART}*+")
 _SHORTEST_CANDIDATE = 6
+# Any token, without the punctuation around it.
+_TOKEN = re.compile(r"\w(?:\S*\w)?")
 
 _CONTEXT_WORD = re.compile(r"[^\W\d_]+")
 _CONTEXT_CHARACTERS = 80
@@ -35,15 +37,24 @@ def well_formed(text: str) -> Iterator[tuple[str, Span]]:
 
 def candidates(text: str, known: list[Span]) -> Iterator[Span]:
     """Tokens that look like some identifier and touch none of the `known` spans."""
-    taken = bytearray(len(text))
-    for start, end in known:
-        taken[start:end] = b"\1" * (end - start)
+    taken = _marked(text, known)
     for match in _CANDIDATE.finditer(text):
         start, end = match.start(), match.start() + len(match[0].rstrip(".+/-"))
         if end - start >= _SHORTEST_CANDIDATE and 1 not in taken[start:end]:
             yield start, end
 
 
+def plain_tokens(text: str) -> Iterator[Span]:
+    """All other tokens: those that touch neither a well-formed identifier nor a candidate."""
+    seeds = [span for _, span in well_formed(text)]
+    taken = _marked(text, [*seeds, *candidates(text, seeds)])
+    return (match.span() for match in _TOKEN.finditer(text) if 1 not in taken[match.start() : match.end()])
+
+
+def context_words(text: str) -> set[str]:
+    return set(_CONTEXT_WORD.findall(text.lower()))
+
+
 def context_patterns(text: str, span: Span) -> list[str]:
     """The lexical patterns around a span, such as 'call me _' and 'me _ today', within its line."""
     start, end = span
@@ -56,6 +67,13 @@ def context_patterns(text: str, span: Span) -> list[str]:
     ]
 
 
+def _marked(text: str, spans: list[Span]) -> bytearray:
+    taken = bytearray(len(text))
+    for start, end in spans:
+        taken[start:end] = b"\1" * (end - start)
+    return taken
+
+
 def _emails(text: str) -> Iterator[Span]:
     """Each '@domain' with the local part before it, which can't reach back into the previous address."""
     floor = 0

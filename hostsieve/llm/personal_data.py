@@ -4,16 +4,20 @@ Well-formed e-mail addresses, IP addresses, card and phone numbers are the seeds
 them are patterns, and every identifier-like token in such a context is an instance of the pattern.
 Confidence then flows through this graph in rounds: a pattern is trusted for a kind if its known
 instances are many and of that kind, and it passes its confidence on to its unknown instances, which
-support further patterns in the next round. The texts are read once; the rounds see only hashes.
+support further patterns in the next round. These rounds don't read the texts. If they leave any
+pattern trusted, a second scan applies it to the tokens of every other shape.
 """
 
+from collections import defaultdict
+
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hostsieve.llm.documents import identified, join_summary
-from hostsieve.llm.identifiers import KINDS, candidates, context_patterns, well_formed
+from hostsieve.llm.identifiers import KINDS, candidates, context_patterns, context_words, plain_tokens, well_formed
+from hostsieve.llm.shuffle_files import checkpoint_and_free
 from hostsieve.llm.words import map_texts
 from hostsieve.runtime import checkpoint
 
@@ -23,24 +27,27 @@ MAX_ROUNDS = 5
 # An unknown instance speaks only a little against its pattern, and every pattern starts with some doubt.
 _UNKNOWN_WEIGHT, _DOUBT = 0.25, 2.0
 _MENTIONS = "doc_id long, start int, end int, kind string, value string, patterns array<string>"
+_FINDING = ["doc_id", "start", "end", "kind", "confidence"]
 
 
 def find_personal_data(docs: DataFrame, confidence: float = CONFIDENCE, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """Per document, its `spans` by kind and start: `kind`, `start`, `end`, `confidence`, and whether a `seed`.
 
     Places are code points, the end exclusive. A discovered identifier is reported wherever it
-    occurs, also outside the pattern that revealed it. Rounds end when none discovers anything;
-    `max_rounds` limits how many steps from a seed a discovery may lie. A document without
-    findings, such as an empty one, has no spans. Other odd rows are treated as `hostsieve.llm` describes.
+    occurs, also outside the pattern that revealed it. A token that isn't shaped like an identifier
+    may be an ordinary word elsewhere, so it is reported where it stands in a trusted pattern.
+    Rounds end when none discovers anything; `max_rounds` limits how many steps from a seed
+    a discovery may lie. A document without findings, such as an empty one, has no spans.
+    Other odd rows are treated as `hostsieve.llm` describes.
     """
     docs = identified(docs).select("doc_id", "text")
-    found = map_texts(docs, _mentions, _MENTIONS).withColumn("instance", F.xxhash64(F.lower("value"))).drop("value")
-    mentions = checkpoint(found.withColumn("patterns", F.transform("patterns", lambda words: F.xxhash64(words))))
+    mentions = checkpoint(_with_instance(map_texts(docs, _mentions, _MENTIONS)))
     seeds = mentions.where(F.col("kind").isNotNull()).withColumns({"confidence": F.lit(1.0), "seed": F.lit(True)})
 
-    known = _bootstrap(mentions, seeds, confidence, max_rounds)
+    known, trusted = _bootstrap(mentions, seeds, confidence, max_rounds)
     discovered = mentions.where(F.col("kind").isNull()).drop("kind").join(known, "instance")
-    both = seeds.unionByName(discovered.withColumn("seed", F.lit(False)))
+    discovered = discovered.select(_FINDING).union(_plain_findings(docs, trusted, confidence))
+    both = seeds.select(*_FINDING, "seed").union(discovered.withColumn("seed", F.lit(False)))
 
     span = F.struct("kind", "start", "end", "confidence", "seed").alias("span")
     ranked = F.struct(F.array_position(F.lit(list(KINDS)), F.col("kind")), span)
@@ -78,20 +85,62 @@ def _mentions(rows: pa.RecordBatch) -> list[tuple]:
     return mentions
 
 
-def _bootstrap(mentions: DataFrame, seeds: DataFrame, confidence: float, max_rounds: int) -> DataFrame:
-    """`kind` and `confidence` of every seed or discovered `instance`."""
+def _with_instance(mentions: DataFrame) -> DataFrame:
+    return mentions.withColumn("instance", F.xxhash64(F.lower("value"))).drop("value")
+
+
+def _bootstrap(
+    mentions: DataFrame, seeds: DataFrame, confidence: float, max_rounds: int
+) -> tuple[DataFrame, DataFrame]:
+    """`kind` and `confidence` of every seed or discovered `instance`, and the patterns that the last round trusted."""
     # Distinct edges: a thousand copies of one sentence are one piece of evidence.
     edges = checkpoint(mentions.select(F.explode("patterns").alias("pattern"), "instance").distinct())
-    known = checkpoint(_best_kind(seeds))
+    known = checkpoint(_best_kind(seeds, "instance"))
+    trusted = _pattern_confidence(edges.join(known, "instance")).limit(0)
     for _ in range(max_rounds):
         graph = edges.join(known, "instance", "left")
-        trusted = _pattern_confidence(graph).where(F.col("confidence") >= confidence)
+        trusted = checkpoint_and_free(_pattern_confidence(graph).where(F.col("confidence") >= confidence))
         unknown = graph.where(F.col("kind").isNull()).select("pattern", "instance")
-        discovered = checkpoint(_best_kind(join_summary(unknown, trusted, "pattern")))
+        discovered = checkpoint(_best_kind(unknown.join(trusted, "pattern"), "instance"))
         if discovered.isEmpty():
             break
         known = known.union(discovered)
-    return known
+    return known, trusted
+
+
+def _plain_findings(docs: DataFrame, trusted: DataFrame, confidence: float) -> DataFrame:
+    """The plain tokens in trusted patterns.
+
+    They count as unknown instances first, so that a pattern such as 'on _', which any word may fill, loses its trust.
+    """
+    mentions = checkpoint(_plain_mentions(docs, [row.pattern for row in trusted.select("pattern").collect()]))
+    tokens = mentions.groupBy("pattern").agg(F.count_distinct("instance").alias("tokens"))
+    share = F.round(F.col("support") / (F.col("instances") + _UNKNOWN_WEIGHT * F.col("tokens")), 9)
+    telling = trusted.join(tokens, "pattern").withColumn("confidence", share).where(F.col("confidence") >= confidence)
+    return _best_kind(join_summary(mentions, telling, "pattern"), "doc_id", "start", "end")
+
+
+def _plain_mentions(docs: DataFrame, patterns: list[str]) -> DataFrame:
+    """One row for each plain token of any text and each of the `patterns` that it stands in."""
+    wanted, by_longest_word = set(patterns), defaultdict(list)
+    for words in map(context_words, patterns):
+        by_longest_word[max(words, key=len)].append(words)
+
+    def has_words_of_a_pattern(text: str) -> bool:
+        words = context_words(text)
+        return any(needed <= words for word in words for needed in by_longest_word.get(word, ()))
+
+    def scan(rows: pa.RecordBatch) -> list[tuple]:
+        return [
+            (doc_id, *span, text[slice(*span)], pattern)
+            for doc_id, text in zip(rows["doc_id"].to_pylist(), rows["text"].to_pylist())
+            if has_words_of_a_pattern(text)
+            for span in plain_tokens(text)
+            for pattern in wanted.intersection(context_patterns(text, span))
+        ]
+
+    schema = "doc_id long, start int, end int, value string, pattern string"
+    return _with_instance(map_texts(docs if patterns else docs.limit(0), scan, schema))
 
 
 def _pattern_confidence(graph: DataFrame) -> DataFrame:
@@ -103,9 +152,9 @@ def _pattern_confidence(graph: DataFrame) -> DataFrame:
     instances = F.count("kind") + _UNKNOWN_WEIGHT * F.count_if(F.col("kind").isNull()) + _DOUBT
     patterns = graph.groupBy("pattern").agg(F.greatest(*supports).alias("best"), instances.alias("instances"))
     share = F.round(F.col("best.support") / F.col("instances"), 9)
-    return patterns.select("pattern", "best.kind", share.alias("confidence"))
+    return patterns.select("pattern", "best.kind", "best.support", "instances", share.alias("confidence"))
 
 
-def _best_kind(votes: DataFrame) -> DataFrame:
-    best = votes.groupBy("instance").agg(F.max(F.struct("confidence", "kind")).alias("best"))
-    return best.select("instance", "best.kind", "best.confidence")
+def _best_kind(votes: DataFrame, *keys: str) -> DataFrame:
+    best = votes.groupBy(*keys).agg(F.max(F.struct("confidence", "kind")).alias("best"))
+    return best.select(*keys, "best.kind", "best.confidence")

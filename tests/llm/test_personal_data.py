@@ -12,7 +12,7 @@ from hostsieve.llm.identifiers import KINDS, candidates, well_formed
 from hostsieve.llm.personal_data import find_personal_data, redact
 from tests.helpers import assert_same_rows, rows_of
 from tests.llm.brute_force import well_formed_spans
-from tests.llm.made_up import ODD_TEXTS, documents, no_documents, odd_documents, texts_of
+from tests.llm.made_up import ODD_TEXTS, documents, no_documents, odd_documents, prose, texts_of
 
 PARTS = ["a", "_", "@", ".", "-", " ", "+", "(", "0", "1", "25", "256", "b.c", "1.2.", "4111 1111 1111 1111", "😀", "٣"]
 
@@ -70,6 +70,17 @@ def test_patterns_lead_from_seeds_to_new_formats_and_from_these_to_new_patterns(
     assert_same_rows(discoveries(spark, lines), [*first_round, ("phone", "0171/555019")])
 
 
+def test_trusted_patterns_reveal_tokens_of_any_shape_unless_ordinary_words_fill_them(spark):
+    lines = [
+        *[f"email me at user{number}@mail.example" for number in range(20)],
+        *[f"call me on +1 (555) 010-{number:04}" for number in range(20)],
+        *[f"we look at {word} and rely on {word}" for word in prose(0, 100)],
+        "Email me at ann(at)mail.example.",
+        "call me on 55501",
+    ]
+    assert_same_rows(discoveries(spark, lines), [("email", "ann(at)mail.example"), ("phone", "55501")])
+
+
 def test_copies_mixed_kinds_and_mostly_unknown_instances_make_no_pattern(spark):
     lines = [
         *["reach ann@mail.example"] * 50,
