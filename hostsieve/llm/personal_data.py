@@ -9,6 +9,7 @@ pattern trusted, a second scan applies it to the tokens of every other shape.
 """
 
 from collections import defaultdict
+from itertools import count
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -22,7 +23,6 @@ from hostsieve.llm.words import map_texts
 from hostsieve.runtime import checkpoint
 
 CONFIDENCE = 0.7
-MAX_ROUNDS = 5
 
 # An unknown instance speaks only a little against its pattern, and every pattern starts with some doubt.
 _UNKNOWN_WEIGHT, _DOUBT = 0.25, 2.0
@@ -30,13 +30,13 @@ _MENTIONS = "doc_id long, start int, end int, kind string, value string, pattern
 _FINDING = ["doc_id", "start", "end", "kind", "confidence"]
 
 
-def find_personal_data(docs: DataFrame, confidence: float = CONFIDENCE, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def find_personal_data(docs: DataFrame, confidence: float = CONFIDENCE, max_rounds: int | None = None) -> DataFrame:
     """Per document, its `spans` by kind and start: `kind`, `start`, `end`, `confidence`, and whether a `seed`.
 
     Places are code points, the end exclusive. A discovered identifier is reported wherever it
     occurs, also outside the pattern that revealed it. A token that isn't shaped like an identifier
     may be an ordinary word elsewhere, so it is reported where it stands in a trusted pattern.
-    Rounds end when none discovers anything; `max_rounds` limits how many steps from a seed
+    Rounds end when none discovers anything; `max_rounds`, if given, limits how many steps from a seed
     a discovery may lie. A document without findings, such as an empty one, has no spans.
     Other odd rows are treated as `hostsieve.llm` describes.
     """
@@ -90,14 +90,14 @@ def _with_instance(mentions: DataFrame) -> DataFrame:
 
 
 def _bootstrap(
-    mentions: DataFrame, seeds: DataFrame, confidence: float, max_rounds: int
+    mentions: DataFrame, seeds: DataFrame, confidence: float, max_rounds: int | None
 ) -> tuple[DataFrame, DataFrame]:
     """`kind` and `confidence` of every seed or discovered `instance`, and the patterns that the last round trusted."""
     # Distinct edges: a thousand copies of one sentence are one piece of evidence.
     edges = checkpoint(mentions.select(F.explode("patterns").alias("pattern"), "instance").distinct())
     known = checkpoint(_best_kind(seeds, "instance"))
     trusted = _pattern_confidence(edges.join(known, "instance")).limit(0)
-    for _ in range(max_rounds):
+    for _ in count() if max_rounds is None else range(max_rounds):
         graph = edges.join(known, "instance", "left")
         trusted = checkpoint_and_free(_pattern_confidence(graph).where(F.col("confidence") >= confidence))
         unknown = graph.where(F.col("kind").isNull()).select("pattern", "instance")

@@ -81,6 +81,15 @@ def test_trusted_patterns_reveal_tokens_of_any_shape_unless_ordinary_words_fill_
     assert_same_rows(discoveries(spark, lines), [("email", "ann(at)mail.example"), ("phone", "55501")])
 
 
+def test_discoveries_go_on_however_far_they_lie_from_a_seed(spark):
+    steps = [[f"user{number}@mail.example" for number in range(60)]]
+    steps += [[f"ID-{step}-{number:03}" for number in range(60)] for step in range(7)]
+    # Each word introduces the identifiers of one step, and is trusted only once those of the step before are known.
+    lines = [f"{word} {value}" for step, word in enumerate(prose(0, 7)) for value in steps[step] + steps[step + 1]]
+    found = discoveries(spark, lines, confidence=0.1)
+    assert set(found) == {("email", value) for values in steps[1:] for value in values}
+
+
 def test_copies_mixed_kinds_and_mostly_unknown_instances_make_no_pattern(spark):
     lines = [
         *["reach ann@mail.example"] * 50,
