@@ -6,6 +6,7 @@ aligned with the earlier documents that share a seed with it, the most similar f
 
 A phrase that thousands of documents hold must not pair them all. But a passage reaches beyond any stretch
 shorter than `min_words`, so for such a phrase the partners are looked up by the half seeds around it.
+Partners are screened in bulk, and only those that may share a passage are aligned one by one.
 """
 
 from collections.abc import Iterator
@@ -19,14 +20,21 @@ from pyspark.sql import functions as F
 
 from hostsieve.llm.chaining import FLANK, MAX_EDIT_SHARE, Match, align_chain, collinear_chains
 from hostsieve.llm.documents import join_summary
-from hostsieve.llm.seeds import CODE, Seeding
+from hostsieve.llm.screening import PairMatches, Screen
+from hostsieve.llm.seeds import CODE, Seeding, joined_codes
 from hostsieve.llm.shuffle_files import checkpoint_and_free
-from hostsieve.llm.words import PerText, arrow_schema, as_batch, bounds_of, ngram_hashes, window_hashes
+from hostsieve.llm.words import PerText, arrow_schema, as_batch, bounds_of, ngram_hashes, ranges, window_hashes
 
 # Seeds in a tile, and pieces in a block. A fuller tile is split, and every two of its blocks meet in one task.
 TILE_SEEDS, BLOCK_PIECES = 32, 32_768
 # A half seed with more holders in a task belongs to a common phrase.
 _COMMON = 16
+# How many pieces, listed partners and screened pairs a task works on at once, which bounds its memory.
+_PIECES_AT_ONCE, _PARTNERS_AT_ONCE, _PAIRS_AT_ONCE = 1024, 2**23, 4096
+# Fewer pairs than this are aligned faster than they are screened.
+_WORTH_SCREENING = 8
+# The most counters in the hash table that tells which seeds have a second holder.
+_MOST_MARKS = 2**26
 _TILE = ["anchor_id", "tile"]
 _CELL = [*_TILE, "low_block", "high_block"]
 
@@ -147,19 +155,50 @@ def _contested(pieces: DataFrame, seeding: Seeding) -> DataFrame:
 
 
 def _passages_among(pieces: list[_Piece], one_block: bool, seeding: Seeding) -> Iterator[tuple]:
-    ids, places, lengths, blocks = np.array([(one.doc_id, one.place, one.length, one.block) for one in pieces]).T
-    surroundings = _Surroundings(pieces, seeding)
-    for number, piece in enumerate(pieces):
-        if not piece.is_open:
-            continue
-        others = surroundings.alike(number)
-        others = others[(ids[others] < piece.doc_id) & (one_block | (blocks[others] != piece.block))]
-        ends = np.minimum(places[others] + lengths[others], piece.place + piece.length)
-        others = others[ends - np.maximum(places[others], piece.place) >= seeding.seed_words]
-        if len(others):
-            others, votes = np.unique(others, return_counts=True)
-            sources = (pieces[other] for other in others[np.argsort(-votes, kind="stable")])
-            yield from _until_covered(piece, sources, seeding)
+    waiting, listed, screen = {}, 0, None
+    for number, partners in _partners(pieces, one_block, seeding):
+        waiting[number] = partners
+        listed += len(partners)
+        if listed >= _PARTNERS_AT_ONCE:
+            screen = screen or _PieceScreen(pieces, np.arange(len(pieces)), seeding)
+            yield from _until_covered(pieces, waiting, screen, seeding)
+            waiting, listed = {}, 0
+    if listed >= _WORTH_SCREENING and not screen:
+        screen = _PieceScreen(pieces, np.unique(np.concatenate([np.int32(list(waiting)), *waiting.values()])), seeding)
+    yield from _until_covered(pieces, waiting, screen, seeding)
+
+
+def _partners(pieces: list[_Piece], one_block: bool, seeding: Seeding) -> Iterator[tuple[int, np.ndarray]]:
+    """The open pieces that have any partners, each with these, the most similar first."""
+    fields = [(one.doc_id, one.place, one.place + one.length, one.block, one.is_open) for one in pieces]
+    ids, places, ends, blocks, is_open = np.array(fields).T.copy()
+
+    def may_pair(own: np.ndarray | int, others: np.ndarray) -> np.ndarray:
+        overlap = np.minimum(ends[others], ends[own]) - np.maximum(places[others], places[own])
+        meets_here = one_block | (blocks[others] != blocks[own])
+        return (ids[others] < ids[own]) & meets_here & (overlap >= seeding.seed_words)
+
+    surroundings, opened = _Surroundings(pieces, seeding), np.flatnonzero(is_open)
+    for first in range(0, len(opened), _PIECES_AT_ONCE):
+        own, others, crowded = surroundings.rarely_alike(opened[first : first + _PIECES_AT_ONCE])
+        pairs, votes = np.unique((own * len(pieces) + others)[may_pair(own, others)], return_counts=True)
+        own, others = np.divmod(pairs, len(pieces))
+        numbers, counts = np.unique(own, return_counts=True)
+        yield from zip(numbers.tolist(), PerText(others[np.lexsort([-votes, own])].astype(np.int32), bounds_of(counts)))
+        for number in crowded.tolist():
+            others, votes = _tally(surroundings.alike(number), len(pieces))
+            if (allowed := may_pair(number, others)).any():
+                missing = (votes.max() - votes[allowed]).astype(np.min_scalar_type(votes.max()))
+                yield number, others[allowed][missing.argsort(kind="stable")].astype(np.int32)
+
+
+def _tally(numbers: np.ndarray, below: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct numbers and their counts: by sorting if there are few, else by a counter for each."""
+    if 4 * len(numbers) < below:
+        return np.unique(numbers, return_counts=True)
+    counts = np.bincount(numbers)
+    distinct = np.flatnonzero(counts > 0)
+    return distinct, counts[distinct]
 
 
 class _Surroundings:
@@ -190,6 +229,24 @@ class _Surroundings:
         is_new = np.append(True, (keys[1:] != keys[:-1]) | (holders[1:] != holders[:-1]))
         self.keys, self.holders = keys[is_new], holders[is_new]
 
+    def rarely_alike(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """`alike` for many pieces at once, as two columns, and the crowded pieces that this leaves out.
+
+        A piece is crowded if its common half seeds don't fit one stretch, so that it may be like very many.
+        """
+        own = [self.own[number] for number in numbers]
+        keys, owners = np.concatenate(own), numbers.repeat([len(keys) for keys in own])
+        order, (first, counts) = keys.argsort(), np.empty((2, len(keys)), np.int64)
+        first[order] = self.keys.searchsorted(keys[order] - 1)
+        counts[order] = self.keys.searchsorted(keys[order] + 1, "right") - first[order]
+        common = np.flatnonzero(counts > _COMMON)
+        earliest = common[owners[common].searchsorted(owners[common])]
+        crowded = np.unique(owners[common[common - earliest >= len(self.stretch)]])
+        counts[(counts > _COMMON) | np.isin(owners, crowded)] = 0
+        hits = np.sort(owners.repeat(counts) * len(self.keys) + ranges(first, counts))
+        askers, entries = np.divmod(hits[np.diff(hits, prepend=-1) > 0], len(self.keys))
+        return askers, self.holders[entries], crowded
+
     def alike(self, number: int) -> np.ndarray:
         """The pieces that have one of this piece's half seeds at about the same place, once for each.
 
@@ -204,35 +261,115 @@ class _Surroundings:
         order = first.argsort()
         last = np.maximum.accumulate((first + counts)[order])
         counts = last - np.maximum(first[order], np.append(0, last[:-1]))
-        ends = counts.cumsum()
-        return self.holders[np.arange(ends[-1]) + (last - ends).repeat(counts)]
-
-
-def _until_covered(piece: _Piece, sources: Iterator[_Piece], seeding: Seeding) -> Iterator[tuple]:
-    words, seeds = piece.words.tolist(), _single_seeds(piece, seeding)
-    uncovered = set(range(piece.span_start, piece.span_end - seeding.seed_words + 1))
-    for source in sources:
-        for chain in collinear_chains(_common_matches(piece, seeds, source, seeding)):
-            for found in align_chain(words, source.words.tolist(), chain):
-                start, end = piece.offset + found.start, piece.offset + found.end
-                if end - start >= seeding.min_words:
-                    there = source.offset + found.source_start, source.offset + found.source_end
-                    yield piece.doc_id, source.doc_id, start, end, *there, found.edits
-                    uncovered.difference_update(range(start, end - seeding.seed_words + 1))
-        if not uncovered:
-            return
+        return np.concatenate([self.holders[end - size : end] for end, size in zip(last.tolist(), counts.tolist())])
+
+
+class _PieceScreen:
+    """A `Screen` for pairs among the pieces `numbers`, which finds their `_common_matches` in bulk."""
+
+    def __init__(self, pieces: list[_Piece], numbers: np.ndarray, seeding: Seeding):
+        chosen = [pieces[number] for number in numbers.tolist()]
+        self.seeding, self.rows = seeding, np.zeros(len(pieces), np.int64)
+        self.rows[numbers] = np.arange(len(chosen))
+        parts = [self._singles(chosen[at : at + _PIECES_AT_ONCE]) for at in range(0, len(chosen), _PIECES_AT_ONCE)]
+
+        # Only seeds that a second piece may hold are kept.
+        marks = np.zeros(min(2048 << len(chosen).bit_length(), _MOST_MARKS), np.uint8)
+        for seeds, _, _ in parts:
+            slots, holders = np.unique(seeds & (len(marks) - 1), return_counts=True)
+            marks[slots] = np.minimum(marks[slots] + holders, 2)
+        for index, (seeds, places, bounds) in enumerate(parts):
+            kept = marks[seeds & (len(marks) - 1)] > 1
+            parts[index] = seeds[kept], places[kept], np.diff(bounds_of(kept)[bounds])
+        self.seeds, self.seed_places, self.counts = map(np.concatenate, zip(*parts))
+        self.firsts = bounds_of(self.counts)
+
+        self.screen = Screen(joined_codes([one.codes for one in chosen]), seeding.min_words)
+        fields = [(one.place, one.place + one.length, one.start - one.offset - one.place) for one in chosen]
+        self.places, ends, self.shifts = np.array(fields).T.copy()
+        self.ends = np.minimum(ends, np.diff(self.screen.bounds) - self.shifts)
+
+    def hopeful(self, partners: dict[int, np.ndarray]) -> dict[int, np.ndarray]:
+        """Each piece's partners, without those that can't share a passage with it."""
+        counts = [len(others) for others in partners.values()]
+        own, sources = self.rows[list(partners)].repeat(counts), np.concatenate(list(partners.values()))
+        parts = (slice(first, first + _PAIRS_AT_ONCE) for first in range(0, len(own), _PAIRS_AT_ONCE))
+        passed = np.concatenate([self._passes(own[part], self.rows[sources[part]]) for part in parts])
+        return {number: partners[number][kept] for number, kept in zip(partners, PerText(passed, bounds_of(counts)))}
+
+    def _singles(self, pieces: list[_Piece]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The upper halves of the pieces' single seeds, ascending within each piece, their places and their bounds."""
+        seeds, places = zip(*(_single_seeds(piece, self.seeding) for piece in pieces))
+        halves, places = (np.concatenate(seeds) >> 32).astype(np.uint32), np.concatenate(places)
+        return halves, places.astype(np.min_scalar_type(places.max(initial=0))), bounds_of(list(map(len, seeds)))
+
+    def _passes(self, own: np.ndarray, sources: np.ndarray) -> np.ndarray:
+        pairs, askers = np.arange(len(own)), np.unique(own)
+        asked, offered = (ranges(self.firsts[rows], self.counts[rows]) for rows in (askers, sources))
+        known = np.append(askers.repeat(self.counts[askers]) << 32 | self.seeds[asked], np.iinfo(np.int64).max)
+        pair = pairs.repeat(self.counts[sources])
+        wanted = own[pair] << 32 | self.seeds[offered]
+        found = known.searchsorted(wanted)
+        shared = np.flatnonzero(known[found] == wanted)
+        pair, here, there = pair[shared], self.seed_places[asked[found[shared]]], self.seed_places[offered[shared]]
+
+        first = np.maximum(self.places[own], self.places[sources])
+        seeds = np.maximum(np.minimum(self.ends[own], self.ends[sources]) - self.seeding.seed_words + 1 - first, 0)
+        start, source_start = first + self.shifts[own], first + self.shifts[sources]
+        step = here - start[pair]
+        outside = (step != there - source_start[pair]) | (step < 0) | (step >= seeds[pair])
+        pair = np.concatenate([pair[outside], pairs.repeat(seeds)])
+        here = np.concatenate([here[outside], ranges(start, seeds)])
+        there = np.concatenate([there[outside], ranges(source_start, seeds)])
+
+        firsts, lengths = self.seeding.merged(here, there, pair)
+        pair = pair[firsts]
+        matches = PairMatches(pair, own[pair], sources[pair], here[firsts], there[firsts], lengths)
+        return self.screen.passes(matches, len(own))
+
+
+def _until_covered(
+    pieces: list[_Piece], waiting: dict[int, np.ndarray], screen: _PieceScreen | None, seeding: Seeding
+) -> Iterator[tuple]:
+    """Align each waiting piece with its partners in order. Often the first one covers it, so the turns start short."""
+    tail, turn = seeding.seed_words - 1, 16
+    uncovered = {number: set(range(pieces[number].span_start, pieces[number].span_end - tail)) for number in waiting}
+    while waiting:
+        tried = {number: partners[:turn] for number, partners in waiting.items()}
+        for number, partners in (screen.hopeful(tried) if screen else tried).items():
+            piece = pieces[number]
+            for source in (pieces[other] for other in partners):
+                for start, end, *rest in _shared_passages(piece, source, seeding):
+                    yield piece.doc_id, source.doc_id, start, end, *rest
+                    uncovered[number].difference_update(range(start, end - tail))
+                if not uncovered[number]:
+                    break
+        waiting = {number: left[turn:] for number, left in waiting.items() if uncovered[number] and len(left) > turn}
+        turn *= 2
+
+
+def _shared_passages(piece: _Piece, source: _Piece, seeding: Seeding) -> Iterator[tuple]:
+    words, source_words = piece.words.tolist(), source.words.tolist()
+    for chain in collinear_chains(_common_matches(piece, source, seeding)):
+        for found in align_chain(words, source_words, chain):
+            if found.end - found.start >= seeding.min_words:
+                here = piece.offset + found.start, piece.offset + found.end
+                yield *here, source.offset + found.source_start, source.offset + found.source_end, found.edits
 
 
 def _single_seeds(piece: _Piece, seeding: Seeding) -> tuple[np.ndarray, np.ndarray]:
     """The seeds that occur once in a piece's excerpt, and their places. Repeated ones meet as pieces of their own."""
     hashes = window_hashes(piece.words, seeding.seed_words)
-    seeds, places, counts = np.unique(hashes, return_index=True, return_counts=True)
-    return seeds[counts == 1], places[counts == 1]
+    places, is_edge = hashes.argsort(), np.ones(len(hashes) + 1, bool)
+    seeds = hashes[places]
+    is_edge[1:-1] = seeds[1:] != seeds[:-1]
+    is_single = is_edge[:-1] & is_edge[1:]
+    return seeds[is_single], places[is_single]
 
 
-def _common_matches(piece: _Piece, seeds: tuple, source: _Piece, seeding: Seeding) -> list[Match]:
+def _common_matches(piece: _Piece, source: _Piece, seeding: Seeding) -> list[Match]:
     """The matches of two excerpts: where their pieces overlap in the tile, and the single seeds that they share."""
-    source_seeds = _single_seeds(source, seeding)
+    seeds, source_seeds = _single_seeds(piece, seeding), _single_seeds(source, seeding)
     _, here, there = np.intersect1d(seeds[0], source_seeds[0], assume_unique=True, return_indices=True)
     pairs = set(zip(seeds[1][here].tolist(), source_seeds[1][there].tolist()))
     shift, source_shift = (one.start - one.offset - one.place for one in (piece, source))

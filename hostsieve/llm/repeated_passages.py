@@ -3,7 +3,8 @@
 1. Every k-mer of a document is a seed, and each shared seed is joined with its first holder, the one
    with the smallest id. That is one hit per occurrence, however many documents share a passage.
 2. A document's matches with each source are chained with gap costs through a Fenwick tree.
-3. The words around each chain, however short, are fetched from the source and aligned.
+3. The words around each chain, however short, are fetched from the source and aligned, unless bounds
+   show that no passage can result (`screening`).
 4. Matches that then lie in no passage are aligned with the other holders of their seeds (`other_holders`).
 """
 
@@ -17,7 +18,8 @@ from pyspark.sql import functions as F
 from hostsieve.llm.chaining import FLANK, Match, align_chain, collinear_chains
 from hostsieve.llm.documents import WORD, identified, with_ids
 from hostsieve.llm.other_holders import further_passages
-from hostsieve.llm.seeds import CODE, Seeding, by_source, first_matches, word_codes
+from hostsieve.llm.screening import PairMatches, Screen
+from hostsieve.llm.seeds import CODE, Seeding, by_source, first_matches, joined_codes, word_codes
 from hostsieve.llm.shuffle_files import checkpoint_and_free
 from hostsieve.llm.words import PerText, arrow_schema, as_batch, bounds_of, map_texts
 
@@ -126,6 +128,14 @@ def _aligned(excerpts: DataFrame, seeding: Seeding) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
-            yield as_batch([passage for row in rows.to_pylist() for passage in passages_of(row)], columns)
+            hopeful = rows.filter(_may_align(rows, seeding)).to_pylist()
+            yield as_batch([passage for row in hopeful for passage in passages_of(row)], columns)
 
     return excerpts.mapInArrow(run, _PASSAGES)
+
+
+def _may_align(chains: pa.RecordBatch, seeding: Seeding) -> np.ndarray:
+    excerpts = joined_codes(chains["codes"].to_pylist() + chains["source_codes"].to_pylist())
+    rows = np.arange(len(chains)).repeat(chains["chain"].value_lengths().to_numpy() // 3)
+    matches = PairMatches(rows, rows, rows + len(chains), *chains["chain"].flatten().to_numpy().reshape(-1, 3).T)
+    return Screen(excerpts, seeding.min_words).passes(matches, len(chains))

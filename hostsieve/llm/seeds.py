@@ -14,7 +14,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hostsieve.llm.chaining import Match
-from hostsieve.llm.words import PerText, arrow_schema, as_batch, map_texts, ngram_hashes, scramble, word_hashes
+from hostsieve.llm.words import (
+    PerText,
+    arrow_schema,
+    as_batch,
+    bounds_of,
+    map_texts,
+    ngram_hashes,
+    scramble,
+    word_hashes,
+)
 
 CODE = np.dtype("<u4")
 
@@ -53,6 +62,11 @@ def word_codes(texts: pa.Array) -> PerText:
     return PerText(hashes.values.astype(CODE), hashes.bounds)
 
 
+def joined_codes(excerpts: list[bytes]) -> PerText:
+    lengths = [len(excerpt) // CODE.itemsize for excerpt in excerpts]
+    return PerText(np.frombuffer(b"".join(excerpts), CODE), bounds_of(lengths))
+
+
 def first_matches(texts: DataFrame, seeding: Seeding) -> DataFrame:
     """Every later occurrence of a seed that several documents hold, with its first one, merged into matches.
 

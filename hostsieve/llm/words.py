@@ -82,6 +82,12 @@ def bounds_of(counts: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])
 
 
+def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """So many consecutive numbers from each start, end to end."""
+    bounds = bounds_of(counts)
+    return np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], counts)
+
+
 def utf8_bytes(strings: pa.Array) -> PerText:
     """The bytes of strings without nulls, not copied."""
     strings = strings.cast(pa.large_string())

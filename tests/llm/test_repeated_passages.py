@@ -2,12 +2,14 @@
 
 import random
 
+import numpy as np
 import pytest
 
 from hostsieve.llm import other_holders, queries
 from hostsieve.llm.chaining import GAP_COST, Match, Passage, align_chain, collinear_chains
 from hostsieve.llm.repeated_passages import remove_passages, repeated_passages
-from hostsieve.llm.seeds import Seeding
+from hostsieve.llm.screening import PairMatches, Screen
+from hostsieve.llm.seeds import CODE, Seeding, joined_codes
 from tests.helpers import assert_same_rows, grouped, rows_of
 from tests.llm.brute_force import edit_distance, words_in_exact_repeats, words_of
 from tests.llm.made_up import ODD_TEXTS, documents, edited, no_documents, odd_documents, prose, texts_of
@@ -92,6 +94,59 @@ def test_no_exact_repeat_is_lost_among_mosaics_and_loops(spark):
     assert_complete_and_true(passages, texts, 20)
 
 
+def looping_pieces(count, vocabulary):
+    """Made-up word codes that loop on 1 and then on 2, between loops on other words of a small vocabulary."""
+    rng, pieces = random.Random(0), []
+
+    def loops():
+        return [word for _ in range(6) for word in [rng.randrange(3, vocabulary)] * rng.randint(8, 20)]
+
+    for doc_id in range(count):
+        before = loops() + [1] * rng.randint(8, 20)
+        codes, start = np.array(before + [2] * rng.randint(8, 20) + loops(), CODE).tobytes(), len(before) - 4
+        pieces.append(other_holders._Piece(doc_id, start, 0, 8, start, start + 8, doc_id > 0, 0, 0, codes))
+    return pieces
+
+
+def test_texts_that_loop_on_the_same_words_are_not_aligned_pair_by_pair(monkeypatch):
+    pieces, aligned = looping_pieces(150, 12), []
+
+    def counted(*arguments):
+        aligned.append(1)
+        return align_chain(*arguments)
+
+    monkeypatch.setattr(other_holders, "align_chain", counted)
+    found = sorted(other_holders._passages_among(pieces, True, Seeding()))
+    assert found and len(aligned) < 10 * len(pieces)
+
+    monkeypatch.setattr(other_holders, "_PARTNERS_AT_ONCE", 500)
+    assert sorted(other_holders._passages_among(pieces, True, Seeding())) == found
+    monkeypatch.setattr(other_holders._PieceScreen, "hopeful", lambda _, partners: partners)
+    assert sorted(other_holders._passages_among(pieces, True, Seeding())) == found
+
+
+@pytest.mark.parametrize("vocabulary", [2, 5, 1000])
+def test_the_screen_passes_every_chain_up_to_the_length_that_it_aligns(vocabulary):
+    rng = random.Random(vocabulary)
+    excerpts, matches, longest = [], [], []
+    for pair in range(600):
+        words, source, chain, share = [], [], [], rng.random() * 0.6
+        for is_match in [False, *[True, False] * rng.randint(1, 3)]:
+            run = [word for word in rng.choices(range(vocabulary), k=12) for _ in range(rng.choice([1, 1, 1, 6]))]
+            run = run[: 8 if is_match else rng.randrange(30)]
+            chain += [Match(len(words), len(source), 8)] * is_match
+            words += run
+            for word in run:
+                is_edited = not is_match and rng.random() < share
+                source += rng.choices(range(vocabulary), k=rng.randrange(3)) if is_edited else [word]
+        excerpts += [np.array(one, CODE).tobytes() for one in (words, source)]
+        matches += [(pair, 2 * pair, 2 * pair + 1, *match) for match in chain]
+        longest.append(max(found.end - found.start for found in align_chain(words, source, chain)))
+    for min_words in range(10, 90, 3):
+        passed = Screen(joined_codes(excerpts), min_words).passes(PairMatches(*np.array(matches).T), len(longest))
+        assert passed[np.array(longest) >= min_words].all() and not passed.all()
+
+
 def test_a_passage_in_many_documents_gives_one_row_for_each_but_the_first(spark):
     lists = [[f"before{doc_id}", *prose(0, 60), f"after{doc_id}"] for doc_id in range(1000)]
     assert_same_rows(passages_in(spark, lists)[1], [(doc_id, 0, 1, 61, 1, 61, 0) for doc_id in range(1, 1000)])
