@@ -24,21 +24,32 @@ class Linear:
 
     def forward(self, weights: np.ndarray, ids: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, Backward]:
         """The benign and malicious logits of texts whose `ids` are laid end to end."""
-        texts = np.arange(len(lengths))
-        owners, codes = np.repeat(texts, lengths), ids.astype(np.uint64) + 1
-        is_pair = owners[:-1] == owners[1:]
-        features = np.concatenate([codes, (codes[:-1] << 32 | codes[1:])[is_pair]])
-        slots = (features * _HASH_FACTOR >> (64 - self.bits)).astype(np.int64)
-        owners = np.concatenate([owners, owners[1:][is_pair]])
-
+        texts, codes = len(lengths), ids.astype(np.uint64) + 1
+        has_next = np.ones(len(codes), bool)
+        has_next[lengths.cumsum()[lengths > 0] - 1] = False
+        features = np.concatenate([codes, (codes[:-1] << 32 | codes[1:])[has_next[:-1]], np.zeros(texts, np.uint64)])
+        features *= _HASH_FACTOR
+        features >>= 64 - self.bits
+        slots = features.view(np.int64)
+        slots[len(slots) - texts :] = self.size - 1
+
+        # Each text has three runs of features: its ids, its pairs and the intercept.
+        runs = np.concatenate([lengths, np.maximum(lengths - 1, 0), np.ones(texts, np.int64)])
+        owners = np.arange(3 * texts) % texts
         # Long and short texts get margins of a like size, so one learning rate suits both.
-        values = np.concatenate([lengths[owners] ** -0.5, np.ones(len(texts))])
-        slots = np.concatenate([slots, np.full(len(texts), self.size - 1)])
-        owners = np.concatenate([owners, texts])
-        margins = np.bincount(owners, weights[slots] * values)
+        scales = np.maximum(lengths, 1) ** -0.5
+        values = np.concatenate([scales, scales, np.ones(texts)])
+        terms = values.repeat(runs)
+        terms *= weights.take(slots)
+        margins = np.bincount(owners.repeat(runs), terms)
 
         def backward(logit_gradient: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            used, places = np.unique(slots, return_inverse=True)
-            return used, np.bincount(places, logit_gradient[owners, 1] * values)
+            # One occurrence of each slot collects the sum of all, which needs no sorting.
+            occurrences, collectors = np.arange(len(slots)), np.empty(self.size, np.int64)
+            collectors[slots] = occurrences
+            places = collectors.take(slots)
+            collecting = np.flatnonzero(places == occurrences)
+            sums = np.bincount(places, (logit_gradient[owners, 1] * values).repeat(runs))
+            return slots.take(collecting), sums.take(collecting)
 
         return np.stack([np.zeros_like(margins), margins], axis=1), backward

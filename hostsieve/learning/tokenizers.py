@@ -13,7 +13,7 @@ from hostsieve.functions.expressions import mapped
 from hostsieve.functions.subwords import UNKNOWN
 from hostsieve.functions.text import model_text, ngrams, words
 from hostsieve.operators.tokenizing import SubwordTokenizer, truncated
-from hostsieve.operators.vocabulary import UNKNOWN_ID, count_ngrams, encode_units
+from hostsieve.operators.vocabulary import UNKNOWN_ID, count_ngrams, encode_units, encode_windows
 from hostsieve.runtime import checkpoint
 from hostsieve.sources import files
 from hostsieve.sources.tables import write_table
@@ -68,7 +68,10 @@ class Tokenizer:
             seen = truncated(ids, most) if self.closed else F.slice(ids, 1, most)
             return subwords.with_ids(texts, "example_id", model_text()).withColumn("input_ids", seen).drop("input_text")
         if self.vocabulary:
-            return encode_units(texts, self.entries(texts.sparkSession, root), ["dataset"], self.units(length))
+            entries = self.entries(texts.sparkSession, root)
+            if self.unit_size:
+                return encode_windows(texts, entries, ["dataset"], self.unit_size, self._length(length))
+            return encode_units(texts, entries, ["dataset"], self.units(length))
         return texts.withColumn("input_ids", F.transform(self.units(length), _hashed_id)).drop("input_text")
 
     def fitted_to(self, train: DataFrame, root: str) -> "Tokenizer":

@@ -1,13 +1,14 @@
 """Data-parallel training by iterative parameter mixing (McDonald, Hall and Mann, 2010).
 
-The examples are encoded and dealt into shards once. In each epoch, every shard takes mini-batch
-steps from the same weights, and a grouped sum averages their changes. All runs advance together,
-so an epoch costs two scans however many runs there are, and no example is shuffled again.
+The examples are encoded once, and those for training are dealt into shards. In each epoch, every shard
+takes mini-batch steps from the same weights, and a grouped sum averages their changes. All runs advance
+together, so an epoch reads each example once however many runs there are, and none is shuffled again.
 """
 
 import math
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import replace
+from functools import partial
 from itertools import accumulate
 
 import numpy as np
@@ -25,7 +26,7 @@ from hostsieve.learning.optimizer import ShardLearner
 from hostsieve.learning.runs import Run
 from hostsieve.learning.tokenizers import ids_by_dataset
 from hostsieve.operators.metrics import validation_metrics
-from hostsieve.runtime import checkpoint
+from hostsieve.runtime import checkpoint, concurrently
 from hostsieve.sources.tables import spread
 
 # No shard holds more text than this.
@@ -67,25 +68,46 @@ def _train_together(examples: DataFrame, runs: Sequence[Run], sizes: Mapping[str
     counts = {dataset: shard_count(sizes[dataset].train_rows, sizes[dataset].text_bytes) for dataset in tokenizers}
     shard_rows = {dataset: sizes[dataset].train_rows / count for dataset, count in counts.items()}
     texts = spread(examples.select("example_id", "dataset", "split_name", "label", "input_text"))
-    shards = _deal(ids_by_dataset(texts, tokenizers, root), counts)
+    encoded = ids_by_dataset(texts, tokenizers, root)
+    sides = [
+        _deal(encoded.where("split_name = 'train'"), counts),
+        encoded.where("split_name = 'val'").select("dataset", "label", "input_ids"),
+    ]
+    shards, held_out = concurrently(spark, [partial(checkpoint, side) for side in sides])
 
     shared = replicate(spark, models)
     while active := [run for run in runs if not run.is_finished]:
-        models, losses = _fit_epoch(shards.where("split_name = 'train'"), active, shared, shard_rows)
+        models, losses = _fit_epoch(shards, active, shared, shard_rows)
         shared.destroy()
         shared = replicate(spark, models)
-        metrics = _validate(shards.where("split_name = 'val'"), shared, list(models))
+        metrics = _validate(held_out, shared, list(models))
         for run in active:
             run.finish_epoch(models[run.name], {"train_loss": losses[run.name], **metrics[run.name]})
     shared.destroy()
 
 
 def _deal(encoded: DataFrame, counts: Mapping[str, int]) -> DataFrame:
-    """One partition per shard. Its rows and their order depend on the example ids alone."""
+    """One partition per shard. Its rows and their order depend on the example ids alone.
+
+    Each Arrow batch becomes one `pack`, so that Spark doesn't convert every id again in every epoch.
+    """
     dataset, draw = F.col("dataset"), F.xxhash64("example_id")
     first_shards = dict(zip(counts, accumulate(counts.values(), initial=0)))
     shard = mapped(dataset, first_shards) + F.pmod(draw, mapped(dataset, counts)).cast("int")
-    return checkpoint(encoded.repartitionById(sum(counts.values()), shard).sortWithinPartitions(draw))
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            content = pa.BufferOutputStream()
+            with pa.ipc.new_stream(content, batch.schema) as stream:
+                stream.write_batch(batch)
+            yield pa.record_batch({"pack": [content.getvalue().to_pybytes()]})
+
+    dealt = encoded.drop("split_name").repartitionById(sum(counts.values()), shard)
+    return dealt.sortWithinPartitions(draw).mapInArrow(pack, "pack binary")
+
+
+def _unpacked(packs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch for rows in packs for pack in rows["pack"] for batch in pa.ipc.open_stream(pack.as_buffer()))
 
 
 def _fit_epoch(
@@ -99,9 +121,9 @@ def _fit_epoch(
     starts = list(accumulate((run.model.network.size + 2 for run in runs), initial=0))
     plans = [(run.name, run.settings, len(run.history) + 1, start) for run, start in zip(runs, starts)]
 
-    def fit_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def fit_shard(packs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         learners = {}
-        for batch in batches:
+        for batch in _unpacked(packs):
             dataset = batch["dataset"][0].as_py()
             learners = learners or {
                 start: ShardLearner(model.network, model.weights, settings, epoch, shard_rows[dataset])
@@ -128,9 +150,9 @@ def _fit_epoch(
     return models, losses
 
 
-def _validate(shards: DataFrame, shared: Broadcast, names: Sequence[str]) -> dict[str, dict]:
+def _validate(held_out: DataFrame, shared: Broadcast, names: Sequence[str]) -> dict[str, dict]:
     """Each model's metrics over all of its validation rows; all 0 if it has none."""
-    scored = with_logits(shards.select("dataset", "label", "input_ids"), shared).withColumn("margin", logit_margin())
+    scored = with_logits(held_out, shared).withColumn("margin", logit_margin())
     summary = validation_metrics(scored, ["model_name"])
     _, *measures = summary.columns
     found = {name: dict(zip(measures, values)) for name, *values in summary.collect()}

@@ -30,10 +30,14 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     return _salted_join(rows, table, on, how)
 
 
-def broadcast_if_small(vocabulary: DataFrame) -> Broadcast | None:
-    """A table of short entries as an Arrow table on every executor; None if it has too many and must be joined."""
-    entries = vocabulary.limit(BROADCAST_ENTRIES + 1).toArrow()
-    return broadcast(vocabulary.sparkSession, entries) if len(entries) <= BROADCAST_ENTRIES else None
+def broadcast_if_small(vocabulary: DataFrame, rows_per_entry: int = 1) -> Broadcast | None:
+    """A table of short entries as an Arrow table on every executor; None if it has too many and must be joined.
+
+    `rows_per_entry` of its rows take as much of a task's memory as one string in a dictionary.
+    """
+    most = BROADCAST_ENTRIES * rows_per_entry
+    entries = vocabulary.limit(most + 1).toArrow()
+    return broadcast(vocabulary.sparkSession, entries) if len(entries) <= most else None
 
 
 def _row_bytes(table: DataFrame) -> Column:

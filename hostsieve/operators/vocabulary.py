@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from hostsieve.conventions import UNIT_SIZES
 from hostsieve.functions.expressions import mapped
-from hostsieve.functions.text import model_text
+from hostsieve.functions.text import model_text, ngrams
 from hostsieve.operators.joins import broadcast_if_small, lookup
 from hostsieve.operators.ordering import row_numbers
 
@@ -23,6 +23,8 @@ RESERVED_TOKENS = ("<pad>", "<unk>")
 
 # 2**14 registers give a standard error of 0.8%.
 _SKETCH_BITS = 14
+# A code point has 21 bits, so a window of up to three is exactly one 64-bit number.
+_POINT_BITS, _POINTS_PER_NUMBER = 21, 3
 
 
 def count_ngrams(examples: DataFrame, groups: Sequence[str], sizes: Sequence[int]) -> DataFrame:
@@ -63,8 +65,7 @@ def build_vocabulary(train: DataFrame, groups: Sequence[str], size: int) -> Data
 
 def encode_units(examples: DataFrame, vocabulary: DataFrame, groups: Sequence[str], units: Column) -> DataFrame:
     """Replace `input_text` by `input_ids`, the ids of its `units`. The other columns must tell the rows apart."""
-    known = vocabulary.where(F.col("token_id") > UNKNOWN_ID).select(*groups, "token", F.col("token_id").cast("int"))
-    group = F.to_json(F.array(*groups))
+    known, group = _known(vocabulary, groups), F.to_json(F.array(*groups))
     entries = broadcast_if_small(known.select(F.concat(group, "token").alias("key"), "token_id"))
     if entries is None:
         return _encode_by_join(examples, known, groups, units)
@@ -81,6 +82,37 @@ def encode_units(examples: DataFrame, vocabulary: DataFrame, groups: Sequence[st
     return examples.withColumn("input_ids", ids_of(group, units)).drop("input_text")
 
 
+def encode_windows(
+    examples: DataFrame, vocabulary: DataFrame, groups: Sequence[str], size: int, first: Column | int
+) -> DataFrame:
+    """`encode_units` for the `first` windows of `size` code points. Short ones are looked up as numbers."""
+    units = ngrams(model_text(), size, first)
+    if size > _POINTS_PER_NUMBER:
+        return encode_units(examples, vocabulary, groups, units)
+    known, group = _known(vocabulary, groups), F.xxhash64(*groups, *map(F.isnull, groups))
+    points = [F.ascii(F.substring("token", place + 1, 1)).cast("bigint") for place in range(size)]
+    number = sum(F.shiftleft(point, _POINT_BITS * place) for place, point in enumerate(points))
+    numbered = known.where(F.length("token") == size).select(group.alias("group"), number.alias("number"), "token_id")
+    entries = broadcast_if_small(numbered, rows_per_entry=3)
+    if entries is None:
+        return _encode_by_join(examples, known, groups, units)
+
+    @F.arrow_udf("array<int>")
+    def ids_of(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        ordered = entries.value.sort_by([("group", "ascending"), ("number", "ascending")])
+        owners, numbers, ids = (column.to_numpy() for column in ordered.columns)
+        for keys, texts in batches:
+            order, parts = keys.to_numpy().argsort(), [pa.array([], pa.list_(pa.int32()))]
+            distinct, starts = np.unique(keys.to_numpy()[order], return_index=True)
+            for key, rows in zip(distinct, np.split(order, starts[1:])):
+                own = slice(owners.searchsorted(key), owners.searchsorted(key, "right"))
+                parts.append(_window_ids(texts.take(rows), size, numbers[own], ids[own]))
+            yield pa.concat_arrays(parts).take(order.argsort())
+
+    seen = F.make_valid_utf8(F.substring(model_text(), 1, first + size - 1))
+    return examples.withColumn("input_ids", ids_of(group, seen)).drop("input_text")
+
+
 def coverage(examples: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Per group and strategy, the vocabulary size of the `is_train` rows and what it misses of the `is_val` rows."""
     strategy = mapped(F.col("ngram_size"), {size: name for name, size in UNIT_SIZES.items()})
@@ -127,6 +159,29 @@ def _windows(texts: pa.StringArray, sizes: Sequence[int]) -> Iterator[tuple[int,
         yield size, pa.chunked_array([adjacent(first, size) for first in range(min(size, len(starts)))])
 
 
+def _known(vocabulary: DataFrame, groups: Sequence[str]) -> DataFrame:
+    return vocabulary.where(F.col("token_id") > UNKNOWN_ID).select(*groups, "token", F.col("token_id").cast("int"))
+
+
+def _window_ids(texts: pa.StringArray, size: int, numbers: np.ndarray, ids: np.ndarray) -> pa.ListArray:
+    """Each text's windows as the `ids` of a vocabulary, which has its windows as ascending `numbers`."""
+    joined = pc.binary_join(pa.ListArray.from_arrays([0, len(texts)], texts), pa.scalar("", texts.type))[0].as_py()
+    points = np.pad(np.frombuffer(joined.encode("utf-32-le"), "<u4"), (0, size)).astype(np.int64)
+    windows = sum(points[place : place - size] << _POINT_BITS * place for place in range(size))
+    lengths = pc.utf8_length(texts).to_numpy()
+    counts = np.maximum(lengths - size + 1, 0)
+    offsets = np.append(0, counts.cumsum())
+    starts = np.arange(offsets[-1]) + (lengths.cumsum() - lengths - offsets[:-1]).repeat(counts)
+
+    encoded = pa.array(windows.take(starts)).dictionary_encode()
+    distinct = encoded.dictionary.to_numpy()
+    places, found = numbers.searchsorted(distinct), np.full(len(distinct), UNKNOWN_ID, np.int32)
+    inside = np.flatnonzero(places < len(numbers))
+    listed = inside[numbers[places[inside]] == distinct[inside]]
+    found[listed] = ids[places[listed]]
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), pa.array(found).take(encoded.indices))
+
+
 def _encode_by_join(examples: DataFrame, known: DataFrame, groups: Sequence[str], units: Column) -> DataFrame:
     kept = [column for column in examples.columns if column != "input_text"]
     tokens = examples.select(*kept, F.posexplode_outer(units).alias("position", "token"))

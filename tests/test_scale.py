@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 
 from hostsieve import runtime
 from hostsieve.cli.reports import ready_made_queries
+from hostsieve.learning import trainer
+from hostsieve.learning.tokenizers import Tokenizer
 from hostsieve.operators import early_stopping, joins, metrics, ordering, values
+from hostsieve.operators.vocabulary import encode_units
 from hostsieve.plans import evaluation, evaluation_sql, records, runs, runs_sql, tokens, tokens_sql
 from hostsieve.sources.tables import read_table
 from tests.helpers import assert_matches_sql, assert_same_rows, grouped, pair_auc, rows_of, run_side_by_side
@@ -65,6 +68,28 @@ def test_cased_texts_are_cut_once_and_alike_without_a_broadcast(spark, odd, monk
     assert_same_rows(tokens.cased_subword_tokens(spark, odd), cut)
 
 
+@pytest.mark.parametrize("size", [1, 2, 3])
+def test_short_windows_get_their_ids_without_a_string_for_each(spark, tmp_path, capsys, size):
+    made_up = ["", None, "a", "ab", "Ab a\n\x00b", "é😀\U0010ffffж", "😀😁😀", "abcabcabcabc", "cba😁\ufffd"]
+    rows = [{"example_id": n, "dataset": f"set{n % 4}", "input_text": text} for n, text in enumerate(made_up * 4)]
+    texts = runtime.small_table(spark, rows, "example_id bigint, dataset string, input_text string").coalesce(1)
+    train = texts.where("example_id < 24 AND dataset != 'set3'")
+    tokenizer = Tokenizer("ngram", ngram_size=size, max_length=7).fitted_to(train, str(tmp_path))
+
+    encoded = tokenizer.with_ids(texts, str(tmp_path))
+    assert not re.search(r"regexp_extract_all|split\(", physical_plan(encoded, capsys))
+    by_string = encode_units(texts, tokenizer.entries(spark, str(tmp_path)), ["dataset"], tokenizer.units())
+    assert_same_rows(encoded, by_string)
+
+
+def test_a_shard_reaches_each_epoch_as_a_few_packs(spark):
+    encoded = spark.range(0, 3000, 1, 2).selectExpr("id AS example_id", "'names' AS dataset", "array(id) AS input_ids")
+    packs = trainer._deal(encoded, {"names": 2}).toArrow()
+    assert len(packs) == 2
+    stored = [ids for batch in trainer._unpacked(packs.to_batches()) for ids in batch["input_ids"].to_pylist()]
+    assert sorted(stored) == [[number] for number in range(3000)]
+
+
 def test_very_long_runs_are_replayed_in_parts(spark, odd, monkeypatch, many_partitions):
     monkeypatch.setattr(early_stopping, "SHORT_RUN_EPOCHS", 2)
     assert_matches_sql(runs.best_checkpoints(spark, odd), odd, runs_sql.KEPT_CHECKPOINTS)
