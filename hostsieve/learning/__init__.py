@@ -1,5 +1,6 @@
 """Training, scoring and explaining of text classifiers.
 
-`classifiers` fits logistic regressions with Spark ML. The other modules train epoch by epoch,
-which Spark ML cannot: with mini-batches, learning-rate schedules, checkpoints and early stopping.
+`classifiers` fits logistic regressions with Spark ML, and wide ones through `sliced_regression` and `lbfgs`.
+The other modules train epoch by epoch, which Spark ML cannot: with mini-batches, learning-rate schedules,
+checkpoints and early stopping.
 """

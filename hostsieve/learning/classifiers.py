@@ -1,4 +1,4 @@
-"""Logistic regression over token counts, fitted by Spark ML.
+"""Logistic regression over token counts, as Spark ML models.
 
 There is one way from text to features at every size. Tokens are looked up in the vocabulary table of
 the training rows, which turns all others into one unknown symbol, and the ids are hashed into counts.
@@ -17,6 +17,7 @@ from hostsieve.functions.logits import probability
 from hostsieve.functions.text import with_neighbour_pairs
 from hostsieve.learning.datasets import DatasetSize
 from hostsieve.learning.models import root_of
+from hostsieve.learning.sliced_regression import fit_in_slices
 from hostsieve.learning.tokenizers import Tokenizer
 from hostsieve.learning.trainer import shard_count
 from hostsieve.operators.joins import lookup
@@ -27,6 +28,8 @@ from hostsieve.sources.run_logs import new_run_id
 TOLERANCE = 1e-3
 # The variance of the Gaussian prior on each weight; its pull fades as the data grows.
 PRIOR_VARIANCE = 0.3
+# Spark ML collects a whole gradient at every step. With more weights than this, the same search runs in slices.
+COLLECTED_WEIGHTS = 2**18
 
 # A model has several weights per token of its vocabulary, so that few terms share one.
 _WEIGHTS_PER_TOKEN, _FEWEST_WEIGHTS, _MOST_WEIGHTS = 8, 2**14, 2**22
@@ -75,7 +78,7 @@ def fit_regression(train: DataFrame, tokenizer: Tokenizer, size: DatasetSize, to
     neutral = train.sparkSession.range(2, numPartitions=1).selectExpr("id AS label", "array() AS input_ids")
     weights = min(max(_WEIGHTS_PER_TOKEN * tokens, _FEWEST_WEIGHTS), _MOST_WEIGHTS)
     counted = _with_features(train.select("label", "input_ids").union(neutral), tokenizer, weights)
-    return LogisticRegression(
+    regression = LogisticRegression(
         featuresCol="_features",
         rawPredictionCol="_logits",
         probabilityCol="",
@@ -84,7 +87,11 @@ def fit_regression(train: DataFrame, tokenizer: Tokenizer, size: DatasetSize, to
         standardization=False,
         tol=TOLERANCE,
         maxIter=2**31 - 1,
-    ).fit(counted.coalesce(shard_count(size.train_rows, size.text_bytes)))
+    )
+    shards = shard_count(size.train_rows, size.text_bytes)
+    if weights <= COLLECTED_WEIGHTS:
+        return regression.fit(counted.coalesce(shards))
+    return fit_in_slices(regression, counted, weights, min(shards, train.sparkSession.sparkContext.defaultParallelism))
 
 
 def attribute_ngrams(classifier: Classifier, texts: DataFrame) -> DataFrame:
