@@ -60,6 +60,14 @@ def well_formed_spans(text):
     ]
 
 
+def clause_tokens(text):
+    return re.findall(r"\w+(?:'\w+)?|[,\"“”„«».!?;\n]", (text or "").lower().replace("’", "'"))
+
+
+def lexicon_entries(word):
+    return [word, *(word[:length] + "*" for length in range(4, min(8, len(word))))]
+
+
 def words_in_exact_repeats(texts, size=50):
     """By id, the places of the words in a run of `size` words that a text with a smaller id has too."""
     seen, repeated = set(), defaultdict(set)

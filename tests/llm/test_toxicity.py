@@ -1,13 +1,17 @@
 """The clause grammar and what labels teach it. The abusive sentences are made up for the tests."""
 
+import math
+import random
 import zlib
+from itertools import groupby
 
 import pytest
 
-from hostsieve.llm import queries
+from hostsieve.llm import clause_grammar, queries, toxicity
 from hostsieve.llm.clause_grammar import Transducer, compose
 from hostsieve.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 from tests.helpers import pair_auc, rows_of
+from tests.llm.brute_force import clause_tokens, lexicon_entries
 from tests.llm.made_up import ODD_TEXTS, documents, labels, no_documents, odd_documents, prose
 
 THREATS_WITH_THE_OBJECT_FIRST = ["Ich werde dich töten", "Je vais te tuer", "Te voy a matar"]
@@ -38,6 +42,31 @@ HARMLESS = [
     "",
 ]
 
+LEXICON = {"idiot": 1.0, "trash": 0.0, "grob*": 0.5, "grobk*": -0.5, "l'âne": 0.7, "deli": 2.0, "χαζος": 1.5, "(": 1.0}
+PARTS = [
+    *"''’   .!?;\n,\"“«—-_a7éİΣ😀\x00\u0301",
+    *"idiot IDIOT trash grob grobk L’âne DELİ ΧΑΖΟΣ kill TÖTE".split(),
+    *(" you ", " not ", " said ", " very "),
+]
+
+
+def jumbles(count):
+    """Made-up texts in which words, apostrophes, marks and letters with unusual lower cases run into each other."""
+    rng = random.Random(0)
+    return ["".join(rng.choices(PARTS, k=rng.randint(0, 20))) for _ in range(count)]
+
+
+def scored_clauses(tokens, insults, grammar):
+    def reading(token):
+        if token in clause_grammar.SYMBOL_OF_WORD:
+            return clause_grammar.SYMBOL_OF_WORD[token], 1.0
+        strength = sum(insults.get(entry, 0.0) for entry in lexicon_entries(token))
+        return (clause_grammar.SLUR, strength) if strength else (clause_grammar.WORD, 1.0)
+
+    clauses = [list(clause) for is_end, clause in groupby(tokens, lambda token: token in ".!?;\n") if not is_end]
+    scores = [clause_grammar.clause_score(grammar, map(reading, clause)) for clause in clauses]
+    return [(score, " ".join(clause)) for score, clause in zip(scores, clauses) if score]
+
 
 @pytest.fixture(scope="module")
 def untrained(spark):
@@ -60,6 +89,28 @@ def test_the_worst_clause_is_shown(untrained):
     assert untrained[""]["worst_clause"] is None
 
 
+@pytest.mark.parametrize("further_entries", [0, 10_000])
+def test_scores_are_those_of_running_the_grammar_over_every_clause(spark, further_entries):
+    model = ToxicityModel(LEXICON | {f"grob{number}": 1.0 for number in range(further_entries)}, (-1.0, 2.0, -0.5))
+    texts, grammar = dict(enumerate([*jumbles(5000), *ODD_TEXTS.values()])), clause_grammar.abuse_grammar()
+    docs = documents(spark, texts | {None: "you idiot"})
+    rows = rows_of(score_toxicity(docs.union(docs.where("doc_id < 100")), model))
+    assert sorted(row["doc_id"] for row in rows) == list(texts)
+    for row in rows:
+        tokens = clause_tokens(texts[row["doc_id"]])
+        clauses = scored_clauses(tokens, model.insults, grammar)
+        margin = -1.0 + 2.0 * math.log1p(sum(score for score, _ in clauses)) - 0.5 * math.log1p(len(tokens))
+        assert row["score"] == pytest.approx(1 / (1 + math.exp(-margin)), rel=1e-12)
+        assert row["matched_clauses"] == len(clauses)
+        assert row["worst_clause"] == max(clauses, key=lambda clause: clause[0], default=(0, None))[1]
+
+
+def test_only_clauses_with_a_hostile_word_are_cut_into_tokens():
+    texts = ["A skill, an idiotic day.", "Good morning. You IDIOT! Bye.", ""]
+    found = toxicity._suspect_tokens(texts, toxicity._hostile_pattern(LEXICON))
+    assert list(found) == [([], 7), (["you", "idiot"], 8), ([], 0)]
+
+
 def test_composition_feeds_one_transducer_to_the_next_and_multiplies_weights():
     counting = Transducer(0, lambda seen, symbol: (seen + 1, symbol + seen, 2.0))
     both = compose(counting, Transducer(None, lambda _, symbol: (symbol, -symbol, 0.25)))
