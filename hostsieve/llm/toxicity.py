toxicity_scores: cut training words and stems in Arrow

Symptom: Learning the lexicon had become the largest part of the query's 155 CPU seconds per GB.
Evidence: Its two counting passes took 19 and 14 task seconds on 0.51 GB, mostly in Python. Both made a Python string for every word and stem, and the second counted all entries before keeping the few candidates.
Fix: Words are split and stems are cut with Arrow's string functions, and the second pass counts only the candidates. The counts, and so the model, are unchanged.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 460 -> 226 s, shuffle 1.28 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.22 GB, longest task 20 -> 5 s, peak JVM execution memory of a task 135 -> 135 MB; at 6 GB of input CPU 1691 -> 733 s, shuffle 0.14 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 12.18 -> 12.18 GB, longest task 34 -> 12 s, peak JVM execution memory of a task 172 -> 172 MB; with hot keys, at 0.6 GB of input CPU 195 -> 183 s, shuffle 0.38 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 135 -> 135 MB.

@@ -8,6 +8,7 @@ a word of violence can score, so a search finds these clauses and the tokens of
 """
 
 import re
+import sys
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 
@@ -30,7 +31,7 @@ from hostsieve.llm.clause_grammar import (
 )
 from hostsieve.llm.documents import identified
 from hostsieve.llm.labels import labelled_sample, sigmoid
-from hostsieve.llm.words import map_texts
+from hostsieve.llm.words import map_texts, split_words
 from hostsieve.runtime import checkpoint
 
 MAX_EXAMPLES = 20_000
@@ -41,7 +42,9 @@ _TOKEN = re.compile(rf"\w+(?:'\w+)?|[{_MARKS}]")
 # What lies between words: signs, and apostrophes except the first within a word.
 _ASCII_SIGN, _OTHER_SIGN = re.compile(rb"[^\w'\x80-\xff]"), re.compile(r"[^\x00-\x7f\w]")
 _LOOSE_APOSTROPHE, _SECOND_APOSTROPHE = re.compile(r"'(?:(?<!\w')|(?!\w))"), re.compile(r"('\w++)'")
-_TO_OUTLINE = b"".join(b" " if _ASCII_SIGN.match(bytes([byte])) else b"w" for byte in range(256))
+# Translation tables: both turn ASCII signs into spaces, and the second turns all else into 'w'.
+_TO_WORDS = _ASCII_SIGN.sub(b" ", bytes(range(256)))
+_TO_OUTLINE = re.sub(b"[^ ]", b"w", _TO_WORDS)
 # A search for more lexicon entries than this may outgrow the regex engine's cache; then every token is looked up.
 _MOST_SEARCHED = 3_000
 _STEM_LENGTHS = range(4, 8)
@@ -136,12 +139,25 @@ def _entries(words: list[str]) -> list[str]:
     return words + [word[:length] + "*" for length in _STEM_LENGTHS for word in words if len(word) > length]
 
 
-def _entry_counts(examples: pa.RecordBatch) -> pa.Table:
-    """`doc_id`, `label`, `entry` and `count` for every entry that an example has."""
-    words = ([word for word in _tokens(text) if word not in SYMBOL_OF_WORD] for text in examples["text"].to_pylist())
-    entries = pa.array(map(_entries, words), pa.list_(pa.string()))
-    owners = pa.table(examples.select(["doc_id", "label"]).take(entries.value_parent_indices()))
-    found = owners.append_column("entry", entries.flatten())
+def _with_stems(words: pa.Table) -> pa.Table:
+    """`_entries` for a table: each row with its word as `entry`, and again with each stem of that word."""
+    tables = [words]
+    for length in _STEM_LENGTHS:
+        words = words.filter(pc.greater(pc.utf8_length(words["entry"]), length))
+        stems = pc.utf8_replace_slice(words["entry"], length, sys.maxsize, "*")
+        tables.append(words.set_column(words.column_names.index("entry"), "entry", stems))
+    return pa.concat_tables(tables)
+
+
+def _entry_counts(examples: pa.RecordBatch, wanted: pa.Array | None = None) -> pa.Table:
+    """`doc_id`, `label`, `entry` and `count` for every entry that an example has, or only for the `wanted` ones."""
+    spaced = [_with_ascii_gaps(_folded(text)).translate(_TO_WORDS) for text in examples["text"].to_pylist()]
+    words, bounds = split_words(pa.array(spaced, pa.string()))
+    owners = pa.table(examples.select(["doc_id", "label"]).take(np.repeat(np.arange(len(spaced)), np.diff(bounds))))
+    is_grammar_word = pc.is_in(words, pa.array(list(SYMBOL_OF_WORD)))
+    found = _with_stems(owners.append_column("entry", words).filter(pc.invert(is_grammar_word)))
+    if wanted is not None:
+        found = found.filter(pc.is_in(found["entry"], wanted))
     counts = found.group_by(found.column_names, use_threads=False).aggregate([([], "count_all")])
     return counts.set_column(3, "count", pc.min_element_wise(counts["count_all"], _MOST_PER_EXAMPLE))
 
@@ -223,8 +239,7 @@ def _candidates(examples: DataFrame) -> pa.Table:
     wanted = examples.sparkSession.sparkContext.broadcast(pa.array([*leaning, *SEED_INSULTS]))
 
     def occurrences(rows: pa.RecordBatch) -> dict:
-        found = _entry_counts(rows)
-        return _columns(found.filter(pc.is_in(found["entry"], wanted.value)))
+        return _columns(_entry_counts(rows, wanted.value))
 
     return map_texts(examples, occurrences, "doc_id long, label int, entry string, count long").toArrow()
 

@@ -3,14 +3,16 @@
 import math
 import random
 import zlib
+from collections import Counter
 from itertools import groupby
 
+import pyarrow as pa
 import pytest
 
 from hostsieve.llm import clause_grammar, queries, toxicity
 from hostsieve.llm.clause_grammar import Transducer, compose
 from hostsieve.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
-from tests.helpers import pair_auc, rows_of
+from tests.helpers import assert_same_rows, pair_auc, rows_of
 from tests.llm.brute_force import clause_tokens, lexicon_entries
 from tests.llm.made_up import ODD_TEXTS, documents, labels, no_documents, odd_documents, prose
 
@@ -127,6 +129,19 @@ def test_labels_teach_stems_but_not_the_vocabulary_of_a_much_copied_text(spark):
     assert [row.doc_id for row in toxic.collect()] == [0]
 
 
+@pytest.mark.parametrize("wanted", [None, ["idiot", "grob*", "χαζο*", "you"]])
+@pytest.mark.parametrize("texts", [[*jumbles(3000), "grobk " * 9, "z" * 200_000], ["", "you?"]], ids=["odd", "empty"])
+def test_examples_count_each_word_and_stem_up_to_three_times(texts, wanted):
+    expected = []
+    for doc_id, text in enumerate(texts):
+        words = [token for token in clause_tokens(text) if token not in clause_grammar.SYMBOL_OF_WORD]
+        counts = Counter(entry for word in words for entry in lexicon_entries(word) if not wanted or entry in wanted)
+        expected += [(doc_id, doc_id % 2, entry, min(count, 3)) for entry, count in counts.items()]
+    examples = [{"doc_id": doc_id, "text": text, "label": doc_id % 2} for doc_id, text in enumerate(texts)]
+    found = toxicity._entry_counts(pa.RecordBatch.from_pylist(examples), wanted and pa.array(wanted))
+    assert_same_rows([tuple(row.values()) for row in found.to_pylist()], expected)
+
+
 def test_held_out_documents_of_the_sample_are_told_apart(on_sample, sample_texts, sample_labels):
     rows = rows_of(on_sample[queries.toxicity_scores])
     assert sorted(row["doc_id"] for row in rows) == sorted(sample_texts)
