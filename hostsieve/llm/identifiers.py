personal_data_spans: search for identifiers only where one can be

Symptom: Finding personal data took 43 and 50 CPU seconds per GB in two runs, 19 and 23 of them in Python.
Evidence: The scan of the texts took 17 and 22 task seconds on 0.51 GB, 7 and 8 of them in the JVM. A single digit sent a whole text through five regular expressions, and a profile put most of the Python time in the one that looks ahead at every word.
Fix: One pass finds the stretches around digits and '@', and the same expressions run only there; numbers too short or long for a card get no checksum. Spans are unchanged.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 524 -> 272 s, shuffle 1.39 -> 1.39 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 25 -> 6 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 11845 -> 916 s, shuffle 0.33 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 12.14 -> 12.14 GB, longest task 256 -> 12 s, peak JVM execution memory of a task 103 -> 103 MB; with hot keys, at 0.6 GB of input CPU 222 -> 265 s, shuffle 0.21 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -21,6 +21,8 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _PART = r"[\w@.+/-]"
 _CANDIDATE = re.compile(rf"(?<!{_PART})(?:\(?[0-9]++\)?(?:[ ./-][0-9]++)++|(?={_PART}*?[0-9@])){_PART}*+")
 _SHORTEST_CANDIDATE = 6
+# From a digit or '@' up to white space that lies within no number. Identifiers close together share one stretch.
+_STRETCH = re.compile(r"[0-9@]\S*+(?:(?:[^0-9@]{1,120}+|[ ().-]++)[0-9@]\S*+)*+")
 # Any token, without the punctuation around it.
 _TOKEN = re.compile(r"\w(?:\S*\w)?")
 
@@ -44,10 +46,21 @@ def candidates(text: str, known: list[Span]) -> Iterator[Span]:
             yield start, end
 
 
+def seeds_and_candidates(text: str) -> Iterator[tuple[str | None, Span]]:
+    """The `well_formed` identifiers with their kind, and the `candidates` with None.
+
+    Each has a digit or '@', so the prose between these isn't searched.
+    """
+    for offset, stretch in _stretches(text):
+        seeds = list(well_formed(stretch))
+        others = [(None, span) for span in candidates(stretch, [span for _, span in seeds])]
+        for kind, (start, end) in seeds + others:
+            yield kind, (offset + start, offset + end)
+
+
 def plain_tokens(text: str) -> Iterator[Span]:
     """All other tokens: those that touch neither a well-formed identifier nor a candidate."""
-    seeds = [span for _, span in well_formed(text)]
-    taken = _marked(text, [*seeds, *candidates(text, seeds)])
+    taken = _marked(text, [span for _, span in seeds_and_candidates(text)])
     return (match.span() for match in _TOKEN.finditer(text) if 1 not in taken[match.start() : match.end()])
 
 
@@ -67,6 +80,14 @@ def context_patterns(text: str, span: Span) -> list[str]:
     ]
 
 
+def _stretches(text: str) -> Iterator[tuple[int, str]]:
+    """Place and content of each `_STRETCH`, reaching back to the space before it."""
+    end = 0
+    for match in _STRETCH.finditer(text):
+        start, end = max(text.rfind(" ", end, match.start()), end), match.end()
+        yield start, text[start:end]
+
+
 def _marked(text: str, spans: list[Span]) -> bytearray:
     taken = bytearray(len(text))
     for start, end in spans:
@@ -91,9 +112,12 @@ def _is_ip(value: str) -> bool:
 
 def _is_card(value: str) -> bool:
     """13 to 19 digits that pass the Luhn check."""
-    digits = [int(character) for character in reversed(value) if character.isdigit()]
+    number = value.replace(" ", "").replace("-", "")
+    if not 13 <= len(number) <= 19:
+        return False
+    digits = [int(character) for character in reversed(number)]
     checksum = sum(digits[::2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[1::2])
-    return 13 <= len(digits) <= 19 and checksum % 10 == 0
+    return checksum % 10 == 0
 
 
 def _is_phone(value: str) -> bool:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hostsieve.llm.documents import identified, join_summary
-from hostsieve.llm.identifiers import KINDS, candidates, context_patterns, context_words, plain_tokens, well_formed
+from hostsieve.llm.identifiers import KINDS, context_patterns, context_words, plain_tokens, seeds_and_candidates
 from hostsieve.llm.shuffle_files import checkpoint_and_free
 from hostsieve.llm.words import map_texts
 from hostsieve.runtime import checkpoint
@@ -79,8 +79,7 @@ def _mentions(rows: pa.RecordBatch) -> list[tuple]:
     mentions = []
     for row in rows.filter(pc.match_substring_regex(rows["text"], "[0-9@]")).to_pylist():
         text = row["text"]
-        seeds = list(well_formed(text))
-        for kind, span in [*seeds, *((None, span) for span in candidates(text, [span for _, span in seeds]))]:
+        for kind, span in seeds_and_candidates(text):
             mentions.append((row["doc_id"], *span, kind, text[slice(*span)], context_patterns(text, span)))
     return mentions
 

@@ -2,19 +2,21 @@
 
 import hashlib
 import time
+from collections import Counter
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from hostsieve.llm import queries
-from hostsieve.llm.identifiers import KINDS, candidates, well_formed
+from hostsieve.llm import identifiers, queries
+from hostsieve.llm.identifiers import KINDS, candidates, seeds_and_candidates, well_formed
 from hostsieve.llm.personal_data import find_personal_data, redact
 from tests.helpers import assert_same_rows, rows_of
 from tests.llm.brute_force import well_formed_spans
 from tests.llm.made_up import ODD_TEXTS, documents, no_documents, odd_documents, prose, texts_of
 
 PARTS = ["a", "_", "@", ".", "-", " ", "+", "(", "0", "1", "25", "256", "b.c", "1.2.", "4111 1111 1111 1111", "😀", "٣"]
+GAPS = ["\n", "\t", "\xa0", ")", "/", " +1", " " * 130, " (-) ." * 25, "x" * 130, " and so on" * 13 + " "]
 
 
 def listed(spans):
@@ -38,10 +40,25 @@ def test_seeds_are_the_matches_of_the_plain_patterns(text):
     assert [(kind, *span) for kind, span in well_formed(text)] == well_formed_spans(text)
 
 
+@settings(deadline=None, max_examples=1000, database=None)
+@given(st.lists(st.sampled_from(PARTS + GAPS), max_size=40).map("".join))
+def test_the_stretches_around_digits_hold_all_identifiers_of_a_text(text):
+    seeds = list(well_formed(text))
+    others = [(None, span) for span in candidates(text, [span for _, span in seeds])]
+    assert Counter(seeds_and_candidates(text)) == Counter(seeds + others)
+
+
+def test_the_prose_between_identifiers_is_not_searched(monkeypatch):
+    searched = []
+    monkeypatch.setattr(identifiers, "candidates", lambda text, known: searched.append(text.strip()) or [])
+    list(seeds_and_candidates(" ".join([*prose(0, 99), "+1 (555) 010-0000", *prose(1, 99), "AB-1234", *prose(2, 99)])))
+    assert searched == ["+1 (555) 010-0000", "AB-1234"]
+
+
 @pytest.mark.parametrize("run", ["a", "1", "1 ", "1.", "a@", "+1", "(1"])
 def test_long_runs_take_linear_time(run):
     started, text = time.process_time(), run * 200_000 + "@"
-    list(well_formed(text)), list(candidates(text, []))
+    list(well_formed(text)), list(candidates(text, [])), list(seeds_and_candidates(text))
     assert time.process_time() - started < 10
 
 
