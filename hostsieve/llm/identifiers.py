personal_data_spans: read contexts only beside trusted patterns

Symptom: Once a pattern is trusted, a second scan of the texts dominates: 1,599 CPU seconds per GB on a 0.10 GB copy of the documents with 121 made-up sentences that make patterns trusted.
Evidence: That scan took 158 task seconds, 2 of them in the JVM. It split every text into words, and in any text with a pattern's words it split 160 characters of context around every token.
Fix: An Arrow search picks the lines that can hold a pattern (beyond 200 patterns, the word test picks texts as before), tokens whose neighbours fit no pattern are passed over, and a context is read only to its second word. Spans are unchanged.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 524 -> 272 s, shuffle 1.39 -> 1.39 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 25 -> 6 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 11845 -> 916 s, shuffle 0.33 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 12.14 -> 12.14 GB, longest task 256 -> 12 s, peak JVM execution memory of a task 103 -> 103 MB; with hot keys, at 0.6 GB of input CPU 222 -> 265 s, shuffle 0.21 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -5,7 +5,8 @@ Every search takes time in proportion to the text, also on long runs of digits o
 
 import re
 import string
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain, pairwise
 
 KINDS = ("email", "ip", "card", "phone")
 
@@ -27,6 +28,7 @@ _STRETCH = re.compile(r"[0-9@]\S*+(?:(?:[^0-9@]{1,120}+|[ ().-]++)[0-9@]\S*+)*+"
 _TOKEN = re.compile(r"\w(?:\S*\w)?")
 
 _CONTEXT_WORD = re.compile(r"[^\W\d_]+")
+_FIRST_TWO_WORDS = re.compile(r"[\W\d_]*+([^\W\d_]*+)" * 2)
 _CONTEXT_CHARACTERS = 80
 
 
@@ -58,10 +60,14 @@ def seeds_and_candidates(text: str) -> Iterator[tuple[str | None, Span]]:
             yield kind, (offset + start, offset + end)
 
 
-def plain_tokens(text: str) -> Iterator[Span]:
-    """All other tokens: those that touch neither a well-formed identifier nor a candidate."""
+def plain_tokens(text: str, beside: set[str] | None = None) -> Iterator[Span]:
+    """All other tokens: those that touch neither a well-formed identifier nor a candidate.
+
+    With `beside`, tokens that surely have none of these words next to them are left out.
+    """
     taken = _marked(text, [span for _, span in seeds_and_candidates(text)])
-    return (match.span() for match in _TOKEN.finditer(text) if 1 not in taken[match.start() : match.end()])
+    spans = map(re.Match.span, _TOKEN.finditer(text)) if beside is None else _tokens_beside(text, beside)
+    return ((start, end) for start, end in spans if 1 not in taken[start:end])
 
 
 def context_words(text: str) -> set[str]:
@@ -71,13 +77,44 @@ def context_words(text: str) -> set[str]:
 def context_patterns(text: str, span: Span) -> list[str]:
     """The lexical patterns around a span, such as 'call me _' and 'me _ today', within its line."""
     start, end = span
-    before = _CONTEXT_WORD.findall(text[max(start - _CONTEXT_CHARACTERS, 0) : start].rpartition("\n")[2].lower())
-    after = _CONTEXT_WORD.findall(text[end : end + _CONTEXT_CHARACTERS].partition("\n")[0].lower())
-    return [
-        " ".join([*before[len(before) - left :], "_", *after[:right]])
-        for left, right in ((1, 0), (2, 0), (1, 1), (0, 2))
-        if left <= len(before) and right <= len(after)
-    ]
+    before = text[max(start - _CONTEXT_CHARACTERS, 0) : start].rpartition("\n")[2].lower()
+    after = text[end : end + _CONTEXT_CHARACTERS].partition("\n")[0].lower()
+    backwards, (right, far_right) = _FIRST_TWO_WORDS.match(before[::-1]), _FIRST_TWO_WORDS.match(after).groups()
+    left, far_left = backwards[1][::-1], backwards[2][::-1]
+    forms = (left, "_"), (far_left, left, "_"), (left, "_", right), ("_", right, far_right)
+    return [" ".join(words) for words in forms if all(words)]
+
+
+def adjacent_word(pattern: str) -> str:
+    """The word before a pattern's '_', or else the one after it."""
+    before, _, after = pattern.partition("_")
+    return before.split()[-1] if before else after.split()[0]
+
+
+def context_search(patterns: Iterable[str]) -> str:
+    """A regular expression that, ignoring case, matches at least the lines where a token stands in one of `patterns`.
+
+    It also matches 'İ', the one letter whose lower case such a search doesn't know.
+    """
+    forms = (pattern.strip("_").lstrip().replace("_", r"\S+").replace(" ", "[^a-z]+") for pattern in patterns)
+    return "|".join([*sorted(forms), "İ"])
+
+
+def _tokens_beside(text: str, words: set[str]) -> Iterator[Span]:
+    """All tokens but those that stand close between two words which aren't among `words`."""
+
+    def tokens() -> Iterator[tuple[Span, bool]]:
+        for match in _TOKEN.finditer(text):
+            token = match[0]
+            word = token.lower()
+            # The lower case of 'Σ' depends on what surrounds it.
+            yield match.span(), word.isalpha() and word not in words and "Σ" not in token
+
+    edge = [((0, 0), False)]
+    for (before, (span, _)), (_, after) in pairwise(pairwise(chain(edge, tokens(), edge))):
+        ((start, _), other_before), ((_, end), other_after) = before, after
+        if not (other_before and other_after and end - start <= _CONTEXT_CHARACTERS):
+            yield span
 
 
 def _stretches(text: str) -> Iterator[tuple[int, str]]:

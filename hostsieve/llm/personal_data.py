@@ -17,15 +17,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hostsieve.llm.documents import identified, join_summary
-from hostsieve.llm.identifiers import KINDS, context_patterns, context_words, plain_tokens, seeds_and_candidates
+from hostsieve.llm.identifiers import (
+    KINDS,
+    adjacent_word,
+    context_patterns,
+    context_search,
+    context_words,
+    plain_tokens,
+    seeds_and_candidates,
+)
 from hostsieve.llm.shuffle_files import checkpoint_and_free
-from hostsieve.llm.words import map_texts
+from hostsieve.llm.words import bounds_of, map_texts
 from hostsieve.runtime import checkpoint
 
 CONFIDENCE = 0.7
 
 # An unknown instance speaks only a little against its pattern, and every pattern starts with some doubt.
 _UNKNOWN_WEIGHT, _DOUBT = 0.25, 2.0
+# A search for more patterns than this may outgrow the regex engine's cache; then texts are told apart by their words.
+_MOST_SEARCHED = 200
 _MENTIONS = "doc_id long, start int, end int, kind string, value string, patterns array<string>"
 _FINDING = ["doc_id", "start", "end", "kind", "confidence"]
 
@@ -121,7 +131,8 @@ def _plain_findings(docs: DataFrame, trusted: DataFrame, confidence: float) -> D
 
 def _plain_mentions(docs: DataFrame, patterns: list[str]) -> DataFrame:
     """One row for each plain token of any text and each of the `patterns` that it stands in."""
-    wanted, by_longest_word = set(patterns), defaultdict(list)
+    search = context_search(patterns) if len(patterns) <= _MOST_SEARCHED else None
+    wanted, adjacent, by_longest_word = set(patterns), set(map(adjacent_word, patterns)), defaultdict(list)
     for words in map(context_words, patterns):
         by_longest_word[max(words, key=len)].append(words)
 
@@ -129,19 +140,43 @@ def _plain_mentions(docs: DataFrame, patterns: list[str]) -> DataFrame:
         words = context_words(text)
         return any(needed <= words for word in words for needed in by_longest_word.get(word, ()))
 
+    def parts_to_read(texts: pa.Array) -> list[dict[int, str]]:
+        if search:
+            return _lines_with(search, texts)
+        return [{0: text} if has_words_of_a_pattern(text) else {} for text in texts.to_pylist()]
+
     def scan(rows: pa.RecordBatch) -> list[tuple]:
-        return [
-            (doc_id, *span, text[slice(*span)], pattern)
-            for doc_id, text in zip(rows["doc_id"].to_pylist(), rows["text"].to_pylist())
-            if has_words_of_a_pattern(text)
-            for span in plain_tokens(text)
-            for pattern in wanted.intersection(context_patterns(text, span))
-        ]
+        mentions = []
+        for doc_id, text, parts in zip(rows["doc_id"].to_pylist(), rows["text"], parts_to_read(rows["text"])):
+            found = [
+                (doc_id, offset + start, offset + end, part[start:end], pattern)
+                for offset, part in parts.items()
+                for start, end in plain_tokens(part, adjacent)
+                for pattern in wanted.intersection(context_patterns(part, (start, end)))
+            ]
+            # A context may end within a word, so a find alone doesn't show that the text has a pattern's words.
+            if found and (any(map(has_words_of_a_pattern, parts.values())) or has_words_of_a_pattern(text.as_py())):
+                mentions += found
+        return mentions
 
     schema = "doc_id long, start int, end int, value string, pattern string"
     return _with_instance(map_texts(docs if patterns else docs.limit(0), scan, schema))
 
 
+def _lines_with(search: str, texts: pa.Array) -> list[dict[int, str]]:
+    """For each text, the lines in which `search` matches when case is ignored, by the place where they start."""
+    found = [{} for _ in range(len(texts))]
+    places = pc.indices_nonzero(pc.match_substring_regex(texts, search, ignore_case=True))
+    split = pc.split_pattern(texts.take(places), "\n")
+    lines, owners = split.flatten(), split.value_parent_indices()
+    starts = bounds_of(pc.utf8_length(lines).to_numpy() + 1)
+    starts = starts[:-1] - starts[split.offsets.take(owners)]
+    table = pa.table({"place": places.take(owners), "start": starts, "line": lines})
+    for row in table.filter(pc.match_substring_regex(lines, search, ignore_case=True)).to_pylist():
+        found[row["place"]][row["start"]] = row["line"]
+    return found
+
+
 def _pattern_confidence(graph: DataFrame) -> DataFrame:
     """Each pattern's best supported kind, with that support as a share of all the pattern's instances."""
     supports = [

@@ -60,6 +60,16 @@ def well_formed_spans(text):
     ]
 
 
+def patterns_around(text, start, end):
+    before = re.findall(r"[^\W\d_]+", text[:start][-80:].split("\n")[-1].lower())
+    after = re.findall(r"[^\W\d_]+", text[end:][:80].split("\n")[0].lower())
+    return [
+        " ".join([*before[len(before) - left :], "_", *after[:right]])
+        for left, right in ((1, 0), (2, 0), (1, 1), (0, 2))
+        if left <= len(before) and right <= len(after)
+    ]
+
+
 def clause_tokens(text):
     return re.findall(r"\w+(?:'\w+)?|[,\"“”„«».!?;\n]", (text or "").lower().replace("’", "'"))
 

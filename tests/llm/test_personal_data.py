@@ -1,18 +1,21 @@
 """Seeds, bootstrapping and redaction. Every address and number in these tests is made up."""
 
 import hashlib
+import random
+import sys
 import time
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from hostsieve.llm import identifiers, queries
-from hostsieve.llm.identifiers import KINDS, candidates, seeds_and_candidates, well_formed
+from hostsieve.llm import identifiers, personal_data, queries
+from hostsieve.llm.identifiers import KINDS, candidates, context_search, seeds_and_candidates, well_formed
 from hostsieve.llm.personal_data import find_personal_data, redact
 from tests.helpers import assert_same_rows, rows_of
-from tests.llm.brute_force import well_formed_spans
+from tests.llm.brute_force import patterns_around, well_formed_spans
 from tests.llm.made_up import ODD_TEXTS, documents, no_documents, odd_documents, prose, texts_of
 
 PARTS = ["a", "_", "@", ".", "-", " ", "+", "(", "0", "1", "25", "256", "b.c", "1.2.", "4111 1111 1111 1111", "😀", "٣"]
@@ -98,6 +101,44 @@ def test_trusted_patterns_reveal_tokens_of_any_shape_unless_ordinary_words_fill_
     assert_same_rows(discoveries(spark, lines), [("email", "ann(at)mail.example"), ("phone", "55501")])
 
 
+@pytest.mark.parametrize("further_patterns", [0, 1000])
+def test_every_plain_token_in_a_trusted_pattern_is_found(spark, further_patterns):
+    # Made-up jumbles, with unusual lower cases and with gaps so long that a context ends within a word.
+    parts, rng = [*"    \n\t.:_7xiİΣé😀", "call", "CALL", "me", "ΟΔΟΣ", "a@b.c", " " * 77], random.Random(0)
+    texts = {doc_id: "".join(rng.choices(parts, k=rng.randint(0, 30))) for doc_id in range(5000)}
+    patterns = ["call me _", "me _ x", "_ x me", "ll _", "i _", "οδος _", "_ é ca"]
+    patterns += [f"{word} {word} _" for word in prose(0, further_patterns)]
+    needed = list(map(identifiers.context_words, patterns))
+    expected = [
+        (doc_id, *span, pattern)
+        for doc_id, text in texts.items()
+        if any(map(identifiers.context_words(text).issuperset, needed))
+        for span in identifiers.plain_tokens(text)
+        for pattern in patterns_around(text, *span)
+        if pattern in patterns
+    ]
+    found = personal_data._plain_mentions(documents(spark, texts | {-1: None}), patterns)
+    assert_same_rows(found.drop("instance"), expected)
+
+
+def test_only_lines_with_a_trusted_pattern_are_read():
+    texts = pa.array(["Call the shop for me", "café\n\nCALL me: ann\nor not", "", "call me bob"])
+    found = personal_data._lines_with(context_search(["call me _"]), texts)
+    assert found == [{}, {6: "CALL me: ann"}, {}, {0: "call me bob"}]
+
+
+def test_tokens_between_words_of_no_pattern_are_passed_over():
+    text = "So write to me at ann, or else to the shop"
+    found = [text[start:end] for start, end in identifiers.plain_tokens(text, {"at"})]
+    assert found == ["So", "me", "ann", "shop"]
+
+
+def test_patterns_are_searched_in_every_case_of_every_letter():
+    for letter in map(chr, range(sys.maxunicode + 1)):
+        if letter != letter.lower() and (patterns := patterns_around(f"{letter} x", 2, 3)):
+            assert personal_data._lines_with(context_search(patterns), pa.array([f"{letter} x"])) != [{}]
+
+
 def test_discoveries_go_on_however_far_they_lie_from_a_seed(spark):
     steps = [[f"user{number}@mail.example" for number in range(60)]]
     steps += [[f"ID-{step}-{number:03}" for number in range(60)] for step in range(7)]
@@ -128,6 +169,15 @@ def test_odd_rows(spark):
     assert find_personal_data(no_documents(spark)).isEmpty()
 
 
+def test_odd_rows_beside_a_trusted_pattern(spark):
+    seeds = {doc_id: f"email me at user{doc_id}@mail.example" for doc_id in range(10, 30)}
+    texts = {0: None, 1: "", 2: "Hi!\nEmail me at ann", None: "email me at nobody"}
+    docs = documents(spark, seeds | texts).union(documents(spark, texts | {2: "Email me at bob"}))
+    rows = rows_of(find_personal_data(docs).where("doc_id IS NULL OR doc_id < 10"))
+    found = [(row["doc_id"], [(span["kind"], span["start"], span["end"]) for span in row["spans"]]) for row in rows]
+    assert sorted(found) == [(0, []), (1, []), (2, [("email", 16, 19)])]
+
+
 def test_overlapping_spans_share_one_mark(spark):
     docs = documents(spark, {1: "to root@10.0.0.1.example now"})
     assert redact(docs, find_personal_data(docs)).first().text == "to [EMAIL] now"
